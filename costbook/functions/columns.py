@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Expression = Column | str
@@ -34,6 +34,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def one_row(spark: SparkSession, *values: Column) -> DataFrame:
+    """A single row of literal columns."""
+    return spark.range(0, 1, 1, numPartitions=1).select(*values)
+
+
 def pad_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Select exactly `columns` (name to type), with typed nulls for those that `rows` lacks."""
     present = set(rows.columns)

@@ -21,6 +21,7 @@ from costbook.operators.documents import DocumentTable, with_area
 from costbook.operators.keyed import lookup, upsert
 from costbook.operators.periods import SETTING_KEY, Stage
 from costbook.operators.validation import KEYS, ambiguous_keys
+from costbook.plans.month import CostedMonth
 from costbook.session import in_parallel
 from costbook.sources.inputs import InputTables, Tables, check_schema
 from costbook.sources.store import Table, TableStore
@@ -151,6 +152,12 @@ class Books:
         state["stock_balances"] = union_all([counts, book]).select(*counts.columns)
         return ChainMap(state, self.inputs)
 
+    def costed_month(self, config: CostingConfig) -> CostedMonth:
+        """A finished month's stored ledger, to report on without costing it again."""
+        if self.finished_stages(config.period) != set(Stage):
+            raise StageOrderError(f"{config.period} has not been costed in these books")
+        return CostedMonth(self.load(outputs.LEDGER, config.period), self.inputs, config)
+
     def load(self, table: Table, *part: object) -> DataFrame:
         """A stored table, or one period or smaller part of it, without its audit stamps."""
         return self.store.read(table, *part).drop(*outputs.AUDIT_STAMPS, "as_of")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costbook.config import CostingConfig
-from costbook.functions.columns import assign, named, pad_columns
+from costbook.functions.columns import assign, named, one_row, pad_columns
 from costbook.functions.dates import booked_to
 from costbook.functions.money import money
 from costbook.jobs import outputs
@@ -71,7 +71,8 @@ def record_exchange_rate(
     books: Books, config: CostingConfig, currency: str, rate: Decimal
 ) -> None:
     """Store a rate into the local currency that overrides any other for the month."""
-    correction = books.spark.range(1).select(
+    correction = one_row(
+        books.spark,
         *named(
             kind="'exchange'",
             ap_date=F.lit(config.period),
@@ -79,7 +80,7 @@ def record_exchange_rate(
             to_currency=F.lit(config.local_currency),
             rate=money(F.lit(rate)),
             origin="'recorded'",
-        )
+        ),
     )
     books.store.replace(outputs.SETTINGS, upsert(books.settings(), correction, SETTING_KEY))
 

@@ -11,12 +11,12 @@ from costbook.config import CostingConfig
 from costbook.functions.dates import timestamp
 from costbook.jobs import outputs
 from costbook.jobs.books import Books
-from costbook.operators import lots
+from costbook.operators import lots, valuation
 from costbook.operators.documents import ADJUSTMENTS, MOVEMENTS, RECEIPTS, SALES, mark_allocated
 from costbook.operators.ledger import attach_item_attributes, enrich_ledger
 from costbook.operators.outbound import default_transfer_type
 from costbook.plans.inbound import InboundPlan, inbound_postings, month_invoices
-from costbook.plans.month import Closing, WriteDown, pooled_ledger, priced_ledger, stock_postings
+from costbook.plans.month import CostedMonth, pooled_ledger
 from costbook.plans.outbound import month_lines, outbound_postings
 from costbook.session import in_parallel
 from costbook.sources.inputs import Tables
@@ -73,8 +73,9 @@ def _costed_ledger(books: Books, tables: Tables, config: CostingConfig) -> DataF
     """The stored postings, without what an earlier valuation added, completed and priced."""
     stored = books.store.read(outputs.LEDGER, config.period).drop(*outputs.AUDIT_STAMPS)
     posted = stored.where("source NOT IN ('opening', 'inventory_adjustment')")
-    pooled = pooled_ledger(posted.unionByName(stock_postings(tables, config)), tables)
-    costed = attach_item_attributes(priced_ledger(pooled), tables["item_master"])
+    pooled = pooled_ledger(posted, tables, config).drop(*valuation.STOCK_ATTRIBUTES)
+    prices = materialize(attach_item_attributes(valuation.price_list(pooled), tables["item_master"]))
+    costed = valuation.cost_outflows(valuation.apply_unit_cost(pooled, prices))
     stamp = F.when(F.col("source") == "opening", timestamp(config.period)).otherwise(
         timestamp(config.run_time)
     )
@@ -84,22 +85,22 @@ def _costed_ledger(books: Books, tables: Tables, config: CostingConfig) -> DataF
 def store_valuation(books: Books, tables: Tables, config: CostingConfig) -> None:
     """Replace the stored postings with the costed ledger, and store all that follows from it."""
     costed = books.save(outputs.LEDGER, _costed_ledger(books, tables, config), config)
-    closing = Closing(costed, tables, config)
+    unseeded = books.store.read(outputs.RULES, config.period).where("NOT seeded")
+    month = CostedMonth(costed, ChainMap({"impairment_rules": unseeded}, tables), config)
 
     def store_pools_and_impairment() -> None:
-        pools = books.save(outputs.POOL_INVENTORY, closing.pool_inventory(), config)
-        unseeded = books.store.read(outputs.RULES, config.period).where("NOT seeded")
-        write_down = WriteDown.of(pools, ChainMap({"impairment_rules": unseeded}, tables), config)
+        pools = books.save(outputs.POOL_INVENTORY, month.pool_inventory(), config)
+        write_down = month.write_down(pools)
         in_parallel(
             books.spark,
             lambda: books.save(outputs.RULES, write_down.rules, config),
-            lambda: books.save(outputs.IMPAIRMENT, write_down.summary(), config),
+            lambda: books.save(outputs.IMPAIRMENT, write_down.summary, config),
         )
 
     in_parallel(
         books.spark,
         store_pools_and_impairment,
-        lambda: books.save(outputs.STORE_INVENTORY, closing.store_inventory(), config),
-        lambda: books.save(outputs.MARKUP, closing.markup(), config),
+        lambda: books.save(outputs.STORE_INVENTORY, month.store_inventory(), config),
+        lambda: books.save(outputs.MARKUP, month.markup(), config),
         lambda: _store_adjustments(books, tables, config, "inventory_adjustment"),
     )

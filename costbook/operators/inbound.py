@@ -76,10 +76,9 @@ def post_receipts(
     ).agg(
         *named(doc_date="max(doc_date)", qty="sum(qty)", amount_dc=money("sum(qty * unit_price)"))
     )
-    current = booked_to(config.period)
-    converted = lookup(deliveries, rates.where(current).drop("ap_date"), ["currency"])
+    converted = lookup(deliveries, rates, ["currency"])
     charged = lookup(converted, lot_receipts.drop("ap_date"), ["lot_no"])
-    month = overhead.where(current).select(F.struct("*")).scalar()
+    month = overhead.where(booked_to(config.period)).select(F.struct("*")).scalar()
     if config.fees_by_value:
         fees = share("_month.fee_amt", "amount_dc", "_month.received_value")
     else:

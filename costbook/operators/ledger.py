@@ -102,7 +102,7 @@ def post_inventory_adjustments(adjustments: DataFrame, local_currency: str) -> D
     return post_adjustments(adjustments.where("kind = 'inventory_adjustment'"), local_currency)
 
 
-def _fill_from(
+def fill_from(
     rows: DataFrame, master: DataFrame, on: Mapping[str, str], attributes: Sequence[str]
 ) -> DataFrame:
     """Add a master's attributes to rows. A value that a row already has is kept."""
@@ -119,14 +119,14 @@ def attach_store_attributes(
     rows: DataFrame, warehouses: DataFrame, attributes: Sequence[str] = STORE_ATTRIBUTES
 ) -> DataFrame:
     """Fill attributes from the warehouse master by `store_code`."""
-    return _fill_from(rows, warehouses, {"store_code": "warehouse_code"}, attributes)
+    return fill_from(rows, warehouses, {"store_code": "warehouse_code"}, attributes)
 
 
 def attach_item_attributes(
     rows: DataFrame, items: DataFrame, attributes: Sequence[str] = ITEM_ATTRIBUTES
 ) -> DataFrame:
     """Fill attributes from the item master by `item_color`."""
-    return _fill_from(rows, items, {"item_color": "style_color_code"}, attributes)
+    return fill_from(rows, items, {"item_color": "style_color_code"}, attributes)
 
 
 def enrich_ledger(ledger: DataFrame, tables: Tables) -> DataFrame:

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from costbook.config import CostingConfig
 from costbook.errors import InputError
-from costbook.functions.columns import named, union_all
+from costbook.functions.columns import named, one_row, union_all
 from costbook.functions.dates import add_months, booked_to, month_of
-from costbook.operators.keyed import upsert
 from costbook.sources.inputs import Tables
 
 SETTING_KEY = ("kind", "ap_date", "from_currency", "to_currency")
@@ -45,40 +44,42 @@ def with_local_currency(config: CostingConfig, tables: Tables) -> CostingConfig:
     return replace(config, local_currency=currency)
 
 
-def carried_settings(
-    settings: DataFrame, config: CostingConfig, start_calendar: bool = False
-) -> DataFrame:
-    """The rows that opening the month adds: its calendar row and the rates that it lacks.
+def settings_in_force(settings: DataFrame, config: CostingConfig) -> DataFrame:
+    """Per series of settings, the `rate` that applies in the month and the period it is `set_in`.
 
-    Each is copied from the latest earlier row of its series, so a series with no earlier row is
-    not started; `start_calendar` makes an exception for the calendar. A null tax or markup rate
-    counts as lacking; a null exchange rate does not.
+    The calendar, tax, markup and the carried currencies fall back on their latest earlier row;
+    other exchange rates do not. A null tax or markup rate in the month counts as no row, a null
+    exchange rate does not.
     """
-    if start_calendar:
-        before = named(kind="'period'", ap_date=F.lit(add_months(config.period, -1)))
-        settings = union_all([settings, settings.sparkSession.range(1).select(*before)])
-    carried = F.col("kind").isin("period", "tax", "markup") | (
-        (F.col("kind") == "exchange")
+    carried = F.expr("kind IN ('period', 'tax', 'markup')") | (
+        F.expr("kind = 'exchange'")
         & F.col("from_currency").isin(*config.carried_currencies)
         & (F.col("to_currency") == config.local_currency)
     )
-    usable = F.expr("kind IN ('period', 'exchange') OR rate IS NOT NULL")
-    current = booked_to(config.period)
-    series = (
-        settings.where(carried & (F.col("ap_date") <= config.period))
+    own = booked_to(config.period) & F.expr("kind IN ('period', 'exchange') OR rate IS NOT NULL")
+    return (
+        settings.where(own | (carried & (F.col("ap_date") < config.period)))
         .groupBy("kind", "from_currency", "to_currency")
-        .agg(
-            F.max(F.when(~current, F.struct("ap_date", "rate"))).alias("latest"),
-            F.bool_or(current & usable).alias("present"),
-        )
+        .agg(*named(rate="max_by(rate, ap_date)", set_in="max(ap_date)"))
     )
-    return series.where("latest IS NOT NULL AND NOT present").select(
-        "kind",
-        "from_currency",
-        "to_currency",
+
+
+def carried_settings(
+    settings: DataFrame, config: CostingConfig, start_calendar: bool = False
+) -> DataFrame:
+    """The rows that opening the month adds: its calendar row and the rates that it falls back on.
+
+    A series with no earlier row is not started; `start_calendar` makes the calendar an exception.
+    """
+    if start_calendar:
+        before = named(kind="'period'", ap_date=F.lit(add_months(config.period, -1)))
+        settings = union_all([settings, one_row(settings.sparkSession, *before)])
+    inherited = settings_in_force(settings, config).where(F.col("set_in") < config.period)
+    return inherited.select(
+        *("kind", "from_currency", "to_currency"),
         *named(
             ap_date=F.lit(config.period),
-            rate="IF(kind != 'period', latest.rate, NULL)",
+            rate="IF(kind != 'period', rate, NULL)",
             setting_code=f"IF(kind = 'tax', '{CARRIED_TAX_CODE}', NULL)",
             setting_text=f"IF(kind = 'tax', '{CARRIED_TAX_NAME}', NULL)",
             closed="IF(kind = 'period', 0, NULL)",
@@ -86,22 +87,17 @@ def carried_settings(
     )
 
 
-def open_period(settings: DataFrame, config: CostingConfig) -> DataFrame:
-    """All settings once the month is opened. Opening it again changes nothing."""
-    return upsert(settings, carried_settings(settings, config), SETTING_KEY)
-
-
-def exchange_rates(settings: DataFrame, local_currency: str) -> DataFrame:
-    """The rate into the local currency per `ap_date` and `currency`."""
-    into_local = (F.col("kind") == "exchange") & (F.col("to_currency") == local_currency)
+def exchange_rates(settings: DataFrame, local_currency: str, *keep: str) -> DataFrame:
+    """The settings' rates into the local currency, as `currency` and `exchange_rate`."""
+    into_local = F.expr("kind = 'exchange'") & (F.col("to_currency") == local_currency)
     return settings.where(into_local).selectExpr(
-        "ap_date", "from_currency AS currency", "rate AS exchange_rate"
+        *keep, "from_currency AS currency", "rate AS exchange_rate"
     )
 
 
-def markup_rate(settings: DataFrame, period: date) -> Column:
-    """The period's markup rate as a scalar subquery; null if it has none."""
-    return settings.where("kind = 'markup'").where(booked_to(period)).select("rate").scalar()
+def markup_rate(settings: DataFrame, config: CostingConfig) -> Column:
+    """The month's markup rate as a scalar subquery; null if it has none."""
+    return settings_in_force(settings.where("kind = 'markup'"), config).select("rate").scalar()
 
 
 def calendar(settings: DataFrame) -> DataFrame:

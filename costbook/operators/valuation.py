@@ -5,26 +5,29 @@ Cost is averaged per pool, which is a store type and a SKU.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costbook.functions.codes import has_text, store_of
-from costbook.functions.columns import assign, named
+from costbook.functions.columns import Expression, assign, named
 from costbook.functions.dates import month_of, timestamp
 from costbook.functions.money import divided, money, money_total, total
-from costbook.operators.keyed import lookup
+from costbook.operators.keyed import condense
 from costbook.operators.ledger import (
     INVENTORY_ADJUSTMENT,
     RECEIPT_ADJUSTMENT,
     attach_store_attributes,
     drop_unpooled_rows,
+    fill_from,
 )
 
 POOL_KEY = ("ap_date", "store_type", "item_color")
 
-# Ledger amounts that closing stock reports beside its own value, as far as the ledger has them.
+# What closing stock reports beside its own value, as far as the ledger has it.
+STOCK_ATTRIBUTES = ("brand", "fn_season", "retail_price")
 MEMO_AMOUNTS = ("product_cost_amt", "inward_cost_amt", "sales_net_amt", "sales_retail_amt")
 
 SETS_COST = "change_class IN ('Beginning', 'Increase')"
@@ -34,44 +37,50 @@ _PRICED = f"posting_type NOT IN ('{RECEIPT_ADJUSTMENT}', '{INVENTORY_ADJUSTMENT}
 _COUNTED = "kind = 'count' AND qty > 0 AND item_color IS NOT NULL"
 
 
-def _average_cost() -> Column:
-    return F.zeroifnull(divided(money_total("amount_lc", SETS_COST), total("qty", SETS_COST)))
+def cost_basis() -> dict[str, Column]:
+    """Aggregates for the quantity and value of the ledger rows that set the average cost."""
+    return {"basis_qty": total("qty", SETS_COST), "basis_amt": money_total("amount_lc", SETS_COST)}
 
 
-def _memo_amounts(ledger: DataFrame) -> list[str]:
-    present = set(ledger.columns)
-    return [name for name in MEMO_AMOUNTS if name in present]
+def average_cost(basis_qty: Expression, basis_amt: Expression) -> Column:
+    """Value over quantity, or 0 without a quantity. Either may be negative."""
+    return F.zeroifnull(divided(basis_amt, basis_qty))
+
+
+def _present(ledger: DataFrame, names: Sequence[str]) -> list[str]:
+    return [name for name in names if name in ledger.columns]
 
 
 def weighted_average_cost(ledger: DataFrame) -> DataFrame:
-    """Per pool in the ledger, opening plus inbound value over quantity; 0 without a quantity."""
+    """Per pool in the ledger, the average cost of its opening stock and inbound postings."""
     return (
         ledger.where("item_color IS NOT NULL")
         .groupBy(*POOL_KEY)
-        .agg(
-            *named(
-                basis_qty=total("qty", SETS_COST),
-                basis_amt=money_total("amount_lc", SETS_COST),
-                unit_cost=_average_cost(),
-            )
-        )
+        .agg(*named(**cost_basis(), unit_cost=average_cost(**cost_basis())))
     )
 
 
-def apply_unit_cost(ledger: DataFrame, pools: DataFrame) -> DataFrame:
+def price_list(ledger: DataFrame) -> DataFrame:
+    """Per SKU in one month's ledger, `unit_costs`: a map from store type to average cost."""
+    costs = "map_from_entries(collect_list((store_type, unit_cost)))"
+    return condense(weighted_average_cost(ledger), ["item_color"], unit_costs=costs)
+
+
+def apply_unit_cost(ledger: DataFrame, prices: DataFrame, unlisted: int | None = None) -> DataFrame:
     """Set `unit_cost`: from the sender's pool on movements that name one, else from the row's own.
 
-    There is no fallback: if the sender's pool does not exist, the cost is null.
+    A pool that the price list lacks costs `unlisted`. Any further columns of the price list fill
+    those of the ledger, so that item attributes need no second shuffle.
     """
-    from_sender = (F.col("change_class") == "Decrease") & has_text("transfer_stock_type")
-    priced_from = F.when(from_sender, F.col("transfer_stock_type")).when(
+    offered = [name for name in prices.columns if name != "item_color"]
+    listed = fill_from(ledger, prices, {"item_color": "item_color"}, offered)
+    from_sender = F.expr("change_class = 'Decrease'") & has_text("transfer_stock_type")
+    pool = F.when(from_sender, F.col("transfer_stock_type")).when(
         F.expr(_PRICED), F.col("store_type")
     )
-    return lookup(
-        assign(ledger.drop("unit_cost"), _priced_from=priced_from),
-        pools.select(*POOL_KEY, "unit_cost"),
-        {"ap_date": "ap_date", "_priced_from": "store_type", "item_color": "item_color"},
-    ).drop("_priced_from")
+    cost = F.coalesce(F.try_element_at("unit_costs", pool), money(F.lit(unlisted)))
+    has_pool = pool.isNotNull() & F.isnotnull("item_color")
+    return assign(listed, unit_cost=F.when(has_pool, cost)).drop("unit_costs")
 
 
 def cost_outflows(ledger: DataFrame) -> DataFrame:
@@ -90,12 +99,13 @@ def close_store_inventory(costed: DataFrame) -> DataFrame:
     It is valued at quantity times unit cost. Adjustments have no unit cost, so they change the
     quantity here but not the value.
     """
-    return costed.groupBy("ap_date", "store_code", "item_color", "store_type").agg(
+    attributes = _present(costed, STOCK_ATTRIBUTES)
+    return costed.groupBy("ap_date", "store_code", "item_color", "store_type", *attributes).agg(
         *named(
             qty="sum(qty)",
             amount=money("sum(qty * unit_cost)"),
             unit_cost="max(unit_cost)",
-            **{name: money(f"sum({name})") for name in _memo_amounts(costed)},
+            **{name: money(f"sum({name})") for name in _present(costed, MEMO_AMOUNTS)},
         )
     )
 
@@ -112,8 +122,8 @@ def close_pool_inventory(costed: DataFrame, /, **extra: Column) -> DataFrame:
             *named(
                 qty=total("qty"),
                 amount=money_total("amount_lc"),
-                unit_cost=_average_cost(),
-                **{name: money_total(name) for name in _memo_amounts(costed)},
+                unit_cost=average_cost(**cost_basis()),
+                **{name: money_total(name) for name in _present(costed, MEMO_AMOUNTS)},
                 **extra,
             )
         )

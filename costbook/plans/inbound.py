@@ -75,7 +75,7 @@ class InboundPlan:
     @cached_property
     def receipt_postings(self) -> DataFrame:
         """The receipts at landed cost."""
-        settings = periods.open_period(self.tables["period_settings"], self.config)
+        settings = periods.settings_in_force(self.tables["period_settings"], self.config)
         postings = inbound.post_receipts(
             self.receipts,
             self.lot_receipts,

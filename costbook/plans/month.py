@@ -2,74 +2,77 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import replace
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from costbook.config import CostingConfig
 from costbook.functions.dates import add_months, booked_to
-from costbook.operators import impairment, ledger, periods, valuation
+from costbook.operators import impairment, periods, valuation
+from costbook.operators.ledger import (
+    as_ledger,
+    attach_item_attributes,
+    attach_store_attributes,
+    drop_unpooled_rows,
+    post_inventory_adjustments,
+    post_opening_balances,
+)
 from costbook.operators.markup import store_markup
 from costbook.plans.inbound import InboundPlan, inbound_postings
 from costbook.plans.outbound import outbound_postings
-from costbook.session import in_parallel
 from costbook.sources.inputs import Tables
-from costbook.sources.schemas import LEDGER_COLUMNS
 from costbook.sources.scratch import materialize
 
-# The posting columns without which a ledger cannot be priced and closed.
-_ESSENTIAL_COLUMNS = {
-    *("ap_date", "source", "posting_type", "change_class", "store_code", "item_color"),
-    *("store_type", "transfer_stock_type", "qty", "amount_dc", "amount_lc"),
-}
-_STOCK_ATTRIBUTES = ("brand", "fn_season", "retail_price")
+# The ledger columns that pricing and closing read.
+_FIGURES = (
+    *("ap_date", "posting_type", "change_class", "store_code", "item_color", "store_type"),
+    *("transfer_stock_type", "qty", "amount_dc", "amount_lc"),
+)
 
 
 def stock_postings(tables: Tables, config: CostingConfig) -> DataFrame:
     """The ledger rows that valuation adds itself: opening stock and inventory adjustments."""
     adjustments = tables["stock_adjustments"].where(booked_to(config.period))
-    return ledger.as_ledger(
-        ledger.post_opening_balances(tables["stock_balances"], config),
-        ledger.post_inventory_adjustments(adjustments, config.local_currency),
+    return as_ledger(
+        post_opening_balances(tables["stock_balances"], config),
+        post_inventory_adjustments(adjustments, config.local_currency),
     )
 
 
-def pooled_ledger(postings: DataFrame, tables: Tables) -> DataFrame:
-    """The postings at local stores, with their store's attributes."""
-    attributes = [name for name in ledger.STORE_ATTRIBUTES if name in postings.columns]
-    located = ledger.attach_store_attributes(postings, tables["warehouse_master"], attributes)
-    return ledger.drop_unpooled_rows(located)
+def pooled_ledger(postings: DataFrame, tables: Tables, config: CostingConfig) -> DataFrame:
+    """Inbound and outbound postings plus `stock_postings`, as far as they are at local stores."""
+    complete = postings.unionByName(stock_postings(tables, config))
+    return drop_unpooled_rows(attach_store_attributes(complete, tables["warehouse_master"]))
 
 
-def priced_ledger(pooled: DataFrame) -> DataFrame:
-    """A pooled ledger with its unit costs and its outflows valued at them."""
-    pools = valuation.weighted_average_cost(pooled)
-    return valuation.cost_outflows(valuation.apply_unit_cost(pooled, pools))
+class WriteDown(NamedTuple):
+    """A month's stock per store type, brand and season, its rules, and the resulting amounts."""
 
+    base: DataFrame
+    rules: DataFrame
+    summary: DataFrame
 
-@dataclass(frozen=True)
-class Closing:
-    """What follows from a month's costed ledger.
 
-    The item master grows with the business, so it is joined after stock has been summed.
-    """
+class CostedMonth:
+    """A month's costed ledger and all that follows from it."""
 
-    costed: DataFrame
-    tables: Tables
-    config: CostingConfig
+    def __init__(self, costed: DataFrame, tables: Tables, config: CostingConfig) -> None:
+        self.ledger = self.costed = costed
+        self.tables = tables
+        self.config = config
 
-    def _described(self, stock: DataFrame) -> DataFrame:
-        return ledger.attach_item_attributes(stock, self.tables["item_master"], _STOCK_ATTRIBUTES)
+    def described(self, rows: DataFrame, *attributes: str) -> DataFrame:
+        """Rows with item attributes. The item master is joined only if the rows lack them."""
+        missing = [
+            name for name in attributes or valuation.STOCK_ATTRIBUTES if name not in rows.columns
+        ]
+        return attach_item_attributes(rows, self.tables["item_master"], missing) if missing else rows
 
     def store_inventory(self) -> DataFrame:
         """Closing stock per store and SKU."""
-        return self._described(valuation.close_store_inventory(self.costed))
-
-    def book_pools(self) -> DataFrame:
-        """Closing stock per pool."""
-        return self._described(valuation.close_pool_inventory(self.costed))
+        return self.described(valuation.close_store_inventory(self.costed))
 
     def pool_inventory(self) -> DataFrame:
         """Closing stock per pool beside the month-end count."""
@@ -77,87 +80,72 @@ class Closing:
         counts = valuation.counts_at(self.tables["stock_balances"], month_end)
         counted = valuation.counted_stock(counts, self.tables["warehouse_master"])
         pools = valuation.close_pool_inventory(self.costed)
-        return self._described(valuation.attach_physical_stock(pools, counted))
+        return self.described(valuation.attach_physical_stock(pools, counted))
 
     def markup(self) -> DataFrame:
         """The markup charged to flagged stores."""
-        settings = periods.open_period(self.tables["period_settings"], self.config)
-        return store_markup(
-            self.costed,
-            self.tables["warehouse_master"],
-            periods.markup_rate(settings, self.config.period),
-            self.config.markup_basis,
+        rate = periods.markup_rate(self.tables["period_settings"], self.config)
+        warehouses = self.tables["warehouse_master"]
+        return store_markup(self.costed, warehouses, rate, self.config.markup_basis)
+
+    def write_down(self, pools: DataFrame | None = None) -> WriteDown:
+        """The impairment of the closing stock. Pass the pool inventory if it is stored already."""
+        if pools is None:
+            pools = self.described(valuation.close_pool_inventory(self.costed))
+        base = materialize(impairment.impairment_base(pools))
+        carried = impairment.carry_impairment_rules(
+            self.tables["impairment_rules"], self.config.period
         )
+        rules = impairment.update_impairment_rules(carried, base)
+        return WriteDown(base, rules, impairment.impairment_amount(base, rules))
 
+    def settled(self, *details: str) -> CostedMonth:
+        """The month with a ledger that is cheap to read twice and has every cost as booked."""
+        return self
 
-@dataclass(frozen=True)
-class WriteDown:
-    """A month's stock per store type, brand and season, and the rules that apply to it."""
-
-    base: DataFrame
-    rules: DataFrame
-
-    @classmethod
-    def of(cls, pools: DataFrame, tables: Tables, config: CostingConfig) -> WriteDown:
-        """Group closing stock per pool and complete the month's rules for it."""
-        base = materialize(impairment.impairment_base(pools))
-        carried = impairment.carry_impairment_rules(tables["impairment_rules"], config.period)
-        return cls(base, impairment.update_impairment_rules(carried, base))
 
-    def summary(self) -> DataFrame:
-        """The month's write-down."""
-        return impairment.impairment_amount(self.base, self.rules)
+class TrialMonth(CostedMonth):
+    """A month costed straight from the inputs, without books.
 
+    Sales and movements, which are most of the data, stay a lazy plan: a report scans them once,
+    and only the tables and columns that it needs.
+    """
 
-@dataclass(frozen=True)
-class MonthPlan:
-    """A month costed straight from the inputs, for reports and trial runs. See `cost_month`."""
+    def __init__(self, tables: Tables, config: CostingConfig) -> None:
+        self.tables = tables
+        self.config = periods.with_local_currency(config, tables)
 
-    tables: Tables
-    config: CostingConfig
-    receipt_postings: DataFrame
-    other_postings: DataFrame
+    @cached_property
+    def _receipt_postings(self) -> DataFrame:
+        return materialize(InboundPlan(self.tables, self.config).receipt_postings)
 
     @cached_property
     def ledger(self) -> DataFrame:
         """The unpriced ledger, without item attributes."""
-        increases = inbound_postings(self.receipt_postings, self.tables, self.config)
-        postings = self.other_postings.union(increases.selectExpr(*self.other_postings.columns))
-        return pooled_ledger(postings, self.tables)
+        postings = inbound_postings(self._receipt_postings, self.tables, self.config).union(
+            outbound_postings(self.tables, self.config)
+        )
+        return pooled_ledger(postings, self.tables, self.config).drop(*valuation.STOCK_ATTRIBUTES)
 
     @cached_property
     def costed(self) -> DataFrame:
-        """The priced ledger, without item attributes."""
-        return priced_ledger(self.ledger)
-
-    @property
-    def closing(self) -> Closing:
-        """Closing stock and markup."""
-        return Closing(self.costed, self.tables, self.config)
-
-    @cached_property
-    def write_down(self) -> WriteDown:
-        """The impairment of the closing stock."""
-        return WriteDown.of(self.closing.book_pools(), self.tables, self.config)
-
-
-def cost_month(tables: Tables, config: CostingConfig, details: Iterable[str] = ()) -> MonthPlan:
-    """Post a month's documents once, to scratch tables, and return what can be derived from them.
-
-    The ledger has the columns that pricing needs plus those named in `details`. Leaving out what
-    a report does not read matters most for the text columns: without them, sales are condensed
-    by hashing instead of sorting.
-    """
-    config = periods.with_local_currency(config, tables)
-    wanted = _ESSENTIAL_COLUMNS.union(details)
-    columns = [name for name in LEDGER_COLUMNS if name in wanted]
-
-    def post_receipts() -> DataFrame:
-        return materialize(InboundPlan(tables, config).receipt_postings)
-
-    def post_others() -> DataFrame:
-        postings = outbound_postings(tables, config).union(stock_postings(tables, config))
-        return materialize(postings.selectExpr(*columns))
-
-    spark = tables["warehouse_master"].sparkSession
-    return MonthPlan(tables, config, *in_parallel(spark, post_receipts, post_others))
+        """The ledger priced from opening stock and inbound postings alone.
+
+        That gives every total as booked. But without a look at all postings a pool that does not
+        exist cannot be told from one that costs nothing, so a transfer out of it costs 0 here and
+        null in the books. Use `settled` where single rows matter.
+        """
+        prices = materialize(valuation.price_list(self.ledger.where(valuation.SETS_COST)))
+        return valuation.cost_outflows(valuation.apply_unit_cost(self.ledger, prices, unlisted=0))
+
+    def settled(self, *details: str) -> CostedMonth:
+        """Write the ledger's figures and the `details` columns to scratch, and price those."""
+        figures = materialize(self.ledger.selectExpr(*_FIGURES, *details))
+        priced = valuation.apply_unit_cost(figures, materialize(valuation.price_list(figures)))
+        return CostedMonth(valuation.cost_outflows(priced), self.tables, self.config)
+
+    def with_residual_base(self, base: str) -> TrialMonth:
+        """The same month under another `fx_residual_base`. The receipts are not posted again."""
+        other = TrialMonth(self.tables, replace(self.config, fx_residual_base=base))
+        other._receipt_postings = self._receipt_postings
+        return other

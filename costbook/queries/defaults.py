@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 from costbook.config import CostingConfig
 from costbook.jobs.books import Books
+from costbook.plans.month import CostedMonth, TrialMonth
+from costbook.sources.inputs import InputTables
 from costbook.sources.scratch import scratch_folder
 
 DEFAULT_CONFIG = CostingConfig(period=date(2019, 11, 1), local_currency="CNY")
@@ -19,3 +21,12 @@ DEFAULT_LAST_PERIOD = date(2020, 1, 1)
 def open_books(spark: SparkSession, data_dir: str, books_dir: str | None) -> Books:
     """The books in `books_dir`, or else empty trial books that last as long as the application."""
     return Books.at(spark, data_dir, books_dir or scratch_folder(spark))
+
+
+def costed_month(
+    spark: SparkSession, data_dir: str, config: CostingConfig, books_dir: str | None
+) -> CostedMonth:
+    """The month as stored in the books in `books_dir`, or else costed from the inputs now."""
+    if books_dir is None:
+        return TrialMonth(InputTables(spark, data_dir), config)
+    return Books.at(spark, data_dir, books_dir).costed_month(config)

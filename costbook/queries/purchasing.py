@@ -72,5 +72,5 @@ def missing_exchange_rates(
     booked = kept_lines(RECEIPTS, tables, config.non_stock_patterns).where("ap_date IS NOT NULL")
     return purchasing.missing_exchange_rates(
         derive_receipt_currency(booked, tables["item_master"]),
-        periods.exchange_rates(settings, config.local_currency),
+        periods.exchange_rates(settings, config.local_currency, "ap_date"),
     )

@@ -1,8 +1,9 @@
-"""Reports on a month's stock, margin and transfers. The month is costed on the fly."""
+"""Reports on a month's stock, margin and transfers.
 
-from __future__ import annotations
+With a `books_dir` they read the month's stored ledger; without one they cost the month first.
+"""
 
-from dataclasses import replace
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,25 +14,31 @@ from costbook.operators.documents import MOVEMENTS, RECEIPTS
 from costbook.operators.ledger import attach_item_attributes, opening_stock
 from costbook.operators.screening import kept_lines
 from costbook.operators.stock_card import stock_changes
-from costbook.plans.month import cost_month
-from costbook.queries.defaults import DEFAULT_CONFIG
+from costbook.plans.month import TrialMonth
+from costbook.queries.defaults import DEFAULT_CONFIG, costed_month
 from costbook.reports import margin, reconciliation, stock, transfers
 from costbook.sources.inputs import InputTables
 
 
 def stock_roll_forward(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """Each pool's closing stock as opening stock plus purchases, movements and adjustments."""
-    return stock.stock_roll_forward(cost_month(InputTables(spark, data_dir), config).costed)
+    return stock.stock_roll_forward(costed_month(spark, data_dir, config, books_dir).costed)
 
 
 def inventory_subtotals(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """Closing stock at cost and retail, with subtotals by store type, store, brand and season."""
-    month = cost_month(InputTables(spark, data_dir), config)
-    return stock.inventory_subtotals(month.closing.store_inventory())
+    month = costed_month(spark, data_dir, config, books_dir)
+    return stock.inventory_subtotals(month.store_inventory())
 
 
 def daily_stock_card(
@@ -44,90 +51,114 @@ def daily_stock_card(
 
 
 def stock_ageing(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """Each SKU's closing stock by how long ago it was received."""
-    tables = InputTables(spark, data_dir)
-    receipts = kept_lines(RECEIPTS, tables, config.non_stock_patterns)
-    return stock.stock_ageing(cost_month(tables, config).ledger, receipts, config.period)
+    month = costed_month(spark, data_dir, config, books_dir)
+    receipts = kept_lines(RECEIPTS, month.tables, config.non_stock_patterns)
+    return stock.stock_ageing(month.ledger, receipts, config.period)
 
 
 def abc_stock_classes(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """Each store type's SKUs classed A, B or C by their share of closing stock value."""
-    month = cost_month(InputTables(spark, data_dir), config)
+    month = costed_month(spark, data_dir, config, books_dir)
     return stock.abc_stock_classes(valuation.close_pool_inventory(month.costed))
 
 
 def stock_audit_sample(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """Each store's monetary-unit sample of closing stock, for auditors to recount."""
-    month = cost_month(InputTables(spark, data_dir), config)
+    month = costed_month(spark, data_dir, config, books_dir)
     return stock.stock_audit_sample(valuation.close_store_inventory(month.costed))
 
 
 def impairment_outlook(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """The write-down of the closing stock over the next twelve months, as its seasons age."""
-    write_down = cost_month(InputTables(spark, data_dir), config).write_down
+    write_down = costed_month(spark, data_dir, config, books_dir).write_down()
     return stock.impairment_outlook(write_down.base, write_down.rules)
 
 
 def gross_margin(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """Net sales, cost of goods sold and margin per profit centre, store type and brand."""
-    tables = InputTables(spark, data_dir)
-    month = cost_month(tables, config, ["profit_center", "sales_net_amt", "sales_retail_amt"])
-    return margin.gross_margin(attach_item_attributes(month.costed, tables["item_master"], ["brand"]))
+    month = costed_month(spark, data_dir, config, books_dir)
+    return margin.gross_margin(month.described(month.costed, "brand"))
 
 
 def lowest_margin_skus(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """The ten SKUs that earned each store the least over cost."""
-    month = cost_month(InputTables(spark, data_dir), config, ["sales_net_amt"])
+    month = costed_month(spark, data_dir, config, books_dir)
     return margin.lowest_margin_skus(month.costed)
 
 
 def shrinkage_by_store(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """Each store's stocktake losses, special outputs and adjustments against its sales."""
-    month = cost_month(InputTables(spark, data_dir), config, ["sales_net_amt"])
+    month = costed_month(spark, data_dir, config, books_dir)
     return margin.shrinkage_by_store(month.costed)
 
 
 def store_pool_reconciliation(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """Pools whose closing value differs from the sum of their stores' values, and why."""
-    month = cost_month(InputTables(spark, data_dir), config)
+    month = costed_month(spark, data_dir, config, books_dir)
     return reconciliation.store_pool_reconciliation(month.costed)
 
 
 def count_variance(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """Book stock against the month-end count per store and SKU, with the differences valued."""
-    tables = InputTables(spark, data_dir)
-    ledger = cost_month(tables, config).ledger
-    return reconciliation.count_variance(
-        ledger,
-        valuation.store_counts(tables["stock_balances"], add_months(config.period, 1)),
-        valuation.weighted_average_cost(ledger),
-        tables["warehouse_master"],
-    )
+    month = costed_month(spark, data_dir, config, books_dir)
+    counts = valuation.store_counts(month.tables["stock_balances"], add_months(config.period, 1))
+    return reconciliation.count_variance(month.ledger, counts, month.tables["warehouse_master"])
 
 
 def costing_exceptions(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """Pools to look at before closing: negative stock, odd costs, stranded value and cost jumps."""
-    month = cost_month(InputTables(spark, data_dir), config)
+    month = costed_month(spark, data_dir, config, books_dir)
     return reconciliation.costing_exceptions(month.costed)
 
 
@@ -135,8 +166,8 @@ def unit_cost_keeping_charges(
     spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Pool costs as booked, against what they would be if duty, freight and fees stayed in stock."""
-    month = cost_month(InputTables(spark, data_dir), config)
-    keeping = replace(month, config=replace(month.config, fx_residual_base="product"))
+    month = TrialMonth(InputTables(spark, data_dir), config)
+    keeping = month.with_residual_base("product")
     return reconciliation.compare_costings(
         valuation.close_pool_inventory(month.costed), valuation.close_pool_inventory(keeping.costed)
     ).selectExpr(
@@ -146,10 +177,13 @@ def unit_cost_keeping_charges(
 
 
 def transfer_imbalance(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """Per SKU, the stock and value that the month's transfers create or lose."""
-    return transfers.transfer_imbalance(cost_month(InputTables(spark, data_dir), config).costed)
+    return transfers.transfer_imbalance(costed_month(spark, data_dir, config, books_dir).costed)
 
 
 def classify_transfers(spark: SparkSession, data_dir: str) -> DataFrame:

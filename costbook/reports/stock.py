@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costbook.functions.codes import SKU
-from costbook.functions.columns import assign, named, union_all
+from costbook.functions.columns import assign, named, one_row, union_all
 from costbook.functions.money import WIDE_MONEY, money, money_total, times, total, wide_total
 from costbook.operators.impairment import RULE_KEY, impairment_ratio, with_rule
 from costbook.operators.ledger import INVENTORY_ADJUSTMENT
@@ -46,7 +46,7 @@ def inventory_subtotals(store_inventory: DataFrame) -> DataFrame:
     `depth` is the number of those columns that a row is grouped by; 0 is the grand total.
     """
     # One row without figures makes the grand total appear even if there is no stock.
-    anchor = store_inventory.sparkSession.range(1).selectExpr("true AS is_anchor")
+    anchor = one_row(store_inventory.sparkSession, *named(is_anchor="true"))
     return (
         union_all([store_inventory, anchor])
         .rollup(*_SUBTOTAL_LEVELS)
