@@ -8,7 +8,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from costbook.config import NON_STOCK_PATTERNS
 from costbook.functions.columns import assign, union_all

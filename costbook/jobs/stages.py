@@ -12,46 +12,69 @@ from costbook.functions.dates import timestamp
 from costbook.jobs import outputs
 from costbook.jobs.books import Books
 from costbook.operators import lots, valuation
-from costbook.operators.documents import ADJUSTMENTS, MOVEMENTS, RECEIPTS, SALES, mark_allocated
+from costbook.operators.documents import (
+    ADJUSTMENTS,
+    MOVEMENTS,
+    RECEIPTS,
+    SALES,
+    DocumentTable,
+    mark_allocated,
+)
 from costbook.operators.ledger import attach_item_attributes, enrich_ledger
 from costbook.operators.outbound import default_transfer_type
-from costbook.plans.inbound import InboundPlan, inbound_postings, month_invoices
-from costbook.plans.month import CostedMonth, pooled_ledger
-from costbook.plans.outbound import month_lines, outbound_postings
+from costbook.operators.screening import month_lines
+from costbook.plans.inbound import (
+    inbound_postings,
+    month_invoices,
+    month_register,
+    prepared_receipts,
+    receipt_postings,
+)
+from costbook.plans.month import CostedMonth, pooled, stock_postings
+from costbook.plans.outbound import outbound_postings
 from costbook.session import in_parallel
 from costbook.sources.inputs import Tables
 from costbook.sources.scratch import materialize
 
 
+def _store_posted(
+    books: Books, table: DocumentTable, lines: DataFrame, config: CostingConfig, *kind: str
+) -> DataFrame:
+    return books.save(outputs.POSTED[table], mark_allocated(lines), config, *kind)
+
+
 def _store_adjustments(books: Books, tables: Tables, config: CostingConfig, kind: str) -> None:
     lines = month_lines(ADJUSTMENTS, tables, config).where(F.col("kind") == kind)
-    books.save(outputs.POSTED[ADJUSTMENTS], mark_allocated(lines), config, kind)
+    _store_posted(books, ADJUSTMENTS, lines, config, kind)
 
 
 def store_inbound(books: Books, tables: Tables, config: CostingConfig) -> None:
     """Store the Increase postings, their documents, and the new state of invoices, links and lots."""
     period = config.period
-    plan = InboundPlan(tables, config)
+    receipts, register, _ = in_parallel(
+        books.spark,
+        lambda: _store_posted(books, RECEIPTS, prepared_receipts(tables, config), config),
+        lambda: materialize(month_register(tables, period)),
+        lambda: _store_adjustments(books, tables, config, "receipt_adjustment"),
+    )
+    absorbed = lots.allocate_lot_charges(receipts, register, period)
 
     def store_postings() -> None:
-        postings = inbound_postings(materialize(plan.receipt_postings), tables, config)
-        books.save(outputs.LEDGER, enrich_ledger(postings, tables), config, "Increase")
+        landed = materialize(receipt_postings(tables, config, receipts, absorbed))
+        postings = enrich_ledger(inbound_postings(landed, tables, config), tables)
+        books.save(outputs.LEDGER, postings, config, "Increase")
 
     def store_lots() -> None:
-        absorbed = books.save(outputs.LOT_RECEIPTS, plan.lot_receipts, config)
-        books.save_register(lots.lot_progress(plan.register, absorbed, period), config)
+        stored = books.save(outputs.LOT_RECEIPTS, absorbed, config)
+        books.save_register(lots.lot_progress(register, stored, period), config)
 
     def store_purchase_documents() -> None:
-        invoices = lots.mark_received_invoices(month_invoices(tables, period), plan.receipts, period)
+        invoices = lots.mark_received_invoices(month_invoices(tables, period), receipts, period)
         books.save(outputs.INVOICES, invoices, config)
-        links = lots.mark_received_links(tables["lot_links"], plan.receipts, period)
+        links = lots.mark_received_links(tables["lot_links"], receipts, period)
         books.save(outputs.LINKS, links, config)
 
-    def store_lines() -> None:
-        books.save(outputs.POSTED[RECEIPTS], mark_allocated(plan.receipts), config)
-        _store_adjustments(books, tables, config, "receipt_adjustment")
-
-    in_parallel(books.spark, store_postings, store_lots, store_purchase_documents, store_lines)
+    in_parallel(books.spark, store_postings, store_lots, store_purchase_documents)
 
 
 def store_outbound(books: Books, tables: Tables, config: CostingConfig) -> None:
@@ -62,9 +85,9 @@ def store_outbound(books: Books, tables: Tables, config: CostingConfig) -> None:
         books.save(outputs.LEDGER, postings, config, "Decrease")
 
     def store_lines() -> None:
-        books.save(outputs.POSTED[SALES], mark_allocated(month_lines(SALES, tables, config)), config)
+        _store_posted(books, SALES, month_lines(SALES, tables, config), config)
         movements = default_transfer_type(month_lines(MOVEMENTS, tables, config))
-        books.save(outputs.POSTED[MOVEMENTS], mark_allocated(movements), config)
+        _store_posted(books, MOVEMENTS, movements, config)
 
     in_parallel(books.spark, store_postings, store_lines)
 
@@ -73,9 +96,10 @@ def _costed_ledger(books: Books, tables: Tables, config: CostingConfig) -> DataF
     """The stored postings, without what an earlier valuation added, completed and priced."""
     stored = books.store.read(outputs.LEDGER, config.period).drop(*outputs.AUDIT_STAMPS)
     posted = stored.where("source NOT IN ('opening', 'inventory_adjustment')")
-    pooled = pooled_ledger(posted, tables, config).drop(*valuation.STOCK_ATTRIBUTES)
-    prices = materialize(attach_item_attributes(valuation.price_list(pooled), tables["item_master"]))
-    costed = valuation.cost_outflows(valuation.apply_unit_cost(pooled, prices))
+    complete = posted.unionByName(stock_postings(tables, config))
+    ledger = pooled(complete, tables).drop(*valuation.STOCK_ATTRIBUTES)
+    prices = attach_item_attributes(valuation.price_list(ledger), tables["item_master"])
+    costed = valuation.cost_outflows(valuation.apply_unit_cost(ledger, materialize(prices)))
     stamp = F.when(F.col("source") == "opening", timestamp(config.period)).otherwise(
         timestamp(config.run_time)
     )

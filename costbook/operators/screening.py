@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costbook.config import NON_STOCK_PATTERNS
+from costbook.config import NON_STOCK_PATTERNS, CostingConfig
 from costbook.functions.codes import contains_any
 from costbook.functions.columns import assign
+from costbook.functions.dates import booked_to
 from costbook.operators.documents import ADJUSTMENTS, MOVEMENTS, RECEIPTS, DocumentTable
 from costbook.operators.keyed import lookup
 from costbook.sources.inputs import Tables
@@ -64,6 +65,11 @@ def kept_lines(
     return rows
 
 
+def month_lines(table: DocumentTable, tables: Tables, config: CostingConfig) -> DataFrame:
+    """The kept lines of a document table that are booked to the month."""
+    return kept_lines(table, tables, config.non_stock_patterns).where(booked_to(config.period))
+
+
 def screen(
     table: DocumentTable, tables: Tables, patterns: Sequence[str] = NON_STOCK_PATTERNS
 ) -> DataFrame:

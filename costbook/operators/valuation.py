@@ -66,11 +66,11 @@ def price_list(ledger: DataFrame) -> DataFrame:
     return condense(weighted_average_cost(ledger), ["item_color"], unit_costs=costs)
 
 
-def apply_unit_cost(ledger: DataFrame, prices: DataFrame, unlisted: int | None = None) -> DataFrame:
+def apply_unit_cost(ledger: DataFrame, prices: DataFrame) -> DataFrame:
     """Set `unit_cost`: from the sender's pool on movements that name one, else from the row's own.
 
-    A pool that the price list lacks costs `unlisted`. Any further columns of the price list fill
-    those of the ledger, so that item attributes need no second shuffle.
+    There is no fallback: if the sender's pool does not exist, the cost is null. Any further columns
+    of the price list fill those of the ledger, so that item attributes need no second shuffle.
     """
     offered = [name for name in prices.columns if name != "item_color"]
     listed = fill_from(ledger, prices, {"item_color": "item_color"}, offered)
@@ -78,9 +78,7 @@ def apply_unit_cost(ledger: DataFrame, prices: DataFrame, unlisted: int | None =
     pool = F.when(from_sender, F.col("transfer_stock_type")).when(
         F.expr(_PRICED), F.col("store_type")
     )
-    cost = F.coalesce(F.try_element_at("unit_costs", pool), money(F.lit(unlisted)))
-    has_pool = pool.isNotNull() & F.isnotnull("item_color")
-    return assign(listed, unit_cost=F.when(has_pool, cost)).drop("unit_costs")
+    return assign(listed, unit_cost=F.try_element_at("unit_costs", pool)).drop("unit_costs")
 
 
 def cost_outflows(ledger: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from costbook.functions.money import money
 from costbook.operators import inbound, lots, periods
 from costbook.operators.documents import RECEIPTS
 from costbook.operators.ledger import as_ledger, post_receipt_adjustments
-from costbook.operators.screening import kept_lines
+from costbook.operators.screening import kept_lines, month_lines
 from costbook.session import in_parallel
 from costbook.sources.inputs import Tables
 from costbook.sources.scratch import materialize
@@ -33,8 +32,7 @@ def all_receipts(tables: Tables, patterns: Sequence[str] = NON_STOCK_PATTERNS) -
 
 def month_receipts(tables: Tables, config: CostingConfig) -> DataFrame:
     """The month's screened receipt lines, each with its lot."""
-    kept = kept_lines(RECEIPTS, tables, config.non_stock_patterns).where(booked_to(config.period))
-    return lots.link_receipts_to_lots(kept, tables["lot_links"])
+    return lots.link_receipts_to_lots(month_lines(RECEIPTS, tables, config), tables["lot_links"])
 
 
 def month_invoices(tables: Tables, period: date) -> DataFrame:
@@ -47,47 +45,40 @@ def month_register(tables: Tables, period: date) -> DataFrame:
     return lots.register_lots(tables["import_lots"], month_invoices(tables, period), period)
 
 
-class InboundPlan:
-    """The tables of a month's inbound stage.
+def prepared_receipts(tables: Tables, config: CostingConfig) -> DataFrame:
+    """The month's screened receipt lines, each with its lot and currency."""
+    return inbound.derive_receipt_currency(month_receipts(tables, config), tables["item_master"])
 
-    Everything here derives from the prepared receipts and the lot register, so those two are
-    computed once, side by side, when the plan is made.
-    """
 
-    def __init__(self, tables: Tables, config: CostingConfig) -> None:
-        self.tables = tables
-        self.config = periods.with_local_currency(config, tables)
-        self.receipts, self.register = in_parallel(
-            tables[RECEIPTS.name].sparkSession,
-            lambda: materialize(self._prepared_receipts()),
-            lambda: materialize(month_register(tables, config.period)),
-        )
+def month_lot_receipts(tables: Tables, config: CostingConfig) -> DataFrame:
+    """What each lot received and absorbs in the month."""
+    register = month_register(tables, config.period)
+    return lots.allocate_lot_charges(month_receipts(tables, config), register, config.period)
 
-    def _prepared_receipts(self) -> DataFrame:
-        linked = month_receipts(self.tables, self.config)
-        return inbound.derive_receipt_currency(linked, self.tables["item_master"])
-
-    @cached_property
-    def lot_receipts(self) -> DataFrame:
-        """What each lot received and absorbs in the month."""
-        return lots.allocate_lot_charges(self.receipts, self.register, self.config.period)
-
-    @cached_property
-    def receipt_postings(self) -> DataFrame:
-        """The receipts at landed cost."""
-        settings = periods.settings_in_force(self.tables["period_settings"], self.config)
-        postings = inbound.post_receipts(
-            self.receipts,
-            self.lot_receipts,
-            periods.exchange_rates(settings, self.config.local_currency),
-            inbound.overhead_pool(
-                self.tables["import_invoices"], self.receipts, self.config.truncate_overhead_base
-            ),
-            self.config,
-        )
-        if self.config.missing_fx == "error":
-            _require_rates(postings)
-        return postings
+
+def receipt_postings(
+    tables: Tables,
+    config: CostingConfig,
+    receipts: DataFrame | None = None,
+    lot_receipts: DataFrame | None = None,
+) -> DataFrame:
+    """The month's receipts at landed cost.
+
+    Pass `prepared_receipts` and `month_lot_receipts` if they have been computed already.
+    """
+    config = periods.with_local_currency(config, tables)
+    settings = periods.settings_in_force(tables["period_settings"], config)
+    received = month_lines(RECEIPTS, tables, config) if receipts is None else receipts
+    postings = inbound.post_receipts(
+        prepared_receipts(tables, config) if receipts is None else receipts,
+        month_lot_receipts(tables, config) if lot_receipts is None else lot_receipts,
+        periods.exchange_rates(settings, config.local_currency),
+        inbound.overhead_pool(tables["import_invoices"], received, config.truncate_overhead_base),
+        config,
+    )
+    if config.missing_fx == "error":
+        _require_rates(postings)
+    return postings
 
 
 def _require_rates(postings: DataFrame) -> None:
@@ -96,14 +87,12 @@ def _require_rates(postings: DataFrame) -> None:
         raise InputError(f"no exchange rate for {unrated.currency} in {unrated.ap_date}")
 
 
-def inbound_postings(
-    receipt_postings: DataFrame, tables: Tables, config: CostingConfig
-) -> DataFrame:
-    """The month's Increase rows. `receipt_postings` is read twice, so materialize it first."""
+def inbound_postings(landed: DataFrame, tables: Tables, config: CostingConfig) -> DataFrame:
+    """The month's Increase rows, given its `receipt_postings`, which are read twice."""
     adjustments = tables["stock_adjustments"].where(booked_to(config.period))
     return as_ledger(
-        receipt_postings,
-        inbound.post_fx_residual(receipt_postings, config),
+        landed,
+        inbound.post_fx_residual(landed, config),
         post_receipt_adjustments(adjustments, config.local_currency),
     )
 

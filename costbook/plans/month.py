@@ -20,8 +20,9 @@ from costbook.operators.ledger import (
     post_opening_balances,
 )
 from costbook.operators.markup import store_markup
-from costbook.plans.inbound import InboundPlan, inbound_postings
+from costbook.plans.inbound import inbound_postings, receipt_postings
 from costbook.plans.outbound import outbound_postings
+from costbook.session import in_parallel
 from costbook.sources.inputs import Tables
 from costbook.sources.scratch import materialize
 
@@ -41,10 +42,9 @@ def stock_postings(tables: Tables, config: CostingConfig) -> DataFrame:
     )
 
 
-def pooled_ledger(postings: DataFrame, tables: Tables, config: CostingConfig) -> DataFrame:
-    """Inbound and outbound postings plus `stock_postings`, as far as they are at local stores."""
-    complete = postings.unionByName(stock_postings(tables, config))
-    return drop_unpooled_rows(attach_store_attributes(complete, tables["warehouse_master"]))
+def pooled(postings: DataFrame, tables: Tables) -> DataFrame:
+    """The postings at local stores, with their store's attributes."""
+    return drop_unpooled_rows(attach_store_attributes(postings, tables["warehouse_master"]))
 
 
 class WriteDown(NamedTuple):
@@ -99,53 +99,51 @@ class CostedMonth:
         rules = impairment.update_impairment_rules(carried, base)
         return WriteDown(base, rules, impairment.impairment_amount(base, rules))
 
-    def settled(self, *details: str) -> CostedMonth:
-        """The month with a ledger that is cheap to read twice and has every cost as booked."""
-        return self
-
 
 class TrialMonth(CostedMonth):
-    """A month costed straight from the inputs, without books.
-
-    Sales and movements, which are most of the data, stay a lazy plan: a report scans them once,
-    and only the tables and columns that it needs.
-    """
+    """A month costed straight from the inputs, without books. See `cost_month`."""
 
-    def __init__(self, tables: Tables, config: CostingConfig) -> None:
+    def __init__(
+        self, landed: DataFrame, others: DataFrame, tables: Tables, config: CostingConfig
+    ) -> None:
+        self._landed = landed
+        self._others = others
         self.tables = tables
-        self.config = periods.with_local_currency(config, tables)
-
-    @cached_property
-    def _receipt_postings(self) -> DataFrame:
-        return materialize(InboundPlan(self.tables, self.config).receipt_postings)
+        self.config = config
 
     @cached_property
     def ledger(self) -> DataFrame:
-        """The unpriced ledger, without item attributes."""
-        postings = inbound_postings(self._receipt_postings, self.tables, self.config).union(
-            outbound_postings(self.tables, self.config)
-        )
-        return pooled_ledger(postings, self.tables, self.config).drop(*valuation.STOCK_ATTRIBUTES)
+        """The unpriced ledger."""
+        increases = pooled(inbound_postings(self._landed, self.tables, self.config), self.tables)
+        return self._others.union(increases.selectExpr(*self._others.columns))
 
     @cached_property
     def costed(self) -> DataFrame:
-        """The ledger priced from opening stock and inbound postings alone.
+        """The priced ledger."""
+        prices = materialize(valuation.price_list(self.ledger))
+        return valuation.cost_outflows(valuation.apply_unit_cost(self.ledger, prices))
 
-        That gives every total as booked. But without a look at all postings a pool that does not
-        exist cannot be told from one that costs nothing, so a transfer out of it costs 0 here and
-        null in the books. Use `settled` where single rows matter.
-        """
-        prices = materialize(valuation.price_list(self.ledger.where(valuation.SETS_COST)))
-        return valuation.cost_outflows(valuation.apply_unit_cost(self.ledger, prices, unlisted=0))
+    def with_residual_base(self, base: str) -> TrialMonth:
+        """The same month under another `fx_residual_base`, without posting it again."""
+        config = replace(self.config, fx_residual_base=base)
+        return TrialMonth(self._landed, self._others, self.tables, config)
 
-    def settled(self, *details: str) -> CostedMonth:
-        """Write the ledger's figures and the `details` columns to scratch, and price those."""
-        figures = materialize(self.ledger.selectExpr(*_FIGURES, *details))
-        priced = valuation.apply_unit_cost(figures, materialize(valuation.price_list(figures)))
-        return CostedMonth(valuation.cost_outflows(priced), self.tables, self.config)
 
-    def with_residual_base(self, base: str) -> TrialMonth:
-        """The same month under another `fx_residual_base`. The receipts are not posted again."""
-        other = TrialMonth(self.tables, replace(self.config, fx_residual_base=base))
-        other._receipt_postings = self._receipt_postings
-        return other
+def cost_month(tables: Tables, config: CostingConfig, *details: str) -> TrialMonth:
+    """Post a month's documents to scratch tables, receipts side by side with everything else.
+
+    The ledger has the columns that pricing needs plus those named in `details`. That matters most
+    for the text columns: without them, sales are condensed by hashing instead of sorting.
+    """
+    config = periods.with_local_currency(config, tables)
+
+    def post_others() -> DataFrame:
+        postings = outbound_postings(tables, config).union(stock_postings(tables, config))
+        return materialize(pooled(postings, tables).selectExpr(*dict.fromkeys(_FIGURES + details)))
+
+    landed, others = in_parallel(
+        tables["warehouse_master"].sparkSession,
+        lambda: materialize(receipt_postings(tables, config)),
+        post_others,
+    )
+    return TrialMonth(landed, others, tables, config)

@@ -5,19 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from costbook.config import CostingConfig
-from costbook.functions.dates import booked_to
 from costbook.operators import outbound
-from costbook.operators.documents import MOVEMENTS, SALES, DocumentTable
+from costbook.operators.documents import MOVEMENTS, SALES
 from costbook.operators.ledger import as_ledger
-from costbook.operators.screening import kept_lines
+from costbook.operators.screening import month_lines
 from costbook.sources.inputs import Tables
 
 
-def month_lines(table: DocumentTable, tables: Tables, config: CostingConfig) -> DataFrame:
-    """The screened lines of a document table that are booked to the month."""
-    return kept_lines(table, tables, config.non_stock_patterns).where(booked_to(config.period))
-
-
 def outbound_postings(tables: Tables, config: CostingConfig) -> DataFrame:
     """The month's sales, transfers and special movements as ledger rows."""
     movements, warehouses = month_lines(MOVEMENTS, tables, config), tables["warehouse_master"]

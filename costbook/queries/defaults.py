@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from costbook.config import CostingConfig
 from costbook.jobs.books import Books
-from costbook.plans.month import CostedMonth, TrialMonth
+from costbook.plans.month import CostedMonth, cost_month
 from costbook.sources.inputs import InputTables
 from costbook.sources.scratch import scratch_folder
 
@@ -24,9 +24,9 @@ def open_books(spark: SparkSession, data_dir: str, books_dir: str | None) -> Boo
 
 
 def costed_month(
-    spark: SparkSession, data_dir: str, config: CostingConfig, books_dir: str | None
+    spark: SparkSession, data_dir: str, config: CostingConfig, books_dir: str | None, *details: str
 ) -> CostedMonth:
-    """The month as stored in the books in `books_dir`, or else costed from the inputs now."""
+    """The month as stored in the books in `books_dir`, or else as `cost_month` gives it."""
     if books_dir is None:
-        return TrialMonth(InputTables(spark, data_dir), config)
+        return cost_month(InputTables(spark, data_dir), config, *details)
     return Books.at(spark, data_dir, books_dir).costed_month(config)

@@ -13,6 +13,7 @@ from costbook.config import FEES_BY_VALUE_CURRENCIES, CostingConfig
 from costbook.jobs import outputs
 from costbook.operators import inbound, lots
 from costbook.operators.documents import RECEIPTS
+from costbook.operators.periods import with_local_currency
 from costbook.operators.screening import kept_lines
 from costbook.plans import inbound as plans
 from costbook.queries.defaults import DEFAULT_CONFIG, DEFAULT_LAST_PERIOD, open_books
@@ -62,12 +63,7 @@ def allocate_lot_charges(
 ) -> DataFrame:
     """Store each lot's receipts of the month with the duty and freight that they absorb."""
     books = open_books(spark, data_dir, books_dir)
-    tables = books.opening_state(config.period)
-    absorbed = lots.allocate_lot_charges(
-        plans.month_receipts(tables, config),
-        plans.month_register(tables, config.period),
-        config.period,
-    )
+    absorbed = plans.month_lot_receipts(books.opening_state(config.period), config)
     return books.save(outputs.LOT_RECEIPTS, absorbed, config)
 
 
@@ -106,7 +102,7 @@ def post_receipts(
     spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The month's receipts at landed cost: converted price plus duty, freight and fees."""
-    return plans.InboundPlan(InputTables(spark, data_dir), config).receipt_postings.drop("source")
+    return plans.receipt_postings(InputTables(spark, data_dir), config).drop("source")
 
 
 def post_receipts_fees_by_value(
@@ -121,8 +117,9 @@ def post_fx_residual(
     spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Per foreign invoice, the adjustment from its posted lines to its converted total."""
-    plan = plans.InboundPlan(InputTables(spark, data_dir), config)
-    return inbound.post_fx_residual(plan.receipt_postings, plan.config).drop("source")
+    tables = InputTables(spark, data_dir)
+    config = with_local_currency(config, tables)
+    return inbound.post_fx_residual(plans.receipt_postings(tables, config), config).drop("source")
 
 
 def mark_purchase_documents(

@@ -14,7 +14,7 @@ from costbook.operators.documents import RECEIPTS
 from costbook.operators.inbound import derive_receipt_currency
 from costbook.operators.ledger import attach_item_attributes
 from costbook.operators.screening import kept_lines
-from costbook.plans.inbound import InboundPlan, month_invoices, month_receipts, month_register
+from costbook.plans.inbound import month_invoices, month_receipts, month_register, receipt_postings
 from costbook.queries.defaults import DEFAULT_CONFIG, DEFAULT_LAST_PERIOD
 from costbook.reports import purchasing
 from costbook.sources.inputs import InputTables
@@ -26,7 +26,7 @@ def vendor_landed_cost(
 ) -> DataFrame:
     """The month's landed cost per vendor and currency: product cost, duty, freight and fees."""
     tables = InputTables(spark, data_dir)
-    postings = InboundPlan(tables, config).receipt_postings
+    postings = receipt_postings(tables, config)
     return purchasing.vendor_landed_cost(
         attach_item_attributes(postings, tables["item_master"], ["vendor_account_number"])
     )

@@ -11,10 +11,10 @@ from costbook.config import CostingConfig
 from costbook.functions.dates import add_months
 from costbook.operators import valuation
 from costbook.operators.documents import MOVEMENTS, RECEIPTS
-from costbook.operators.ledger import attach_item_attributes, opening_stock
+from costbook.operators.ledger import opening_stock
 from costbook.operators.screening import kept_lines
 from costbook.operators.stock_card import stock_changes
-from costbook.plans.month import TrialMonth
+from costbook.plans.month import cost_month
 from costbook.queries.defaults import DEFAULT_CONFIG, costed_month
 from costbook.reports import margin, reconciliation, stock, transfers
 from costbook.sources.inputs import InputTables
@@ -102,7 +102,8 @@ def gross_margin(
     books_dir: str | None = None,
 ) -> DataFrame:
     """Net sales, cost of goods sold and margin per profit centre, store type and brand."""
-    month = costed_month(spark, data_dir, config, books_dir)
+    details = ("source", "profit_center", "sales_net_amt", "sales_retail_amt")
+    month = costed_month(spark, data_dir, config, books_dir, *details)
     return margin.gross_margin(month.described(month.costed, "brand"))
 
 
@@ -113,7 +114,7 @@ def lowest_margin_skus(
     books_dir: str | None = None,
 ) -> DataFrame:
     """The ten SKUs that earned each store the least over cost."""
-    month = costed_month(spark, data_dir, config, books_dir)
+    month = costed_month(spark, data_dir, config, books_dir, "source", "sales_net_amt")
     return margin.lowest_margin_skus(month.costed)
 
 
@@ -124,7 +125,7 @@ def shrinkage_by_store(
     books_dir: str | None = None,
 ) -> DataFrame:
     """Each store's stocktake losses, special outputs and adjustments against its sales."""
-    month = costed_month(spark, data_dir, config, books_dir)
+    month = costed_month(spark, data_dir, config, books_dir, "sales_net_amt")
     return margin.shrinkage_by_store(month.costed)
 
 
@@ -166,7 +167,7 @@ def unit_cost_keeping_charges(
     spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Pool costs as booked, against what they would be if duty, freight and fees stayed in stock."""
-    month = TrialMonth(InputTables(spark, data_dir), config)
+    month = cost_month(InputTables(spark, data_dir), config)
     keeping = month.with_residual_base("product")
     return reconciliation.compare_costings(
         valuation.close_pool_inventory(month.costed), valuation.close_pool_inventory(keeping.costed)
@@ -183,7 +184,8 @@ def transfer_imbalance(
     books_dir: str | None = None,
 ) -> DataFrame:
     """Per SKU, the stock and value that the month's transfers create or lose."""
-    return transfers.transfer_imbalance(costed_month(spark, data_dir, config, books_dir).costed)
+    month = costed_month(spark, data_dir, config, books_dir, "source")
+    return transfers.transfer_imbalance(month.costed)
 
 
 def classify_transfers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from costbook.config import CostingConfig
 from costbook.jobs import outputs
 from costbook.operators import valuation
 from costbook.operators.ledger import attach_item_attributes
-from costbook.plans.month import TrialMonth
+from costbook.plans.month import cost_month
 from costbook.queries.defaults import DEFAULT_CONFIG, open_books
 from costbook.sources.inputs import InputTables
 from costbook.sources.schemas import LEDGER_COLUMNS
@@ -18,7 +18,7 @@ def assemble_ledger(
     spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Opening stock and all the month's postings at local stores as one ledger with master data."""
-    month = TrialMonth(InputTables(spark, data_dir), config)
+    month = cost_month(InputTables(spark, data_dir), config, *LEDGER_COLUMNS)
     ledger = attach_item_attributes(month.ledger, month.tables["item_master"])
     return ledger.selectExpr(*LEDGER_COLUMNS).drop("unit_cost", "source")
 
@@ -27,7 +27,7 @@ def weighted_average_cost(
     spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The month's unit cost per store type and SKU, from opening stock and inbound postings."""
-    month = TrialMonth(InputTables(spark, data_dir), config)
+    month = cost_month(InputTables(spark, data_dir), config)
     pools = valuation.weighted_average_cost(month.ledger)
     return attach_item_attributes(pools, month.tables["item_master"], ["brand"]).select(
         *valuation.POOL_KEY, "brand", "basis_qty", "basis_amt", "unit_cost"
@@ -48,7 +48,7 @@ def close_store_inventory(
 ) -> DataFrame:
     """Store the month's closing stock per store and SKU."""
     books = open_books(spark, data_dir, books_dir)
-    month = TrialMonth(books.opening_state(config.period), config).settled(*valuation.MEMO_AMOUNTS)
+    month = cost_month(books.opening_state(config.period), config, *valuation.MEMO_AMOUNTS)
     return books.save(outputs.STORE_INVENTORY, month.store_inventory(), config)
 
 
@@ -60,8 +60,8 @@ def store_markup(
 ) -> DataFrame:
     """Store the markup that flagged stores are charged on their outflows and net inflows."""
     books = open_books(spark, data_dir, books_dir)
-    month = TrialMonth(books.opening_state(config.period), config)
-    return books.save(outputs.MARKUP, month.settled().markup(), config)
+    month = cost_month(books.opening_state(config.period), config)
+    return books.save(outputs.MARKUP, month.markup(), config)
 
 
 def update_impairment_rules(
@@ -72,7 +72,7 @@ def update_impairment_rules(
 ) -> DataFrame:
     """Store the month's impairment rules, with defaults for stock that had none, and their ratios."""
     books = open_books(spark, data_dir, books_dir)
-    month = TrialMonth(books.opening_state(config.period), config)
+    month = cost_month(books.opening_state(config.period), config)
     return books.save(outputs.RULES, month.write_down().rules, config)
 
 
@@ -84,5 +84,5 @@ def impairment_summary(
 ) -> DataFrame:
     """Store the month's stock write-down per store type, brand and season."""
     books = open_books(spark, data_dir, books_dir)
-    month = TrialMonth(books.opening_state(config.period), config)
+    month = cost_month(books.opening_state(config.period), config)
     return books.save(outputs.IMPAIRMENT, month.write_down().summary, config)
