@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from costbook.functions.columns import assign, named
 from costbook.functions.money import MONEY, divided, money, money_total, total
 from costbook.operators.keyed import condense
+from costbook.operators.ledger import DAY_IN_PERIOD
 from costbook.operators.valuation import SETS_COST
 
 _COSTED_DAYS = (
@@ -31,12 +32,10 @@ def moving_average_cost(ledger: DataFrame) -> DataFrame:
     """Per pool and day with postings in one month's ledger, the stock on hand and its cost.
 
     Each day builds on the rounded cost of the day before, which no window function expresses. So
-    postings are summed per day, and a pool's 31 days at most are folded in order. Postings dated
-    outside the month count on its nearest day, undated ones on its first.
+    postings are summed per day, and a pool's 31 days at most are folded in order.
     """
-    within_month = "least(greatest(CAST(doc_date AS date), ap_date), last_day(ap_date))"
     days = (
-        assign(ledger.where("item_color IS NOT NULL"), cost_day=within_month)
+        assign(ledger.where("item_color IS NOT NULL"), cost_day=DAY_IN_PERIOD)
         .groupBy("store_type", "item_color", "cost_day")
         .agg(
             *named(

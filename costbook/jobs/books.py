@@ -17,13 +17,13 @@ from costbook.functions.columns import assign, pad_columns, union_all
 from costbook.functions.dates import add_months, booked_to, timestamp
 from costbook.jobs import outputs
 from costbook.operators import periods
-from costbook.operators.documents import DocumentTable, with_area
+from costbook.operators.documents import DOCUMENT_TABLES, DocumentTable, with_area
 from costbook.operators.keyed import lookup, upsert
 from costbook.operators.periods import SETTING_KEY, Stage
 from costbook.operators.validation import KEYS, ambiguous_keys
 from costbook.plans.month import CostedMonth
 from costbook.session import in_parallel
-from costbook.sources.inputs import InputTables, Tables, check_schema
+from costbook.sources.inputs import LazyTables, Tables, check_schema, read_tables
 from costbook.sources.store import Table, TableStore
 
 # The ledger class that each posting stage owns.
@@ -48,7 +48,7 @@ class Books:
     @classmethod
     def at(cls, spark: SparkSession, data_dir: str, books_dir: str) -> Books:
         """Books over the Parquet tables in `data_dir`, kept in `books_dir`."""
-        return cls(InputTables(spark, data_dir, verify=True), TableStore(spark, books_dir))
+        return cls(read_tables(spark, data_dir, verify=True), TableStore(spark, books_dir))
 
     def check_schemas(self, names: Iterable[str]) -> None:
         """Raise InputError unless the named inputs have their declared columns."""
@@ -81,22 +81,31 @@ class Books:
             self.store.replace(outputs.SETTINGS, updated)
 
     def finished_stages(self, period: date) -> set[Stage]:
-        """The stages whose tables are completely stored.
+        """The stages whose tables are completely stored and build on the earlier months as they are.
 
         A flag alone is no proof, as it may have come with the inputs. But a stage lowers its flag
         before its first write, so a raised flag beside stored output is one that a job raised.
         """
-        started = {
-            stage
-            for stage, change_class in STAGE_CLASSES.items()
-            if self.store.holds(outputs.LEDGER, period, change_class)
+        stored = {
+            Stage.INBOUND: self._follows_earlier_months(outputs.LOTS, period),
+            Stage.OUTBOUND: self.store.holds(outputs.LEDGER, period, STAGE_CLASSES[Stage.OUTBOUND]),
+            Stage.VALUATION: self._follows_earlier_months(outputs.STORE_INVENTORY, period),
         }
-        if self.store.holds(outputs.STORE_INVENTORY, period):
-            started.add(Stage.VALUATION)
-        if not started:
-            return started
+        if not any(stored.values()):
+            return set()
         flags = periods.calendar(self.store.read(outputs.SETTINGS)).where(booked_to(period)).first()
-        return {stage for stage in started if flags and flags[stage.value] == 1}
+        return {stage for stage in Stage if stored[stage] and flags and flags[stage.value] == 1}
+
+    def _follows_earlier_months(self, table: Table, period: date) -> bool:
+        """Whether the period's slice of a table was written, and no earlier month's after it."""
+        revisions = {month: revision for (month,), revision in self.store.slices(table).items()}
+        up_to_now = [month for month in revisions if month <= str(period)]
+        return max(up_to_now, key=revisions.get, default=None) == str(period)
+
+    def started_months(self) -> list[date]:
+        """The months for which a stage has stored postings, in order."""
+        months = {values[0] for values in self.store.slices(outputs.LEDGER) if values}
+        return sorted(map(date.fromisoformat, months))
 
     def rules(self) -> DataFrame:
         """The impairment rules of all periods."""
@@ -132,15 +141,20 @@ class Books:
             slices = [("booked" if period else "quarantine", period) for period in only]
             self.store.replace_many(stored, placed, slices)
 
+    def tables(self) -> Tables:
+        """The inputs as they stand, with stored documents, settings and rules put over them."""
+        current = {table.name: partial(self.documents, table) for table in DOCUMENT_TABLES}
+        current.update(period_settings=self.settings, impairment_rules=self.rules)
+        return LazyTables(lambda name: current[name]() if name in current else self.inputs[name])
+
     def opening_state(self, period: date) -> Tables:
-        """The inputs, with invoices, links, lots and book stock as the month before left them.
+        """`tables`, with invoices, links, lots and book stock as the month before left them.
 
         The first month costed in these books takes all of them from the inputs.
         """
         previous = add_months(period, -1)
-        costed = {values[0] for values in self.store.slices(outputs.LEDGER) if values}
-        if not any(month < str(period) for month in costed):
-            return self.inputs
+        if not any(month < period for month in self.started_months()):
+            return self.tables()
         if self.finished_stages(previous) != set(Stage):
             raise StageOrderError(f"{previous} must be costed before {period}")
         book = assign(self.store.read(outputs.STORE_INVENTORY, previous), kind="'book'")
@@ -150,13 +164,13 @@ class Books:
             for table in (outputs.INVOICES, outputs.LINKS, outputs.LOTS)
         }
         state["stock_balances"] = union_all([counts, book]).select(*counts.columns)
-        return ChainMap(state, self.inputs)
+        return ChainMap(state, self.tables())
 
     def costed_month(self, config: CostingConfig) -> CostedMonth:
         """A finished month's stored ledger, to report on without costing it again."""
         if self.finished_stages(config.period) != set(Stage):
             raise StageOrderError(f"{config.period} has not been costed in these books")
-        return CostedMonth(self.load(outputs.LEDGER, config.period), self.inputs, config)
+        return CostedMonth(self.load(outputs.LEDGER, config.period), self.tables(), config)
 
     def load(self, table: Table, *part: object) -> DataFrame:
         """A stored table, or one period or smaller part of it, without its audit stamps."""

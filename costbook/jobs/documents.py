@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -14,6 +13,7 @@ from costbook.functions.columns import assign, union_all
 from costbook.jobs import outputs
 from costbook.jobs.books import Books
 from costbook.operators.documents import (
+    DOCUMENT_NAMES,
     DOCUMENT_TABLES,
     DocumentTable,
     as_lines,
@@ -30,7 +30,7 @@ def load_documents(books: Books, period: date | None = None) -> DataFrame:
     Lines without a period go to the quarantine. Given a `period`, only that one is replaced.
     Later jobs then read just the months they need.
     """
-    books.check_schemas(table.name for table in DOCUMENT_TABLES)
+    books.check_schemas(DOCUMENT_NAMES)
 
     def load(table: DocumentTable) -> tuple[str, DataFrame]:
         books.replace_documents(table, books.inputs[table.name], [period] if period else None)
@@ -45,7 +45,7 @@ def screen_documents(books: Books, patterns: Sequence[str] = NON_STOCK_PATTERNS)
     books.check_schemas(["warehouse_master", *(table.name for table in outputs.SCREENED)])
 
     def split(table: DocumentTable) -> DataFrame:
-        lines = screen(table, ChainMap({table.name: books.documents(table)}, books.inputs), patterns)
+        lines = screen(table, books.tables(), patterns)
         judged = assign(lines, verdict="IF(reason IS NULL, 'kept', 'rejected')")
         books.store.replace(outputs.SCREENED[table], judged)
         rejected = books.store.read(outputs.SCREENED[table], "rejected")
@@ -60,15 +60,14 @@ def screen_documents(books: Books, patterns: Sequence[str] = NON_STOCK_PATTERNS)
 
 def report_master_data_gaps(books: Books) -> DataFrame:
     """Store and return the stores and SKUs that the masters lack or describe incompletely."""
-    books.check_schemas(["item_master", "warehouse_master", *(t.name for t in DOCUMENT_TABLES)])
-    current = {table.name: books.documents(table) for table in DOCUMENT_TABLES}
-    books.store.replace(outputs.MASTER_DATA_GAPS, master_data_gaps(ChainMap(current, books.inputs)))
+    books.check_schemas(["item_master", "warehouse_master", *DOCUMENT_NAMES])
+    books.store.replace(outputs.MASTER_DATA_GAPS, master_data_gaps(books.tables()))
     return books.store.read(outputs.MASTER_DATA_GAPS)
 
 
 def roll_late_documents(books: Books) -> DataFrame:
     """Book every dated, unposted line to the first open period, and return the lines that moved."""
-    books.check_schemas(["period_settings", *(table.name for table in DOCUMENT_TABLES)])
+    books.check_schemas(["period_settings", *DOCUMENT_NAMES])
     settings = books.settings()
 
     def roll(table: DocumentTable) -> DataFrame:

@@ -20,7 +20,6 @@ from costbook.jobs.books import STAGE_CLASSES, Books
 from costbook.jobs.periods import open_rules, open_settings, record_exchange_rate
 from costbook.jobs.resets import reset_stages
 from costbook.jobs.stages import store_inbound, store_outbound, store_valuation
-from costbook.operators.documents import DOCUMENT_TABLES
 from costbook.operators.periods import Stage, stage_flags, with_local_currency
 from costbook.reports.reconciliation import changed_pools
 from costbook.session import in_parallel
@@ -43,13 +42,9 @@ _READS = {
 }
 
 
-def _inputs_of(stages: Iterable[Stage]) -> set[str]:
-    return _MASTERS.union(*(_READS[stage] for stage in stages))
-
-
 def _checked(books: Books, config: CostingConfig, stages: Iterable[Stage]) -> CostingConfig:
     """Check all that the stages read, before anything is written, and settle the currency."""
-    names = sorted(_inputs_of(stages))
+    names = sorted(_MASTERS.union(*(_READS[stage] for stage in stages)))
     books.check_schemas(names)
     books.check_keys(names)
     return with_local_currency(config, books.inputs)
@@ -57,7 +52,7 @@ def _checked(books: Books, config: CostingConfig, stages: Iterable[Stage]) -> Co
 
 def _cost(books: Books, config: CostingConfig, stages: set[Stage]) -> None:
     """Open the month and run stages. Each flag is down from before its first write to its last."""
-    period, reads = config.period, _inputs_of(stages)
+    period = config.period
     relied_on = set(STAGE_CLASSES) - stages if Stage.VALUATION in stages else set()
     if relied_on and not relied_on <= books.finished_stages(period):
         raise StageOrderError(f"{period} must be posted inbound and outbound before it is valued")
@@ -68,9 +63,7 @@ def _cost(books: Books, config: CostingConfig, stages: set[Stage]) -> None:
     if Stage.VALUATION in stages:
         opening.append(lambda: open_rules(books, period))
     in_parallel(books.spark, *opening)
-
-    current = {table.name: books.documents(table) for table in DOCUMENT_TABLES if table.name in reads}
-    tables = ChainMap({"period_settings": books.store.read(outputs.SETTINGS)}, current, state)
+    tables = ChainMap({"period_settings": books.store.read(outputs.SETTINGS)}, state)
 
     def run(stage: Stage) -> None:
         _STORE[stage](books, tables, config)
@@ -115,13 +108,13 @@ def _pending(books: Books, period: date) -> set[Stage]:
 def run_months_in_order(books: Books, config: CostingConfig, last: date) -> None:
     """Cost the months from the config's to `last`, each from what the one before left.
 
-    Finished work is skipped, so after a stop the same call continues where it ended.
+    Finished work is skipped, so after a stop the same call continues where it ended. Work that
+    builds on a month which has been costed again since does not count as finished.
     """
     config = _checked(books, config, Stage)
     for period in period_range(config.period, last):
         stages = _pending(books, period)
         if stages:
-            _outdate(books, [month for month in _costed_months(books) if period < month <= last])
             _cost(books, replace(config, period=period), stages)
 
 
@@ -147,20 +140,9 @@ def restate_exchange_rate(
     """
     config = with_local_currency(config, books.inputs)
     before = books.load(outputs.POOL_INVENTORY)
-    months = [month for month in _costed_months(books) if month >= config.period]
-    _outdate(books, months)
+    months = [month for month in books.started_months() if month >= config.period]
+    books.update_calendar(*months, **stage_flags([Stage.INBOUND, Stage.VALUATION], done=False))
     record_exchange_rate(books, config, currency, rate)
     if months:
         run_months_in_order(books, replace(config, period=months[0]), months[-1])
     return changed_pools(before, books.load(outputs.POOL_INVENTORY))
-
-
-def _costed_months(books: Books) -> list[date]:
-    return sorted(date.fromisoformat(month) for (month,) in books.store.slices(outputs.LOTS))
-
-
-def _outdate(books: Books, months: list[date]) -> None:
-    """Lower the flags of the stages that depend on rates and on the month before."""
-    if months:
-        flags = stage_flags([Stage.INBOUND, Stage.VALUATION], done=False)
-        books.update_calendar(*months, **flags)

@@ -17,7 +17,7 @@ from costbook.functions.money import money
 from costbook.jobs import outputs
 from costbook.jobs.books import Books
 from costbook.operators import periods
-from costbook.operators.documents import DOCUMENT_TABLES
+from costbook.operators.documents import DOCUMENT_NAMES, DOCUMENT_TABLES
 from costbook.operators.impairment import RULE_KEY, carry_impairment_rules
 from costbook.operators.keyed import upsert
 from costbook.operators.periods import SETTING_KEY, Stage
@@ -90,8 +90,9 @@ def close_period(books: Books, config: CostingConfig) -> tuple[bool, DataFrame]:
 
     Returns whether it was closed, and the check of every period as it stood before.
     """
+    books.check_schemas(["period_settings", "warehouse_master", *DOCUMENT_NAMES])
     documents = {table.name: books.documents_with_status(table) for table in DOCUMENT_TABLES}
-    tables = ChainMap({"period_settings": books.settings()}, documents, books.inputs)
+    tables = ChainMap(documents, books.tables())
     check = materialize(close_period_check(tables, config.non_stock_patterns))
     passes = not check.where(booked_to(config.period) & F.col("can_close")).isEmpty()
     if passes:

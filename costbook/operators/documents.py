@@ -40,6 +40,7 @@ RECEIPTS = DocumentTable(
 MOVEMENTS = DocumentTable("stock_movements", warehouse="document_warehouse", amount="0")
 ADJUSTMENTS = DocumentTable("stock_adjustments", sku="item_color")
 DOCUMENT_TABLES = (SALES, RECEIPTS, MOVEMENTS, ADJUSTMENTS)
+DOCUMENT_NAMES = tuple(table.name for table in DOCUMENT_TABLES)
 
 
 def as_lines(table: DocumentTable, rows: DataFrame, *extra: Column | str) -> DataFrame:

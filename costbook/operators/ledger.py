@@ -25,6 +25,9 @@ from costbook.sources.schemas import LEDGER_COLUMNS
 RECEIPT_ADJUSTMENT = "StockinAdjustment"
 INVENTORY_ADJUSTMENT = "InventoryAdjustment"
 
+# A posting's calendar day: the nearest of its period if dated outside it, the first if undated.
+DAY_IN_PERIOD = "least(greatest(CAST(doc_date AS date), ap_date), last_day(ap_date))"
+
 STORE_ATTRIBUTES = ("profit_center", "store_type")
 ITEM_ATTRIBUTES = ("vendor_account_number", "brand", "fn_season", "retail_price")
 

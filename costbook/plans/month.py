@@ -42,6 +42,13 @@ def stock_postings(tables: Tables, config: CostingConfig) -> DataFrame:
     )
 
 
+def all_postings(tables: Tables, config: CostingConfig) -> DataFrame:
+    """Every posting of the month, at local stores or not."""
+    config = periods.with_local_currency(config, tables)
+    increases = inbound_postings(materialize(receipt_postings(tables, config)), tables, config)
+    return increases.union(outbound_postings(tables, config)).union(stock_postings(tables, config))
+
+
 def pooled(postings: DataFrame, tables: Tables) -> DataFrame:
     """The postings at local stores, with their store's attributes."""
     return drop_unpooled_rows(attach_store_attributes(postings, tables["warehouse_master"]))

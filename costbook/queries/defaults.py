@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from costbook.config import CostingConfig
 from costbook.jobs.books import Books
 from costbook.plans.month import CostedMonth, cost_month
-from costbook.sources.inputs import InputTables
+from costbook.sources.inputs import read_tables
 from costbook.sources.scratch import scratch_folder
 
 DEFAULT_CONFIG = CostingConfig(period=date(2019, 11, 1), local_currency="CNY")
@@ -28,5 +28,5 @@ def costed_month(
 ) -> CostedMonth:
     """The month as stored in the books in `books_dir`, or else as `cost_month` gives it."""
     if books_dir is None:
-        return cost_month(InputTables(spark, data_dir), config, *details)
+        return cost_month(read_tables(spark, data_dir), config, *details)
     return Books.at(spark, data_dir, books_dir).costed_month(config)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from costbook import jobs
 from costbook.queries.defaults import open_books
 from costbook.reports import documents
-from costbook.sources.inputs import InputTables
+from costbook.sources.inputs import read_tables
 
 
 def load_documents(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> DataFrame:
@@ -34,9 +34,9 @@ def roll_late_documents(
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that were delivered or entered more than once."""
-    return documents.duplicate_documents(InputTables(spark, data_dir))
+    return documents.duplicate_documents(read_tables(spark, data_dir))
 
 
 def cutoff_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store, what was booked to another month than it is dated in."""
-    return documents.cutoff_report(InputTables(spark, data_dir))
+    return documents.cutoff_report(read_tables(spark, data_dir))

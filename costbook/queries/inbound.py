@@ -18,7 +18,7 @@ from costbook.operators.screening import kept_lines
 from costbook.plans import inbound as plans
 from costbook.queries.defaults import DEFAULT_CONFIG, DEFAULT_LAST_PERIOD, open_books
 from costbook.session import in_parallel
-from costbook.sources.inputs import InputTables
+from costbook.sources.inputs import read_tables
 from costbook.sources.scratch import materialize
 
 
@@ -36,7 +36,7 @@ def link_invoices_to_lots(
 
 def prepare_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The screened receipt lines of all periods, each with its vendor's currency and its lot."""
-    return plans.all_receipts(InputTables(spark, data_dir)).select(
+    return plans.all_receipts(read_tables(spark, data_dir)).select(
         *("ap_date", "doc_date", "location_code", "item_code", "color_code"),
         *("qty", "unit_price", "currency", "asn_invoice_no", "lot_no"),
     )
@@ -89,12 +89,12 @@ def lot_charges_over_months(
     last: date = DEFAULT_LAST_PERIOD,
 ) -> DataFrame:
     """Duty and freight absorbed month after month by lots that arrive in several deliveries."""
-    return plans.lot_charges_over_months(InputTables(spark, data_dir), config, last)
+    return plans.lot_charges_over_months(read_tables(spark, data_dir), config, last)
 
 
 def overhead_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each period's other import fees and the received quantity and value they are spread over."""
-    tables = InputTables(spark, data_dir)
+    tables = read_tables(spark, data_dir)
     return inbound.overhead_pool(tables["import_invoices"], kept_lines(RECEIPTS, tables))
 
 
@@ -102,7 +102,7 @@ def post_receipts(
     spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The month's receipts at landed cost: converted price plus duty, freight and fees."""
-    return plans.receipt_postings(InputTables(spark, data_dir), config).drop("source")
+    return plans.receipt_postings(read_tables(spark, data_dir), config).drop("source")
 
 
 def post_receipts_fees_by_value(
@@ -117,7 +117,7 @@ def post_fx_residual(
     spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Per foreign invoice, the adjustment from its posted lines to its converted total."""
-    tables = InputTables(spark, data_dir)
+    tables = read_tables(spark, data_dir)
     config = with_local_currency(config, tables)
     return inbound.post_fx_residual(plans.receipt_postings(tables, config), config).drop("source")
 

@@ -12,7 +12,7 @@ from costbook.operators.documents import MOVEMENTS, SALES
 from costbook.operators.periods import with_local_currency
 from costbook.operators.screening import kept_lines
 from costbook.queries.defaults import DEFAULT_CONFIG, open_books
-from costbook.sources.inputs import InputTables, Tables
+from costbook.sources.inputs import Tables, read_tables
 
 
 def _currency(config: CostingConfig, tables: Tables) -> str:
@@ -23,7 +23,7 @@ def post_sales(
     spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Sale lines of all periods condensed into postings per sales type, warehouse and SKU."""
-    tables = InputTables(spark, data_dir)
+    tables = read_tables(spark, data_dir)
     sales = kept_lines(SALES, tables, config.non_stock_patterns)
     return outbound.post_sales(sales, _currency(config, tables)).drop("source")
 
@@ -32,7 +32,7 @@ def post_transfers(
     spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Transfers of all periods as arriving and leaving legs, tagged with the sender's store type."""
-    tables = InputTables(spark, data_dir)
+    tables = read_tables(spark, data_dir)
     return outbound.post_transfers(
         kept_lines(MOVEMENTS, tables, config.non_stock_patterns),
         tables["warehouse_master"],
@@ -44,7 +44,7 @@ def post_special_movements(
     spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Special inputs, special outputs and stocktake discrepancies of all periods, signed."""
-    tables = InputTables(spark, data_dir)
+    tables = read_tables(spark, data_dir)
     return outbound.post_special_movements(
         kept_lines(MOVEMENTS, tables, config.non_stock_patterns),
         tables["warehouse_master"],
@@ -56,7 +56,7 @@ def post_adjustments(
     spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Receipt and inventory adjustments of all periods as postings, line by line."""
-    tables = InputTables(spark, data_dir)
+    tables = read_tables(spark, data_dir)
     postings = ledger.post_adjustments(tables["stock_adjustments"], _currency(config, tables))
     return postings.drop("source")
 

@@ -18,7 +18,7 @@ from costbook.operators import impairment
 from costbook.operators.documents import as_lines
 from costbook.operators.periods import calendar
 from costbook.queries.defaults import DEFAULT_CONFIG, DEFAULT_LAST_PERIOD, open_books
-from costbook.sources.inputs import InputTables
+from costbook.sources.inputs import read_tables
 
 
 def open_periods(
@@ -39,7 +39,7 @@ def carry_impairment_rules(
     spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The impairment rules that a month opens with."""
-    rules = InputTables(spark, data_dir)["impairment_rules"]
+    rules = read_tables(spark, data_dir)["impairment_rules"]
     return impairment.carry_impairment_rules(rules, config.period)
 
 

@@ -17,7 +17,7 @@ from costbook.operators.screening import kept_lines
 from costbook.plans.inbound import month_invoices, month_receipts, month_register, receipt_postings
 from costbook.queries.defaults import DEFAULT_CONFIG, DEFAULT_LAST_PERIOD
 from costbook.reports import purchasing
-from costbook.sources.inputs import InputTables
+from costbook.sources.inputs import read_tables
 from costbook.sources.scratch import materialize
 
 
@@ -25,7 +25,7 @@ def vendor_landed_cost(
     spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The month's landed cost per vendor and currency: product cost, duty, freight and fees."""
-    tables = InputTables(spark, data_dir)
+    tables = read_tables(spark, data_dir)
     postings = receipt_postings(tables, config)
     return purchasing.vendor_landed_cost(
         attach_item_attributes(postings, tables["item_master"], ["vendor_account_number"])
@@ -36,7 +36,7 @@ def lot_charge_reconciliation(
     spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Each lot's billed duty and freight against what is registered and what has been absorbed."""
-    tables, period = InputTables(spark, data_dir), config.period
+    tables, period = read_tables(spark, data_dir), config.period
     register = materialize(month_register(tables, period))
     absorbed = lots.allocate_lot_charges(month_receipts(tables, config), register, period)
     invoices = month_invoices(tables, period)
@@ -45,13 +45,13 @@ def lot_charge_reconciliation(
 
 def invoice_receipt_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supplier invoices against goods received: in transit, short, excess or priced differently."""
-    tables = InputTables(spark, data_dir)
+    tables = read_tables(spark, data_dir)
     return purchasing.invoice_receipt_match(tables["import_invoices"], tables["goods_receipts"])
 
 
 def lot_link_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices without a lot, documents linked to several lots, and links without an invoice."""
-    tables = InputTables(spark, data_dir)
+    tables = read_tables(spark, data_dir)
     return purchasing.lot_link_exceptions(tables["import_invoices"], tables["lot_links"])
 
 
@@ -62,7 +62,7 @@ def missing_exchange_rates(
     last: date = DEFAULT_LAST_PERIOD,
 ) -> DataFrame:
     """Receipts that no exchange rate applies to, even once the months up to `last` are opened."""
-    tables = InputTables(spark, data_dir)
+    tables = read_tables(spark, data_dir)
     config = periods.with_local_currency(config, tables)
     settings = given = tables["period_settings"].where("kind = 'exchange'")
     # A carried exchange rate only ever fills a gap, so every month can be opened from the inputs.

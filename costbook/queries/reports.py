@@ -11,13 +11,13 @@ from costbook.config import CostingConfig
 from costbook.functions.dates import add_months
 from costbook.operators import valuation
 from costbook.operators.documents import MOVEMENTS, RECEIPTS
-from costbook.operators.ledger import opening_stock
+from costbook.operators.ledger import attach_store_attributes, opening_stock
 from costbook.operators.screening import kept_lines
 from costbook.operators.stock_card import stock_changes
-from costbook.plans.month import cost_month
+from costbook.plans.month import all_postings, cost_month
 from costbook.queries.defaults import DEFAULT_CONFIG, costed_month
-from costbook.reports import margin, reconciliation, stock, transfers
-from costbook.sources.inputs import InputTables
+from costbook.reports import accounts, margin, reconciliation, stock, transfers
+from costbook.sources.inputs import read_tables
 
 
 def stock_roll_forward(
@@ -45,11 +45,18 @@ def daily_stock_card(
     spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Per store, SKU and day since the last close: quantities in, out and on hand."""
-    tables = InputTables(spark, data_dir)
+    tables = read_tables(spark, data_dir)
     opening = opening_stock(tables["stock_balances"], config.period)
     return stock.daily_stock_card(stock_changes(tables, config), opening)
 
 
+def negative_stock_spells(
+    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """When and how far each store's stock of a SKU fell below zero, and when it recovered."""
+    return stock.negative_stock_spells(daily_stock_card(spark, data_dir, config))
+
+
 def stock_ageing(
     spark: SparkSession,
     data_dir: str,
@@ -167,7 +174,7 @@ def unit_cost_keeping_charges(
     spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Pool costs as booked, against what they would be if duty, freight and fees stayed in stock."""
-    month = cost_month(InputTables(spark, data_dir), config)
+    month = cost_month(read_tables(spark, data_dir), config)
     keeping = month.with_residual_base("product")
     return reconciliation.compare_costings(
         valuation.close_pool_inventory(month.costed), valuation.close_pool_inventory(keeping.costed)
@@ -190,5 +197,36 @@ def transfer_imbalance(
 
 def classify_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers per period and route, classed by the store types at their ends."""
-    tables = InputTables(spark, data_dir)
+    tables = read_tables(spark, data_dir)
     return transfers.classify_transfers(kept_lines(MOVEMENTS, tables), tables["warehouse_master"])
+
+
+def journal_entries(
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
+) -> DataFrame:
+    """The month's stock movements as balanced entries for the general ledger."""
+    month = costed_month(spark, data_dir, config, books_dir, "source", "profit_center")
+    return accounts.journal_entries(month.costed)
+
+
+def net_realisable_value(
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
+) -> DataFrame:
+    """Pools whose closing value exceeds what they would fetch at the month's selling prices."""
+    month = costed_month(spark, data_dir, config, books_dir, "source", "sales_net_amt")
+    return accounts.net_realisable_value(month.costed)
+
+
+def unpooled_postings(
+    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The quantities, values and revenue that the month's ledger leaves out, per store."""
+    tables = read_tables(spark, data_dir)
+    postings = attach_store_attributes(all_postings(tables, config), tables["warehouse_master"])
+    return accounts.unpooled_postings(postings)

@@ -1,10 +1,12 @@
 -- Every posting of the period with its master data and its source, at local stores or not.
 WITH postings AS (
     SELECT *, 'receipt' AS source FROM {post_receipts}
-    UNION ALL BY NAME SELECT *, 'residual' AS source FROM {post_fx_residual}
-    UNION ALL BY NAME SELECT *, 'adjustment' AS source FROM {post_adjustments}
+    UNION ALL BY NAME SELECT *, 'fx_residual' AS source FROM {post_fx_residual}
+    UNION ALL BY NAME
+    SELECT *, if(change_class = 'Increase', 'receipt_adjustment', 'inventory_adjustment') AS source
+    FROM {post_adjustments}
     UNION ALL BY NAME SELECT *, 'sale' AS source FROM {post_sales}
-    UNION ALL BY NAME SELECT *, leg AS source FROM {post_transfers}
+    UNION ALL BY NAME SELECT *, 'transfer_' || leg AS source FROM {post_transfers}
     UNION ALL BY NAME SELECT *, 'special' AS source FROM {post_special_movements}
     UNION ALL BY NAME SELECT *, 'opening' AS source FROM {post_opening_balances}
 )

@@ -2,4 +2,4 @@ SELECT ap_date, posting_type, change_class, doc_date, store_code, item_color, qt
        exchange_rate, sales_net_amt, sales_retail_amt, profit_center, vendor_account_number,
        credit_note, brand, store_type, transfer_stock_type
 FROM {all_postings}
-WHERE source IN ('sale', 'in', 'out', 'special')
+WHERE source IN ('sale', 'transfer_in', 'transfer_out', 'special')

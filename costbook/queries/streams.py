@@ -1,6 +1,7 @@
 """The streaming jobs, run until they have caught up with the files that have arrived.
 
-Called again with the same `books_dir`, each continues from where it stopped.
+Called again with the same `books_dir`, each continues from where it stopped. Given an `interval`
+such as "1 minute", it keeps looking for new files until it is stopped.
 """
 
 from __future__ import annotations
@@ -13,19 +14,20 @@ from costbook.config import CostingConfig
 from costbook.operators.documents import DOCUMENT_TABLES
 from costbook.operators.periods import with_local_currency
 from costbook.queries.defaults import DEFAULT_CONFIG
-from costbook.sources.inputs import InputTables, read_stream
+from costbook.sources.inputs import read_stream, read_tables
 from costbook.sources.scratch import scratch_folder
 from costbook.streaming.invoices import InvoiceCompletion
 from costbook.streaming.sales import DailyMargin, LateSalesRouter, SalesPostings
 from costbook.streaming.stock import StockOnHand
+from costbook.streaming.upserts import StreamJob
 
 
 def _location(spark: SparkSession, books_dir: str | None, name: str) -> str:
     return f"{books_dir or scratch_folder(spark)}/streams/{name}"
 
 
-def _caught_up(job) -> DataFrame:
-    job.start().awaitTermination()
+def _run(job: StreamJob, interval: str | None) -> DataFrame:
+    job.start(interval).awaitTermination()
     return job.result()
 
 
@@ -34,11 +36,13 @@ def stream_sales_postings(
     data_dir: str,
     config: CostingConfig = DEFAULT_CONFIG,
     books_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Bring the stored monthly sales postings up to date with the till lines that have arrived."""
-    config = with_local_currency(config, InputTables(spark, data_dir))
+    config = with_local_currency(config, read_tables(spark, data_dir))
     sales = read_stream(spark, data_dir, "store_sales")
-    return _caught_up(SalesPostings(sales, config, _location(spark, books_dir, "sales_postings")))
+    job = SalesPostings(sales, config, _location(spark, books_dir, "sales_postings"))
+    return _run(job, interval)
 
 
 def stream_stock_on_hand(
@@ -46,24 +50,25 @@ def stream_stock_on_hand(
     data_dir: str,
     config: CostingConfig = DEFAULT_CONFIG,
     books_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Bring the stored stock on hand per store and SKU up to date with all arrived documents."""
     streams = {table.name: read_stream(spark, data_dir, table.name) for table in DOCUMENT_TABLES}
-    tables = ChainMap(streams, InputTables(spark, data_dir))
-    return _caught_up(StockOnHand(tables, config, _location(spark, books_dir, "stock_on_hand")))
+    tables = ChainMap(streams, read_tables(spark, data_dir))
+    job = StockOnHand(tables, config, _location(spark, books_dir, "stock_on_hand"))
+    return _run(job, interval)
 
 
 def stream_route_late_sales(
-    spark: SparkSession, data_dir: str, books_dir: str | None = None
+    spark: SparkSession, data_dir: str, books_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Store arrived sale lines under the first open period or in quarantine; return their totals."""
-    return _caught_up(
-        LateSalesRouter(
-            read_stream(spark, data_dir, "store_sales"),
-            InputTables(spark, data_dir)["period_settings"],
-            _location(spark, books_dir, "routed_sales"),
-        )
+    job = LateSalesRouter(
+        read_stream(spark, data_dir, "store_sales"),
+        read_tables(spark, data_dir)["period_settings"],
+        _location(spark, books_dir, "routed_sales"),
     )
+    return _run(job, interval)
 
 
 def stream_daily_margin(
@@ -71,26 +76,25 @@ def stream_daily_margin(
     data_dir: str,
     config: CostingConfig = DEFAULT_CONFIG,
     books_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Bring each store's stored daily sales and provisional margin up to date."""
-    return _caught_up(
-        DailyMargin(
-            read_stream(spark, data_dir, "store_sales"),
-            InputTables(spark, data_dir)["stock_balances"],
-            config,
-            _location(spark, books_dir, "daily_margin"),
-        )
+    job = DailyMargin(
+        read_stream(spark, data_dir, "store_sales"),
+        read_tables(spark, data_dir)["stock_balances"],
+        config,
+        _location(spark, books_dir, "daily_margin"),
     )
+    return _run(job, interval)
 
 
 def stream_invoice_completion(
-    spark: SparkSession, data_dir: str, books_dir: str | None = None
+    spark: SparkSession, data_dir: str, books_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Bring the stored delivery status of supplier invoices up to date."""
-    return _caught_up(
-        InvoiceCompletion(
-            read_stream(spark, data_dir, "import_invoices"),
-            read_stream(spark, data_dir, "goods_receipts"),
-            _location(spark, books_dir, "invoice_completion"),
-        )
+    job = InvoiceCompletion(
+        read_stream(spark, data_dir, "import_invoices"),
+        read_stream(spark, data_dir, "goods_receipts"),
+        _location(spark, books_dir, "invoice_completion"),
     )
+    return _run(job, interval)

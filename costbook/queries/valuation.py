@@ -6,37 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costbook.config import CostingConfig
 from costbook.jobs import outputs
-from costbook.operators import valuation
-from costbook.operators.ledger import attach_item_attributes
+from costbook.operators import ledger, valuation
+from costbook.operators.periods import with_local_currency
 from costbook.plans.month import cost_month
 from costbook.queries.defaults import DEFAULT_CONFIG, open_books
-from costbook.sources.inputs import InputTables
+from costbook.sources.inputs import read_tables
 from costbook.sources.schemas import LEDGER_COLUMNS
 
 
+def post_opening_balances(
+    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The previous month's closing stock per store and SKU, as the month's Beginning postings."""
+    tables = read_tables(spark, data_dir)
+    config = with_local_currency(config, tables)
+    return ledger.post_opening_balances(tables["stock_balances"], config).drop("source")
+
+
 def assemble_ledger(
     spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Opening stock and all the month's postings at local stores as one ledger with master data."""
-    month = cost_month(InputTables(spark, data_dir), config, *LEDGER_COLUMNS)
-    ledger = attach_item_attributes(month.ledger, month.tables["item_master"])
-    return ledger.selectExpr(*LEDGER_COLUMNS).drop("unit_cost", "source")
+    month = cost_month(read_tables(spark, data_dir), config, *LEDGER_COLUMNS)
+    described = ledger.attach_item_attributes(month.ledger, month.tables["item_master"])
+    return described.selectExpr(*LEDGER_COLUMNS).drop("unit_cost", "source")
 
 
 def weighted_average_cost(
     spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The month's unit cost per store type and SKU, from opening stock and inbound postings."""
-    month = cost_month(InputTables(spark, data_dir), config)
-    pools = valuation.weighted_average_cost(month.ledger)
-    return attach_item_attributes(pools, month.tables["item_master"], ["brand"]).select(
-        *valuation.POOL_KEY, "brand", "basis_qty", "basis_amt", "unit_cost"
-    )
+    month = cost_month(read_tables(spark, data_dir), config)
+    pools = month.described(valuation.weighted_average_cost(month.ledger), "brand")
+    return pools.select(*valuation.POOL_KEY, "brand", "basis_qty", "basis_amt", "unit_cost")
 
 
 def counted_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The physically counted stock at every month end, per store type and SKU."""
-    tables = InputTables(spark, data_dir)
+    tables = read_tables(spark, data_dir)
     return valuation.counted_stock(tables["stock_balances"], tables["warehouse_master"])
 
 
@@ -52,6 +59,15 @@ def close_store_inventory(
     return books.save(outputs.STORE_INVENTORY, month.store_inventory(), config)
 
 
+def close_pool_inventory(
+    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """A preview of the month's closing stock per store type and SKU, with nothing stored."""
+    month = cost_month(read_tables(spark, data_dir), config, *valuation.MEMO_AMOUNTS)
+    shown = (name for name in outputs.POOL_INVENTORY.columns if name not in outputs.AUDIT_STAMPS)
+    return month.pool_inventory().selectExpr(*shown)
+
+
 def store_markup(
     spark: SparkSession,
     data_dir: str,

@@ -85,6 +85,27 @@ def daily_stock_card(changes: DataFrame, opening: DataFrame) -> DataFrame:
     return assign(days, balance=balance).where("stock_day IS NOT NULL")
 
 
+def negative_stock_spells(card: DataFrame) -> DataFrame:
+    """Each run of days on a stock card with less than nothing on hand, and the day it ended.
+
+    Such a spell means that goods left a store before their arrival was booked, or that it never was.
+    """
+    key = ["store_code", "item_color"]
+    from_then_on = (
+        Window.partitionBy("item_color", "store_code")
+        .orderBy(F.desc("stock_day"))
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    recovered = F.min(F.when(F.col("balance") >= 0, F.col("stock_day"))).over(from_then_on)
+    return (
+        assign(card, recovered_on=recovered)
+        .where("balance < 0")
+        .groupBy(*key, "recovered_on")
+        .agg(*named(first_day="min(stock_day)", lowest_balance="min(balance)"))
+        .select(*key, "first_day", "recovered_on", "lowest_balance")
+    )
+
+
 def stock_ageing(ledger: DataFrame, receipts: DataFrame, period: date) -> DataFrame:
     """Each SKU's closing quantity by age, taking the newest receipts to be those still on hand."""
     held = ledger.selectExpr("item_color", "qty AS held_qty")

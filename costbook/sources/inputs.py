@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,23 +26,16 @@ def check_schema(name: str, rows: DataFrame) -> None:
         raise InputError(f"{name}: " + "; ".join(problems))
 
 
-class InputTables(Mapping[str, DataFrame]):
-    """The tables `<data_dir>/<name>.parquet` (files or folders), each opened on first use.
+class LazyTables(Mapping[str, DataFrame]):
+    """The input tables as some function opens them, each on first use."""
 
-    With `verify`, opening a table first compares its stored schema with the declared one.
-    Otherwise the declared schema is imposed, which spares a Spark job per table.
-    """
-
-    def __init__(self, spark: SparkSession, data_dir: str, verify: bool = False) -> None:
-        self._spark = spark
-        self._data_dir = data_dir
-        self._verify = verify
-        self._opened: dict[str, DataFrame] = {}
+    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+        self._open_table = cache(open_table)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = self._open(name)
-        return self._opened[name]
+        if name not in INPUT_COLUMNS:
+            raise KeyError(name)
+        return self._open_table(name)
 
     def __iter__(self) -> Iterator[str]:
         return iter(INPUT_COLUMNS)
@@ -49,15 +43,24 @@ class InputTables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(INPUT_COLUMNS)
 
-    def _open(self, name: str) -> DataFrame:
-        columns = INPUT_COLUMNS[name]
-        path = f"{self._data_dir}/{name}.parquet"
-        if not self._verify:
-            return self._spark.read.schema(ddl(columns)).parquet(path)
-        rows = self._spark.read.parquet(path)
+
+def read_tables(spark: SparkSession, data_dir: str, verify: bool = False) -> Tables:
+    """The tables `<data_dir>/<name>.parquet`, which may be files or folders.
+
+    With `verify`, opening a table first compares its stored schema with the declared one.
+    Otherwise the declared schema is imposed, which spares a Spark job per table.
+    """
+
+    def open_table(name: str) -> DataFrame:
+        columns, path = INPUT_COLUMNS[name], f"{data_dir}/{name}.parquet"
+        if not verify:
+            return spark.read.schema(ddl(columns)).parquet(path)
+        rows = spark.read.parquet(path)
         check_schema(name, rows)
         return rows.selectExpr(*columns)
 
+    return LazyTables(open_table)
+
 
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None

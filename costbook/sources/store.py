@@ -59,6 +59,10 @@ def _covers(outer: Slice, inner: Slice) -> bool:
     return inner[: len(outer)] == outer
 
 
+def _overlap(one: Slice, other: Slice) -> bool:
+    return _covers(one, other) or _covers(other, one)
+
+
 class TableStore:
     """The tables under one location."""
 
@@ -102,18 +106,19 @@ class TableStore:
         current = {
             stored: revision
             for stored, revision in self.slices(table).items()
-            if _covers(stored, wanted) or _covers(wanted, stored)
+            if _overlap(stored, wanted)
         }
         if not current:
             return self.spark.createDataFrame([], ddl(table.columns)).limit(0)
-        base = f"{self._folder.location}/{table.name}"
+        base, revisions = f"{self._folder.location}/{table.name}", sorted(set(current.values()))
         rows = (
             self.spark.read.schema(ddl({**table.columns, "revision": "int"}))
             .option("basePath", base)
-            .parquet(*{f"{base}/{_REVISION_PREFIX}{revision}" for revision in current.values()})
+            .parquet(*(f"{base}/{_REVISION_PREFIX}{revision}" for revision in revisions))
         )
+        written = [(at, old) for at in revisions for old in self._replaced_by(table, at)]
         for stored, revision in current.items():
-            if any(at < revision and _covers(wider, stored) for wider, at in current.items()):
+            if any(at < revision and _overlap(old, stored) for at, old in written):
                 rows = rows.where((F.col("revision") >= revision) | ~table.within(stored))
         return rows.where(table.within(wanted)).selectExpr(*table.columns)
 

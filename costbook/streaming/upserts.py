@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,16 @@ from costbook.sources.schemas import Columns
 from costbook.sources.store import Table, TableStore
 
 
+class StreamJob(Protocol):
+    """What every streaming job offers."""
+
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        """Start or continue the stream."""
+
+    def result(self) -> DataFrame:
+        """The stored figures for all that has been processed so far."""
+
+
 class UpsertTable:
     """Each batch stores only the rows it changed; readers take every key's latest row.
 
