@@ -17,9 +17,14 @@ from costbook.sources.scratch import materialize
 
 FOLDS = 10
 
+# A narrow peer group is only used if this many of its lots have been billed.
+MIN_PEERS = 3
+
 # Rates are tallied in steps of 1%, so a median is taken over a histogram and not over all lots.
 STEPS_PER_LOG_UNIT = 100
 
+_PEER_GROUP = ("charge", "way", "peers", "fold")
+
 
 def _lot_currencies(receipts: DataFrame) -> DataFrame:
     """Per lot, the currency that most of its receipt lines are in."""
@@ -28,8 +33,19 @@ def _lot_currencies(receipts: DataFrame) -> DataFrame:
 
 
 def _comparisons(charge: Charge) -> list[Column]:
-    """Ways to estimate a charge, best first: which lots to compare with, and per unit of what."""
-    ways = [("currency", charge.spread_by), ("currency", "ttl_qty"), ("''", "ttl_qty"), ("''", "1")]
+    """Ways to estimate a charge, best first: which lots to compare with, and per unit of what.
+
+    A lot's value is in its vendor's currency. Its price level tells that currency's scale too,
+    which helps where nothing has been received yet or the receipts are mixed.
+    """
+    level = "CAST(round(log(3, try_divide(ttl_amt, ttl_qty))) AS string)"
+    ways = [
+        (f"concat(currency, ' ', {level})", charge.spread_by, MIN_PEERS),
+        (level, charge.spread_by, MIN_PEERS),
+        ("currency", "ttl_qty", MIN_PEERS),
+        ("'all'", "ttl_qty", 1),
+        ("'all'", "1", 1),
+    ]
     return [
         F.struct(
             *named(
@@ -38,9 +54,10 @@ def _comparisons(charge: Charge) -> list[Column]:
                 way=F.lit(way),
                 peers=peers,
                 units=f"CAST({units} AS double)",
+                min_peers=F.lit(min_peers),
             )
         )
-        for way, (peers, units) in enumerate(dict.fromkeys(ways))
+        for way, (peers, units, min_peers) in enumerate(ways)
     ]
 
 
@@ -49,13 +66,15 @@ def _rates_from_other_folds(comparisons: DataFrame) -> DataFrame:
     step = f"round(ln(registered_amt / units) * {STEPS_PER_LOG_UNIT})"
     histogram = (
         comparisons.where("registered_amt > 0")
-        .groupBy("charge", "way", "peers", "fold", *named(step=step))
-        .agg(F.expr("sum(ceil(sqrt(greatest(ttl_qty, 1)))) AS weight"))
+        .groupBy(*_PEER_GROUP, *named(step=step))
+        .agg(*named(lots="count(*)", weight="sum(ceil(sqrt(greatest(ttl_qty, 1))))"))
     )
+    other_folds = F.expr(f"explode(array_remove(sequence(0, {FOLDS - 1}), fold))")
+    median = f"exp(percentile(step, 0.5, weight) / {STEPS_PER_LOG_UNIT})"
     return (
-        histogram.withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {FOLDS - 1}), fold))"))
-        .groupBy("charge", "way", "peers", "fold")
-        .agg(F.expr(f"exp(percentile(step, 0.5, weight) / {STEPS_PER_LOG_UNIT}) AS rate"))
+        histogram.withColumn("fold", other_folds)
+        .groupBy(*_PEER_GROUP)
+        .agg(*named(lots="sum(lots)", rate=median))
     )
 
 
@@ -71,13 +90,9 @@ def estimate_lot_charges(register: DataFrame, receipts: DataFrame) -> DataFrame:
         .select("lot_no", "fold", "ttl_qty", F.inline(ways))
         .where("peers IS NOT NULL AND units > 0")
     )
-    rates = _rates_from_other_folds(comparisons)
+    best = "coalesce(min_by(rate * units, way) FILTER (WHERE lots >= min_peers), 0)"
     return (
-        lookup(comparisons, rates, ["charge", "way", "peers", "fold"])
+        lookup(comparisons, _rates_from_other_folds(comparisons), _PEER_GROUP)
         .groupBy("lot_no", "charge", "registered_amt")
-        .agg(
-            *named(
-                estimated_amt="coalesce(min_by(rate * units, way) FILTER (WHERE rate > 0), 0)"
-            )
-        )
+        .agg(*named(estimated_amt=best))
     )

@@ -14,16 +14,15 @@ from pyspark.sql import functions as F
 
 from costbook.functions.codes import SKU, store_of
 from costbook.functions.columns import assign, named, union_all
-from costbook.functions.dates import add_months, timestamp
+from costbook.functions.dates import add_months, month_of, timestamp
 from costbook.functions.money import total
 from costbook.operators.keyed import lookup
 from costbook.operators.valuation import store_counts
-from costbook.session import in_parallel
 from costbook.sources.scratch import materialize
 
 HISTORY_MONTHS = 3
 REGULARIZATION = 1e-4
-MAX_ITERATIONS = 30
+TOLERANCE = 1e-4
 
 # "recent" counts sale lines in the month before the count, "earlier" in the rest of the history,
 # and "places" the positions that the count found stock in.
@@ -34,33 +33,44 @@ FEATURES = (
 )
 
 
-def _positions(sales: DataFrame, balances: DataFrame, month: date) -> DataFrame:
-    """The stock counted as a month starts, with FEATURES and its sale lines from then on."""
-    sold_at = F.col("sales_date")
-    lines = sales.where(
-        (F.col("quantity") > 0) & (sold_at >= timestamp(add_months(month, -HISTORY_MONTHS)))
-    ).select(
-        *named(
-            store_code=store_of("store_code"),
-            item_color=SKU,
-            span=F.when(sold_at >= timestamp(month), "later")
-            .when(sold_at >= timestamp(add_months(month, -1)), "recent")
-            .otherwise("earlier"),
-        )
+def _history(sales: DataFrame, balances: DataFrame, month: date) -> DataFrame:
+    """Per store and SKU, `lines_<n>` sold in the nth month back and `stock_<n>` counted n back."""
+    sold_at, months_back = F.col("sales_date"), range(1, HISTORY_MONTHS + 2)
+    start = add_months(month, -months_back[-1])
+    known = (sold_at >= timestamp(start)) & (sold_at < timestamp(month))
+    lines = sales.where(known & (F.col("quantity") > 0)).select(
+        *named(store_code=store_of("store_code"), item_color=SKU, sold_in=month_of("sales_date"))
     )
-    spans = {span: f"count_if(span = '{span}')" for span in ("later", "recent", "earlier")}
-    pairs = materialize(
-        union_all([lines, store_counts(balances, month)])
+    counts = [assign(store_counts(balances, add_months(month, -n)), back=F.lit(n)) for n in (0, 1)]
+    tallies = {f"stock_{n}": total("counted_qty", f"back = {n}") for n in (0, 1)}
+    for n in (0, *months_back):
+        tallies[f"lines_{n}"] = F.count_if(F.col("sold_in") == add_months(month, -n))
+    return (
+        union_all([lines, *counts])
         .where("store_code IS NOT NULL AND item_color IS NOT NULL")
         .groupBy("store_code", "item_color")
-        .agg(*named(stock_qty=total("counted_qty"), **spans))
+        .agg(*named(**tallies))
+    )
+
+
+def _positions(history: DataFrame, back: int) -> DataFrame:
+    """The stock counted some months back, with FEATURES and its `later` sale lines that month."""
+    pairs = assign(
+        history,
+        stock_qty=f"stock_{back}",
+        later=f"lines_{back}",
+        recent=f"lines_{back + 1}",
+        earlier=" + ".join(f"lines_{back + n}" for n in range(2, HISTORY_MONTHS + 1)),
     )
     places = "count_if(stock_qty > 0)"
     skus = pairs.groupBy("item_color").agg(
         *named(sku_recent="sum(recent)", sku_earlier="sum(earlier)", sku_places=places)
     )
-    stores = pairs.groupBy("store_code").agg(*named(store_recent="sum(recent)", store_places=places))
-    return lookup(lookup(pairs.where("stock_qty > 0"), skus, ["item_color"]), stores, ["store_code"])
+    stores = pairs.groupBy("store_code").agg(
+        *named(store_recent="sum(recent)", store_places=places)
+    )
+    stocked = lookup(pairs.where("stock_qty > 0"), skus, ["item_color"])
+    return lookup(stocked, stores, ["store_code"])
 
 
 def _learn(positions: DataFrame) -> Column:
@@ -71,19 +81,15 @@ def _learn(positions: DataFrame) -> Column:
         # Nothing to learn from: take sales to be Poisson, at the mean of own and typical rate.
         return F.expr("exp(-(recent + sku_recent / sku_places) / 2)")
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
-    model = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS).fit(vectors)
+    model = LogisticRegression(regParam=REGULARIZATION, tol=TOLERANCE).fit(vectors)
     terms = (F.log1p(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def predict_dead_stock(sales: DataFrame, balances: DataFrame, month: date) -> DataFrame:
     """Per store and SKU counted as `month` starts, the probability that it does not sell in it."""
-    known = sales.where(F.col("sales_date") < timestamp(month))
-    probability, current = in_parallel(
-        sales.sparkSession,
-        lambda: _learn(_positions(known, balances, add_months(month, -1))),
-        lambda: _positions(known, balances, month),
-    )
-    return current.select(
+    history = materialize(_history(sales, balances, month))
+    probability = _learn(_positions(history, back=1))
+    return _positions(history, back=0).select(
         "store_code", "item_color", "stock_qty", probability.alias("dead_probability")
     )

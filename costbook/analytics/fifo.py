@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from costbook.functions.columns import assign, named
 from costbook.functions.money import money, money_total, share, total
+from costbook.operators.keyed import window_per
 from costbook.operators.ledger import DAY_IN_PERIOD
 
 
 def fifo_closing_value(costed: DataFrame) -> DataFrame:
-    """Per SKU in stock across the chain, its booked value against its value if the oldest left first.
+    """Per SKU in stock, its booked value against its value if the oldest goods had left first.
 
     The layers are the opening stock and each day's receipts at landed cost, so a SKU has 32 at
     most. The closing quantity is taken from the newest layers; what they do not cover is
@@ -31,7 +32,7 @@ def fifo_closing_value(costed: DataFrame) -> DataFrame:
             )
         )
     )
-    newest_first = Window.partitionBy("item_color").orderBy(F.desc("layer_day"))
+    newest_first = window_per("item_color").orderBy(F.desc("layer_day"))
     all_layers = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     newer_layers = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     left_over = F.sum("qty").over(all_layers) - F.zeroifnull(F.sum("layer_qty").over(newer_layers))

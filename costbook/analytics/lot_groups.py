@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costbook.operators.keyed import condense, lookup
-from costbook.operators.lots import DOCUMENT_KEY, LINKABLE, with_document_key
+from costbook.operators.lots import DOCUMENT_KEY, with_document_key
 from costbook.sources.scratch import materialize
 
 
 def _ties(links: DataFrame) -> DataFrame:
     """Each lot of a document tied to the document's smallest (`lot_no` > `tied_to`)."""
-    assigned = with_document_key(links.where(f"lot_no IS NOT NULL AND {LINKABLE}"))
+    assigned = with_document_key(links).dropna(subset=["lot_no", *DOCUMENT_KEY])
     documents = condense(assigned, DOCUMENT_KEY, tied_to="min(lot_no)", greatest="max(lot_no)")
     shared = lookup(assigned, documents.where("greatest > tied_to"), DOCUMENT_KEY, "inner")
     return shared.where("lot_no > tied_to").select("lot_no", "tied_to").distinct()

@@ -1,83 +1,101 @@
 """Forecasting each SKU's share of next month's unit sales.
 
-A SKU's share is its exponentially weighted weekly units over those of the whole range, counting
-only the weeks since its first sale, so a recent launch is not diluted by the time before it. How
-fast old weeks fade is learned: each candidate forecasts the last weeks from those before them, and
-the one that misses least is used.
+The starting point is the SKU's sale lines of last month, which bulk orders distort less than its
+units. A Poisson regression learns how to correct that for where the SKU stands in its life, by
+predicting last month from the two months before it.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costbook.functions.codes import SKU
-from costbook.functions.columns import assign, named, union_all
-from costbook.functions.dates import timestamp
+from costbook.functions.columns import assign, named
+from costbook.functions.dates import add_months, month_of, timestamp
+from costbook.functions.money import total
 from costbook.operators.keyed import lookup
+from costbook.operators.ledger import attach_item_attributes
 from costbook.sources.scratch import materialize
 
-HALF_LIVES_IN_WEEKS = (1, 2, 4, 8, 16)
-BACKTEST_WEEKS = 4
+FEATURES = ("own_swing", "style_trend", "season_decline", "new_style")
+REGULARIZATION = 1e-4
+TOLERANCE = 1e-3
 
+# With fewer SKUs to learn from, last month's lines are taken as they are.
+MIN_TRAINING_SKUS = 30
 
-def _weekly_units(sales: DataFrame, month: date) -> DataFrame:
-    """Units per SKU and `age`, the number of whole weeks between a sale and the month's start."""
+
+def _history(sales: DataFrame, items: DataFrame, month: date) -> DataFrame:
+    """Per SKU sold before the month: its units, style, season and `lines_<n>` n months back."""
     known = F.expr(f"quantity > 0 AND {SKU} IS NOT NULL") & (F.col("sales_date") < timestamp(month))
-    age = f"(datediff(DATE '{month}', CAST(sales_date AS date)) - 1) div 7"
-    return (
-        sales.where(known)
-        .groupBy(*named(item_color=SKU, age=age))
-        .agg(F.sum("quantity").alias("units"))
+    months_back = {n: f"sold_in = DATE '{add_months(month, -n)}'" for n in (1, 2, 3)}
+    skus = (
+        assign(sales.where(known), item_color=SKU, sold_in=month_of("sales_date"))
+        .groupBy("item_color")
+        .agg(
+            *named(
+                past_units="sum(quantity)",
+                last_units=total("quantity", months_back[1]),
+                **{f"lines_{n}": f"count_if({then})" for n, then in months_back.items()},
+            )
+        )
     )
+    described = attach_item_attributes(skus, items, ["item_code", "fn_season"])
+    return assign(described, item_code="coalesce(item_code, item_color)")
 
 
-def _smoothed(weekly: DataFrame, half_lives: Column) -> DataFrame:
-    """Per half-life and SKU: `past_units`, and a `weight` in proportion to the forecast share."""
-    newest = weekly.agg(F.min("age")).scalar()
-    faded = assign(
-        weekly.withColumn("half_life", F.explode(half_lives)),
-        faded=F.col("units") * F.pow(0.5, (F.col("age") - newest) / F.col("half_life")),
-    )
-    since = Window.partitionBy("half_life").orderBy("age")
-    market = (
-        faded.groupBy("half_life", "age")
-        .agg(F.sum("faded").alias("faded"))
-        .select("half_life", "age", F.sum("faded").over(since).alias("market"))
-    )
-    skus = faded.groupBy("half_life", "item_color").agg(
-        *named(past_units="sum(units)", faded="sum(faded)", age="max(age)")
-    )
-    return lookup(skus, market, ["half_life", "age"]).selectExpr(
-        "half_life", "item_color", "past_units", "faded / market AS weight"
-    )
+def _trend(of: str, damping: int) -> Column:
+    """Growth beyond that of the whole range, from -1 to 1; `damping` lines pull it towards 0."""
+    now, before = F.col(f"{of}.now"), F.col(f"{of}.before") * F.col("growth")
+    return (now - before) / (now + before + damping)
 
 
-def _best_half_life(weekly: DataFrame) -> int:
-    candidates = F.lit(list(HALF_LIVES_IN_WEEKS))
-    held_out = F.col("age") < BACKTEST_WEEKS
-    outcomes = weekly.where(held_out).withColumn("half_life", F.explode(candidates))
-    trials = materialize(
-        union_all([_smoothed(weekly.where(~held_out), candidates), outcomes])
-        .groupBy("half_life", "item_color")
-        .agg(*named(weight="sum(weight)", units="coalesce(sum(units), 0)"))
-        .where("weight IS NOT NULL")
-    )
-    sums = trials.groupBy("half_life").agg(*named(weights="sum(weight)", sold="sum(units)"))
-    errors = (
-        lookup(trials, sums.where("sold > 0"), ["half_life"], "inner")
-        .groupBy("half_life")
-        .agg(F.expr("round(sum(abs(weight / weights - units / sold)), 9) AS error"))
+def _features(history: DataFrame, back: int) -> DataFrame:
+    """FEATURES and the log `baseline` as they stood after the month that lies `back` months ago."""
+    now, before = f"lines_{back}", f"lines_{back + 1}"
+    summed = f"named_struct('now', sum({now}), 'before', sum({before}))"
+    growth = history.selectExpr(f"(sum({now}) + 1) / (sum({before}) + 1)").scalar()
+    skus = assign(history, own=f"named_struct('now', {now}, 'before', {before})", growth=growth)
+    for group, key in (("style", "item_code"), ("season", "fn_season")):
+        sums = history.groupBy(key).agg(*named(**{group: summed}))
+        skus = lookup(skus, sums, [key], nulls_match=True)
+    return assign(
+        skus,
+        baseline="ln(own.now + 0.5)",
+        # A swing on few lines is mostly chance and tends to revert.
+        own_swing=_trend("own", damping=2) * 3 / (F.col("own.now") + 3),
+        style_trend=_trend("style", damping=2),
+        season_decline=F.least(_trend("season", damping=20), F.lit(0.0)),
+        new_style="IF(style.before = 0, 1d, 0d)",
     )
-    best = errors.orderBy("error", "half_life").first()
-    return best.half_life if best else BACKTEST_WEEKS
 
 
-def forecast_sku_sales(sales: DataFrame, month: date) -> DataFrame:
+def _learn(history: DataFrame) -> Column:
+    """The correction to the baseline, as an expression over FEATURES."""
+    earlier = _features(history, back=2).where("past_units > last_units")
+    examples = materialize(earlier.select("last_units", "baseline", *FEATURES))
+    if examples.where("last_units > 0").count() < MIN_TRAINING_SKUS:
+        return F.lit(0.0)
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
+    model = GeneralizedLinearRegression(
+        family="poisson",
+        labelCol="last_units",
+        offsetCol="baseline",
+        regParam=REGULARIZATION,
+        tol=TOLERANCE,
+    ).fit(vectors)
+    return sum(F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
+
+
+def forecast_sku_sales(sales: DataFrame, items: DataFrame, month: date) -> DataFrame:
     """Per SKU sold before `month`: its `past_units` and its `forecast_share` of that month."""
-    weekly = materialize(_weekly_units(sales, month))
-    skus = materialize(_smoothed(weekly, F.lit([_best_half_life(weekly)])))
-    share = F.col("weight") / skus.agg(F.sum("weight")).scalar()
+    history = materialize(_history(sales, items, month))
+    expected = F.exp(F.col("baseline") + _learn(history)).alias("expected")
+    skus = materialize(_features(history, back=1).select("item_color", "past_units", expected))
+    share = F.col("expected") / skus.agg(F.sum("expected")).scalar()
     return skus.select("item_color", "past_units", share.alias("forecast_share"))

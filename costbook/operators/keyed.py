@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from costbook.functions.columns import Expression, named
+from costbook.functions.columns import Expression, named, one_row, union_all
+
+
+def _key_hash(keys: Iterable[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
 
 
 def lookup(
@@ -29,7 +33,7 @@ def lookup(
     pairs = on if isinstance(on, Mapping) else {column: column for column in on}
     hidden = {theirs: f"_lookup_{theirs}" for theirs in pairs.values()}
     equals = "<=>" if nulls_match else "="
-    tests = [f"xxhash64({', '.join(pairs)}) = xxhash64({', '.join(hidden.values())})"]
+    tests = [f"{_key_hash(pairs)} = {_key_hash(hidden.values())}"]
     tests += [f"{ours} {equals} {hidden[theirs]}" for ours, theirs in pairs.items()]
     joined = rows.join(table.withColumnsRenamed(hidden), F.expr(" AND ".join(tests)), how)
     return joined.drop(*hidden.values())
@@ -47,5 +51,24 @@ def condense(rows: DataFrame, keys: Sequence[str], /, **aggregates: Expression)
     Spark computes those by sorting, and a sort is fast only while the first eight bytes of the
     first key tell rows apart. Codes share long prefixes, so a hash of the keys is put in front.
     """
-    leading = F.expr(f"xxhash64({', '.join(keys)}) AS _key_hash")
+    leading = F.expr(f"{_key_hash(keys)} AS _key_hash")
     return rows.groupBy(leading, *keys).agg(*named(**aggregates)).drop("_key_hash")
+
+
+def window_per(*keys: str) -> WindowSpec:
+    """`Window.partitionBy(*keys)`, with a hash in front for the same reason as in `condense`."""
+    return Window.partitionBy(F.expr(_key_hash(keys)), *keys)
+
+
+def subtotals(
+    rows: DataFrame, keys: Sequence[str], /, cube: bool = False, **aggregates: Expression
+) -> DataFrame:
+    """A rollup or cube with `depth`, the number of keys that a row is grouped by.
+
+    Unlike Spark's own, it has a grand total (depth 0) even if there are no rows.
+    """
+    anchored = union_all([rows, one_row(rows.sparkSession, *named(_anchor="true"))])
+    groups = anchored.cube(*keys) if cube else anchored.rollup(*keys)
+    depth = f"{len(keys)} - bit_count(grouping_id())"
+    totals = groups.agg(*named(depth=depth, _has_rows="bool_or(_anchor IS NULL)", **aggregates))
+    return totals.where("_has_rows OR depth = 0").select("depth", *keys, *aggregates)

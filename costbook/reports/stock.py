@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costbook.functions.codes import SKU
-from costbook.functions.columns import assign, named, one_row, union_all
+from costbook.functions.columns import assign, named, union_all
 from costbook.functions.money import WIDE_MONEY, money, money_total, times, total, wide_total
 from costbook.operators.impairment import RULE_KEY, impairment_ratio, with_rule
+from costbook.operators.keyed import subtotals, window_per
 from costbook.operators.ledger import INVENTORY_ADJUSTMENT
 from costbook.operators.running import running_totals
 
 _FLOWS = ("opening", "purchased", "moved_in", "moved_out", "adjusted")
-_SUBTOTAL_LEVELS = ("store_type", "store_code", "brand", "fn_season")
 
 # Age bands in days, bounds included.
 AGE_BANDS = ((0, 30), (31, 60), (61, 90))
@@ -45,23 +45,13 @@ def inventory_subtotals(store_inventory: DataFrame) -> DataFrame:
 
     `depth` is the number of those columns that a row is grouped by; 0 is the grand total.
     """
-    # One row without figures makes the grand total appear even if there is no stock.
-    anchor = one_row(store_inventory.sparkSession, *named(is_anchor="true"))
-    return (
-        union_all([store_inventory, anchor])
-        .rollup(*_SUBTOTAL_LEVELS)
-        .agg(
-            *named(
-                depth=f"{len(_SUBTOTAL_LEVELS)} - bit_count(grouping_id())",
-                qty=total("qty"),
-                amount=wide_total("amount"),
-                retail_amt=wide_total("qty * retail_price"),
-                sku_count="count(DISTINCT IF(qty > 0, item_color, NULL))",
-                has_stock="bool_or(is_anchor IS NULL)",
-            )
-        )
-        .where("has_stock OR depth = 0")
-        .select("depth", *_SUBTOTAL_LEVELS, "qty", "amount", "retail_amt", "sku_count")
+    return subtotals(
+        store_inventory,
+        ["store_type", "store_code", "brand", "fn_season"],
+        qty=total("qty"),
+        amount=wide_total("amount"),
+        retail_amt=wide_total("qty * retail_price"),
+        sku_count="count(DISTINCT IF(qty > 0, item_color, NULL))",
     )
 
 
@@ -77,7 +67,7 @@ def daily_stock_card(changes: DataFrame, opening: DataFrame) -> DataFrame:
         .agg(*named(qty_in=total("qty", "qty > 0"), qty_out=total("qty", "qty < 0")))
     )
     so_far = (
-        Window.partitionBy("item_color", "store_code")
+        window_per("store_code", "item_color")
         .orderBy(F.asc_nulls_first("stock_day"))
         .rowsBetween(Window.unboundedPreceding, 0)
     )
@@ -88,11 +78,11 @@ def daily_stock_card(changes: DataFrame, opening: DataFrame) -> DataFrame:
 def negative_stock_spells(card: DataFrame) -> DataFrame:
     """Each run of days on a stock card with less than nothing on hand, and the day it ended.
 
-    Such a spell means that goods left a store before their arrival was booked, or that it never was.
+    Such a spell means that goods left a store before their arrival there was booked.
     """
     key = ["store_code", "item_color"]
     from_then_on = (
-        Window.partitionBy("item_color", "store_code")
+        window_per("store_code", "item_color")
         .orderBy(F.desc("stock_day"))
         .rowsBetween(Window.unboundedPreceding, 0)
     )
@@ -133,9 +123,9 @@ def stock_ageing(ledger: DataFrame, receipts: DataFrame, period: date) -> DataFr
 
 def abc_stock_classes(pools: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Rank each store type's SKUs by value and class them by the share of value ranked above."""
-    valued = pools.where("amount > 0").selectExpr("store_type", "item_color", "amount", "1 AS pools")
+    valued = pools.where("amount > 0").select("store_type", "item_color", "amount")
     ranked = running_totals(
-        valued, ["store_type"], [F.desc("amount"), "item_color"], ["amount", "pools"]
+        assign(valued, n="1"), ["store_type"], [F.desc("amount"), "item_color"], ["amount", "n"]
     )
     above, whole = F.expr("(running_amount - amount) * 100"), F.col("total_amount")
     abc_class = (
@@ -144,7 +134,7 @@ def abc_stock_classes(pools: DataFrame, a_percent: int = 80, b_percent: int = 95
     return ranked.select(
         *("store_type", "item_color", "amount"),
         *named(
-            value_rank="running_pools",
+            value_rank="running_n",
             cumulative_amt=f"CAST(running_amount AS {WIDE_MONEY})",
             abc_class=abc_class,
         ),
@@ -152,7 +142,7 @@ def abc_stock_classes(pools: DataFrame, a_percent: int = 80, b_percent: int = 95
 
 
 def stock_audit_sample(store_inventory: DataFrame, points: int = 25) -> DataFrame:
-    """Each store's monetary-unit sample: the SKUs that evenly spaced points of its value fall on."""
+    """Each store's monetary-unit sample: the SKUs hit by evenly spaced points of its value."""
 
     def points_up_to(value: str) -> Column:
         return F.expr(f"(({value}) * {2 * points} + total_amount) div (total_amount * 2)")

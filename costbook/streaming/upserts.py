@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from costbook.operators.keyed import window_per
 from costbook.sources.schemas import Columns
 from costbook.sources.store import Table, TableStore
 
@@ -61,7 +62,7 @@ class UpsertTable:
         if before is not None:
             versions = versions.where(F.col("batch_id") < before)
         if len(self._store.slices(self._table)) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("batch_id"))
+            newest_first = window_per(*self.key).orderBy(F.desc("batch_id"))
             versions = versions.withColumn("_age", F.row_number().over(newest_first))
             versions = versions.where("_age = 1")
         return versions.drop("batch_id", "_age")

@@ -59,7 +59,8 @@ def test_the_sales_forecast_holds_up_in_the_month_it_never_saw(spark, data_dir,
     assert forecast.min() >= 0 and forecast.sum() == pytest.approx(1)
     assert error(forecast) <= 0.5 * error(1 / len(forecast))
     assert error(forecast) <= 1.15 * error(actual("2019-12"))
-    assert shares(forecast_sku_sales(past[0], JAN)).to_dict() == pytest.approx(forecast.to_dict())
+    blind = forecast_sku_sales(past[0], read_tables(spark, data_dir)["item_master"], JAN)
+    assert shares(blind).to_dict() == pytest.approx(forecast.to_dict())
 
 
 def test_dead_stock_is_told_from_live_stock_in_the_month_it_never_saw(spark, data_dir, past):
@@ -86,8 +87,9 @@ def test_charge_estimates_beat_the_median_bill(spark, sample_data):
 def test_a_lots_own_bills_do_not_move_its_estimates(spark):
     def estimates(own_bill):
         lots = [
-            dict(lot_no=f"L{n}", ttl_qty=n, ttl_amt=100, ttl_tariff_amt=10, ttl_freight_amt=2 * n)
-            for n in range(1, 4)
+            dict(lot_no=f"L{n}", ttl_qty=n, ttl_amt=n / 2, ttl_tariff_amt=n / 20)
+            | dict(ttl_freight_amt=2 * n)
+            for n in range(1, 7)
         ]
         bills = dict(ttl_tariff_amt=own_bill, ttl_freight_amt=own_bill)
         lots.append(dict(lot_no="OWN", ttl_qty=1000, ttl_amt=500, **bills))
