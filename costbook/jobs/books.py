@@ -81,7 +81,7 @@ class Books:
             self.store.replace(outputs.SETTINGS, updated)
 
     def finished_stages(self, period: date) -> set[Stage]:
-        """The stages whose tables are completely stored and build on the earlier months as they are.
+        """The stages that are completely stored and build on the earlier months as they now are.
 
         A flag alone is no proof, as it may have come with the inputs. But a stage lowers its flag
         before its first write, so a raised flag beside stored output is one that a job raised.
@@ -189,10 +189,10 @@ class Books:
 
     def save_register(self, register: DataFrame, config: CostingConfig) -> DataFrame:
         """Store the period's state of the lot register, stamping only the lots that changed."""
-        now = timestamp(config.run_time)
+        now, changed = timestamp(config.run_time), F.expr("is_new OR is_received")
         stamped = assign(
             pad_columns(register, outputs.LOTS.columns),
             create_time=F.when(F.col("is_new"), now).otherwise(F.col("create_time")),
-            update_time=F.when(F.expr("is_new OR is_received"), now).otherwise(F.col("update_time")),
+            update_time=F.when(changed, now).otherwise(F.col("update_time")),
         )
         return self.save(outputs.LOTS, stamped, config)

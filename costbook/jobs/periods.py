@@ -57,7 +57,7 @@ def open_settings(books: Books, config: CostingConfig, starting: Iterable[Stage]
 
 
 def open_rules(books: Books, period: date) -> None:
-    """Store the month's impairment rules. Those it has stay, except where the inputs name others."""
+    """Store the month's impairment rules. Those it has stay, unless the inputs name others."""
     if books.store.holds(outputs.RULES, period):
         entered = books.inputs["impairment_rules"].where(booked_to(period)).distinct()
         stored = books.store.read(outputs.RULES, period)

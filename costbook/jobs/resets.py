@@ -63,7 +63,7 @@ def _reset_lines(
 ) -> None:
     """Correct one document table, rewriting only the periods that lose, gain or change lines."""
     lines = books.documents(table)
-    chosen = F.expr(table.kind).isin(*kinds)
+    chosen = table.is_of(kinds)
     booked = lines.where(chosen & documents.dated_in(table, period)).select("ap_date").distinct()
     moves = booked.select("ap_date", first_open_period(settings, period)).collect()
     unflagged = documents.reset_allocation_flags(lines, period, chosen)

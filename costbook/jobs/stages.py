@@ -49,7 +49,7 @@ def _store_adjustments(books: Books, tables: Tables, config: CostingConfig, kind
 
 
 def store_inbound(books: Books, tables: Tables, config: CostingConfig) -> None:
-    """Store the Increase postings, their documents, and the new state of invoices, links and lots."""
+    """Store the Increase postings, their documents, and the updated invoices, links and lots."""
     period = config.period
     receipts, register, _ = in_parallel(
         books.spark,
@@ -78,18 +78,15 @@ def store_inbound(books: Books, tables: Tables, config: CostingConfig) -> None:
 
 
 def store_outbound(books: Books, tables: Tables, config: CostingConfig) -> None:
-    """Store the unpriced Decrease postings and their documents."""
-
-    def store_postings() -> None:
-        postings = enrich_ledger(outbound_postings(tables, config), tables)
-        books.save(outputs.LEDGER, postings, config, "Decrease")
-
-    def store_lines() -> None:
-        _store_posted(books, SALES, month_lines(SALES, tables, config), config)
-        movements = default_transfer_type(month_lines(MOVEMENTS, tables, config))
-        _store_posted(books, MOVEMENTS, movements, config)
-
-    in_parallel(books.spark, store_postings, store_lines)
+    """Store the month's kept sales and movements, and from those the unpriced Decrease postings."""
+    typed = default_transfer_type(month_lines(MOVEMENTS, tables, config))
+    sales, movements = in_parallel(
+        books.spark,
+        lambda: _store_posted(books, SALES, month_lines(SALES, tables, config), config),
+        lambda: _store_posted(books, MOVEMENTS, typed, config),
+    )
+    postings = enrich_ledger(outbound_postings(tables, config, sales, movements), tables)
+    books.save(outputs.LEDGER, postings, config, "Decrease")
 
 
 def _costed_ledger(books: Books, tables: Tables, config: CostingConfig) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -24,15 +25,19 @@ class DocumentTable:
 
     name: str
     kind: str = "kind"
-    date: str = "doc_date"
+    dated: str = "doc_date"
     warehouse: str = "store_code"
     sku: str = SKU
     qty: str = "qty"
     amount: str = "amount"
 
+    def is_of(self, kinds: Iterable[str]) -> Column:
+        """Whether a line is of one of these kinds."""
+        return F.expr(self.kind).isin(*kinds)
+
 
 SALES = DocumentTable(
-    "store_sales", kind="'sale'", date="sales_date", qty="quantity", amount="sales_amt"
+    "store_sales", kind="'sale'", dated="sales_date", qty="quantity", amount="sales_amt"
 )
 RECEIPTS = DocumentTable(
     "goods_receipts", kind="'receipt'", warehouse="location_code", amount="qty * unit_price"
@@ -48,7 +53,7 @@ def as_lines(table: DocumentTable, rows: DataFrame, *extra: Column | str) -> Dat
     shared = named(
         doc_kind=table.kind,
         ap_date="ap_date",
-        doc_date=table.date,
+        doc_date=table.dated,
         warehouse_code=table.warehouse,
         item_color=table.sku,
         qty=table.qty,
@@ -63,7 +68,7 @@ def all_lines(tables: Tables) -> DataFrame:
 
 def dated_in(table: DocumentTable, period: date) -> Column:
     """Whether a line's own date lies in a month, wherever the line is booked."""
-    moment = F.col(table.date)
+    moment = F.col(table.dated)
     return (moment >= timestamp(period)) & (moment < timestamp(add_months(period, 1)))
 
 
@@ -88,8 +93,8 @@ def assign_period(
 
 def with_rolled_period(table: DocumentTable, rows: DataFrame, settings: DataFrame) -> DataFrame:
     """Add `new_ap_date`: the first open period for dated, unposted lines, else `ap_date`."""
-    movable = f"{table.date} IS NOT NULL AND {UNPOSTED}"
-    placed = with_open_period(rows, settings, table.date)
+    movable = f"{table.dated} IS NOT NULL AND {UNPOSTED}"
+    placed = with_open_period(rows, settings, table.dated)
     return assign(placed, new_ap_date=f"IF({movable}, open_period, ap_date)").drop("open_period")
 
 

@@ -175,7 +175,9 @@ def lot_progress(register: DataFrame, lot_receipts: DataFrame, period: date) ->
     return assign(joined, **merged, is_received=received).drop("_entry")
 
 
-def _mark_used(documents: DataFrame, key: str, receipts: DataFrame, receipt_key: str, period: date):
+def _mark_used(
+    documents: DataFrame, key: str, receipts: DataFrame, receipt_key: str, period: date
+) -> DataFrame:
     used = receipts.groupBy(receipt_key).agg(F.expr("true AS _used"))
     flagged = assign(
         lookup(documents, used, {key: receipt_key}),

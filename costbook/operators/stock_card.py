@@ -32,7 +32,7 @@ def _changes(table: DocumentTable, tables: Tables, config: CostingConfig) -> Dat
         change = at(table.warehouse, f"-{table.qty}" if table is SALES else table.qty)
     lines = kept_lines(table, tables, config.non_stock_patterns)
     return lines.where(F.col("ap_date") >= config.period).select(
-        *named(item_color=table.sku, stock_day=f"coalesce(CAST({table.date} AS date), ap_date)"),
+        *named(item_color=table.sku, stock_day=f"coalesce(CAST({table.dated} AS date), ap_date)"),
         *change,
     )
 

@@ -72,10 +72,11 @@ class CostedMonth:
 
     def described(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Rows with item attributes. The item master is joined only if the rows lack them."""
-        missing = [
-            name for name in attributes or valuation.STOCK_ATTRIBUTES if name not in rows.columns
-        ]
-        return attach_item_attributes(rows, self.tables["item_master"], missing) if missing else rows
+        wanted = attributes or valuation.STOCK_ATTRIBUTES
+        missing = [name for name in wanted if name not in rows.columns]
+        if not missing:
+            return rows
+        return attach_item_attributes(rows, self.tables["item_master"], missing)
 
     def store_inventory(self) -> DataFrame:
         """Closing stock per store and SKU."""

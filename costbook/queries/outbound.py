@@ -31,7 +31,7 @@ def post_sales(
 def post_transfers(
     spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Transfers of all periods as arriving and leaving legs, tagged with the sender's store type."""
+    """Transfers of all periods as arriving and leaving legs, with the sender's store type."""
     tables = read_tables(spark, data_dir)
     return outbound.post_transfers(
         kept_lines(MOVEMENTS, tables, config.non_stock_patterns),

@@ -6,7 +6,6 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from costbook import jobs
 from costbook.config import CostingConfig
@@ -46,7 +45,7 @@ def carry_impairment_rules(
 def _reset_lines(books: Books, period: date, stage: Stage) -> DataFrame:
     jobs.reset_stages(books, period, stage)
     return union_all(
-        as_lines(table, books.documents(table), "allocated_flg").where(F.col("doc_kind").isin(*kinds))
+        as_lines(table, books.documents(table).where(table.is_of(kinds)), "allocated_flg")
         for table, kinds in RESET_KINDS[stage].items()
     )
 
@@ -57,7 +56,7 @@ def reset_inbound(
     config: CostingConfig = DEFAULT_CONFIG,
     books_dir: str | None = None,
 ) -> DataFrame:
-    """Undo a month's inbound stage; return all receipts and receipt adjustments as they then are."""
+    """Undo a month's inbound stage; return all receipts and receipt adjustments afterwards."""
     return _reset_lines(open_books(spark, data_dir, books_dir), config.period, Stage.INBOUND)
 
 

@@ -173,7 +173,7 @@ def costing_exceptions(
 def unit_cost_keeping_charges(
     spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Pool costs as booked, against what they would be if duty, freight and fees stayed in stock."""
+    """Pool costs as booked, and as they would be if duty, freight and fees stayed in stock."""
     month = cost_month(read_tables(spark, data_dir), config)
     keeping = month.with_residual_base("product")
     return reconciliation.compare_costings(

@@ -53,10 +53,9 @@ _VARIANTS = {
 
 
 def _share(match: re.Match[str]) -> str:
-    a, b, c = (
-        f"CAST(CAST({operand} AS DECIMAL(38, 6)) * 1000000 AS HUGEINT)" for operand in match.groups()
-    )
-    millionths = f"sign({a} * {b}) * sign({c}) * ((2 * abs({a} * {b}) + abs({c})) // nullif(2 * abs({c}), 0))"
+    a, b, c = (f"(CAST({value} AS DECIMAL(38, 6)) * 1000000)::HUGEINT" for value in match.groups())
+    size = f"(2 * abs({a} * {b}) + abs({c})) // nullif(2 * abs({c}), 0)"
+    millionths = f"sign({a} * {b}) * sign({c}) * ({size})"
     return f"CAST(CAST({millionths} AS DECIMAL(38, 0)) * 0.000001 AS DECIMAL(18, 6))"
 
 

@@ -62,7 +62,7 @@ def stream_stock_on_hand(
 def stream_route_late_sales(
     spark: SparkSession, data_dir: str, books_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Store arrived sale lines under the first open period or in quarantine; return their totals."""
+    """Store arrived sale lines under the first open period or in quarantine; return totals."""
     job = LateSalesRouter(
         read_stream(spark, data_dir, "store_sales"),
         read_tables(spark, data_dir)["period_settings"],

@@ -86,7 +86,7 @@ def update_impairment_rules(
     config: CostingConfig = DEFAULT_CONFIG,
     books_dir: str | None = None,
 ) -> DataFrame:
-    """Store the month's impairment rules, with defaults for stock that had none, and their ratios."""
+    """Store the month's impairment rules and ratios, with defaults for stock that had no rule."""
     books = open_books(spark, data_dir, books_dir)
     month = cost_month(books.opening_state(config.period), config)
     return books.save(outputs.RULES, month.write_down().rules, config)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costbook.functions.columns import named
-from costbook.functions.money import WIDE_MONEY, divided, money, money_total, total, wide_total
+from costbook.functions.money import WIDE_MONEY, divided, money, total, wide_total
 from costbook.operators.valuation import close_pool_inventory
 
 INVENTORY_ACCOUNT = "inventory"
@@ -52,7 +52,7 @@ def net_realisable_value(costed: DataFrame) -> DataFrame:
     """
     sold = total("-qty", "source = 'sale'")
     pools = close_pool_inventory(
-        costed, units_sold=sold, selling_price=divided(money_total("sales_net_amt"), sold)
+        costed, units_sold=sold, selling_price=divided(wide_total("sales_net_amt"), sold)
     )
     realisable = "qty * greatest(selling_price, 0)"
     return pools.where(f"qty > 0 AND units_sold > 0 AND amount > {realisable}").select(

@@ -63,11 +63,13 @@ def read_tables(spark: SparkSession, data_dir: str, verify: bool = False) -> Tab
 
 
 def read_stream(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 256 * 2**30
 ) -> DataFrame:
-    """An input table as a stream of the files that arrive in it, under its declared schema."""
+    """An input table as a stream of the files that arrive in it, under its declared schema.
+
+    A backlog is worked off in batches of `batch_bytes`, so that progress is saved along the way.
+    """
     reader = spark.readStream.schema(ddl(INPUT_COLUMNS[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A plain path would have to be a folder; a pattern matches a single file just as well.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

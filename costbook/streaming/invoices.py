@@ -30,7 +30,7 @@ def invoice_activity(invoices: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def invoice_completion(activity: DataFrame) -> DataFrame:
-    """Per invoice, its totals and the first instant at which dated receipts reached its quantity."""
+    """Per invoice, its totals and the instant when dated receipts first reached its quantity."""
     progress = running_totals(
         assign(activity, dated_qty="IF(doc_date IS NULL, 0, received_qty)"),
         group=[_ASN],

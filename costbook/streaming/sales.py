@@ -10,13 +10,14 @@ from costbook.config import CostingConfig
 from costbook.functions.codes import SKU, store_of
 from costbook.functions.columns import assign, named
 from costbook.functions.dates import month_of, timestamp
-from costbook.functions.money import MONEY, divided, money, money_total, total, wide_total
+from costbook.functions.money import MONEY, divided, money, total, wide_total
 from costbook.operators.documents import SALES, UNPOSTED, with_area
 from costbook.operators.keyed import lookup
 from costbook.operators.ledger import opening_stock
 from costbook.operators.outbound import POSTING_KEY, post_sales
 from costbook.operators.periods import with_open_period
 from costbook.operators.screening import drop_excluded_items
+from costbook.sources.scratch import materialize
 from costbook.streaming.upserts import UpsertTable, for_changed_rows, start
 
 
@@ -46,11 +47,11 @@ class LateSalesRouter:
     def __init__(self, sales: DataFrame, settings: DataFrame, location: str) -> None:
         unposted, target = F.expr(UNPOSTED), F.col("open_period")
         routed = assign(
-            with_open_period(sales, settings, SALES.date),
+            with_open_period(sales, settings, SALES.dated),
             ap_date=F.when(unposted, target).otherwise(F.col("ap_date")),
             route=F.when(~unposted, "posted")
             .when(target.isNull(), "quarantined")
-            .when(target == month_of(SALES.date), "on_time")
+            .when(target == month_of(SALES.dated), "on_time")
             .otherwise("rolled"),
         )
         self._lines = with_area(routed.drop("open_period"))
@@ -101,7 +102,7 @@ class DailyMargin:
         self._costs = (
             opening_stock(balances, config.period)
             .groupBy("item_color")
-            .agg(divided(money_total("amount"), "greatest(sum(qty), 0)").alias("unit_cost"))
+            .agg(divided(wide_total("amount"), "greatest(sum(qty), 0)").alias("unit_cost"))
         )
         self._location = location
         columns = {"sale_day": "date", "store_code": "string", **self._SUMS, "margin": MONEY}
@@ -131,7 +132,9 @@ class DailyMargin:
         self._table.upsert(assign(days.where("changed"), margin=margin), batch_id)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Start or continue the stream."""
+        """Start or continue the stream. One that keeps running works out the costs only once."""
+        if interval:
+            self._costs = materialize(self._costs)
         return for_changed_rows(self._sales, self._add_batch, self._location, interval)
 
     def result(self) -> DataFrame:

@@ -9,6 +9,7 @@ from costbook.config import CostingConfig
 from costbook.functions.columns import assign, named
 from costbook.operators.stock_card import opening_quantities, stock_changes
 from costbook.sources.inputs import Tables
+from costbook.sources.scratch import materialize
 from costbook.streaming.upserts import UpsertTable, for_changed_rows
 
 _KEY = ["store_code", "item_color"]
@@ -43,7 +44,9 @@ class StockOnHand:
         self._table.upsert(assign(opened, on_hand="opening_qty + moved"), batch_id)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Start or continue the stream."""
+        """Start or continue the stream. One that keeps running sums the opening stock only once."""
+        if interval:
+            self._opening = materialize(self._opening)
         return for_changed_rows(self._moved, self._store_batch, self._location, interval)
 
     def result(self) -> DataFrame:

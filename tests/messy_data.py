@@ -1,4 +1,4 @@
-"""Random input tables over very few codes, so that keys collide and every odd case meets the others.
+"""Random input tables over very few codes, so that keys collide and odd cases meet each other.
 
 All codes and remarks, including the mangled ones, are made up for the tests.
 """
@@ -184,7 +184,7 @@ def messy_rows(seed):
                 **totals,
                 allocated_all_tariff_flg=month,
                 allocated_all_freight_flg=month,
-                lot_receipts=lambda: [row(ap_date=month, **totals) for _ in range(rng.randrange(4))],
+                lot_receipts=lambda: lines(rng.randrange(4), ap_date=month, **totals),
             )
         ],
         "item_master": [

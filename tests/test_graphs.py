@@ -92,9 +92,8 @@ def test_reciprocal_costs_solve_each_skus_equations(spark, messy_dir):
 
 
 def test_reciprocal_costs_on_a_heavy_cycle_and_on_one_that_no_value_reaches(spark):
-    pool_columns = dict(
-        store_type="string", item_color="string", basis_qty="bigint", basis_amt=MONEY, unit_cost=MONEY
-    )
+    pool_columns = dict(store_type="string", item_color="string", unit_cost=MONEY)
+    pool_columns |= dict(basis_qty="bigint", basis_amt=MONEY)
     stock = {"A": (1, 7), "B": (0, 0), "X": (0, 5), "Y": (-1, -1), "Z": (1, 8)}
     pools = [
         dict(store_type=name, item_color="K", basis_qty=qty, basis_amt=amt)
@@ -102,7 +101,7 @@ def test_reciprocal_costs_on_a_heavy_cycle_and_on_one_that_no_value_reaches(spar
     ]
     inflow_columns = dict(item_color="string", from_type="string", to_type="string", qty="double")
     sent = {"AB": 1e15, "BA": 1e15, "XY": 3.0, "YX": 2.0, "YZ": 3.0}
-    inflows = [dict(item_color="K", from_type=a, to_type=b, qty=qty) for (a, b), qty in sent.items()]
+    inflows = [dict(item_color="K", from_type=a, to_type=b, qty=n) for (a, b), n in sent.items()]
     costs = reciprocal_pool_costs(
         frame(spark, pool_columns, pools), frame(spark, inflow_columns, inflows)
     )

@@ -1,4 +1,4 @@
-"""The learned models: accuracy on what they have not seen, and that they really have not seen it."""
+"""The learned models: accuracy on held-out data, and that none of it leaks into them."""
 
 import math
 
@@ -135,5 +135,6 @@ def test_odd_rows_still_give_finite_figures(spark, messy_dir, model):
 def test_dead_stock_is_predicted_even_without_an_earlier_count(past):
     sales, counts = past
     latest = counts.where(F.col("count_time") == timestamp(JAN))
-    probabilities = [row[0] for row in values(predict_dead_stock(sales, latest, JAN), "dead_probability")]
+    predicted = predict_dead_stock(sales, latest, JAN)
+    probabilities = [row[0] for row in values(predicted, "dead_probability")]
     assert 0 <= probabilities[0] < probabilities[-1] <= 1

@@ -42,13 +42,14 @@ def decimals(*texts):
 def test_a_share_is_the_exact_quotient_rounded_once(spark, cases):
     exact = [Fraction(a) * Fraction(b) / Fraction(c) if c else None for a, b, c in cases]
     fitting = [(case, value) for case, value in zip(cases, exact) if abs(value or 0) < LARGEST - 1]
-    rows = frame(spark, dict.fromkeys("abc", MONEY), [dict(zip("abc", case)) for case, _ in fitting])
+    operands = [dict(zip("abc", case)) for case, _ in fitting]
+    rows = frame(spark, dict.fromkeys("abc", MONEY), operands)
     computed = [row[0] for row in rows.select(share("a", "b", "c")).collect()]
     assert computed == [None if value is None else rounded(value) for _, value in fitting]
 
 
 def test_a_product_is_rounded_once_whatever_the_width_of_the_amount(spark):
-    cases = [decimals("0.000001", "0.499999"), decimals("-0.000001", "0.5"), decimals("3020", "0.9")]
+    cases = [decimals("0.000001", "0.499999"), decimals("-0.000001", "0.5"), decimals("30", "0.9")]
     rows = frame(spark, dict.fromkeys("ab", MONEY), [dict(a=a, b=b) for a, b in cases])
     widths = (f"CAST(a AS decimal({digits}, 6))" for digits in (18, 24, 38))
     computed = rows.select(*(times(amount, "b") for amount in widths)).collect()

@@ -41,7 +41,8 @@ def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("worked")
     data_dir = write_tables(folder / "data", worked_rows())
     before = file_contents(data_dir)
-    jobs.run_month(Books.at(spark, data_dir, folder / "books"), replace(CONFIG, local_currency=None))
+    books = Books.at(spark, data_dir, folder / "books")
+    jobs.run_month(books, replace(CONFIG, local_currency=None))
     assert file_contents(data_dir) == before
     return folder
 
@@ -159,8 +160,9 @@ def test_a_second_run_that_stops_is_resumed_to_the_same_tables(
     spark, books, copy_of_books, tmp_path, failing, finished
 ):
     again = copy_of_books()
+    failing_books = Books(again.inputs, FailingStore(spark, tmp_path / "books", failing))
     with pytest.raises(ConnectionError):
-        jobs.run_month(Books(again.inputs, FailingStore(spark, tmp_path / "books", failing)), CONFIG)
+        jobs.run_month(failing_books, CONFIG)
     assert again.finished_stages(NOV) == finished
 
     outbound_revision = again.store.slices(outputs.POSTED[SALES])
@@ -209,7 +211,8 @@ def test_months_build_on_each_other_and_a_corrected_rate_reaches_later_ones(copy
 def test_a_reset_removes_one_stage_and_valuation_then_refuses(copy_of_books):
     books = copy_of_books()
     jobs.reset_stages(books, NOV, Stage.INBOUND)
-    assert set(values(books.load(outputs.LEDGER), "change_class")) == {("Beginning",), ("Decrease",)}
+    classes = set(values(books.load(outputs.LEDGER), "change_class"))
+    assert classes == {("Beginning",), ("Decrease",)}
     assert set(values(books.load(outputs.LINKS), "allocated_flg")) == {(None,)}
     assert set(values(books.documents_with_status(RECEIPTS), "allocated_flg")) == {(None,)}
     assert Stage.INBOUND not in books.finished_stages(NOV)

@@ -61,7 +61,7 @@ class TestScreening:
         # Made-up codes; the last two only become a pattern under Unicode case folding.
         codes = ["SALT01", "xpkg", "A100", None, "ALẗ", "PKG"]
         inputs = tables(spark, store_sales=[dict(item_code=code) for code in codes])
-        assert {code for (code,) in values(kept_lines(SALES, inputs), "item_code")} == set(codes[2:])
+        assert {line.item_code for line in kept_lines(SALES, inputs).collect()} == set(codes[2:])
         assert kept_lines(SALES, inputs, patterns=("A.", "100")).count() == len(codes) - 1
 
     def test_a_transfer_needs_only_one_local_end(self, spark):
@@ -127,14 +127,16 @@ class TestLandedCost:
 
 class TestOutbound:
     def test_rooms_post_separately_and_lines_without_quantity_not_at_all(self, spark):
-        lines = [sale(room, "A1BK", qty, 9) for room, qty in [("S002A", 1), ("S002B", 1), ("S002", 0)]]
+        sold = {"S002A": 1, "S002B": 1, "S002": 0}
+        lines = [sale(room, "A1BK", qty, 9) for room, qty in sold.items()]
         postings = outbound.post_sales(frame(spark, "store_sales", lines), "CNY")
         assert values(postings, "store_code", "qty", "sales_net_amt") == [("S002", -1, 9)] * 2
 
     def test_blank_transfer_types_post_apart_under_the_default(self, spark, warehouses):
         types = {None: 1, "SENT TRANSFER": 2, "": 4, " ": 8}
         lines = [transfer("W001", "", "A1BK", qty, move_type=name) for name, qty in types.items()]
-        postings = outbound.post_transfers(frame(spark, "stock_movements", lines), warehouses, "CNY")
+        movements = frame(spark, "stock_movements", lines)
+        postings = outbound.post_transfers(movements, warehouses, "CNY")
         assert values(postings, "posting_type", "qty") == [
             ("SENT TRANSFER", -12),
             ("SENT TRANSFER", -3),
@@ -142,7 +144,8 @@ class TestOutbound:
 
     def test_arrivals_from_several_pools_are_priced_from_the_greatest(self, spark, warehouses):
         lines = [transfer("W001", "S002", "A1BK", 10), transfer("D003", "S002", "A1BK", 1)]
-        postings = outbound.post_transfers(frame(spark, "stock_movements", lines), warehouses, "CNY")
+        movements = frame(spark, "stock_movements", lines)
+        postings = outbound.post_transfers(movements, warehouses, "CNY")
         assert values(postings, "qty", "transfer_stock_type") == [
             (-10, "Retail"),
             (-1, "DefectiveStore"),
@@ -183,7 +186,8 @@ class TestValuation:
 
     @pytest.mark.parametrize(("basis", "on_inflow"), [("summed_unit_cost", 84), ("extended", 42)])
     def test_markup_follows_its_basis(self, spark, warehouses, basis, on_inflow):
-        costed = ledger_frame(spark, [dict(store_code="S002", qty=q, unit_cost=70) for q in (10, -4)])
+        postings = [dict(store_code="S002", qty=qty, unit_cost=70) for qty in (10, -4)]
+        costed = ledger_frame(spark, postings)
         markup = store_markup(costed, warehouses, F.lit(Decimal("0.1")), basis)
         assert values(markup, "markup_amount") == [(28,), (on_inflow,)]
 

@@ -54,8 +54,8 @@ def test_nothing_is_broadcast_or_paired_once_tables_are_large(
     spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(postings(read_tables(spark, messy_dir), CONFIG))
     assert not any(word in plan for word in ("Broadcast", "Cartesian", "Python"))
-    document_scans = [line for line in plan.splitlines() if "FileScan" in line and "color_code#" in line]
-    document_scans = [line for line in document_scans if "item_master" not in line]
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "color_code#" in line]
+    document_scans = [line for line in scans if "item_master" not in line]
     assert document_scans
     assert all("EqualTo(ap_date,2019-11-01)" in line for line in document_scans)
 

@@ -18,7 +18,7 @@ ARRIVING = (
 
 
 def without_last_commit(folder, names):
-    """Leaves out Spark's record that batch 1 ended, as after a crash just before that was written."""
+    """Leaves out Spark's record that batch 1 ended, as a crash just before its end would."""
     return ["1", ".1.crc"] if folder.endswith("commits") else []
 
 
