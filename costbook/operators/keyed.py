@@ -31,6 +31,9 @@ def lookup(
     on the same key. Joining on the key's hash as well gives it those shuffles.
     """
     pairs = on if isinstance(on, Mapping) else {column: column for column in on}
+    our_types, their_types = dict(rows.dtypes), dict(table.dtypes)
+    if any(our_types[ours] != their_types[theirs] for ours, theirs in pairs.items()):
+        raise TypeError(f"the keys {dict(pairs)} differ in type, so their hashes would never match")
     hidden = {theirs: f"_lookup_{theirs}" for theirs in pairs.values()}
     equals = "<=>" if nulls_match else "="
     tests = [f"{_key_hash(pairs)} = {_key_hash(hidden.values())}"]
