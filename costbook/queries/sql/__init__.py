@@ -82,7 +82,7 @@ def expand(select: str, variants: dict[str, dict[str, str]] | None = None) -> st
         )
 
     steps["result"] = fill(select, "first")
-    clauses = ",\n".join(f"{name} AS MATERIALIZED (\n{text})" for name, text in steps.items())
+    clauses = ",\n".join(f"{name} AS (\n{text})" for name, text in steps.items())
     return f"WITH {clauses}\nSELECT * FROM result"
 
 
