@@ -27,9 +27,9 @@ TOLERANCE = 1e-4
 # "recent" counts sale lines in the month before the count, "earlier" in the rest of the history,
 # and "places" the positions that the count found stock in.
 FEATURES = (
-    *("stock_qty", "recent", "earlier"),
-    *("sku_recent", "sku_earlier", "sku_places"),
-    *("store_recent", "store_places"),
+    "stock_qty", "recent", "earlier",
+    "sku_recent", "sku_earlier", "sku_places",
+    "store_recent", "store_places",
 )
 
 

@@ -1,57 +1,87 @@
-"""Tracing stock back along transfers to a store that received it from a supplier."""
+"""Tracing stock back along transfers to a store that received it from a supplier.
+
+Each SKU has a graph of its own, made of links: a step from a `sender` to a `store_code` or, without
+a sender, an origin. Nearly all of these graphs are tiny and are searched breadth-first inside a
+task, many at a time. Those too large for that get the same search as one pass of joins per hop.
+"""
 
 from __future__ import annotations
 
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costbook.functions.codes import SKU, has_text, store_of
 from costbook.functions.columns import assign, named, union_all
 from costbook.operators.keyed import condense, lookup
-from costbook.session import in_parallel
 from costbook.sources.scratch import materialize
 
+LINKS_PER_TASK = 200_000
+
 _PLACE = ["item_color", "store_code"]
-_SENDER = {"item_color": "item_color", "sender": "store_code"}
+_FROM_PLACE = {"item_color": "item_color", "sender": "store_code"}
+_RESULT = "item_color string, store_code string, hops int, origin_store string"
 
 
-def _origins(receipts: DataFrame) -> DataFrame:
-    received = receipts.where(F.expr(f"qty > 0 AND {SKU} IS NOT NULL") & has_text("location_code"))
-    places = received.select(*named(item_color=SKU, store_code=store_of("location_code")))
-    return assign(places.distinct(), hops="0", origin_store="store_code")
+def _links(receipts: DataFrame, movements: DataFrame) -> DataFrame:
+    origins = assign(receipts.where(has_text("location_code")), place="location_code")
+    routed = has_text("document_warehouse") & has_text("recipient_warehouse")
+    steps = assign(movements.where("kind = 'transfer'").where(routed), place="recipient_warehouse")
+    ends = named(sender=store_of("document_warehouse"), store_code=store_of("place"))
+    lines = union_all([origins, steps]).where(f"qty > 0 AND {SKU} IS NOT NULL")
+    return lines.select(*named(item_color=SKU), *ends).distinct()
 
 
-def _steps(movements: DataFrame) -> DataFrame:
-    moved = movements.where(
-        F.expr(f"kind = 'transfer' AND qty > 0 AND {SKU} IS NOT NULL")
-        & has_text("document_warehouse")
-        & has_text("recipient_warehouse")
-    )
-    ends = named(sender=store_of("document_warehouse"), store_code=store_of("recipient_warehouse"))
-    return moved.select(*named(item_color=SKU), *ends).distinct()
+def _search_in_tasks(links: DataFrame, buckets: int) -> DataFrame:
+    def search(graphs: pd.DataFrame) -> pd.DataFrame:
+        steps = graphs.dropna(subset="sender")
+        senders = steps[["item_color", "sender"]].set_axis(_PLACE, axis=1)
+        origins = graphs.loc[graphs.sender.isna(), _PLACE]
+        frontier, levels = origins.assign(origin_store=origins.store_code), []
+        while not levels or len(frontier):
+            levels.append(frontier.assign(hops=len(levels)))
+            steps = steps[steps.merge(frontier, "left", _PLACE).origin_store.isna().to_numpy()]
+            arrivals = steps.merge(frontier.rename(columns={"store_code": "sender"}))
+            nearest = arrivals.sort_values("origin_store").drop_duplicates(_PLACE)
+            frontier = nearest.drop(columns="sender")
+        places = pd.concat([*levels, senders, graphs[_PLACE]]).drop_duplicates(_PLACE)
+        return places.astype({"hops": "Int32"})
 
+    return links.groupBy(F.pmod(F.xxhash64("item_color"), buckets)).applyInPandas(search, _RESULT)
 
-def transfer_hops(receipts: DataFrame, movements: DataFrame) -> DataFrame:
-    """Per SKU and store: the fewest transfers from an origin, and the smallest origin that near.
 
-    A breadth-first search over all SKUs at once. Each pass drops the steps into places already
-    reached, so the work shrinks as it goes. Places never reached get nulls.
-    """
-    frontier, steps = in_parallel(
-        receipts.sparkSession,
-        lambda: materialize(_origins(receipts)),
-        lambda: materialize(_steps(movements)),
-    )
+def _search_by_joins(links: DataFrame) -> DataFrame:
+    """Each pass drops the steps into places already reached, so the work shrinks as it goes."""
+    steps = links.where("sender IS NOT NULL")
+    origins = links.where("sender IS NULL").select(*_PLACE)
+    frontier = assign(origins, hops="0", origin_store="store_code")
     places = [steps.selectExpr("item_color", "explode(array(sender, store_code)) AS store_code")]
     for hops in count(1):
         places.append(frontier)
         if frontier.isEmpty():
             break
         steps = materialize(lookup(steps, frontier.select(*_PLACE), _PLACE, "left_anti"))
-        arrivals = lookup(steps, frontier, _SENDER, "inner")
+        onward = lookup(steps, frontier, _FROM_PLACE, "inner")
         frontier = materialize(
-            condense(arrivals, _PLACE, hops=F.lit(hops), origin_store="min(origin_store)")
+            condense(onward, _PLACE, hops=F.lit(hops), origin_store="min(origin_store)")
         )
     return condense(union_all(places), _PLACE, hops="max(hops)", origin_store="max(origin_store)")
+
+
+def transfer_hops(
+    receipts: DataFrame, movements: DataFrame, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
+    """Per SKU and store: the fewest transfers from an origin, and the smallest origin that near.
+
+    Both are null where no origin leads.
+    """
+    links = materialize(_links(receipts, movements))
+    large = materialize(links.groupBy("item_color").count().where(F.col("count") > links_per_task))
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    buckets = max(links.count() // links_per_task, cores)
+    hops = _search_in_tasks(lookup(links, large, ["item_color"], "left_anti"), buckets)
+    if large.isEmpty():
+        return hops
+    return hops.union(_search_by_joins(lookup(links, large, ["item_color"], "left_semi")))

@@ -21,7 +21,7 @@ from costbook.operators.documents import DOCUMENT_TABLES, DocumentTable, with_ar
 from costbook.operators.keyed import lookup, upsert
 from costbook.operators.periods import SETTING_KEY, Stage
 from costbook.operators.validation import KEYS, ambiguous_keys
-from costbook.plans.month import CostedMonth
+from costbook.plans.month import StoredMonth
 from costbook.session import in_parallel
 from costbook.sources.inputs import LazyTables, Tables, check_schema, read_tables
 from costbook.sources.store import Table, TableStore
@@ -76,9 +76,15 @@ class Books:
 
     def update_calendar(self, *months: date, **values: int) -> None:
         """Store new values in the calendar rows of some months, as far as they have one."""
+        updated = periods.update_calendar(self.settings(), *months, origin="recorded", **values)
+        self.store.replace(outputs.SETTINGS, updated)
+
+    def finish_stage(self, period: date, stage: Stage) -> None:
+        """Raise the flag that a stage lowered when it started. Two stages may finish at once."""
+        flag = periods.stage_flags([stage], done=True)
         with self._calendar_lock:
-            updated = periods.update_calendar(self.settings(), *months, origin="recorded", **values)
-            self.store.replace(outputs.SETTINGS, updated)
+            settings = self.store.read(outputs.SETTINGS)
+            self.store.replace(outputs.SETTINGS, periods.update_calendar(settings, period, **flag))
 
     def finished_stages(self, period: date) -> set[Stage]:
         """The stages that are completely stored and build on the earlier months as they now are.
@@ -166,11 +172,11 @@ class Books:
         state["stock_balances"] = union_all([counts, book]).select(*counts.columns)
         return ChainMap(state, self.tables())
 
-    def costed_month(self, config: CostingConfig) -> CostedMonth:
+    def costed_month(self, config: CostingConfig) -> StoredMonth:
         """A finished month's stored ledger, to report on without costing it again."""
         if self.finished_stages(config.period) != set(Stage):
             raise StageOrderError(f"{config.period} has not been costed in these books")
-        return CostedMonth(self.load(outputs.LEDGER, config.period), self.tables(), config)
+        return StoredMonth(self.load(outputs.LEDGER, config.period), self.tables(), config)
 
     def load(self, table: Table, *part: object) -> DataFrame:
         """A stored table, or one period or smaller part of it, without its audit stamps."""

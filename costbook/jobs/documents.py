@@ -53,8 +53,8 @@ def screen_documents(books: Books, patterns: Sequence[str] = NON_STOCK_PATTERNS)
 
     rejected = in_parallel(books.spark, *(partial(split, table) for table in outputs.SCREENED))
     return union_all(rejected).select(
-        *("doc_kind", "ap_date", "doc_date", "warehouse_code"),
-        *("item_code", "color_code", "qty", "reason"),
+        "doc_kind", "ap_date", "doc_date", "warehouse_code",
+        "item_code", "color_code", "qty", "reason",
     )
 
 

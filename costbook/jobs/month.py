@@ -34,8 +34,8 @@ _STORE = {
 _MASTERS = {"item_master", "warehouse_master", "period_settings"}
 _READS = {
     Stage.INBOUND: {
-        *("goods_receipts", "stock_adjustments"),
-        *("import_invoices", "lot_links", "import_lots"),
+        "goods_receipts", "stock_adjustments",
+        "import_invoices", "lot_links", "import_lots",
     },
     Stage.OUTBOUND: {"store_sales", "stock_movements"},
     Stage.VALUATION: {"stock_adjustments", "stock_balances", "impairment_rules"},
@@ -67,7 +67,7 @@ def _cost(books: Books, config: CostingConfig, stages: set[Stage]) -> None:
 
     def run(stage: Stage) -> None:
         _STORE[stage](books, tables, config)
-        books.update_calendar(period, **stage_flags([stage], done=True))
+        books.finish_stage(period, stage)
         log.info("%s: %s stage stored", period, stage.name.lower())
 
     in_parallel(books.spark, *(partial(run, stage) for stage in STAGE_CLASSES if stage in stages))

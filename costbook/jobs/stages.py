@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ from costbook.operators.documents import (
     DocumentTable,
     mark_allocated,
 )
+from costbook.operators.impairment import impairment_base
 from costbook.operators.ledger import attach_item_attributes, enrich_ledger
 from costbook.operators.outbound import default_transfer_type
 from costbook.operators.screening import month_lines
@@ -30,7 +29,7 @@ from costbook.plans.inbound import (
     prepared_receipts,
     receipt_postings,
 )
-from costbook.plans.month import CostedMonth, pooled, stock_postings
+from costbook.plans.month import StoredMonth, WriteDown, pooled, stock_postings
 from costbook.plans.outbound import outbound_postings
 from costbook.session import in_parallel
 from costbook.sources.inputs import Tables
@@ -106,12 +105,12 @@ def _costed_ledger(books: Books, tables: Tables, config: CostingConfig) -> DataF
 def store_valuation(books: Books, tables: Tables, config: CostingConfig) -> None:
     """Replace the stored postings with the costed ledger, and store all that follows from it."""
     costed = books.save(outputs.LEDGER, _costed_ledger(books, tables, config), config)
-    unseeded = books.store.read(outputs.RULES, config.period).where("NOT seeded")
-    month = CostedMonth(costed, ChainMap({"impairment_rules": unseeded}, tables), config)
+    month = StoredMonth(costed, tables, config)
 
     def store_pools_and_impairment() -> None:
         pools = books.save(outputs.POOL_INVENTORY, month.pool_inventory(), config)
-        write_down = month.write_down(pools)
+        unseeded = books.load(outputs.RULES, config.period).where("NOT seeded")
+        write_down = WriteDown(impairment_base(pools), unseeded)
         in_parallel(
             books.spark,
             lambda: books.save(outputs.RULES, write_down.rules, config),

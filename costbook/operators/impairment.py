@@ -62,7 +62,7 @@ def seed_impairment_rules(rules: DataFrame, base: DataFrame) -> DataFrame:
             seeded="true",
         ),
     )
-    return assign(rules, seeded="false").unionByName(defaults)
+    return assign(rules, seeded="false").select(*defaults.columns).union(defaults)
 
 
 def impairment_ratio(month: Column) -> Column:

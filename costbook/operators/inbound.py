@@ -92,8 +92,8 @@ def post_receipts(
             store_code=store_of("location_code"),
             item_color=SKU,
         ),
-        *("qty", "currency", "exchange_rate", "location_code", "item_code", "color_code"),
-        *("lot_no", "asn_invoice_no", "amount_dc"),
+        "qty", "currency", "exchange_rate", "location_code", "item_code", "color_code",
+        "lot_no", "asn_invoice_no", "amount_dc",
         *named(
             tariff_amt=share("ttl_tariff_amt", "amount_dc", "ttl_amt"),
             freight_amt=share("ttl_freight_amt", "qty", "ttl_qty"),

@@ -43,6 +43,6 @@ def store_markup(
     )
     cost = "extended_cost" if basis == "extended" else "markup_qty * unit_costs"
     return charged.select(
-        *("ap_date", "markup_type", "store_code", "item_color", "markup_qty"),
+        "ap_date", "markup_type", "store_code", "item_color", "markup_qty",
         *named(markup_amount=times(cost, rate), extended_amount=times("extended_cost", rate)),
     )

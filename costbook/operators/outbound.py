@@ -75,8 +75,8 @@ def post_sales(sales: DataFrame, local_currency: str) -> DataFrame:
         groups,
         local_currency,
         "'sale'",
-        *("warehouse_code", "item_code", "color_code"),
-        *("sales_net_amt", "sales_retail_amt", "profit_center", "credit_note"),
+        "warehouse_code", "item_code", "color_code",
+        "sales_net_amt", "sales_retail_amt", "profit_center", "credit_note",
     )
 
 
@@ -100,8 +100,8 @@ def post_transfers(movements: DataFrame, warehouses: DataFrame, local_currency:
         F.struct(*named(leg="'out'", warehouse_code="document_warehouse", qty="-qty")),
     )
     legs = _with_sender_type(transfers, warehouses).select(
-        *("ap_date", "doc_date", "item_code", "color_code"),
-        *("profit_center", "remark", "transfer_stock_type"),
+        "ap_date", "doc_date", "item_code", "color_code",
+        "profit_center", "remark", "transfer_stock_type",
         *named(
             posting_type=F.when(typed, F.col("move_type")).otherwise(DEFAULT_TRANSFER_TYPE),
             blank_type=~typed,
@@ -121,8 +121,8 @@ def post_transfers(movements: DataFrame, warehouses: DataFrame, local_currency:
         groups,
         local_currency,
         "concat('transfer_', leg)",
-        *("leg", "blank_type", "warehouse_code", "item_code", "color_code"),
-        *("profit_center", "credit_note", "transfer_stock_type"),
+        "leg", "blank_type", "warehouse_code", "item_code", "color_code",
+        "profit_center", "credit_note", "transfer_stock_type",
     )
 
 
@@ -146,5 +146,5 @@ def post_special_movements(
         groups,
         local_currency,
         "'special'",
-        *("warehouse_code", "item_code", "color_code", "transfer_stock_type"),
+        "warehouse_code", "item_code", "color_code", "transfer_stock_type",
     )

@@ -76,7 +76,7 @@ def carried_settings(
         settings = union_all([settings, one_row(settings.sparkSession, *before)])
     inherited = settings_in_force(settings, config).where(F.col("set_in") < config.period)
     return inherited.select(
-        *("kind", "from_currency", "to_currency"),
+        "kind", "from_currency", "to_currency",
         *named(
             ap_date=F.lit(config.period),
             rate="IF(kind != 'period', rate, NULL)",

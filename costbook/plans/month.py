@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import replace
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -28,8 +28,8 @@ from costbook.sources.scratch import materialize
 
 # The ledger columns that pricing and closing read.
 _FIGURES = (
-    *("ap_date", "posting_type", "change_class", "store_code", "item_color", "store_type"),
-    *("transfer_stock_type", "qty", "amount_dc", "amount_lc"),
+    "ap_date", "posting_type", "change_class", "store_code", "item_color", "store_type",
+    "transfer_stock_type", "qty", "amount_dc", "amount_lc",
 )
 
 
@@ -54,22 +54,32 @@ def pooled(postings: DataFrame, tables: Tables) -> DataFrame:
     return drop_unpooled_rows(attach_store_attributes(postings, tables["warehouse_master"]))
 
 
-class WriteDown(NamedTuple):
+class WriteDown:
     """A month's stock per store type, brand and season, its rules, and the resulting amounts."""
 
-    base: DataFrame
-    rules: DataFrame
-    summary: DataFrame
+    def __init__(self, base: DataFrame, opening_rules: DataFrame) -> None:
+        self.base = base
+        self.rules = impairment.update_impairment_rules(opening_rules, base)
+        self.summary = impairment.impairment_amount(base, self.rules)
 
 
-class CostedMonth:
-    """A month's costed ledger and all that follows from it."""
+class CostedMonth(ABC):
+    """A month's ledger and all that follows from it."""
 
-    def __init__(self, costed: DataFrame, tables: Tables, config: CostingConfig) -> None:
-        self.ledger = self.costed = costed
+    def __init__(self, tables: Tables, config: CostingConfig) -> None:
         self.tables = tables
         self.config = config
 
+    @property
+    @abstractmethod
+    def costed(self) -> DataFrame:
+        """The ledger with its unit costs and its outflows valued at them."""
+
+    @property
+    def ledger(self) -> DataFrame:
+        """The ledger, for readers that need no prices."""
+        return self.costed
+
     def described(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Rows with item attributes. The item master is joined only if the rows lack them."""
         wanted = attributes or valuation.STOCK_ATTRIBUTES
@@ -96,16 +106,25 @@ class CostedMonth:
         warehouses = self.tables["warehouse_master"]
         return store_markup(self.costed, warehouses, rate, self.config.markup_basis)
 
-    def write_down(self, pools: DataFrame | None = None) -> WriteDown:
-        """The impairment of the closing stock. Pass the pool inventory if it is stored already."""
-        if pools is None:
-            pools = self.described(valuation.close_pool_inventory(self.costed))
-        base = materialize(impairment.impairment_base(pools))
-        carried = impairment.carry_impairment_rules(
-            self.tables["impairment_rules"], self.config.period
+    def write_down(self) -> WriteDown:
+        """The impairment of the closing stock."""
+        pools = self.described(valuation.close_pool_inventory(self.costed))
+        return WriteDown(
+            materialize(impairment.impairment_base(pools)),
+            impairment.carry_impairment_rules(self.tables["impairment_rules"], self.config.period),
         )
-        rules = impairment.update_impairment_rules(carried, base)
-        return WriteDown(base, rules, impairment.impairment_amount(base, rules))
+
+
+class StoredMonth(CostedMonth):
+    """A month whose costed ledger is in the books."""
+
+    def __init__(self, stored_ledger: DataFrame, tables: Tables, config: CostingConfig) -> None:
+        super().__init__(tables, config)
+        self._stored_ledger = stored_ledger
+
+    @property
+    def costed(self) -> DataFrame:
+        return self._stored_ledger
 
 
 class TrialMonth(CostedMonth):
@@ -114,20 +133,17 @@ class TrialMonth(CostedMonth):
     def __init__(
         self, landed: DataFrame, others: DataFrame, tables: Tables, config: CostingConfig
     ) -> None:
+        super().__init__(tables, config)
         self._landed = landed
         self._others = others
-        self.tables = tables
-        self.config = config
 
     @cached_property
     def ledger(self) -> DataFrame:
-        """The unpriced ledger."""
         increases = pooled(inbound_postings(self._landed, self.tables, self.config), self.tables)
         return self._others.union(increases.selectExpr(*self._others.columns))
 
     @cached_property
     def costed(self) -> DataFrame:
-        """The priced ledger."""
         prices = materialize(valuation.price_list(self.ledger))
         return valuation.cost_outflows(valuation.apply_unit_cost(self.ledger, prices))
 

@@ -21,8 +21,8 @@ from costbook.queries import (
 )
 
 _MODULES = (
-    *(documents, periods, inbound, outbound, valuation, months),
-    *(reports, purchasing, streams, analytics),
+    documents, periods, inbound, outbound, valuation, months,
+    reports, purchasing, streams, analytics,
 )
 
 

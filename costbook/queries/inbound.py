@@ -37,8 +37,8 @@ def link_invoices_to_lots(
 def prepare_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The screened receipt lines of all periods, each with its vendor's currency and its lot."""
     return plans.all_receipts(read_tables(spark, data_dir)).select(
-        *("ap_date", "doc_date", "location_code", "item_code", "color_code"),
-        *("qty", "unit_price", "currency", "asn_invoice_no", "lot_no"),
+        "ap_date", "doc_date", "location_code", "item_code", "color_code",
+        "qty", "unit_price", "currency", "asn_invoice_no", "lot_no",
     )
 
 
@@ -160,6 +160,6 @@ def run_inbound(
     books = open_books(spark, data_dir, books_dir)
     jobs.run_inbound(books, config)
     return books.load(outputs.LEDGER, config.period, "Increase").drop(
-        *("sales_net_amt", "sales_retail_amt", "transfer_stock_type"),
-        *("fn_season", "retail_price", "unit_cost", "source"),
+        "sales_net_amt", "sales_retail_amt", "transfer_stock_type",
+        "fn_season", "retail_price", "unit_cost", "source",
     )

@@ -71,8 +71,8 @@ def run_outbound(
     books = open_books(spark, data_dir, books_dir)
     jobs.run_outbound(books, config)
     return books.load(outputs.LEDGER, config.period, "Decrease").select(
-        *("ap_date", "posting_type", "change_class", "doc_date", "store_code", "item_color"),
-        *("qty", "currency", "exchange_rate", "sales_net_amt", "sales_retail_amt"),
-        *("profit_center", "vendor_account_number", "credit_note", "brand"),
-        *("store_type", "transfer_stock_type"),
+        "ap_date", "posting_type", "change_class", "doc_date", "store_code", "item_color",
+        "qty", "currency", "exchange_rate", "sales_net_amt", "sales_retail_amt",
+        "profit_center", "vendor_account_number", "credit_note", "brand",
+        "store_type", "transfer_stock_type",
     )

@@ -179,8 +179,8 @@ def unit_cost_keeping_charges(
     return reconciliation.compare_costings(
         valuation.close_pool_inventory(month.costed), valuation.close_pool_inventory(keeping.costed)
     ).selectExpr(
-        *("store_type", "item_color", "old_unit_cost AS unit_cost", "old_amount AS amount"),
-        *("new_unit_cost AS kept_unit_cost", "new_amount AS kept_amount", "amount_diff"),
+        "store_type", "item_color", "old_unit_cost AS unit_cost", "old_amount AS amount",
+        "new_unit_cost AS kept_unit_cost", "new_amount AS kept_amount", "amount_diff",
     )
 
 

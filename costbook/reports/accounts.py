@@ -38,7 +38,7 @@ def journal_entries(costed: DataFrame) -> DataFrame:
         .where("change != 0")
         .select("ap_date", "profit_center", "source", F.inline(sides))
         .selectExpr(
-            *("ap_date", "profit_center", "source", "account"),
+            "ap_date", "profit_center", "source", "account",
             f"CAST(greatest(amount, 0) AS {WIDE_MONEY}) AS debit",
             f"CAST(greatest(-amount, 0) AS {WIDE_MONEY}) AS credit",
         )
@@ -56,7 +56,7 @@ def net_realisable_value(costed: DataFrame) -> DataFrame:
     )
     realisable = "qty * greatest(selling_price, 0)"
     return pools.where(f"qty > 0 AND units_sold > 0 AND amount > {realisable}").select(
-        *("store_type", "item_color", "qty", "amount", "units_sold", "selling_price"),
+        "store_type", "item_color", "qty", "amount", "units_sold", "selling_price",
         *named(realisable_amt=money(realisable), shortfall=money(f"amount - {realisable}")),
     )
 

@@ -58,9 +58,9 @@ def lowest_margin_skus(costed: DataFrame, per_store: int = 10) -> DataFrame:
     return (
         assign(sold, margin=money("net_sales - cost_of_sales"))
         .select(
-            *("store_code", "item_color"),
+            "store_code", "item_color",
             rank.alias("margin_rank"),
-            *("units_sold", "net_sales", "cost_of_sales", "margin"),
+            "units_sold", "net_sales", "cost_of_sales", "margin",
         )
         .where(F.col("margin_rank") <= per_store)
     )

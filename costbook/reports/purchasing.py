@@ -110,9 +110,9 @@ def lot_link_exceptions(invoices: DataFrame, links: DataFrame) -> DataFrame:
              WHEN lot_count = 0 THEN 'unlinked'
              WHEN lot_count > 1 THEN 'several_lots' END"""
     return documents.select(
-        *("kind", "doc_no"),
+        "kind", "doc_no",
         *named(customs_no="IF(kind = 'freight', customs_key, NULL)", problem=problem),
-        *("invoice_lines", "amount", "lot_count"),
+        "invoice_lines", "amount", "lot_count",
     ).where("problem IS NOT NULL")
 
 

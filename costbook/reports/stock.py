@@ -132,7 +132,7 @@ def abc_stock_classes(pools: DataFrame, a_percent: int = 80, b_percent: int = 95
         F.when(above < whole * a_percent, "A").when(above < whole * b_percent, "B").otherwise("C")
     )
     return ranked.select(
-        *("store_type", "item_color", "amount"),
+        "store_type", "item_color", "amount",
         *named(
             value_rank="running_n",
             cumulative_amt=f"CAST(running_amount AS {WIDE_MONEY})",

@@ -14,6 +14,7 @@ from costbook.sources.schemas import TIMESTAMP
 from costbook.streaming.upserts import UpsertTable, for_changed_rows
 
 _ASN = "asn_invoice_no"
+_MINUTE = "unix_date(CAST(doc_date AS date)) * 1440L + hour(doc_date) * 60 + minute(doc_date)"
 _TOTALS = {_ASN: "string", "invoiced_qty": "bigint", "received_qty": "bigint"}
 
 
@@ -36,7 +37,7 @@ def invoice_completion(activity: DataFrame) -> DataFrame:
         group=[_ASN],
         order=["doc_date"],
         values=["dated_qty", "invoiced_qty"],
-        block=F.col("doc_date").cast("date"),
+        block=F.expr(_MINUTE),
     )
     complete = "total_invoiced_qty > 0 AND running_dated_qty >= total_invoiced_qty"
     return progress.groupBy(_ASN).agg(

@@ -37,8 +37,8 @@ LOTS = [f"L{number}" for number in range(30)]
 REMARKS = ["", " ", "it's \"odd\"\nsecond line", "预留", "～", "😀", None, None, None]
 SALES_TYPES = ["SALE", "SALE", "RETURN", "InventoryAdjustment", "SPECIAL OUTPUTS", "Beginning", ""]
 MOVE_TYPES = [
-    *("SPECIAL INPUTS", "SPECIAL OUTPUTS", "INVENTORY DISCREPANC", "Special Inputs"),
-    *("SENT TRANSFER", "StockinAdjustment", "", "  ", "\t", None),
+    "SPECIAL INPUTS", "SPECIAL OUTPUTS", "INVENTORY DISCREPANC", "Special Inputs",
+    "SENT TRANSFER", "StockinAdjustment", "", "  ", "\t", None,
 ]
 
 

@@ -10,7 +10,8 @@ from costbook.analytics.provenance import transfer_hops
 from costbook.analytics.reciprocal import reciprocal_pool_costs
 from costbook.functions.money import MONEY
 from costbook.queries import analytics, sql
-from tests.support import database, frame, values
+from costbook.sources.inputs import read_tables
+from tests.support import assert_matches_sql, database, frame, values
 from tests.worked_month import receipt, transfer
 
 INFLOWS_SQL = """
@@ -41,20 +42,40 @@ def test_lot_groups_follow_long_chains_and_crowded_documents(spark):
     assert values(linked_lot_groups(frame(spark, "lot_links", links))) == expected
 
 
-def test_hops_take_the_shortest_way_and_the_smallest_origin(spark):
+@pytest.mark.parametrize("links_per_task", [100, 3], ids=["in a task", "by joins"])
+def test_hops_take_the_shortest_way_and_the_smallest_origin(spark, links_per_task):
     routes = ["BC", "AC", "CD", "DE", "EF", "FG", "GC", "BH", "HE", "XY", "YX", "ZA"]
     movements = [transfer(*route, "A1BK", 1) for route in routes] + [transfer("A", "G", "A1BK", 0)]
     receipts = [receipt("A1BK", 1, 1, location_code=store) for store in "AB "]
     hops = transfer_hops(
-        frame(spark, "goods_receipts", receipts), frame(spark, "stock_movements", movements)
+        frame(spark, "goods_receipts", receipts),
+        frame(spark, "stock_movements", movements),
+        links_per_task,
     )
     assert values(hops.drop("item_color")) == [
-        *[("A", 0, "A"), ("B", 0, "B"), ("C", 1, "A"), ("D", 2, "A")],
-        *[("E", 2, "B"), ("F", 3, "B"), ("G", 4, "B"), ("H", 1, "B")],
-        *[("X", None, None), ("Y", None, None), ("Z", None, None)],
+        ("A", 0, "A"), ("B", 0, "B"), ("C", 1, "A"), ("D", 2, "A"),
+        ("E", 2, "B"), ("F", 3, "B"), ("G", 4, "B"), ("H", 1, "B"),
+        ("X", None, None), ("Y", None, None), ("Z", None, None),
     ]
 
 
+def test_hops_have_no_limit_and_need_no_origin(spark):
+    stores = [f"{number:04}" for number in range(300)]
+    movements = [transfer(*route, "A1BK", 1) for route in zip(stores, stores[1:])]
+    hops = transfer_hops(
+        frame(spark, "goods_receipts", [receipt("A1BK", 1, 1, location_code=stores[0])]),
+        frame(spark, "stock_movements", [*movements, transfer("0000", "0000", "B2RD", 1)]),
+    )
+    chain = [("A1BK", store, number, stores[0]) for number, store in enumerate(stores)]
+    assert values(hops) == [*chain, ("B2RD", "0000", None, None)]
+
+
+def test_hops_are_the_same_when_small_and_large_graphs_mix(spark, messy_dir):
+    inputs = read_tables(spark, messy_dir)
+    hops = transfer_hops(inputs["goods_receipts"], inputs["stock_movements"], links_per_task=9)
+    assert_matches_sql(hops, sql.statement("transfer_hops"), messy_dir)
+
+
 def exact_reciprocal_costs(stock, inflows):
     """Gaussian elimination in fractions over one SKU's pools that some own stock reaches."""
     own = {pool: (qty, Fraction(amt)) for pool, (qty, amt) in stock.items() if qty > 0 and amt > 0}

@@ -6,13 +6,15 @@ import pytest
 
 from costbook.queries import sql
 from costbook.queries.catalog import all_queries
+from costbook.sources.inputs import read_stream, read_tables
+from costbook.streaming.sales import DailyMargin
 from costbook.streaming.upserts import UpsertTable
 from tests.messy_data import messy_rows
-from tests.support import assert_matches_sql, frame, values, write_tables
+from tests.support import CONFIG, assert_matches_sql, frame, values, write_tables
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
 ARRIVING = (
-    *("store_sales", "goods_receipts", "stock_movements", "stock_adjustments"),
+    "store_sales", "goods_receipts", "stock_movements", "stock_adjustments",
     "import_invoices",
 )
 
@@ -39,6 +41,22 @@ def test_late_files_and_a_repeated_batch_neither_lose_nor_double_a_line(spark, t
     assert_matches_sql(result, sql.statement(name), data_dir)
 
 
+def test_a_running_stream_works_off_a_backlog_file_by_file(spark, tmp_path):
+    rows = messy_rows(seed=3)
+    for part in range(3):
+        delivery = {"store_sales": rows["store_sales"][part::3]}
+        data_dir = write_tables(tmp_path / "data", delivery if part else rows | delivery, part)
+    sales = read_stream(spark, data_dir, "store_sales", batch_bytes=1)
+    job = DailyMargin(sales, read_tables(spark, data_dir)["stock_balances"], CONFIG, tmp_path)
+    query = job.start(interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert query.lastProgress.batchId >= 2
+    assert_matches_sql(job.result(), sql.statement("stream_daily_margin"), data_dir)
+
+
 def test_upserts_survive_compaction_and_repeated_batches(spark, tmp_path):
     columns = {"sku": "string", "qty": "bigint"}
     table = UpsertTable(spark, tmp_path, "stock", columns, ["sku"], compact_every=2)
