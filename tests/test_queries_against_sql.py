@@ -2,6 +2,7 @@
 
 import inspect
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -21,22 +22,35 @@ FROM_BOOKS = [
 
 
 @pytest.fixture(scope="module")
-def costed_books(spark, messy_dir, tmp_path_factory):
+def comparisons(request, spark, messy_dir, tmp_path_factory):
+    """The selected comparisons, a few at a time, as one tiny query leaves most cores idle."""
     folder = tmp_path_factory.mktemp("books")
-    months.run_months_in_order(spark, messy_dir, books_dir=str(folder))
-    return folder
-
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in FROM_BOOKS])
-def test_from_the_inputs(spark, messy_dir, name):
-    assert_matches_sql(QUERIES[name](spark, messy_dir), sql.statement(name), messy_dir)
-
-
-@pytest.mark.parametrize("name", FROM_BOOKS)
-def test_from_costed_books(spark, messy_dir, costed_books, tmp_path, name):
-    books_dir = shutil.copytree(costed_books, tmp_path / "books")
-    result = QUERIES[name](spark, messy_dir, books_dir=str(books_dir))
-    assert_matches_sql(result, sql.statement(name), messy_dir)
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.function is test_on_messy_rows
+    ]
+
+    def compare(name):
+        options = {}
+        if name in FROM_BOOKS:
+            costing.result()
+            options["books_dir"] = shutil.copytree(folder / "costed", folder / name)
+        result = QUERIES[name](spark, messy_dir, **options)
+        assert_matches_sql(result, sql.statement(name), messy_dir)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        if set(selected) & set(FROM_BOOKS):
+            costing = pool.submit(
+                months.run_months_in_order, spark, messy_dir, books_dir=folder / "costed"
+            )
+        in_turn = sorted(selected, key=lambda name: name in FROM_BOOKS)
+        yield {name: pool.submit(compare, name) for name in in_turn}
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_messy_rows(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", ["run_month", "gross_margin", "moving_average_cost"])
