@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from itertools import count
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,20 +37,24 @@ def _links(receipts: DataFrame, movements: DataFrame) -> DataFrame:
 
 def _search_in_tasks(links: DataFrame, buckets: int) -> DataFrame:
     def search(graphs: pd.DataFrame) -> pd.DataFrame:
-        steps = graphs.dropna(subset="sender")
-        senders = steps[["item_color", "sender"]].set_axis(_PLACE, axis=1)
-        origins = graphs.loc[graphs.sender.isna(), _PLACE]
-        frontier, levels = origins.assign(origin_store=origins.store_code), []
-        while not levels or len(frontier):
-            levels.append(frontier.assign(hops=len(levels)))
-            steps = steps[steps.merge(frontier, "left", _PLACE).origin_store.isna().to_numpy()]
-            arrivals = steps.merge(frontier.rename(columns={"store_code": "sender"}))
-            nearest = arrivals.sort_values("origin_store").drop_duplicates(_PLACE)
-            frontier = nearest.drop(columns="sender")
-        places = pd.concat([*levels, senders, graphs[_PLACE]]).drop_duplicates(_PLACE)
-        return places.astype({"hops": "Int32"})
-
-    return links.groupBy(F.pmod(F.xxhash64("item_color"), buckets)).applyInPandas(search, _RESULT)
+        is_step = graphs.sender.notna().to_numpy()
+        senders = graphs.loc[is_step, ["item_color", "sender"]].set_axis(_PLACE, axis=1)
+        ends = pd.concat([graphs[_PLACE], senders])
+        # Places are numbered in sorted order, so the smallest origin has the smallest number.
+        numbers = ends.groupby(_PLACE).ngroup().to_numpy()
+        places = ends.iloc[np.unique(numbers, return_index=True)[1]]
+        own, source = np.split(numbers, [len(graphs)])
+        target, starts = own[is_step], own[~is_step]
+
+        hops, origin = np.full(len(places), -1), np.full(len(places), len(places) - 1)
+        hops[starts], origin[starts] = 0, starts
+        while (onward := (hops[source] >= 0) & (hops[target] < 0)).any():
+            np.minimum.at(origin, target[onward], origin[source[onward]])
+            hops[target[onward]] = hops[source[onward]] + 1
+        return places.assign(hops=hops, origin_store=places.store_code.to_numpy()[origin])
+
+    found = links.groupBy(F.pmod(F.xxhash64("item_color"), buckets)).applyInPandas(search, _RESULT)
+    return assign(found, hops="nullif(hops, -1)", origin_store="IF(hops < 0, NULL, origin_store)")
 
 
 def _search_by_joins(links: DataFrame) -> DataFrame:
@@ -80,7 +85,7 @@ def transfer_hops(
     links = materialize(_links(receipts, movements))
     large = materialize(links.groupBy("item_color").count().where(F.col("count") > links_per_task))
     cores = links.sparkSession.sparkContext.defaultParallelism
-    buckets = max(links.count() // links_per_task, cores)
+    buckets = max(links.count() // links_per_task, 3 * cores)
     hops = _search_in_tasks(lookup(links, large, ["item_color"], "left_anti"), buckets)
     if large.isEmpty():
         return hops

@@ -18,6 +18,7 @@ from costbook.errors import CostingError
 from costbook.jobs import Books, Stage
 from costbook.queries.catalog import all_queries
 from costbook.session import get_session
+from costbook.sources.store import TableStore
 
 _STAGES = {stage.name.lower(): stage for stage in Stage}
 
@@ -104,10 +105,19 @@ def _list(args: argparse.Namespace) -> None:
         print(f"{name:30} {inspect.getdoc(query)}")
 
 
+def _superseded(args: argparse.Namespace) -> None:
+    """List the folders of replaced revisions, which may be archived while no job runs."""
+    for folder in TableStore(get_session(), args.books).superseded():
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("costbook", description="Month-end inventory costing.")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help=_list.__doc__).set_defaults(command=_list)
+    superseded = commands.add_parser("superseded", help=_superseded.__doc__)
+    superseded.add_argument("--books", required=True, help="folder of the books or of a stream")
+    superseded.set_defaults(command=_superseded)
 
     def add(name: str, command: Command) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)

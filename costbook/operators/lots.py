@@ -150,13 +150,14 @@ def allocate_lot_charges(receipts: DataFrame, register: DataFrame, period: date)
 def lot_progress(register: DataFrame, lot_receipts: DataFrame, period: date) -> DataFrame:
     """The register after one period's lot receipts, with `is_received` on the lots they touch.
 
-    Those lots get `ttl_stock_*` (before the period) and `allocated_*` (in it), and the period's
-    entry in `lot_receipts`. Settling a charge that was never billed leaves its allocation unknown.
-    Other lots stay as they are.
+    Those lots get `ttl_stock_*` (before the period) and `allocated_*` (in it); other lots keep
+    theirs. Settling a charge that was never billed leaves its allocation unknown. In all lots'
+    `lot_receipts`, the new entries take the place of any that the period had.
     """
     entries = lot_receipts.select("lot_no", F.struct(*LOT_RECEIPT).alias("_entry"))
     others = F.filter("lot_receipts", lambda entry: ~entry["ap_date"].eqNullSafe(period))
-    updates = {"lot_receipts": F.coalesce(F.concat(others, F.array("_entry")), F.array("_entry"))}
+    extended = F.coalesce(F.concat(others, F.array("_entry")), F.array("_entry"))
+    updates = {}
     for measure in MEASURES:
         updates[f"ttl_stock_{measure}"] = absorbed_before(f"ttl_{measure}", period)
         updates[f"allocated_{measure}"] = F.expr(f"coalesce(_entry.ttl_{measure}, 0)")
@@ -171,6 +172,7 @@ def lot_progress(register: DataFrame, lot_receipts: DataFrame, period: date) ->
         column: F.when(received, value).otherwise(F.col(column) if column in present else None)
         for column, value in updates.items()
     }
+    merged["lot_receipts"] = F.when(received, extended).otherwise(others)
     joined = register.join(entries, "lot_no", "left")
     return assign(joined, **merged, is_received=received).drop("_entry")
 

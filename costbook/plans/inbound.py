@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costbook.config import NON_STOCK_PATTERNS, CostingConfig
+from costbook.config import CostingConfig
 from costbook.errors import InputError
 from costbook.functions.columns import named, union_all
 from costbook.functions.dates import booked_to, period_range
@@ -18,18 +17,12 @@ from costbook.functions.money import money
 from costbook.operators import inbound, lots, periods
 from costbook.operators.documents import RECEIPTS
 from costbook.operators.ledger import as_ledger, post_receipt_adjustments
-from costbook.operators.screening import kept_lines, month_lines
+from costbook.operators.screening import month_lines
 from costbook.session import in_parallel
 from costbook.sources.inputs import Tables
 from costbook.sources.scratch import materialize
 
 
-def all_receipts(tables: Tables, patterns: Sequence[str] = NON_STOCK_PATTERNS) -> DataFrame:
-    """The screened receipt lines of all periods, each with its currency and lot."""
-    kept = kept_lines(RECEIPTS, tables, patterns)
-    return inbound.prepare_receipts(kept, tables["item_master"], tables["lot_links"])
-
-
 def month_receipts(tables: Tables, config: CostingConfig) -> DataFrame:
     """The month's screened receipt lines, each with its lot."""
     return lots.link_receipts_to_lots(month_lines(RECEIPTS, tables, config), tables["lot_links"])
@@ -105,17 +98,14 @@ def _absorb_month(tables: Tables, config: CostingConfig) -> dict[str, DataFrame]
         lambda: materialize(month_receipts(tables, config).select("lot_no", "qty", "unit_price")),
         lambda: materialize(month_invoices(tables, period)),
     )
-    register, links = in_parallel(
+    register = lots.register_lots(tables["import_lots"], invoices, period)
+    absorbed = lots.allocate_lot_charges(receipts, register, period)
+    updated, links = in_parallel(
         spark,
-        lambda: materialize(lots.register_lots(tables["import_lots"], invoices, period)),
+        lambda: materialize(lots.lot_progress(register, absorbed, period)),
         lambda: materialize(lots.mark_received_links(tables["lot_links"], receipts, period)),
     )
-    absorbed = lots.allocate_lot_charges(receipts, register, period)
-    return {
-        "import_invoices": invoices,
-        "lot_links": links,
-        "import_lots": materialize(lots.lot_progress(register, absorbed, period)),
-    }
+    return {"import_invoices": invoices, "lot_links": links, "import_lots": updated}
 
 
 def lot_charges_over_months(tables: Tables, config: CostingConfig, last: date) -> DataFrame:

@@ -36,7 +36,9 @@ def link_invoices_to_lots(
 
 def prepare_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The screened receipt lines of all periods, each with its vendor's currency and its lot."""
-    return plans.all_receipts(read_tables(spark, data_dir)).select(
+    tables = read_tables(spark, data_dir)
+    kept = kept_lines(RECEIPTS, tables)
+    return inbound.prepare_receipts(kept, tables["item_master"], tables["lot_links"]).select(
         "ap_date", "doc_date", "location_code", "item_code", "color_code",
         "qty", "unit_price", "currency", "asn_invoice_no", "lot_no",
     )

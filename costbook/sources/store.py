@@ -51,6 +51,10 @@ class Table:
         return reduce(and_, tests, F.lit(True))
 
 
+def _revision_folder(table: Table, revision: int) -> str:
+    return f"{table.name}/{_REVISION_PREFIX}{revision}"
+
+
 def _slice(values: Iterable[object]) -> Slice:
     return tuple(None if value is None else str(value) for value in values)
 
@@ -90,12 +94,26 @@ class TableStore:
     def slices(self, table: Table) -> dict[Slice, int]:
         """The slices written so far and not replaced since, each with its revision."""
         current: dict[Slice, int] = {}
-        for revision in self._revisions(table):
+        for revision in reversed(self._revisions(table)):
             for values in self._replaced_by(table, revision):
-                current = {old: at for old, at in current.items() if not _covers(values, old)}
-                current[values] = revision
+                if not any(_covers(later, values) for later in current):
+                    current[values] = revision
+            if () in current:
+                break
         return current
 
+    def superseded(self) -> list[str]:
+        """The folders of all committed revisions that no read needs any more, for archiving."""
+        folders = []
+        for table in (Table(name, {}) for name in sorted(self._folder.names(""))):
+            needed = set(self.slices(table).values())
+            folders += [
+                f"{self._folder.location}/{_revision_folder(table, revision)}"
+                for revision in self._revisions(table)
+                if revision not in needed and self._replaced_by(table, revision)
+            ]
+        return folders
+
     def holds(self, table: Table, *values: object) -> bool:
         """Whether all of a slice has been written, even if with no rows."""
         return any(_covers(stored, _slice(values)) for stored in self.slices(table))
@@ -110,11 +128,11 @@ class TableStore:
         }
         if not current:
             return self.spark.createDataFrame([], ddl(table.columns)).limit(0)
-        base, revisions = f"{self._folder.location}/{table.name}", sorted(set(current.values()))
+        root, revisions = self._folder.location, sorted(set(current.values()))
         rows = (
             self.spark.read.schema(ddl({**table.columns, "revision": "int"}))
-            .option("basePath", base)
-            .parquet(*(f"{base}/{_REVISION_PREFIX}{revision}" for revision in revisions))
+            .option("basePath", f"{root}/{table.name}")
+            .parquet(*(f"{root}/{_revision_folder(table, revision)}" for revision in revisions))
         )
         written = [(at, old) for at in revisions for old in self._replaced_by(table, at)]
         for stored, revision in current.items():
@@ -138,7 +156,7 @@ class TableStore:
         )
 
     def _replaced_by(self, table: Table, revision: int) -> list[Slice]:
-        path = f"{table.name}/{_REVISION_PREFIX}{revision}/{_COMMIT_FILE}"
+        path = f"{_revision_folder(table, revision)}/{_COMMIT_FILE}"
         if path not in self._commits:
             text = self._folder.read_text(path)
             if text is None:
@@ -149,14 +167,14 @@ class TableStore:
     def _reserve(self, table: Table) -> int:
         with self._numbering:
             revision = max(self._revisions(table), default=0) + 1
-            self._folder.create(f"{table.name}/{_REVISION_PREFIX}{revision}")
+            self._folder.create(_revision_folder(table, revision))
         return revision
 
     def _write(self, table: Table, rows: DataFrame, values: Slice) -> int:
         revision = self._reserve(table)
         fixed = dict(zip(table.partitions, values))
         path = "/".join(
-            [self._folder.location, table.name, f"{_REVISION_PREFIX}{revision}"]
+            [self._folder.location, _revision_folder(table, revision)]
             + [f"{column}={value}" for column, value in fixed.items()]
         )
         content = rows.selectExpr(*(column for column in table.columns if column not in fixed))
@@ -164,6 +182,6 @@ class TableStore:
         return revision
 
     def _commit(self, table: Table, revision: int, slices: list[Slice]) -> None:
-        path = f"{table.name}/{_REVISION_PREFIX}{revision}/{_COMMIT_FILE}"
+        path = f"{_revision_folder(table, revision)}/{_COMMIT_FILE}"
         self._folder.publish_text(path, json.dumps(slices))
         self._commits[path] = slices

@@ -1,5 +1,7 @@
 """Replacing slices of stored tables, and scratch tables."""
 
+import random
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -78,6 +80,35 @@ def test_an_overlay_takes_unwritten_slices_from_the_fallback(spark, tmp_path):
     assert values(store.overlay(TABLE, facts(spark, FIRST))) == [*FIRST[:2], (NOV, "in", 9)]
 
 
+def test_superseded_revisions_can_be_archived_without_changing_the_table(spark, store, tmp_path):
+    store.replace(TABLE, facts(spark, [(NOV, "in", 8)]), NOV, "in")
+    store.clear(TABLE, NOV)
+    store.replace(TABLE, facts(spark, [(NOV, "in", 9)]), NOV, "in")
+    assert store.superseded() == [f"{tmp_path}/my books/facts/revision=2"]
+    without = shutil.ignore_patterns("revision=2")
+    rest = shutil.copytree(tmp_path / "my books", tmp_path / "rest", ignore=without)
+    assert values(TableStore(spark, rest).read(TABLE)) == [*FIRST[:2], (NOV, "in", 9)]
+
+
+def test_random_writes_agree_with_a_plain_list(spark, tmp_path):
+    rng = random.Random(1)
+    store, expected = TableStore(spark, tmp_path), []
+    cells = [(period, side) for period in (OCT, NOV, DEC) for side in ("in", "out")]
+    for step in range(25):
+        slices = {cell[: rng.choice([1, 2, 2])] for cell in rng.sample(cells, rng.choice([1, 2]))}
+        slices = {()} if step % 10 == 3 else slices
+        inside = [cell for cell in cells if any(cell[: len(part)] == part for part in slices)]
+        rows = [(*cell, step) for cell in inside if rng.random() < 0.7]
+        if len(slices) > 1:
+            store.replace_many(TABLE, facts(spark, rows), slices)
+        elif rows:
+            store.replace(TABLE, facts(spark, rows), *slices.pop())
+        else:
+            store.clear(TABLE, *slices.pop())
+        expected = sorted([row for row in expected if row[:2] not in inside] + rows)
+        assert values(store.read(TABLE)) == expected
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     rows = materialize(facts(spark, FIRST))
     assert values(rows) == FIRST
