@@ -22,6 +22,10 @@ SPECIAL_OUTPUT = "SPECIAL OUTPUTS"
 DISCREPANCY = "INVENTORY DISCREPANC"
 SPECIAL_SIGNS = {SPECIAL_INPUT: 1, SPECIAL_OUTPUT: -1, DISCREPANCY: 1}
 
+# Conditions that find these postings in the ledger.
+IS_SALE = "source = 'sale'"
+IS_TRANSFER = "(source = 'transfer_in' OR source = 'transfer_out')"
+
 POSTING_KEY = ("ap_date", "posting_type", "warehouse_code", "item_code", "color_code")
 
 
@@ -120,7 +124,7 @@ def post_transfers(movements: DataFrame, warehouses: DataFrame, local_currency:
     return _as_decrease(
         groups,
         local_currency,
-        "concat('transfer_', leg)",
+        "IF(leg = 'in', 'transfer_in', 'transfer_out')",
         "leg", "blank_type", "warehouse_code", "item_code", "color_code",
         "profit_center", "credit_note", "transfer_stock_type",
     )

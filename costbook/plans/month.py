@@ -153,17 +153,23 @@ class TrialMonth(CostedMonth):
         return TrialMonth(self._landed, self._others, self.tables, config)
 
 
-def cost_month(tables: Tables, config: CostingConfig, *details: str) -> TrialMonth:
+def cost_month(
+    tables: Tables, config: CostingConfig, *details: str, decreases: str = "true"
+) -> TrialMonth:
     """Post a month's documents to scratch tables, receipts side by side with everything else.
 
     The ledger has the columns that pricing needs plus those named in `details`. That matters most
     for the text columns: without them, sales are condensed by hashing instead of sorting.
+
+    Decrease rows set no cost, so a report on some of them can name those in the condition
+    `decreases`; the documents behind the others are then not even read.
     """
     config = periods.with_local_currency(config, tables)
 
     def post_others() -> DataFrame:
         postings = outbound_postings(tables, config).union(stock_postings(tables, config))
-        return materialize(pooled(postings, tables).selectExpr(*dict.fromkeys(_FIGURES + details)))
+        needed = postings.where(f"{valuation.SETS_COST} OR {decreases}")
+        return materialize(pooled(needed, tables).selectExpr(*dict.fromkeys(_FIGURES + details)))
 
     landed, others = in_parallel(
         tables["warehouse_master"].sparkSession,

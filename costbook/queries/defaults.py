@@ -24,9 +24,14 @@ def open_books(spark: SparkSession, data_dir: str, books_dir: str | None) -> Boo
 
 
 def costed_month(
-    spark: SparkSession, data_dir: str, config: CostingConfig, books_dir: str | None, *details: str
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig,
+    books_dir: str | None,
+    *details: str,
+    decreases: str = "true",
 ) -> CostedMonth:
     """The month as stored in the books in `books_dir`, or else as `cost_month` gives it."""
     if books_dir is None:
-        return cost_month(read_tables(spark, data_dir), config, *details)
+        return cost_month(read_tables(spark, data_dir), config, *details, decreases=decreases)
     return Books.at(spark, data_dir, books_dir).costed_month(config)

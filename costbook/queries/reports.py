@@ -12,6 +12,7 @@ from costbook.functions.dates import add_months
 from costbook.operators import valuation
 from costbook.operators.documents import MOVEMENTS, RECEIPTS
 from costbook.operators.ledger import attach_store_attributes, opening_stock
+from costbook.operators.outbound import IS_SALE, IS_TRANSFER
 from costbook.operators.screening import kept_lines
 from costbook.operators.stock_card import stock_changes
 from costbook.plans.month import all_postings, cost_month
@@ -110,7 +111,7 @@ def gross_margin(
 ) -> DataFrame:
     """Net sales, cost of goods sold and margin per profit centre, store type and brand."""
     details = ("source", "profit_center", "sales_net_amt", "sales_retail_amt")
-    month = costed_month(spark, data_dir, config, books_dir, *details)
+    month = costed_month(spark, data_dir, config, books_dir, *details, decreases=IS_SALE)
     return margin.gross_margin(month.described(month.costed, "brand"))
 
 
@@ -121,7 +122,8 @@ def lowest_margin_skus(
     books_dir: str | None = None,
 ) -> DataFrame:
     """The ten SKUs that earned each store the least over cost."""
-    month = costed_month(spark, data_dir, config, books_dir, "source", "sales_net_amt")
+    details = ("source", "sales_net_amt")
+    month = costed_month(spark, data_dir, config, books_dir, *details, decreases=IS_SALE)
     return margin.lowest_margin_skus(month.costed)
 
 
@@ -191,7 +193,7 @@ def transfer_imbalance(
     books_dir: str | None = None,
 ) -> DataFrame:
     """Per SKU, the stock and value that the month's transfers create or lose."""
-    month = costed_month(spark, data_dir, config, books_dir, "source")
+    month = costed_month(spark, data_dir, config, books_dir, "source", decreases=IS_TRANSFER)
     return transfers.transfer_imbalance(month.costed)
 
 

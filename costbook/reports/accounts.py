@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from costbook.functions.columns import named
 from costbook.functions.money import WIDE_MONEY, divided, money, total, wide_total
+from costbook.operators.outbound import IS_SALE
 from costbook.operators.valuation import close_pool_inventory
 
 INVENTORY_ACCOUNT = "inventory"
@@ -50,7 +51,7 @@ def net_realisable_value(costed: DataFrame) -> DataFrame:
 
     Stock must be shown at the lower of cost and that value, whatever the season rules say.
     """
-    sold = total("-qty", "source = 'sale'")
+    sold = total("-qty", IS_SALE)
     pools = close_pool_inventory(
         costed, units_sold=sold, selling_price=divided(wide_total("sales_net_amt"), sold)
     )

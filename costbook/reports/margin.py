@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from costbook.functions.columns import assign, named
 from costbook.functions.money import money, money_total, ratio, total, wide_total
 from costbook.operators.ledger import INVENTORY_ADJUSTMENT
-from costbook.operators.outbound import DISCREPANCY, SPECIAL_OUTPUT
+from costbook.operators.outbound import DISCREPANCY, IS_SALE, SPECIAL_OUTPUT
 
 # The posting types that make up shrinkage, by the column that reports each.
 _SHRINKAGE_TYPES = {
@@ -21,7 +21,7 @@ _SHRINKAGE_TYPES = {
 def gross_margin(costed: DataFrame) -> DataFrame:
     """Net sales, cost of goods sold and margin per profit centre, store type and brand."""
     totals = (
-        costed.where("source = 'sale'")
+        costed.where(IS_SALE)
         .groupBy("profit_center", "store_type", "brand")
         .agg(
             *named(
@@ -43,7 +43,7 @@ def lowest_margin_skus(costed: DataFrame, per_store: int = 10) -> DataFrame:
     Spark applies the rank limit before the shuffle too, so no task sees a whole store.
     """
     sold = (
-        costed.where("source = 'sale' AND amount_lc IS NOT NULL")
+        costed.where(f"{IS_SALE} AND amount_lc IS NOT NULL")
         .groupBy("store_code", "item_color")
         .agg(
             *named(

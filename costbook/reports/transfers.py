@@ -8,6 +8,7 @@ from costbook.functions.codes import SKU, store_of
 from costbook.functions.columns import assign, named
 from costbook.functions.money import money_total, total
 from costbook.operators.keyed import lookup
+from costbook.operators.outbound import IS_TRANSFER
 
 # The class of a transfer by the store types at its ends; the first that applies counts.
 _TRANSFER_CLASS = """
@@ -45,7 +46,7 @@ def transfer_imbalance(costed: DataFrame) -> DataFrame:
     """SKUs whose transfers create or lose stock or value, through foreign ends or mixed pools."""
     arriving, leaving = "source = 'transfer_in'", "source = 'transfer_out'"
     return (
-        costed.where(f"({arriving} OR {leaving}) AND item_color IS NOT NULL")
+        costed.where(f"{IS_TRANSFER} AND item_color IS NOT NULL")
         .groupBy("item_color")
         .agg(
             *named(
