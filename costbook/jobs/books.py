@@ -17,7 +17,7 @@ from costbook.functions.columns import assign, pad_columns, union_all
 from costbook.functions.dates import add_months, booked_to, timestamp
 from costbook.jobs import outputs
 from costbook.operators import periods
-from costbook.operators.documents import DOCUMENT_TABLES, DocumentTable, with_area
+from costbook.operators.documents import DOCUMENT_TABLES, UNPOSTED, DocumentTable, with_area
 from costbook.operators.keyed import lookup, upsert
 from costbook.operators.periods import SETTING_KEY, Stage
 from costbook.operators.validation import KEYS, ambiguous_keys
@@ -110,7 +110,10 @@ class Books:
 
     def started_months(self) -> list[date]:
         """The months for which a stage has stored postings, in order."""
-        months = {values[0] for values in self.store.slices(outputs.LEDGER) if values}
+        return self._months_of(outputs.LEDGER)
+
+    def _months_of(self, table: Table) -> list[date]:
+        months = {values[0] for values in self.store.slices(table) if values}
         return sorted(map(date.fromisoformat, months))
 
     def rules(self) -> DataFrame:
@@ -124,17 +127,17 @@ class Books:
     def documents_with_status(self, table: DocumentTable) -> DataFrame:
         """`documents`, with `allocated_flg` 1 on each line equal to one that a stage posted."""
         lines = self.documents(table)
-        posted_periods = {values[0] for values in self.store.slices(outputs.POSTED[table])}
-        if not posted_periods:
+        months = self._months_of(outputs.POSTED[table])
+        if not months:
             return lines
         content = [name for name in lines.columns if name not in _CHANGED_BY_POSTING]
         posted = self.store.read(outputs.POSTED[table]).select(*content).distinct()
-        in_posted_period = F.col("ap_date").isin(*map(date.fromisoformat, posted_periods))
+        in_doubt = F.col("ap_date").isin(*months) & F.expr(UNPOSTED)
         matched = lookup(
-            lines.where(in_posted_period), assign(posted, _posted="1"), content, nulls_match=True
+            lines.where(in_doubt), assign(posted, _posted="1"), content, nulls_match=True
         )
         flagged = assign(matched, allocated_flg="coalesce(_posted, allocated_flg)").drop("_posted")
-        return flagged.unionByName(lines.where(~in_posted_period.eqNullSafe(True)))
+        return flagged.unionByName(lines.where(~in_doubt.eqNullSafe(True)))
 
     def replace_documents(
         self, table: DocumentTable, lines: DataFrame, only: Iterable[date | None] | None = None
