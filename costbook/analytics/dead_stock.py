@@ -8,10 +8,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costbook.analytics.linear import fitted_predictor
 from costbook.functions.codes import SKU, store_of
 from costbook.functions.columns import assign, named, union_all
 from costbook.functions.dates import add_months, month_of, timestamp
@@ -31,6 +31,7 @@ FEATURES = (
     "sku_recent", "sku_earlier", "sku_places",
     "store_recent", "store_places",
 )
+_LOG_FEATURES = {f"log_{name}": f"log1p({name})" for name in FEATURES}
 
 
 def _history(sales: DataFrame, balances: DataFrame, month: date) -> DataFrame:
@@ -70,20 +71,17 @@ def _positions(history: DataFrame, back: int) -> DataFrame:
         *named(store_recent="sum(recent)", store_places=places)
     )
     stocked = lookup(pairs.where("stock_qty > 0"), skus, ["item_color"])
-    return lookup(stocked, stores, ["store_code"])
+    return assign(lookup(stocked, stores, ["store_code"]), **_LOG_FEATURES)
 
 
 def _learn(positions: DataFrame) -> Column:
-    """The probability of not selling, as an expression over FEATURES."""
-    logs = assign(positions, label="IF(later = 0, 1d, 0d)", **{f: f"log1p({f})" for f in FEATURES})
-    examples = materialize(logs.select("label", *FEATURES))
+    """The probability of not selling, as an expression over the columns of `_positions`."""
+    examples = materialize(positions.selectExpr("IF(later = 0, 1d, 0d) AS label", *_LOG_FEATURES))
     if examples.select("label").distinct().count() < 2:
         # Nothing to learn from: take sales to be Poisson, at the mean of own and typical rate.
         return F.expr("exp(-(recent + sku_recent / sku_places) / 2)")
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
-    model = LogisticRegression(regParam=REGULARIZATION, tol=TOLERANCE).fit(vectors)
-    terms = (F.log1p(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    regression = LogisticRegression(regParam=REGULARIZATION, tol=TOLERANCE)
+    return 1 / (1 + F.exp(-fitted_predictor(regression, examples, list(_LOG_FEATURES))))
 
 
 def predict_dead_stock(sales: DataFrame, balances: DataFrame, month: date) -> DataFrame:

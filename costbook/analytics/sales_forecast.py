@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costbook.analytics.linear import fitted_predictor
 from costbook.functions.codes import SKU
 from costbook.functions.columns import assign, named
 from costbook.functions.dates import add_months, month_of, timestamp
@@ -81,15 +81,14 @@ def _learn(history: DataFrame) -> Column:
     examples = materialize(earlier.select("last_units", "baseline", *FEATURES))
     if examples.where("last_units > 0").count() < MIN_TRAINING_SKUS:
         return F.lit(0.0)
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
-    model = GeneralizedLinearRegression(
+    regression = GeneralizedLinearRegression(
         family="poisson",
         labelCol="last_units",
         offsetCol="baseline",
         regParam=REGULARIZATION,
         tol=TOLERANCE,
-    ).fit(vectors)
-    return sum(F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
+    )
+    return fitted_predictor(regression, examples, FEATURES)
 
 
 def forecast_sku_sales(sales: DataFrame, items: DataFrame, month: date) -> DataFrame:

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from costbook.cli import main
@@ -15,6 +17,11 @@ def test_every_query_is_listed_with_one_line_on_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_documentation_names_every_query():
+    index = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in index] == []
+
+
 def test_a_malformed_period_is_refused():
     with pytest.raises(SystemExit):
         main(["run", "--data", "in", "--books", "out", "--period", "November"])
