@@ -43,6 +43,13 @@ def _books(args: argparse.Namespace) -> Books:
     return Books.at(get_session(), args.data, args.books)
 
 
+def _books_to_change(args: argparse.Namespace) -> Books:
+    books = _books(args)
+    if not args.even_if_closed and books.is_closed(_config(args).period):
+        raise CostingError(f"{args.period} is closed; pass --even-if-closed to change it")
+    return books
+
+
 def _load(args: argparse.Namespace) -> DataFrame:
     """Copy the documents, or one period of them, into the books and show control totals."""
     return jobs.load_documents(_books(args), args.period)
@@ -55,7 +62,7 @@ def _open(args: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     """Cost a month, or some of its stages, replacing what is stored for it."""
-    jobs.run_stages(_books(args), _config(args), *(_STAGES[name] for name in args.stages))
+    jobs.run_stages(_books_to_change(args), _config(args), *map(_STAGES.get, args.stages))
 
 
 def _resume(args: argparse.Namespace) -> None:
@@ -65,17 +72,18 @@ def _resume(args: argparse.Namespace) -> None:
 
 def _reset(args: argparse.Namespace) -> None:
     """Undo stages of a month and rebook the documents dated in it."""
-    jobs.reset_stages(_books(args), _config(args).period, *(_STAGES[name] for name in args.stages))
+    jobs.reset_stages(_books_to_change(args), _config(args).period, *map(_STAGES.get, args.stages))
 
 
 def _rerun(args: argparse.Namespace) -> None:
     """Undo all stages of a month and cost it again."""
-    jobs.rerun_month(_books(args), _config(args))
+    jobs.rerun_month(_books_to_change(args), _config(args))
 
 
 def _restate(args: argparse.Namespace) -> DataFrame:
     """Correct a month's exchange rate, cost again from there and show what changed."""
-    return jobs.restate_exchange_rate(_books(args), _config(args), args.from_currency, args.rate)
+    books = _books_to_change(args)
+    return jobs.restate_exchange_rate(books, _config(args), args.from_currency, args.rate)
 
 
 def _close(args: argparse.Namespace) -> None:
@@ -134,6 +142,8 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
         if command in (_resume, _query):
             sub.add_argument("--through", type=month, help="last month of a range")
+        if command in (_run, _reset, _rerun, _restate):
+            sub.add_argument("--even-if-closed", action="store_true")
         if command in (_run, _reset):
             sub.add_argument("--stages", nargs="+", choices=_STAGES, default=list(_STAGES))
         return sub

@@ -79,6 +79,11 @@ class Books:
         updated = periods.update_calendar(self.settings(), *months, origin="recorded", **values)
         self.store.replace(outputs.SETTINGS, updated)
 
+    def is_closed(self, period: date) -> bool:
+        """Whether the calendar has the period closed."""
+        closed = periods.calendar(self.settings()).where("closed = 1")
+        return not closed.where(booked_to(period)).isEmpty()
+
     def finish_stage(self, period: date, stage: Stage) -> None:
         """Raise the flag that a stage lowered when it started. Two stages may finish at once."""
         flag = periods.stage_flags([stage], done=True)

@@ -41,3 +41,7 @@ def test_a_month_is_costed_reported_on_and_closed(spark, tmp_path, capsys):
     margin = spark.read.csv(str(tmp_path / "margin"), header=True, inferSchema=True)
     assert values(margin, "net_sales", "cost_of_sales") == [(3250, 4 * 70 + 5 * 255)]
     assert main(["close", *month]) == 0
+    assert main(["rerun", *month]) == 1
+    assert "is closed" in capsys.readouterr().err
+    assert main(["reset", *month, "--stages", "valuation", "--even-if-closed"]) == 0
+    assert main(report) == 1
