@@ -2,7 +2,8 @@
 
 The starting point is the SKU's sale lines of last month, which bulk orders distort less than its
 units. A Poisson regression learns how to correct that for where the SKU stands in its life, by
-predicting last month from the two months before it.
+predicting last month from the two months before it. The SKU's usual units per line then turn lines
+into units.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from costbook.analytics.linear import fitted_predictor
 from costbook.functions.codes import SKU
 from costbook.functions.columns import assign, named
 from costbook.functions.dates import add_months, month_of, timestamp
-from costbook.functions.money import total
 from costbook.operators.keyed import lookup
 from costbook.operators.ledger import attach_item_attributes
 from costbook.sources.scratch import materialize
@@ -29,6 +29,13 @@ TOLERANCE = 1e-3
 # With fewer SKUs to learn from, last month's lines are taken as they are.
 MIN_TRAINING_SKUS = 30
 
+# In training, a SKU counts as outgrowing the range by this factor at most. One runaway success
+# would otherwise decide the fit, or keep it from converging.
+MAX_SURPRISE = 20
+
+# A SKU's own units per line count as much as the range's once it has this many lines.
+CREDIBLE_LINES = 100
+
 
 def _history(sales: DataFrame, items: DataFrame, month: date) -> DataFrame:
     """Per SKU sold before the month: its units, style, season and `lines_<n>` n months back."""
@@ -40,7 +47,7 @@ def _history(sales: DataFrame, items: DataFrame, month: date) -> DataFrame:
         .agg(
             *named(
                 past_units="sum(quantity)",
-                last_units=total("quantity", months_back[1]),
+                past_lines="count(*)",
                 **{f"lines_{n}": f"count_if({then})" for n, then in months_back.items()},
             )
         )
@@ -49,6 +56,11 @@ def _history(sales: DataFrame, items: DataFrame, month: date) -> DataFrame:
     return assign(described, item_code="coalesce(item_code, item_color)")
 
 
+def _growth(history: DataFrame, back: int) -> Column:
+    """The whole range's lines some months back, over those of the month before."""
+    return history.selectExpr(f"(sum(lines_{back}) + 1) / (sum(lines_{back + 1}) + 1)").scalar()
+
+
 def _trend(of: str, damping: int) -> Column:
     """Growth beyond that of the whole range, from -1 to 1; `damping` lines pull it towards 0."""
     now, before = F.col(f"{of}.now"), F.col(f"{of}.before") * F.col("growth")
@@ -59,7 +71,7 @@ def _features(history: DataFrame, back: int) -> DataFrame:
     """FEATURES and the log `baseline` as they stood after the month that lies `back` months ago."""
     now, before = f"lines_{back}", f"lines_{back + 1}"
     summed = f"named_struct('now', sum({now}), 'before', sum({before}))"
-    growth = history.selectExpr(f"(sum({now}) + 1) / (sum({before}) + 1)").scalar()
+    growth = _growth(history, back)
     skus = assign(history, own=f"named_struct('now', {now}, 'before', {before})", growth=growth)
     for group, key in (("style", "item_code"), ("season", "fn_season")):
         sums = history.groupBy(key).agg(*named(**{group: summed}))
@@ -77,16 +89,14 @@ def _features(history: DataFrame, back: int) -> DataFrame:
 
 def _learn(history: DataFrame) -> Column:
     """The correction to the baseline, as an expression over FEATURES."""
-    earlier = _features(history, back=2).where("past_units > last_units")
-    examples = materialize(earlier.select("last_units", "baseline", *FEATURES))
-    if examples.where("last_units > 0").count() < MIN_TRAINING_SKUS:
+    earlier = _features(history, back=2).where("past_lines > lines_1")
+    relative = F.col("lines_1") / _growth(history, back=1)
+    label = F.least(relative, F.exp("baseline") * MAX_SURPRISE).alias("label")
+    examples = materialize(earlier.select(label, "baseline", *FEATURES))
+    if examples.where("label > 0").count() < MIN_TRAINING_SKUS:
         return F.lit(0.0)
     regression = GeneralizedLinearRegression(
-        family="poisson",
-        labelCol="last_units",
-        offsetCol="baseline",
-        regParam=REGULARIZATION,
-        tol=TOLERANCE,
+        family="poisson", offsetCol="baseline", regParam=REGULARIZATION, tol=TOLERANCE
     )
     return fitted_predictor(regression, examples, FEATURES)
 
@@ -94,7 +104,11 @@ def _learn(history: DataFrame) -> Column:
 def forecast_sku_sales(sales: DataFrame, items: DataFrame, month: date) -> DataFrame:
     """Per SKU sold before `month`: its `past_units` and its `forecast_share` of that month."""
     history = materialize(_history(sales, items, month))
-    expected = F.exp(F.col("baseline") + _learn(history)).alias("expected")
+    usual = history.selectExpr("sum(past_units) / sum(past_lines)").scalar()
+    per_line = (F.col("past_units") + usual * CREDIBLE_LINES) / (
+        F.col("past_lines") + CREDIBLE_LINES
+    )
+    expected = (F.exp(F.col("baseline") + _learn(history)) * per_line).alias("expected")
     skus = materialize(_features(history, back=1).select("item_color", "past_units", expected))
     share = F.col("expected") / skus.agg(F.sum("expected")).scalar()
     return skus.select("item_color", "past_units", share.alias("forecast_share"))

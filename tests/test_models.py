@@ -1,6 +1,7 @@
 """The learned models: accuracy on held-out data, and that none of it leaks into them."""
 
 import math
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from costbook.functions.dates import timestamp
 from costbook.queries import analytics
 from costbook.sources.inputs import read_tables
 from tests.support import JAN, database, frame, values
+from tests.worked_month import sale
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +65,20 @@ def test_the_sales_forecast_holds_up_in_the_month_it_never_saw(spark, data_dir,
     assert shares(blind).to_dict() == pytest.approx(forecast.to_dict())
 
 
+@pytest.mark.parametrize("outlier", [1, 10**12])
+def test_the_sales_forecast_copes_with_flat_sales_and_a_runaway_sku(spark, outlier):
+    lines = [
+        sale("S001", f"A{number}BK", 1, sales_date=datetime(2019, month, 5))
+        for number in range(60)
+        for month in (10, 11, 12)
+    ]
+    lines += [sale("S001", "A7BK", outlier, sales_date=datetime(2019, 12, 6))] * min(outlier, 5000)
+    sales, items = frame(spark, "store_sales", lines), frame(spark, "item_master", [])
+    shares = dict(values(forecast_sku_sales(sales, items, JAN), "item_color", "forecast_share"))
+    assert sum(shares.values()) == pytest.approx(1)
+    assert max(shares, key=shares.get) == "A7BK"
+
+
 def test_dead_stock_is_told_from_live_stock_in_the_month_it_never_saw(spark, data_dir, past):
     predicted = {row[:2]: row[3] for row in values(analytics.predict_dead_stock(spark, data_dir))}
     january = sold_in(data_dir, "2020-01")
