@@ -16,6 +16,10 @@ class Folder:
     def _path(self, relative: str):
         return self._path_class(f"{self.location}/{relative}")
 
+    def qualified(self) -> str:
+        """The location with its file system, as programs other than Spark need it."""
+        return self._files.makeQualified(self._path("")).toString()
+
     def create(self, relative: str = "") -> None:
         """Make a folder and any missing parents."""
         self._files.mkdirs(self._path(relative))
