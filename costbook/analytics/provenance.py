@@ -1,29 +1,23 @@
 """Tracing stock back along transfers to a store that received it from a supplier.
 
 Each SKU has a graph of its own, made of links: a step from a `sender` to a `store_code` or, without
-a sender, an origin. Nearly all of these graphs are tiny and are searched breadth-first inside a
-task, many at a time. Those too large for that get the same search as one pass of joins per hop.
+a sender, an origin. All of them are searched together by joins. Each pass extends the best known
+ways by one step, and halves every stretch of places with only one way in, so a long chain takes few
+passes.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from costbook.functions.codes import SKU, has_text, store_of
 from costbook.functions.columns import assign, named, union_all
 from costbook.operators.keyed import condense, lookup
+from costbook.session import in_parallel
 from costbook.sources.scratch import materialize
 
-LINKS_PER_TASK = 200_000
-
 _PLACE = ["item_color", "store_code"]
 _FROM_PLACE = {"item_color": "item_color", "sender": "store_code"}
-_RESULT = "item_color string, store_code string, hops int, origin_store string"
 
 
 def _links(receipts: DataFrame, movements: DataFrame) -> DataFrame:
@@ -35,58 +29,48 @@ def _links(receipts: DataFrame, movements: DataFrame) -> DataFrame:
     return lines.select(*named(item_color=SKU), *ends).distinct()
 
 
-def _search_in_tasks(links: DataFrame, buckets: int) -> DataFrame:
-    def search(graphs: pd.DataFrame) -> pd.DataFrame:
-        is_step = graphs.sender.notna().to_numpy()
-        senders = graphs.loc[is_step, ["item_color", "sender"]].set_axis(_PLACE, axis=1)
-        ends = pd.concat([graphs[_PLACE], senders])
-        # Places are numbered in sorted order, so the smallest origin has the smallest number.
-        numbers = ends.groupby(_PLACE).ngroup().to_numpy()
-        places = ends.iloc[np.unique(numbers, return_index=True)[1]]
-        own, source = np.split(numbers, [len(graphs)])
-        target, starts = own[is_step], own[~is_step]
-
-        hops, origin = np.full(len(places), -1), np.full(len(places), len(places) - 1)
-        hops[starts], origin[starts] = 0, starts
-        while (onward := (hops[source] >= 0) & (hops[target] < 0)).any():
-            np.minimum.at(origin, target[onward], origin[source[onward]])
-            hops[target[onward]] = hops[source[onward]] + 1
-        return places.assign(hops=hops, origin_store=places.store_code.to_numpy()[origin])
-
-    found = links.groupBy(F.pmod(F.xxhash64("item_color"), buckets)).applyInPandas(search, _RESULT)
-    return assign(found, hops="nullif(hops, -1)", origin_store="IF(hops < 0, NULL, origin_store)")
-
-
-def _search_by_joins(links: DataFrame) -> DataFrame:
-    """Each pass drops the steps into places already reached, so the work shrinks as it goes."""
-    steps = links.where("sender IS NOT NULL")
-    origins = links.where("sender IS NULL").select(*_PLACE)
-    frontier = assign(origins, hops="0", origin_store="store_code")
-    places = [steps.selectExpr("item_color", "explode(array(sender, store_code)) AS store_code")]
-    for hops in count(1):
-        places.append(frontier)
-        if frontier.isEmpty():
-            break
-        steps = materialize(lookup(steps, frontier.select(*_PLACE), _PLACE, "left_anti"))
-        onward = lookup(steps, frontier, _FROM_PLACE, "inner")
-        frontier = materialize(
-            condense(onward, _PLACE, hops=F.lit(hops), origin_store="min(origin_store)")
-        )
-    return condense(union_all(places), _PLACE, hops="max(hops)", origin_store="max(origin_store)")
-
-
-def transfer_hops(
-    receipts: DataFrame, movements: DataFrame, links_per_task: int = LINKS_PER_TASK
-) -> DataFrame:
+def _shortened(links: DataFrame) -> DataFrame:
+    """Let each step out of a place whose only link is one step start where that step starts."""
+    ways_in = condense(links, _PLACE, links="count(*)", earlier="max(sender)", before="max(length)")
+    passed = ways_in.where("links = 1 AND earlier IS NOT NULL").drop("links")
+    return lookup(links, passed, _FROM_PLACE).selectExpr(
+        *_PLACE,
+        "coalesce(earlier, sender) AS sender",
+        "try_add(length, coalesce(before, 0)) AS length"
+    )
+
+
+def _offered(places: DataFrame, links: DataFrame) -> DataFrame:
+    """The best known `way` to each place after one more step, and whether it has `improved`."""
+    offers = lookup(links, places, _FROM_PLACE, "inner").selectExpr(
+        *_PLACE, "struct(way.hops + length AS hops, way.origin_store) AS offer"
+    )
+    best = "least(min(way), min(offer))"
+    return condense(
+        union_all([places, offers]), _PLACE, way=best, improved=f"NOT {best} <=> min(way)"
+    )
+
+
+def _next_pass(places: DataFrame, links: DataFrame) -> list[DataFrame]:
+    return in_parallel(
+        links.sparkSession,
+        lambda: materialize(_offered(places, links)),
+        lambda: materialize(_shortened(links)),
+    )
+
+
+def transfer_hops(receipts: DataFrame, movements: DataFrame) -> DataFrame:
     """Per SKU and store: the fewest transfers from an origin, and the smallest origin that near.
 
     Both are null where no origin leads.
     """
-    links = materialize(_links(receipts, movements))
-    large = materialize(links.groupBy("item_color").count().where(F.col("count") > links_per_task))
-    cores = links.sparkSession.sparkContext.defaultParallelism
-    buckets = max(links.count() // links_per_task, 3 * cores)
-    hops = _search_in_tasks(lookup(links, large, ["item_color"], "left_anti"), buckets)
-    if large.isEmpty():
-        return hops
-    return hops.union(_search_by_joins(lookup(links, large, ["item_color"], "left_semi")))
+    given = links = materialize(assign(_links(receipts, movements), length="1"))
+    places = given.where("sender IS NULL").selectExpr(
+        *_PLACE, "struct(0 AS hops, store_code AS origin_store) AS way", "true AS improved"
+    )
+    while not places.where("improved").isEmpty():
+        places, links = _next_pass(places, links)
+    ends = given.selectExpr(
+        "item_color", "explode(array_compact(array(sender, store_code))) AS store_code"
+    )
+    return ends.distinct().join(places, _PLACE, "left").select(*_PLACE, "way.*")

@@ -42,15 +42,13 @@ def test_lot_groups_follow_long_chains_and_crowded_documents(spark):
     assert values(linked_lot_groups(frame(spark, "lot_links", links))) == expected
 
 
-@pytest.mark.parametrize("links_per_task", [100, 3], ids=["in a task", "by joins"])
-def test_hops_take_the_shortest_way_and_the_smallest_origin(spark, links_per_task):
+def test_hops_take_the_shortest_way_and_the_smallest_origin(spark):
     routes = ["BC", "AC", "CD", "DE", "EF", "FG", "GC", "BH", "HE", "XY", "YX", "ZA"]
     movements = [transfer(*route, "A1BK", 1) for route in routes] + [transfer("A", "G", "A1BK", 0)]
     receipts = [receipt("A1BK", 1, 1, location_code=store) for store in "AB "]
     hops = transfer_hops(
         frame(spark, "goods_receipts", receipts),
         frame(spark, "stock_movements", movements),
-        links_per_task,
     )
     assert values(hops.drop("item_color")) == [
         ("A", 0, "A"), ("B", 0, "B"), ("C", 1, "A"), ("D", 2, "A"),
@@ -70,9 +68,9 @@ def test_hops_have_no_limit_and_need_no_origin(spark):
     assert values(hops) == [*chain, ("B2RD", "0000", None, None)]
 
 
-def test_hops_are_the_same_when_small_and_large_graphs_mix(spark, messy_dir):
+def test_hops_in_many_tangled_graphs_at_once(spark, messy_dir):
     inputs = read_tables(spark, messy_dir)
-    hops = transfer_hops(inputs["goods_receipts"], inputs["stock_movements"], links_per_task=9)
+    hops = transfer_hops(inputs["goods_receipts"], inputs["stock_movements"])
     assert_matches_sql(hops, sql.statement("transfer_hops"), messy_dir)
 
 
