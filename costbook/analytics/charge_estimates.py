@@ -1,7 +1,8 @@
 """Estimating each lot's duty and freight from other lots, to accrue bills that have not come.
 
-An estimate is the lot's value or quantity times the median rate of comparable lots. Lots are dealt
-into folds and each fold is estimated from the others only, so a lot that has been billed can be
+An estimate is the lot's value or quantity times the median rate of comparable lots. The estimates
+from broad and narrow peer groups are blended by how many billed lots each has. Lots are dealt into
+folds and each fold is estimated from the others only, so a lot that has been billed can be
 checked against an estimate that never saw its bill.
 """
 
@@ -17,8 +18,8 @@ from costbook.sources.scratch import materialize
 
 FOLDS = 10
 
-# A narrow peer group is only used if this many of its lots have been billed.
-MIN_PEERS = 3
+# A peer group counts as much as all broader ones together once it has this many billed lots.
+CREDIBLE_LOTS = 1.5
 
 # Rates are tallied in steps of 1%, so a median is taken over a histogram and not over all lots.
 STEPS_PER_LOG_UNIT = 100
@@ -40,11 +41,11 @@ def _comparisons(charge: Charge) -> list[Column]:
     """
     level = "CAST(round(log(3, try_divide(ttl_amt, ttl_qty))) AS string)"
     ways = [
-        (f"concat(currency, ' ', {level})", charge.spread_by, MIN_PEERS),
-        (level, charge.spread_by, MIN_PEERS),
-        ("currency", "ttl_qty", MIN_PEERS),
-        ("'all'", "ttl_qty", 1),
-        ("'all'", "1", 1),
+        (f"concat(currency, ' ', {level})", charge.spread_by),
+        (level, charge.spread_by),
+        ("currency", "ttl_qty"),
+        ("'all'", "ttl_qty"),
+        ("'all'", "1"),
     ]
     return [
         F.struct(
@@ -54,10 +55,9 @@ def _comparisons(charge: Charge) -> list[Column]:
                 way=F.lit(way),
                 peers=peers,
                 units=f"CAST({units} AS double)",
-                min_peers=F.lit(min_peers),
             )
         )
-        for way, (peers, units, min_peers) in enumerate(ways)
+        for way, (peers, units) in enumerate(ways)
     ]
 
 
@@ -90,9 +90,13 @@ def estimate_lot_charges(register: DataFrame, receipts: DataFrame) -> DataFrame:
         .select("lot_no", "fold", "ttl_qty", F.inline(ways))
         .where("peers IS NOT NULL AND units > 0")
     )
-    best = "coalesce(min_by(rate * units, way) FILTER (WHERE lots >= min_peers), 0)"
+    trust = f"pow(lots, 2) / (pow(lots, 2) + pow({CREDIBLE_LOTS}, 2)) AS trust"
+    opinion = f"struct(way, {trust}, ln(rate * units) AS level)"
+    opinions = f"collect_list({opinion}) FILTER (WHERE lots > 0)"
+    blend = "(so_far, own) -> own.trust * own.level + (1 - own.trust) * coalesce(so_far, own.level)"
+    blended = f"coalesce(exp(aggregate(sort_array({opinions}, false), double(NULL), {blend})), 0)"
     return (
         lookup(comparisons, _rates_from_other_folds(comparisons), _PEER_GROUP)
         .groupBy("lot_no", "charge", "registered_amt")
-        .agg(*named(estimated_amt=best))
+        .agg(*named(estimated_amt=blended))
     )

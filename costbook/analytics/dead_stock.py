@@ -1,17 +1,17 @@
 """Predicting which counted stock will not sell at its store in the month after the count.
 
-A logistic regression is trained on the count one month earlier, whose outcome is known by now.
+A logistic regression is trained on the count one month earlier, whose outcome is known by now. It
+corrects the odds that the recent rate of sales implies, the more the more it has to learn from.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costbook.analytics.linear import fitted_predictor
+from costbook.analytics.linear import LOGISTIC, fitted_predictor
 from costbook.functions.codes import SKU, store_of
 from costbook.functions.columns import assign, named, union_all
 from costbook.functions.dates import add_months, month_of, timestamp
@@ -20,11 +20,9 @@ from costbook.operators.keyed import lookup
 from costbook.operators.valuation import store_counts
 from costbook.sources.scratch import materialize
 
-HISTORY_MONTHS = 3
-REGULARIZATION = 1e-4
-TOLERANCE = 1e-4
+PRIOR = 1.0
 
-# "recent" counts sale lines in the month before the count, "earlier" in the rest of the history,
+# "recent" counts sale lines in the month before the count, "earlier" in all months before that,
 # and "places" the positions that the count found stock in.
 FEATURES = (
     "stock_qty", "recent", "earlier",
@@ -36,15 +34,14 @@ _LOG_FEATURES = {f"log_{name}": f"log1p({name})" for name in FEATURES}
 
 def _history(sales: DataFrame, balances: DataFrame, month: date) -> DataFrame:
     """Per store and SKU, `lines_<n>` sold in the nth month back and `stock_<n>` counted n back."""
-    sold_at, months_back = F.col("sales_date"), range(1, HISTORY_MONTHS + 2)
-    start = add_months(month, -months_back[-1])
-    known = (sold_at >= timestamp(start)) & (sold_at < timestamp(month))
+    known = F.col("sales_date") < timestamp(month)
     lines = sales.where(known & (F.col("quantity") > 0)).select(
         *named(store_code=store_of("store_code"), item_color=SKU, sold_in=month_of("sales_date"))
     )
     counts = [assign(store_counts(balances, add_months(month, -n)), back=F.lit(n)) for n in (0, 1)]
     tallies = {f"stock_{n}": total("counted_qty", f"back = {n}") for n in (0, 1)}
-    for n in (0, *months_back):
+    tallies["all_lines"] = F.count("sold_in")
+    for n in (0, 1, 2):
         tallies[f"lines_{n}"] = F.count_if(F.col("sold_in") == add_months(month, -n))
     return (
         union_all([lines, *counts])
@@ -61,7 +58,7 @@ def _positions(history: DataFrame, back: int) -> DataFrame:
         stock_qty=f"stock_{back}",
         later=f"lines_{back}",
         recent=f"lines_{back + 1}",
-        earlier=" + ".join(f"lines_{back + n}" for n in range(2, HISTORY_MONTHS + 1)),
+        earlier=" - ".join(["all_lines", *(f"lines_{n}" for n in range(back + 2))]),
     )
     places = "count_if(stock_qty > 0)"
     skus = pairs.groupBy("item_color").agg(
@@ -70,18 +67,16 @@ def _positions(history: DataFrame, back: int) -> DataFrame:
     stores = pairs.groupBy("store_code").agg(
         *named(store_recent="sum(recent)", store_places=places)
     )
+    odds = "-ln((recent + sku_recent / sku_places) / 2 + 0.05)"
     stocked = lookup(pairs.where("stock_qty > 0"), skus, ["item_color"])
-    return assign(lookup(stocked, stores, ["store_code"]), **_LOG_FEATURES)
+    return assign(lookup(stocked, stores, ["store_code"]), offset=odds, **_LOG_FEATURES)
 
 
 def _learn(positions: DataFrame) -> Column:
     """The probability of not selling, as an expression over the columns of `_positions`."""
-    examples = materialize(positions.selectExpr("IF(later = 0, 1d, 0d) AS label", *_LOG_FEATURES))
-    if examples.select("label").distinct().count() < 2:
-        # Nothing to learn from: take sales to be Poisson, at the mean of own and typical rate.
-        return F.expr("exp(-(recent + sku_recent / sku_places) / 2)")
-    regression = LogisticRegression(regParam=REGULARIZATION, tol=TOLERANCE)
-    return 1 / (1 + F.exp(-fitted_predictor(regression, examples, list(_LOG_FEATURES))))
+    label = "IF(later = 0, 1d, 0d) AS label"
+    examples = materialize(positions.selectExpr(label, "offset", *_LOG_FEATURES))
+    return 1 / (1 + F.exp(-fitted_predictor(examples, list(_LOG_FEATURES), LOGISTIC, PRIOR)))
 
 
 def predict_dead_stock(sales: DataFrame, balances: DataFrame, month: date) -> DataFrame:

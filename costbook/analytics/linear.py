@@ -1,22 +1,76 @@
-"""Fitting a linear model and turning it into a column expression."""
+"""Fitting a linear model with a prior, and turning it into a column expression.
+
+The weights have a normal prior around 0. So one estimator serves every amount of data: no examples
+leave the offset as the prediction, and many outweigh the prior, even if all have the same label.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
+from typing import NamedTuple
 
-from pyspark.ml import Estimator
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The last digits of a fit depend on the order in which tasks finish, so they are dropped.
 _DIGITS = 6
+_TOLERANCE = 1e-6
+
+
+class Loss(NamedTuple):
+    """A loss and its first two derivatives by `margin`, as SQL over an example's columns."""
+
+    value: str
+    slope: str
+    curvature: str
+
+
+WEIGHTED_SQUARES = Loss(
+    "weight * pow(margin - label, 2) / 2", "weight * (margin - label)", "weight"
+)
+LOGISTIC = Loss(
+    "log1p(exp(-abs(margin))) + greatest(margin, 0) - label * margin",
+    "(1 + tanh(margin / 2)) / 2 - label",
+    "(1 - pow(tanh(margin / 2), 2)) / 4",
+)
+
+
+def _margin(terms: Sequence[str], weights: np.ndarray) -> str:
+    return " + ".join(
+        ["offset", *(f"{term} * {weight:.17e}" for term, weight in zip(terms, weights))]
+    )
+
+
+def fitted_predictor(
+    examples: DataFrame, features: Sequence[str], loss: Loss, prior: float
+) -> Column:
+    """`offset` plus the fitted intercept and weighted features, to score rows in generated code.
+
+    `examples` has `label`, `offset` and the features, and `prior` is one over the prior's variance.
+    Each step of Newton's method is one aggregate over all examples.
+    """
+    terms = ["1", *features]
+    sums = [loss.value, *(f"slope * {term}" for term in terms)]
+    sums += [f"curvature * {a} * {b}" for a, b in combinations_with_replacement(terms, 2)]
 
+    def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        rows = examples.selectExpr("*", f"{_margin(terms, weights)} AS margin")
+        rows = rows.selectExpr("*", f"{loss.slope} AS slope", f"{loss.curvature} AS curvature")
+        value, *totals = rows.selectExpr(*(f"coalesce(sum({s}), 0d)" for s in sums)).first()
+        hessian = np.zeros((len(terms), len(terms)))
+        hessian[np.triu_indices(len(terms))] = totals[len(terms) :]
+        hessian += np.triu(hessian, 1).T + prior * np.eye(len(terms))
+        gradient = totals[: len(terms)] + prior * weights
+        return value + prior / 2 * weights @ weights, gradient, np.linalg.solve(hessian, gradient)
 
-def fitted_predictor(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> Column:
-    """The fitted intercept plus weighted features, to score rows without leaving generated code."""
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    model = estimator.fit(vectors)
-    weights = (round(float(weight), _DIGITS) for weight in model.coefficients)
-    terms = (F.col(name) * weight for name, weight in zip(features, weights))
-    return sum(terms, F.lit(round(model.intercept, _DIGITS)))
+    weights = np.zeros(len(terms))
+    value, gradient, step = evaluate(weights)
+    while gradient @ step > _TOLERANCE * (1 + value):
+        reached = evaluate(weights - step)
+        if reached[0] < value:
+            weights, (value, gradient, step) = weights - step, reached
+        else:
+            step = step / 2
+    return F.expr(_margin(terms, weights.round(_DIGITS)))

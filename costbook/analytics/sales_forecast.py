@@ -1,7 +1,7 @@
 """Forecasting each SKU's share of next month's unit sales.
 
 The starting point is the SKU's sale lines of last month, which bulk orders distort less than its
-units. A Poisson regression learns how to correct that for where the SKU stands in its life, by
+units. A ridge regression learns how to correct that for where the SKU stands in its life, by
 predicting last month from the two months before it. The SKU's usual units per line then turn lines
 into units.
 """
@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costbook.analytics.linear import fitted_predictor
+from costbook.analytics.linear import WEIGHTED_SQUARES, fitted_predictor
 from costbook.functions.codes import SKU
 from costbook.functions.columns import assign, named
 from costbook.functions.dates import add_months, month_of, timestamp
@@ -23,15 +22,10 @@ from costbook.operators.ledger import attach_item_attributes
 from costbook.sources.scratch import materialize
 
 FEATURES = ("own_swing", "style_trend", "season_decline", "new_style")
-REGULARIZATION = 1e-4
-TOLERANCE = 1e-3
+PRIOR = 10.0
 
-# With fewer SKUs to learn from, last month's lines are taken as they are.
-MIN_TRAINING_SKUS = 30
-
-# In training, a SKU counts as outgrowing the range by this factor at most. One runaway success
-# would otherwise decide the fit, or keep it from converging.
-MAX_SURPRISE = 20
+# The variance of a SKU's log growth that remains however many lines it has.
+DRIFT_VARIANCE = 0.05
 
 # A SKU's own units per line count as much as the range's once it has this many lines.
 CREDIBLE_LINES = 100
@@ -68,7 +62,7 @@ def _trend(of: str, damping: int) -> Column:
 
 
 def _features(history: DataFrame, back: int) -> DataFrame:
-    """FEATURES and the log `baseline` as they stood after the month that lies `back` months ago."""
+    """FEATURES and the log lines (`offset`) as they stood `back` months ago."""
     now, before = f"lines_{back}", f"lines_{back + 1}"
     summed = f"named_struct('now', sum({now}), 'before', sum({before}))"
     growth = _growth(history, back)
@@ -78,7 +72,7 @@ def _features(history: DataFrame, back: int) -> DataFrame:
         skus = lookup(skus, sums, [key], nulls_match=True)
     return assign(
         skus,
-        baseline="ln(own.now + 0.5)",
+        offset="ln(own.now + 0.5)",
         # A swing on few lines is mostly chance and tends to revert.
         own_swing=_trend("own", damping=2) * 3 / (F.col("own.now") + 3),
         style_trend=_trend("style", damping=2),
@@ -88,17 +82,12 @@ def _features(history: DataFrame, back: int) -> DataFrame:
 
 
 def _learn(history: DataFrame) -> Column:
-    """The correction to the baseline, as an expression over FEATURES."""
+    """The log of the expected lines. On that scale a runaway success cannot decide the fit."""
     earlier = _features(history, back=2).where("past_lines > lines_1")
-    relative = F.col("lines_1") / _growth(history, back=1)
-    label = F.least(relative, F.exp("baseline") * MAX_SURPRISE).alias("label")
-    examples = materialize(earlier.select(label, "baseline", *FEATURES))
-    if examples.where("label > 0").count() < MIN_TRAINING_SKUS:
-        return F.lit(0.0)
-    regression = GeneralizedLinearRegression(
-        family="poisson", offsetCol="baseline", regParam=REGULARIZATION, tol=TOLERANCE
-    )
-    return fitted_predictor(regression, examples, FEATURES)
+    label = F.ln(F.col("lines_1") / _growth(history, back=1) + 0.5)
+    weight = 1 / (F.exp(-F.col("offset")) + DRIFT_VARIANCE)
+    examples = materialize(earlier.select(*named(label=label, weight=weight), "offset", *FEATURES))
+    return fitted_predictor(examples, FEATURES, WEIGHTED_SQUARES, PRIOR)
 
 
 def forecast_sku_sales(sales: DataFrame, items: DataFrame, month: date) -> DataFrame:
@@ -108,7 +97,7 @@ def forecast_sku_sales(sales: DataFrame, items: DataFrame, month: date) -> DataF
     per_line = (F.col("past_units") + usual * CREDIBLE_LINES) / (
         F.col("past_lines") + CREDIBLE_LINES
     )
-    expected = (F.exp(F.col("baseline") + _learn(history)) * per_line).alias("expected")
+    expected = (F.exp(_learn(history)) * per_line).alias("expected")
     skus = materialize(_features(history, back=1).select("item_color", "past_units", expected))
     share = F.col("expected") / skus.agg(F.sum("expected")).scalar()
     return skus.select("item_color", "past_units", share.alias("forecast_share"))
