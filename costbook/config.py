@@ -37,6 +37,7 @@ class CostingConfig:
             costs; "extended" charges on the sum of quantity times unit cost.
         missing_fx: "zero" gives receipts without an exchange rate no product cost; "error"
             refuses to post them.
+        even_if_closed: Let jobs change a month that the calendar has closed.
     """
 
     period: date
@@ -48,6 +49,7 @@ class CostingConfig:
     truncate_overhead_base: bool = True
     markup_basis: str = "summed_unit_cost"
     missing_fx: str = "zero"
+    even_if_closed: bool = False
 
     def __post_init__(self) -> None:
         if self.period.day != 1:

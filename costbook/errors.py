@@ -9,5 +9,9 @@ class InputError(CostingError):
     """An input table has the wrong columns, ambiguous keys or lacks a setting."""
 
 
+class ClosedPeriodError(CostingError):
+    """A job would change what is stored for a closed month."""
+
+
 class StageOrderError(CostingError):
     """A stage was started before the work that it builds on was finished."""

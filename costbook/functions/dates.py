@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column
@@ -32,6 +33,12 @@ def timestamp(moment: date) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment:%Y-%m-%d %H:%M:%S.%f}'")
 
 
+def in_periods(periods: Collection[date | None], column: str = "ap_date") -> Column:
+    """Whether a row has one of some periods, where None stands for having none. Never null."""
+    dated = F.col(column).isNotNull() & F.col(column).isin([period for period in periods if period])
+    return dated | F.col(column).isNull() if None in periods else dated
+
+
 def month_of(moment: str) -> Column:
     """The first day of the calendar month of a timestamp column."""
     return F.expr(f"trunc(CAST({moment} AS date), 'month')")

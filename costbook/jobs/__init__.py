@@ -1,7 +1,9 @@
 """The jobs of a month-end close. Each takes the Books to work on and stores its results there."""
 
 from costbook.jobs.books import Books
+from costbook.jobs.deliveries import take_delivery
 from costbook.jobs.documents import (
+    line_posting_status,
     load_documents,
     report_master_data_gaps,
     roll_late_documents,
@@ -26,6 +28,7 @@ __all__ = [
     "Books",
     "Stage",
     "close_period",
+    "line_posting_status",
     "load_documents",
     "open_month",
     "report_master_data_gaps",
@@ -41,5 +44,6 @@ __all__ = [
     "run_stages",
     "run_valuation",
     "screen_documents",
+    "take_delivery",
     "undo_ledger_stage",
 ]

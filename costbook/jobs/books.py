@@ -4,51 +4,70 @@ from __future__ import annotations
 
 import threading
 from collections import ChainMap
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costbook.config import CostingConfig
-from costbook.errors import InputError, StageOrderError
-from costbook.functions.columns import assign, pad_columns, union_all
-from costbook.functions.dates import add_months, booked_to, timestamp
+from costbook.config import NON_STOCK_PATTERNS, CostingConfig
+from costbook.errors import ClosedPeriodError, InputError, StageOrderError
+from costbook.functions.columns import assign, named, pad_columns, union_all
+from costbook.functions.dates import add_months, booked_to, in_periods, timestamp
 from costbook.jobs import outputs
-from costbook.operators import periods
-from costbook.operators.documents import DOCUMENT_TABLES, UNPOSTED, DocumentTable, with_area
+from costbook.operators import changes, periods
+from costbook.operators.copies import current_lines, with_posted_flags
+from costbook.operators.deliveries import as_documents
+from costbook.operators.documents import (
+    ADJUSTMENTS,
+    DELIVERED,
+    DOCUMENT_TABLES,
+    MOVEMENTS,
+    RECEIPTS,
+    SALES,
+    DocumentTable,
+    with_area,
+)
 from costbook.operators.keyed import lookup, upsert
 from costbook.operators.periods import SETTING_KEY, Stage
+from costbook.operators.screening import screen
 from costbook.operators.validation import KEYS, ambiguous_keys
 from costbook.plans.month import StoredMonth
 from costbook.session import in_parallel
-from costbook.sources.inputs import LazyTables, Tables, check_schema, read_tables
+from costbook.sources.inputs import Tables, check_schema, overridden, read_tables
 from costbook.sources.store import Table, TableStore
 
 # The ledger class that each posting stage owns.
 STAGE_CLASSES = {Stage.INBOUND: "Increase", Stage.OUTBOUND: "Decrease"}
 
+# The lines that each stage posts: whole tables, or one kind of adjustment.
+_POSTED_BY = {
+    Stage.INBOUND: {RECEIPTS: "true", ADJUSTMENTS: "kind = 'receipt_adjustment'"},
+    Stage.OUTBOUND: {SALES: "true", MOVEMENTS: "true"},
+    Stage.VALUATION: {ADJUSTMENTS: "kind = 'inventory_adjustment'"},
+}
 _KEYS_REPORTED = 10
-_CHANGED_BY_POSTING = ("allocated_flg", "currency", "lot_no", "move_type")
 
 
 class Books:
     """Inputs, which are only read, and a store, where every result and correction goes.
 
-    Where both have something to say about a period, the store wins.
+    The inputs may keep growing. What the store holds about a row is put over that row and hides no
+    other. In `trial` books, which nobody relies on, closed months may be changed freely.
     """
 
-    def __init__(self, inputs: Tables, store: TableStore) -> None:
+    def __init__(self, inputs: Tables, store: TableStore, trial: bool = False) -> None:
         self.inputs = inputs
         self.store = store
         self.spark = store.spark
-        self._calendar_lock = threading.Lock()
+        self.trial = trial
+        self._finishing = threading.Lock()
 
     @classmethod
-    def at(cls, spark: SparkSession, data_dir: str, books_dir: str) -> Books:
+    def at(cls, spark: SparkSession, data_dir: str, books_dir: str, trial: bool = False) -> Books:
         """Books over the Parquet tables in `data_dir`, kept in `books_dir`."""
-        return cls(read_tables(spark, data_dir, verify=True), TableStore(spark, books_dir))
+        return cls(read_tables(spark, data_dir, verify=True), TableStore(spark, books_dir), trial)
 
     def check_schemas(self, names: Iterable[str]) -> None:
         """Raise InputError unless the named inputs have their declared columns."""
@@ -66,46 +85,84 @@ class Books:
             listed = "; ".join(f"{row.table} {row.key}" for row in examples)
             raise InputError(f"repeated keys, such as: {listed}")
 
-    def settings(self) -> DataFrame:
-        """The input settings with the rows that jobs carried or recorded put over them."""
-        given = assign(self.inputs["period_settings"], origin="'input'")
+    def settings(self, reopening: date | None = None) -> DataFrame:
+        """The input settings with what jobs carried or recorded put over them.
+
+        What was carried into the month `reopening` is left out.
+        """
+        given = assign(self.inputs["period_settings"], origin="'input'", closed_here="false")
         if not self.store.holds(outputs.SETTINGS):
             return given
         own = self.store.read(outputs.SETTINGS).where("origin != 'input'")
-        return upsert(given, own, SETTING_KEY)
+        if reopening:
+            own = own.where((F.col("origin") == "recorded") | ~booked_to(reopening))
+        entered = given.where("kind = 'period'").groupBy("kind", "ap_date")
+        own = lookup(
+            own, entered.agg(*named(entered="struct(max(closed) AS closed)")), ["kind", "ap_date"]
+        )
+        own = assign(own, closed="IF(closed_here OR entered IS NULL, closed, entered.closed)")
+        return upsert(given, own.drop("entered"), SETTING_KEY)
 
     def update_calendar(self, *months: date, **values: int) -> None:
         """Store new values in the calendar rows of some months, as far as they have one."""
         updated = periods.update_calendar(self.settings(), *months, origin="recorded", **values)
         self.store.replace(outputs.SETTINGS, updated)
 
-    def is_closed(self, period: date) -> bool:
-        """Whether the calendar has the period closed."""
-        closed = periods.calendar(self.settings()).where("closed = 1")
-        return not closed.where(booked_to(period)).isEmpty()
+    def closed_months(self) -> set[date]:
+        """The months that are closed in the inputs or have been closed in these books."""
+        closed = self.inputs["period_settings"].where("kind = 'period' AND closed = 1")
+        if self.store.holds(outputs.SETTINGS):
+            closed = union_all([closed, self.store.read(outputs.SETTINGS).where("closed_here")])
+        return {month for (month,) in closed.select("ap_date").collect()}
+
+    def require_open(self, months: Iterable[date], even_if_closed: bool = False) -> None:
+        """Raise ClosedPeriodError if one of the months that a job is about to change is closed."""
+        if not (even_if_closed or self.trial) and (closed := self.closed_months() & set(months)):
+            raise ClosedPeriodError(f"{min(closed)} is closed")
 
     def finish_stage(self, period: date, stage: Stage) -> None:
-        """Raise the flag that a stage lowered when it started. Two stages may finish at once."""
+        """Flag a stage's delivered lines and then the stage. Two stages may finish at once."""
         flag = periods.stage_flags([stage], done=True)
-        with self._calendar_lock:
+        with self._finishing:
+            if self.store.holds(outputs.DOCUMENTS[DELIVERED], "booked", period):
+                self._flag_delivered(period, stage)
             settings = self.store.read(outputs.SETTINGS)
             self.store.replace(outputs.SETTINGS, periods.update_calendar(settings, period, **flag))
 
-    def finished_stages(self, period: date) -> set[Stage]:
-        """The stages that are completely stored and build on the earlier months as they now are.
+    def _flag_delivered(self, period: date, stage: Stage) -> None:
+        posted = union_all(
+            self.store.read(outputs.POSTED[table], period)
+            .where(own)
+            .selectExpr("line_id", "1 AS posted")
+            for table, own in _POSTED_BY[stage].items()
+        )
+        lines = self.documents(DELIVERED, period).join(posted, "line_id", "left")
+        flagged = assign(lines, allocated_flg="coalesce(posted, allocated_flg)")
+        self.replace_documents(DELIVERED, flagged, only=[period])
+
+    def _raised_flags(self) -> dict[Stage, list[date]]:
+        """Per stage, the months for which the stored calendar has it done.
 
         A flag alone is no proof, as it may have come with the inputs. But a stage lowers its flag
         before its first write, so a raised flag beside stored output is one that a job raised.
         """
+        months = periods.calendar(self.store.read(outputs.SETTINGS)).collect()
+        return {stage: [row.ap_date for row in months if row[stage.value] == 1] for stage in Stage}
+
+    def finished_stages(self, period: date) -> set[Stage]:
+        """The stages that are completely stored and build on the earlier months as they now are."""
         stored = {
-            Stage.INBOUND: self._follows_earlier_months(outputs.LOTS, period),
+            Stage.INBOUND: self._follows_earlier_months(outputs.POSTED[RECEIPTS], period),
             Stage.OUTBOUND: self.store.holds(outputs.LEDGER, period, STAGE_CLASSES[Stage.OUTBOUND]),
-            Stage.VALUATION: self._follows_earlier_months(outputs.STORE_INVENTORY, period),
+            Stage.VALUATION: self._follows_earlier_months(outputs.POOL_INVENTORY, period),
         }
         if not any(stored.values()):
             return set()
-        flags = periods.calendar(self.store.read(outputs.SETTINGS)).where(booked_to(period)).first()
-        return {stage for stage in Stage if stored[stage] and flags and flags[stage.value] == 1}
+        return {
+            stage
+            for stage, done in self._raised_flags().items()
+            if stored[stage] and period in done
+        }
 
     def _follows_earlier_months(self, table: Table, period: date) -> bool:
         """Whether the period's slice of a table was written, and no earlier month's after it."""
@@ -121,28 +178,45 @@ class Books:
         months = {values[0] for values in self.store.slices(table) if values}
         return sorted(map(date.fromisoformat, months))
 
-    def rules(self) -> DataFrame:
-        """The impairment rules of all periods."""
-        return self.store.overlay(outputs.RULES, self.inputs["impairment_rules"])
-
-    def documents(self, table: DocumentTable) -> DataFrame:
-        """A document table: periods that were loaded or corrected as stored, others as given."""
-        return self.store.overlay(outputs.DOCUMENTS[table], self.inputs[table.name]).drop("area")
-
-    def documents_with_status(self, table: DocumentTable) -> DataFrame:
-        """`documents`, with `allocated_flg` 1 on each line equal to one that a stage posted."""
-        lines = self.documents(table)
-        months = self._months_of(outputs.POSTED[table])
-        if not months:
+    def rules(self, reopening: date | None = None) -> DataFrame:
+        """The impairment rules of all periods, except those seeded in the month `reopening`."""
+        given = assign(self.inputs["impairment_rules"], seeded="false")
+        rules = self.store.overlay(outputs.RULES, given)
+        return rules.where(~(booked_to(reopening) & F.col("seeded"))) if reopening else rules
+
+    def documents(self, table: DocumentTable, period: date | None = None) -> DataFrame:
+        """A table's lines, or one period's, with the periods and flags that the books gave them."""
+        stored = outputs.DOCUMENTS[table]
+        if table is DELIVERED:
+            lines = self.store.read(stored).drop("area")
+        else:
+            lines = assign(self.inputs[table.name], given_period="ap_date")
+            if self.store.slices(stored):
+                copy = self.store.read(stored).drop("area")
+                compared = in_periods([period], "given_period") if period else F.lit(True)
+                lines = current_lines(lines.where(compared), copy.where(compared)).union(
+                    copy.where(~compared)
+                )
+        return lines.where(booked_to(period)) if period else lines
+
+    def documents_with_status(
+        self,
+        table: DocumentTable,
+        patterns: Sequence[str] = NON_STOCK_PATTERNS,
+        period: date | None = None
+    ) -> DataFrame:
+        """`documents`, with `allocated_flg` 1 on the lines whose postings are stored."""
+        lines = self.documents(table, period)
+        if table is DELIVERED or not self.store.slices(outputs.POSTED[table]):
             return lines
-        content = [name for name in lines.columns if name not in _CHANGED_BY_POSTING]
-        posted = self.store.read(outputs.POSTED[table]).select(*content).distinct()
-        in_doubt = F.col("ap_date").isin(*months) & F.expr(UNPOSTED)
-        matched = lookup(
-            lines.where(in_doubt), assign(posted, _posted="1"), content, nulls_match=True
+        stored = self.store.read(outputs.POSTED[table], *filter(None, [period]))
+        posted = union_all(
+            stored.where(in_periods(months) & F.isnull("line_id")).where(_POSTED_BY[stage][table])
+            for stage, months in self._raised_flags().items()
+            if table in _POSTED_BY[stage]
         )
-        flagged = assign(matched, allocated_flg="coalesce(_posted, allocated_flg)").drop("_posted")
-        return flagged.unionByName(lines.where(~in_doubt.eqNullSafe(True)))
+        screened = screen(table, ChainMap({table.name: lines}, self.inputs), patterns)
+        return with_posted_flags(screened, posted)
 
     def replace_documents(
         self, table: DocumentTable, lines: DataFrame, only: Iterable[date | None] | None = None
@@ -155,40 +229,85 @@ class Books:
             slices = [("booked" if period else "quarantine", period) for period in only]
             self.store.replace_many(stored, placed, slices)
 
-    def tables(self) -> Tables:
-        """The inputs as they stand, with stored documents, settings and rules put over them."""
-        current = {table.name: partial(self.documents, table) for table in DOCUMENT_TABLES}
-        current.update(period_settings=self.settings, impairment_rules=self.rules)
-        return LazyTables(lambda name: current[name]() if name in current else self.inputs[name])
+    def _with_delivered(
+        self, table: DocumentTable, lines: DataFrame, period: date | None
+    ) -> DataFrame:
+        lines = lines.drop("given_period")
+        if not self.store.slices(outputs.DOCUMENTS[DELIVERED]):
+            return lines
+        return union_all([lines, as_documents(table, self.documents(DELIVERED, period))])
 
-    def opening_state(self, period: date) -> Tables:
-        """`tables`, with invoices, links, lots and book stock as the month before left them.
+    def tables(self, period: date | None = None) -> Tables:
+        """The inputs as they stand in the books. Given a period, documents have only its lines."""
 
-        The first month costed in these books takes all of them from the inputs.
+        def lines(table: DocumentTable) -> DataFrame:
+            return self._with_delivered(table, self.documents(table, period), period)
+
+        current = {table.name: partial(lines, table) for table in DOCUMENT_TABLES}
+        current |= {table.name: partial(self.state, table) for table in outputs.KEPT_AS_CHANGES}
+        current.update(period_settings=self.settings, impairment_rules=self.rules)
+        return overridden(self.inputs, current)
+
+    def tables_with_status(self, patterns: Sequence[str], period: date | None = None) -> Tables:
+        """`tables`, with the documents of `documents_with_status`."""
+
+        def flagged(table: DocumentTable) -> tuple[str, DataFrame]:
+            lines = self.documents_with_status(table, patterns, period)
+            return table.name, self._with_delivered(table, lines, period)
+
+        documents = in_parallel(self.spark, *(partial(flagged, table) for table in DOCUMENT_TABLES))
+        return ChainMap(dict(documents), self.tables(period))
+
+    def state(self, table: Table, period: date | None = None, opening: bool = False) -> DataFrame:
+        """Invoices, links or lots after all months, after one, or at its `opening`."""
+        last = add_months(period, -1) if opening else period or date.max
+        months = [month for month in self._months_of(table) if month <= last]
+        made = self.store.read(table).where(in_periods(months, "as_of")) if months else None
+        given = self.inputs[table.name]
+        if table is outputs.LOTS:
+            return changes.register_state(
+                pad_columns(given, table.columns), made, period or max(months, default=None)
+            )
+        return changes.document_state(given, made)
+
+    def opening_state(self, period: date, own_lines_only: bool = False) -> Tables:
+        """`tables`, with invoices, links, lots, rules and stock as the month before left them.
+
+        The first month costed in these books takes its stock and write-downs from the inputs.
         """
         previous = add_months(period, -1)
-        if not any(month < period for month in self.started_months()):
-            return self.tables()
-        if self.finished_stages(previous) != set(Stage):
-            raise StageOrderError(f"{previous} must be costed before {period}")
-        book = assign(self.store.read(outputs.STORE_INVENTORY, previous), kind="'book'")
-        counts = self.inputs["stock_balances"].where("kind = 'count'")
+
+        def balances() -> DataFrame:
+            book = assign(self.store.read(outputs.STORE_INVENTORY, previous), kind="'book'")
+            counts = self.inputs["stock_balances"].where("kind = 'count'")
+            return union_all([counts, book]).select(*counts.columns)
+
         state = {
-            table.name: self.store.read(table, previous).drop("as_of")
-            for table in (outputs.INVOICES, outputs.LINKS, outputs.LOTS)
+            table.name: partial(self.state, table, period, opening=True)
+            for table in outputs.KEPT_AS_CHANGES
         }
-        state["stock_balances"] = union_all([counts, book]).select(*counts.columns)
-        return ChainMap(state, self.tables())
+        state["impairment_rules"] = partial(self.rules, reopening=period)
+        if any(month < period for month in self.started_months()):
+            if self.finished_stages(previous) != set(Stage):
+                raise StageOrderError(f"{previous} must be costed before {period}")
+            booked = partial(self.store.read, outputs.IMPAIRMENT, previous)
+            state.update(stock_balances=balances, impairment_bookings=booked)
+        return overridden(self.tables(period if own_lines_only else None), state)
 
     def costed_month(self, config: CostingConfig) -> StoredMonth:
         """A finished month's stored ledger, to report on without costing it again."""
-        if self.finished_stages(config.period) != set(Stage):
-            raise StageOrderError(f"{config.period} has not been costed in these books")
-        return StoredMonth(self.load(outputs.LEDGER, config.period), self.tables(), config)
+        period = config.period
+        if self.finished_stages(period) != set(Stage):
+            raise StageOrderError(f"{period} has not been costed in these books")
+        return StoredMonth(self.load(outputs.LEDGER, period), self.opening_state(period), config)
 
     def load(self, table: Table, *part: object) -> DataFrame:
         """A stored table, or one period or smaller part of it, without its audit stamps."""
-        return self.store.read(table, *part).drop(*outputs.AUDIT_STAMPS, "as_of")
+        if table in outputs.KEPT_AS_CHANGES:
+            return self.state(table, *part).drop(
+                *outputs.AUDIT_STAMPS, "as_of", "row_key", "as_loaded"
+            )
+        return self.store.read(table, *part).drop(*outputs.AUDIT_STAMPS)
 
     def save(self, table: Table, rows: DataFrame, config: CostingConfig, *part: str) -> DataFrame:
         """Replace the period's slice of a table, or a `part` of it, and return what is now stored.
@@ -201,12 +320,16 @@ class Books:
         self.store.replace(table, rows, config.period, *part)
         return self.load(table, config.period, *part)
 
-    def save_register(self, register: DataFrame, config: CostingConfig) -> DataFrame:
-        """Store the period's state of the lot register, stamping only the lots that changed."""
+    def save_changes(self, table: Table, state: DataFrame, period: date) -> None:
+        """Store the rows of a `state` that the period has changed."""
+        self.store.replace(table, changes.changed_rows(state, period), period)
+
+    def save_register(self, register: DataFrame, config: CostingConfig) -> None:
+        """Store the period's changes to the lot register, with audit stamps."""
         now, changed = timestamp(config.run_time), F.expr("is_new OR is_received")
         stamped = assign(
-            pad_columns(register, outputs.LOTS.columns),
-            create_time=F.when(F.col("is_new"), now).otherwise(F.col("create_time")),
+            register,
+            create_time=F.coalesce("create_time", F.when(F.col("is_new"), now)),
             update_time=F.when(changed, now).otherwise(F.col("update_time")),
         )
-        return self.save(outputs.LOTS, stamped, config)
+        self.save_changes(outputs.LOTS, stamped, config.period)

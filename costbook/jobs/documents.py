@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from costbook.config import NON_STOCK_PATTERNS
+from costbook.config import NON_STOCK_PATTERNS, CostingConfig
 from costbook.functions.columns import assign, union_all
+from costbook.functions.dates import in_periods
+from costbook.functions.money import total
 from costbook.jobs import outputs
 from costbook.jobs.books import Books
 from costbook.operators.documents import (
+    DELIVERED,
     DOCUMENT_NAMES,
     DOCUMENT_TABLES,
     DocumentTable,
@@ -20,20 +24,24 @@ from costbook.operators.documents import (
     with_rolled_period,
 )
 from costbook.operators.screening import screen
-from costbook.reports.documents import control_totals, master_data_gaps
+from costbook.reports.documents import control_totals, master_data_gaps, posting_outcomes
 from costbook.session import in_parallel
+from costbook.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 
 def load_documents(books: Books, period: date | None = None) -> DataFrame:
     """Copy the input documents into the books by period, and return control totals of the copy.
 
     Lines without a period go to the quarantine. Given a `period`, only that one is replaced.
-    Later jobs then read just the months they need.
+    Lines that the books hold already keep the periods and flags that they have been given there.
     """
     books.check_schemas(DOCUMENT_NAMES)
 
     def load(table: DocumentTable) -> tuple[str, DataFrame]:
-        books.replace_documents(table, books.inputs[table.name], [period] if period else None)
+        lines = books.documents(table, period)
+        books.replace_documents(table, lines, [period] if period else None)
         return table.name, books.store.read(outputs.DOCUMENTS[table])
 
     stored = in_parallel(books.spark, *(partial(load, table) for table in DOCUMENT_TABLES))
@@ -65,14 +73,39 @@ def report_master_data_gaps(books: Books) -> DataFrame:
     return books.store.read(outputs.MASTER_DATA_GAPS)
 
 
-def roll_late_documents(books: Books) -> DataFrame:
-    """Book every dated, unposted line to the first open period, and return the lines that moved."""
-    books.check_schemas(["period_settings", *DOCUMENT_NAMES])
-    settings = books.settings()
+def roll_late_documents(
+    books: Books, tables: Sequence[DocumentTable] = (*DOCUMENT_TABLES, DELIVERED)
+) -> DataFrame:
+    """Book every dated, unposted line to the first open period, and return the lines that moved.
+
+    Only the periods that lose or gain a line are rewritten.
+    """
+    books.check_schemas(["period_settings", *(t.name for t in tables if t is not DELIVERED)])
+    settings = materialize(books.settings())
 
     def roll(table: DocumentTable) -> DataFrame:
         placed = with_rolled_period(table, books.documents_with_status(table), settings)
-        books.replace_documents(table, assign(placed, ap_date="new_ap_date"))
-        return as_lines(table, placed.where("new_ap_date IS DISTINCT FROM ap_date"), "new_ap_date")
+        moving = placed.where("new_ap_date IS DISTINCT FROM ap_date")
+        moved = materialize(as_lines(table, moving, "new_ap_date"))
+        periods = set().union(*moved.select("ap_date", "new_ap_date").distinct().collect())
+        corrected = assign(placed.where(in_periods(periods)), ap_date="new_ap_date")
+        books.replace_documents(table, corrected, only=periods)
+        return moved
+
+    rolls = (partial(roll, table) for table in tables)
+    return union_all(in_parallel(books.spark, *rolls))
 
-    return union_all(in_parallel(books.spark, *(partial(roll, table) for table in DOCUMENT_TABLES)))
+
+def line_posting_status(books: Books, config: CostingConfig) -> tuple[DataFrame, int]:
+    """What became of each line of a costed month, and by how many units they exceed its ledger.
+
+    A difference means that documents or masters have changed since the month was costed.
+    """
+    ledger = books.costed_month(config).costed.where("change_class != 'Beginning'")
+    tables = books.tables_with_status(config.non_stock_patterns, config.period)
+    lines = materialize(posting_outcomes(tables, config.non_stock_patterns))
+    signed = union_all([lines.select("ledger_qty"), ledger.selectExpr("-qty AS ledger_qty")])
+    difference = signed.agg(total("ledger_qty")).first()[0]
+    if difference:
+        log.warning("%s: the lines differ from the ledger by %d units", config.period, difference)
+    return lines, difference

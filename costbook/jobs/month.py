@@ -53,10 +53,11 @@ def _checked(books: Books, config: CostingConfig, stages: Iterable[Stage]) -> Co
 def _cost(books: Books, config: CostingConfig, stages: set[Stage]) -> None:
     """Open the month and run stages. Each flag is down from before its first write to its last."""
     period = config.period
+    books.require_open([period], config.even_if_closed)
     relied_on = set(STAGE_CLASSES) - stages if Stage.VALUATION in stages else set()
     if relied_on and not relied_on <= books.finished_stages(period):
         raise StageOrderError(f"{period} must be posted inbound and outbound before it is valued")
-    state = books.opening_state(period)
+    state = books.opening_state(period, own_lines_only=True)
 
     # New postings outdate a valuation, so its flag falls whichever stage runs.
     opening = [lambda: open_settings(books, config, starting=stages | {Stage.VALUATION})]
@@ -126,7 +127,7 @@ def resume_month(books: Books, config: CostingConfig) -> None:
 def rerun_month(books: Books, config: CostingConfig) -> None:
     """Undo a costed month, which also corrects its documents' periods, and cost it again."""
     config = _checked(books, config, Stage)
-    reset_stages(books, config.period, *Stage)
+    reset_stages(books, config.period, *Stage, even_if_closed=config.even_if_closed)
     _cost(books, config, set(Stage))
 
 
@@ -141,6 +142,7 @@ def restate_exchange_rate(
     config = with_local_currency(config, books.inputs)
     before = books.load(outputs.POOL_INVENTORY)
     months = [month for month in books.started_months() if month >= config.period]
+    books.require_open([config.period, *months], config.even_if_closed)
     books.update_calendar(*months, **stage_flags([Stage.INBOUND, Stage.VALUATION], done=False))
     record_exchange_rate(books, config, currency, rate)
     if months:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from costbook.functions.money import MONEY
-from costbook.operators.documents import ADJUSTMENTS, DOCUMENT_TABLES
+from costbook.operators.documents import ADJUSTMENTS, DELIVERED, DOCUMENT_TABLES
 from costbook.operators.lots import PROGRESS_COLUMNS
 from costbook.operators.valuation import MEMO_AMOUNTS
 from costbook.sources.schemas import INPUT_COLUMNS, LEDGER_COLUMNS, LOT_RECEIPT, TIMESTAMP
@@ -23,8 +23,12 @@ _STOCK = {
 }
 
 # `origin` is "input" for a copy of an input row, "carried" for one added by opening a month and
-# "recorded" for a stage flag, closing or rate correction.
-SETTINGS = Table("period_settings", {**INPUT_COLUMNS["period_settings"], "origin": "string"})
+# "recorded" for a stage flag, closing or rate correction. `closed_here` marks the months that were
+# closed in these books; for all others, the inputs say whether they are closed.
+SETTINGS = Table(
+    "period_settings",
+    {**INPUT_COLUMNS["period_settings"], "origin": "string", "closed_here": "boolean"},
+)
 
 RULES = Table(
     "impairment_rules",
@@ -32,11 +36,23 @@ RULES = Table(
     _BY_PERIOD,
 )
 
-# Loaded or corrected document lines. `area` is "quarantine" without a period, else "booked".
+# Loaded, delivered or corrected document lines. `area` is "quarantine" without a period, else
+# "booked". `given_period` is the `ap_date` that a line has in its input table.
+_BY_AREA = ("area", "ap_date")
 DOCUMENTS = {
-    table: Table(table.name, {**INPUT_COLUMNS[table.name], "area": "string"}, ("area", "ap_date"))
+    table: Table(
+        table.name,
+        {**INPUT_COLUMNS[table.name], "given_period": "date", "area": "string"},
+        _BY_AREA
+    )
     for table in DOCUMENT_TABLES
 }
+DOCUMENTS[DELIVERED] = Table(
+    "delivered_lines", {**INPUT_COLUMNS[DELIVERED.name], "area": "string"}, _BY_AREA
+)
+
+# Versions of delivered lines that came after the line had been posted.
+REFUSED_LINES = Table("refused_lines", INPUT_COLUMNS[DELIVERED.name], ("delivery_no",))
 
 # Document lines split by `verdict` into "kept" and "rejected".
 SCREENED = {
@@ -53,18 +69,17 @@ SCREENED = {
 POSTED = {
     table: Table(
         f"posted_{table.name}",
-        INPUT_COLUMNS[table.name],
+        {**INPUT_COLUMNS[table.name], "line_id": "bigint"},
         ("ap_date", "kind") if table is ADJUSTMENTS else _BY_PERIOD,
     )
     for table in DOCUMENT_TABLES
 }
 
-# Invoices, links and lots span periods, so each month keeps its own state of them (`as_of`).
-# A month can then be costed again from exactly what the month before left.
-INVOICES = Table(
-    "import_invoices", {**INPUT_COLUMNS["import_invoices"], "as_of": "date"}, ("as_of",)
+# Of invoices, links and lots, each month (`as_of`) stores the rows that it changed.
+INVOICES, LINKS = (
+    Table(name, {**INPUT_COLUMNS[name], "row_key": "binary", "as_of": "date"}, ("as_of",))
+    for name in ("import_invoices", "lot_links")
 )
-LINKS = Table("lot_links", {**INPUT_COLUMNS["lot_links"], "as_of": "date"}, ("as_of",))
 LOTS = Table(
     "import_lots",
     {
@@ -77,6 +92,7 @@ LOTS = Table(
     },
     ("as_of",),
 )
+KEPT_AS_CHANGES = (INVOICES, LINKS, LOTS)
 
 LOT_RECEIPTS = Table(
     "lot_receipts",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
 from collections.abc import Iterable
 from datetime import date
 from decimal import Decimal
@@ -17,7 +16,7 @@ from costbook.functions.money import money
 from costbook.jobs import outputs
 from costbook.jobs.books import Books
 from costbook.operators import periods
-from costbook.operators.documents import DOCUMENT_NAMES, DOCUMENT_TABLES
+from costbook.operators.documents import DOCUMENT_NAMES
 from costbook.operators.impairment import RULE_KEY, carry_impairment_rules
 from costbook.operators.keyed import upsert
 from costbook.operators.periods import SETTING_KEY, Stage
@@ -43,11 +42,7 @@ def open_settings(books: Books, config: CostingConfig, starting: Iterable[Stage]
     entered or corrected since takes effect.
     """
     period = config.period
-    settings = assign(books.inputs["period_settings"], origin="'input'")
-    if books.store.holds(outputs.SETTINGS):
-        own = books.store.read(outputs.SETTINGS).where("origin != 'input'")
-        lasting = own.where((F.col("origin") == "recorded") | ~booked_to(period))
-        settings = upsert(settings, lasting, SETTING_KEY)
+    settings = books.settings(reopening=period)
     flags = periods.stage_flags(starting, done=False)
     carried = periods.carried_settings(settings, config, start_calendar=bool(flags))
     opened = upsert(settings, assign(carried, origin="'carried'"), SETTING_KEY)
@@ -91,10 +86,9 @@ def close_period(books: Books, config: CostingConfig) -> tuple[bool, DataFrame]:
     Returns whether it was closed, and the check of every period as it stood before.
     """
     books.check_schemas(["period_settings", "warehouse_master", *DOCUMENT_NAMES])
-    documents = {table.name: books.documents_with_status(table) for table in DOCUMENT_TABLES}
-    tables = ChainMap(documents, books.tables())
+    tables = books.tables_with_status(config.non_stock_patterns)
     check = materialize(close_period_check(tables, config.non_stock_patterns))
     passes = not check.where(booked_to(config.period) & F.col("can_close")).isEmpty()
     if passes:
-        books.update_calendar(config.period, closed=1)
+        books.update_calendar(config.period, closed=1, closed_here=True)
     return passes, check

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from costbook.jobs import outputs
 from costbook.jobs.books import STAGE_CLASSES, Books
 from costbook.operators import documents
-from costbook.operators.documents import ADJUSTMENTS, MOVEMENTS, RECEIPTS, SALES, DocumentTable
+from costbook.operators.documents import (
+    ADJUSTMENTS,
+    DELIVERED,
+    MOVEMENTS,
+    RECEIPTS,
+    SALES,
+    DocumentTable,
+)
 from costbook.operators.periods import Stage, first_open_period, stage_flags
 from costbook.session import in_parallel
 from costbook.sources.store import TableStore
@@ -36,7 +43,7 @@ def undo_ledger_stage(store: TableStore, period: date, stage: Stage) -> None:
     store.clear(outputs.LEDGER, period, STAGE_CLASSES[stage])
 
 
-def reset_stages(books: Books, period: date, *stages: Stage) -> None:
+def reset_stages(books: Books, period: date, *stages: Stage, even_if_closed: bool = False) -> None:
     """Mark stages of a month as not done. For valuation, that is all.
 
     For inbound and outbound, also remove the postings, clear the posted flags, and book every line
@@ -47,6 +54,9 @@ def reset_stages(books: Books, period: date, *stages: Stage) -> None:
         for table, of_stage in RESET_KINDS[stage].items():
             kinds[table] = kinds.get(table, ()) + of_stage
     books.check_schemas(["period_settings", *(table.name for table in kinds)])
+    books.require_open([period], even_if_closed)
+    if kinds and books.store.slices(outputs.DOCUMENTS[DELIVERED]):
+        kinds[DELIVERED] = sum(kinds.values(), ())
 
     books.update_calendar(period, **stage_flags(stages, done=False))
     for stage in STAGE_CLASSES.keys() & stages:
@@ -73,14 +83,11 @@ def _reset_lines(
     if table is ADJUSTMENTS:
         for kind in kinds:
             books.store.clear(outputs.POSTED[table], period, kind)
-    else:
+    elif table is not DELIVERED:
         books.store.clear(outputs.POSTED[table], period)
 
 
 def _reset_links(books: Books, period: date) -> None:
-    if books.store.holds(outputs.LINKS, period):
-        links = books.store.read(outputs.LINKS, period)
-    else:
-        links = books.opening_state(period)["lot_links"]
+    links = books.state(outputs.LINKS, period)
     unflagged = documents.reset_allocation_flags(links, period, F.col("kind") == "po")
-    books.store.replace(outputs.LINKS, unflagged, period)
+    books.save_changes(outputs.LINKS, unflagged, period)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costbook.config import CostingConfig
+from costbook.functions.columns import pad_columns
 from costbook.functions.dates import timestamp
 from costbook.jobs import outputs
 from costbook.jobs.books import Books
@@ -25,11 +26,10 @@ from costbook.operators.screening import month_lines
 from costbook.plans.inbound import (
     inbound_postings,
     month_invoices,
-    month_register,
     prepared_receipts,
     receipt_postings,
 )
-from costbook.plans.month import StoredMonth, WriteDown, pooled, stock_postings
+from costbook.plans.month import StoredMonth, WriteDown, completed_ledger
 from costbook.plans.outbound import outbound_postings
 from costbook.session import in_parallel
 from costbook.sources.inputs import Tables
@@ -39,7 +39,9 @@ from costbook.sources.scratch import materialize
 def _store_posted(
     books: Books, table: DocumentTable, lines: DataFrame, config: CostingConfig, *kind: str
 ) -> DataFrame:
-    return books.save(outputs.POSTED[table], mark_allocated(lines), config, *kind)
+    """The books count these lines as posted only once the stage's flag has risen."""
+    stored = outputs.POSTED[table]
+    return books.save(stored, pad_columns(mark_allocated(lines), stored.columns), config, *kind)
 
 
 def _store_adjustments(books: Books, tables: Tables, config: CostingConfig, kind: str) -> None:
@@ -47,33 +49,53 @@ def _store_adjustments(books: Books, tables: Tables, config: CostingConfig, kind
     _store_posted(books, ADJUSTMENTS, lines, config, kind)
 
 
-def store_inbound(books: Books, tables: Tables, config: CostingConfig) -> None:
-    """Store the Increase postings, their documents, and the updated invoices, links and lots."""
-    period = config.period
-    receipts, register, _ = in_parallel(
+def store_receipts(books: Books, tables: Tables, config: CostingConfig) -> DataFrame:
+    """Store the month's receipt adjustments and prepared receipts, and return the receipts."""
+    receipts, _ = in_parallel(
         books.spark,
         lambda: _store_posted(books, RECEIPTS, prepared_receipts(tables, config), config),
-        lambda: materialize(month_register(tables, period)),
         lambda: _store_adjustments(books, tables, config, "receipt_adjustment"),
     )
-    absorbed = lots.allocate_lot_charges(receipts, register, period)
+    return receipts
+
+
+def store_increases(
+    books: Books, tables: Tables, config: CostingConfig, receipts: DataFrame, absorbed: DataFrame
+) -> None:
+    """Replace the month's Increase rows, given its prepared receipts and its lot receipts."""
+    landed = materialize(receipt_postings(tables, config, receipts, absorbed))
+    postings = enrich_ledger(inbound_postings(landed, tables, config), tables)
+    books.save(outputs.LEDGER, postings, config, "Increase")
 
-    def store_postings() -> None:
-        landed = materialize(receipt_postings(tables, config, receipts, absorbed))
-        postings = enrich_ledger(inbound_postings(landed, tables, config), tables)
-        books.save(outputs.LEDGER, postings, config, "Increase")
 
-    def store_lots() -> None:
-        stored = books.save(outputs.LOT_RECEIPTS, absorbed, config)
-        books.save_register(lots.lot_progress(register, stored, period), config)
+def store_inbound(books: Books, tables: Tables, config: CostingConfig) -> None:
+    """Store the Increase postings, their documents, and the changed invoices, links and lots."""
+    period = config.period
+
+    def link_and_register() -> tuple[DataFrame, DataFrame]:
+        linked = materialize(month_invoices(tables, period))
+        return linked, materialize(lots.register_lots(tables["import_lots"], linked, period))
+
+    receipts, (invoices, register) = in_parallel(
+        books.spark, lambda: store_receipts(books, tables, config), link_and_register
+    )
+
+    def allocate_and_post() -> None:
+        allocation = lots.allocate_lot_charges(receipts, register, period)
+        absorbed = books.save(outputs.LOT_RECEIPTS, allocation, config)
+        in_parallel(
+            books.spark,
+            lambda: store_increases(books, tables, config, receipts, absorbed),
+            lambda: books.save_register(lots.lot_progress(register, absorbed, period), config),
+        )
 
     def store_purchase_documents() -> None:
-        invoices = lots.mark_received_invoices(month_invoices(tables, period), receipts, period)
-        books.save(outputs.INVOICES, invoices, config)
+        marked = lots.mark_received_invoices(invoices, receipts, period)
+        books.save_changes(outputs.INVOICES, marked, period)
         links = lots.mark_received_links(tables["lot_links"], receipts, period)
-        books.save(outputs.LINKS, links, config)
+        books.save_changes(outputs.LINKS, links, period)
 
-    in_parallel(books.spark, store_postings, store_lots, store_purchase_documents)
+    in_parallel(books.spark, allocate_and_post, store_purchase_documents)
 
 
 def store_outbound(books: Books, tables: Tables, config: CostingConfig) -> None:
@@ -89,11 +111,8 @@ def store_outbound(books: Books, tables: Tables, config: CostingConfig) -> None:
 
 
 def _costed_ledger(books: Books, tables: Tables, config: CostingConfig) -> DataFrame:
-    """The stored postings, without what an earlier valuation added, completed and priced."""
-    stored = books.store.read(outputs.LEDGER, config.period).drop(*outputs.AUDIT_STAMPS)
-    posted = stored.where("source NOT IN ('opening', 'inventory_adjustment')")
-    complete = posted.unionByName(stock_postings(tables, config))
-    ledger = pooled(complete, tables).drop(*valuation.STOCK_ATTRIBUTES)
+    """The stored postings, completed and priced."""
+    ledger = completed_ledger(books.load(outputs.LEDGER, config.period), tables, config)
     prices = attach_item_attributes(valuation.price_list(ledger), tables["item_master"])
     costed = valuation.cost_outflows(valuation.apply_unit_cost(ledger, materialize(prices)))
     stamp = F.when(F.col("source") == "opening", timestamp(config.period)).otherwise(

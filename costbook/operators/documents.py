@@ -24,6 +24,7 @@ class DocumentTable:
     """A table of document lines, with the SQL expression for each thing that all lines have."""
 
     name: str
+    kinds: tuple[str, ...]
     kind: str = "kind"
     dated: str = "doc_date"
     warehouse: str = "store_code"
@@ -37,16 +38,33 @@ class DocumentTable:
 
 
 SALES = DocumentTable(
-    "store_sales", kind="'sale'", dated="sales_date", qty="quantity", amount="sales_amt"
+    "store_sales", ("sale",), "'sale'", dated="sales_date", qty="quantity", amount="sales_amt"
 )
 RECEIPTS = DocumentTable(
-    "goods_receipts", kind="'receipt'", warehouse="location_code", amount="qty * unit_price"
+    "goods_receipts",
+    ("receipt",),
+    "'receipt'",
+    warehouse="location_code",
+    amount="qty * unit_price"
+)
+MOVEMENTS = DocumentTable(
+    "stock_movements", ("transfer", "special"), warehouse="document_warehouse", amount="0"
+)
+ADJUSTMENTS = DocumentTable(
+    "stock_adjustments", ("receipt_adjustment", "inventory_adjustment"), sku="item_color"
 )
-MOVEMENTS = DocumentTable("stock_movements", warehouse="document_warehouse", amount="0")
-ADJUSTMENTS = DocumentTable("stock_adjustments", sku="item_color")
 DOCUMENT_TABLES = (SALES, RECEIPTS, MOVEMENTS, ADJUSTMENTS)
 DOCUMENT_NAMES = tuple(table.name for table in DOCUMENT_TABLES)
 
+# Further lines of all four tables, from sources that number them.
+DELIVERED = DocumentTable(
+    "document_deliveries",
+    tuple(kind for table in DOCUMENT_TABLES for kind in table.kinds),
+    "doc_kind",
+    warehouse="warehouse_code",
+    sku=f"IF(doc_kind IN {ADJUSTMENTS.kinds}, item_color, {SKU})",
+)
+
 
 def as_lines(table: DocumentTable, rows: DataFrame, *extra: Column | str) -> DataFrame:
     """Rows of one document table under the column names that all of them share."""

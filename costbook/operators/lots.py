@@ -109,7 +109,8 @@ def register_lots(register: DataFrame, invoices: DataFrame, period: date) -> Dat
     """The register plus, with `is_new`, each unregistered lot that has a supplier invoice."""
     invoiced = billed_totals(invoices).where("has_goods").drop("has_goods")
     new = invoiced.join(register, "lot_no", "left_anti")
-    return assign(register, is_new="false").unionByName(
+    known = register if "is_new" in register.columns else assign(register, is_new="false")
+    return known.unionByName(
         assign(new, ap_date=F.lit(period), is_new="true"), allowMissingColumns=True
     )
 

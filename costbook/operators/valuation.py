@@ -66,6 +66,13 @@ def price_list(ledger: DataFrame) -> DataFrame:
     return condense(weighted_average_cost(ledger), ["item_color"], unit_costs=costs)
 
 
+def sum_alike_postings(ledger: DataFrame) -> DataFrame:
+    """One row for all of a pool's postings that are priced alike. Pricing rounds nothing."""
+    alike = ledger.groupBy(*POOL_KEY, "change_class", "posting_type", "transfer_stock_type")
+    amounts = {name: money(f"sum({name})") for name in ("amount_dc", "amount_lc")}
+    return alike.agg(*named(qty="sum(qty)", **amounts))
+
+
 def apply_unit_cost(ledger: DataFrame, prices: DataFrame) -> DataFrame:
     """Set `unit_cost`: from the sender's pool on movements that name one, else from the row's own.
 

@@ -54,6 +54,13 @@ def pooled(postings: DataFrame, tables: Tables) -> DataFrame:
     return drop_unpooled_rows(attach_store_attributes(postings, tables["warehouse_master"]))
 
 
+def completed_ledger(stored: DataFrame, tables: Tables, config: CostingConfig) -> DataFrame:
+    """Stored postings with the month's `stock_postings` in place of any that they had, pooled."""
+    posted = stored.where("source NOT IN ('opening', 'inventory_adjustment')")
+    complete = posted.unionByName(materialize(stock_postings(tables, config)))
+    return pooled(complete, tables).drop(*valuation.STOCK_ATTRIBUTES)
+
+
 class WriteDown:
     """A month's stock per store type, brand and season, its rules, and the resulting amounts."""
 
@@ -106,9 +113,13 @@ class CostedMonth(ABC):
         warehouses = self.tables["warehouse_master"]
         return store_markup(self.costed, warehouses, rate, self.config.markup_basis)
 
+    def pool_values(self) -> DataFrame:
+        """Closing quantity and value per pool."""
+        return valuation.close_pool_inventory(self.costed)
+
     def write_down(self) -> WriteDown:
         """The impairment of the closing stock."""
-        pools = self.described(valuation.close_pool_inventory(self.costed))
+        pools = self.described(self.pool_values())
         return WriteDown(
             materialize(impairment.impairment_base(pools)),
             impairment.carry_impairment_rules(self.tables["impairment_rules"], self.config.period),
@@ -127,7 +138,33 @@ class StoredMonth(CostedMonth):
         return self._stored_ledger
 
 
-class TrialMonth(CostedMonth):
+class UnpricedMonth(CostedMonth):
+    """A month whose `ledger` has yet to be priced."""
+
+    @cached_property
+    def costed(self) -> DataFrame:
+        prices = materialize(valuation.price_list(self.ledger))
+        return valuation.cost_outflows(valuation.apply_unit_cost(self.ledger, prices))
+
+    def pool_values(self) -> DataFrame:
+        sums = materialize(valuation.sum_alike_postings(self.ledger))
+        priced = valuation.apply_unit_cost(sums, valuation.price_list(sums))
+        return valuation.close_pool_inventory(valuation.cost_outflows(priced))
+
+
+class PostedMonth(UnpricedMonth):
+    """A month whose inbound and outbound postings are in the books."""
+
+    def __init__(self, postings: DataFrame, tables: Tables, config: CostingConfig) -> None:
+        super().__init__(tables, periods.with_local_currency(config, tables))
+        self._postings = postings
+
+    @cached_property
+    def ledger(self) -> DataFrame:
+        return completed_ledger(self._postings, self.tables, self.config)
+
+
+class TrialMonth(UnpricedMonth):
     """A month costed straight from the inputs, without books. See `cost_month`."""
 
     def __init__(
@@ -142,11 +179,6 @@ class TrialMonth(CostedMonth):
         increases = pooled(inbound_postings(self._landed, self.tables, self.config), self.tables)
         return self._others.union(increases.selectExpr(*self._others.columns))
 
-    @cached_property
-    def costed(self) -> DataFrame:
-        prices = materialize(valuation.price_list(self.ledger))
-        return valuation.cost_outflows(valuation.apply_unit_cost(self.ledger, prices))
-
     def with_residual_base(self, base: str) -> TrialMonth:
         """The same month under another `fx_residual_base`, without posting it again."""
         config = replace(self.config, fx_residual_base=base)

@@ -44,6 +44,11 @@ class LazyTables(Mapping[str, DataFrame]):
         return len(INPUT_COLUMNS)
 
 
+def overridden(tables: Tables, openers: Mapping[str, Callable[[], DataFrame]]) -> Tables:
+    """The tables, with some of them opened by other functions on first use."""
+    return LazyTables(lambda name: openers[name]() if name in openers else tables[name])
+
+
 def read_tables(spark: SparkSession, data_dir: str, verify: bool = False) -> Tables:
     """The tables `<data_dir>/<name>.parquet`, which may be files or folders.
 

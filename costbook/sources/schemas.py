@@ -154,6 +154,41 @@ INPUT_COLUMNS: Mapping[str, Columns] = {
         "impair_type": "int",
         "impair_year": "int",
     },
+    "impairment_bookings": {
+        "booking_id": "bigint",
+        "ap_date": "date",
+        "store_type": "string",
+        "brand": "string",
+        "fn_season": "string",
+        "ttl_qty": "bigint",
+        "ttl_cost": MONEY,
+        "ttl_impair_amt": MONEY,
+    },
+    "document_deliveries": {
+        "line_id": "bigint",
+        "delivery_no": "int",
+        "doc_kind": "string",
+        "ap_date": "date",
+        "doc_date": TIMESTAMP,
+        "sales_type": "string",
+        "move_type": "string",
+        "warehouse_code": "string",
+        "recipient_warehouse": "string",
+        "item_code": "string",
+        "color_code": "string",
+        "item_color": "string",
+        "asn_invoice_no": "string",
+        "vendor_account_number": "string",
+        "profit_center": "string",
+        "unit_price": MONEY,
+        "qty": "bigint",
+        "sales_amt": MONEY,
+        "retail_amt": MONEY,
+        "amount": MONEY,
+        "remark": "string",
+        "cancelled": "int",
+        "allocated_flg": "int",
+    },
 }
 
 # `source` names the kind of document behind a posting. `posting_type` cannot, because sales and

@@ -73,6 +73,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self._folder = Folder(spark, location)
+        self.location = self._folder.location
         self._numbering = threading.Lock()
         self._commits: dict[str, list[Slice]] = {}
 
