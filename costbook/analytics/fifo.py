@@ -9,34 +9,41 @@ from costbook.functions.columns import assign, named
 from costbook.functions.money import money, money_total, share, total
 from costbook.operators.keyed import window_per
 from costbook.operators.ledger import DAY_IN_PERIOD
+from costbook.operators.valuation import SETS_COST, cost_basis
 
 
 def fifo_closing_value(costed: DataFrame) -> DataFrame:
     """Per SKU in stock, its booked value against its value if the oldest goods had left first.
 
-    The layers are the opening stock and each day's receipts at landed cost, so a SKU has 32 at
-    most. The closing quantity is taken from the newest layers; what they do not cover is
-    `uncovered_qty` and has no value.
+    The layers are the opening stock and each day's inbound postings, so a SKU has 32 at most. Value
+    without a quantity, such as an exchange residual or a credit note, is spread by quantity over
+    the month's layers, or goes to the opening stock if there are none. A day that nets to a
+    negative quantity counts as goods leaving. The closing quantity is taken from the newest layers;
+    what they do not cover is `uncovered_qty` and has no value.
     """
-    layered = "source IN ('opening', 'receipt')"
-    layer_day = f"IF(source = 'receipt', {DAY_IN_PERIOD}, date_sub(ap_date, 1))"
+    layer_day = f"""CASE WHEN NOT ({SETS_COST}) OR coalesce(qty, 0) = 0 THEN NULL
+        WHEN change_class = 'Increase' THEN {DAY_IN_PERIOD} ELSE date_sub(ap_date, 1) END"""
     layers = (
         costed.where("item_color IS NOT NULL")
-        .groupBy("item_color", *named(layer_day=layer_day))
-        .agg(
-            *named(
-                layer_qty=F.greatest(total("qty", layered), F.lit(0)),
-                layer_amt=money_total("amount_lc", layered),
-                qty=total("qty"),
-                amount=money_total("amount_lc"),
-            )
-        )
+        .groupBy("item_color", "ap_date", *named(layer_day=layer_day))
+        .agg(*named(**cost_basis(), qty=total("qty"), amount=money_total("amount_lc")))
     )
     newest_first = window_per("item_color").orderBy(F.desc("layer_day"))
     all_layers = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     newer_layers = newest_first.rowsBetween(Window.unboundedPreceding, -1)
-    left_over = F.sum("qty").over(all_layers) - F.zeroifnull(F.sum("layer_qty").over(newer_layers))
-    kept = assign(layers, kept_qty=F.greatest(F.least(left_over, F.col("layer_qty")), F.lit(0)))
+    units = F.expr("greatest(basis_qty, 0)")
+    of_month = F.when(F.expr("layer_day >= ap_date"), units).otherwise(0)
+    received = F.sum(of_month).over(all_layers)
+    left_over = F.sum("qty").over(all_layers) - F.zeroifnull(F.sum(units).over(newer_layers))
+    weighed = assign(
+        layers,
+        kept_qty=F.greatest(F.least(left_over, units), F.lit(0)),
+        loose_amt=money(F.expr("sum(IF(basis_qty = 0, basis_amt, 0))").over(all_layers)),
+        bearing=F.when(received > 0, of_month).otherwise(units),
+        all_bearing=F.when(received > 0, received).otherwise(F.sum(units).over(all_layers)),
+    )
+    borne = F.zeroifnull(share("loose_amt", "bearing", "all_bearing"))
+    kept = assign(weighed, layer_amt=money(F.col("basis_amt") + borne), layer_qty=units)
     skus = kept.groupBy("item_color").agg(
         *named(
             qty="sum(qty)",

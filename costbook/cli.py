@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame
 
 from costbook import jobs
 from costbook.config import CHOICES, CostingConfig
-from costbook.errors import CostingError
+from costbook.errors import ClosedPeriodError, CostingError
 from costbook.jobs import Books, Stage
+from costbook.jobs.deliveries import split_deliveries
+from costbook.jobs.steps import INBOUND_STEPS
+from costbook.operators.documents import DELIVERED
 from costbook.queries.catalog import all_queries
 from costbook.session import get_session
 from costbook.sources.store import TableStore
@@ -35,7 +38,11 @@ def _config(args: argparse.Namespace) -> CostingConfig:
         raise CostingError("this command needs --period")
     chosen = {option: getattr(args, option) for option in CHOICES}
     return CostingConfig(
-        args.period, args.currency, truncate_overhead_base=not args.exact_overhead_base, **chosen
+        args.period,
+        args.currency,
+        truncate_overhead_base=not args.exact_overhead_base,
+        even_if_closed=args.even_if_closed,
+        **chosen,
     )
 
 
@@ -43,18 +50,18 @@ def _books(args: argparse.Namespace) -> Books:
     return Books.at(get_session(), args.data, args.books)
 
 
-def _books_to_change(args: argparse.Namespace) -> Books:
-    books = _books(args)
-    if not args.even_if_closed and books.is_closed(_config(args).period):
-        raise CostingError(f"{args.period} is closed; pass --even-if-closed to change it")
-    return books
-
-
 def _load(args: argparse.Namespace) -> DataFrame:
     """Copy the documents, or one period of them, into the books and show control totals."""
     return jobs.load_documents(_books(args), args.period)
 
 
+def _deliver(args: argparse.Namespace) -> None:
+    """Take the deliveries of numbered lines that the books have not taken yet."""
+    books = _books(args)
+    for delivery in split_deliveries(books.inputs[DELIVERED.name]):
+        jobs.take_delivery(books, delivery)
+
+
 def _open(args: argparse.Namespace) -> None:
     """Open a month, carrying rates and impairment rules into it."""
     jobs.open_month(_books(args), _config(args))
@@ -62,7 +69,12 @@ def _open(args: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     """Cost a month, or some of its stages, replacing what is stored for it."""
-    jobs.run_stages(_books_to_change(args), _config(args), *map(_STAGES.get, args.stages))
+    jobs.run_stages(_books(args), _config(args), *map(_STAGES.get, args.stages))
+
+
+def _step(args: argparse.Namespace) -> None:
+    """Do one step of a month's inbound stage."""
+    INBOUND_STEPS[args.name](_books(args), _config(args))
 
 
 def _resume(args: argparse.Namespace) -> None:
@@ -72,17 +84,20 @@ def _resume(args: argparse.Namespace) -> None:
 
 def _reset(args: argparse.Namespace) -> None:
     """Undo stages of a month and rebook the documents dated in it."""
-    jobs.reset_stages(_books_to_change(args), _config(args).period, *map(_STAGES.get, args.stages))
+    stages = map(_STAGES.get, args.stages)
+    jobs.reset_stages(
+        _books(args), _config(args).period, *stages, even_if_closed=args.even_if_closed
+    )
 
 
 def _rerun(args: argparse.Namespace) -> None:
     """Undo all stages of a month and cost it again."""
-    jobs.rerun_month(_books_to_change(args), _config(args))
+    jobs.rerun_month(_books(args), _config(args))
 
 
 def _restate(args: argparse.Namespace) -> DataFrame:
     """Correct a month's exchange rate, cost again from there and show what changed."""
-    books = _books_to_change(args)
+    books = _books(args)
     return jobs.restate_exchange_rate(books, _config(args), args.from_currency, args.rate)
 
 
@@ -104,6 +119,15 @@ def _query(args: argparse.Namespace) -> DataFrame:
         "interval": lambda: args.interval,
     }
     wanted = arguments.keys() & inspect.signature(query).parameters.keys()
+    options = {
+        "books": {"books_dir"},
+        "period": {"config", "month"},
+        "through": {"last"},
+        "interval": {"interval"},
+    }
+    for option, parameters in options.items():
+        if getattr(args, option) and not parameters & wanted:
+            raise CostingError(f"{args.name} has no use for --{option}")
     return query(get_session(), args.data, **{name: arguments[name]() for name in wanted})
 
 
@@ -129,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(name: str, command: Command) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        sub.set_defaults(command=command)
+        sub.set_defaults(command=command, even_if_closed=False)
         sub.add_argument("--data", required=True, help="folder of the input tables")
         sub.add_argument("--books", required=command is not _query, help="folder of the results")
         sub.add_argument("--period", type=month, help="accounting month, as YYYY-MM")
@@ -142,14 +166,15 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
         if command in (_resume, _query):
             sub.add_argument("--through", type=month, help="last month of a range")
-        if command in (_run, _reset, _rerun, _restate):
+        if command in (_run, _step, _resume, _reset, _rerun, _restate, _query):
             sub.add_argument("--even-if-closed", action="store_true")
         if command in (_run, _reset):
             sub.add_argument("--stages", nargs="+", choices=_STAGES, default=list(_STAGES))
         return sub
 
-    for command in (_load, _open, _run, _resume, _reset, _rerun, _close):
+    for command in (_load, _deliver, _open, _run, _resume, _reset, _rerun, _close):
         add(command.__name__.lstrip("_"), command)
+    add("step", _step).add_argument("name", choices=INBOUND_STEPS)
     restate = add("restate", _restate)
     restate.add_argument("from_currency")
     restate.add_argument("rate", type=Decimal)
@@ -167,7 +192,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         result = args.command(args)
     except CostingError as error:
-        print(f"costbook: {error}", file=sys.stderr)
+        hint = "; pass --even-if-closed to change it" * isinstance(error, ClosedPeriodError)
+        print(f"costbook: {error}{hint}", file=sys.stderr)
         return 1
     if result is not None and args.out:
         result.write.option("header", True).format(args.format).save(args.out)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from costbook.config import CostingConfig
 from costbook.jobs.books import Books
 from costbook.plans.month import CostedMonth, cost_month
-from costbook.sources.inputs import read_tables
+from costbook.sources.inputs import Tables, read_tables
 from costbook.sources.scratch import scratch_folder
 
 DEFAULT_CONFIG = CostingConfig(period=date(2019, 11, 1), local_currency="CNY")
@@ -20,7 +20,23 @@ DEFAULT_LAST_PERIOD = date(2020, 1, 1)
 
 def open_books(spark: SparkSession, data_dir: str, books_dir: str | None) -> Books:
     """The books in `books_dir`, or else empty trial books that last as long as the application."""
-    return Books.at(spark, data_dir, books_dir or scratch_folder(spark))
+    return Books.at(spark, data_dir, books_dir or scratch_folder(spark), trial=books_dir is None)
+
+
+def current_tables(spark: SparkSession, data_dir: str, books_dir: str | None) -> Tables:
+    """The tables as they stand in the books in `books_dir`, or else as given."""
+    if books_dir is None:
+        return read_tables(spark, data_dir)
+    return Books.at(spark, data_dir, books_dir).tables()
+
+
+def opening_tables(
+    spark: SparkSession, data_dir: str, config: CostingConfig, books_dir: str | None
+) -> Tables:
+    """The tables as the month opens with them in the books in `books_dir`, or else as given."""
+    if books_dir is None:
+        return read_tables(spark, data_dir)
+    return Books.at(spark, data_dir, books_dir).opening_state(config.period)
 
 
 def costed_month(

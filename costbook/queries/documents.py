@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from costbook import jobs
-from costbook.queries.defaults import open_books
+from costbook.jobs.deliveries import delivered_lines, split_deliveries, taken_deliveries
+from costbook.operators.documents import DELIVERED
+from costbook.queries.defaults import current_tables, open_books
 from costbook.reports import documents
-from costbook.sources.inputs import read_tables
 
 
 def load_documents(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> DataFrame:
@@ -32,11 +33,25 @@ def roll_late_documents(
     return jobs.roll_late_documents(open_books(spark, data_dir, books_dir))
 
 
-def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def redeliver_documents(
+    spark: SparkSession, data_dir: str, books_dir: str | None = None
+) -> DataFrame:
+    """Take all deliveries in order, rebooking late lines after the first; return the lines."""
+    books = open_books(spark, data_dir, books_dir)
+    for delivery in split_deliveries(books.inputs[DELIVERED.name]):
+        jobs.take_delivery(books, delivery)
+        if len(taken_deliveries(books)) == 1:
+            jobs.roll_late_documents(books, [DELIVERED])
+    return delivered_lines(books)
+
+
+def duplicate_documents(
+    spark: SparkSession, data_dir: str, books_dir: str | None = None
+) -> DataFrame:
     """Lines that were delivered or entered more than once."""
-    return documents.duplicate_documents(read_tables(spark, data_dir))
+    return documents.duplicate_documents(current_tables(spark, data_dir, books_dir))
 
 
-def cutoff_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def cutoff_report(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> DataFrame:
     """Per store, what was booked to another month than it is dated in."""
-    return documents.cutoff_report(read_tables(spark, data_dir))
+    return documents.cutoff_report(current_tables(spark, data_dir, books_dir))

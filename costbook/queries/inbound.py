@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 
 from costbook import jobs
 from costbook.config import FEES_BY_VALUE_CURRENCIES, CostingConfig
-from costbook.jobs import outputs
+from costbook.jobs import outputs, steps
 from costbook.operators import inbound, lots
 from costbook.operators.documents import RECEIPTS
 from costbook.operators.periods import with_local_currency
 from costbook.operators.screening import kept_lines
 from costbook.plans import inbound as plans
-from costbook.queries.defaults import DEFAULT_CONFIG, DEFAULT_LAST_PERIOD, open_books
-from costbook.session import in_parallel
-from costbook.sources.inputs import read_tables
-from costbook.sources.scratch import materialize
+from costbook.queries.defaults import (
+    DEFAULT_CONFIG,
+    DEFAULT_LAST_PERIOD,
+    current_tables,
+    open_books,
+    opening_tables,
+)
 
 
 def link_invoices_to_lots(
@@ -28,15 +31,15 @@ def link_invoices_to_lots(
     config: CostingConfig = DEFAULT_CONFIG,
     books_dir: str | None = None,
 ) -> DataFrame:
-    """Store all invoices with the lot that the month's links assign them to."""
+    """Store the lots that the month's links assign to invoices; return all invoices."""
     books = open_books(spark, data_dir, books_dir)
-    invoices = plans.month_invoices(books.opening_state(config.period), config.period)
-    return books.save(outputs.INVOICES, invoices, config)
+    steps.link_invoices(books, config)
+    return books.load(outputs.INVOICES, config.period)
 
 
-def prepare_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_receipts(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> DataFrame:
     """The screened receipt lines of all periods, each with its vendor's currency and its lot."""
-    tables = read_tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, books_dir)
     kept = kept_lines(RECEIPTS, tables)
     return inbound.prepare_receipts(kept, tables["item_master"], tables["lot_links"]).select(
         "ap_date", "doc_date", "location_code", "item_code", "color_code",
@@ -52,8 +55,8 @@ def register_lots(
 ) -> DataFrame:
     """Add the lots first seen in the month to the stored register; return the register."""
     books = open_books(spark, data_dir, books_dir)
-    register = plans.month_register(books.opening_state(config.period), config.period)
-    stored = books.save_register(register, config)
+    steps.register_lots(books, config)
+    stored = books.load(outputs.LOTS, config.period)
     return stored.drop("lot_receipts", "is_received", *lots.PROGRESS_COLUMNS)
 
 
@@ -65,8 +68,8 @@ def allocate_lot_charges(
 ) -> DataFrame:
     """Store each lot's receipts of the month with the duty and freight that they absorb."""
     books = open_books(spark, data_dir, books_dir)
-    absorbed = plans.month_lot_receipts(books.opening_state(config.period), config)
-    return books.save(outputs.LOT_RECEIPTS, absorbed, config)
+    steps.allocate_lot_charges(books, config)
+    return books.load(outputs.LOT_RECEIPTS, config.period)
 
 
 def lot_progress(
@@ -77,10 +80,8 @@ def lot_progress(
 ) -> DataFrame:
     """Update the stored register with what lots absorbed before and in the month; return those."""
     books = open_books(spark, data_dir, books_dir)
-    tables, period = books.opening_state(config.period), config.period
-    register = materialize(plans.month_register(tables, period))
-    absorbed = lots.allocate_lot_charges(plans.month_receipts(tables, config), register, period)
-    stored = books.save_register(lots.lot_progress(register, absorbed, period), config)
+    steps.record_lot_progress(books, config)
+    stored = books.load(outputs.LOTS, config.period)
     return stored.where("is_received").select("lot_no", *lots.PROGRESS_COLUMNS)
 
 
@@ -89,37 +90,51 @@ def lot_charges_over_months(
     data_dir: str,
     config: CostingConfig = DEFAULT_CONFIG,
     last: date = DEFAULT_LAST_PERIOD,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """Duty and freight absorbed month after month by lots that arrive in several deliveries."""
-    return plans.lot_charges_over_months(read_tables(spark, data_dir), config, last)
+    return plans.lot_charges_over_months(
+        opening_tables(spark, data_dir, config, books_dir), config, last
+    )
 
 
-def overhead_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+def overhead_pool(spark: SparkSession, data_dir: str, books_dir: str | None = None) -> DataFrame:
     """Each period's other import fees and the received quantity and value they are spread over."""
-    tables = read_tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, books_dir)
     return inbound.overhead_pool(tables["import_invoices"], kept_lines(RECEIPTS, tables))
 
 
 def post_receipts(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """The month's receipts at landed cost: converted price plus duty, freight and fees."""
-    return plans.receipt_postings(read_tables(spark, data_dir), config).drop("source")
+    return plans.receipt_postings(
+        opening_tables(spark, data_dir, config, books_dir), config
+    ).drop("source")
 
 
 def post_receipts_fees_by_value(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """The month's receipts at landed cost for books kept in HKD, which spread fees by value."""
     in_hkd = replace(config, local_currency=FEES_BY_VALUE_CURRENCIES[0])
-    return post_receipts(spark, data_dir, in_hkd)
+    return post_receipts(spark, data_dir, in_hkd, books_dir)
 
 
 def post_fx_residual(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """Per foreign invoice, the adjustment from its posted lines to its converted total."""
-    tables = read_tables(spark, data_dir)
+    tables = opening_tables(spark, data_dir, config, books_dir)
     config = with_local_currency(config, tables)
     return inbound.post_fx_residual(plans.receipt_postings(tables, config), config).drop("source")
 
@@ -132,17 +147,7 @@ def mark_purchase_documents(
 ) -> DataFrame:
     """Store supplier invoices and links whose goods arrived as allocated to the month; list all."""
     books = open_books(spark, data_dir, books_dir)
-    tables, period = books.opening_state(config.period), config.period
-    receipts = materialize(
-        plans.month_receipts(tables, config).select("asn_invoice_no", "lot_no").distinct()
-    )
-    links = lots.mark_received_links(tables["lot_links"], receipts, period)
-    invoices = lots.mark_received_invoices(tables["import_invoices"], receipts, period)
-    in_parallel(
-        spark,
-        lambda: books.save(outputs.LINKS, links, config),
-        lambda: books.save(outputs.INVOICES, invoices, config),
-    )
+    links, invoices = steps.mark_purchase_documents(books, config)
 
     def listed(origin: str, rows: DataFrame) -> DataFrame:
         return rows.where("kind = 'po'").select(

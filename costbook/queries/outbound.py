@@ -11,8 +11,8 @@ from costbook.operators import ledger, outbound
 from costbook.operators.documents import MOVEMENTS, SALES
 from costbook.operators.periods import with_local_currency
 from costbook.operators.screening import kept_lines
-from costbook.queries.defaults import DEFAULT_CONFIG, open_books
-from costbook.sources.inputs import Tables, read_tables
+from costbook.queries.defaults import DEFAULT_CONFIG, current_tables, open_books
+from costbook.sources.inputs import Tables
 
 
 def _currency(config: CostingConfig, tables: Tables) -> str:
@@ -20,19 +20,25 @@ def _currency(config: CostingConfig, tables: Tables) -> str:
 
 
 def post_sales(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """Sale lines of all periods condensed into postings per sales type, warehouse and SKU."""
-    tables = read_tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, books_dir)
     sales = kept_lines(SALES, tables, config.non_stock_patterns)
     return outbound.post_sales(sales, _currency(config, tables)).drop("source")
 
 
 def post_transfers(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """Transfers of all periods as arriving and leaving legs, with the sender's store type."""
-    tables = read_tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, books_dir)
     return outbound.post_transfers(
         kept_lines(MOVEMENTS, tables, config.non_stock_patterns),
         tables["warehouse_master"],
@@ -41,10 +47,13 @@ def post_transfers(
 
 
 def post_special_movements(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """Special inputs, special outputs and stocktake discrepancies of all periods, signed."""
-    tables = read_tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, books_dir)
     return outbound.post_special_movements(
         kept_lines(MOVEMENTS, tables, config.non_stock_patterns),
         tables["warehouse_master"],
@@ -53,10 +62,13 @@ def post_special_movements(
 
 
 def post_adjustments(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """Receipt and inventory adjustments of all periods as postings, line by line."""
-    tables = read_tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, books_dir)
     postings = ledger.post_adjustments(tables["stock_adjustments"], _currency(config, tables))
     return postings.drop("source")
 

@@ -16,8 +16,12 @@ from costbook.jobs.resets import RESET_KINDS
 from costbook.operators import impairment
 from costbook.operators.documents import as_lines
 from costbook.operators.periods import calendar
-from costbook.queries.defaults import DEFAULT_CONFIG, DEFAULT_LAST_PERIOD, open_books
-from costbook.sources.inputs import read_tables
+from costbook.queries.defaults import (
+    DEFAULT_CONFIG,
+    DEFAULT_LAST_PERIOD,
+    current_tables,
+    open_books,
+)
 
 
 def open_periods(
@@ -31,21 +35,25 @@ def open_periods(
     books = open_books(spark, data_dir, books_dir)
     for period in period_range(config.period, last):
         jobs.open_month(books, replace(config, period=period))
-    return books.store.read(outputs.SETTINGS).drop("origin")
+    return books.store.read(outputs.SETTINGS).drop("origin", "closed_here")
 
 
 def carry_impairment_rules(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """The impairment rules that a month opens with."""
-    rules = read_tables(spark, data_dir)["impairment_rules"]
+    rules = current_tables(spark, data_dir, books_dir)["impairment_rules"]
     return impairment.carry_impairment_rules(rules, config.period)
 
 
-def _reset_lines(books: Books, period: date, stage: Stage) -> DataFrame:
-    jobs.reset_stages(books, period, stage)
+def _reset_lines(books: Books, config: CostingConfig, stage: Stage) -> DataFrame:
+    jobs.reset_stages(books, config.period, stage, even_if_closed=config.even_if_closed)
+    tables = books.tables()
     return union_all(
-        as_lines(table, books.documents(table).where(table.is_of(kinds)), "allocated_flg")
+        as_lines(table, tables[table.name].where(table.is_of(kinds)), "allocated_flg")
         for table, kinds in RESET_KINDS[stage].items()
     )
 
@@ -57,7 +65,7 @@ def reset_inbound(
     books_dir: str | None = None,
 ) -> DataFrame:
     """Undo a month's inbound stage; return all receipts and receipt adjustments afterwards."""
-    return _reset_lines(open_books(spark, data_dir, books_dir), config.period, Stage.INBOUND)
+    return _reset_lines(open_books(spark, data_dir, books_dir), config, Stage.INBOUND)
 
 
 def reset_outbound(
@@ -67,7 +75,7 @@ def reset_outbound(
     books_dir: str | None = None,
 ) -> DataFrame:
     """Undo a month's outbound stage; return all sales, movements and inventory adjustments."""
-    return _reset_lines(open_books(spark, data_dir, books_dir), config.period, Stage.OUTBOUND)
+    return _reset_lines(open_books(spark, data_dir, books_dir), config, Stage.OUTBOUND)
 
 
 def reset_valuation(
@@ -78,7 +86,7 @@ def reset_valuation(
 ) -> DataFrame:
     """Mark a month's valuation as not done; return the calendar."""
     books = open_books(spark, data_dir, books_dir)
-    jobs.reset_stages(books, config.period, Stage.VALUATION)
+    jobs.reset_stages(books, config.period, Stage.VALUATION, even_if_closed=config.even_if_closed)
     return calendar(books.store.read(outputs.SETTINGS))
 
 

@@ -15,17 +15,24 @@ from costbook.operators.inbound import derive_receipt_currency
 from costbook.operators.ledger import attach_item_attributes
 from costbook.operators.screening import kept_lines
 from costbook.plans.inbound import month_invoices, month_receipts, month_register, receipt_postings
-from costbook.queries.defaults import DEFAULT_CONFIG, DEFAULT_LAST_PERIOD
+from costbook.queries.defaults import (
+    DEFAULT_CONFIG,
+    DEFAULT_LAST_PERIOD,
+    current_tables,
+    opening_tables,
+)
 from costbook.reports import purchasing
-from costbook.sources.inputs import read_tables
 from costbook.sources.scratch import materialize
 
 
 def vendor_landed_cost(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """The month's landed cost per vendor and currency: product cost, duty, freight and fees."""
-    tables = read_tables(spark, data_dir)
+    tables = opening_tables(spark, data_dir, config, books_dir)
     postings = receipt_postings(tables, config)
     return purchasing.vendor_landed_cost(
         attach_item_attributes(postings, tables["item_master"], ["vendor_account_number"])
@@ -33,25 +40,32 @@ def vendor_landed_cost(
 
 
 def lot_charge_reconciliation(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """Each lot's billed duty and freight against what is registered and what has been absorbed."""
-    tables, period = read_tables(spark, data_dir), config.period
+    tables, period = opening_tables(spark, data_dir, config, books_dir), config.period
     register = materialize(month_register(tables, period))
     absorbed = lots.allocate_lot_charges(month_receipts(tables, config), register, period)
     invoices = month_invoices(tables, period)
     return purchasing.lot_charge_reconciliation(register, invoices, absorbed, period)
 
 
-def invoice_receipt_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_receipt_match(
+    spark: SparkSession, data_dir: str, books_dir: str | None = None
+) -> DataFrame:
     """Supplier invoices against goods received: in transit, short, excess or priced differently."""
-    tables = read_tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, books_dir)
     return purchasing.invoice_receipt_match(tables["import_invoices"], tables["goods_receipts"])
 
 
-def lot_link_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def lot_link_exceptions(
+    spark: SparkSession, data_dir: str, books_dir: str | None = None
+) -> DataFrame:
     """Invoices without a lot, documents linked to several lots, and links without an invoice."""
-    tables = read_tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, books_dir)
     return purchasing.lot_link_exceptions(tables["import_invoices"], tables["lot_links"])
 
 
@@ -60,9 +74,10 @@ def missing_exchange_rates(
     data_dir: str,
     config: CostingConfig = DEFAULT_CONFIG,
     last: date = DEFAULT_LAST_PERIOD,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """Receipts that no exchange rate applies to, even once the months up to `last` are opened."""
-    tables = read_tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, books_dir)
     config = periods.with_local_currency(config, tables)
     settings = given = tables["period_settings"].where("kind = 'exchange'")
     # A carried exchange rate only ever fills a gap, so every month can be opened from the inputs.

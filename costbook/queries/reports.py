@@ -11,14 +11,19 @@ from costbook.config import CostingConfig
 from costbook.functions.dates import add_months
 from costbook.operators import valuation
 from costbook.operators.documents import MOVEMENTS, RECEIPTS
-from costbook.operators.ledger import attach_store_attributes, opening_stock
+from costbook.operators.ledger import attach_store_attributes, drop_unpooled_rows, opening_stock
 from costbook.operators.outbound import IS_SALE, IS_TRANSFER
 from costbook.operators.screening import kept_lines
 from costbook.operators.stock_card import stock_changes
-from costbook.plans.month import all_postings, cost_month
-from costbook.queries.defaults import DEFAULT_CONFIG, costed_month
+from costbook.plans.month import CostedMonth, all_postings, cost_month
+from costbook.queries.defaults import DEFAULT_CONFIG, costed_month, current_tables, opening_tables
 from costbook.reports import accounts, margin, reconciliation, stock, transfers
-from costbook.sources.inputs import read_tables
+
+
+def _impairment_changes(month: CostedMonth) -> DataFrame:
+    return accounts.impairment_roll_forward(
+        month.tables["impairment_bookings"], month.write_down().summary, month.config.period
+    )
 
 
 def stock_roll_forward(
@@ -43,19 +48,53 @@ def inventory_subtotals(
 
 
 def daily_stock_card(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """Per store, SKU and day since the last close: quantities in, out and on hand."""
-    tables = read_tables(spark, data_dir)
+    tables = opening_tables(spark, data_dir, config, books_dir)
     opening = opening_stock(tables["stock_balances"], config.period)
     return stock.daily_stock_card(stock_changes(tables, config), opening)
 
 
 def negative_stock_spells(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """When and how far each store's stock of a SKU fell below zero, and when it recovered."""
-    return stock.negative_stock_spells(daily_stock_card(spark, data_dir, config))
+    tables = opening_tables(spark, data_dir, config, books_dir)
+    opening = attach_store_attributes(
+        opening_stock(tables["stock_balances"], config.period), tables["warehouse_master"]
+    )
+    tracked = drop_unpooled_rows(opening).where("item_color IS NOT NULL")
+    return stock.negative_stock_spells(stock_changes(tables, config), tracked, config.period)
+
+
+def stock_turnover(
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
+) -> DataFrame:
+    """How fast stock turns per store type, brand and season, and how many days it would last."""
+    month = costed_month(spark, data_dir, config, books_dir, "source")
+    return stock.stock_turnover(
+        month.described(stock.pool_flows(month.costed), "brand", "fn_season")
+    )
+
+
+def impairment_roll_forward(
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
+) -> DataFrame:
+    """From last month's write-down to this month's: the charge or release per stock group."""
+    return _impairment_changes(costed_month(spark, data_dir, config, books_dir))
 
 
 def stock_ageing(
@@ -173,10 +212,13 @@ def costing_exceptions(
 
 
 def unit_cost_keeping_charges(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """Pool costs as booked, and as they would be if duty, freight and fees stayed in stock."""
-    month = cost_month(read_tables(spark, data_dir), config)
+    month = cost_month(opening_tables(spark, data_dir, config, books_dir), config)
     keeping = month.with_residual_base("product")
     return reconciliation.compare_costings(
         valuation.close_pool_inventory(month.costed), valuation.close_pool_inventory(keeping.costed)
@@ -197,9 +239,11 @@ def transfer_imbalance(
     return transfers.transfer_imbalance(month.costed)
 
 
-def classify_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_transfers(
+    spark: SparkSession, data_dir: str, books_dir: str | None = None
+) -> DataFrame:
     """Transfers per period and route, classed by the store types at their ends."""
-    tables = read_tables(spark, data_dir)
+    tables = current_tables(spark, data_dir, books_dir)
     return transfers.classify_transfers(kept_lines(MOVEMENTS, tables), tables["warehouse_master"])
 
 
@@ -209,9 +253,12 @@ def journal_entries(
     config: CostingConfig = DEFAULT_CONFIG,
     books_dir: str | None = None,
 ) -> DataFrame:
-    """The month's stock movements as balanced entries for the general ledger."""
+    """The month's stock movements, markup and write-down as balanced general-ledger entries."""
     month = costed_month(spark, data_dir, config, books_dir, "source", "profit_center")
-    return accounts.journal_entries(month.costed)
+    markup = attach_store_attributes(month.markup(), month.tables["warehouse_master"])
+    return accounts.journal_entries(
+        month.costed, markup, _impairment_changes(month), config.fx_residual_base
+    )
 
 
 def net_realisable_value(
@@ -220,15 +267,19 @@ def net_realisable_value(
     config: CostingConfig = DEFAULT_CONFIG,
     books_dir: str | None = None,
 ) -> DataFrame:
-    """Pools whose closing value exceeds what they would fetch at the month's selling prices."""
+    """Pools whose value after write-down exceeds what they would fetch at the month's prices."""
     month = costed_month(spark, data_dir, config, books_dir, "source", "sales_net_amt")
-    return accounts.net_realisable_value(month.costed)
+    pools = month.described(accounts.pools_with_selling_price(month.costed), "brand", "fn_season")
+    return accounts.net_realisable_value(pools, month.write_down().rules)
 
 
 def unpooled_postings(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """The quantities, values and revenue that the month's ledger leaves out, per store."""
-    tables = read_tables(spark, data_dir)
+    tables = opening_tables(spark, data_dir, config, books_dir)
     postings = attach_store_attributes(all_postings(tables, config), tables["warehouse_master"])
     return accounts.unpooled_postings(postings)

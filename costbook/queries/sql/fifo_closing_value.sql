@@ -2,14 +2,22 @@ WITH held AS (
     SELECT item_color, sum(qty)::BIGINT AS qty, sum(amount)::DECIMAL(18, 6) AS amount
     FROM {run_month}
     GROUP BY item_color
-), layers AS (
-    SELECT item_color, source = 'receipt' AS received,
+), days AS (
+    SELECT item_color, source <> 'opening' AS received, coalesce(qty, 0) = 0 AS value_only,
            least(greatest(coalesce(doc_date::DATE, ap_date), ap_date), last_day(ap_date)) AS arrival,
-           sum(qty) AS units, coalesce(sum(amount_lc), 0) AS worth
+           coalesce(sum(qty), 0) AS units, coalesce(sum(amount_lc), 0) AS own_worth
     FROM {costed_postings}
-    WHERE source IN ('opening', 'receipt')
+    WHERE change_class <> 'Decrease'
     GROUP BY ALL
-    HAVING units > 0
+), bearers AS (
+    SELECT *, (SELECT coalesce(sum(own_worth), 0) FROM days d
+               WHERE d.item_color = days.item_color AND d.units = 0) AS loose,
+           if(received = max(received) OVER (PARTITION BY item_color), units, 0) AS bearing,
+           sum(units) OVER (PARTITION BY item_color, received) AS alike
+    FROM days
+    WHERE units > 0
+), layers AS (
+    SELECT *, own_worth + {share(loose, bearing, alike)} AS worth FROM bearers
 ), taken AS (
     SELECT *,
            sum(units) OVER (PARTITION BY item_color ORDER BY received DESC, arrival DESC) AS reach,

@@ -5,9 +5,11 @@ WITH sold AS (
     WHERE source = 'sale'
     GROUP BY ALL
 )
-SELECT store_type, item_color, qty, amount, units_sold,
+SELECT store_type, item_color, qty, amount,
+       coalesce({share(amount, impair_ratio, 1)}, 0) AS impair_amt, units_sold,
        {share(revenue, 1, units_sold)} AS selling_price,
        (qty * greatest(selling_price, 0))::DECIMAL(18, 6) AS realisable_amt,
-       (amount - realisable_amt)::DECIMAL(18, 6) AS shortfall
+       (amount - impair_amt - realisable_amt)::DECIMAL(18, 6) AS shortfall
 FROM {run_month} JOIN sold USING (store_type, item_color)
+LEFT JOIN {update_impairment_rules} USING (store_type, brand, fn_season)
 WHERE qty > 0 AND units_sold > 0 AND shortfall > 0

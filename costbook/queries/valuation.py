@@ -1,42 +1,82 @@
-"""The steps of a month's valuation, each computed straight from the inputs."""
+"""The steps of a month's valuation.
+
+Each builds on as much of the month as the books hold: its costed ledger, its postings, or only what
+the month before left. So a step on a costed month changes no figure.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from costbook.config import CostingConfig
-from costbook.jobs import outputs
+from costbook.jobs import Books, Stage, outputs
 from costbook.operators import ledger, valuation
 from costbook.operators.periods import with_local_currency
-from costbook.plans.month import cost_month
-from costbook.queries.defaults import DEFAULT_CONFIG, open_books
+from costbook.plans.month import CostedMonth, PostedMonth, cost_month
+from costbook.queries.defaults import DEFAULT_CONFIG, open_books, opening_tables
+from costbook.sources.inputs import read_tables
 from costbook.sources.inputs import read_tables
 from costbook.sources.schemas import LEDGER_COLUMNS
 
 
+def _month_so_far(books: Books, config: CostingConfig, *details: str) -> CostedMonth:
+    finished = books.finished_stages(config.period)
+    if finished == set(Stage):
+        return books.costed_month(config)
+    tables = books.opening_state(config.period, own_lines_only=True)
+    if finished == {Stage.INBOUND, Stage.OUTBOUND}:
+        return PostedMonth(books.load(outputs.LEDGER, config.period), tables, config)
+    return cost_month(tables, config, *details)
+
+
+def _preview(
+    spark: SparkSession, data_dir: str, config: CostingConfig, books_dir: str | None, *details: str
+) -> CostedMonth:
+    if books_dir is None:
+        return cost_month(read_tables(spark, data_dir), config, *details)
+    return _month_so_far(Books.at(spark, data_dir, books_dir), config, *details)
+
+
+def _books_to_change(
+    spark: SparkSession, data_dir: str, config: CostingConfig, books_dir: str | None
+) -> Books:
+    books = open_books(spark, data_dir, books_dir)
+    books.require_open([config.period], config.even_if_closed)
+    return books
+
+
 def post_opening_balances(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """The previous month's closing stock per store and SKU, as the month's Beginning postings."""
-    tables = read_tables(spark, data_dir)
+    tables = opening_tables(spark, data_dir, config, books_dir)
     config = with_local_currency(config, tables)
     return ledger.post_opening_balances(tables["stock_balances"], config).drop("source")
 
 
 def assemble_ledger(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """Opening stock and all the month's postings at local stores as one ledger with master data."""
-    month = cost_month(read_tables(spark, data_dir), config, *LEDGER_COLUMNS)
+    month = _preview(spark, data_dir, config, books_dir, *LEDGER_COLUMNS)
     described = ledger.attach_item_attributes(month.ledger, month.tables["item_master"])
     return described.selectExpr(*LEDGER_COLUMNS).drop("unit_cost", "source")
 
 
 def weighted_average_cost(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """The month's unit cost per store type and SKU, from opening stock and inbound postings."""
-    month = cost_month(read_tables(spark, data_dir), config)
+    month = _preview(spark, data_dir, config, books_dir)
     pools = month.described(valuation.weighted_average_cost(month.ledger), "brand")
     return pools.select(*valuation.POOL_KEY, "brand", "basis_qty", "basis_amt", "unit_cost")
 
@@ -54,16 +94,19 @@ def close_store_inventory(
     books_dir: str | None = None,
 ) -> DataFrame:
     """Store the month's closing stock per store and SKU."""
-    books = open_books(spark, data_dir, books_dir)
-    month = cost_month(books.opening_state(config.period), config, *valuation.MEMO_AMOUNTS)
+    books = _books_to_change(spark, data_dir, config, books_dir)
+    month = _month_so_far(books, config, *valuation.MEMO_AMOUNTS)
     return books.save(outputs.STORE_INVENTORY, month.store_inventory(), config)
 
 
 def close_pool_inventory(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """A preview of the month's closing stock per store type and SKU, with nothing stored."""
-    month = cost_month(read_tables(spark, data_dir), config, *valuation.MEMO_AMOUNTS)
+    month = _preview(spark, data_dir, config, books_dir, *valuation.MEMO_AMOUNTS)
     shown = (name for name in outputs.POOL_INVENTORY.columns if name not in outputs.AUDIT_STAMPS)
     return month.pool_inventory().selectExpr(*shown)
 
@@ -75,8 +118,8 @@ def store_markup(
     books_dir: str | None = None,
 ) -> DataFrame:
     """Store the markup that flagged stores are charged on their outflows and net inflows."""
-    books = open_books(spark, data_dir, books_dir)
-    month = cost_month(books.opening_state(config.period), config)
+    books = _books_to_change(spark, data_dir, config, books_dir)
+    month = _month_so_far(books, config)
     return books.save(outputs.MARKUP, month.markup(), config)
 
 
@@ -87,8 +130,8 @@ def update_impairment_rules(
     books_dir: str | None = None,
 ) -> DataFrame:
     """Store the month's impairment rules and ratios, with defaults for stock that had no rule."""
-    books = open_books(spark, data_dir, books_dir)
-    month = cost_month(books.opening_state(config.period), config)
+    books = _books_to_change(spark, data_dir, config, books_dir)
+    month = _month_so_far(books, config)
     return books.save(outputs.RULES, month.write_down().rules, config)
 
 
@@ -99,6 +142,6 @@ def impairment_summary(
     books_dir: str | None = None,
 ) -> DataFrame:
     """Store the month's stock write-down per store type, brand and season."""
-    books = open_books(spark, data_dir, books_dir)
-    month = cost_month(books.opening_state(config.period), config)
+    books = _books_to_change(spark, data_dir, config, books_dir)
+    month = _month_so_far(books, config)
     return books.save(outputs.IMPAIRMENT, month.write_down().summary, config)

@@ -2,42 +2,85 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costbook.functions.columns import named
-from costbook.functions.money import WIDE_MONEY, divided, money, total, wide_total
+from costbook.functions.columns import assign, named, union_all
+from costbook.functions.dates import add_months, booked_to
+from costbook.functions.money import WIDE_MONEY, divided, money, times, total, wide_total
+from costbook.operators.impairment import RULE_KEY, with_rule
 from costbook.operators.outbound import IS_SALE
 from costbook.operators.valuation import close_pool_inventory
 
-INVENTORY_ACCOUNT = "inventory"
-
-# The account that each source of postings is booked against.
-CONTRA_ACCOUNTS = {
-    "receipt": "goods_received",
-    "receipt_adjustment": "goods_received",
-    "fx_residual": "exchange_differences",
-    "sale": "cost_of_sales",
-    "transfer_in": "goods_in_transit",
-    "transfer_out": "goods_in_transit",
-    "special": "stock_gains_and_losses",
-    "inventory_adjustment": "stock_gains_and_losses",
+# The accounts that a positive amount of each source is debited and credited to.
+ACCOUNTS = {
+    "receipt": ("inventory", "goods_received"),
+    "receipt_adjustment": ("inventory", "goods_received"),
+    "fx_residual": ("inventory", "exchange_differences"),
+    "reversed_charges": ("inventory", "import_charges_expense"),
+    "sale": ("inventory", "cost_of_sales"),
+    "transfer_in": ("inventory", "goods_in_transit"),
+    "transfer_out": ("inventory", "goods_in_transit"),
+    "special": ("inventory", "stock_gains_and_losses"),
+    "inventory_adjustment": ("inventory", "stock_gains_and_losses"),
+    "markup_on_outflows": ("store_markup_charged", "markup_realised"),
+    "markup_on_inflows": ("store_markup_charged", "markup_unrealised"),
+    "impairment": ("impairment_expense", "impairment_allowance"),
 }
 
 
-def journal_entries(costed: DataFrame) -> DataFrame:
-    """The month's stock movements as balanced double entries per profit centre and source."""
-    contra = F.create_map(*(F.lit(text) for pair in CONTRA_ACCOUNTS.items() for text in pair))
-    sides = F.array(
-        F.struct(*named(account=F.lit(INVENTORY_ACCOUNT), amount="change")),
-        F.struct(*named(account=contra[F.col("source")], amount="-change")),
+def impairment_roll_forward(bookings: DataFrame, summary: DataFrame, period: date) -> DataFrame:
+    """Per store type, brand and season, last month's booked write-down against this month's."""
+    booked = assign(bookings.where(booked_to(add_months(period, -1))), opening="true")
+    sides = {"opening": "opening", "closing": "opening IS NULL"}
+    sums = {f"{side}_cost": wide_total("ttl_cost", rows) for side, rows in sides.items()}
+    sums |= {f"{side}_amt": wide_total("ttl_impair_amt", rows) for side, rows in sides.items()}
+    groups = union_all([booked, summary]).groupBy(*RULE_KEY).agg(*named(**sums))
+    return groups.selectExpr(
+        f"DATE '{period}' AS ap_date", *RULE_KEY, "opening_cost", "closing_cost", "opening_amt",
+        f"CAST(greatest(closing_amt - opening_amt, 0) AS {WIDE_MONEY}) AS charge_amt",
+        f"CAST(greatest(opening_amt - closing_amt, 0) AS {WIDE_MONEY}) AS release_amt",
+        "closing_amt",
+    )
+
+
+def journal_entries(
+    costed: DataFrame, markup: DataFrame, impairment: DataFrame, fx_residual_base: str
+) -> DataFrame:
+    """A month's ledger, markup and impairment roll-forward as entries per profit centre and source.
+
+    A residual on the landed cost reverses duty, freight and fees, so it is booked as their expense
+    and not as an exchange difference. The write-down belongs to no profit centre.
+    """
+    residual = "reversed_charges" if fx_residual_base == "landed" else "fx_residual"
+    changes = [
+        costed.where("change_class != 'Beginning'").selectExpr(
+            "ap_date", "profit_center", "amount_lc AS amount",
+            f"IF(source = 'fx_residual', '{residual}', source) AS source",
+        ),
+        markup.selectExpr(
+            "ap_date", "profit_center", "markup_amount AS amount",
+            "IF(markup_type = 'Sales', 'markup_on_outflows', 'markup_on_inflows') AS source",
+        ),
+        impairment.selectExpr(
+            "ap_date", "charge_amt - release_amt AS amount", "'impairment' AS source"
+        ),
+    ]
+    accounts = F.create_map(
+        *(F.lit(part) for source, pair in ACCOUNTS.items() for part in (source, list(pair)))
+    )
+    sides = (
+        F.struct(*named(account=accounts[F.col("source")][side], amount=amount))
+        for side, amount in enumerate(("change", "-change"))
     )
     return (
-        costed.where("change_class != 'Beginning'")
+        union_all(changes)
         .groupBy("ap_date", "profit_center", "source")
-        .agg(wide_total("amount_lc").alias("change"))
+        .agg(wide_total("amount").alias("change"))
         .where("change != 0")
-        .select("ap_date", "profit_center", "source", F.inline(sides))
+        .select("ap_date", "profit_center", "source", F.inline(F.array(*sides)))
         .selectExpr(
             "ap_date", "profit_center", "source", "account",
             f"CAST(greatest(amount, 0) AS {WIDE_MONEY}) AS debit",
@@ -46,20 +89,28 @@ def journal_entries(costed: DataFrame) -> DataFrame:
     )
 
 
-def net_realisable_value(costed: DataFrame) -> DataFrame:
-    """Pools carried above what their stock would fetch at the month's average net selling price.
-
-    Stock must be shown at the lower of cost and that value, whatever the season rules say.
-    """
+def pools_with_selling_price(costed: DataFrame) -> DataFrame:
+    """Closing stock per pool, with its `units_sold` and their average net `selling_price`."""
     sold = total("-qty", IS_SALE)
-    pools = close_pool_inventory(
+    return close_pool_inventory(
         costed, units_sold=sold, selling_price=divided(wide_total("sales_net_amt"), sold)
     )
-    realisable = "qty * greatest(selling_price, 0)"
-    return pools.where(f"qty > 0 AND units_sold > 0 AND amount > {realisable}").select(
-        "store_type", "item_color", "qty", "amount", "units_sold", "selling_price",
-        *named(realisable_amt=money(realisable), shortfall=money(f"amount - {realisable}")),
+
+
+def net_realisable_value(pools: DataFrame, rules: DataFrame) -> DataFrame:
+    """Pools that even after their season's write-down are carried above what they would fetch.
+
+    Stock must be shown at the lower of cost and that value, so `shortfall` is due in addition.
+    """
+    valued = assign(
+        with_rule(pools.where("qty > 0 AND units_sold > 0"), rules),
+        impair_amt=times("amount", "coalesce(impair_ratio, 0)"),
+        realisable_amt=money("qty * greatest(selling_price, 0)"),
     )
+    return valued.select(
+        "store_type", "item_color", "qty", "amount", "impair_amt", "units_sold", "selling_price",
+        "realisable_amt", *named(shortfall=money("amount - impair_amt - realisable_amt")),
+    ).where("shortfall > 0")
 
 
 def unpooled_postings(postings: DataFrame) -> DataFrame:

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from costbook.functions.codes import SKU
 from costbook.functions.columns import assign, named, union_all
-from costbook.functions.money import WIDE_MONEY, money, money_total, times, total, wide_total
+from costbook.functions.money import WIDE_MONEY, money, money_total, ratio, times, total, wide_total
 from costbook.operators.impairment import RULE_KEY, impairment_ratio, with_rule
 from costbook.operators.keyed import subtotals, window_per
 from costbook.operators.ledger import INVENTORY_ADJUSTMENT
+from costbook.operators.outbound import IS_SALE
 from costbook.operators.running import running_totals
+from costbook.operators.valuation import POOL_KEY
 
 _FLOWS = ("opening", "purchased", "moved_in", "moved_out", "adjusted")
 
@@ -55,8 +57,8 @@ def inventory_subtotals(store_inventory: DataFrame) -> DataFrame:
     )
 
 
-def daily_stock_card(changes: DataFrame, opening: DataFrame) -> DataFrame:
-    """Per store, SKU and day with a movement: quantities in, out and on hand.
+def _daily_balances(changes: DataFrame, opening: DataFrame) -> DataFrame:
+    """Per store, SKU and day: quantities in, out and on hand.
 
     Changes are summed per day first, so the window sees at most one row per calendar day. The
     opening quantity joins them as a day without a date, which sorts first.
@@ -72,27 +74,60 @@ def daily_stock_card(changes: DataFrame, opening: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     balance = F.expr("sum(qty_in + qty_out)").over(so_far)
-    return assign(days, balance=balance).where("stock_day IS NOT NULL")
+    return assign(days, balance=balance)
+
+
+def daily_stock_card(changes: DataFrame, opening: DataFrame) -> DataFrame:
+    """Per store, SKU and day with a movement: quantities in, out and on hand."""
+    return _daily_balances(changes, opening).where("stock_day IS NOT NULL")
 
 
-def negative_stock_spells(card: DataFrame) -> DataFrame:
-    """Each run of days on a stock card with less than nothing on hand, and the day it ended.
+def negative_stock_spells(changes: DataFrame, opening: DataFrame, period: date) -> DataFrame:
+    """Each run of days with less than nothing on hand, and the day it ended.
 
-    Such a spell means that goods left a store before their arrival there was booked.
+    Such a spell means that goods left a store before their arrival there was booked. One that was
+    `brought_forward` starts on the eve of the period, or with a late line that is dated earlier.
     """
     key = ["store_code", "item_color"]
     from_then_on = (
-        window_per("store_code", "item_color")
-        .orderBy(F.desc("stock_day"))
+        window_per(*key)
+        .orderBy(F.desc_nulls_last("stock_day"))
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     recovered = F.min(F.when(F.col("balance") >= 0, F.col("stock_day"))).over(from_then_on)
+    day = f"coalesce(stock_day, least(date_sub(DATE '{period}', 1), recovered_on))"
+    spell = named(
+        first_day=f"min({day})",
+        lowest_balance="min(balance)",
+        brought_forward="bool_or(stock_day IS NULL)",
+    )
     return (
-        assign(card, recovered_on=recovered)
+        assign(_daily_balances(changes, opening), recovered_on=recovered)
         .where("balance < 0")
         .groupBy(*key, "recovered_on")
-        .agg(*named(first_day="min(stock_day)", lowest_balance="min(balance)"))
-        .select(*key, "first_day", "recovered_on", "lowest_balance")
+        .agg(*spell)
+        .select(*key, "first_day", "recovered_on", "lowest_balance", "brought_forward")
+    )
+
+
+def pool_flows(costed: DataFrame) -> DataFrame:
+    """Per pool, its opening and closing value and its cost of sales, returns deducted."""
+    attributes = (name for name in ("brand", "fn_season") if name in costed.columns)
+    flows = named(
+        opening_amt=wide_total("amount_lc", "change_class = 'Beginning'"),
+        closing_amt=wide_total("amount_lc"),
+        cost_of_sales=wide_total("-amount_lc", IS_SALE),
+    )
+    return costed.where("item_color IS NOT NULL").groupBy(*POOL_KEY, *attributes).agg(*flows)
+
+
+def stock_turnover(flows: DataFrame) -> DataFrame:
+    """Per store type, brand and season: turns in the month, and the days that stock would last."""
+    sums = {name: wide_total(name) for name in ("opening_amt", "closing_amt", "cost_of_sales")}
+    return assign(
+        flows.groupBy("ap_date", *RULE_KEY).agg(*named(**sums)),
+        turnover=2 * ratio("cost_of_sales", "greatest(opening_amt + closing_amt, 0)"),
+        days_of_stock=ratio("closing_amt * day(last_day(ap_date))", "greatest(cost_of_sales, 0)"),
     )
 
 

@@ -36,6 +36,7 @@ INVOICES = [f"ASN{number}" for number in range(40)]
 LOTS = [f"L{number}" for number in range(30)]
 REMARKS = ["", " ", "it's \"odd\"\nsecond line", "预留", "～", "😀", None, None, None]
 SALES_TYPES = ["SALE", "SALE", "RETURN", "InventoryAdjustment", "SPECIAL OUTPUTS", "Beginning", ""]
+DOCUMENT_KINDS = "sale receipt transfer special receipt_adjustment inventory_adjustment".split()
 MOVE_TYPES = [
     "SPECIAL INPUTS", "SPECIAL OUTPUTS", "INVENTORY DISCREPANC", "Special Inputs",
     "SENT TRANSFER", "StockinAdjustment", "", "  ", "\t", None,
@@ -111,6 +112,33 @@ def messy_rows(seed):
         if rng.random() < 0.5
     ]
 
+    def deliveries():
+        content = dict(
+            **(goods | notes),
+            doc_kind=among(DOCUMENT_KINDS),
+            doc_date=moment,
+            sales_type=among(SALES_TYPES),
+            move_type=among(MOVE_TYPES),
+            warehouse_code=place,
+            recipient_warehouse=place,
+            item_color=among(SKUS),
+            asn_invoice_no=among(INVOICES),
+            qty=qty,
+            cancelled=among([0, 0, 0, 0, 1]),
+            **dict.fromkeys(("unit_price", "sales_amt", "retail_amt", "amount"), amount),
+        )
+        sent = []
+        for line_id in range(400):
+            line = row(["doc_kind"], **content)
+            for number in rng.sample([1, 2, 4, 7], rng.randint(1, 4)):
+                changed = {
+                    name: content[name]() for name in rng.sample([*content], rng.randrange(3))
+                }
+                sent.append(
+                    line | changed | row(**booking) | dict(line_id=line_id, delivery_no=number)
+                )
+        return sent + rng.sample(sent, 80)
+
     return {
         "store_sales": lines(
             900,
@@ -207,4 +235,17 @@ def messy_rows(seed):
         ],
         "period_settings": settings,
         "impairment_rules": rules + rng.sample(rules, 10),
+        "impairment_bookings": [
+            entry | dict(ap_date=rng.choice(MONTHS[:3]))
+            for entry in keyed(
+                "booking_id",
+                range(300),
+                store_type=among(["Retail", "Outlet", "Gone"]),
+                brand=among(BRANDS),
+                fn_season=among(SEASONS),
+                ttl_cost=amount,
+                ttl_impair_amt=amount,
+            )
+        ],
+        "document_deliveries": deliveries(),
     }

@@ -45,3 +45,8 @@ def test_a_month_is_costed_reported_on_and_closed(spark, tmp_path, capsys):
     assert "is closed" in capsys.readouterr().err
     assert main(["reset", *month, "--stages", "valuation", "--even-if-closed"]) == 0
     assert main(report) == 1
+
+
+def test_an_option_that_a_query_cannot_use_is_refused(capsys):
+    assert main(["query", "linked_lot_groups", "--data", "in", "--books", "out"]) == 1
+    assert "no use for --books" in capsys.readouterr().err

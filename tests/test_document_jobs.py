@@ -9,8 +9,8 @@ from costbook.jobs import Books, Stage, outputs
 from costbook.operators.documents import DOCUMENT_TABLES, SALES
 from costbook.operators.screening import kept_lines
 from costbook.sources.store import TableStore
-from tests.support import DEC, NOV, OCT, SEP, tables, values
-from tests.worked_month import sale
+from tests.support import CONFIG, DEC, NOV, OCT, SEP, tables, values
+from tests.worked_month import sale, worked_rows
 
 
 def test_loading_twice_stores_every_line_once_and_unchanged(spark, messy_dir, tmp_path):
@@ -19,7 +19,7 @@ def test_loading_twice_stores_every_line_once_and_unchanged(spark, messy_dir, tm
     jobs.load_documents(books)
     for table in DOCUMENT_TABLES:
         given, stored = books.inputs[table.name], outputs.DOCUMENTS[table]
-        assert values(books.store.read(stored).drop("area")) == values(given)
+        assert values(books.store.read(stored).drop("area", "given_period")) == values(given)
         quarantine = books.store.read(stored, "quarantine")
         assert quarantine.count() == given.where("ap_date IS NULL").count() > 0
 
@@ -61,7 +61,46 @@ def test_a_reset_books_lines_to_the_first_open_period(
         ],
     )
     books = Books(inputs, TableStore(spark, tmp_path))
-    jobs.reset_stages(books, NOV, Stage.OUTBOUND)
+    jobs.reset_stages(books, NOV, Stage.OUTBOUND, even_if_closed=november == 1)
     lines = values(books.documents(SALES), "quantity", "ap_date", "allocated_flg")
     assert lines == [(1, booked_to, 1), (2, NOV, None), (3, SEP, 1)]
     assert not books.store.holds(outputs.DOCUMENTS[SALES], "booked", SEP)
+
+
+def _books_over(spark, folder, *sales):
+    calendar = [
+        dict(kind="period", ap_date=month, closed=int(month == OCT)) for month in (OCT, NOV)
+    ]
+    inputs = worked_rows() | dict(period_settings=calendar, store_sales=list(sales))
+    return Books(tables(spark, **inputs), TableStore(spark, folder))
+
+
+@pytest.mark.parametrize(
+    "rebook",
+    [jobs.roll_late_documents, lambda books: jobs.reset_stages(books, NOV, Stage.OUTBOUND)],
+    ids=["roll", "reset"],
+)
+def test_lines_that_arrive_later_are_costed_once_and_rebookings_last(spark, tmp_path, rebook):
+    late, usual = sale("W001", "A100BK", 1, ap_date=OCT), sale("W001", "A100BK", 10)
+    rebook(_books_over(spark, tmp_path, late, usual))
+
+    arrived = [late, usual, usual, late, sale("W001", "A100BK", 100, ap_date=DEC)]
+    expected = [(OCT, 1), (NOV, 1), (NOV, 10), (NOV, 10), (DEC, 100)]
+    books = _books_over(spark, tmp_path, *arrived)
+    assert values(books.documents(SALES), "ap_date", "quantity") == expected
+    jobs.load_documents(books)
+    assert values(books.documents(SALES), "ap_date", "quantity") == expected
+
+    books = _books_over(spark, tmp_path, *arrived, sale("W001", "A100BK", 1000))
+    jobs.run_outbound(books, CONFIG)
+    assert values(books.load(outputs.LEDGER).where("source = 'sale'"), "qty") == [(-1021,)]
+
+
+def test_a_corrected_line_replaces_its_copy_and_an_archived_period_stays(spark, tmp_path):
+    jobs.load_documents(
+        _books_over(
+            spark, tmp_path, sale("W001", "A100BK", 1, ap_date=OCT), sale("W001", "A100BK", 2)
+        )
+    )
+    books = _books_over(spark, tmp_path, sale("W001", "A100BK", 3))
+    assert values(books.documents(SALES), "ap_date", "quantity") == [(OCT, 1), (NOV, 3)]

@@ -10,13 +10,14 @@ from pathlib import Path
 import pytest
 
 from costbook import jobs
-from costbook.errors import InputError, StageOrderError
-from costbook.jobs import Books, Stage, outputs
+from costbook.errors import ClosedPeriodError, InputError, StageOrderError
+from costbook.jobs import Books, Stage, outputs, steps
 from costbook.operators.documents import DOCUMENT_TABLES, MOVEMENTS, RECEIPTS, SALES
 from costbook.operators.periods import calendar
+from costbook.queries import inbound, periods, reports, valuation
 from costbook.sources.inputs import read_tables
 from costbook.sources.store import TableStore
-from tests.support import CONFIG, DEC, JAN, NOV, OCT, values, write_tables
+from tests.support import CONFIG, DEC, JAN, NOV, OCT, SEP, values, write_tables
 from tests.worked_month import receipt, sale, worked_rows
 
 MONTH_OUTPUTS = [
@@ -244,6 +245,104 @@ def test_a_line_that_arrives_after_the_close_rolls_into_the_next_month(copy_of_b
     assert jobs.roll_late_documents(books).isEmpty()
 
 
+def test_a_new_line_equal_to_a_posted_one_is_open_and_rolls_on(copy_of_books):
+    jobs.close_period(copy_of_books(), CONFIG)
+    rows = worked_rows()
+    rows["store_sales"].append(rows["store_sales"][0])
+    rows["period_settings"].append(dict(kind="period", ap_date=DEC, closed=0))
+    books = copy_of_books(rows)
+    assert values(jobs.close_period(books, CONFIG)[1], "open_sales") == [(0,), (0,), (1,)]
+    jobs.roll_late_documents(books)
+    lines = values(books.documents(SALES), "ap_date", "quantity", "allocated_flg")
+    assert lines == [(NOV, 4, 1), (NOV, 5, 1), (DEC, 4, None)]
+
+
+def test_lines_of_unchanged_months_are_not_matched(books, capsys):
+    lines = books.documents_with_status(SALES)
+    assert values(lines, "allocated_flg") == [(1,), (1,)]
+    lines.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_a_failed_ledger_write_blocks_the_close(spark, folder, tmp_path):
+    inputs = read_tables(spark, folder / "data")
+    with pytest.raises(ConnectionError):
+        jobs.run_outbound(Books(inputs, FailingStore(spark, tmp_path, outputs.LEDGER)), CONFIG)
+    closed, check = jobs.close_period(Books(inputs, TableStore(spark, tmp_path)), CONFIG)
+    assert not closed
+    assert values(check, "ap_date", "open_sales", "open_transfers") == [(OCT, 0, 0), (NOV, 2, 2)]
+
+
+def test_a_month_closed_in_the_inputs_later_is_protected(spark, copy_of_books, tmp_path):
+    rows = worked_rows()
+    rows["period_settings"].append(dict(kind="period", ap_date=NOV, closed=1))
+    books = copy_of_books(rows)
+    assert values(calendar(books.settings()))[-1] == (NOV, 1, 1, 1, 1)
+    before = file_contents(tmp_path / "books")
+    for job in (jobs.run_outbound, jobs.rerun_month, *steps.INBOUND_STEPS.values()):
+        with pytest.raises(ClosedPeriodError):
+            job(books, CONFIG)
+    for query in (periods.reset_outbound, inbound.run_inbound, valuation.close_store_inventory):
+        with pytest.raises(ClosedPeriodError):
+            query(spark, tmp_path / "data", CONFIG, tmp_path / "books")
+    with pytest.raises(ClosedPeriodError, match=str(NOV)):
+        jobs.restate_exchange_rate(books, replace(CONFIG, period=SEP), "USD", Decimal(8))
+    assert file_contents(tmp_path / "books") == before
+
+    jobs.reset_stages(books, NOV, Stage.VALUATION, even_if_closed=True)
+    with pytest.raises(ClosedPeriodError):
+        jobs.resume_month(books, CONFIG)
+
+
+def test_single_steps_store_what_a_whole_run_does(spark, folder, books, tmp_path):
+    stepwise = Books.at(spark, folder / "data", tmp_path)
+    with pytest.raises(StageOrderError):
+        steps.post_inbound(stepwise, CONFIG)
+    for step in steps.INBOUND_STEPS.values():
+        step(stepwise, CONFIG)
+    jobs.run_stages(stepwise, CONFIG, Stage.OUTBOUND, Stage.VALUATION)
+    assert stored_tables(stepwise) == stored_tables(books)
+
+
+def test_steps_on_costed_books_change_nothing(spark, folder, books, copy_of_books, tmp_path):
+    again = copy_of_books()
+    for step in (
+        inbound.mark_purchase_documents,
+        inbound.lot_progress,
+        inbound.allocate_lot_charges,
+        inbound.register_lots,
+        inbound.link_invoices_to_lots,
+        valuation.update_impairment_rules,
+        valuation.impairment_summary,
+        valuation.store_markup,
+        valuation.close_store_inventory,
+    ):
+        step(spark, folder / "data", CONFIG, tmp_path / "books")
+    assert stored_tables(again) == stored_tables(books)
+    assert again.finished_stages(NOV) == set(Stage)
+
+
+def test_a_later_month_sees_new_invoices_and_stores_only_its_changes(
+    spark, copy_of_books, tmp_path
+):
+    rows = worked_rows()
+    rows["goods_receipts"].append(receipt("B200RD", 5, 50, ap_date=DEC, asn_invoice_no="ASN2"))
+    rows["import_invoices"].append(dict(kind="po", doc_no="ASN2", qty=5, unit_price=50))
+    rows["lot_links"].append(dict(kind="po", ap_date=DEC, doc_no="ASN2", lot_no="L2"))
+    books, december = copy_of_books(rows), replace(CONFIG, period=DEC)
+    month = (spark, tmp_path / "data", december, tmp_path / "books")
+    preview = values(valuation.weighted_average_cost(*month), *POOL_FIGURES[:3])
+    assert ("Retail", "B200RD", (3562.5 + 5 * 50 * 7) / 20) in preview
+
+    jobs.run_month(books, december)
+    assert values(books.load(outputs.POOL_INVENTORY, DEC), *POOL_FIGURES[:3]) == preview
+    for table in outputs.KEPT_AS_CHANGES:
+        assert values(books.store.read(table, DEC), "lot_no") == [("L2",)]
+        assert {("L1",), ("L2",)} <= set(values(books.load(table, DEC), "lot_no"))
+    opening = values(reports.impairment_roll_forward(*month), "opening_amt")
+    assert opening == values(books.load(outputs.IMPAIRMENT, NOV), "ttl_impair_amt")
+
+
 def test_rates_and_rules_entered_later_take_the_place_of_carried_and_seeded_ones(copy_of_books):
     rows = worked_rows()
     rows["period_settings"].append(dict(kind="markup", ap_date=NOV, rate=0.2))

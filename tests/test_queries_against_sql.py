@@ -3,11 +3,13 @@
 import inspect
 import shutil
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pytest
 
 from costbook.queries import analytics, months, reports, sql
 from costbook.queries.catalog import all_queries
+from costbook.queries.defaults import DEFAULT_CONFIG
 from tests.support import assert_matches_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if name in sql.names()}
@@ -41,8 +43,10 @@ def comparisons(request, spark, messy_dir, tmp_path_factory):
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         if set(selected) & set(FROM_BOOKS):
+            # The messy calendar has closed months in any order.
+            config = replace(DEFAULT_CONFIG, even_if_closed=True)
             costing = pool.submit(
-                months.run_months_in_order, spark, messy_dir, books_dir=folder / "costed"
+                months.run_months_in_order, spark, messy_dir, config, books_dir=folder / "costed"
             )
         in_turn = sorted(selected, key=lambda name: name in FROM_BOOKS)
         yield {name: pool.submit(compare, name) for name in in_turn}
