@@ -14,6 +14,7 @@ from costbook.operators.running import running_totals
 from costbook.operators.screening import month_lines
 from costbook.plans.inbound import receipt_postings
 from costbook.plans.outbound import outbound_postings
+from costbook.queries.analytics import approx_price_ratio_quantiles
 from costbook.reports.margin import lowest_margin_skus
 from costbook.sources.inputs import read_tables
 from costbook.sources.scratch import materialize
@@ -68,6 +69,12 @@ def test_a_month_of_loaded_documents_is_read_by_partition(spark, plan_of, messy_
     assert "2019-11-01" in plan.split("PartitionFilters: ")[1].split("]")[0]
 
 
+def test_sale_lines_are_sketched_before_any_shuffle(spark, spark_settings, plan_of, messy_dir):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    above_the_scan = plan_of(approx_price_ratio_quantiles(spark, messy_dir)).split("store_sales")[0]
+    assert "partial_kll_sketch_agg" in above_the_scan.rsplit("Exchange", 1)[1]
+
+
 def test_the_lowest_margins_are_cut_before_stores_are_gathered(spark, plan_of):
     costed = materialize(ledger_frame(spark, [dict(source="sale", qty=-1, amount_lc=-1)]))
     assert "row_number(), 10, Partial" in plan_of(lowest_margin_skus(costed))
