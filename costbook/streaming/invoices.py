@@ -11,23 +11,24 @@ from costbook.functions.money import total
 from costbook.operators.keyed import lookup
 from costbook.operators.running import running_totals
 from costbook.sources.schemas import TIMESTAMP
+from costbook.sources.store import Table, TableStore
 from costbook.streaming.upserts import UpsertTable, for_changed_rows
 
 _ASN = "asn_invoice_no"
 _MINUTE = "unix_date(CAST(doc_date AS date)) * 1440L + hour(doc_date) * 60 + minute(doc_date)"
 _TOTALS = {_ASN: "string", "invoiced_qty": "bigint", "received_qty": "bigint"}
+_ACTIVITY = Table(
+    "activity",
+    {**_TOTALS, "doc_date": TIMESTAMP, "batch_id": "bigint", "bucket": "int"},
+    ("batch_id", "bucket"),
+)
 
 
-def invoice_activity(invoices: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Quantities invoiced and received per invoice and instant. Invoice lines have no instant."""
+def invoice_lines(invoices: DataFrame, receipts: DataFrame) -> DataFrame:
+    """What each line invoices or receives, and when. Invoice lines have no instant."""
     invoiced = invoices.where("kind = 'po'").selectExpr(f"doc_no AS {_ASN}", "qty AS invoiced_qty")
     received = receipts.selectExpr(_ASN, "doc_date", "qty AS received_qty")
-    return (
-        union_all([invoiced, received])
-        .where(F.isnotnull(_ASN))
-        .groupBy(_ASN, "doc_date")
-        .agg(*named(invoiced_qty=total("invoiced_qty"), received_qty=total("received_qty")))
-    )
+    return union_all([invoiced, received]).where(F.isnotnull(_ASN))
 
 
 def invoice_completion(activity: DataFrame) -> DataFrame:
@@ -53,30 +54,54 @@ class InvoiceCompletion:
     """Tells when each invoice is fully received, so that its charges can be settled.
 
     Either side may come first, months apart, and a late line can move a completion either way.
-    So the streams are summed per invoice and instant, not joined, and each batch works out the
-    invoices that it touched again from those sums.
+    So the stream keeps no state. Each batch appends its sums per invoice and instant to a table
+    that is split into `buckets` by invoice, and works out the invoices it touched again from their
+    buckets alone. The number of buckets must stay the same for the life of a location.
     """
 
-    def __init__(self, invoices: DataFrame, receipts: DataFrame, location: str) -> None:
+    def __init__(
+        self,
+        invoices: DataFrame,
+        receipts: DataFrame,
+        location: str,
+        buckets: int = 32,
+        compact_every: int = 20
+    ) -> None:
         spark = invoices.sparkSession
-        self._changes = invoice_activity(invoices, receipts)
+        self._lines = invoice_lines(invoices, receipts)
         self._location = location
-        self._activity = UpsertTable(
-            spark, location, "activity", {**_TOTALS, "doc_date": TIMESTAMP}, [_ASN, "doc_date"]
-        )
+        self._buckets = buckets
+        self._compact_every = compact_every
+        self._store = TableStore(spark, location)
         self._invoices = UpsertTable(
             spark, location, "invoices", {**_TOTALS, "completed_at": TIMESTAMP}, [_ASN]
         )
 
-    def _store_batch(self, changed: DataFrame, batch_id: int) -> None:
-        self._activity.upsert(changed, batch_id)
-        touched = self._activity.changed_by(batch_id).select(_ASN).distinct()
-        history = lookup(self._activity.read(), touched, [_ASN], "left_semi")
-        self._invoices.upsert(invoice_completion(history), batch_id)
+    def _summed(self, lines: DataFrame) -> DataFrame:
+        sums = named(invoiced_qty=total("invoiced_qty"), received_qty=total("received_qty"))
+        activity = assign(
+            lines.groupBy(_ASN, "doc_date").agg(*sums),
+            bucket=f"pmod(hash({_ASN}), {self._buckets})",
+        )
+        return activity.hint("rebalance", "bucket")
+
+    def history_of(self, batch_id: int) -> DataFrame:
+        """All stored sums of the invoices that the latest batch touched."""
+        touched = self._store.read(_ACTIVITY, batch_id)
+        buckets = [bucket for (bucket,) in touched.select("bucket").distinct().collect()]
+        nearby = self._store.read(_ACTIVITY).where(F.col("bucket").isin(buckets))
+        return lookup(nearby, touched.select(_ASN).distinct(), [_ASN], "left_semi")
+
+    def _store_batch(self, lines: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % self._compact_every == 0:
+            earlier = self._summed(self._store.read(_ACTIVITY).where(F.col("batch_id") < batch_id))
+            self._store.replace(_ACTIVITY, assign(earlier, batch_id=F.lit(batch_id - 1)))
+        self._store.replace(_ACTIVITY, self._summed(lines), batch_id)
+        self._invoices.upsert(invoice_completion(self.history_of(batch_id)), batch_id)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or continue the stream."""
-        return for_changed_rows(self._changes, self._store_batch, self._location, interval)
+        return for_changed_rows(self._lines, self._store_batch, self._location, interval)
 
     def result(self) -> DataFrame:
         """The invoices after all lines processed so far."""

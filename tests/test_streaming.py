@@ -1,5 +1,6 @@
 """Streams give the batch result however their lines arrive and wherever they are stopped."""
 
+import re
 import shutil
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from costbook.queries import sql
 from costbook.queries.catalog import all_queries
 from costbook.sources.inputs import read_stream, read_tables
+from costbook.streaming.invoices import InvoiceCompletion
 from costbook.streaming.sales import DailyMargin
 from costbook.streaming.upserts import UpsertTable
 from tests.messy_data import messy_rows
@@ -57,6 +59,26 @@ def test_a_running_stream_works_off_a_backlog_file_by_file(spark, tmp_path):
     assert_matches_sql(job.result(), sql.statement("stream_daily_margin"), data_dir)
 
 
+def test_an_invoice_batch_reads_only_the_buckets_it_touches(
+    spark, spark_settings, tmp_path, capsys
+):
+    spark_settings({"spark.sql.maxMetadataStringLength": "2000"})
+    rows = messy_rows(seed=3)
+    one_invoice = [row for row in rows["goods_receipts"] if row["asn_invoice_no"] == "ASN1"]
+    for part, delivery in enumerate([rows, *[{"goods_receipts": one_invoice}] * 2]):
+        data_dir = write_tables(tmp_path / "data", delivery, part)
+        sides = (
+            read_stream(spark, data_dir, name) for name in ("import_invoices", "goods_receipts")
+        )
+        job = InvoiceCompletion(*sides, tmp_path / "books", compact_every=2)
+        query = job.start()
+        query.awaitTermination()
+    assert not query.lastProgress.stateOperators
+    job.history_of(2).explain()
+    assert re.search(r"PartitionFilters: \[[^\]]*\(bucket#\d+ = \d+\)", capsys.readouterr().out)
+    assert_matches_sql(job.result(), sql.statement("stream_invoice_completion"), data_dir)
+
+
 def test_upserts_survive_compaction_and_repeated_batches(spark, tmp_path):
     columns = {"sku": "string", "qty": "bigint"}
     table = UpsertTable(spark, tmp_path, "stock", columns, ["sku"], compact_every=2)
