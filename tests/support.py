@@ -92,12 +92,11 @@ def values(rows, *columns):
 
 
 def database(data_dir):
-    """An in-memory DuckDB with a view for each input table."""
+    """An in-memory DuckDB with a view for each table in a folder."""
     connection = duckdb.connect()
-    for name in INPUT_COLUMNS:
-        path = Path(data_dir, f"{name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection
 
 
