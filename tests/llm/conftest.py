@@ -12,13 +12,20 @@ from costbook.llm import bpe
 
 
 @pytest.fixture(scope="session")
-def vocabulary():
-    return bpe.Vocabulary.load()
+def ranks_file():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("set TOKENIZER_DIR to the folder of the vocabularies")
+    return Path(os.environ["TOKENIZER_DIR"], bpe.MULTILINGUAL_RANKS)
 
 
 @pytest.fixture(scope="session")
-def tiktoken_encoding():
-    lines = Path(os.environ["TOKENIZER_DIR"], bpe.MULTILINGUAL_RANKS).read_bytes().splitlines()
+def vocabulary(ranks_file):
+    return bpe.Vocabulary.load(ranks_file)
+
+
+@pytest.fixture(scope="session")
+def tiktoken_encoding(ranks_file):
+    lines = ranks_file.read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding(
         "multilingual", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
