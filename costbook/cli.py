@@ -102,10 +102,12 @@ def _restate(args: argparse.Namespace) -> DataFrame:
 
 
 def _close(args: argparse.Namespace) -> None:
-    """Close a month, unless it has unposted lines."""
+    """Close a month, unless it has unposted lines or unfinished stages."""
     closed, _ = jobs.close_period(_books(args), _config(args))
     if not closed:
-        raise CostingError(f"{args.period} cannot be closed; see the query close_period_check")
+        raise CostingError(
+            f"{args.period} has unfinished stages, or unposted lines (see close_period_check)"
+        )
 
 
 def _query(args: argparse.Namespace) -> DataFrame:

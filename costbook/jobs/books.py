@@ -194,16 +194,15 @@ class Books:
             if self.store.slices(stored):
                 copy = self.store.read(stored).drop("area")
                 compared = in_periods([period], "given_period") if period else F.lit(True)
-                lines = current_lines(lines.where(compared), copy.where(compared)).union(
-                    copy.where(~compared)
-                )
+                current = current_lines(lines.where(compared), copy.where(compared))
+                lines = current.union(copy.where(~compared))
         return lines.where(booked_to(period)) if period else lines
 
     def documents_with_status(
         self,
         table: DocumentTable,
         patterns: Sequence[str] = NON_STOCK_PATTERNS,
-        period: date | None = None
+        period: date | None = None,
     ) -> DataFrame:
         """`documents`, with `allocated_flg` 1 on the lines whose postings are stored."""
         lines = self.documents(table, period)

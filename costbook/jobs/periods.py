@@ -81,14 +81,17 @@ def record_exchange_rate(
 
 
 def close_period(books: Books, config: CostingConfig) -> tuple[bool, DataFrame]:
-    """Close a month if all its lines are posted; otherwise change nothing.
+    """Close a month if all its lines are posted and no costing of it is unfinished or outdated.
 
-    Returns whether it was closed, and the check of every period as it stood before.
+    Returns whether it was closed, and the check of every period as it stood before. A refusal
+    changes nothing.
     """
     books.check_schemas(["period_settings", "warehouse_master", *DOCUMENT_NAMES])
     tables = books.tables_with_status(config.non_stock_patterns)
     check = materialize(close_period_check(tables, config.non_stock_patterns))
     passes = not check.where(booked_to(config.period) & F.col("can_close")).isEmpty()
+    if config.period in books.started_months():
+        passes &= books.finished_stages(config.period) == set(Stage)
     if passes:
         books.update_calendar(config.period, closed=1, closed_here=True)
     return passes, check

@@ -47,39 +47,59 @@ def reset_stages(books: Books, period: date, *stages: Stage, even_if_closed: boo
     """Mark stages of a month as not done. For valuation, that is all.
 
     For inbound and outbound, also remove the postings, clear the posted flags, and book every line
-    dated in the month to the first open period from that month on.
+    dated in the month to the first open period from that month on. Another costed month that loses
+    or gains a line by that has these stages and its valuation marked as not done too.
     """
     kinds: dict[DocumentTable, tuple[str, ...]] = {}
     for stage in stages:
         for table, of_stage in RESET_KINDS[stage].items():
             kinds[table] = kinds.get(table, ()) + of_stage
     books.check_schemas(["period_settings", *(table.name for table in kinds)])
-    books.require_open([period], even_if_closed)
     if kinds and books.store.slices(outputs.DOCUMENTS[DELIVERED]):
         kinds[DELIVERED] = sum(kinds.values(), ())
+    corrections = in_parallel(
+        books.spark, *(partial(_corrected, books, period, *entry) for entry in kinds.items())
+    )
+    touched = set().union(*(months for _, months in corrections))
+    outdated = touched.intersection(books.started_months()) - {period}
+    books.require_open([period, *outdated], even_if_closed)
 
     books.update_calendar(period, **stage_flags(stages, done=False))
+    if outdated:
+        books.update_calendar(*outdated, **stage_flags([*stages, Stage.VALUATION], done=False))
     for stage in STAGE_CLASSES.keys() & stages:
         undo_ledger_stage(books.store, period, stage)
-    settings = books.store.read(outputs.SETTINGS)
-    steps = [partial(_reset_lines, books, settings, period, *entry) for entry in kinds.items()]
+    steps = [
+        partial(_store_correction, books, period, *entry, *correction)
+        for entry, correction in zip(kinds.items(), corrections)
+    ]
     if Stage.INBOUND in stages:
         steps.append(partial(_reset_links, books, period))
     in_parallel(books.spark, *steps)
 
 
-def _reset_lines(
-    books: Books, settings: DataFrame, period: date, table: DocumentTable, kinds: tuple[str, ...]
-) -> None:
-    """Correct one document table, rewriting only the periods that lose, gain or change lines."""
-    lines = books.documents(table)
+def _corrected(
+    books: Books, period: date, table: DocumentTable, kinds: tuple[str, ...]
+) -> tuple[DataFrame, set[date | None]]:
+    """One document table after the reset, and the periods that lose, gain or change lines."""
+    lines, settings = books.documents(table), books.settings()
     chosen = table.is_of(kinds)
     booked = lines.where(chosen & documents.dated_in(table, period)).select("ap_date").distinct()
     moves = booked.select("ap_date", first_open_period(settings, period)).collect()
     unflagged = documents.reset_allocation_flags(lines, period, chosen)
     corrected = documents.assign_period(table, unflagged, settings, period, chosen)
-    books.replace_documents(table, corrected, only={period}.union(*moves))
+    return corrected, {period}.union(*moves)
+
 
+def _store_correction(
+    books: Books,
+    period: date,
+    table: DocumentTable,
+    kinds: tuple[str, ...],
+    corrected: DataFrame,
+    months: set[date | None],
+) -> None:
+    books.replace_documents(table, corrected, only=months)
     if table is ADJUSTMENTS:
         for kind in kinds:
             books.store.clear(outputs.POSTED[table], period, kind)

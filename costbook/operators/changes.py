@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from costbook.functions.columns import assign
 from costbook.operators.keyed import condense, lookup, upsert
+from costbook.operators.lots import CHARGES
 
 _DOCUMENT_STATE = ("ap_date", "lot_no", "allocated_flg")
 _LOT_EVENTS = ("is_new", "is_received")
@@ -38,11 +39,19 @@ def document_state(given: DataFrame, changes: DataFrame | None) -> DataFrame:
 
 
 def register_state(given: DataFrame, changes: DataFrame | None, period: date | None) -> DataFrame:
-    """The lot register, in which `is_new` and `is_received` speak of `period`."""
+    """The lot register, in which `is_new` and `is_received` speak of `period`.
+
+    When a charge is to be settled is for an accountant to enter, at any time, so that always comes
+    from the input.
+    """
     rows = given
     if changes is not None:
         latest = condense(changes, ["lot_no"], lot=F.max_by(F.struct("*"), "as_of"))
-        rows = upsert(given, latest.select("lot.*"), ["lot_no"])
+        entered = [charge.settled_in for charge in CHARGES]
+        changed = latest.select("lot.*").drop(*entered)
+        rows = upsert(
+            given, lookup(changed, given.select("lot_no", *entered), ["lot_no"]), ["lot_no"]
+        )
     in_period = F.col("as_of") == period
     rows = assign(
         rows, **{name: (F.col(name) & in_period).eqNullSafe(True) for name in _LOT_EVENTS}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from costbook.config import CostingConfig
 from costbook.operators.documents import DOCUMENT_TABLES
 from costbook.operators.periods import with_local_currency
-from costbook.queries.defaults import DEFAULT_CONFIG
+from costbook.queries.defaults import DEFAULT_CONFIG, current_tables, opening_tables
 from costbook.sources.inputs import read_stream, read_tables
 from costbook.sources.scratch import scratch_folder
 from costbook.streaming.invoices import InvoiceCompletion
@@ -54,7 +54,7 @@ def stream_stock_on_hand(
 ) -> DataFrame:
     """Bring the stored stock on hand per store and SKU up to date with all arrived documents."""
     streams = {table.name: read_stream(spark, data_dir, table.name) for table in DOCUMENT_TABLES}
-    tables = ChainMap(streams, read_tables(spark, data_dir))
+    tables = ChainMap(streams, opening_tables(spark, data_dir, config, books_dir))
     job = StockOnHand(tables, config, _location(spark, books_dir, "stock_on_hand"))
     return _run(job, interval)
 
@@ -65,7 +65,7 @@ def stream_route_late_sales(
     """Store arrived sale lines under the first open period or in quarantine; return totals."""
     job = LateSalesRouter(
         read_stream(spark, data_dir, "store_sales"),
-        read_tables(spark, data_dir)["period_settings"],
+        current_tables(spark, data_dir, books_dir)["period_settings"],
         _location(spark, books_dir, "routed_sales"),
     )
     return _run(job, interval)
@@ -81,7 +81,7 @@ def stream_daily_margin(
     """Bring each store's stored daily sales and provisional margin up to date."""
     job = DailyMargin(
         read_stream(spark, data_dir, "store_sales"),
-        read_tables(spark, data_dir)["stock_balances"],
+        opening_tables(spark, data_dir, config, books_dir)["stock_balances"],
         config,
         _location(spark, books_dir, "daily_margin"),
     )

@@ -343,6 +343,27 @@ def test_a_later_month_sees_new_invoices_and_stores_only_its_changes(
     assert opening == values(books.load(outputs.IMPAIRMENT, NOV), "ttl_impair_amt")
 
 
+def test_a_settlement_entered_after_costing_absorbs_just_the_rest(copy_of_books):
+    rows = worked_rows()
+    rows["goods_receipts"].append(receipt("A100BK", 1, 10, ap_date=DEC))
+    rows["import_lots"] = [dict(lot_no="L1", ap_date=NOV, allocated_all_tariff_flg=DEC)]
+    books = copy_of_books(rows)
+    steps.register_lots(books, CONFIG)
+    steps.allocate_lot_charges(books, replace(CONFIG, period=DEC))
+    absorbed = books.load(outputs.LOT_RECEIPTS, DEC)
+    assert values(absorbed, "ttl_tariff_amt", "ttl_freight_amt") == [(200, 2)]
+
+
+def test_a_reset_outdates_the_costed_month_that_it_takes_a_line_from(copy_of_books):
+    rows = worked_rows()
+    rows["store_sales"].append(sale("W001", "G300WH", 1, ap_date=DEC))
+    books, december = copy_of_books(rows), replace(CONFIG, period=DEC)
+    jobs.run_outbound(books, december)
+    jobs.reset_stages(books, NOV, Stage.OUTBOUND)
+    assert books.finished_stages(DEC) == set()
+    assert not jobs.close_period(books, december)[0]
+
+
 def test_rates_and_rules_entered_later_take_the_place_of_carried_and_seeded_ones(copy_of_books):
     rows = worked_rows()
     rows["period_settings"].append(dict(kind="markup", ap_date=NOV, rate=0.2))
