@@ -7,10 +7,22 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 * 2**20
+BATCH_BYTES = 6 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Make Spark send tasks at most BATCH_BYTES at a time, unless the session has its own limit.
+
+    By default it sends ten times that, which with texts is held several times over on both sides.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def _value_bytes(column: pa.Array) -> np.ndarray:
@@ -41,6 +53,7 @@ def column_function(
         return pa.concat_arrays([function(*piece) for piece in _slices(columns, slice_bytes)])
 
     apply.__name__ = getattr(function, "func", function).__name__
+    limit_batches(SparkSession.active())
     # The result is repeatable, but without this mark Spark computes it anew for each use.
     return F.arrow_udf(apply, returns).asNondeterministic()
 
@@ -61,6 +74,7 @@ def flat_map(
                     yield made
 
     apply.__name__ = getattr(function, "func", function).__name__
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(apply, returns)
 
 

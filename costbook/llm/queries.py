@@ -15,6 +15,7 @@ from costbook.llm import (
     unigrams,
     warc,
 )
+from costbook.llm.frames import one_row_per_id
 from costbook.llm.near_duplicates import Similarity, near_duplicate_groups
 from costbook.llm.neighbours import Search
 from costbook.llm.repeated_lines import delete_repeated_runs
@@ -32,14 +33,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by a trigram model and by unigrams, both learnt from six in seven."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    docs = read_table(spark, data_dir, "documents").select(
-        "doc_id", held_out.alias("held_out"), "text"
-    )
-    training = docs.where("NOT held_out")
-    scored = language_model.train(training).score(docs)
-    return unigrams.score_by_unigrams(scored, unigrams.count_tokens(training)).select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
-    )
+    docs = one_row_per_id(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    training = docs.where(~held_out)
+    scored = language_model.train(training).score(docs).drop("text")
+    baseline = unigrams.score_by_unigrams(docs, unigrams.count_tokens(training))
+    figures = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return baseline.join(scored, "doc_id").select("doc_id", held_out.alias("held_out"), *figures)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costbook.llm.batches import as_lists, as_structs, column_function, flat_map
+from costbook.llm.batches import BATCH_BYTES, as_lists, as_structs, column_function, flat_map
 from costbook.llm.frames import unused_name
 from costbook.llm.words import Words, whole_text
 from costbook.operators.keyed import lookup
@@ -21,7 +21,6 @@ from costbook.sources.scratch import materialize
 
 HEAD_WORDS = 2**18
 _HEAD_WORD_BYTES = 64
-_SLICE_BYTES = 8 * 2**20
 _END = ""
 
 
@@ -44,7 +43,7 @@ def _partial_counts(texts: pa.Array) -> dict:
 def count_tokens(docs: DataFrame) -> DataFrame:
     """Each distinct `token` of the texts with its `occurrences`."""
     counts = flat_map(
-        docs.select(whole_text()), _partial_counts, "token string, occurrences bigint", _SLICE_BYTES
+        docs.select(whole_text()), _partial_counts, "token string, occurrences bigint", BATCH_BYTES
     )
     return counts.groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
 
@@ -80,7 +79,7 @@ def score_by_unigrams(
     layout = "struct<tokens: bigint, known: bigint, logs: double, rest: array<string>>"
     row, common, rare = (unused_name(docs, name) for name in ("row", "common", "rare"))
     scored = docs.withColumn(
-        common, column_function(head_scores, layout, _SLICE_BYTES)(whole_text())
+        common, column_function(head_scores, layout, BATCH_BYTES)(whole_text())
     )
     numbered = materialize(scored.drop("text").withColumn(row, F.monotonically_increasing_id()))
 
