@@ -24,9 +24,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from costbook.llm.batches import as_lists, column_function, offsets_of
+from costbook.llm.batches import BATCH_BYTES, as_lists, as_structs, column_function, offsets_of
+from costbook.llm.frames import unused_name
 from costbook.llm.rank_queue import RankQueue
 from costbook.llm.words import whole_text
 
@@ -34,8 +36,8 @@ from costbook.llm.words import whole_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-# Larger than the usual slice, because each distinct pre-token is merged once per slice.
-ENCODING_SLICE_BYTES = 6 * 2**20
+# A whole batch at a time, because each distinct pre-token is merged once per slice.
+ENCODING_SLICE_BYTES = BATCH_BYTES
 
 _NONE = -1
 
@@ -225,10 +227,23 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> D
     )
 
 
-def _little_endian(ids: pa.ListArray) -> pa.Array:
-    return pa.array([np.asarray(row.values or [], "<u4").tobytes() for row in ids], pa.binary())
+def _round_trip(vocabulary: Vocabulary, packed: bool, texts: pa.Array) -> pa.Array:
+    ids = encode_texts(vocabulary, texts)
+    decoded = decode_ids(vocabulary, ids)
+    if packed:
+        ids = pa.array([np.asarray(row.values, "<u4").tobytes() for row in ids], pa.binary())
+    return as_structs(token_ids=ids, decoded=decoded)
 
 
-def packed_ids(ids: Column | str) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, the layout that training loaders read."""
-    return column_function(_little_endian, "binary")(ids)
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """`encode` and then `decode`, in one Python process per task instead of two.
+
+    With `packed`, the ids come as little-endian unsigned 32-bit integers, as training loaders read.
+    """
+    layout = f"struct<token_ids: {'binary' if packed else 'array<int>'}, decoded: binary>"
+    function = column_function(
+        partial(_round_trip, vocabulary, packed), layout, ENCODING_SLICE_BYTES
+    )
+    both = unused_name(docs, "both")
+    added = {name: F.col(both)[name] for name in ("token_ids", "decoded")}
+    return docs.withColumn(both, function(whole_text())).withColumns(added).drop(both)

@@ -50,14 +50,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and return digests of the ids and of the decoded bytes."""
-    vocabulary = bpe.Vocabulary.load(ranks_path)
-    decoded = bpe.decode(
-        bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary
-    )
-    return decoded.select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.encode_and_decode(docs, bpe.Vocabulary.load(ranks_path), packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed_ids("token_ids"), 256).alias("ids_sha256"),
+        F.expr("length(token_ids) div 4 AS n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

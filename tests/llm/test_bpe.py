@@ -69,7 +69,7 @@ def test_ranks_that_no_training_would_give(seed):
 def test_the_round_trip_query(spark, data_dir, tiktoken_encoding):
     texts = [*ODD_TEXTS, "<|endoftext|>", prose(1), prose(2, 60_000)]
     result = queries.bpe_round_trip(spark, data_dir(documents=document_table(texts)))
-    assert plan_of(result).count("encode_texts(") == 1
+    assert plan_of(result).count("_round_trip(") == 1
     found = by_id(result)
     for n, text in enumerate(texts):
         ids = tiktoken_encoding.encode_ordinary(text or "")
@@ -88,4 +88,5 @@ def test_cluttered_and_empty_tables(spark, vocabulary):
     docs = cluttered(documents(spark, ["some text"])).selectExpr("*", "1 token_ids", "2 decoded")
     rows = bpe.decode(bpe.encode(docs, vocabulary), vocabulary).collect()
     assert [(row.decoded, row.score) for row in rows] == [(b"some text", "theirs")] * 3
+    assert bpe.encode_and_decode(docs, vocabulary).collect() == rows
     assert not bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).collect()
