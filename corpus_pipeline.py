@@ -51,8 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, repeats included, and tell whether its ids decode to its text again."""
-    vocabulary = bpe.Vocabulary.load()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.encode_and_decode(docs, bpe.Vocabulary.load()).select(
         "doc_id",
         "lang",
         "source",
