@@ -129,8 +129,8 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if bits is not None:
                 shard = partial(probe, np.frombuffer(bits, np.uint8), offsets_of([len(bits)]))
             else:
-                levels.append(shard(np.frombuffer(keys, np.uint64)).tobytes())
-        requests = batch.filter(batch["keys"].is_valid()).select(["block", "keys"])
+                levels.append(shard(np.frombuffer(keys, np.uint32).astype(np.uint64)).tobytes())
+        requests = batch.filter(batch["keys"].is_valid()).select(["block", "shard"])
         yield requests.append_column("levels", pa.array(levels, pa.binary()))
 
 
@@ -189,7 +189,7 @@ class LogFrequencyFilter:
 
         def requests(block: pa.Table) -> pa.Table:
             keys = keys_of(block)
-            packed = _by_shard(keys, shards, keys=keys)
+            packed = _by_shard(keys, shards, keys=keys.astype(np.uint32))
             return pa.table(
                 {"block": np.full(len(packed["shard"]), block["block"][0].as_py()), **packed}
             )
@@ -199,11 +199,10 @@ class LogFrequencyFilter:
         )
         together = asked.unionByName(self.table.select("shard", "bits"), allowMissingColumns=True)
         ordered = together.repartition("shard").sortWithinPartitions("shard", F.isnull("bits"))
-        return ordered.mapInArrow(_answers, "block bigint, keys binary, levels binary")
+        return ordered.mapInArrow(_answers, "block bigint, shard bigint, levels binary")
 
 
-def answered(answers: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
-    """A stand-in for `probe`, made from the rows that `ask` returned for one block."""
-    keys, levels = _unpacked(answers["keys"], np.uint64), _unpacked(answers["levels"], np.uint8)
-    order = np.argsort(keys)
-    return lambda wanted: levels[order[keys.searchsorted(wanted, sorter=order)]]
+def answered(keys: np.ndarray, answers: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+    """A stand-in for `probe`, from one block's keys and the rows that `ask` returned for it."""
+    levels = _unpacked(answers.sort_by("shard")["levels"], np.uint8)
+    return lambda wanted: levels[keys.searchsorted(wanted)]

@@ -120,7 +120,7 @@ class LanguageModel:
 
         def scores(block: pa.Table, answers: pa.Table) -> pa.Table:
             texts = block["text"].combine_chunks()
-            found = ngrams.log10_probabilities(answered(answers), tokens, texts)
+            found = ngrams.log10_probabilities(answered(keys_of(block), answers), tokens, texts)
             return pa.table({"row": block["row"], "score": found})
 
         row = unused_name(docs, "row")
