@@ -1,7 +1,7 @@
 """Cross-polytope hashing with multiprobe (Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, 2015).
 
-A hash rotates a unit vector and names the nearest signed axis. Three rounds of random signs and a
-fast Hadamard transform act like a random rotation at a cost of d log d. A table joins several such
+A hash rotates a unit vector and names the nearest signed axis. Three fast Hadamard transforms, each
+after random signs, act like a random rotation at a cost of d log d. A table joins several such
 hashes into one bucket number, the last over fewer axes, so it can have any power of two of buckets.
 """
 
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ROUNDS = 3
+_TRANSFORMS = 3
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -35,9 +35,8 @@ class CrossPolytopeTables:
 
     def _unit_columns(self, vectors: np.ndarray) -> np.ndarray:
         scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-        return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).T.astype(
-            np.float32, order="C"
-        )
+        units = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+        return units.T.astype(np.float32, order="C")
 
     def _nearness(self, columns: np.ndarray, table: int) -> Iterator[np.ndarray]:
         """For each hash of a table, every vector's inner product with every signed axis."""
@@ -45,7 +44,7 @@ class CrossPolytopeTables:
         full = self.dimensions.bit_length()
         for left in range(self.bits, 0, -full):
             rotated = columns
-            for signs in random.choice(np.float32([-1, 1]), (_ROUNDS, self.dimensions, 1)):
+            for signs in random.choice(np.float32([-1, 1]), (_TRANSFORMS, self.dimensions, 1)):
                 rotated = hadamard(signs * rotated)
             axes = rotated[: 2 ** (min(left, full) - 1)].T
             yield np.hstack([axes, -axes])

@@ -98,7 +98,7 @@ def plan_mix(
         "doc_id",
         "source",
         words_of(whole_text()).alias("words"),
-        given.cast("double").alias("given")
+        given.cast("double").alias("given"),
     )
     weight = F.nanvl(lexical_variety(F.col("words")) if quality is None else "given", F.lit(0.0))
     key = F.try_divide(_exponential(seed), F.greatest(weight, F.lit(0.0)))

@@ -89,19 +89,14 @@ def _disputed(grouped: DataFrame) -> DataFrame:
 def _prefixes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles that can be the rarest which a document has in common with a similar one.
 
-    If the first common shingle has `left` shingles from it on, at most so many are common. That
-    bounds the size of the other set by `reach`.
+    If that is the document's nth commonest shingle, the two have at most n in common. So n must be
+    at least the `needed` overlap, and the other set can have at most `reach` shingles.
     """
-    sets = materialize(
-        docs.select(
-            "doc_id", shingles.shingle_set(F.col("text"), similarity.shingle_words).alias("all")
-        )
-    )
+    listed = shingles.shingle_set(F.col("text"), similarity.shingle_words)
+    sets = materialize(docs.select("doc_id", listed.alias("all")))
     held = sets.select("doc_id", F.size("all").alias("size"), F.explode("all").alias("shingle"))
     shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    commonest_first = F.sort_array(
-        F.collect_list(F.struct("holders", "shingle")), asc=False
-    ).shingle
+    commonest_first = F.expr("sort_array(collect_list(struct(holders, shingle)), false).shingle")
     ordered = (
         lookup(held, shared, ["shingle"], "inner")
         .groupBy("doc_id", "size")
@@ -132,9 +127,9 @@ def _remaining_pairs(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """
     described = docs.select("doc_id", "component_id", "parity")
     prefixes = materialize(_prefixes(docs, similarity).join(described, "doc_id"))
-    largest = prefixes.groupBy("shingle", "component_id").count().groupBy("shingle").agg(
-        F.max(F.struct("count", "component_id")).component_id.alias("component_id")
-    )
+    shares = prefixes.groupBy("shingle", "component_id").count()
+    leader = F.expr("max(struct(count, component_id)).component_id AS component_id")
+    largest = shares.groupBy("shingle").agg(leader)
     outsiders = lookup(prefixes, largest, ["shingle", "component_id"], "left_anti")
     differing = " + ".join(
         f"bit_count(a.parity[{n}] ^ b.parity[{n}])" for n in range(shingles.PARITY_WORDS)

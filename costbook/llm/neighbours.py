@@ -68,14 +68,12 @@ def _rank_block(k: int, dimensions: int, queries: pa.Table, vectors: pa.Table) -
     shortlist is scored again pair by pair, which gives equal vectors equal scores everywhere.
     """
     query_ids, vec_ids = queries["vec_id"].to_numpy(), vectors["vec_id"].to_numpy()
-    asked, held = _matrix(dimensions, queries["embedding"]), _matrix(
-        dimensions, vectors["embedding"]
-    )
+    asked = _matrix(dimensions, queries["embedding"])
+    held = _matrix(dimensions, vectors["embedding"])
     found = [(query_ids[:0], vec_ids[:0], np.zeros(0))]
     for start in range(0, len(asked) if len(held) else 0, _QUERIES_AT_ONCE):
-        ids, part = query_ids[start : start + _QUERIES_AT_ONCE], asked[
-            start : start + _QUERIES_AT_ONCE
-        ]
+        some = slice(start, start + _QUERIES_AT_ONCE)
+        ids, part = query_ids[some], asked[some]
         others = ids[:, None] != vec_ids
         rough = np.where(others, part @ held.T, -np.inf)
         place = max(len(held) - k, 0)
@@ -116,9 +114,8 @@ def _dimensions(*tables: DataFrame) -> int:
 
 def _brute_force(vectors: DataFrame, sample: pa.Table, k: int, dimensions: int) -> DataFrame:
     def exact_lists(vec_ids: pa.Array, embeddings: pa.Array) -> dict:
-        return _rank_block(
-            k, dimensions, sample, pa.table({"vec_id": vec_ids, "embedding": embeddings})
-        )
+        block = pa.table({"vec_id": vec_ids, "embedding": embeddings})
+        return _rank_block(k, dimensions, sample, block)
 
     return _ranked(flat_map(vectors, exact_lists, _FOUND), k)
 
@@ -150,11 +147,10 @@ class Search:
     def _probes_needed(
         self, vectors: DataFrame, queries: DataFrame, tables: CrossPolytopeTables
     ) -> int:
+        """The probes per table with which the sample meets enough of its `k` true neighbours."""
         sample = hash_sample(queries, self.sample_queries, "vec_id", F.lit(self.seed)).toArrow()
-        truth = _brute_force(vectors, sample, self.k, tables.dimensions).select(
-            "query_id", "vec_id"
-        )
-        wanted = vectors.join(F.broadcast(materialize(truth)), "vec_id").toArrow()
+        truth = materialize(_brute_force(vectors, sample, self.k, tables.dimensions))
+        wanted = vectors.join(F.broadcast(truth), "vec_id").toArrow()
         if not len(wanted):
             return 1
         homes = tables.buckets(_matrix(tables.dimensions, wanted["embedding"]))[:, :, 0]
@@ -239,7 +235,7 @@ def measure_recall(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 20,
-    sample_queries: int = 1000
+    sample_queries: int = 1000,
 ) -> float:
     """The share of the true `k` nearest that `found` has, for a sample of queries; 1 if none."""
     vectors, queries = usable_vectors(vectors), usable_vectors(queries)

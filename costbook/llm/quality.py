@@ -96,9 +96,8 @@ def _line_counts(texts: pa.Array) -> dict[str, np.ndarray]:
 def _rule_statistics(texts: pa.Array) -> pa.Array:
     words = Words.of(texts)
     per_spelling = _character_counts(words.vocabulary)
-    per_spelling["n_wordlike"] = per_spelling["n_letters"] >= np.maximum(
-        per_spelling["word_chars"] - 1, 1
-    )
+    letters_needed = np.maximum(per_spelling["word_chars"] - 1, 1)
+    per_spelling["n_wordlike"] = per_spelling["n_letters"] >= letters_needed
     found = {name: words.total(counts).astype(np.int64) for name, counts in per_spelling.items()}
     found |= _line_counts(texts) | {"n_words": words.counts, "n_repeat_words": _repeat_words(words)}
     return as_structs(**{name: found[name] for name in STATISTICS})

@@ -170,10 +170,8 @@ def _record_row(file: str, record: Record) -> dict:
         http = parse_headers(head)
     if headers["warc-type"] == "revisit":
         stated = http.get("content-length", "")
-        size, digest = int(stated) if stated.isdecimal() else None, headers.get(
-            "warc-payload-digest"
-        )
-        payload, digest = None, digest and digest.removeprefix("sha1:")
+        payload, size = None, int(stated) if stated.isdecimal() else None
+        digest = headers.get("warc-payload-digest", "").removeprefix("sha1:") or None
     else:
         size, digest = len(payload), _digest(payload)
     named = (headers.get(f"warc-{name}") for name in ("type", "record-id", "target-uri"))
