@@ -36,7 +36,7 @@ def _shortened(links: DataFrame) -> DataFrame:
     return lookup(links, passed, _FROM_PLACE).selectExpr(
         *_PLACE,
         "coalesce(earlier, sender) AS sender",
-        "try_add(length, coalesce(before, 0)) AS length"
+        "try_add(length, coalesce(before, 0)) AS length",
     )
 
 

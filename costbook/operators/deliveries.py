@@ -34,9 +34,8 @@ def new_versions(delivery: DataFrame, stored: DataFrame) -> DataFrame:
 
 def as_documents(table: DocumentTable, delivered: DataFrame) -> DataFrame:
     """The uncancelled delivered lines of one document table, in its columns and with `line_id`."""
-    own = delivered.where(F.col("doc_kind").isin(*table.kinds)).where(
-        "cancelled IS DISTINCT FROM 1"
-    )
+    standing = delivered.where("cancelled IS DISTINCT FROM 1")
+    own = standing.where(F.col("doc_kind").isin(*table.kinds))
     names = {table.dated: "doc_date", table.warehouse: "warehouse_code", table.qty: "qty"}
     columns = {**INPUT_COLUMNS[table.name], "line_id": "bigint"}
     return pad_columns(assign(own, kind="doc_kind", **names), columns)
