@@ -9,7 +9,7 @@ from costbook.analytics.moving_average import moving_average_cost
 from costbook.operators.outbound import post_transfers
 from costbook.plans.inbound import month_lot_receipts, receipt_postings
 from costbook.plans.month import cost_month
-from costbook.reports.accounts import journal_entries
+from costbook.queries.reports import journal_entries
 from costbook.reports.stock import stock_audit_sample
 from costbook.sources.inputs import LazyTables, read_tables
 from tests.support import CONFIG, values
@@ -61,8 +61,8 @@ def test_transfers_with_two_ends_neither_make_nor_lose_stock(inputs):
     assert {row[1] or 0 for row in legs.groupBy("item_color").sum("qty").collect()} == {0}
 
 
-def test_the_journal_balances_and_explains_the_change_in_stock(month):
-    entries = journal_entries(month.costed).collect()
+def test_the_journal_balances_and_explains_the_change_in_stock(spark, messy_dir, month):
+    entries = journal_entries(spark, messy_dir).collect()
     assert sum(entry.debit for entry in entries) == sum(entry.credit for entry in entries)
     moved = values(month.costed.where("change_class != 'Beginning'"), "amount_lc")
     booked = sum(entry.debit - entry.credit for entry in entries if entry.account == "inventory")
