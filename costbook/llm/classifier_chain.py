@@ -7,28 +7,42 @@ than they deserve on new rows. So it is trained on out-of-fold predictions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
 _NEWTON_STEPS = 30
 _GRADIENT_STEPS = 40
 
+# Fitting ends when a step promises less than this share of the loss.
+_TOLERANCE = 0.005
+
+# Features that positives have less than three times as often mostly tell the language or topic.
+_LEAST_RATIO = 3
+
 
 @dataclass(frozen=True, eq=False)
 class SparseRows:
-    """A matrix given by its non-zero entries."""
+    """A matrix given by its non-zero entries, in the order of their rows."""
 
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
     shape: tuple[int, int]
 
+    @cached_property
+    def _row_starts(self) -> np.ndarray:
+        return np.flatnonzero(np.diff(self.rows, prepend=-1))
+
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
+        sums = np.zeros(self.shape[0])
+        terms = self.values * weights.take(self.columns)
+        sums[self.rows[self._row_starts]] = np.add.reduceat(terms, self._row_starts)
+        return sums
 
     def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, self.values * per_row[self.rows], self.shape[1])
+        return np.bincount(self.columns, self.values * per_row.take(self.rows), self.shape[1])
 
     def scaled(self, per_column: np.ndarray) -> SparseRows:
         kept = np.flatnonzero(per_column[self.columns])
@@ -39,10 +53,11 @@ class SparseRows:
 
     def followed_by(self, dense: np.ndarray) -> SparseRows:
         rows, columns = np.indices(dense.shape).reshape(2, -1)
+        order = np.append(self.rows, rows).argsort(kind="stable")
         return SparseRows(
-            np.append(self.rows, rows),
-            np.append(self.columns, self.shape[1] + columns),
-            np.append(self.values, dense),
+            np.append(self.rows, rows)[order],
+            np.append(self.columns, self.shape[1] + columns)[order],
+            np.append(self.values, dense)[order],
             (self.shape[0], self.shape[1] + dense.shape[1]),
         )
 
@@ -54,16 +69,18 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 def _newton_direction(
     inputs: SparseRows, curvature: np.ndarray, gradient: np.ndarray, penalty: float
 ) -> np.ndarray:
-    """Solve for a Newton step by conjugate gradients, without forming the Hessian."""
-    step, residual, direction = np.zeros_like(gradient), gradient, gradient
+    """Solve for a Newton step by conjugate gradients, forming only the Hessian's diagonal."""
+    diagonal = replace(inputs, values=inputs.values**2).transposed_times(curvature) + penalty
+    step, residual, direction = np.zeros_like(gradient), gradient, gradient / diagonal
+    error = first_error = residual @ direction
     for _ in range(_GRADIENT_STEPS):
+        if error <= 0.01 * first_error:
+            break
         bent = inputs.transposed_times(curvature * inputs.times(direction)) + penalty * direction
-        before = residual @ residual
-        length = before / (direction @ bent)
+        length = error / (direction @ bent)
         step, residual = step + length * direction, residual - length * bent
-        if residual @ residual < 1e-3 * (gradient @ gradient):
-            break
-        direction = residual + (residual @ residual) / before * direction
+        before, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + error / before * direction
     return step
 
 
@@ -78,10 +95,10 @@ def _fit_logistic(
     for _ in range(_NEWTON_STEPS):
         chance = _sigmoid(inputs.times(weights))
         gradient = inputs.transposed_times(used * (chance - label)) + penalty * weights
-        if np.abs(gradient).max() < 1e-3:
-            break
         step = _newton_direction(inputs, used * chance * (1 - chance), gradient, penalty)
         before = loss(weights)
+        if gradient @ step <= _TOLERANCE * before:
+            break
         while loss(weights - step) > before:
             step /= 2
         weights -= step
@@ -100,7 +117,7 @@ def _evidence(features: SparseRows, label: np.ndarray, used: np.ndarray) -> np.n
         for side, total in zip((True, False), totals)
     )
     ratio = np.log(positives / totals[0]) - np.log(negatives / totals[1])
-    return np.maximum(ratio - 0.5 - 2 / np.sqrt(positives), 0)
+    return np.maximum(ratio - np.log(_LEAST_RATIO) - 2 / np.sqrt(positives), 0)
 
 
 def _with_earlier(features: SparseRows, earlier: list[np.ndarray]) -> SparseRows:
