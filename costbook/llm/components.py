@@ -52,5 +52,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = links.groupBy("doc_id").agg(F.min("parent").alias("grandparent"))
         jumped = lookup(links, lowest, {"parent": "doc_id"})
         shortened = jumped.select("doc_id", F.coalesce("grandparent", "parent"))
-        links = _collapsed(shortened.repartition("doc_id"))
+        links = _collapsed(shortened.distinct().repartition("doc_id"))
     return links.withColumnRenamed("parent", "component_id")
