@@ -42,6 +42,9 @@ def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def _slices(columns: Iterable[pa.Array], limit: int) -> Iterator[list[pa.Array]]:
     for span in spans(sum(map(_value_bytes, columns)), limit):
         yield [column[span] for column in columns]
+    # Python workers outlive their task and would otherwise sit on all that they ever used.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def column_function(
