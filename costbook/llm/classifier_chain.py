@@ -19,7 +19,7 @@ _GRADIENT_STEPS = 40
 _TOLERANCE = 0.005
 
 # Features that positives have less than three times as often mostly tell the language or topic.
-_LEAST_RATIO = 3
+LEAST_RATIO = 3
 
 
 @dataclass(frozen=True, eq=False)
@@ -117,7 +117,7 @@ def _evidence(features: SparseRows, label: np.ndarray, used: np.ndarray) -> np.n
         for side, total in zip((True, False), totals)
     )
     ratio = np.log(positives / totals[0]) - np.log(negatives / totals[1])
-    return np.maximum(ratio - np.log(_LEAST_RATIO) - 2 / np.sqrt(positives), 0)
+    return np.maximum(ratio - np.log(LEAST_RATIO) - 2 / np.sqrt(positives), 0)
 
 
 def _with_earlier(features: SparseRows, earlier: list[np.ndarray]) -> SparseRows:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from costbook.functions.columns import union_all
 from costbook.llm.batches import as_lists, as_structs, column_function, distinct, flat_map
-from costbook.llm.classifier_chain import ClassifierChain, SparseRows
+from costbook.llm.classifier_chain import LEAST_RATIO, ClassifierChain, SparseRows
 from costbook.llm.frames import hash_sample, measured, one_row_per_id, unused_name
 from costbook.llm.words import Words, hash_strings, whole_text
 from costbook.sources.scratch import materialize
@@ -90,9 +90,11 @@ def _shortlist(examples: DataFrame, labels: Sequence[str], size: int) -> np.ndar
     totals = materialize(summed.where("feature != 0 AND texts > 1"))
     rates = examples.agg(*(F.avg(F.col(label).cast("int")) for label in labels)).first()
     leaders = []
-    for label, rate in zip(labels, rates):
-        surplus = (F.col(label) - F.col("texts") * (rate or 0.0)) / F.sqrt("texts")
-        leaders.append(totals.where(surplus > 0).orderBy(surplus.desc(), "feature").limit(size))
+    for label, rate in zip(labels, (rate or 0.0 for rate in rates)):
+        positives, texts = F.col(label), F.col("texts")
+        telling = totals.where(positives * (1 - rate) > LEAST_RATIO * (texts - positives) * rate)
+        surplus = (positives - texts * rate) / F.sqrt(texts)
+        leaders.append(telling.orderBy(surplus.desc(), "feature").limit(size))
     return distinct(union_all(leaders).select("feature").toArrow()["feature"].to_numpy())
 
 
