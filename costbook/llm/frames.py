@@ -74,5 +74,9 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
 
 
 def hash_sample(rows: DataFrame, size: int, *keys: Column | str) -> DataFrame:
-    """A uniform sample of at most `size` rows that does not depend on the partitioning."""
-    return rows.orderBy(F.xxhash64(*keys)).limit(size)
+    """A uniform sample of at most `size` rows that does not depend on the partitioning.
+
+    All but about twice as many are filtered out first, or every task would hand in `size` rows.
+    """
+    draw, share = F.xxhash64(*keys), (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(draw <= (share - 0.5) * 2.0**64).orderBy(draw).limit(size)

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from costbook.llm.frames import measured
+from costbook.llm.frames import hash_sample, measured
 from costbook.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, cluttered, document_table, documents, plan_of, prose, words
 
@@ -57,3 +57,9 @@ def test_only_tables_within_the_limit_are_broadcast(spark, spark_settings):
     docs = documents(spark, ["x" * 1000])
     plans = [plan_of(docs.join(measured(docs, limit), "doc_id")) for limit in (1000, 2000)]
     assert ["Broadcast" in plan for plan in plans] == [False, True]
+
+
+@pytest.mark.parametrize("rows", [0, 7, 50_000])
+def test_a_sample_is_the_rows_with_the_smallest_hashes(spark, rows):
+    numbers = spark.range(rows).selectExpr("xxhash64(id) AS draw", "id")
+    assert hash_sample(numbers, 20, "id").collect() == sorted(numbers.collect())[:20]
