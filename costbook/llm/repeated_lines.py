@@ -109,8 +109,9 @@ def repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> D
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    windows = materialize(_windows(materialize(_outlines(docs)), min_lines, min_words))
-    positions = lookup(windows, _repeated_fingerprints(windows), ["fingerprint"], "left_semi")
+    windows = _windows(materialize(_outlines(docs)), min_lines, min_words)
+    repeated = measured(_repeated_fingerprints(windows))
+    positions = materialize(lookup(windows, repeated, ["fingerprint"], "inner"))
     key = ["fingerprint", "content"]
     origins = positions.groupBy(*key).agg(
         F.expr("min(struct(doc_id, start, before.hash AS before, after.hash AS after)) AS origin")
