@@ -48,6 +48,17 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return counts.groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
 
 
+def _commonest(counts: DataFrame, most: int) -> pa.Table:
+    """At most so many of the commonest short tokens, cut off by a histogram and not by a sort."""
+    short = counts.where(F.octet_length("token") <= _HEAD_WORD_BYTES)
+    level = F.floor(4 * F.log2("occurrences"))
+    for lowest, tokens in sorted(short.groupBy(level).count().collect(), reverse=True):
+        most -= tokens
+        if most < 0:
+            return short.where(level > lowest).toArrow()
+    return short.toArrow()
+
+
 def score_by_unigrams(
     docs: DataFrame, counts: DataFrame, head_words: int = HEAD_WORDS
 ) -> DataFrame:
@@ -59,9 +70,7 @@ def score_by_unigrams(
     """
     counts = materialize(counts)
     total, different = counts.agg(F.zeroifnull(F.sum("occurrences")), F.count("*")).first()
-    short = counts.where(F.octet_length("token") <= _HEAD_WORD_BYTES)
-    commonest = short.orderBy(F.desc("occurrences"), "token").limit(head_words).toArrow()
-    head = docs.sparkSession.sparkContext.broadcast(commonest)
+    head = docs.sparkSession.sparkContext.broadcast(_commonest(counts, head_words))
 
     def head_scores(texts: pa.Array) -> pa.Array:
         tokens = _tokens(texts)
