@@ -131,10 +131,8 @@ class LanguageModel:
             block.alias("block"), F.col(row).alias("row"), whole_text().alias("text")
         )
         paired = blocks.groupBy("block").cogroup(self.counts.ask(blocks, keys_of).groupBy("block"))
-        scored = paired.applyInArrow(
-            scores, "row bigint, score double"
-        ).withColumnRenamed("row", row)
-        return numbered.join(scored, row).drop(row)
+        scored = paired.applyInArrow(scores, "row bigint, score double")
+        return numbered.join(scored.withColumnRenamed("row", row), row).drop(row)
 
 
 def _token_counts(texts: pa.Array) -> pa.Array:

@@ -87,8 +87,9 @@ def plan_mix(
     misses its target by at most half a document.
 
     A null source is a source. A document without words is never taken. A quality that is null, NaN
-    or not positive puts a document last, and ties go by id. Equal texts are separate documents. An
-    empty table gives an empty plan, and other columns are ignored.
+    or not positive puts a document last, and ties go by id. Equal texts are separate documents, but
+    rows that share an id count once and rows without one are left out. An empty table gives an
+    empty plan, and other columns are ignored.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, budget_ratio, max_epochs) < 0:

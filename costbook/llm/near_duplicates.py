@@ -156,7 +156,8 @@ def near_duplicate_groups(
     and 3 and has no effect on the result.
 
     A null or blank text has no shingles and is linked with nothing. A similarity of exactly the
-    threshold is a link. An empty table stays empty, and other columns are ignored.
+    threshold is a link. Texts of any length are compared whole. Rows without an id are left out,
+    and rows that share one count once. An empty table stays empty, and other columns are ignored.
     """
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
     described = shingles.sketch(F.col("text"), similarity.shingle_words, forest.hashes)

@@ -195,7 +195,8 @@ class Search:
         A vector with the query's own id is no candidate. Ties go to the smaller id, so of many
         equal vectors only the first k + 1 can ever be returned, and they stand for the rest. A
         query that meets fewer than `k` candidates probes on until it has them or has seen every
-        bucket. Without vectors or queries the result is empty. Other columns are ignored.
+        bucket. Rows without an id are left out, and rows that share one count once. Without vectors
+        or queries the result is empty. Other columns are ignored.
         """
         same_vector = [F.xxhash64("embedding"), "embedding"]
         vectors = materialize(

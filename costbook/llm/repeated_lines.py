@@ -18,7 +18,7 @@ Lines are compared by a 64-bit hash, without white space at either end. Blank li
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costbook.llm.frames import measured, one_row_per_id, unused_name
@@ -69,7 +69,7 @@ def _windows(outlines: DataFrame, min_lines: int, min_words: int) -> DataFrame:
         )
         .withColumn(
             "span",
-            F.expr(f"get(filter(sequence(1, least({min_lines}, size(ahead))), n -> {enough}), 0)")
+            F.expr(f"get(filter(sequence(1, least({min_lines}, size(ahead))), n -> {enough}), 0)"),
         )
         .where("span IS NOT NULL")
         .selectExpr(
@@ -83,7 +83,7 @@ def _windows(outlines: DataFrame, min_lines: int, min_words: int) -> DataFrame:
             "*",
             "element_at(inside, -1).stop AS stop",
             "array_min(inside.hash) AS fingerprint",
-            "xxhash64(inside.hash) AS content"
+            "xxhash64(inside.hash) AS content",
         )
     )
 
@@ -135,7 +135,8 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
 
     Of equal texts the one with the smallest id stays whole; the others become empty if they hold a
     window. A null text stays null, and like an empty one has one blank line. An empty table stays
-    empty. All other columns are kept.
+    empty. Rows without an id are left out, and rows that share one count once. All other columns
+    are kept.
     """
     docs = one_row_per_id(docs)
     deleted = unused_name(docs, "deleted")
@@ -145,7 +146,7 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
     )
     deletions = numbers.groupBy("doc_id").agg(F.collect_set("number").alias(deleted))
 
-    def without_deleted(lines):
+    def without_deleted(lines: Column) -> Column:
         remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), deleted)
         return F.array_join(F.transform(remaining, lambda number: lines[number]), "\n")
 

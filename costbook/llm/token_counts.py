@@ -139,7 +139,7 @@ def attribute_tokens(
     docs: DataFrame,
     vocabulary: Vocabulary,
     rule: str = "largest",
-    keys: Sequence[str] = ("doc_id",)
+    keys: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """One row per element of `sections`, with the tokens of `text` that the rule gives it.
 

@@ -137,7 +137,8 @@ def write_archives(
     response and the others revisit it. Returns each `file` with its number of `records`.
 
     A null html is an empty payload, and a null or empty url becomes `urn:page:<id>`. White space in
-    a url is escaped. An empty table writes no file, and other columns are ignored.
+    a url is escaped. A page of any length is one record. Rows without an id are left out, and rows
+    that share one count once. An empty table writes no file, and other columns are ignored.
     """
     target = Folder(pages.sparkSession, folder)
     if target.names(""):
@@ -153,11 +154,10 @@ def write_archives(
     firsts = groups.agg(
         F.min("page_id").alias("first_id"),
         F.min_by("url", "page_id").alias("first_url"),
-        F.count("*").alias("n")
+        F.count("*").alias("n"),
     )
-    records = lookup(
-        described, measured(firsts.where("n > 1").drop("n")), ["content"]
-    ).drop("content")
+    repeated = measured(firsts.where("n > 1").drop("n"))
+    records = lookup(described, repeated, ["content"]).drop("content")
     date = (fetched or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_partition, target.qualified(), date)
     return materialize(records.mapInArrow(write, "file string, records bigint"))

@@ -18,13 +18,12 @@ def test_each_stage_removes_what_it_is_for(spark, data_dir, tiktoken_encoding):
     labels = pa.table({"doc_id": range(158), "quality": [1] * 150 + [0] * 5 + [1] * 3})
     folder = data_dir(documents=table, labels=labels)
 
-    docs, results = cluttered(spark.createDataFrame(table)), []
+    original = spark.createDataFrame(table)
+    docs, results = cluttered(original), []
     for _, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, folder))
         results.append(sorted(docs.collect(), key=lambda row: row.doc_id))
-        assert docs.dtypes == spark.createDataFrame(
-            table
-        ).dtypes or stage is corpus_pipeline.tokenize
+        assert docs.dtypes == original.dtypes or stage is corpus_pipeline.tokenize
     good, shortened, unique, mixed, encoded = results
     assert [row.doc_id for row in good] == [*range(150), 155, 156, 157]
     assert [row.text for row in shortened] == [*clean, prose(900), planted[2]]
