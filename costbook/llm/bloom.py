@@ -143,9 +143,9 @@ class LogFrequencyFilter:
 
     @classmethod
     def count(
-        cls, rows: DataFrame, keys_of: Callable[..., np.ndarray], shards: int, discount: int = 0
+        cls, rows: DataFrame, keys_of: Callable[..., np.ndarray], shards: int
     ) -> LogFrequencyFilter:
-        """Store how often `keys_of` yields each 64-bit key over all rows, less `discount`.
+        """Store how often `keys_of` yields each 64-bit key over all rows, however rarely.
 
         Counts are summed per slice of rows first, so a frequent key weighs on no shard.
         """
@@ -154,7 +154,7 @@ class LogFrequencyFilter:
             key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
         ) -> Iterator[pa.RecordBatch]:
             keys, counts = _summed(batches)
-            bits = build_shard(keys.astype(np.uint64), np.maximum(counts - discount, 0))
+            bits = build_shard(keys.astype(np.uint64), counts)
             yield pa.record_batch({"shard": [key[0].as_py()], "bits": [bits], "size": [len(bits)]})
 
         layout = "shard bigint, keys binary, counts binary"

@@ -9,6 +9,9 @@ unseen word counted once, and is interpolated with that after each longer histor
 
 Every count comes from repeated membership probes. An n-gram cannot be more frequent than its first
 or its last n - 1 tokens, which spares most probes and corrects most false positives.
+
+The filter holds every n-gram of the training texts, also those seen once. A text that was trained
+on can be scored leave-one-out: each count, as it is read, loses the occurrence being scored.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costbook.llm.batches import SLICE_BYTES, column_function, distinct, offsets_of, places_in
@@ -35,14 +38,9 @@ NGRAMS_PER_SHARD = 2**20
 
 @dataclass(frozen=True)
 class NGrams:
-    """Which n-grams a model uses, and how far it trusts the longer ones.
-
-    `discount` is subtracted from each count. At 1 that is a leave-one-out estimate: a text that was
-    trained on gets no credit for word sequences that only it has.
-    """
+    """Which n-grams a model uses, and how far it trusts the longer ones."""
 
     order: int = 3
-    discount: int = 1
     max_trust: float = 0.4
     half_trust_count: float = 100.0
 
@@ -65,22 +63,29 @@ class NGrams:
         )
 
     def log10_probabilities(
-        self, levels_of: Callable[[np.ndarray], np.ndarray], tokens: int, texts: pa.Array
+        self,
+        levels_of: Callable[[np.ndarray], np.ndarray],
+        tokens: int,
+        texts: pa.Array,
+        trained_on: pa.Array,
     ) -> pa.Array:
         """The score of each text, given a way to probe the filter and the tokens trained on."""
 
-        def counts_of(grams: np.ndarray) -> np.ndarray:
+        def counts_of(grams: np.ndarray, left_out: np.ndarray) -> np.ndarray:
             unique, index = np.unique(grams, return_inverse=True)
-            return expected_count(levels_of(unique))[index]
+            stored = np.minimum(expected_count(levels_of(unique)), tokens)
+            return np.maximum(stored[index] - left_out, 0)
 
         owners, places, keys = self._keys(texts)
-        counts = np.minimum(counts_of(keys[0]), max(tokens - self.discount, 0))
-        chance = np.where(counts > 0, counts + self.discount, 1) / (tokens + 2)
+        own = trained_on.to_numpy(zero_copy_only=False)[owners]
+        counts = counts_of(keys[0], own)
+        chance = np.maximum(counts, 1) / (tokens + 2 - own)
         for history, grams in enumerate(keys[1:], 1):
             before = np.where(places >= history, np.roll(counts, 1), 0)
             counts = np.minimum(before, counts)
             possible = counts.nonzero()[0]
-            counts[possible] = np.minimum(counts[possible], counts_of(grams[possible]))
+            found = counts_of(grams[possible], own[possible])
+            counts[possible] = np.minimum(counts[possible], found)
             chance += self.max_trust * (counts - before * chance) / (before + self.half_trust_count)
         return pa.array(np.bincount(owners, np.log10(chance) * (places > 0), len(texts)))
 
@@ -93,46 +98,60 @@ class LanguageModel:
     counts: LogFrequencyFilter
     tokens: int
 
-    def score(self, docs: DataFrame, broadcast_bytes: int = BROADCAST_FILTER_BYTES) -> DataFrame:
+    def score(
+        self,
+        docs: DataFrame,
+        broadcast_bytes: int = BROADCAST_FILTER_BYTES,
+        trained_on: Column | bool = False,
+    ) -> DataFrame:
         """Add `score`, the log10 probability of the whole text.
 
+        Rows for which `trained_on` is true are scored leave-one-out, so they get no credit for an
+        n-gram whose only occurrence is their own. Where it is false or null, the full counts apply.
+
         A filter of at most `broadcast_bytes` is broadcast, and scoring shuffles nothing. A larger
         one stays in its shards and the probes travel instead. The scores are the same.
 
         A null or empty text is its end token alone. Rows are independent, so repeated rows and rows
         without an id are scored like any other, and an empty table stays empty.
         """
+        trained_on = F.lit(trained_on).eqNullSafe(True)
         if self.counts.size() > broadcast_bytes:
-            return self._score_at_shards(docs)
+            return self._score_at_shards(docs, trained_on)
         shared = docs.sparkSession.sparkContext.broadcast(self.counts.gathered())
         ngrams, tokens = self.ngrams, self.tokens
 
-        def scores(texts: pa.Array) -> pa.Array:
-            return ngrams.log10_probabilities(partial(probe, *shared.value), tokens, texts)
+        def scores(texts: pa.Array, own: pa.Array) -> pa.Array:
+            return ngrams.log10_probabilities(partial(probe, *shared.value), tokens, texts, own)
 
-        return docs.withColumn("score", column_function(scores, "double")(whole_text()))
+        return docs.withColumn("score", column_function(scores, "double")(whole_text(), trained_on))
 
-    def _score_at_shards(self, docs: DataFrame) -> DataFrame:
+    def _score_at_shards(self, docs: DataFrame, trained_on: Column) -> DataFrame:
         ngrams, tokens = self.ngrams, self.tokens
 
         def keys_of(block: pa.Table) -> np.ndarray:
             return distinct(ngrams.occurrences(block["text"].combine_chunks()))
 
         def scores(block: pa.Table, answers: pa.Table) -> pa.Table:
-            texts = block["text"].combine_chunks()
-            found = ngrams.log10_probabilities(answered(keys_of(block), answers), tokens, texts)
+            texts, own = block["text"].combine_chunks(), block["own"].combine_chunks()
+            levels_of = answered(keys_of(block), answers)
+            found = ngrams.log10_probabilities(levels_of, tokens, texts, own)
             return pa.table({"row": block["row"], "score": found})
 
-        row = unused_name(docs, "row")
-        numbered = materialize(docs.drop("score").withColumn(row, F.monotonically_increasing_id()))
+        row, mark = unused_name(docs, "row"), unused_name(docs, "own")
+        marked = docs.withColumns({row: F.monotonically_increasing_id(), mark: trained_on})
+        numbered = materialize(marked.drop("score"))
         text_bytes = numbered.agg(F.sum(F.octet_length(whole_text()) + 8)).first()[0] or 0
         block = F.pmod(F.xxhash64(row), F.lit(1 + text_bytes // SLICE_BYTES))
         blocks = numbered.select(
-            block.alias("block"), F.col(row).alias("row"), whole_text().alias("text")
+            block.alias("block"),
+            F.col(row).alias("row"),
+            whole_text().alias("text"),
+            F.col(mark).alias("own"),
         )
         paired = blocks.groupBy("block").cogroup(self.counts.ask(blocks, keys_of).groupBy("block"))
         scored = paired.applyInArrow(scores, "row bigint, score double")
-        return numbered.join(scored.withColumnRenamed("row", row), row).drop(row)
+        return numbered.join(scored.withColumnRenamed("row", row), row).drop(row, mark)
 
 
 def _token_counts(texts: pa.Array) -> pa.Array:
@@ -150,5 +169,5 @@ def train(docs: DataFrame, ngrams: NGrams = NGrams()) -> LanguageModel:
     lengths = column_function(_token_counts, "bigint")("text")
     tokens = texts.select(lengths.alias("tokens")).agg(F.sum("tokens")).first()[0] or 0
     shards = 1 + tokens * ngrams.order // NGRAMS_PER_SHARD
-    counts = LogFrequencyFilter.count(texts, ngrams.occurrences, shards, ngrams.discount)
+    counts = LogFrequencyFilter.count(texts, ngrams.occurrences, shards)
     return LanguageModel(ngrams, counts, tokens)

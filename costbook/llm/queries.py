@@ -31,11 +31,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document by a trigram model and by unigrams, both learnt from six in seven."""
+    """Score every document by a trigram model and by unigrams, both learnt from six in seven.
+
+    The trigram model scores the documents that it learnt from leave-one-out.
+    """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     docs = one_row_per_id(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     training = docs.where(~held_out)
-    scored = language_model.train(training).score(docs).drop("text")
+    scored = language_model.train(training).score(docs, trained_on=~held_out).drop("text")
     baseline = unigrams.score_by_unigrams(docs, unigrams.count_tokens(training))
     figures = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     return baseline.join(scored, "doc_id").select("doc_id", held_out.alias("held_out"), *figures)

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from costbook.llm import bloom, language_model, queries, sql, unigrams
 from costbook.llm.batches import offsets_of
@@ -32,7 +33,7 @@ def _chained_texts(count):
         yield " ".join(f"w{(word := (7 * word + chance.randrange(3)) % 200)}" for _ in range(60))
 
 
-def _exact_scores(texts, ngrams):
+def _exact_scores(texts, ngrams, left_out):
     sequences = [("", *corpus.lower_words(text), "") for text in texts]
     counts = Counter(
         tokens[end - n : end]
@@ -43,10 +44,10 @@ def _exact_scores(texts, ngrams):
     total = sum(len(tokens) - 1 for tokens in sequences)
 
     def stored(gram):
-        return float(bloom.expected_count(bloom.quantise(counts[gram] - 1)))
+        return max(float(bloom.expected_count(bloom.quantise(counts[gram]))) - left_out, 0)
 
     def chance(tokens, end):
-        result = (stored(tokens[end - 1 : end]) + 1) / (total + 2)
+        result = max(stored(tokens[end - 1 : end]), 1) / (total + 2 - left_out)
         for n in range(2, min(ngrams.order, end) + 1):
             if history := stored(tokens[end - n : end - 1]):
                 trust = ngrams.max_trust * history / (history + ngrams.half_trust_count)
@@ -56,20 +57,50 @@ def _exact_scores(texts, ngrams):
     return [sum(math.log10(chance(t, end)) for end in range(2, len(t) + 1)) for t in sequences]
 
 
-def test_broadcast_and_sharded_filters_score_like_a_count_table(spark, monkeypatch):
+@pytest.mark.parametrize("trained_on", [False, True])
+def test_broadcast_and_sharded_filters_score_like_a_count_table(spark, monkeypatch, trained_on):
     monkeypatch.setattr(language_model, "NGRAMS_PER_SHARD", 4000)
     texts = [*ODD_TEXTS, *_chained_texts(150)]
     docs = documents(spark, texts).repartition(4)
     model = language_model.train(docs)
     assert model.counts.shards > 5
-    broadcast, sharded = by_id(model.score(docs)), by_id(model.score(docs, broadcast_bytes=0))
+    broadcast = by_id(model.score(docs, trained_on=trained_on))
+    sharded = by_id(model.score(docs, broadcast_bytes=0, trained_on=trained_on))
     assert broadcast == sharded
-    ratios = [
-        broadcast[n].score / exact for n, exact in enumerate(_exact_scores(texts, model.ngrams))
-    ]
+    expected = _exact_scores(texts, model.ngrams, int(trained_on))
+    ratios = [broadcast[n].score / exact for n, exact in enumerate(expected)]
     assert np.abs(np.array(ratios) - 1).mean() < 0.005
 
 
+def test_ngrams_seen_once_are_stored_and_raise_the_score(spark):
+    text = " ".join(f"w{n}" for n in range(200))
+    model = language_model.train(documents(spark, [text]))
+    keys = model.ngrams.occurrences(pa.array([text]))
+    assert bloom.probe(*model.counts.gathered(), keys).min() == 1
+    scores = by_id(model.score(documents(spark, [text, " ".join(reversed(text.split()))])))
+    assert scores[0].score > scores[1].score + 50
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_each_row_says_whether_it_was_trained_on(spark, broadcast_bytes):
+    docs = documents(spark, [" ".join(f"w{n}" for n in range(200))] * 3)
+    model = language_model.train(docs.where("doc_id = 0"))
+    found = by_id(model.score(docs, broadcast_bytes, F.when(docs.doc_id < 2, docs.doc_id == 0)))
+    assert found[0].score + 50 < found[1].score == found[2].score
+    assert list(found[0].asDict()) == [*docs.columns, "score"]
+
+
+def test_the_query_leaves_one_out_of_training_documents_only(spark, data_dir):
+    held_out = next(n for n in range(1, 100) if zlib.crc32(b"%d" % n) % 7 == 2)
+    texts = [" ".join(f"d{doc}w{n}" for n in range(200)) for doc in range(held_out)]
+    folder = data_dir(documents=corpus.document_table([*texts, texts[0]]))
+    found = by_id(queries.language_model_scores(spark, folder))
+    assert not found[0].held_out and found[held_out].held_out
+    unseen = -found[0].n_tokens * math.log10(found[0].train_tokens + 1)
+    assert found[0].score == pytest.approx(unseen, rel=0.005)
+    assert found[held_out].score > unseen + 50
+
+
 def test_unseen_texts_score_by_their_word_order(spark):
     *training, unseen = _chained_texts(300)
     backwards = " ".join(reversed(unseen.split()))
