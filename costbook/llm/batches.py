@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +83,21 @@ def flat_map(
     return rows.mapInArrow(apply, returns)
 
 
+def runs(
+    batches: Iterable[pa.RecordBatch], column: str
+) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of a sorted integer column with its rows, which are never all held at once."""
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            keys, starts = np.unique(batch[column].to_numpy(), return_index=True)
+            for key, start, end in zip(keys.tolist(), starts, [*starts[1:], len(batch)]):
+                yield key, batch[start:end]
+
+    for key, run in groupby(pieces(), itemgetter(0)):
+        yield key, map(itemgetter(1), run)
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each run of the given lengths starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

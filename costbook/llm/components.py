@@ -18,19 +18,25 @@ from costbook.operators.keyed import lookup
 from costbook.sources.scratch import materialize
 
 
-def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a task's links by one from each document to the smallest that they lead to."""
-    parts = [np.array([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not parts:
-        return
-    ids, ends = np.unique(np.hstack(parts), return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(ids))
+def smallest_reachable(ends: np.ndarray, count: int) -> np.ndarray:
+    """For each of the numbers below `count`, the smallest that links, given as two rows, lead to."""
+    root = np.arange(count)
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(root, above := root[root]):
             root = above
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
+    return root
+
+
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's links by one from each document to the smallest that they lead to."""
+    parts = [np.array([column.to_numpy() for column in batch.columns]) for batch in batches]
+    if not parts:
+        return
+    ids, ends = np.unique(np.hstack(parts), return_inverse=True)
+    root = smallest_reachable(ends.reshape(2, -1), len(ids))
     linked = ids != ids[root]
     yield pa.record_batch({"doc_id": ids[linked], "parent": ids[root[linked]]})
 

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from costbook.llm.batches import as_lists, column_function, flat_map, places_in
 from costbook.llm.cross_polytope import CrossPolytopeTables
-from costbook.llm.frames import first_per, hash_sample, measured, one_row_per_id
+from costbook.llm.frames import first_per, hash_sample, measured
+from costbook.llm.vectors import HAS_DIRECTION, as_matrix, identified_vectors
 from costbook.operators.keyed import lookup
 from costbook.sources.scratch import materialize
 
@@ -35,16 +36,7 @@ _HASHED_BYTES = 2**18
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """`vec_id` and `embedding` of the rows that take part."""
-    finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
-    vectors = rows.select(F.col("vec_id").cast("long"), "embedding")
-    return one_row_per_id(vectors, "vec_id").where(f"{finite} AND exists(embedding, x -> x != 0)")
-
-
-def _matrix(dimensions: int, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(vectors), dimensions))
-    matrix[np.arange(dimensions) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix
+    return identified_vectors(rows).where(HAS_DIRECTION)
 
 
 def _best_lists(k: int, query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray) -> dict:
@@ -68,8 +60,8 @@ def _rank_block(k: int, dimensions: int, queries: pa.Table, vectors: pa.Table) -
     shortlist is scored again pair by pair, which gives equal vectors equal scores everywhere.
     """
     query_ids, vec_ids = queries["vec_id"].to_numpy(), vectors["vec_id"].to_numpy()
-    asked = _matrix(dimensions, queries["embedding"])
-    held = _matrix(dimensions, vectors["embedding"])
+    asked = as_matrix(dimensions, queries["embedding"])
+    held = as_matrix(dimensions, vectors["embedding"])
     found = [(query_ids[:0], vec_ids[:0], np.zeros(0))]
     for start in range(0, len(asked) if len(held) else 0, _QUERIES_AT_ONCE):
         some = slice(start, start + _QUERIES_AT_ONCE)
@@ -121,7 +113,7 @@ def _brute_force(vectors: DataFrame, sample: pa.Table, k: int, dimensions: int)
 
 
 def _bucket_lists(tables: CrossPolytopeTables, probes: int, embeddings: pa.Array) -> pa.Array:
-    buckets = tables.buckets(_matrix(tables.dimensions, embeddings), probes)
+    buckets = tables.buckets(as_matrix(tables.dimensions, embeddings), probes)
     return as_lists(buckets.ravel(), np.full(len(buckets), buckets[0].size))
 
 
@@ -153,9 +145,9 @@ class Search:
         wanted = vectors.join(F.broadcast(truth), "vec_id").toArrow()
         if not len(wanted):
             return 1
-        homes = tables.buckets(_matrix(tables.dimensions, wanted["embedding"]))[:, :, 0]
+        homes = tables.buckets(as_matrix(tables.dimensions, wanted["embedding"]))[:, :, 0]
         asker = pc.index_in(wanted["query_id"], sample["vec_id"]).to_numpy()
-        asked, probes = _matrix(tables.dimensions, sample["embedding"]), 1
+        asked, probes = as_matrix(tables.dimensions, sample["embedding"]), 1
         while probes < 2**tables.bits:
             parts = np.array_split(asked, min(len(asked), 1 + probes // 64))
             visited = (of_query for part in parts for of_query in tables.buckets(part, probes))

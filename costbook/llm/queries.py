@@ -18,6 +18,7 @@ from costbook.llm import (
 from costbook.llm.frames import one_row_per_id
 from costbook.llm.near_duplicates import Similarity, near_duplicate_groups
 from costbook.llm.neighbours import Search
+from costbook.llm.range_join import RangeJoin
 from costbook.llm.repeated_lines import delete_repeated_runs
 from costbook.sources.scratch import scratch_folder
 
@@ -118,3 +119,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document."""
     plan = mixing.plan_mix(read_table(spark, data_dir, "documents"), **STANDARD_MIX)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group embeddings whose cosine is at least 0.95, directly or through others."""
+    return RangeJoin(min_cosine=0.95).groups(read_table(spark, data_dir, "embeddings"))

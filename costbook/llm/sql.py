@@ -69,3 +69,21 @@ SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM split LEFT JOIN repeats USING (doc_id)
 """
+
+EMBEDDING_DUPLICATES_SQL = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+      AND list_bool_or([x <> 0 FOR x IN embedding])
+), links AS (
+    SELECT a.vec_id, b.vec_id AS other_id FROM usable a JOIN usable b
+    ON a.vec_id <> b.vec_id AND list_cosine_similarity(a.v, b.v) >= 0.95
+), reachable (vec_id, reached) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION
+    SELECT reachable.vec_id, other_id FROM reachable JOIN links ON links.vec_id = reached
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reachable.vec_id) AS n_links,
+    min(reached) AS component_id, vec_id = min(reached) AS kept
+FROM reachable GROUP BY vec_id
+"""
