@@ -15,15 +15,17 @@ from pyspark.sql import DataFrame
 from costbook import jobs
 from costbook.config import CHOICES, CostingConfig
 from costbook.errors import ClosedPeriodError, CostingError
+from costbook.functions.dates import period_range
 from costbook.jobs import Books, Stage
 from costbook.jobs.deliveries import split_deliveries
 from costbook.jobs.steps import INBOUND_STEPS
-from costbook.operators.documents import DELIVERED
+from costbook.operators.documents import DELIVERED, DOCUMENT_TABLES
 from costbook.queries.catalog import all_queries
 from costbook.session import get_session
 from costbook.sources.store import TableStore
 
 _STAGES = {stage.name.lower(): stage for stage in Stage}
+_TABLES = {table.name: table for table in DOCUMENT_TABLES}
 
 Command = Callable[[argparse.Namespace], DataFrame | None]
 
@@ -51,7 +53,7 @@ def _books(args: argparse.Namespace) -> Books:
 
 
 def _load(args: argparse.Namespace) -> DataFrame:
-    """Copy the documents, or one period of them, into the books and show control totals."""
+    """Take in what is new or changed in the documents, or in one period; show control totals."""
     return jobs.load_documents(_books(args), args.period)
 
 
@@ -62,6 +64,54 @@ def _deliver(args: argparse.Namespace) -> None:
         jobs.take_delivery(books, delivery)
 
 
+def _roll(args: argparse.Namespace) -> DataFrame:
+    """Book unposted lines to the first open period from their date on, and show those that moved."""
+    return jobs.roll_late_documents(_books(args))
+
+
+def _lines(args: argparse.Namespace) -> DataFrame:
+    """Show the lines of a document table, or of one period, with the keys that name them."""
+    return _books(args).documents(_TABLES[args.table], args.period)
+
+
+def _correct(args: argparse.Namespace) -> None:
+    """Edit and withdraw the lines that Parquet tables name by their line_key."""
+    paths = (args.edits, args.withdrawals)
+    requests = (get_session().read.parquet(path) if path else None for path in paths)
+    jobs.correct_lines(_books(args), _TABLES[args.table], *requests)
+
+
+def _tidy(args: argparse.Namespace) -> None:
+    """In open periods, withdraw lines that were given twice and tidy up their codes."""
+    jobs.tidy_documents(_books(args))
+
+
+def _reinvoice(args: argparse.Namespace) -> None:
+    """Take in a Parquet table of corrected invoices, which keep their lots, flags and periods."""
+    jobs.correct_invoices(_books(args), get_session().read.parquet(args.invoices), args.complete)
+
+
+def _settle(args: argparse.Namespace) -> DataFrame:
+    """Book refused corrections of posted lines as adjustments, by default to the first open month."""
+    return jobs.settle_refused_lines(_books(args), _config(args) if args.period else None)
+
+
+def _review(args: argparse.Namespace) -> DataFrame:
+    """Show where a month's ledger and lines disagree, and mark those stages as not done."""
+    return jobs.review_postings(_books(args), _config(args))
+
+
+def _archive(args: argparse.Namespace) -> None:
+    """Move the lines of a closed month, or of a range of them, to the archive."""
+    first = _config(args).period
+    jobs.archive_periods(_books(args), *period_range(first, args.through or first))
+
+
+def _holdings(args: argparse.Namespace) -> DataFrame:
+    """Show control totals of the live and the archived lines."""
+    return jobs.holdings(_books(args))
+
+
 def _open(args: argparse.Namespace) -> None:
     """Open a month, carrying rates and impairment rules into it."""
     jobs.open_month(_books(args), _config(args))
@@ -102,11 +152,11 @@ def _restate(args: argparse.Namespace) -> DataFrame:
 
 
 def _close(args: argparse.Namespace) -> None:
-    """Close a month, unless it has unposted lines or unfinished stages."""
+    """Close a month, unless it has unposted lines, or unfinished or outdated stages."""
     closed, _ = jobs.close_period(_books(args), _config(args))
     if not closed:
         raise CostingError(
-            f"{args.period} has unfinished stages, or unposted lines (see close_period_check)"
+            f"{args.period} has unposted lines (see close_period_check) or needs costing (see review)"
         )
 
 
@@ -163,10 +213,10 @@ def _parser() -> argparse.ArgumentParser:
         for option, choices in CHOICES.items():
             sub.add_argument(f"--{option.replace('_', '-')}", choices=choices, default=choices[0])
         sub.add_argument("--exact-overhead-base", action="store_true")
-        if command in (_load, _restate, _query):
+        if command in (_load, _roll, _lines, _settle, _review, _holdings, _restate, _query):
             sub.add_argument("--out", help="new folder for all result rows; else some are shown")
             sub.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
-        if command in (_resume, _query):
+        if command in (_resume, _archive, _query):
             sub.add_argument("--through", type=month, help="last month of a range")
         if command in (_run, _step, _resume, _reset, _rerun, _restate, _query):
             sub.add_argument("--even-if-closed", action="store_true")
@@ -174,8 +224,19 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--stages", nargs="+", choices=_STAGES, default=list(_STAGES))
         return sub
 
-    for command in (_load, _deliver, _open, _run, _resume, _reset, _rerun, _close):
+    for command in (
+        *(_load, _deliver, _roll, _tidy, _settle, _open, _run, _resume, _reset, _rerun),
+        *(_review, _close, _archive, _holdings),
+    ):
         add(command.__name__.lstrip("_"), command)
+    add("lines", _lines).add_argument("table", choices=_TABLES)
+    correct = add("correct", _correct)
+    correct.add_argument("table", choices=_TABLES)
+    correct.add_argument("--edits", help="table of line_key and the columns to set")
+    correct.add_argument("--withdrawals", help="table of line_key")
+    reinvoice = add("reinvoice", _reinvoice)
+    reinvoice.add_argument("invoices")
+    reinvoice.add_argument("--complete", action="store_true", help="withdraw what it lacks")
     add("step", _step).add_argument("name", choices=INBOUND_STEPS)
     restate = add("restate", _restate)
     restate.add_argument("from_currency")

@@ -48,3 +48,8 @@ def pad_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
             for name, data_type in columns.items()
         )
     )
+
+
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
+    return pad_columns(spark.range(0), columns).limit(0)

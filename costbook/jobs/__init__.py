@@ -1,8 +1,12 @@
 """The jobs of a month-end close. Each takes the Books to work on and stores its results there."""
 
+from costbook.jobs.archive import archive_periods, holdings
 from costbook.jobs.books import Books
+from costbook.jobs.controls import replay_month, review_postings
+from costbook.jobs.corrections import correct_invoices, correct_lines, tidy_documents
 from costbook.jobs.deliveries import take_delivery
 from costbook.jobs.documents import (
+    add_documents,
     line_posting_status,
     load_documents,
     report_master_data_gaps,
@@ -22,20 +26,28 @@ from costbook.jobs.month import (
 )
 from costbook.jobs.periods import close_period, open_month
 from costbook.jobs.resets import reset_stages, undo_ledger_stage
+from costbook.jobs.settlements import settle_refused_lines
 from costbook.operators.periods import Stage
 
 __all__ = [
     "Books",
     "Stage",
+    "add_documents",
+    "archive_periods",
     "close_period",
+    "correct_invoices",
+    "correct_lines",
+    "holdings",
     "line_posting_status",
     "load_documents",
     "open_month",
+    "replay_month",
     "report_master_data_gaps",
     "rerun_month",
     "reset_stages",
     "restate_exchange_rate",
     "resume_month",
+    "review_postings",
     "roll_late_documents",
     "run_inbound",
     "run_month",
@@ -44,6 +56,8 @@ __all__ = [
     "run_stages",
     "run_valuation",
     "screen_documents",
+    "settle_refused_lines",
     "take_delivery",
+    "tidy_documents",
     "undo_ledger_stage",
 ]

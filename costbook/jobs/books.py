@@ -3,21 +3,30 @@
 from __future__ import annotations
 
 import threading
-from collections import ChainMap
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costbook.config import NON_STOCK_PATTERNS, CostingConfig
+from costbook.config import CostingConfig
 from costbook.errors import ClosedPeriodError, InputError, StageOrderError
 from costbook.functions.columns import assign, named, pad_columns, union_all
 from costbook.functions.dates import add_months, booked_to, in_periods, timestamp
+from costbook.functions.digests import checksum, digest
 from costbook.jobs import outputs
+from costbook.jobs.daybook import Daybook
+from costbook.jobs.intake import Intake
 from costbook.operators import changes, periods
-from costbook.operators.copies import current_lines, with_posted_flags
+from costbook.operators.daybook import (
+    as_batch,
+    as_new,
+    groups_of,
+    stage_fingerprints,
+    with_posting_stage,
+    without_ended,
+)
 from costbook.operators.deliveries import as_documents
 from costbook.operators.documents import (
     ADJUSTMENTS,
@@ -27,25 +36,26 @@ from costbook.operators.documents import (
     RECEIPTS,
     SALES,
     DocumentTable,
-    with_area,
+    mark_allocated,
 )
+from costbook.operators.invoices import stamped, with_corrections
 from costbook.operators.keyed import lookup, upsert
 from costbook.operators.periods import SETTING_KEY, Stage
-from costbook.operators.screening import screen
 from costbook.operators.validation import KEYS, ambiguous_keys
 from costbook.plans.month import StoredMonth
 from costbook.session import in_parallel
 from costbook.sources.inputs import Tables, check_schema, overridden, read_tables
+from costbook.sources.schemas import INPUT_COLUMNS
 from costbook.sources.store import Table, TableStore
 
 # The ledger class that each posting stage owns.
 STAGE_CLASSES = {Stage.INBOUND: "Increase", Stage.OUTBOUND: "Decrease"}
 
-# The lines that each stage posts: whole tables, or one kind of adjustment.
-_POSTED_BY = {
-    Stage.INBOUND: {RECEIPTS: "true", ADJUSTMENTS: "kind = 'receipt_adjustment'"},
-    Stage.OUTBOUND: {SALES: "true", MOVEMENTS: "true"},
-    Stage.VALUATION: {ADJUSTMENTS: "kind = 'inventory_adjustment'"},
+# The tables in which each stage has lines to post.
+STAGE_TABLES = {
+    Stage.INBOUND: (RECEIPTS, ADJUSTMENTS),
+    Stage.OUTBOUND: (SALES, MOVEMENTS),
+    Stage.VALUATION: (ADJUSTMENTS, MOVEMENTS),
 }
 _KEYS_REPORTED = 10
 
@@ -53,8 +63,10 @@ _KEYS_REPORTED = 10
 class Books:
     """Inputs, which are only read, and a store, where every result and correction goes.
 
-    The inputs may keep growing. What the store holds about a row is put over that row and hides no
-    other. In `trial` books, which nobody relies on, closed months may be changed freely.
+    The inputs may keep changing. Readers see the books as they would be after taking those changes
+    in, and jobs that write take them in first.
+
+    In `trial` books, which nobody relies on, closed months may be changed freely.
     """
 
     def __init__(self, inputs: Tables, store: TableStore, trial: bool = False) -> None:
@@ -63,6 +75,8 @@ class Books:
         self.spark = store.spark
         self.trial = trial
         self._finishing = threading.Lock()
+        self._daybooks = {table: Daybook(store, table) for table in outputs.DAYBOOKS}
+        self._corrected_invoices: dict[int, DataFrame] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, data_dir: str, books_dir: str, trial: bool = False) -> Books:
@@ -115,30 +129,82 @@ class Books:
             closed = union_all([closed, self.store.read(outputs.SETTINGS).where("closed_here")])
         return {month for (month,) in closed.select("ap_date").collect()}
 
-    def require_open(self, months: Iterable[date], even_if_closed: bool = False) -> None:
+    def open_months(self) -> set[date]:
+        """The months that the calendar has open."""
+        return {row.ap_date for row in periods.open_periods(self.settings()).collect()} - {None}
+
+    def archived_months(self) -> list[date]:
+        """The months whose lines have been moved to the archive."""
+        return self.store.months(outputs.ARCHIVE_RECORD)
+
+    def require_open(self, months: Collection[date], even_if_closed: bool = False) -> None:
         """Raise ClosedPeriodError if one of the months that a job is about to change is closed."""
+        if archived := set(months).intersection(self.archived_months()):
+            raise StageOrderError(f"{min(archived)} is archived and can no longer be changed")
         if not (even_if_closed or self.trial) and (closed := self.closed_months() & set(months)):
             raise ClosedPeriodError(f"{min(closed)} is closed")
 
+    def require_changeable(self, period: date, even_if_closed: bool = False) -> None:
+        """`require_open` for a month and the later costed ones, which a change to it outdates."""
+        dependent = (month for month in self.started_months() if month > period)
+        self.require_open([period, *dependent], even_if_closed)
+
     def finish_stage(self, period: date, stage: Stage) -> None:
-        """Flag a stage's delivered lines and then the stage. Two stages may finish at once."""
+        """Flag a stage's lines, record what it read, and then flag the stage.
+
+        Two stages may finish at once.
+        """
+        warehouses = self.inputs["warehouse_master"]
+        own = booked_to(period) & (F.col("stage") == stage.name)
+        daybooks = self.daybooks_in_use(STAGE_TABLES[stage])
+        read = with_posting_stage(union_all(book.groups() for book in daybooks), warehouses)
+        figures = named(line_count="sum(line_count)", checksum="sum(checksum)")
+        fingerprint = assign(read.where(own).agg(*figures), stores=self._pooled_stores().scalar())
+
+        def flagged(groups: DataFrame) -> DataFrame:
+            return mark_allocated(with_posting_stage(groups, warehouses), own)
+
+        in_parallel(
+            self.spark,
+            partial(self.store.replace, outputs.STAGE_INPUTS, fingerprint, period, stage.name),
+            *(partial(book.rebook, flagged) for book in daybooks),
+        )
         flag = periods.stage_flags([stage], done=True)
         with self._finishing:
-            if self.store.holds(outputs.DOCUMENTS[DELIVERED], "booked", period):
-                self._flag_delivered(period, stage)
             settings = self.store.read(outputs.SETTINGS)
             self.store.replace(outputs.SETTINGS, periods.update_calendar(settings, period, **flag))
 
-    def _flag_delivered(self, period: date, stage: Stage) -> None:
-        posted = union_all(
-            self.store.read(outputs.POSTED[table], period)
-            .where(own)
-            .selectExpr("line_id", "1 AS posted")
-            for table, own in _POSTED_BY[stage].items()
-        )
-        lines = self.documents(DELIVERED, period).join(posted, "line_id", "left")
-        flagged = assign(lines, allocated_flg="coalesce(posted, allocated_flg)")
-        self.replace_documents(DELIVERED, flagged, only=[period])
+    def _pooled_stores(self) -> DataFrame:
+        stores = self.inputs["warehouse_master"].where("store_type IS NOT NULL")
+        return stores.agg(checksum(digest(["warehouse_code"])))
+
+    def stores_changed(self, period: date) -> bool:
+        """Whether other stores have a store type than when a stage of the month ran."""
+        same = F.col("stores").eqNullSafe(self._pooled_stores().scalar())
+        return not self.store.read(outputs.STAGE_INPUTS, period).where(~same).isEmpty()
+
+    def outdated_stages(self, staged_groups: DataFrame) -> dict[date, set[Stage]]:
+        """Per month, the stages that read other lines than some `staged_groups` now hold."""
+        now = stage_fingerprints(staged_groups).toDF("ap_date", "stage", "lines_now", "checksum_now")
+        compared = lookup(self.store.read(outputs.STAGE_INPUTS), now, ["ap_date", "stage"])
+        differing = compared.where("NOT (line_count <=> lines_now AND checksum <=> checksum_now)")
+        months = differing.groupBy("ap_date").agg(F.collect_set("stage")).collect()
+        return {month: {Stage[name] for name in names} for month, names in months}
+
+    def lower_outdated_flags(self) -> None:
+        """Mark stages as not done whose stored lines have changed since they ran."""
+        if self.store.slices(outputs.STAGE_INPUTS):
+            groups = union_all(book.groups() for book in self.daybooks_in_use())
+            staged = with_posting_stage(groups, self.inputs["warehouse_master"])
+            self.lower_flags(self.outdated_stages(staged))
+
+    def lower_flags(self, outdated: Mapping[date, set[Stage]]) -> None:
+        """Mark stages of months as not done, and their valuation too. Closed months stay done."""
+        for month, stages in outdated.items():
+            if stages and month not in self.closed_months():
+                raised = {stage for stage, done in self._raised_flags().items() if month in done}
+                if falling := raised & {*stages, Stage.VALUATION}:
+                    self.update_calendar(month, **periods.stage_flags(falling, done=False))
 
     def _raised_flags(self) -> dict[Stage, list[date]]:
         """Per stage, the months for which the stored calendar has it done.
@@ -172,11 +238,7 @@ class Books:
 
     def started_months(self) -> list[date]:
         """The months for which a stage has stored postings, in order."""
-        return self._months_of(outputs.LEDGER)
-
-    def _months_of(self, table: Table) -> list[date]:
-        months = {values[0] for values in self.store.slices(table) if values}
-        return sorted(map(date.fromisoformat, months))
+        return self.store.months(outputs.LEDGER)
 
     def rules(self, reopening: date | None = None) -> DataFrame:
         """The impairment rules of all periods, except those seeded in the month `reopening`."""
@@ -184,95 +246,117 @@ class Books:
         rules = self.store.overlay(outputs.RULES, given)
         return rules.where(~(booked_to(reopening) & F.col("seeded"))) if reopening else rules
 
+    def daybook(self, table: DocumentTable) -> Daybook:
+        """The stored lines of a document table."""
+        return self._daybooks[table]
+
+    def daybooks_in_use(self, tables: Iterable[DocumentTable] = DOCUMENT_TABLES) -> list[Daybook]:
+        """The daybooks of some input tables, and that of the numbered lines if there are any."""
+        numbered = [DELIVERED] if self.daybook(DELIVERED).editions() else []
+        return [self.daybook(table) for table in (*tables, *numbered)]
+
+    def intake(
+        self, table: DocumentTable, months: Collection[date] | None = None, **options: bool
+    ) -> Intake:
+        """What an input table holds that its daybook does not; see `Intake`."""
+        return Intake(self.daybook(table), self.inputs, self.closed_months, months, **options)
+
+    def catch_up(
+        self,
+        months: Collection[date] | None = None,
+        tables: Iterable[DocumentTable] = DOCUMENT_TABLES,
+        **options: bool,
+    ) -> None:
+        """Commit the `intake` of some tables, and lower the flags that this outdates."""
+
+        def take_in(table: DocumentTable) -> None:
+            self.intake(table, months, **options).commit()
+
+        in_parallel(self.spark, *(partial(take_in, table) for table in tables))
+        self.lower_outdated_flags()
+
     def documents(self, table: DocumentTable, period: date | None = None) -> DataFrame:
-        """A table's lines, or one period's, with the periods and flags that the books gave them."""
-        stored = outputs.DOCUMENTS[table]
+        """A table's live lines, or one period's, with the periods and flags of the books.
+
+        They also have `given_period` and `line_key`, which is null until a line has been loaded.
+        """
         if table is DELIVERED:
-            lines = self.store.read(stored).drop("area")
+            lines = self.daybook(table).lines(period)
+        elif not self.daybook(table).editions():
+            lines = as_new(self.inputs[table.name])
         else:
-            lines = assign(self.inputs[table.name], given_period="ap_date")
-            if self.store.slices(stored):
-                copy = self.store.read(stored).drop("area")
-                compared = in_periods([period], "given_period") if period else F.lit(True)
-                current = current_lines(lines.where(compared), copy.where(compared))
-                lines = current.union(copy.where(~compared))
+            lines = self.daybook(table).lines(period)
+            pending = self.intake(table, period and [period]).changes
+            if pending.logged is not None:
+                lines = without_ended(lines, pending.logged)
+            if pending.added is not None:
+                lines = union_all([lines, pending.added])
+        lines = lines.select(*INPUT_COLUMNS[table.name], "given_period", "line_key")
         return lines.where(booked_to(period)) if period else lines
 
-    def documents_with_status(
-        self,
-        table: DocumentTable,
-        patterns: Sequence[str] = NON_STOCK_PATTERNS,
-        period: date | None = None,
-    ) -> DataFrame:
-        """`documents`, with `allocated_flg` 1 on the lines whose postings are stored."""
-        lines = self.documents(table, period)
-        if table is DELIVERED or not self.store.slices(outputs.POSTED[table]):
-            return lines
-        stored = self.store.read(outputs.POSTED[table], *filter(None, [period]))
-        posted = union_all(
-            stored.where(in_periods(months) & F.isnull("line_id")).where(_POSTED_BY[stage][table])
-            for stage, months in self._raised_flags().items()
-            if table in _POSTED_BY[stage]
-        )
-        screened = screen(table, ChainMap({table.name: lines}, self.inputs), patterns)
-        return with_posted_flags(screened, posted)
+    def staged_groups(self, patterns: Sequence[str]) -> DataFrame:
+        """The groups of all `documents`, each with the `stage` that posts it, if any does."""
 
-    def replace_documents(
-        self, table: DocumentTable, lines: DataFrame, only: Iterable[date | None] | None = None
-    ) -> None:
-        """Store a document table, or `only` some periods of it; None names the quarantine."""
-        stored, placed = outputs.DOCUMENTS[table], with_area(lines)
-        if only is None:
-            self.store.replace(stored, placed)
-        else:
-            slices = [("booked" if period else "quarantine", period) for period in only]
-            self.store.replace_many(stored, placed, slices)
+        def groups(book: Daybook) -> DataFrame:
+            table = book.table
+            if set(patterns) != set(book.patterns()):
+                return groups_of(table, as_batch(table, self.documents(table), 0, patterns))
+            return book.groups() if table is DELIVERED else book.groups(self.intake(table).changes)
 
-    def _with_delivered(
-        self, table: DocumentTable, lines: DataFrame, period: date | None
-    ) -> DataFrame:
-        lines = lines.drop("given_period")
-        if not self.store.slices(outputs.DOCUMENTS[DELIVERED]):
-            return lines
-        return union_all([lines, as_documents(table, self.documents(DELIVERED, period))])
+        parts = in_parallel(self.spark, *(partial(groups, book) for book in self.daybooks_in_use()))
+        return with_posting_stage(union_all(parts), self.inputs["warehouse_master"])
 
-    def tables(self, period: date | None = None) -> Tables:
-        """The inputs as they stand in the books. Given a period, documents have only its lines."""
+    def tables(self, period: date | None = None, caught_up: bool = False) -> Tables:
+        """The inputs as they stand in the books. Given a period, documents have only its lines.
+
+        A job that has just `caught_up` with the source gets the stored lines and no later ones.
+        """
 
         def lines(table: DocumentTable) -> DataFrame:
-            return self._with_delivered(table, self.documents(table, period), period)
+            own = self.daybook(table).lines(period) if caught_up else self.documents(table, period)
+            own = own.select(*INPUT_COLUMNS[table.name])
+            if not self.daybook(DELIVERED).editions():
+                return own
+            return union_all([own, as_documents(table, self.documents(DELIVERED, period))])
 
         current = {table.name: partial(lines, table) for table in DOCUMENT_TABLES}
         current |= {table.name: partial(self.state, table) for table in outputs.KEPT_AS_CHANGES}
         current.update(period_settings=self.settings, impairment_rules=self.rules)
         return overridden(self.inputs, current)
 
-    def tables_with_status(self, patterns: Sequence[str], period: date | None = None) -> Tables:
-        """`tables`, with the documents of `documents_with_status`."""
-
-        def flagged(table: DocumentTable) -> tuple[str, DataFrame]:
-            lines = self.documents_with_status(table, patterns, period)
-            return table.name, self._with_delivered(table, lines, period)
-
-        documents = in_parallel(self.spark, *(partial(flagged, table) for table in DOCUMENT_TABLES))
-        return ChainMap(dict(documents), self.tables(period))
+    def given_invoices(self) -> DataFrame:
+        """The input invoices with the corrections that the books have taken, but without stamps."""
+        given, stored = self.inputs[outputs.INVOICES.name], outputs.CORRECTED_INVOICES
+        revision = self.store.slices(stored).get(())
+        if revision and revision not in self._corrected_invoices:
+            self._corrected_invoices[revision] = with_corrections(given, self.store.read(stored))
+        return self._corrected_invoices.get(revision, given)
 
     def state(self, table: Table, period: date | None = None, opening: bool = False) -> DataFrame:
         """Invoices, links or lots after all months, after one, or at its `opening`."""
         last = add_months(period, -1) if opening else period or date.max
-        months = [month for month in self._months_of(table) if month <= last]
+        months = [month for month in self.store.months(table) if month <= last]
         made = self.store.read(table).where(in_periods(months, "as_of")) if months else None
+        if table is outputs.INVOICES:
+            return stamped(self.given_invoices(), made) if months else self.given_invoices()
         given = self.inputs[table.name]
         if table is outputs.LOTS:
             return changes.register_state(
                 pad_columns(given, table.columns), made, period or max(months, default=None)
             )
-        return changes.document_state(given, made)
+        return changes.link_state(given, made)
 
-    def opening_state(self, period: date, own_lines_only: bool = False) -> Tables:
+    def opening_state(
+        self,
+        period: date,
+        own_lines_only: bool = False,
+        caught_up: bool = False,
+        relying_on: Collection[Stage] = tuple(Stage),
+    ) -> Tables:
         """`tables`, with invoices, links, lots, rules and stock as the month before left them.
 
-        The first month costed in these books takes its stock and write-downs from the inputs.
+        That month must have finished the stages that the caller is `relying_on`. The first month
+        costed in these books takes its stock and write-downs from the inputs.
         """
         previous = add_months(period, -1)
 
@@ -287,11 +371,11 @@ class Books:
         }
         state["impairment_rules"] = partial(self.rules, reopening=period)
         if any(month < period for month in self.started_months()):
-            if self.finished_stages(previous) != set(Stage):
+            if not self.finished_stages(previous).issuperset(relying_on):
                 raise StageOrderError(f"{previous} must be costed before {period}")
             booked = partial(self.store.read, outputs.IMPAIRMENT, previous)
             state.update(stock_balances=balances, impairment_bookings=booked)
-        return overridden(self.tables(period if own_lines_only else None), state)
+        return overridden(self.tables(period if own_lines_only else None, caught_up), state)
 
     def costed_month(self, config: CostingConfig) -> StoredMonth:
         """A finished month's stored ledger, to report on without costing it again."""

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from costbook.config import NON_STOCK_PATTERNS, CostingConfig
+from costbook.errors import InputError
 from costbook.functions.columns import assign, union_all
-from costbook.functions.dates import in_periods
 from costbook.functions.money import total
 from costbook.jobs import outputs
 from costbook.jobs.books import Books
+from costbook.operators.daybook import GROUPS, Changes, as_new
 from costbook.operators.documents import (
     DELIVERED,
     DOCUMENT_NAMES,
@@ -26,26 +28,45 @@ from costbook.operators.documents import (
 from costbook.operators.screening import screen
 from costbook.reports.documents import control_totals, master_data_gaps, posting_outcomes
 from costbook.session import in_parallel
+from costbook.sources.inputs import check_schema, with_places
+from costbook.sources.schemas import INPUT_COLUMNS
 from costbook.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
 def load_documents(books: Books, period: date | None = None) -> DataFrame:
-    """Copy the input documents into the books by period, and return control totals of the copy.
+    """Bring the books up to date with the input documents, and return control totals of all lines.
 
-    Lines without a period go to the quarantine. Given a `period`, only that one is replaced.
-    Lines that the books hold already keep the periods and flags that they have been given there.
+    Lines without a period go to the quarantine. Given a `period`, only that one is brought up to
+    date. Only new and changed files are read, and lines that the books hold already keep their
+    periods and flags; `jobs.intake` has the rules.
     """
     books.check_schemas(DOCUMENT_NAMES)
+    books.catch_up(period and [period], only=True)
+    stored = in_parallel(books.spark, *(books.daybook(table).lines for table in DOCUMENT_TABLES))
+    return control_totals(dict(zip(DOCUMENT_NAMES, stored)))
 
-    def load(table: DocumentTable) -> tuple[str, DataFrame]:
-        lines = books.documents(table, period)
-        books.replace_documents(table, lines, [period] if period else None)
-        return table.name, books.store.read(outputs.DOCUMENTS[table])
 
-    stored = in_parallel(books.spark, *(partial(load, table) for table in DOCUMENT_TABLES))
-    return control_totals(dict(stored))
+def add_documents(books: Books, delivery: str, documents: Mapping[str, DataFrame]) -> None:
+    """Add lines that come apart from the input tables, by table name, such as a late delivery.
+
+    Every row is a new line, even if it equals another. Later loads leave these lines alone. A
+    delivery is known by its name, so taking it again changes nothing.
+    """
+    if not re.fullmatch(r"[\w.-]+", delivery, re.ASCII):
+        raise InputError(f"a delivery's name has letters, digits, '.' and '-', unlike {delivery!r}")
+    tables, origin = [t for t in DOCUMENT_TABLES if t.name in documents], f"delivery-{delivery}"
+    for table in tables:
+        check_schema(table.name, documents[table.name])
+
+    def add(table: DocumentTable) -> None:
+        if origin not in books.daybook(table).origins():
+            lines = with_places(documents[table.name].select(*INPUT_COLUMNS[table.name]))
+            books.daybook(table).enter(origin, Changes(as_new(lines)))
+
+    in_parallel(books.spark, *(partial(add, table) for table in tables))
+    books.lower_outdated_flags()
 
 
 def screen_documents(books: Books, patterns: Sequence[str] = NON_STOCK_PATTERNS) -> DataFrame:
@@ -78,22 +99,27 @@ def roll_late_documents(
 ) -> DataFrame:
     """Book every dated, unposted line to the first open period, and return the lines that moved.
 
-    Only the periods that lose or gain a line are rewritten.
+    The source's changes are taken in first. Beyond those, no line is read or written.
     """
-    books.check_schemas(["period_settings", *(t.name for t in tables if t is not DELIVERED)])
+    given = [table for table in tables if table is not DELIVERED]
+    books.check_schemas(["period_settings", *(table.name for table in given)])
     settings = materialize(books.settings())
 
+    def rolled(groups: DataFrame) -> DataFrame:
+        return with_rolled_period(GROUPS, groups, settings)
+
     def roll(table: DocumentTable) -> DataFrame:
-        placed = with_rolled_period(table, books.documents_with_status(table), settings)
-        moving = placed.where("new_ap_date IS DISTINCT FROM ap_date")
-        moved = materialize(as_lines(table, moving, "new_ap_date"))
-        periods = set().union(*moved.select("ap_date", "new_ap_date").distinct().collect())
-        corrected = assign(placed.where(in_periods(periods)), ap_date="new_ap_date")
-        books.replace_documents(table, corrected, only=periods)
-        return moved
+        daybook = books.daybook(table)
+        if table in given:
+            books.intake(table).commit()
+        moving = rolled(daybook.groups()).where("new_ap_date IS DISTINCT FROM ap_date")
+        if not moving.isEmpty():
+            daybook.rebook(lambda groups: assign(rolled(groups), ap_date="new_ap_date"))
+        return as_lines(table, daybook.lines_of(moving, "new_ap_date"), "new_ap_date")
 
-    rolls = (partial(roll, table) for table in tables)
-    return union_all(in_parallel(books.spark, *rolls))
+    moved = union_all(in_parallel(books.spark, *(partial(roll, table) for table in tables)))
+    books.lower_outdated_flags()
+    return moved
 
 
 def line_posting_status(books: Books, config: CostingConfig) -> tuple[DataFrame, int]:
@@ -102,8 +128,7 @@ def line_posting_status(books: Books, config: CostingConfig) -> tuple[DataFrame,
     A difference means that documents or masters have changed since the month was costed.
     """
     ledger = books.costed_month(config).costed.where("change_class != 'Beginning'")
-    tables = books.tables_with_status(config.non_stock_patterns, config.period)
-    lines = materialize(posting_outcomes(tables, config.non_stock_patterns))
+    lines = materialize(posting_outcomes(books.tables(config.period), config.non_stock_patterns))
     signed = union_all([lines.select("ledger_qty"), ledger.selectExpr("-qty AS ledger_qty")])
     difference = signed.agg(total("ledger_qty")).first()[0]
     if difference:

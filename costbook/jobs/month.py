@@ -9,6 +9,7 @@ from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from functools import partial
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 
@@ -16,13 +17,17 @@ from costbook.config import CostingConfig
 from costbook.errors import StageOrderError
 from costbook.functions.dates import period_range
 from costbook.jobs import outputs
-from costbook.jobs.books import STAGE_CLASSES, Books
+from costbook.jobs.books import STAGE_CLASSES, STAGE_TABLES, Books
+from costbook.jobs.daybook import Daybook
 from costbook.jobs.periods import open_rules, open_settings, record_exchange_rate
 from costbook.jobs.resets import reset_stages
+from costbook.jobs.settlements import settle_source_changes
 from costbook.jobs.stages import store_inbound, store_outbound, store_valuation
+from costbook.operators.documents import DELIVERED
 from costbook.operators.periods import Stage, stage_flags, with_local_currency
 from costbook.reports.reconciliation import changed_pools
 from costbook.session import in_parallel
+from costbook.sources.inputs import Tables
 
 log = logging.getLogger(__name__)
 
@@ -50,21 +55,47 @@ def _checked(books: Books, config: CostingConfig, stages: Iterable[Stage]) -> Co
     return with_local_currency(config, books.inputs)
 
 
-def _cost(books: Books, config: CostingConfig, stages: set[Stage]) -> None:
-    """Open the month and run stages. Each flag is down from before its first write to its last."""
-    period = config.period
-    books.require_open([period], config.even_if_closed)
+def _state_to_build_on(books: Books, period: date, stages: set[Stage]) -> Tables:
+    """The month's opening state and stored lines, if all that the stages rely on is finished."""
     relied_on = set(STAGE_CLASSES) - stages if Stage.VALUATION in stages else set()
     if relied_on and not relied_on <= books.finished_stages(period):
         raise StageOrderError(f"{period} must be posted inbound and outbound before it is valued")
-    state = books.opening_state(period, own_lines_only=True)
+    # Inbound needs only the invoices, links and lots of the month before, and none of its stock.
+    earlier = stages if stages == {Stage.INBOUND} else set(Stage)
+    return books.opening_state(period, own_lines_only=True, caught_up=True, relying_on=earlier)
+
+
+def start_stages(books: Books, config: CostingConfig, stages: set[Stage]) -> Tables:
+    """Open the month, lower the stages' flags and take in their lines; return what they read.
+
+    A month that is closed, or that a closed month builds on, is refused before any write.
+    """
+    period, valuing = config.period, Stage.VALUATION in stages
+    books.require_changeable(period, config.even_if_closed)
+    _state_to_build_on(books, period, stages)
+
+    def take_in(daybook: Daybook) -> None:
+        daybook.screen_by(config.non_stock_patterns)
+        if daybook.table is not DELIVERED:
+            books.intake(daybook.table, [period]).commit()
 
+    read = {table for stage in (Stage if valuing else stages) for table in STAGE_TABLES[stage]}
+    opening = [partial(take_in, daybook) for daybook in books.daybooks_in_use(read)]
     # New postings outdate a valuation, so its flag falls whichever stage runs.
-    opening = [lambda: open_settings(books, config, starting=stages | {Stage.VALUATION})]
-    if Stage.VALUATION in stages:
-        opening.append(lambda: open_rules(books, period))
+    opening.append(partial(open_settings, books, config, starting=stages | {Stage.VALUATION}))
+    if valuing:
+        opening.append(partial(open_rules, books, period))
     in_parallel(books.spark, *opening)
-    tables = ChainMap({"period_settings": books.store.read(outputs.SETTINGS)}, state)
+    books.lower_outdated_flags()
+    settle_source_changes(books, config)
+    # What has just been taken in may have outdated the work that was found finished above.
+    state = _state_to_build_on(books, period, stages)
+    return ChainMap({"period_settings": books.store.read(outputs.SETTINGS)}, state)
+
+
+def _cost(books: Books, config: CostingConfig, stages: set[Stage]) -> None:
+    """Open the month and run stages. Each flag is down from before its first write to its last."""
+    period, tables = config.period, start_stages(books, config, stages)
 
     def run(stage: Stage) -> None:
         _STORE[stage](books, tables, config)
@@ -110,13 +141,19 @@ def run_months_in_order(books: Books, config: CostingConfig, last: date) -> None
     """Cost the months from the config's to `last`, each from what the one before left.
 
     Finished work is skipped, so after a stop the same call continues where it ended. Work that
-    builds on a month which has been costed again since does not count as finished.
+    builds on a month which has been costed again since, or whose lines have changed, does not count
+    as finished.
     """
-    config = _checked(books, config, Stage)
-    for period in period_range(config.period, last):
-        stages = _pending(books, period)
-        if stages:
-            _cost(books, replace(config, period=period), stages)
+    config, months = _checked(books, config, Stage), period_range(config.period, last)
+    if pending := list(dropwhile(lambda month: not _pending(books, month), months)):
+        books.require_open(pending, config.even_if_closed)
+        books.require_changeable(pending[0], config.even_if_closed)
+    books.catch_up(months)
+    for period in months:
+        month = replace(config, period=period)
+        settle_source_changes(books, month)
+        if stages := _pending(books, period):
+            _cost(books, month, stages)
 
 
 def resume_month(books: Books, config: CostingConfig) -> None:

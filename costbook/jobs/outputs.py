@@ -2,15 +2,32 @@
 
 from __future__ import annotations
 
-from costbook.functions.money import MONEY
-from costbook.operators.documents import ADJUSTMENTS, DELIVERED, DOCUMENT_TABLES
+from typing import NamedTuple
+
+from costbook.functions.digests import CHECKSUM
+from costbook.functions.money import MONEY, WIDE_MONEY
+from costbook.operators.daybook import GROUP_COLUMNS, GROUP_KEY, LINE_KEY, PLACE, content_columns
+from costbook.operators.documents import (
+    ADJUSTMENTS,
+    DELIVERED,
+    DOCUMENT_TABLES,
+    MOVEMENTS,
+    RECEIPTS,
+    DocumentTable,
+)
+from costbook.operators.invoices import STAMP_COLUMNS
 from costbook.operators.lots import PROGRESS_COLUMNS
 from costbook.operators.valuation import MEMO_AMOUNTS
-from costbook.sources.schemas import INPUT_COLUMNS, LEDGER_COLUMNS, LOT_RECEIPT, TIMESTAMP
+from costbook.sources.schemas import (
+    AUDIT_STAMPS,
+    INPUT_COLUMNS,
+    LEDGER_COLUMNS,
+    LOT_RECEIPT,
+    TIMESTAMP,
+    Columns,
+)
 from costbook.sources.store import Table
 
-AUDIT_STAMPS = {"create_time": TIMESTAMP, "update_time": TIMESTAMP}
-
 _BY_PERIOD = ("ap_date",)
 _MEMO = dict.fromkeys(MEMO_AMOUNTS, MONEY)
 _STOCK = {
@@ -36,24 +53,102 @@ RULES = Table(
     _BY_PERIOD,
 )
 
-# Loaded, delivered or corrected document lines. `area` is "quarantine" without a period, else
-# "booked". `given_period` is the `ap_date` that a line has in its input table.
-_BY_AREA = ("area", "ap_date")
-DOCUMENTS = {
-    table: Table(
-        table.name,
-        {**INPUT_COLUMNS[table.name], "given_period": "date", "area": "string"},
-        _BY_AREA
-    )
-    for table in DOCUMENT_TABLES
+_TOTALS = {"line_count": "bigint", "checksum": CHECKSUM}
+
+
+def _line_columns(table: DocumentTable) -> Columns:
+    """`given_period` is the `ap_date` that a line came with."""
+    group = {name: GROUP_COLUMNS[name] for name in (*GROUP_KEY, "given_period")}
+    return {**INPUT_COLUMNS[table.name], "line_key": LINE_KEY, **group}
+
+
+class DaybookTables(NamedTuple):
+    """What a daybook stores. The first partition of each is the number of an edition."""
+
+    lines: Table
+    """Every version of every line. `area` is "quarantine" without a period, else "booked"."""
+    groups: Table
+    """The period, the flag and the control totals of each group of alike lines."""
+    change_log: Table
+    """The values that lines had before a `change`, and those `proposed` instead."""
+    files: Table
+    """The source's files, the periods taken from each (null: all), and their totals."""
+    places: Table
+    """Where the source had each line of a period when that was last matched line by line."""
+    screening: Table
+    """The non-stock patterns, if they are not the usual ones."""
+
+    @classmethod
+    def of(cls, table: DocumentTable) -> DaybookTables:
+        name = "delivered_lines" if table is DELIVERED else table.name
+
+        def per_edition(suffix: str, columns: Columns, *partitions: str) -> Table:
+            return Table(f"{name}_{suffix}", {**columns, "edition": "int"}, ("edition", *partitions))
+
+        version = {**_line_columns(table), "digest": "bigint", "origin": "string"}
+        stored = {**version, "as_given": "bigint", "set_aside": "boolean", "area": "string"}
+        content = ",".join(f"{column}:{kind}" for column, kind in content_columns(table).items())
+        change = {"change": "string", "refused": "boolean", "proposed": f"struct<{content}>"}
+        file = {"path": "string", "bytes": "bigint", "modified": "bigint", "periods": "array<date>"}
+        totals = f"array<struct<given_period:date,line_count:bigint,checksum:{CHECKSUM}>>"
+        sketch = {"line_key": LINE_KEY, "digest": "bigint", "dated": TIMESTAMP, "place": PLACE}
+        return cls(
+            lines=Table(name, stored, ("batch", "origin", "area", "given_period")),
+            groups=per_edition("groups", GROUP_COLUMNS),
+            change_log=per_edition("change_log", {**version, **change}, "origin"),
+            files=per_edition("files", {**file, "totals": totals}),
+            places=per_edition("places", {**sketch, "given_period": "date"}, "given_period"),
+            screening=per_edition("screening", {"patterns": "array<string>"}),
+        )
+
+
+DAYBOOKS = {table: DaybookTables.of(table) for table in (*DOCUMENT_TABLES, DELIVERED)}
+
+# The totals of the lines that each finished stage read, and a checksum of the stores it posted to.
+STAGE_INPUTS = Table(
+    "stage_inputs",
+    {"ap_date": "date", "stage": "string", **_TOTALS, "stores": CHECKSUM},
+    ("ap_date", "stage"),
+)
+
+ARCHIVE = {
+    table: Table(f"archived_{stored.lines.name}", _line_columns(table), ("ap_date", "given_period"))
+    for table, stored in DAYBOOKS.items()
 }
-DOCUMENTS[DELIVERED] = Table(
-    "delivered_lines", {**INPUT_COLUMNS[DELIVERED.name], "area": "string"}, _BY_AREA
+
+# A month is archived once it has a slice here, with the control totals of each group of its lines.
+ARCHIVE_RECORD = Table(
+    "archive_record",
+    {
+        "daybook": "string",
+        **{name: GROUP_COLUMNS[name] for name in (*GROUP_KEY, "doc_kind", "given_period", "ap_date")},
+        **_TOTALS,
+        "qty": "bigint",
+        "amount": WIDE_MONEY,
+    },
+    _BY_PERIOD,
 )
 
 # Versions of delivered lines that came after the line had been posted.
 REFUSED_LINES = Table("refused_lines", INPUT_COLUMNS[DELIVERED.name], ("delivery_no",))
 
+# Deliveries that agree with the books on a line of which another version had been refused.
+UPHELD_LINES = Table("upheld_lines", {"line_id": "bigint", "delivery_no": "int"}, ("delivery_no",))
+
+_SETTLED_LINE = {"line": "string", "line_id": "bigint", "run": "int"}
+_POSITION = {"ap_date": "date", "store_code": "string", "item_color": "string"}
+
+SETTLEMENTS = Table(
+    "settlements",
+    {**_SETTLED_LINE, "kind": "string", **_POSITION, "qty": "bigint", "amount": MONEY},
+    ("run",),
+)
+
+# Each refused version's `outcome`, "settled" or "superseded". A run counts once it is listed here.
+SETTLED_VERSIONS = Table(
+    "settled_versions", {**_SETTLED_LINE, "version": "int", "outcome": "string"}, ("run",)
+)
+
 # Document lines split by `verdict` into "kept" and "rejected".
 SCREENED = {
     table: Table(
@@ -65,20 +160,27 @@ SCREENED = {
     if table is not ADJUSTMENTS
 }
 
-# The lines behind each period's postings. Two stages post adjustments, each its own kind.
+# The lines that posting completes: receipts with their lot and currency, transfers with their type.
 POSTED = {
-    table: Table(
-        f"posted_{table.name}",
-        {**INPUT_COLUMNS[table.name], "line_id": "bigint"},
-        ("ap_date", "kind") if table is ADJUSTMENTS else _BY_PERIOD,
-    )
-    for table in DOCUMENT_TABLES
+    table: Table(f"posted_{table.name}", {**INPUT_COLUMNS[table.name], "line_id": "bigint"}, _BY_PERIOD)
+    for table in (RECEIPTS, MOVEMENTS)
 }
 
-# Of invoices, links and lots, each month (`as_of`) stores the rows that it changed.
-INVOICES, LINKS = (
-    Table(name, {**INPUT_COLUMNS[name], "row_key": "binary", "as_of": "date"}, ("as_of",))
-    for name in ("import_invoices", "lot_links")
+CORRECTED_INVOICES = Table(
+    "corrected_invoices",
+    {
+        **INPUT_COLUMNS["import_invoices"],
+        "customs_key": "string",
+        "unnumbered_in": "date",
+        "replaces": CHECKSUM,
+        "withdrawn": "boolean",
+    },
+)
+
+# Each month (`as_of`) stores its stamps on invoices, and the links and lots that it changed.
+INVOICES = Table("import_invoices", {**STAMP_COLUMNS, "as_of": "date"}, ("as_of",))
+LINKS = Table(
+    "lot_links", {**INPUT_COLUMNS["lot_links"], "row_key": "binary", "as_of": "date"}, ("as_of",)
 )
 LOTS = Table(
     "import_lots",
@@ -165,3 +267,35 @@ MASTER_DATA_GAPS = Table(
     "master_data_gaps",
     {"problem": "string", "bad_code": "string", "line_count": "bigint", "last_date": TIMESTAMP},
 )
+
+STALE_POSTINGS = Table(
+    "stale_postings",
+    {
+        "ap_date": "date",
+        "doc_kind": "string",
+        **_POSITION,
+        "problem": "string",
+        **dict.fromkeys(("posted_qty", "current_qty"), "bigint"),
+        **dict.fromkeys(("posted_amt", "current_amt"), WIDE_MONEY),
+    },
+    _BY_PERIOD,
+)
+
+_REPLAY_QUANTITIES = dict.fromkeys(("booked_qty", "replayed_qty"), "bigint")
+_REPLAY_AMOUNTS = ("booked_amt", "replayed_amt")
+REPLAY = Table(
+    "replay",
+    {**_POSITION, **_REPLAY_QUANTITIES, **dict.fromkeys(_REPLAY_AMOUNTS, MONEY), "verdict": "string"},
+    _BY_PERIOD,
+)
+REPLAY_TOTALS = Table(
+    "replay_totals",
+    {
+        "ap_date": "date",
+        "verdict": "string",
+        "row_count": "bigint",
+        **_REPLAY_QUANTITIES,
+        **dict.fromkeys(_REPLAY_AMOUNTS, WIDE_MONEY),
+    },
+    _BY_PERIOD,
+)

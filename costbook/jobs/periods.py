@@ -20,6 +20,7 @@ from costbook.operators.documents import DOCUMENT_NAMES
 from costbook.operators.impairment import RULE_KEY, carry_impairment_rules
 from costbook.operators.keyed import upsert
 from costbook.operators.periods import SETTING_KEY, Stage
+from costbook.reports.controls import stale_postings
 from costbook.reports.documents import close_period_check
 from costbook.session import in_parallel
 from costbook.sources.scratch import materialize
@@ -80,18 +81,33 @@ def record_exchange_rate(
     books.store.replace(outputs.SETTINGS, upsert(books.settings(), correction, SETTING_KEY))
 
 
+def _is_up_to_date(books: Books, config: CostingConfig, groups: DataFrame) -> bool:
+    """Whether a month's costing is finished, and made from just the lines in its `groups`."""
+    period = config.period
+    if books.finished_stages(period) != set(Stage) or period in books.outdated_stages(groups):
+        return False
+    if not books.stores_changed(period):
+        return True
+    ledger, config = books.load(outputs.LEDGER, period), periods.with_local_currency(config, books.inputs)
+    return stale_postings(ledger, books.tables(period), config).isEmpty()
+
+
 def close_period(books: Books, config: CostingConfig) -> tuple[bool, DataFrame]:
-    """Close a month if all its lines are posted and no costing of it is unfinished or outdated.
+    """Close a month if every line has its postings and every posting its lines.
+
+    Both are told from stored totals: the lines that are still unposted, and the checksum of those
+    that each stage read. So no loaded line is read, unless its file or the stores have changed.
 
-    Returns whether it was closed, and the check of every period as it stood before. A refusal
-    changes nothing.
+    Returns whether the month was closed, and the check of every period as it stood before. A
+    refusal changes nothing.
     """
     books.check_schemas(["period_settings", "warehouse_master", *DOCUMENT_NAMES])
-    tables = books.tables_with_status(config.non_stock_patterns)
-    check = materialize(close_period_check(tables, config.non_stock_patterns))
-    passes = not check.where(booked_to(config.period) & F.col("can_close")).isEmpty()
-    if config.period in books.started_months():
-        passes &= books.finished_stages(config.period) == set(Stage)
+    groups, settings = books.staged_groups(config.non_stock_patterns), books.settings()
+    this_month = booked_to(config.period)
+    own = materialize(groups.where(this_month))
+    passes = not close_period_check(own, settings).where(this_month & F.col("can_close")).isEmpty()
+    if passes and config.period in books.started_months():
+        passes = _is_up_to_date(books, config, own)
     if passes:
         books.update_calendar(config.period, closed=1, closed_here=True)
-    return passes, check
+    return passes, close_period_check(groups, settings)

@@ -8,9 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costbook.functions.columns import union_all
 from costbook.jobs import outputs
 from costbook.jobs.books import STAGE_CLASSES, Books
+from costbook.jobs.intake import Intake
 from costbook.operators import documents
+from costbook.operators.daybook import GROUPS
 from costbook.operators.documents import (
     ADJUSTMENTS,
     DELIVERED,
@@ -49,62 +52,56 @@ def reset_stages(books: Books, period: date, *stages: Stage, even_if_closed: boo
     For inbound and outbound, also remove the postings, clear the posted flags, and book every line
     dated in the month to the first open period from that month on. Another costed month that loses
     or gains a line by that has these stages and its valuation marked as not done too.
+
+    Lines that the books lack are loaded first; no loaded line is read or written. If the reset would
+    reach a closed month, or one is built on this month, it is refused before any write.
     """
-    kinds: dict[DocumentTable, tuple[str, ...]] = {}
-    for stage in stages:
-        for table, of_stage in RESET_KINDS[stage].items():
-            kinds[table] = kinds.get(table, ()) + of_stage
-    books.check_schemas(["period_settings", *(table.name for table in kinds)])
-    if kinds and books.store.slices(outputs.DOCUMENTS[DELIVERED]):
-        kinds[DELIVERED] = sum(kinds.values(), ())
-    corrections = in_parallel(
-        books.spark, *(partial(_corrected, books, period, *entry) for entry in kinds.items())
-    )
-    touched = set().union(*(months for _, months in corrections))
-    outdated = touched.intersection(books.started_months()) - {period}
-    books.require_open([period, *outdated], even_if_closed)
+    tables = {table for stage in stages for table in RESET_KINDS[stage]}
+    kinds = [kind for stage in stages for some in RESET_KINDS[stage].values() for kind in some]
+    books.check_schemas(["period_settings", *(table.name for table in tables)])
+    intakes = {table: books.intake(table) for table in tables}
+    outdated = _other_costed_months(books, period, kinds, intakes)
+    books.require_changeable(min([period, *outdated]), even_if_closed)
+    books.require_open([period], even_if_closed)
 
     books.update_calendar(period, **stage_flags(stages, done=False))
     if outdated:
         books.update_calendar(*outdated, **stage_flags([*stages, Stage.VALUATION], done=False))
     for stage in STAGE_CLASSES.keys() & stages:
         undo_ledger_stage(books.store, period, stage)
-    steps = [
-        partial(_store_correction, books, period, *entry, *correction)
-        for entry, correction in zip(kinds.items(), corrections)
-    ]
+    for table in tables & outputs.POSTED.keys():
+        books.store.clear(outputs.POSTED[table], period)
+    settings, chosen = books.settings(), GROUPS.is_of(kinds)
+
+    def corrected(groups: DataFrame) -> DataFrame:
+        unflagged = documents.reset_allocation_flags(groups, period, chosen)
+        return documents.assign_period(GROUPS, unflagged, settings, period, chosen)
+
+    def reset_lines(table: DocumentTable) -> None:
+        if table in intakes:
+            intakes[table].commit()
+        if kinds and books.daybook(table).editions():
+            books.daybook(table).rebook(corrected)
+
+    steps = [partial(reset_lines, table) for table in (*tables, DELIVERED)]
     if Stage.INBOUND in stages:
         steps.append(partial(_reset_links, books, period))
     in_parallel(books.spark, *steps)
-
-
-def _corrected(
-    books: Books, period: date, table: DocumentTable, kinds: tuple[str, ...]
-) -> tuple[DataFrame, set[date | None]]:
-    """One document table after the reset, and the periods that lose, gain or change lines."""
-    lines, settings = books.documents(table), books.settings()
-    chosen = table.is_of(kinds)
-    booked = lines.where(chosen & documents.dated_in(table, period)).select("ap_date").distinct()
-    moves = booked.select("ap_date", first_open_period(settings, period)).collect()
-    unflagged = documents.reset_allocation_flags(lines, period, chosen)
-    corrected = documents.assign_period(table, unflagged, settings, period, chosen)
-    return corrected, {period}.union(*moves)
-
-
-def _store_correction(
-    books: Books,
-    period: date,
-    table: DocumentTable,
-    kinds: tuple[str, ...],
-    corrected: DataFrame,
-    months: set[date | None],
-) -> None:
-    books.replace_documents(table, corrected, only=months)
-    if table is ADJUSTMENTS:
-        for kind in kinds:
-            books.store.clear(outputs.POSTED[table], period, kind)
-    elif table is not DELIVERED:
-        books.store.clear(outputs.POSTED[table], period)
+    books.lower_outdated_flags()
+
+
+def _other_costed_months(
+    books: Books, period: date, kinds: list[str], intakes: dict[DocumentTable, Intake]
+) -> set[date]:
+    """The costed months, other than its own, that a reset takes lines from or gives lines to."""
+    others = set(books.started_months()) - {period}
+    if not (others and kinds):
+        return set()
+    parts = [books.daybook(table).groups(intake.changes) for table, intake in intakes.items()]
+    groups = union_all([*parts, books.daybook(DELIVERED).groups()])
+    booked = groups.where(GROUPS.is_of(kinds) & documents.dated_in(GROUPS, period))
+    moves = booked.select("ap_date", first_open_period(books.settings(), period)).distinct()
+    return others & {month for move in moves.collect() if len(set(move)) > 1 for month in move}
 
 
 def _reset_links(books: Books, period: date) -> None:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,22 +13,15 @@ from costbook.functions.columns import pad_columns
 from costbook.functions.dates import timestamp
 from costbook.jobs import outputs
 from costbook.jobs.books import Books
-from costbook.operators import lots, valuation
-from costbook.operators.documents import (
-    ADJUSTMENTS,
-    MOVEMENTS,
-    RECEIPTS,
-    SALES,
-    DocumentTable,
-    mark_allocated,
-)
+from costbook.operators import invoices, lots, valuation
+from costbook.operators.documents import MOVEMENTS, RECEIPTS, DocumentTable, mark_allocated
 from costbook.operators.impairment import impairment_base
 from costbook.operators.ledger import attach_item_attributes, enrich_ledger
 from costbook.operators.outbound import default_transfer_type
 from costbook.operators.screening import month_lines
 from costbook.plans.inbound import (
     inbound_postings,
-    month_invoices,
+    month_register,
     prepared_receipts,
     receipt_postings,
 )
@@ -37,26 +33,25 @@ from costbook.sources.scratch import materialize
 
 
 def _store_posted(
-    books: Books, table: DocumentTable, lines: DataFrame, config: CostingConfig, *kind: str
+    books: Books, table: DocumentTable, lines: DataFrame, config: CostingConfig
 ) -> DataFrame:
-    """The books count these lines as posted only once the stage's flag has risen."""
+    """The books count these lines as posted only once their stage has finished."""
     stored = outputs.POSTED[table]
-    return books.save(stored, pad_columns(mark_allocated(lines), stored.columns), config, *kind)
+    return books.save(stored, pad_columns(mark_allocated(lines), stored.columns), config)
 
 
-def _store_adjustments(books: Books, tables: Tables, config: CostingConfig, kind: str) -> None:
-    lines = month_lines(ADJUSTMENTS, tables, config).where(F.col("kind") == kind)
-    _store_posted(books, ADJUSTMENTS, lines, config, kind)
+def store_receipts(books: Books, tables: Tables, config: CostingConfig) -> DataFrame:
+    """Store and return the month's prepared receipts."""
+    return _store_posted(books, RECEIPTS, prepared_receipts(tables, config), config)
 
 
-def store_receipts(books: Books, tables: Tables, config: CostingConfig) -> DataFrame:
-    """Store the month's receipt adjustments and prepared receipts, and return the receipts."""
-    receipts, _ = in_parallel(
-        books.spark,
-        lambda: _store_posted(books, RECEIPTS, prepared_receipts(tables, config), config),
-        lambda: _store_adjustments(books, tables, config, "receipt_adjustment"),
+def register_with_new_lots(books: Books, tables: Tables, period: date) -> DataFrame:
+    """`month_register`, worked out from only those invoices that could add a lot to it."""
+    stamps = books.store.read(outputs.INVOICES).where(F.col("as_of") < period)
+    candidates = invoices.of_unregistered_lots(
+        books.given_invoices(), stamps, tables["lot_links"], tables["import_lots"], period
     )
-    return receipts
+    return month_register(ChainMap({outputs.INVOICES.name: candidates}, tables), period)
 
 
 def store_increases(
@@ -71,13 +66,10 @@ def store_increases(
 def store_inbound(books: Books, tables: Tables, config: CostingConfig) -> None:
     """Store the Increase postings, their documents, and the changed invoices, links and lots."""
     period = config.period
-
-    def link_and_register() -> tuple[DataFrame, DataFrame]:
-        linked = materialize(month_invoices(tables, period))
-        return linked, materialize(lots.register_lots(tables["import_lots"], linked, period))
-
-    receipts, (invoices, register) = in_parallel(
-        books.spark, lambda: store_receipts(books, tables, config), link_and_register
+    receipts, register = in_parallel(
+        books.spark,
+        lambda: store_receipts(books, tables, config),
+        lambda: materialize(register_with_new_lots(books, tables, period)),
     )
 
     def allocate_and_post() -> None:
@@ -90,8 +82,10 @@ def store_inbound(books: Books, tables: Tables, config: CostingConfig) -> None:
         )
 
     def store_purchase_documents() -> None:
-        marked = lots.mark_received_invoices(invoices, receipts, period)
-        books.save_changes(outputs.INVOICES, marked, period)
+        linked = lots.linked_documents(tables["lot_links"], period)
+        received = invoices.received_documents(receipts)
+        stamps = invoices.stamps_on(books.given_invoices(), linked, received)
+        books.store.replace(outputs.INVOICES, stamps, period)
         links = lots.mark_received_links(tables["lot_links"], receipts, period)
         books.save_changes(outputs.LINKS, links, period)
 
@@ -99,15 +93,14 @@ def store_inbound(books: Books, tables: Tables, config: CostingConfig) -> None:
 
 
 def store_outbound(books: Books, tables: Tables, config: CostingConfig) -> None:
-    """Store the month's kept sales and movements, and from those the unpriced Decrease postings."""
+    """Store the month's unpriced Decrease postings, and its kept movements with their types."""
     typed = default_transfer_type(month_lines(MOVEMENTS, tables, config))
-    sales, movements = in_parallel(
-        books.spark,
-        lambda: _store_posted(books, SALES, month_lines(SALES, tables, config), config),
-        lambda: _store_posted(books, MOVEMENTS, typed, config),
-    )
-    postings = enrich_ledger(outbound_postings(tables, config, sales, movements), tables)
-    books.save(outputs.LEDGER, postings, config, "Decrease")
+
+    def post() -> None:
+        postings = enrich_ledger(outbound_postings(tables, config), tables)
+        books.save(outputs.LEDGER, postings, config, "Decrease")
+
+    in_parallel(books.spark, post, lambda: _store_posted(books, MOVEMENTS, typed, config))
 
 
 def _costed_ledger(books: Books, tables: Tables, config: CostingConfig) -> DataFrame:
@@ -141,5 +134,4 @@ def store_valuation(books: Books, tables: Tables, config: CostingConfig) -> None
         store_pools_and_impairment,
         lambda: books.save(outputs.STORE_INVENTORY, month.store_inventory(), config),
         lambda: books.save(outputs.MARKUP, month.markup(), config),
-        lambda: _store_adjustments(books, tables, config, "inventory_adjustment"),
     )

@@ -9,6 +9,7 @@ otherwise change what a repeated step links. In the order given here, the steps
 from __future__ import annotations
 
 from collections import ChainMap
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -16,9 +17,9 @@ from costbook.config import CostingConfig
 from costbook.errors import StageOrderError
 from costbook.jobs import outputs
 from costbook.jobs.books import Books
-from costbook.jobs.periods import open_settings
-from costbook.jobs.stages import store_increases, store_receipts
-from costbook.operators import lots
+from costbook.jobs.month import start_stages
+from costbook.jobs.stages import register_with_new_lots, store_increases, store_receipts
+from costbook.operators import invoices, lots
 from costbook.operators.periods import Stage, with_local_currency
 from costbook.plans import inbound as plans
 from costbook.session import in_parallel
@@ -27,29 +28,38 @@ from costbook.sources.scratch import materialize
 
 
 def _so_far(books: Books, config: CostingConfig) -> Tables:
-    books.require_open([config.period], config.even_if_closed)
+    books.require_changeable(config.period, config.even_if_closed)
     current = {
         table.name: books.state(table, config.period) for table in (outputs.INVOICES, outputs.LOTS)
     }
     return ChainMap(current, books.opening_state(config.period, own_lines_only=True))
 
 
+def _stamp_invoices(books: Books, period: date, wanted: DataFrame, *keeping: str) -> None:
+    """Replace one half of the month's stamps, `keeping` the columns of the other."""
+    kept = books.store.read(outputs.INVOICES, period).select(*lots.DOCUMENT_KEY, *keeping)
+    stamps = invoices.merged_stamps(kept, invoices.stamps_on(books.given_invoices(), wanted))
+    books.store.replace(outputs.INVOICES, stamps, period)
+
+
 def link_invoices(books: Books, config: CostingConfig) -> None:
     """Stamp invoices with the lots that the month's links assign them to."""
-    invoices = plans.month_invoices(_so_far(books, config), config.period)
-    books.save_changes(outputs.INVOICES, invoices, config.period)
+    linked = lots.linked_documents(_so_far(books, config)["lot_links"], config.period)
+    _stamp_invoices(books, config.period, linked, "marked")
 
 
 def register_lots(books: Books, config: CostingConfig) -> None:
     """Add the lots first seen in the month to the register."""
-    books.save_register(plans.month_register(_so_far(books, config), config.period), config)
+    register = register_with_new_lots(books, _so_far(books, config), config.period)
+    books.save_register(register, config)
 
 
 def allocate_lot_charges(books: Books, config: CostingConfig) -> None:
     """Replace the month's lot receipts."""
-    books.save(
-        outputs.LOT_RECEIPTS, plans.month_lot_receipts(_so_far(books, config), config), config
-    )
+    tables, period = _so_far(books, config), config.period
+    register = register_with_new_lots(books, tables, period)
+    allocation = lots.allocate_lot_charges(plans.month_receipts(tables, config), register, period)
+    books.save(outputs.LOT_RECEIPTS, allocation, config)
 
 
 def record_lot_progress(books: Books, config: CostingConfig) -> None:
@@ -57,7 +67,7 @@ def record_lot_progress(books: Books, config: CostingConfig) -> None:
     period = config.period
     if not books.store.holds(outputs.LOT_RECEIPTS, period):
         allocate_lot_charges(books, config)
-    register = plans.month_register(_so_far(books, config), period)
+    register = register_with_new_lots(books, _so_far(books, config), period)
     absorbed = books.load(outputs.LOT_RECEIPTS, period)
     books.save_register(lots.lot_progress(register, absorbed, period), config)
 
@@ -65,11 +75,9 @@ def record_lot_progress(books: Books, config: CostingConfig) -> None:
 def post_inbound(books: Books, config: CostingConfig) -> None:
     """Post the month's receipts with the charges of its stored lot receipts, and flag the stage."""
     config, period = with_local_currency(config, books.inputs), config.period
-    state = _so_far(books, config)
     if not books.store.holds(outputs.LOT_RECEIPTS, period):
         raise StageOrderError(f"the lot charges of {period} must be allocated before it is posted")
-    open_settings(books, config, starting=[Stage.INBOUND, Stage.VALUATION])
-    tables = ChainMap({"period_settings": books.store.read(outputs.SETTINGS)}, state)
+    tables = start_stages(books, config, {Stage.INBOUND})
     receipts = store_receipts(books, tables, config)
     store_increases(books, tables, config, receipts, books.load(outputs.LOT_RECEIPTS, period))
     books.finish_stage(period, Stage.INBOUND)
@@ -82,13 +90,14 @@ def mark_purchase_documents(books: Books, config: CostingConfig) -> tuple[DataFr
         plans.month_receipts(tables, config).select("asn_invoice_no", "lot_no").distinct()
     )
     links = lots.mark_received_links(books.state(outputs.LINKS, period), receipts, period)
-    invoices = lots.mark_received_invoices(tables["import_invoices"], receipts, period)
+    marked = lots.mark_received_invoices(tables["import_invoices"], receipts, period)
+    received = invoices.received_documents(receipts)
     in_parallel(
         books.spark,
         lambda: books.save_changes(outputs.LINKS, links, period),
-        lambda: books.save_changes(outputs.INVOICES, invoices, period),
+        lambda: _stamp_invoices(books, period, received, "linked", "lot_no"),
     )
-    return links, invoices
+    return links, marked
 
 
 INBOUND_STEPS = {

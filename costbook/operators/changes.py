@@ -1,4 +1,4 @@
-"""Invoices, links and lots as the input rows with the changes that months have made to them.
+"""Links and lots as the input rows with the changes that months have made to them.
 
 These tables span periods. A month stores only the rows it changed, under its own `as_of`, so it can
 be costed again from exactly what the earlier months left, and rows that reach the inputs later are
@@ -16,22 +16,22 @@ from costbook.functions.columns import assign
 from costbook.operators.keyed import condense, lookup, upsert
 from costbook.operators.lots import CHARGES
 
-_DOCUMENT_STATE = ("ap_date", "lot_no", "allocated_flg")
+_LINK_STATE = ("ap_date", "lot_no", "allocated_flg")
 _LOT_EVENTS = ("is_new", "is_received")
 
 
 def _changeable(rows: DataFrame) -> Column:
-    names = (*_DOCUMENT_STATE, "lot_receipts", *_LOT_EVENTS)
+    names = (*_LINK_STATE, "lot_receipts", *_LOT_EVENTS)
     return F.struct(*(name for name in names if name in rows.columns))
 
 
-def document_state(given: DataFrame, changes: DataFrame | None) -> DataFrame:
-    """Invoices or links. Equal rows always change alike, so a digest of the row is its key."""
+def link_state(given: DataFrame, changes: DataFrame | None) -> DataFrame:
+    """The links. They state no amounts and equal ones change alike, so a row's digest is its key."""
     rows = assign(
         given, row_key=F.unhex(F.md5(F.to_json(F.struct("*")))), as_of="CAST(NULL AS date)"
     )
     if changes is not None:
-        names = ("as_of", *_DOCUMENT_STATE)
+        names = ("as_of", *_LINK_STATE)
         latest = condense(changes, ["row_key"], _change=f"max(struct({', '.join(names)}))")
         applied = {name: f"IF(_change IS NULL, {name}, _change.{name})" for name in names}
         rows = assign(lookup(rows, latest, ["row_key"]), **applied).drop("_change")

@@ -1,90 +1,80 @@
-"""Recognising document lines again, although they have no id and equal rows are separate lines.
+"""Recognising lines without an id in files that the source has written anew.
 
-Two sets of lines are first compared by control totals per period, which shuffles no line. Only in
-periods whose totals differ are lines matched, by content and copy for copy.
+Lines are paired by content, copy for copy, since equal rows are separate lines. Of those left over,
+a new line in the very file and row of an old one with the same date is that line, edited. All other
+old lines have been withdrawn, and all other new ones are new. Only digests and places are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costbook.functions.columns import assign, named, union_all
-from costbook.functions.dates import in_periods
-from costbook.operators.documents import UNPOSTED
-from costbook.operators.keyed import lookup, window_per
-
-# What the books may change in a stored line, and what posting fills in besides.
-_BOOKKEEPING = ("ap_date", "allocated_flg")
-_SET_BY_POSTING = ("allocated_flg", "currency", "lot_no", "move_type")
-
+from costbook.functions.columns import assign, union_all
+from costbook.functions.digests import digest
+from costbook.operators.daybook import Changes, amendments, content_columns
+from costbook.operators.documents import DocumentTable
+from costbook.operators.keyed import condense, lookup, window_per
+from costbook.operators.running import running_totals
+from costbook.sources.inputs import NO_FILE
+from costbook.sources.schemas import INPUT_COLUMNS
+from costbook.sources.scratch import materialize
 
-class _Periods(NamedTuple):
-    equal: list[date | None]
-    different: list[date | None]
-    only_ours: list[date | None]
-
-
-def _compare(ours: DataFrame, theirs: DataFrame, key: Sequence[str], period: str) -> _Periods:
-    """The periods of our lines, by how their lines of the same period compare."""
-    fingerprint = f"xxhash64({', '.join(f'{name}, isnull({name})' for name in key)})"
-    totals = f"struct(count(*), sum(CAST({fingerprint} AS decimal(28, 0))))"
-    sides = union_all(
-        lines.groupBy(period).agg(*named(side=F.lit(side), totals=totals))
-        for side, lines in enumerate((ours, theirs))
-    ).collect()
-    own, other = ({row[period]: row.totals for row in sides if row.side == side} for side in (0, 1))
-    return _Periods(
-        equal=[month for month in own if own[month] == other.get(month)],
-        different=[month for month in own if own[month] != other.get(month, own[month])],
-        only_ours=[month for month in own if month not in other],
-    )
+# Any number of equal lines is counted off in so many tasks.
+_BLOCKS = 1024
 
 
-def _numbered(lines: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add `_copy`, which counts equal lines from 1, the posted ones first."""
-    in_order = window_per(*key).orderBy(F.expr(UNPOSTED), *_BOOKKEEPING)
-    return assign(lines, _copy=F.row_number().over(in_order))
+def pair_copies(known: DataFrame, given: DataFrame, held: DataFrame) -> DataFrame:
+    """One row per line that the source had (`line_key`, `was`), has now (`place`), or both.
 
-
-def current_lines(given: DataFrame, stored: DataFrame) -> DataFrame:
-    """The given lines, each with the period and flag of its stored copy if it has one.
-
-    Both have `given_period`, the `ap_date` that a line came with. A stored line that is no longer
-    given is left out, unless nothing at all is given for that period.
+    `known` and `given` have `given_period`, `digest`, `dated` and `place`. Where equal lines have
+    become fewer, those go first that are no longer `held` in the books, and posted ones last.
     """
-    key = [name for name in stored.columns if name not in _BOOKKEEPING]
-    _, different, unstored = _compare(given, stored, key, "given_period")
-    in_doubt = in_periods(different, "given_period")
-    parts = [stored.where(~in_doubt), given.where(in_periods(unstored, "given_period"))]
-    if different:
-        booked = F.struct(*_BOOKKEEPING).alias("_booked")
-        copies = _numbered(stored.where(in_doubt), key).select(*key, "_copy", booked)
-        matched = lookup(
-            _numbered(given.where(in_doubt), key), copies, [*key, "_copy"], nulls_match=True
-        )
-        kept = {name: f"IF(_booked IS NULL, {name}, _booked.{name})" for name in _BOOKKEEPING}
-        parts.append(assign(matched, **kept))
-    return union_all(parts).select(*stored.columns)
+    standing = held.selectExpr("line_key", "IF(allocated_flg = 1, 0, 1) AS standing")
+    before = lookup(known.withColumnRenamed("place", "was"), standing, ["line_key"])
+    both = assign(union_all([before, given]), is_given="place IS NOT NULL", copy="1")
+    spread = f"pmod(xxhash64(line_key, place), {_BLOCKS})"
+    numbered = running_totals(
+        both,
+        ["digest", "given_period", "is_given"],
+        ["line_key", "place"],
+        ["copy"],
+        block=F.expr(f"coalesce(standing, 2) * {_BLOCKS} + {spread}"),
+    )
+    found = {name: f"max({name})" for name in ("dated", "line_key", "was", "place")}
+    return condense(numbered, ["digest", "given_period", "running_copy"], **found)
+
+
+def pair_edits(unpaired: DataFrame) -> DataFrame:
+    """The rows of `pair_copies` that have one side only, merged where a line was edited in place."""
+    located = assign(unpaired, at="coalesce(was, place)", is_given="place IS NOT NULL")
+    turn = F.row_number().over(window_per("at", "given_period", "is_given").orderBy("line_key"))
+    # Rows that come from no file have no lasting place, so the two sides are kept apart.
+    numbered = assign(located, turn=turn, apart=f"is_given AND at.file = {NO_FILE}")
+    return condense(
+        numbered,
+        ["at", "given_period", "dated", "turn", "apart"],
+        line_key="max(line_key)",
+        place="max(place)",
+        digest="max_by(digest, is_given)",
+    )
 
 
-def with_posted_flags(screened: DataFrame, posted: DataFrame) -> DataFrame:
-    """Set `allocated_flg` on as many copies of each line as are among the `posted` lines.
+def source_changes(
+    table: DocumentTable, fates: DataFrame, given: DataFrame, held: DataFrame, frozen: Column
+) -> Changes:
+    """What the `fates` of `pair_edits` mean for the held lines. Changes to `frozen` ones are refused.
 
-    `screened` has `reason`, which is null on the lines that a stage would post.
+    A line that the books have withdrawn stays withdrawn, also if the source edits it.
     """
-    key = [n for n in posted.columns if n in screened.columns and n not in _SET_BY_POSTING]
-    postable = F.isnull("reason")
-    equal, different, _ = _compare(screened.where(postable), posted, key, "ap_date")
-    in_doubt = postable & in_periods(different)
-    parts = [assign(screened.where(~in_doubt), _posted=postable & in_periods(equal))]
-    if different:
-        counts = posted.where(in_periods(different)).groupBy(*key).agg(*named(_copies="count(*)"))
-        matched = lookup(_numbered(screened.where(in_doubt), key), counts, key, nulls_match=True)
-        parts.append(assign(matched, _posted="_copy <= _copies"))
-    flagged = assign(union_all(parts), allocated_flg="IF(_posted, 1, allocated_flg)")
-    return flagged.select(*screened.columns).drop("reason")
+    arrivals = fates.where("place IS NOT NULL").select("place", "line_key")
+    sent = materialize(lookup(given.drop("line_key"), arrivals, ["place"], "inner"))
+    proposals = sent.where("line_key IS NOT NULL").select(
+        "line_key",
+        F.struct(*content_columns(table)).alias("proposed"),
+        digest(INPUT_COLUMNS[table.name]).alias("as_given"),
+    )
+    affected = lookup(held.drop("as_given"), fates.select("line_key"), ["line_key"], "left_semi")
+    judged = materialize(assign(lookup(affected, proposals, ["line_key"]), refused=frozen))
+    amended = amendments(table, judged)
+    return Changes(union_all([sent.where("line_key IS NULL"), amended.added]), amended.logged)

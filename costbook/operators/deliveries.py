@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from costbook.functions.columns import assign, pad_columns
 from costbook.operators.documents import DocumentTable
-from costbook.sources.schemas import INPUT_COLUMNS
+from costbook.sources.schemas import INPUT_COLUMNS, Columns
 
 _KEPT_BY_THE_BOOKS = ("ap_date", "allocated_flg")
 _CONTENT = [
@@ -32,10 +32,12 @@ def new_versions(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     return assign(differing, **kept, refused="known.allocated_flg <=> 1").drop("known")
 
 
-def as_documents(table: DocumentTable, delivered: DataFrame) -> DataFrame:
+def as_documents(
+    table: DocumentTable, delivered: DataFrame, extra: Columns | None = None
+) -> DataFrame:
     """The uncancelled delivered lines of one document table, in its columns and with `line_id`."""
     standing = delivered.where("cancelled IS DISTINCT FROM 1")
     own = standing.where(F.col("doc_kind").isin(*table.kinds))
     names = {table.dated: "doc_date", table.warehouse: "warehouse_code", table.qty: "qty"}
-    columns = {**INPUT_COLUMNS[table.name], "line_id": "bigint"}
+    columns = {**INPUT_COLUMNS[table.name], "line_id": "bigint", **(extra or {})}
     return pad_columns(assign(own, kind="doc_kind", **names), columns)

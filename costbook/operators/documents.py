@@ -90,9 +90,9 @@ def dated_in(table: DocumentTable, period: date) -> Column:
     return (moment >= timestamp(period)) & (moment < timestamp(add_months(period, 1)))
 
 
-def mark_allocated(rows: DataFrame) -> DataFrame:
-    """Flag lines as posted."""
-    return assign(rows, allocated_flg="1")
+def mark_allocated(rows: DataFrame, where: Column | bool = True) -> DataFrame:
+    """Flag the rows that meet `where` as posted."""
+    return assign(rows, allocated_flg=F.when(F.lit(where), 1).otherwise(F.col("allocated_flg")))
 
 
 def reset_allocation_flags(rows: DataFrame, period: date, where: Column) -> DataFrame:

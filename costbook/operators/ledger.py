@@ -16,7 +16,7 @@ from costbook.config import CostingConfig
 from costbook.functions.codes import store_of
 from costbook.functions.columns import assign, named, pad_columns, union_all
 from costbook.functions.dates import add_months, booked_to, timestamp
-from costbook.functions.money import money
+from costbook.functions.money import divided, money, wide_total
 from costbook.operators.keyed import lookup
 from costbook.sources.inputs import Tables
 from costbook.sources.schemas import LEDGER_COLUMNS
@@ -47,6 +47,15 @@ def opening_stock(balances: DataFrame, period: date) -> DataFrame:
     return balances.where((F.col("kind") == "book") & booked_to(add_months(period, -1)))
 
 
+def provisional_costs(balances: DataFrame, period: date) -> DataFrame:
+    """Per SKU, the `unit_cost` of a period's opening stock in all stores; null without stock."""
+    return (
+        opening_stock(balances, period)
+        .groupBy("item_color")
+        .agg(divided(wide_total("amount"), "greatest(sum(qty), 0)").alias("unit_cost"))
+    )
+
+
 def post_opening_balances(balances: DataFrame, config: CostingConfig) -> DataFrame:
     """One Beginning posting per store and SKU. Zero and negative balances carry on too."""
     return (

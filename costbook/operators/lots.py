@@ -66,13 +66,18 @@ def with_document_key(rows: DataFrame) -> DataFrame:
     return assign(rows, customs_key="IF(kind = 'freight', customs_no, '')")
 
 
+def linked_documents(links: DataFrame, period: date) -> DataFrame:
+    """Each document that the period's links name, with the greatest `lot_no` and `linked`."""
+    current = with_document_key(links.where(booked_to(period) & F.expr(LINKABLE)))
+    return condense(current, DOCUMENT_KEY, lot_no="max(lot_no)", linked="true")
+
+
 def link_invoices_to_lots(invoices: DataFrame, links: DataFrame, period: date) -> DataFrame:
     """Stamp invoices of any period with the greatest lot that the period's links name for them.
 
     An invoice without such a link keeps the lot it has.
     """
-    current = with_document_key(links.where(booked_to(period) & F.expr(LINKABLE)))
-    linked = condense(current, DOCUMENT_KEY, _linked_lot="max(lot_no)", _linked="true")
+    linked = linked_documents(links, period).toDF(*DOCUMENT_KEY, "_linked_lot", "_linked")
     matched = lookup(with_document_key(invoices), linked, DOCUMENT_KEY)
     stamped = assign(matched, lot_no="IF(_linked, _linked_lot, lot_no)")
     return stamped.drop("customs_key", "_linked", "_linked_lot")

@@ -119,14 +119,14 @@ def stage_flags(stages: Iterable[Stage], done: bool) -> dict[str, int]:
     return {stage.value: int(done) for stage in stages}
 
 
-def _open_periods(settings: DataFrame) -> DataFrame:
-    """A period whose `closed` is unknown does not count as open."""
+def open_periods(settings: DataFrame) -> DataFrame:
+    """The calendar rows of the open periods. One whose `closed` is unknown is not open."""
     return settings.where("kind = 'period' AND closed != 1")
 
 
 def first_open_period(settings: DataFrame, period: date) -> Column:
     """The earliest open period from `period` on as a scalar subquery; null if there is none."""
-    candidates = _open_periods(settings).where(F.col("ap_date") >= period)
+    candidates = open_periods(settings).where(F.col("ap_date") >= period)
     return candidates.agg(F.min("ap_date")).scalar()
 
 
@@ -135,7 +135,7 @@ def with_open_period(lines: DataFrame, settings: DataFrame, date_column: str) ->
 
     The open periods, twelve a year at most, reach the lines as one array, so there is no join.
     """
-    periods = _open_periods(settings).agg(F.collect_set("ap_date")).scalar()
+    periods = open_periods(settings).agg(F.collect_set("ap_date")).scalar()
     candidates = F.filter("_open_periods", lambda period: period >= month_of(date_column))
     return (
         lines.withColumn("_open_periods", periods)

@@ -19,7 +19,8 @@ from costbook.operators.keyed import lookup
 from costbook.sources.inputs import Tables
 
 
-def _is_excluded(table: DocumentTable, patterns: Sequence[str]) -> Column:
+def is_excluded(table: DocumentTable, patterns: Sequence[str]) -> Column:
+    """Whether a line is of non-stock goods."""
     if table is ADJUSTMENTS:
         return F.lit(False)
     screened = F.expr(f"{table.kind} IN ('sale', 'receipt', 'transfer', 'special')")
@@ -45,7 +46,7 @@ def drop_excluded_items(
     table: DocumentTable, rows: DataFrame, patterns: Sequence[str] = NON_STOCK_PATTERNS
 ) -> DataFrame:
     """Drop lines of non-stock goods. A line without an item code stays."""
-    return rows.where(~_is_excluded(table, patterns))
+    return rows.where(~is_excluded(table, patterns))
 
 
 def keep_local_warehouses(
@@ -75,7 +76,7 @@ def screen(
 ) -> DataFrame:
     """Every line of a document table with the `reason` for rejecting it, null if it is kept."""
     rows = tables[table.name]
-    reason = F.when(_is_excluded(table, patterns), "excluded_item")
+    reason = F.when(is_excluded(table, patterns), "excluded_item")
     if table in (RECEIPTS, MOVEMENTS):
         rows = _flag_foreign(table, rows, tables["warehouse_master"])
         reason = F.when(F.col("_foreign"), "unknown_warehouse").otherwise(reason)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costbook.config import CostingConfig
@@ -18,22 +18,33 @@ from costbook.operators.screening import kept_lines
 from costbook.sources.inputs import Tables
 
 
-def _changes(table: DocumentTable, tables: Tables, config: CostingConfig) -> DataFrame:
-    def at(warehouse: str, qty: Expression) -> list:
+def movements(table: DocumentTable) -> list[Column]:
+    """Selects a line's `store_code` and signed `qty`, in a row for each of its ends."""
+
+    def at(warehouse: str, qty: Expression) -> list[Column]:
         return named(store_code=store_of(warehouse), qty=qty)
 
-    if table is MOVEMENTS:
-        kind = F.col("kind")
-        sign = F.when(kind == "transfer", -1).when(kind == "special", special_sign())
-        here = F.struct(*at("document_warehouse", F.col("qty") * sign))
-        there = F.struct(*at("recipient_warehouse", "IF(kind = 'transfer', qty, NULL)"))
-        change = [F.inline(F.array(here, there))]
-    else:
-        change = at(table.warehouse, f"-{table.qty}" if table is SALES else table.qty)
+    if table is not MOVEMENTS:
+        return at(table.warehouse, f"-{table.qty}" if table is SALES else table.qty)
+    kind = F.col("kind")
+    sign = F.when(kind == "transfer", -1).when(kind == "special", special_sign())
+    here = F.struct(*at("document_warehouse", F.col("qty") * sign))
+    there = F.struct(*at("recipient_warehouse", "IF(kind = 'transfer', qty, NULL)"))
+    return [F.inline(F.array(here, there))]
+
+
+def at_local_stores(changes: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """The changes that name a SKU and a store with a store type."""
+    of_goods = changes.where("item_color IS NOT NULL")
+    located = attach_store_attributes(of_goods, warehouses, ["store_type"])
+    return drop_unpooled_rows(located).drop("store_type")
+
+
+def _changes(table: DocumentTable, tables: Tables, config: CostingConfig) -> DataFrame:
     lines = kept_lines(table, tables, config.non_stock_patterns)
     return lines.where(F.col("ap_date") >= config.period).select(
         *named(item_color=table.sku, stock_day=f"coalesce(CAST({table.dated} AS date), ap_date)"),
-        *change,
+        *movements(table),
     )
 
 
@@ -43,9 +54,7 @@ def stock_changes(tables: Tables, config: CostingConfig) -> DataFrame:
     A transfer gives two rows. The document tables may be streams.
     """
     changes = union_all(_changes(table, tables, config) for table in DOCUMENT_TABLES)
-    real = changes.where("item_color IS NOT NULL AND qty != 0")
-    located = attach_store_attributes(real, tables["warehouse_master"], ["store_type"])
-    return drop_unpooled_rows(located).drop("store_type")
+    return at_local_stores(changes.where("qty != 0"), tables["warehouse_master"])
 
 
 def opening_quantities(balances: DataFrame, period: date) -> DataFrame:

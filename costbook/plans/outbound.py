@@ -12,18 +12,9 @@ from costbook.operators.screening import month_lines
 from costbook.sources.inputs import Tables
 
 
-def outbound_postings(
-    tables: Tables,
-    config: CostingConfig,
-    sales: DataFrame | None = None,
-    movements: DataFrame | None = None,
-) -> DataFrame:
-    """The month's sales, transfers and special movements as ledger rows.
-
-    Pass the `month_lines` of sales and movements if they have been computed already.
-    """
-    sales = month_lines(SALES, tables, config) if sales is None else sales
-    movements = month_lines(MOVEMENTS, tables, config) if movements is None else movements
+def outbound_postings(tables: Tables, config: CostingConfig) -> DataFrame:
+    """The month's sales, transfers and special movements as ledger rows."""
+    sales, movements = (month_lines(table, tables, config) for table in (SALES, MOVEMENTS))
     warehouses = tables["warehouse_master"]
     return as_ledger(
         outbound.post_sales(sales, config.local_currency),

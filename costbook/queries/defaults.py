@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,7 @@ from costbook.sources.inputs import Tables, read_tables
 from costbook.sources.scratch import scratch_folder
 
 DEFAULT_CONFIG = CostingConfig(period=date(2019, 11, 1), local_currency="CNY")
+LAST_CLOSED_CONFIG = replace(DEFAULT_CONFIG, period=date(2019, 10, 1))
 
 # Where queries over several months end, and the month that predictions are made for.
 DEFAULT_LAST_PERIOD = date(2020, 1, 1)

@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costbook import jobs
+from costbook.config import CostingConfig
+from costbook.functions.columns import union_all
+from costbook.functions.dates import period_range
+from costbook.jobs import Books
+from costbook.jobs.daybook import CORRECTIONS
 from costbook.jobs.deliveries import delivered_lines, split_deliveries, taken_deliveries
-from costbook.operators.documents import DELIVERED
-from costbook.queries.defaults import current_tables, open_books
+from costbook.jobs.periods import open_settings
+from costbook.operators.documents import DELIVERED, DOCUMENT_TABLES, DocumentTable, as_lines
+from costbook.operators.periods import with_local_currency
+from costbook.queries.defaults import (
+    DEFAULT_CONFIG,
+    DEFAULT_LAST_PERIOD,
+    current_tables,
+    open_books,
+)
 from costbook.reports import documents
 
 
@@ -33,18 +49,63 @@ def roll_late_documents(
     return jobs.roll_late_documents(open_books(spark, data_dir, books_dir))
 
 
+def _take_deliveries(books: Books) -> None:
+    for delivery in split_deliveries(books.inputs[DELIVERED.name]):
+        jobs.take_delivery(books, delivery)
+        if len(taken_deliveries(books)) == 1:
+            jobs.roll_late_documents(books, [DELIVERED])
+
+
 def redeliver_documents(
     spark: SparkSession, data_dir: str, books_dir: str | None = None
 ) -> DataFrame:
     """Take all deliveries in order, rebooking late lines after the first; return the lines."""
     books = open_books(spark, data_dir, books_dir)
-    for delivery in split_deliveries(books.inputs[DELIVERED.name]):
-        jobs.take_delivery(books, delivery)
-        if len(taken_deliveries(books)) == 1:
-            jobs.roll_late_documents(books, [DELIVERED])
+    _take_deliveries(books)
     return delivered_lines(books)
 
 
+def settle_refused_lines(
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    last: date = DEFAULT_LAST_PERIOD,
+    books_dir: str | None = None,
+) -> DataFrame:
+    """Take all deliveries, open the months, and book refused corrections as adjustments."""
+    books = open_books(spark, data_dir, books_dir)
+    config = with_local_currency(config, books.inputs)
+    _take_deliveries(books)
+    for period in period_range(config.period, last):
+        open_settings(books, replace(config, period=period))
+    return jobs.settle_refused_lines(books, config).drop("line", "run")
+
+
+def correct_document_lines(
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
+) -> DataFrame:
+    """In costed books, withdraw doubled lines and tidy up codes; return all remaining lines."""
+    books = open_books(spark, data_dir, books_dir)
+    jobs.roll_late_documents(books)
+    if config.period not in books.started_months():
+        jobs.run_month(books, config)
+    jobs.tidy_documents(books)
+
+    def listed(table: DocumentTable) -> DataFrame:
+        lines = books.daybook(table).lines()
+        own = {"recipient_warehouse", "update_time"}.intersection(lines.columns)
+        corrected = (F.col("origin") == CORRECTIONS).alias("corrected")
+        return as_lines(table, lines, *own, "allocated_flg", corrected)
+
+    return union_all(map(listed, DOCUMENT_TABLES)).select(
+        "doc_kind", "ap_date", "doc_date", "warehouse_code", "recipient_warehouse",
+        "item_color", "qty", "update_time", "allocated_flg", "corrected",
+    )
+
+
 def duplicate_documents(
     spark: SparkSession, data_dir: str, books_dir: str | None = None
 ) -> DataFrame:

@@ -3,12 +3,14 @@
 Each file holds one SELECT. In it, `{name}` stands for a parameter, an input table or the result of
 another file, and `{name@variant}` for that result under other parameters or inputs.
 `{share(a, b, c)}` is `a * b / c` rounded once to money, which DuckDB can only do on integers.
+`{rolled(date)}` is the period that a line with that date column has after late lines are rolled.
 """
 
 from __future__ import annotations
 
 import re
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 _FOLDER = Path(__file__).parent
 
@@ -38,6 +40,30 @@ def later_months(prefix: str = "") -> dict[str, dict[str, str]]:
     }
 
 
+def _document(name: str, dated: str, *codes: str, **edits: str) -> dict[str, dict[str, str]]:
+    """The variant under which `{lines}` is one document table, and `{edits}` tidy it."""
+    for code in codes:
+        edits[code] = f"translate(trim({code}, ' '), '{ascii_lowercase}', '{ascii_uppercase}')"
+    return {
+        name: {
+            "lines": name,
+            "dated": dated,
+            "edits": ", ".join(f"if(open, {new}, {old}) AS {old}" for old, new in edits.items()),
+            "untidy": " OR ".join(f"{new} IS DISTINCT FROM {old}" for old, new in edits.items()),
+        }
+    }
+
+
+_STAMPED = {"update_time": "coalesce(update_time, create_time)"}
+_DOCUMENTS = {
+    **_document("store_sales", "sales_date", "store_code", "color_code"),
+    **_document("goods_receipts", "doc_date", "location_code", "color_code", **_STAMPED),
+    **_document(
+        "stock_movements", "doc_date", "document_warehouse", "recipient_warehouse", "color_code"
+    ),
+    **_document("stock_adjustments", "doc_date", "store_code"),
+}
+
 _VARIANTS = {
     "first": {},
     **later_months(),
@@ -49,8 +75,16 @@ _VARIANTS = {
         "stock_movements": "{reset_movements@first}",
         "stock_adjustments": "{reset_adjustments@first}",
     },
+    "last_closed": {"period": "DATE '2019-10-01'"},
+    **_DOCUMENTS,
+    "rolled": {name: f"{{rolled_lines@{name}}}" for name in _DOCUMENTS},
+    "tidied": {name: f"{{tidied_lines@{name}}}" for name in _DOCUMENTS},
 }
 
+_ROLLED = r"""if(\1 IS NULL OR allocated_flg IS NOT DISTINCT FROM 1, ap_date, (
+    SELECT min(p.ap_date) FROM {period_settings} p
+    WHERE p.kind = 'period' AND p.closed <> 1 AND p.ap_date >= date_trunc('month', \1)))"""
+
 
 def _share(match: re.Match[str]) -> str:
     a, b, c = (f"(CAST({value} AS DECIMAL(38, 6)) * 1000000)::HUGEINT" for value in match.groups())
@@ -77,6 +111,7 @@ def expand(select: str, variants: dict[str, dict[str, str]] | None = None) -> st
 
     def fill(text: str, variant: str) -> str:
         text = re.sub(r"\{share\((.+?), (.+?), (.+?)\)\}", _share, text)
+        text = re.sub(r"\{rolled\((.+?)\)\}", _ROLLED, text)
         return re.sub(
             r"\{([a-z_]+)(?:@(\w+))?\}", lambda found: resolve(found[1], found[2] or variant), text
         )

@@ -15,7 +15,6 @@ from costbook.operators.periods import with_local_currency
 from costbook.plans.month import CostedMonth, PostedMonth, cost_month
 from costbook.queries.defaults import DEFAULT_CONFIG, open_books, opening_tables
 from costbook.sources.inputs import read_tables
-from costbook.sources.inputs import read_tables
 from costbook.sources.schemas import LEDGER_COLUMNS
 
 
@@ -41,7 +40,7 @@ def _books_to_change(
     spark: SparkSession, data_dir: str, config: CostingConfig, books_dir: str | None
 ) -> Books:
     books = open_books(spark, data_dir, books_dir)
-    books.require_open([config.period], config.even_if_closed)
+    books.require_changeable(config.period, config.even_if_closed)
     return books
 
 

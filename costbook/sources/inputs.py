@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cache
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from costbook.errors import InputError
+from costbook.functions.columns import assign, no_rows
 from costbook.sources.schemas import INPUT_COLUMNS, ddl
 
 # Input tables by name. Any mapping will do, so tables may as well come from a catalog or JDBC.
 Tables = Mapping[str, DataFrame]
 
+# Stands for the file in the `place` of a row that comes from none.
+NO_FILE = 0
+
 
 def check_schema(name: str, rows: DataFrame) -> None:
     """Raise InputError if a declared column of the table is missing or has another type."""
@@ -49,22 +56,82 @@ def overridden(tables: Tables, openers: Mapping[str, Callable[[], DataFrame]]) -
     return LazyTables(lambda name: openers[name]() if name in openers else tables[name])
 
 
+class InputFile(NamedTuple):
+    """One state of a file. Without a path, it stands for a whole table that is not in files."""
+
+    path: str = ""
+    bytes: int = 0
+    modified: int = 0
+
+
+class ParquetTables(LazyTables):
+    """The tables in a folder, whose files can be listed and read one by one."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, verify: bool) -> None:
+        super().__init__(self._verified if verify else self._declared)
+        self._spark, self._data_dir = spark, data_dir
+
+    def _location(self, name: str) -> str:
+        return f"{self._data_dir}/{name}.parquet"
+
+    def _declared(self, name: str) -> DataFrame:
+        return self._spark.read.schema(ddl(INPUT_COLUMNS[name])).parquet(self._location(name))
+
+    def _verified(self, name: str) -> DataFrame:
+        rows = self._spark.read.parquet(self._location(name))
+        check_schema(name, rows)
+        return rows.selectExpr(*INPUT_COLUMNS[name])
+
+    def files(self, name: str) -> list[InputFile]:
+        """The files that a table has now. None of them is opened."""
+        listed = self._spark.read.format("binaryFile").load(self._location(name))
+        states = listed.selectExpr("path", "length", "unix_micros(modificationTime)")
+        return [InputFile(*state) for state in states.collect()]
+
+    def read(self, name: str, files: Sequence[InputFile]) -> DataFrame:
+        """The rows of some files, each with the file's `uri` and its own `place`."""
+        columns, location = INPUT_COLUMNS[name], self._location(name)
+        if not files:
+            return with_places(no_rows(self._spark, columns))
+        reader = self._spark.read.schema(ddl(columns))
+        if f"/{name}.parquet/" in files[0].path:
+            reader = reader.option("basePath", location)
+        rows = reader.parquet(*(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", file.path) for file in files))
+        place = "named_struct('file', xxhash64(_metadata.file_path), 'row', _metadata.row_index)"
+        return rows.selectExpr(*columns, "_metadata.file_path AS uri", f"{place} AS place")
+
+
 def read_tables(spark: SparkSession, data_dir: str, verify: bool = False) -> Tables:
     """The tables `<data_dir>/<name>.parquet`, which may be files or folders.
 
     With `verify`, opening a table first compares its stored schema with the declared one.
     Otherwise the declared schema is imposed, which spares a Spark job per table.
     """
+    return ParquetTables(spark, data_dir, verify)
+
+
+def with_places(rows: DataFrame) -> DataFrame:
+    """Give rows that come from no file a `place`, which is unique but may differ between reads."""
+    place = f"named_struct('file', {NO_FILE}L, 'row', monotonically_increasing_id())"
+    return assign(rows, uri="''", place=place)
+
+
+def files_of(tables: Tables, name: str) -> list[InputFile]:
+    """The files of any input table."""
+    return tables.files(name) if isinstance(tables, ParquetTables) else [InputFile()]
+
+
+def read_files(tables: Tables, name: str, files: Sequence[InputFile], where: Column) -> DataFrame:
+    """The rows that meet a condition in some of the `files_of` a table, with `uri` and `place`."""
+    if isinstance(tables, ParquetTables):
+        return tables.read(name, files).where(where)
+    return with_places(tables[name].select(*INPUT_COLUMNS[name]).where(where))
 
-    def open_table(name: str) -> DataFrame:
-        columns, path = INPUT_COLUMNS[name], f"{data_dir}/{name}.parquet"
-        if not verify:
-            return spark.read.schema(ddl(columns)).parquet(path)
-        rows = spark.read.parquet(path)
-        check_schema(name, rows)
-        return rows.selectExpr(*columns)
 
-    return LazyTables(open_table)
+def plain_path(location: str, encoded: bool = False) -> str:
+    """A file's path without its file system, however Spark has spelled its location."""
+    path = re.sub(r"^[^:/]+:(//[^/]*)?", "", location)
+    return unquote(path) if encoded else path
 
 
 def read_stream(

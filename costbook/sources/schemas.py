@@ -10,6 +10,8 @@ Columns = Mapping[str, str]
 
 TIMESTAMP = "timestamp_ntz"
 
+AUDIT_STAMPS: Columns = {"create_time": TIMESTAMP, "update_time": TIMESTAMP}
+
 # What one lot received and absorbed in one period.
 LOT_RECEIPT: Columns = {
     "ap_date": "date",

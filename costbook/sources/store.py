@@ -18,12 +18,14 @@ import json
 import threading
 from collections.abc import Container, Iterable
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costbook.functions.columns import no_rows
 from costbook.sources.folders import Folder
 from costbook.sources.schemas import Columns, ddl
 
@@ -97,12 +99,16 @@ class TableStore:
         current: dict[Slice, int] = {}
         for revision in reversed(self._revisions(table)):
             for values in self._replaced_by(table, revision):
-                if not any(_covers(later, values) for later in current):
+                if not any(values[:length] in current for length in range(len(values) + 1)):
                     current[values] = revision
             if () in current:
                 break
         return current
 
+    def months(self, table: Table) -> list[date]:
+        """The months that have been written, in order, of a table partitioned by month first."""
+        return sorted({date.fromisoformat(values[0]) for values in self.slices(table) if values})
+
     def superseded(self) -> list[str]:
         """The folders of all committed revisions that no read needs any more, for archiving."""
         folders = []
@@ -128,7 +134,7 @@ class TableStore:
             if _overlap(stored, wanted)
         }
         if not current:
-            return self.spark.createDataFrame([], ddl(table.columns)).limit(0)
+            return no_rows(self.spark, table.columns)
         root, revisions = self._folder.location, sorted(set(current.values()))
         rows = (
             self.spark.read.schema(ddl({**table.columns, "revision": "int"}))

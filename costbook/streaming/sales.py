@@ -10,10 +10,10 @@ from costbook.config import CostingConfig
 from costbook.functions.codes import SKU, store_of
 from costbook.functions.columns import assign, named
 from costbook.functions.dates import month_of, timestamp
-from costbook.functions.money import MONEY, divided, money, total, wide_total
+from costbook.functions.money import MONEY, money, total, wide_total
 from costbook.operators.documents import SALES, UNPOSTED, with_area
 from costbook.operators.keyed import lookup
-from costbook.operators.ledger import opening_stock
+from costbook.operators.ledger import provisional_costs
 from costbook.operators.outbound import POSTING_KEY, post_sales
 from costbook.operators.periods import with_open_period
 from costbook.operators.screening import drop_excluded_items
@@ -99,11 +99,7 @@ class DailyMargin:
             F.expr("store_code IS NOT NULL AND quantity != 0")
             & (F.col("sales_date") >= timestamp(config.period))
         )
-        self._costs = (
-            opening_stock(balances, config.period)
-            .groupBy("item_color")
-            .agg(divided(wide_total("amount"), "greatest(sum(qty), 0)").alias("unit_cost"))
-        )
+        self._costs = provisional_costs(balances, config.period)
         self._location = location
         columns = {"sale_day": "date", "store_code": "string", **self._SUMS, "margin": MONEY}
         self._table = UpsertTable(sales.sparkSession, location, "days", columns, self._KEY)

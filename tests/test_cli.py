@@ -40,6 +40,13 @@ def test_a_month_is_costed_reported_on_and_closed(spark, tmp_path, capsys):
     assert main(report) == 0
     margin = spark.read.csv(str(tmp_path / "margin"), header=True, inferSchema=True)
     assert values(margin, "net_sales", "cost_of_sales") == [(3250, 4 * 70 + 5 * 255)]
+    assert main(["lines", "store_sales", *month, "--out", str(tmp_path / "lines")]) == 0
+    remarks = spark.read.parquet(str(tmp_path / "lines")).selectExpr("line_key", "'seen' AS remark")
+    remarks.write.parquet(str(tmp_path / "edits"))
+    assert main(["correct", "store_sales", *month, "--edits", str(tmp_path / "edits")]) == 0
+    assert main(["close", *month]) == 1
+    assert main(["archive", *month]) == 1
+    assert main(["resume", *month]) == 0
     assert main(["close", *month]) == 0
     assert main(["rerun", *month]) == 1
     assert "is closed" in capsys.readouterr().err

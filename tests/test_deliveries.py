@@ -1,7 +1,6 @@
 """Deliveries and the close cycle, against keeping the lines one by one in dictionaries."""
 
 import re
-from datetime import date
 
 import pytest
 
@@ -133,8 +132,7 @@ def test_a_delivery_rewrites_only_the_periods_it_changes(spark, tmp_path):
         (DEC, 6, 0),
     ]
     assert values(books.load(outputs.REFUSED_LINES), "line_id", "qty") == [(0, 6)]
-    revisions = books.store.slices(outputs.DOCUMENTS[DELIVERED])
-    assert [date.fromisoformat(period) for (_, period), n in revisions.items() if n > 1] == [DEC]
+    assert values(books.daybook(DELIVERED).versions().where("batch > 1"), "ap_date") == [(DEC,)]
     with pytest.raises(StageOrderError):
         jobs.take_delivery(books, delivery(2, 7))
     with pytest.raises(InputError):

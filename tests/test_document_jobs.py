@@ -18,9 +18,9 @@ def test_loading_twice_stores_every_line_once_and_unchanged(spark, messy_dir, tm
     jobs.load_documents(books)
     jobs.load_documents(books)
     for table in DOCUMENT_TABLES:
-        given, stored = books.inputs[table.name], outputs.DOCUMENTS[table]
-        assert values(books.store.read(stored).drop("area", "given_period")) == values(given)
-        quarantine = books.store.read(stored, "quarantine")
+        given, stored = books.inputs[table.name], books.store.read(outputs.DAYBOOKS[table].lines)
+        assert values(stored, *given.columns) == values(given)
+        quarantine = stored.where("area = 'quarantine'")
         assert quarantine.count() == given.where("ap_date IS NULL").count() > 0
 
 
@@ -61,10 +61,12 @@ def test_a_reset_books_lines_to_the_first_open_period(
         ],
     )
     books = Books(inputs, TableStore(spark, tmp_path))
+    books.catch_up(tables=[SALES])
+    loaded = books.store.slices(outputs.DAYBOOKS[SALES].lines)
     jobs.reset_stages(books, NOV, Stage.OUTBOUND, even_if_closed=november == 1)
     lines = values(books.documents(SALES), "quantity", "ap_date", "allocated_flg")
     assert lines == [(1, booked_to, 1), (2, NOV, None), (3, SEP, 1)]
-    assert not books.store.holds(outputs.DOCUMENTS[SALES], "booked", SEP)
+    assert books.store.slices(outputs.DAYBOOKS[SALES].lines) == loaded
 
 
 def _books_over(spark, folder, *sales):
@@ -103,4 +105,5 @@ def test_a_corrected_line_replaces_its_copy_and_an_archived_period_stays(spark,
         )
     )
     books = _books_over(spark, tmp_path, sale("W001", "A100BK", 3))
+    jobs.archive_periods(books, OCT)
     assert values(books.documents(SALES), "ap_date", "quantity") == [(OCT, 1), (NOV, 3)]

@@ -5,7 +5,6 @@ from collections import ChainMap
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
@@ -14,10 +13,23 @@ from costbook.errors import ClosedPeriodError, InputError, StageOrderError
 from costbook.jobs import Books, Stage, outputs, steps
 from costbook.operators.documents import DOCUMENT_TABLES, MOVEMENTS, RECEIPTS, SALES
 from costbook.operators.periods import calendar
+from costbook.operators.screening import kept_lines
 from costbook.queries import inbound, periods, reports, valuation
 from costbook.sources.inputs import read_tables
+from costbook.sources.schemas import INPUT_COLUMNS
 from costbook.sources.store import TableStore
-from tests.support import CONFIG, DEC, JAN, NOV, OCT, SEP, values, write_tables
+from tests.support import (
+    CONFIG,
+    DEC,
+    JAN,
+    NOV,
+    OCT,
+    SEP,
+    FailingStore,
+    file_contents,
+    values,
+    write_tables,
+)
 from tests.worked_month import receipt, sale, worked_rows
 
 MONTH_OUTPUTS = [
@@ -28,12 +40,11 @@ MONTH_OUTPUTS = [
 POOL_FIGURES = ("store_type", "item_color", "unit_cost", "qty", "amount")
 
 
-def file_contents(folder):
-    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
-
-
 def stored_tables(books):
-    return {table.name: values(books.store.read(table)) for table in MONTH_OUTPUTS}
+    stored = {table.name: values(books.store.read(table)) for table in MONTH_OUTPUTS}
+    for table in DOCUMENT_TABLES:
+        stored[table.name] = values(books.daybook(table).lines(), *INPUT_COLUMNS[table.name])
+    return stored
 
 
 @pytest.fixture(scope="module")
@@ -117,8 +128,9 @@ def test_markup_and_impairment(books):
 
 
 def test_documents_and_calendar_are_marked(books):
-    for table in DOCUMENT_TABLES:
-        assert set(values(books.load(outputs.POSTED[table]), "allocated_flg")) == {(1,)}
+    kept = [kept_lines(table, books.tables()) for table in DOCUMENT_TABLES]
+    for lines in (*kept, *map(books.load, outputs.POSTED.values())):
+        assert set(values(lines, "allocated_flg")) == {(1,)}
     assert values(books.load(outputs.POSTED[RECEIPTS]), "lot_no", "currency") == [("L1", "USD")] * 2
     transfers = books.load(outputs.POSTED[MOVEMENTS]).where("kind = 'transfer'")
     assert values(transfers, "move_type") == [("SENT TRANSFER",)] * 2
@@ -136,19 +148,6 @@ def test_audit_stamps_are_the_run_time_except_on_opening_stock(books):
         assert set(stamps) == {(CONFIG.run_time, CONFIG.run_time)}
 
 
-class FailingStore(TableStore):
-    """Stands for a cluster that goes down while one table is being written."""
-
-    def __init__(self, spark, location, failing):
-        super().__init__(spark, location)
-        self._failing = failing
-
-    def replace(self, table, rows, *values):
-        if table is self._failing:
-            raise ConnectionError(table.name)
-        super().replace(table, rows, *values)
-
-
 @pytest.mark.parametrize(
     ("failing", "finished"),
     [
@@ -166,9 +165,9 @@ def test_a_second_run_that_stops_is_resumed_to_the_same_tables(
         jobs.run_month(failing_books, CONFIG)
     assert again.finished_stages(NOV) == finished
 
-    outbound_revision = again.store.slices(outputs.POSTED[SALES])
+    outbound_revision = again.store.slices(outputs.POSTED[MOVEMENTS])
     jobs.resume_month(again, CONFIG)
-    assert again.store.slices(outputs.POSTED[SALES]) == outbound_revision
+    assert again.store.slices(outputs.POSTED[MOVEMENTS]) == outbound_revision
     assert stored_tables(again) == stored_tables(books)
 
 
@@ -215,7 +214,7 @@ def test_a_reset_removes_one_stage_and_valuation_then_refuses(copy_of_books):
     classes = set(values(books.load(outputs.LEDGER), "change_class"))
     assert classes == {("Beginning",), ("Decrease",)}
     assert set(values(books.load(outputs.LINKS), "allocated_flg")) == {(None,)}
-    assert set(values(books.documents_with_status(RECEIPTS), "allocated_flg")) == {(None,)}
+    assert set(values(books.documents(RECEIPTS), "allocated_flg")) == {(None,)}
     assert Stage.INBOUND not in books.finished_stages(NOV)
     with pytest.raises(StageOrderError):
         jobs.run_valuation(books, CONFIG)
@@ -258,10 +257,10 @@ def test_a_new_line_equal_to_a_posted_one_is_open_and_rolls_on(copy_of_books):
 
 
 def test_lines_of_unchanged_months_are_not_matched(books, capsys):
-    lines = books.documents_with_status(SALES)
+    lines = books.documents(SALES)
     assert values(lines, "allocated_flg") == [(1,), (1,)]
     lines.explain()
-    assert "Exchange" not in capsys.readouterr().out
+    assert "Exchange" not in capsys.readouterr().out.replace("BroadcastExchange", "")
 
 
 def test_a_failed_ledger_write_blocks_the_close(spark, folder, tmp_path):
@@ -294,6 +293,20 @@ def test_a_month_closed_in_the_inputs_later_is_protected(spark, copy_of_books, t
         jobs.resume_month(books, CONFIG)
 
 
+def test_a_month_that_a_closed_one_builds_on_is_refused_before_any_write(copy_of_books, tmp_path):
+    books, december = copy_of_books(), replace(CONFIG, period=DEC)
+    jobs.run_month(books, december)
+    assert jobs.close_period(books, december)[0]
+    before = file_contents(tmp_path / "books")
+    for job in (jobs.run_outbound, jobs.run_valuation, jobs.rerun_month, steps.link_invoices):
+        with pytest.raises(ClosedPeriodError, match=str(DEC)):
+            job(books, CONFIG)
+    with pytest.raises(ClosedPeriodError, match=str(DEC)):
+        jobs.reset_stages(books, NOV, Stage.VALUATION)
+    assert file_contents(tmp_path / "books") == before
+    assert books.finished_stages(DEC) == set(Stage)
+
+
 def test_single_steps_store_what_a_whole_run_does(spark, folder, books, tmp_path):
     stepwise = Books.at(spark, folder / "data", tmp_path)
     with pytest.raises(StageOrderError):

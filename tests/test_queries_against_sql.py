@@ -22,6 +22,9 @@ FROM_BOOKS = [
     and "books_dir" in inspect.signature(query).parameters
 ]
 
+# These cost November again, which a closed January builds on in those books.
+RECOSTING = ("run_valuation", "run_month", "rerun_month", "run_month_by_steps")
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, messy_dir, tmp_path_factory):
@@ -33,8 +36,11 @@ def comparisons(request, spark, messy_dir, tmp_path_factory):
         if item.function is test_on_messy_rows
     ]
 
+    # The messy calendar has closed months in any order.
+    config = replace(DEFAULT_CONFIG, even_if_closed=True)
+
     def compare(name):
-        options = {}
+        options = {"config": config} if name in RECOSTING else {}
         if name in FROM_BOOKS:
             costing.result()
             options["books_dir"] = shutil.copytree(folder / "costed", folder / name)
@@ -43,8 +49,6 @@ def comparisons(request, spark, messy_dir, tmp_path_factory):
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         if set(selected) & set(FROM_BOOKS):
-            # The messy calendar has closed months in any order.
-            config = replace(DEFAULT_CONFIG, even_if_closed=True)
             costing = pool.submit(
                 months.run_months_in_order, spark, messy_dir, config, books_dir=folder / "costed"
             )
