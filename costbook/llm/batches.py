@@ -41,12 +41,24 @@ def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(sizes)])
 
 
+def _release_memory() -> None:
+    """Python workers outlive their task and would otherwise sit on all that they ever used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _slices(columns: Iterable[pa.Array], limit: int) -> Iterator[list[pa.Array]]:
     for span in spans(sum(map(_value_bytes, columns)), limit):
         yield [column[span] for column in columns]
-    # Python workers outlive their task and would otherwise sit on all that they ever used.
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    _release_memory()
+
+
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of some batches, in slices with about SLICE_BYTES in their column `text`."""
+    for batch in batches:
+        for span in spans(_value_bytes(batch["text"]), SLICE_BYTES):
+            yield batch[span]
+        _release_memory()
 
 
 def column_function(

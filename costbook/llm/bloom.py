@@ -6,6 +6,10 @@ keys take a few bits. A level can come out too high, but never too low.
 
 The upper half of a key picks its shard and the lower half stands for it there, so four bytes per
 key are shuffled. Two keys of a shard coincide far more rarely than the filter itself errs.
+
+The filter grows with its keys, and what is broadcast must not. So each shard also has a head: a
+filter of its most frequent keys, as many as fit its share of a fixed budget. The heads are broadcast
+and answer all hot keys in place. The probes that they leave open travel to their shards.
 """
 
 from __future__ import annotations
@@ -16,18 +20,30 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from costbook.llm.batches import flat_map, offsets_of
+from costbook.llm.batches import flat_map, offsets_of, runs, text_slices
+from costbook.llm.frames import materialize_bulk
 from costbook.llm.words import chain
-from costbook.sources.scratch import materialize
 
 BITS_PER_ENTRY = 12
 HASHES = 5
 
+# The level of a key that the heads cannot answer.
+OPEN = 255
+
 _LOWER_HALF = np.uint64(2**32 - 1)
 _MERGE_BYTES = 32 * 2**20
+_KEYS_AT_ONCE = 2**15
+_MAX_PARTITIONS = 2**16
+
+# A message holds a shard's bits, a block's keys or levels for one shard, or a block's own state.
+_BITS, _PROBES, _STATE = range(3)
+_MESSAGE = "shard bigint, kind bigint, block bigint, data binary"
 
 
 def quantise(counts: np.ndarray) -> np.ndarray:
@@ -45,19 +61,28 @@ def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(shards) >> 32).view(np.int64)
 
 
-def _by_shard(keys: np.ndarray, shards: int, /, **values: np.ndarray) -> dict:
-    """Values that belong to sorted keys, packed into one row per shard."""
-    shard = _shard_of(keys, shards)
-    starts = np.flatnonzero(np.diff(shard, prepend=-1))
-    packed = {
-        name: pa.array([part.tobytes() for part in np.split(column, starts)[1:]], pa.binary())
-        for name, column in values.items()
-    }
-    return {"shard": shard[starts], **packed}
+def _packed(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Values cut into one byte string per count."""
+    ends = pa.py_buffer((offsets_of(counts) * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, ends, pa.py_buffer(values)])
+
+
+def _unpacked(column: pa.Array, dtype: type) -> np.ndarray:
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(column)], column), b"")
+    return np.frombuffer(joined[0].as_buffer(), dtype)
 
 
-def _unpacked(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+def _frozen(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _thawed(data: pa.BinaryScalar) -> pa.RecordBatch:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(data.as_buffer(), options=options).read_next_batch()
 
 
 def _entries(keys: np.ndarray, level: int) -> np.ndarray:
@@ -70,28 +95,56 @@ def _bit(entries: np.ndarray, number: int, bits: np.ndarray | np.uint64) -> np.n
     return (spread * bits >> 32).view(np.int64)
 
 
+def _pieces(values: np.ndarray) -> list[np.ndarray]:
+    """Values in pieces that fit the processor's cache."""
+    return np.array_split(values, 1 + len(values) // _KEYS_AT_ONCE)
+
+
+def _shard_bytes(entries: int) -> int:
+    return 1 + int(entries) * BITS_PER_ENTRY // 8
+
+
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """The bits of a filter that holds the given keys and is sized for them."""
     levels = quantise(counts)
-    bits = np.zeros(8 * (1 + int(levels.sum()) * BITS_PER_ENTRY // 8), bool)
+    bits = np.zeros(8 * _shard_bytes(levels.sum()), bool)
     for level in range(1, levels.max(initial=0) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        entries = _entries(keys, level)
-        for number in range(HASHES):
-            bits[_bit(entries, number, np.uint64(len(bits)))] = True
+        for piece in _pieces(keys):
+            entries = _entries(piece, level)
+            for number in range(HASHES):
+                bits[_bit(entries, number, np.uint64(len(bits)))] = True
     return np.packbits(bits, bitorder="little").tobytes()
 
 
+def _build_head(keys: np.ndarray, counts: np.ndarray, budget: int) -> tuple[int, bytes]:
+    """The lowest level from 2 on whose keys fit into `budget` bytes, and their filter.
+
+    That floor is stored as level 2, so another key needs two false positives to pass for frequent.
+    """
+    histogram = np.bincount(quantise(counts))
+    for floor in range(2, len(histogram)):
+        if _shard_bytes(histogram[floor:] @ np.arange(2, len(histogram) - floor + 2)) <= budget:
+            frequent = counts >= 2 ** (floor - 1)
+            return floor, build_shard(keys[frequent], counts[frequent] / 2 ** (floor - 2))
+    return OPEN, bytes(1)
+
+
 def probe(data: np.ndarray, bounds: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The level of each key, in shards that lie end to end in `data` between byte `bounds`."""
+    return np.concatenate([_probe_piece(data, bounds, piece) for piece in _pieces(keys)])
+
+
+def _probe_piece(data: np.ndarray, bounds: np.ndarray, keys: np.ndarray) -> np.ndarray:
     shard = _shard_of(keys, len(bounds) - 1)
-    first, bits = bounds[shard], (8 * np.diff(bounds)).astype(np.uint64)[shard]
+    first = bounds[shard]
+    bits = (8 * (bounds[shard + 1] - first)).view(np.uint64)
     levels, asked = np.zeros(len(keys), np.uint8), np.arange(len(keys))
     for level in range(1, 65):
         entries, present = _entries(keys, level), np.ones(len(keys), np.uint8)
         for number in range(HASHES):
             position = _bit(entries, number, bits)
-            present &= data[first + (position >> 3)] >> (position.astype(np.uint8) & 7)
+            present &= data.take(first + (position >> 3)) >> (position.astype(np.uint8) & 7)
         found = present.nonzero()[0]
         if not len(found):
             break
@@ -102,7 +155,9 @@ def probe(data: np.ndarray, bounds: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def _counted(keys_of: Callable[..., np.ndarray], shards: int, *columns: pa.Array) -> dict:
     keys, counts = np.unique(keys_of(*columns), return_counts=True)
-    return _by_shard(keys, shards, keys=keys.astype(np.uint32), counts=counts.astype(np.uint32))
+    shard, sizes = np.unique(_shard_of(keys, shards), return_counts=True)
+    packed = (_packed(values.astype(np.uint32), sizes) for values in (keys, counts))
+    return dict(zip(("shard", "keys", "counts"), (shard, *packed)))
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
@@ -121,88 +176,134 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     return merged(keys, counts)
 
 
+def _at_shards(rows: DataFrame, shards: int, *order: str) -> DataFrame:
+    partitions = min(shards, _MAX_PARTITIONS)
+    dealt = rows.repartitionById(partitions, F.expr(f"int(shard % {partitions})"))
+    return dealt.sortWithinPartitions("shard", *order)
+
+
+def _messages(shards: np.ndarray, kind: int, block: int, data: pa.Array) -> pa.RecordBatch:
+    constants = {"kind": np.full(len(data), kind), "block": np.full(len(data), block)}
+    return pa.record_batch({"shard": shards.astype(np.int64), **constants, "data": data})
+
+
+def _requests(
+    block: int, keys: np.ndarray, state: pa.RecordBatch, shards: int
+) -> Iterator[pa.RecordBatch]:
+    """A block's keys by shard. Its state travels along, with the shard that each key went to."""
+    routes = _shard_of(keys, shards).astype(np.min_scalar_type(shards))
+    order = routes.argsort(kind="stable")
+    starts = np.flatnonzero(np.diff(routes[order], prepend=-1))
+    packed = _packed(keys.astype(np.uint32)[order], np.diff(starts, append=len(keys)))
+    yield _messages(routes[order[starts]], _PROBES, block, packed)
+    carried = pa.array([_frozen(state), _frozen(pa.record_batch({"route": routes}))])
+    yield _messages(block % shards + np.arange(2), _STATE, block, carried)
+
+
 def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answer a stream of requests in which each shard's bits come just before its requests."""
-    for batch in batches:
-        levels = []
-        for bits, keys in zip(batch["bits"].to_pylist(), batch["keys"].to_pylist()):
-            if bits is not None:
-                shard = partial(probe, np.frombuffer(bits, np.uint8), offsets_of([len(bits)]))
-            else:
-                levels.append(shard(np.frombuffer(keys, np.uint32).astype(np.uint64)).tobytes())
-        requests = batch.filter(batch["keys"].is_valid()).select(["block", "shard"])
-        yield requests.append_column("levels", pa.array(levels, pa.binary()))
+    """Replace keys by their levels, in messages where each shard's bits come before its probes."""
+    for _, messages in runs(batches, "shard"):
+        for kind, parts in runs(messages, "kind"):
+            for part in parts:
+                if kind == _BITS:
+                    bits = _unpacked(part["data"], np.uint8)
+                elif kind == _PROBES:
+                    keys = _unpacked(part["data"], np.uint32).astype(np.uint64)
+                    levels = probe(bits, offsets_of([len(bits)]), keys)
+                    sizes = pc.binary_length(part["data"]).to_numpy() // 4
+                    yield part.drop_columns("data").append_column("data", _packed(levels, sizes))
+                else:
+                    yield part
+
+
+def _answered(messages: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """A block's state and its keys' levels, from its messages in the order of kind and shard."""
+    state, routes = map(_thawed, messages["data"][-2:])
+    levels = np.empty(len(routes), np.uint8)
+    by_shard = routes["route"].to_numpy().argsort(kind="stable")
+    levels[by_shard] = _unpacked(messages["data"][:-2], np.uint8)
+    return state, levels
+
+
+@dataclass(frozen=True, eq=False)
+class Heads:
+    """The heads of all shards, end to end, and the lowest level that each holds."""
+
+    data: np.ndarray
+    bounds: np.ndarray
+    floors: np.ndarray
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each key, or OPEN. A head whose floor is 1 holds its whole shard."""
+        found = probe(self.data, self.bounds, keys)
+        floors = self.floors[_shard_of(keys, len(self.floors))]
+        return np.where(floors == 1, found, np.where(found >= 2, found + floors - 2, OPEN))
 
 
 @dataclass(frozen=True, eq=False)
 class LogFrequencyFilter:
-    """A table of `shard` and `bits`, with a row for each of `shards` shards."""
+    """A table of `shard`, `bits`, `head` and `floor`, with a row for each of `shards` shards."""
 
     table: DataFrame
     shards: int
 
     @classmethod
     def count(
-        cls, rows: DataFrame, keys_of: Callable[..., np.ndarray], shards: int
+        cls, rows: DataFrame, keys_of: Callable[..., np.ndarray], shards: int, head_bytes: int
     ) -> LogFrequencyFilter:
         """Store how often `keys_of` yields each 64-bit key over all rows, however rarely.
 
-        Counts are summed per slice of rows first, so a frequent key weighs on no shard.
+        Counts are summed per slice of rows first, so a frequent key weighs on no shard. The heads
+        take at most `head_bytes` together, or else one byte each.
         """
 
-        def shard_row(
-            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-        ) -> Iterator[pa.RecordBatch]:
-            keys, counts = _summed(batches)
-            bits = build_shard(keys.astype(np.uint64), counts)
-            yield pa.record_batch({"shard": [key[0].as_py()], "bits": [bits], "size": [len(bits)]})
+        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard, parts in runs(batches, "shard"):
+                keys, counts = _summed(parts)
+                bits, budget = build_shard(keys, counts), head_bytes // shards
+                floor, head = (1, bits) if len(bits) <= budget else _build_head(keys, counts, budget)
+                row = {"shard": shard, "bits": bits, "head": head, "floor": floor}
+                yield pa.RecordBatch.from_pylist([row])
 
         layout = "shard bigint, keys binary, counts binary"
         counted = flat_map(rows, partial(_counted, keys_of, shards), layout)
         every_shard = rows.sparkSession.range(shards).select("id", F.lit(b""), F.lit(b""))
-        grouped = counted.union(every_shard).groupBy("shard")
-        return cls(
-            materialize(grouped.applyInArrow(shard_row, "shard bigint, bits binary, size bigint")),
-            shards,
-        )
-
-    def size(self) -> int:
-        """The filter's bytes."""
-        return self.table.agg(F.sum("size")).first()[0]
-
-    def gathered(self) -> tuple[np.ndarray, np.ndarray]:
-        """The `data` and `bounds` for `probe`, fetched from the cluster. Check `size` first."""
-        bounds = offsets_of(
-            [size for _, size in sorted(self.table.select("shard", "size").collect())]
+        built = _at_shards(counted.union(every_shard), shards).mapInArrow(
+            build, "shard bigint, bits binary, head binary, floor bigint"
         )
-        data = np.empty(bounds[-1], np.uint8)
-        for shard, bits in self.table.select("shard", "bits").toLocalIterator():
-            data[bounds[shard] : bounds[shard + 1]] = np.frombuffer(bits, np.uint8)
-        return data, bounds
-
-    def ask(self, blocks: DataFrame, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-        """Probe a filter of any size by sending keys to the shards; see `answered`.
-
-        `keys_of` gives the sorted distinct keys for the rows that share a value of `block`.
+        return cls(materialize_bulk(built), shards)
+
+    def heads(self) -> Heads:
+        """The part of the filter that is fit to be broadcast."""
+        table = self.table.select("shard", "head", "floor").toArrow().sort_by("shard")
+        heads = table["head"].combine_chunks()
+        floors = table["floor"].to_numpy().astype(np.uint8)
+        return Heads(_unpacked(heads, np.uint8), offsets_of(pc.binary_length(heads)), floors)
+
+    def consult(
+        self,
+        rows: DataFrame,
+        ask: Callable[[Heads, pa.RecordBatch], tuple[np.ndarray, pa.RecordBatch]],
+        conclude: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
+        returns: StructType,
+    ) -> DataFrame:
+        """Work out a result from the levels of the keys in each block of rows with a `text`.
+
+        `ask` probes the heads, and returns the keys left open and a state that holds all else it
+        has learnt. `conclude` gets that state and those keys' levels. The texts stay where they are.
         """
-        shards = self.shards
+        heads, shards = rows.sparkSession.sparkContext.broadcast(self.heads()), self.shards
 
-        def requests(block: pa.Table) -> pa.Table:
-            keys = keys_of(block)
-            packed = _by_shard(keys, shards, keys=keys.astype(np.uint32))
-            return pa.table(
-                {"block": np.full(len(packed["shard"]), block["block"][0].as_py()), **packed}
-            )
-
-        asked = blocks.groupBy("block").applyInArrow(
-            requests, "block bigint, shard bigint, keys binary"
-        )
-        together = asked.unionByName(self.table.select("shard", "bits"), allowMissingColumns=True)
-        ordered = together.repartition("shard").sortWithinPartitions("shard", F.isnull("bits"))
-        return ordered.mapInArrow(_answers, "block bigint, shard bigint, levels binary")
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, part in enumerate(text_slices(batches), TaskContext.get().partitionId() << 32):
+                yield from _requests(block, *ask(heads.value, part), shards)
 
+        def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, parts in runs(batches, "block"):
+                yield conclude(*_answered(pa.concat_batches(list(parts))))
 
-def answered(keys: np.ndarray, answers: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
-    """A stand-in for `probe`, from one block's keys and the rows that `ask` returned for it."""
-    levels = _unpacked(answers.sort_by("shard")["levels"], np.uint8)
-    return lambda wanted: levels[keys.searchsorted(wanted)]
+        bits = self.table.selectExpr("shard", f"{_BITS}L", "0L", "bits")
+        asked = _at_shards(rows.mapInArrow(send, _MESSAGE).union(bits), shards, "kind")
+        answers = asked.mapInArrow(_answers, _MESSAGE).repartition("block")
+        in_order = answers.sortWithinPartitions("block", "kind", "shard")
+        return materialize_bulk(in_order.mapInArrow(receive, returns))

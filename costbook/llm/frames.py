@@ -13,6 +13,14 @@ from costbook.sources.scratch import materialize
 
 BROADCAST_BYTES = 16 * 2**20
 
+# Spark frees a query's shuffle files as it ends, and repeats a whole stage if a retried task should
+# shuffle other rows than its first attempt did.
+_BULK_SHUFFLE_SWITCHES = (
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    "spark.sql.shuffle.orderIndependentChecksum.enabled",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
+)
+
 
 def _field_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, (StringType, BinaryType)):
@@ -32,6 +40,25 @@ def measured(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     return F.broadcast(table) if (size or 0) <= limit else table
 
 
+def materialize_bulk(rows: DataFrame) -> DataFrame:
+    """`materialize` for a result of large shuffles, whose disk is free again afterwards."""
+    settings = rows.sparkSession.conf
+    unset = [name for name in _BULK_SHUFFLE_SWITCHES if settings.get(name, None) is None]
+    try:
+        for name in unset:
+            settings.set(name, True)
+        return materialize(rows)
+    finally:
+        for name in unset:
+            settings.unset(name)
+
+
+def other_columns(rows: DataFrame, *names: str) -> Column:
+    """`kept`, a struct of all columns but the named ones, which no working column can clash with."""
+    quoted = (f"`{name.replace('`', '``')}`" for name in rows.drop(*names).columns)
+    return F.struct(*quoted).alias("kept")
+
+
 def having_id(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows whose key is among `ids`."""
     return lookup(rows, measured(ids.select(key)), [key], "left_semi")

@@ -8,7 +8,7 @@ unseen word counted once, and is interpolated with that after each longer histor
     trust = max_trust * count(h) / (count(h) + half_trust_count)
 
 Every count comes from repeated membership probes. An n-gram cannot be more frequent than its first
-or its last n - 1 tokens, which spares most probes and corrects most false positives.
+or its last n - 1 tokens, which corrects most false positives.
 
 The filter holds every n-gram of the training texts, also those seen once. A text that was trained
 on can be scored leave-one-out: each count, as it is read, loses the occurrence being scored.
@@ -16,7 +16,6 @@ on can be scored leave-one-out: each count, as it is read, loses the occurrence
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,15 +24,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
-from costbook.llm.batches import SLICE_BYTES, column_function, distinct, offsets_of, places_in
-from costbook.llm.bloom import LogFrequencyFilter, answered, expected_count, probe
-from costbook.llm.frames import unused_name
+from costbook.llm.batches import as_lists, flat_map, offsets_of, places_in
+from costbook.llm.bloom import OPEN, Heads, LogFrequencyFilter, expected_count
+from costbook.llm.frames import BROADCAST_BYTES, other_columns
 from costbook.llm.words import Words, chain, hash_strings, whole_text
-from costbook.sources.scratch import materialize
 
-BROADCAST_FILTER_BYTES = 256 * 2**20
-NGRAMS_PER_SHARD = 2**20
+NGRAMS_PER_SHARD = 2**22
 
 
 @dataclass(frozen=True)
@@ -44,8 +42,8 @@ class NGrams:
     max_trust: float = 0.4
     half_trust_count: float = 100.0
 
-    def _keys(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """Per position: its text, its place (0 is before the words), the n-grams ending there."""
+    def _keys(self, texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Each text's number of places (0 is before the words), and the n-grams ending at each."""
         words = Words.of(pc.ascii_lower(texts))
         lengths = words.counts + 2
         tokens = np.repeat(hash_strings(pa.array([""])), offsets_of(lengths)[-1])
@@ -53,41 +51,49 @@ class NGrams:
         keys = [tokens]
         while len(keys) < self.order:
             keys.append(chain(np.roll(keys[-1], 1), tokens))
-        return np.repeat(np.arange(len(texts)), lengths), places_in(lengths), keys
+        return lengths, keys
 
     def occurrences(self, texts: pa.Array) -> np.ndarray:
         """The key of each occurrence of an n-gram of any order."""
-        _, places, keys = self._keys(texts)
+        lengths, keys = self._keys(texts)
+        places = places_in(lengths)
         return np.concatenate(
             [grams[places >= max(history, 1)] for history, grams in enumerate(keys)]
         )
 
-    def log10_probabilities(
-        self,
-        levels_of: Callable[[np.ndarray], np.ndarray],
-        tokens: int,
-        texts: pa.Array,
-        trained_on: pa.Array,
-    ) -> pa.Array:
-        """The score of each text, given a way to probe the filter and the tokens trained on."""
-
-        def counts_of(grams: np.ndarray, left_out: np.ndarray) -> np.ndarray:
-            unique, index = np.unique(grams, return_inverse=True)
-            stored = np.minimum(expected_count(levels_of(unique)), tokens)
-            return np.maximum(stored[index] - left_out, 0)
-
-        owners, places, keys = self._keys(texts)
-        own = trained_on.to_numpy(zero_copy_only=False)[owners]
-        counts = counts_of(keys[0], own)
+    def ask(self, heads: Heads, rows: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
+        """The n-grams that the heads leave open, and the rows with all levels in place of `text`."""
+        lengths, keys = self._keys(rows["text"])
+        state, asked, rare = rows.drop_columns("text"), [], np.zeros(len(keys[0]), bool)
+        for history, grams in enumerate(keys):
+            hopeful = np.flatnonzero(~(rare | np.roll(rare, 1)))
+            unique = pa.array(grams[hopeful]).dictionary_encode()
+            levels = np.full(len(grams), OPEN, np.uint8)
+            levels[hopeful] = heads.levels(unique.dictionary.to_numpy())[unique.indices.to_numpy()]
+            rare = levels == OPEN
+            asked.append(grams[rare])
+            state = state.append_column(f"levels_{history}", as_lists(levels, lengths))
+        return np.concatenate(asked), state
+
+    def conclude(self, tokens: int, state: pa.RecordBatch, answers: np.ndarray) -> pa.RecordBatch:
+        """`kept` and `score` of the rows that `ask` returned, given the open n-grams' levels."""
+        lists = state.columns[-self.order :]
+        levels = np.array([order.flatten().to_numpy() for order in lists])
+        levels[levels == OPEN] = answers
+        lengths = pc.list_value_length(lists[0]).to_numpy()
+        places = places_in(lengths)
+        own = np.repeat(state["trained_on"].to_numpy(zero_copy_only=False), lengths)
+        by_level = np.minimum(expected_count(np.arange(OPEN)), tokens)
+        stored = (np.maximum(by_level.take(order) - own, 0) for order in levels)
+
+        counts = next(stored)
         chance = np.maximum(counts, 1) / (tokens + 2 - own)
-        for history, grams in enumerate(keys[1:], 1):
-            before = np.where(places >= history, np.roll(counts, 1), 0)
-            counts = np.minimum(before, counts)
-            possible = counts.nonzero()[0]
-            found = counts_of(grams[possible], own[possible])
-            counts[possible] = np.minimum(counts[possible], found)
+        for history, found in enumerate(stored, 1):
+            before = np.roll(counts, 1) * (places >= history)
+            counts = np.minimum(np.minimum(before, counts), found)
             chance += self.max_trust * (counts - before * chance) / (before + self.half_trust_count)
-        return pa.array(np.bincount(owners, np.log10(chance) * (places > 0), len(texts)))
+        scores = np.add.reduceat(np.log10(chance) * (places > 0), offsets_of(lengths)[:-1])
+        return pa.record_batch({"kept": state["kept"], "score": scores})
 
 
 @dataclass(frozen=True, eq=False)
@@ -98,76 +104,42 @@ class LanguageModel:
     counts: LogFrequencyFilter
     tokens: int
 
-    def score(
-        self,
-        docs: DataFrame,
-        broadcast_bytes: int = BROADCAST_FILTER_BYTES,
-        trained_on: Column | bool = False,
-    ) -> DataFrame:
-        """Add `score`, the log10 probability of the whole text.
+    def score(self, docs: DataFrame, trained_on: Column | bool = False) -> DataFrame:
+        """Replace `text` by `score`, the log10 probability of the whole text, however long.
 
         Rows for which `trained_on` is true are scored leave-one-out, so they get no credit for an
         n-gram whose only occurrence is their own. Where it is false or null, the full counts apply.
 
-        A filter of at most `broadcast_bytes` is broadcast, and scoring shuffles nothing. A larger
-        one stays in its shards and the probes travel instead. The scores are the same.
-
         A null or empty text is its end token alone. Rows are independent, so repeated rows and rows
         without an id are scored like any other, and an empty table stays empty.
         """
-        trained_on = F.lit(trained_on).eqNullSafe(True)
-        if self.counts.size() > broadcast_bytes:
-            return self._score_at_shards(docs, trained_on)
-        shared = docs.sparkSession.sparkContext.broadcast(self.counts.gathered())
-        ngrams, tokens = self.ngrams, self.tokens
-
-        def scores(texts: pa.Array, own: pa.Array) -> pa.Array:
-            return ngrams.log10_probabilities(partial(probe, *shared.value), tokens, texts, own)
-
-        return docs.withColumn("score", column_function(scores, "double")(whole_text(), trained_on))
-
-    def _score_at_shards(self, docs: DataFrame, trained_on: Column) -> DataFrame:
-        ngrams, tokens = self.ngrams, self.tokens
-
-        def keys_of(block: pa.Table) -> np.ndarray:
-            return distinct(ngrams.occurrences(block["text"].combine_chunks()))
-
-        def scores(block: pa.Table, answers: pa.Table) -> pa.Table:
-            texts, own = block["text"].combine_chunks(), block["own"].combine_chunks()
-            levels_of = answered(keys_of(block), answers)
-            found = ngrams.log10_probabilities(levels_of, tokens, texts, own)
-            return pa.table({"row": block["row"], "score": found})
-
-        row, mark = unused_name(docs, "row"), unused_name(docs, "own")
-        marked = docs.withColumns({row: F.monotonically_increasing_id(), mark: trained_on})
-        numbered = materialize(marked.drop("score"))
-        text_bytes = numbered.agg(F.sum(F.octet_length(whole_text()) + 8)).first()[0] or 0
-        block = F.pmod(F.xxhash64(row), F.lit(1 + text_bytes // SLICE_BYTES))
-        blocks = numbered.select(
-            block.alias("block"),
-            F.col(row).alias("row"),
+        rows = docs.select(
+            other_columns(docs, "text", "score"),
+            F.lit(trained_on).eqNullSafe(True).alias("trained_on"),
             whole_text().alias("text"),
-            F.col(mark).alias("own"),
         )
-        paired = blocks.groupBy("block").cogroup(self.counts.ask(blocks, keys_of).groupBy("block"))
-        scored = paired.applyInArrow(scores, "row bigint, score double")
-        return numbered.join(scored.withColumnRenamed("row", row), row).drop(row, mark)
+        returns = StructType([rows.schema["kept"]]).add("score", DoubleType())
+        conclude = partial(self.ngrams.conclude, self.tokens)
+        return self.counts.consult(rows, self.ngrams.ask, conclude, returns).select("kept.*", "score")
 
 
-def _token_counts(texts: pa.Array) -> pa.Array:
+def _token_count(texts: pa.Array) -> dict:
     trimmed = pc.ascii_trim_whitespace(texts)
-    words = pc.list_value_length(pc.ascii_split_whitespace(trimmed)).to_numpy()
-    return pa.array(words.astype(np.int64) + (pc.binary_length(trimmed).to_numpy() > 0))
+    words = len(pc.ascii_split_whitespace(trimmed).flatten())
+    return {"tokens": [words + np.count_nonzero(pc.binary_length(trimmed))]}
 
 
-def train(docs: DataFrame, ngrams: NGrams = NGrams()) -> LanguageModel:
+def train(
+    docs: DataFrame, ngrams: NGrams = NGrams(), broadcast_bytes: int = BROADCAST_BYTES
+) -> LanguageModel:
     """Count every n-gram of every text into a filter that is sized to hold them all.
 
+    Scoring will broadcast the most frequent ones, as many as fit into `broadcast_bytes`.
+
     Repeated rows count each time. A model of no texts gives every token the probability one half.
     """
     texts = docs.select(whole_text().alias("text"))
-    lengths = column_function(_token_counts, "bigint")("text")
-    tokens = texts.select(lengths.alias("tokens")).agg(F.sum("tokens")).first()[0] or 0
+    tokens = flat_map(texts, _token_count, "tokens bigint").agg(F.sum("tokens")).first()[0] or 0
     shards = 1 + tokens * ngrams.order // NGRAMS_PER_SHARD
-    counts = LogFrequencyFilter.count(texts, ngrams.occurrences, shards)
+    counts = LogFrequencyFilter.count(texts, ngrams.occurrences, shards, broadcast_bytes)
     return LanguageModel(ngrams, counts, tokens)

@@ -7,14 +7,17 @@ hot ones in place. The remaining tokens are joined to the whole vocabulary.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from costbook.llm.batches import BATCH_BYTES, as_lists, as_structs, column_function, flat_map
-from costbook.llm.frames import unused_name
+from costbook.llm.batches import BATCH_BYTES, as_lists, flat_map, text_slices
+from costbook.llm.frames import other_columns
 from costbook.llm.words import Words, whole_text
 from costbook.operators.keyed import lookup
 from costbook.sources.scratch import materialize
@@ -22,6 +25,8 @@ from costbook.sources.scratch import materialize
 HEAD_WORDS = 2**18
 _HEAD_WORD_BYTES = 64
 _END = ""
+_HEAD_SCORES = "n_tokens bigint, known bigint, logs double, rest array<string>"
+_FIGURES = ("n_tokens", "n_known", "train_tokens", "base_score")
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -59,6 +64,24 @@ def _commonest(counts: DataFrame, most: int) -> pa.Table:
     return short.toArrow()
 
 
+def _head_scores(head: pa.Table, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Per row, the sums over its tokens that are in the head, and the `rest` of them."""
+    tokens = _tokens(rows["text"])
+    found = head["occurrences"].take(pc.index_in(tokens.vocabulary, head["token"]))
+    known = found.fill_null(0).to_numpy()
+    left = np.flatnonzero((known == 0)[tokens.codes])
+    rest = tokens.vocabulary.take(tokens.codes[left])
+    return pa.record_batch(
+        {
+            "kept": rows["kept"],
+            "n_tokens": tokens.counts,
+            "known": tokens.total(known > 0).astype(np.int64),
+            "logs": tokens.total(np.log10(known + 1)),
+            "rest": as_lists(rest, np.bincount(tokens.owners[left], minlength=len(rows))),
+        }
+    )
+
+
 def score_by_unigrams(
     docs: DataFrame, counts: DataFrame, head_words: int = HEAD_WORDS
 ) -> DataFrame:
@@ -72,38 +95,22 @@ def score_by_unigrams(
     total, different = counts.agg(F.zeroifnull(F.sum("occurrences")), F.count("*")).first()
     head = docs.sparkSession.sparkContext.broadcast(_commonest(counts, head_words))
 
-    def head_scores(texts: pa.Array) -> pa.Array:
-        tokens = _tokens(texts)
-        found = head.value["occurrences"].take(pc.index_in(tokens.vocabulary, head.value["token"]))
-        known = found.fill_null(0).to_numpy()
-        open_tokens = known[tokens.codes] == 0
-        rest = tokens.vocabulary.take(tokens.codes[open_tokens])
-        return as_structs(
-            tokens=tokens.counts,
-            known=tokens.total(known > 0).astype(np.int64),
-            logs=tokens.total(np.log10(known + 1)),
-            rest=as_lists(rest, np.bincount(tokens.owners[open_tokens], minlength=len(texts))),
-        )
-
-    layout = "struct<tokens: bigint, known: bigint, logs: double, rest: array<string>>"
-    row, common, rare = (unused_name(docs, name) for name in ("row", "common", "rare"))
-    scored = docs.withColumn(
-        common, column_function(head_scores, layout, BATCH_BYTES)(whole_text())
-    )
-    numbered = materialize(scored.drop("text").withColumn(row, F.monotonically_increasing_id()))
+    def score_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_head_scores(head.value, part) for part in text_slices(batches))
+
+    rows = docs.select(other_columns(docs, "text", *_FIGURES), whole_text().alias("text"))
+    layout = StructType([rows.schema["kept"], *StructType.fromDDL(_HEAD_SCORES)])
+    scored = rows.mapInArrow(score_heads, layout)
+    numbered = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
-    rest = numbered.select(row, F.explode(F.col(common).rest).alias("token"))
-    sums = F.struct(
-        F.count("*").alias("known"), F.sum(F.log10(F.col("occurrences") + 1)).alias("logs")
+    rest = lookup(numbered.select("row", F.explode("rest").alias("token")), counts, ["token"], "inner")
+    tail = rest.groupBy("row").agg(
+        F.expr("count(*) AS rare"), F.expr("sum(log10(occurrences + 1)) AS rare_logs")
+    )
+    return numbered.join(tail, "row", "left").selectExpr(
+        "kept.*",
+        "n_tokens",
+        "known + coalesce(rare, 0) AS n_known",
+        f"{total}L AS train_tokens",
+        f"logs + coalesce(rare_logs, 0) - n_tokens * log10({total + different + 1}L) AS base_score",
     )
-    tail = lookup(rest, counts, ["token"], "inner").groupBy(row).agg(sums.alias(rare))
-    both = {
-        name: F.col(common)[name] + F.zeroifnull(F.col(rare)[name]) for name in ("known", "logs")
-    }
-    added = {
-        "n_tokens": F.col(common).tokens,
-        "n_known": both["known"],
-        "train_tokens": F.lit(total).cast("long"),
-        "base_score": both["logs"] - F.col(common).tokens * F.log10(F.lit(total + different + 1)),
-    }
-    return numbered.join(tail, row, "left").withColumns(added).drop(row, common, rare)

@@ -57,26 +57,28 @@ def _exact_scores(texts, ngrams, left_out):
     return [sum(math.log10(chance(t, end)) for end in range(2, len(t) + 1)) for t in sequences]
 
 
-@pytest.mark.parametrize("trained_on", [False, True])
-def test_broadcast_and_sharded_filters_score_like_a_count_table(spark, monkeypatch, trained_on):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2000, 2**20])
+def test_broadcast_and_sharded_filters_score_like_a_count_table(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(language_model, "NGRAMS_PER_SHARD", 4000)
     texts = [*ODD_TEXTS, *_chained_texts(150)]
     docs = documents(spark, texts).repartition(4)
-    model = language_model.train(docs)
-    assert model.counts.shards > 5
-    broadcast = by_id(model.score(docs, trained_on=trained_on))
-    sharded = by_id(model.score(docs, broadcast_bytes=0, trained_on=trained_on))
-    assert broadcast == sharded
-    expected = _exact_scores(texts, model.ngrams, int(trained_on))
-    ratios = [broadcast[n].score / exact for n, exact in enumerate(expected)]
-    assert np.abs(np.array(ratios) - 1).mean() < 0.005
+    model = language_model.train(docs, broadcast_bytes=broadcast_bytes)
+    heads = model.counts.heads()
+    assert 5 < model.counts.shards <= len(heads.data) <= max(broadcast_bytes, model.counts.shards)
+    answered = heads.levels(model.ngrams.occurrences(pa.array(texts[1:]))) != bloom.OPEN
+    assert (answered.any(), answered.all()) == (broadcast_bytes > 0, broadcast_bytes > 2000)
+    for trained_on in (False, True):
+        found = by_id(model.score(docs, trained_on=trained_on))
+        expected = _exact_scores(texts, model.ngrams, int(trained_on))
+        ratios = [found[n].score / exact for n, exact in enumerate(expected)]
+        assert np.abs(np.array(ratios) - 1).mean() < 0.005
 
 
 def test_ngrams_seen_once_are_stored_and_raise_the_score(spark):
     text = " ".join(f"w{n}" for n in range(200))
     model = language_model.train(documents(spark, [text]))
     keys = model.ngrams.occurrences(pa.array([text]))
-    assert bloom.probe(*model.counts.gathered(), keys).min() == 1
+    assert model.counts.heads().levels(keys).min() == 1
     scores = by_id(model.score(documents(spark, [text, " ".join(reversed(text.split()))])))
     assert scores[0].score > scores[1].score + 50
 
@@ -84,10 +86,10 @@ def test_ngrams_seen_once_are_stored_and_raise_the_score(spark):
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
 def test_each_row_says_whether_it_was_trained_on(spark, broadcast_bytes):
     docs = documents(spark, [" ".join(f"w{n}" for n in range(200))] * 3)
-    model = language_model.train(docs.where("doc_id = 0"))
-    found = by_id(model.score(docs, broadcast_bytes, F.when(docs.doc_id < 2, docs.doc_id == 0)))
+    model = language_model.train(docs.where("doc_id = 0"), broadcast_bytes=broadcast_bytes)
+    found = by_id(model.score(docs, F.when(docs.doc_id < 2, docs.doc_id == 0)))
     assert found[0].score + 50 < found[1].score == found[2].score
-    assert list(found[0].asDict()) == [*docs.columns, "score"]
+    assert list(found[0].asDict()) == [*docs.drop("text").columns, "score"]
 
 
 def test_the_query_leaves_one_out_of_training_documents_only(spark, data_dir):
@@ -132,8 +134,10 @@ def test_unigram_scores_do_not_depend_on_what_is_broadcast(spark):
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
 def test_cluttered_and_empty_tables(spark, broadcast_bytes):
     docs, nothing = cluttered(documents(spark, ["two words"])), documents(spark, [])
-    model, counts = language_model.train(nothing), unigrams.count_tokens(nothing)
-    rows = unigrams.score_by_unigrams(model.score(docs, broadcast_bytes), counts).collect()
-    found = [(row.n_tokens, row.base_score, row.score, row.row) for row in rows]
-    assert found == [(3, 0, pytest.approx(3 * math.log10(0.5)), "theirs")] * 3
-    assert not unigrams.score_by_unigrams(model.score(nothing, broadcast_bytes), counts).collect()
+    model = language_model.train(nothing, broadcast_bytes=broadcast_bytes)
+    counts = unigrams.count_tokens(nothing)
+    scores = model.score(docs).select("score", "row", "kept").collect()
+    assert scores == [(pytest.approx(3 * math.log10(0.5)), "theirs", "theirs")] * 3
+    base = unigrams.score_by_unigrams(docs, counts).select("n_tokens", "base_score", "row").collect()
+    assert base == [(3, 0, "theirs")] * 3
+    assert not model.score(nothing).collect() + unigrams.score_by_unigrams(nothing, counts).collect()
