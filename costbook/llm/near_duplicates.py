@@ -6,8 +6,8 @@
    neighbours. Its members are settled exactly, by prefix filtering (Xiao et al., 2008).
 
 So the components are those of all similar pairs that share a root, although no group is ever
-expanded into its pairs. Only step 3 can take more than linear time, when many documents miss the
-threshold narrowly against a large group.
+expanded into its pairs. Pages of one template, which narrowly miss each other, do not meet in step 3
+either. Where many documents do have to meet on one shingle, they are dealt out in blocks.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ from costbook.llm.words import whole_text
 from costbook.operators.keyed import lookup
 from costbook.sources.scratch import materialize
 
+_BLOCK_ROWS = 1024
+_LANE = ("shingle", "lane")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -120,10 +123,32 @@ def _prefixes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _in_blocks(seekers: DataFrame, offered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut both sides of each crowded lane into parts, and give every two parts a `block`."""
+    sides = seekers.selectExpr(*_LANE, "true AS seeks").union(offered.selectExpr(*_LANE, "false"))
+    parts = sides.groupBy(*_LANE).agg(
+        F.expr(f"int(ceil(count_if(seeks) / {_BLOCK_ROWS})) AS seeking"),
+        F.expr(f"int(ceil(count_if(NOT seeks) / {_BLOCK_ROWS})) AS offering"),
+    )
+    crowded = measured(parts.where("seeking > 1 OR offering > 1"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = lookup(rows, crowded, _LANE).fillna(1, [own, other])
+        copies = sized.selectExpr(
+            *rows.columns,
+            f"int(pmod(xxhash64(doc_id), {own})) AS {own}",
+            f"posexplode(array_repeat(0, {other})) AS ({other}, unused)",
+        )
+        return copies.selectExpr(*rows.columns, "shiftleft(bigint(seeking), 32) + offering AS block")
+
+    return dealt(seekers, "seeking", "offering"), dealt(offered, "offering", "seeking")
+
+
 def _remaining_pairs(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """All pairs from different components that the exact bounds cannot rule out.
 
-    Per shingle, only documents outside its largest component look for partners.
+    Per shingle, only documents outside its largest component look for partners. The smaller of two
+    partners has its own size within reach, so two documents that both fall short of that never meet.
     """
     described = docs.select("doc_id", "component_id", "parity")
     prefixes = materialize(_prefixes(docs, similarity).join(described, "doc_id"))
@@ -134,11 +159,16 @@ def _remaining_pairs(docs: DataFrame, similarity: Similarity) -> DataFrame:
     differing = " + ".join(
         f"bit_count(a.parity[{n}] ^ b.parity[{n}])" for n in range(shingles.PARITY_WORDS)
     )
-    possible = f"""a.shingle = b.shingle AND a.component_id != b.component_id
+    seekers, offered = _in_blocks(
+        materialize(outsiders).withColumn("lane", F.expr("size <= reach")),
+        prefixes.withColumn("lane", F.expr("explode(array_distinct(array(true, size > reach)))")),
+    )
+    possible = f"""a.shingle = b.shingle AND a.lane = b.lane AND a.block = b.block
+        AND a.component_id != b.component_id
         AND b.size <= a.reach AND a.size <= b.reach
         AND ({differing}) * {100 + similarity.percent}L
             <= (a.size + b.size) * {100 - similarity.percent}L"""
-    pairs = outsiders.alias("a").join(prefixes.alias("b"), F.expr(possible))
+    pairs = seekers.alias("a").join(offered.alias("b"), F.expr(possible))
     return pairs.selectExpr(
         "a.doc_id", "b.doc_id AS other_id", "a.component_id", "b.component_id AS other_component"
     ).distinct()

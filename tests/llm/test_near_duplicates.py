@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from costbook.llm import queries, shingles, sql
+from costbook.llm import near_duplicates, queries, shingles, sql
 from costbook.llm.components import connected_components
 from costbook.llm.lsh_forest import LshForest
 from costbook.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
@@ -43,13 +43,31 @@ def test_the_query_matches_its_sql(spark, data_dir):
     assert sorted(found) == corpus.run_sql(sql.NEAR_DUPLICATES_SQL, documents=table)
 
 
-def test_links_that_neighbours_miss_are_recovered(spark):
+@pytest.mark.parametrize("block_rows", [16, 1024])
+def test_links_that_neighbours_miss_are_recovered(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(near_duplicates, "_BLOCK_ROWS", block_rows)
     table = document_table(_tangled_texts())
     forest = LshForest(depths=(5, 6), region_size=2)
     found = near_duplicate_groups(spark.createDataFrame(table), Similarity(2), forest, partners=1)
     assert sorted(found.collect()) == corpus.run_sql(sql.NEAR_DUPLICATES_SQL, documents=table)
 
 
+def test_pages_of_one_template_never_meet(spark, monkeypatch):
+    in_blocks, meetings = near_duplicates._in_blocks, []
+
+    def counted(*sides):
+        seekers, offered = in_blocks(*sides)
+        meetings.append((seekers.count(), seekers.join(offered, ["shingle", "lane"]).count()))
+        return seekers, offered
+
+    monkeypatch.setattr(near_duplicates, "_in_blocks", counted)
+    template = " ".join(f"w{n}" for n in range(87))
+    pages = [template + "".join(f" p{page}w{n}" for n in range(14)) for page in range(500)]
+    assert all(row.kept for row in near_duplicate_groups(documents(spark, pages), Similarity(2)).collect())
+    # All pages but one look for partners, each on seven shingles.
+    assert meetings == [(499 * 7, 0)]
+
+
 def test_the_threshold_itself_links(spark):
     texts = [
         "a b c d e f g h i",
