@@ -14,6 +14,8 @@ import numpy as np
 
 _NEWTON_STEPS = 30
 _GRADIENT_STEPS = 40
+_CLUSTERING_STEPS = 15
+_CLUSTERING_ATTEMPTS = 8
 
 # Fitting ends when a step promises less than this share of the loss.
 _TOLERANCE = 0.005
@@ -105,19 +107,52 @@ def _fit_logistic(
     return weights
 
 
-def _evidence(features: SparseRows, label: np.ndarray, used: np.ndarray) -> np.ndarray:
-    """Per feature, a lower confidence bound on the log of how much likelier positives have it.
+def evidence(
+    positives: np.ndarray, negatives: np.ndarray, all_positives: np.ndarray, all_negatives: np.ndarray
+) -> np.ndarray:
+    """A lower confidence bound on the log of how much likelier positives have a feature, or 0.
 
     Scaling features by it (Wang and Manning, 2012) lets a few labels single out the telling words.
     """
-    totals = [(used & (label == side)).sum() + 1 for side in (True, False)]
-    positives, negatives = (
-        np.bincount(features.columns, (used & (label == side))[features.rows], features.shape[1])
-        + 2 * total / sum(totals)
-        for side, total in zip((True, False), totals)
-    )
-    ratio = np.log(positives / totals[0]) - np.log(negatives / totals[1])
-    return np.maximum(ratio - np.log(LEAST_RATIO) - 2 / np.sqrt(positives), 0)
+    prior = 2 / (all_positives + all_negatives + 2)
+    smoothed = positives + prior * (all_positives + 1)
+    ratio = smoothed / (all_positives + 1) / (negatives / (all_negatives + 1) + prior)
+    return np.maximum(np.log(ratio / LEAST_RATIO) - 2 / np.sqrt(smoothed), 0)
+
+
+def _evidence_among(features: SparseRows, label: np.ndarray, used: np.ndarray) -> np.ndarray:
+    sides = used & label, used & ~label
+    holders = (np.bincount(features.columns, side[features.rows], features.shape[1]) for side in sides)
+    return evidence(*holders, *(side.sum() for side in sides))
+
+
+def clusters(features: SparseRows, among: np.ndarray, count: int) -> np.ndarray:
+    """A boolean column per cluster of the chosen rows, the largest first, by spherical k-means."""
+    weighted = features.scaled(_evidence_among(features, among, np.ones(len(among), bool)))
+    kept = among[weighted.rows]
+    rows, columns, values = weighted.rows[kept], weighted.columns[kept], weighted.values[kept]
+    unit = SparseRows(rows, columns, values / np.sqrt(np.bincount(rows, values**2))[rows], features.shape)
+    members, chance = np.isin(np.arange(len(among)), rows), np.random.default_rng(0)
+
+    def closeness(cluster: np.ndarray) -> np.ndarray:
+        centre = unit.transposed_times(cluster)
+        return unit.times(centre / (np.linalg.norm(centre) or 1))
+
+    def attempt() -> tuple[float, np.ndarray]:
+        close = np.zeros((count, len(among)))
+        for number in range(count):
+            unlike = members * (1.001 - close.max(axis=0))
+            seed = chance.choice(len(among), p=unlike / unlike.sum())
+            close[number] = closeness(np.arange(len(among)) == seed)
+        for _ in range(_CLUSTERING_STEPS):
+            assigned = members & (close.argmax(axis=0) == np.arange(count)[:, None])
+            close = np.array([closeness(cluster) for cluster in assigned])
+        return close.max(axis=0).sum(), assigned
+
+    if not (count and members.any()):
+        return np.zeros((len(among), count), bool)
+    _, best = max((attempt() for _ in range(_CLUSTERING_ATTEMPTS)), key=lambda found: found[0])
+    return best[np.argsort(-best.sum(axis=1), kind="stable")].T
 
 
 def _with_earlier(features: SparseRows, earlier: list[np.ndarray]) -> SparseRows:
@@ -132,14 +167,26 @@ class ClassifierChain:
 
     @classmethod
     def fit(
-        cls, features: SparseRows, labels: np.ndarray, folds: np.ndarray, penalty: float
+        cls,
+        features: SparseRows,
+        labels: np.ndarray,
+        folds: np.ndarray,
+        penalty: float,
+        kinds: int = 0,
     ) -> tuple[ClassifierChain, np.ndarray]:
-        """The chain for a boolean column per category, and its out-of-fold probabilities."""
+        """The chain for a boolean column per category, and its out-of-fold probabilities.
+
+        Each model picks the features with `evidence` among its own training rows. The first `kinds`
+        categories divide the last one, and pick only among the features that tell that one too.
+        """
         links: list[np.ndarray] = []
         earlier: list[np.ndarray] = []
 
         def fit_link(inputs: SparseRows, label: np.ndarray, used: np.ndarray) -> np.ndarray:
-            scale = np.append(_evidence(features, label, used), np.ones(len(earlier) + 1))
+            scale = _evidence_among(features, label, used)
+            if len(links) < kinds:
+                scale *= _evidence_among(features, labels[:, -1], used) > 0
+            scale = np.append(scale, np.ones(len(earlier) + 1))
             return scale * _fit_logistic(inputs.scaled(scale), label, used, penalty)
 
         for label in labels.T:

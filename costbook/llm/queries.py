@@ -39,7 +39,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     docs = one_row_per_id(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     training = docs.where(~held_out)
-    scored = language_model.train(training).score(docs, trained_on=~held_out).drop("text")
+    scored = language_model.train(training).score(docs, trained_on=~held_out)
     baseline = unigrams.score_by_unigrams(docs, unigrams.count_tokens(training))
     figures = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     return baseline.join(scored, "doc_id").select("doc_id", held_out.alias("held_out"), *figures)
@@ -72,11 +72,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn kinds of toxicity from the labels, and give every document their probabilities."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labelled = toxicity.labelled_texts(docs, read_table(spark, data_dir, "labels"), ["toxic"])
-    categories = [*toxicity.SEED_WORDS, "veiled", "toxic"]
-    model = toxicity.fit(toxicity.with_seeded_categories(labelled), categories)
-    return model.predict(docs).select(
-        "doc_id", "toxic", *(f"p_{name}" for name in reversed(categories))
-    )
+    model = toxicity.fit(labelled, ["toxic"], kinds=3)
+    probabilities = (f"p_{name}" for name in ("toxic", *model.categories[:-1]))
+    return model.predict(docs).select("doc_id", "toxic", *probabilities)
 
 
 def warc_round_trip(

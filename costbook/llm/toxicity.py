@@ -4,13 +4,14 @@ Word beginnings let one stem stand for all its inflections. A feature's value is
 square root of the text's length, so a stray match in a long text weighs little and a tirade in a
 long text still weighs much.
 
-Spark extracts the features and shortlists those that lean towards some category. Only the
-shortlisted features of a bounded sample of labelled rows are collected to fit the chain.
+Spark counts the features of a bounded sample of labelled rows per fold, and shortlists every one
+that some fold's model will use. The shortlist has no cap and changes no model: it only spares
+collecting the features that all of them would drop.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,23 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costbook.functions.columns import union_all
 from costbook.llm.batches import as_lists, as_structs, column_function, distinct, flat_map
-from costbook.llm.classifier_chain import LEAST_RATIO, ClassifierChain, SparseRows
+from costbook.llm.classifier_chain import ClassifierChain, SparseRows, clusters, evidence
 from costbook.llm.frames import hash_sample, measured, one_row_per_id, unused_name
 from costbook.llm.words import Words, hash_strings, whole_text
 from costbook.sources.scratch import materialize
 
 STEM_LENGTHS = (3, 4, 5, 6, 8)
 
-# Common English terms of abuse, which sort texts already labelled toxic into kinds.
-SEED_WORDS = {
-    "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
-    "contempt": (
-        "disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"
-    ),
-}
-
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡«»¿‘’“”„…"
 
 
@@ -52,19 +44,36 @@ def _word_features(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, np.array(kinds).view(np.int64)
 
 
-def _feature_counts(texts: pa.Array, *labels: pa.Array) -> dict:
-    """Per feature, how many texts of a slice have it, in all and in each category."""
+def _feature_counts(texts: pa.Array, folds: pa.Array, *labels: pa.Array) -> dict:
+    """Per feature and fold, how many texts of a slice have it, in all and in each category."""
     words, hashes = _word_features(texts)
     features, codes = np.unique(hashes, return_inverse=True)
     pairs = distinct((codes.reshape(hashes.shape)[:, words.codes] << 32 | words.owners).ravel())
-    feature, owner = pairs >> 32, pairs & 0xFFFFFFFF
-    counts = {"feature": features, "texts": np.bincount(feature, minlength=len(features))}
+    owner = pairs & 0xFFFFFFFF
+    cells, cell = np.unique(pairs - owner + folds.to_numpy()[owner], return_inverse=True)
+    counts = {"feature": features[cells >> 32], "fold": cells & 0xFFFFFFFF, "texts": np.bincount(cell)}
     for number, label in enumerate(labels):
         positive = label.to_numpy(zero_copy_only=False)[owner]
-        counts[f"label_{number}"] = np.bincount(feature[positive], minlength=len(features))
+        counts[f"label_{number}"] = np.bincount(cell[positive], minlength=len(cells))
     return counts
 
 
+def _telling(sizes: np.ndarray, features: pa.Array, *counts: pa.Array) -> dict:
+    """The features with evidence for some category, among all rows or all but one fold's.
+
+    `counts` go fold by fold, with all texts and then each category's. `sizes` has a row per fold.
+    """
+
+    def trained_on(per_fold: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        total = per_fold.sum(axis=0, keepdims=True)
+        sets = np.concatenate([total - per_fold, total])
+        return sets[:, 1:], sets[:, :1] - sets[:, 1:]
+
+    holders = np.array(counts).reshape(*sizes.shape, -1)
+    found = evidence(*trained_on(holders), *trained_on(sizes[..., None]))
+    return {"feature": features.filter(found.any(axis=(0, 1)))}
+
+
 def _feature_rows(shortlist: np.ndarray, texts: pa.Array) -> SparseRows:
     words, hashes = _word_features(texts)
     found = pc.index_in(hashes.ravel(), pa.array(shortlist)).fill_null(-1).to_numpy()
@@ -81,21 +90,18 @@ def _feature_lists(shortlist: np.ndarray, texts: pa.Array) -> pa.Array:
     return as_lists(entries, np.bincount(features.rows, minlength=len(texts)))
 
 
-def _shortlist(examples: DataFrame, labels: Sequence[str], size: int) -> np.ndarray:
-    """For each category, the `size` features that its texts have most significantly often."""
+def _shortlist(examples: DataFrame, labels: Sequence[str], folds: int) -> np.ndarray:
+    """All features that are `_telling`."""
     counts = ["texts", *labels]
-    returns = ", ".join(f"{name} bigint" for name in ["feature", *counts])
-    partial_counts = flat_map(examples.select("text", *labels), _feature_counts, returns)
-    summed = partial_counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in counts))
-    totals = materialize(summed.where("feature != 0 AND texts > 1"))
-    rates = examples.agg(*(F.avg(F.col(label).cast("int")) for label in labels)).first()
-    leaders = []
-    for label, rate in zip(labels, (rate or 0.0 for rate in rates)):
-        positives, texts = F.col(label), F.col("texts")
-        telling = totals.where(positives * (1 - rate) > LEAST_RATIO * (texts - positives) * rate)
-        surplus = (positives - texts * rate) / F.sqrt(texts)
-        leaders.append(telling.orderBy(surplus.desc(), "feature").limit(size))
-    return distinct(union_all(leaders).select("feature").toArrow()["feature"].to_numpy())
+    sizes = np.zeros((folds, len(counts)), np.int64)
+    for fold, *figures in examples.groupBy("fold").agg(F.count("*"), *map(F.count_if, labels)).collect():
+        sizes[fold] = figures
+    returns = ", ".join(f"{name} bigint" for name in ["feature", "fold", *counts])
+    by_fold = examples.select("text", "fold", *labels).sortWithinPartitions("fold")
+    sums = (F.expr(f"sum(IF(fold = {n}, {name}, 0))") for n in range(folds) for name in counts)
+    summed = flat_map(by_fold, _feature_counts, returns).groupBy("feature").agg(*sums)
+    telling = flat_map(summed.where("feature != 0"), partial(_telling, sizes), "feature bigint")
+    return distinct(telling.toArrow()["feature"].to_numpy())
 
 
 @dataclass(frozen=True, eq=False)
@@ -133,25 +139,11 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, categories: Sequence[str]
     return docs.select("doc_id", "text").join(measured(complete), "doc_id")
 
 
-def with_seeded_categories(
-    examples: DataFrame, seed_words: Mapping[str, Sequence[str]] = SEED_WORDS
-) -> DataFrame:
-    """For labels that only say `toxic`, add a category per list of seed words, and `veiled`.
-
-    A toxic text is in a category if it has one of its words, and veiled if it is in none.
-    """
-    toxic = F.col("toxic").cast("boolean")
-    words = F.split(F.lower(whole_text()), r"\P{L}+")
-    seen = {name: F.arrays_overlap(words, F.lit(list(seeds))) for name, seeds in seed_words.items()}
-    seen["veiled"] = ~F.array_contains(F.array(*seen.values()), True)
-    return examples.withColumns({name: toxic & found for name, found in seen.items()})
-
-
 def fit(
     examples: DataFrame,
     categories: Sequence[str],
     max_rows: int = 20_000,
-    features_per_category: int = 2048,
+    kinds: int = 0,
     folds: int = 5,
     penalty: float = 0.001,
 ) -> ToxicityModel:
@@ -159,6 +151,9 @@ def fit(
 
     `examples` has `doc_id`, `text` and a boolean or 0/1 column per category; rows with a null label
     are ignored. Equal texts share a fold, so a copy never vouches for its original.
+
+    Labels often say no more than `toxic`. The texts of the last category can then be clustered by
+    their telling words into so many `kinds`, which lead the chain as `kind_1`, `kind_2` and so on.
     """
     examples = examples.dropna(subset=list(categories))
     chosen = hash_sample(examples.select("doc_id").distinct(), max_rows, "doc_id")
@@ -167,16 +162,16 @@ def fit(
         one_row_per_id(examples.join(F.broadcast(chosen), "doc_id", "left_semi")).select(
             "doc_id",
             whole_text().alias("text"),
+            F.pmod(F.xxhash64(whole_text()), F.lit(folds)).alias("fold"),
             *(F.col(name).cast("boolean").alias(label) for name, label in zip(categories, labels)),
         )
     )
-    shortlist = _shortlist(sample, labels, features_per_category)
+    shortlist = _shortlist(sample, labels, folds)
     listed = column_function(
         partial(_feature_lists, shortlist), "array<struct<column: int, value: double>>"
     )
-    fold = F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold")
     table = (
-        sample.select("doc_id", listed("text").alias("features"), fold, *labels)
+        sample.select("doc_id", listed("text").alias("features"), "fold", *labels)
         .toArrow()
         .sort_by("doc_id")
     )
@@ -186,8 +181,8 @@ def fit(
     rows = pc.list_parent_indices(lists).to_numpy()
     features = SparseRows(rows, columns, values, (len(table), len(shortlist)))
     truth = np.column_stack([table[label].to_numpy() for label in labels])
-    chain, unseen = ClassifierChain.fit(features, truth, table["fold"].to_numpy(), penalty)
+    truth = np.column_stack([clusters(features, truth[:, -1], kinds), truth])
+    chain, unseen = ClassifierChain.fit(features, truth, table["fold"].to_numpy(), penalty, kinds)
+    names = (*(f"kind_{number + 1}" for number in range(kinds)), *categories)
     accuracy = ((unseen > 0.5) == truth).sum(axis=0) / max(len(table), 1)
-    return ToxicityModel(
-        tuple(categories), shortlist, chain, dict(zip(categories, accuracy.tolist()))
-    )
+    return ToxicityModel(names, shortlist, chain, dict(zip(names, accuracy.tolist())))

@@ -5,8 +5,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from costbook.llm import queries, toxicity
-from costbook.llm.classifier_chain import ClassifierChain, SparseRows
+from costbook.llm import classifier_chain, queries, toxicity
+from costbook.llm.classifier_chain import ClassifierChain, SparseRows, evidence
 from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, document_table, documents, prose
 
 
@@ -31,6 +31,56 @@ def test_a_row_never_informs_its_own_out_of_fold_probability():
     assert chain.predict(features)[0][label].min() > 0.9 and unseen[label].max() < 0.1
 
 
+def _dense_model(words, earlier, label, used, penalty):
+    """The probabilities of all rows under a logistic model, by Newton's method on full matrices."""
+    sides = used & label, used & ~label
+    scale = evidence(*((words[side] > 0).sum(axis=0) for side in sides), *map(np.sum, sides))
+    inputs = np.column_stack([words * scale, *earlier, np.ones(len(label))])[used]
+    weights = np.zeros(inputs.shape[1])
+    for _ in range(30):
+        chance = 1 / (1 + np.exp(-inputs @ weights))
+        curvature = inputs.T * chance * (1 - chance) @ inputs + penalty * np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, inputs.T @ (chance - label[used]) + penalty * weights)
+
+    def predict(before):
+        margins = np.column_stack([words * scale, *before, np.ones(len(label))]) @ weights
+        return 1 / (1 + np.exp(-margins))
+
+    return predict
+
+
+def test_the_chain_equals_a_plain_dense_one(monkeypatch):
+    monkeypatch.setattr(classifier_chain, "_TOLERANCE", 1e-14)
+    chance = np.random.default_rng(0)
+    words = chance.random((900, 30)) * (chance.random((900, 30)) < 0.06)
+    causes = np.column_stack([words[:, :3].any(axis=1), words[:, 2:6].any(axis=1)])
+    labels, folds = causes ^ (chance.random(causes.shape) < 0.03), np.arange(900) % 3
+    chain, unseen = ClassifierChain.fit(_sparse(words), labels, folds, penalty=1)
+
+    out_of_fold, final = [], []
+    for label in labels.T:
+        final.append(_dense_model(words, out_of_fold, label, folds >= 0, 1)(final))
+        by_fold = [_dense_model(words, out_of_fold, label, folds != n, 1) for n in range(3)]
+        out_of_fold.append(np.choose(folds, [model(out_of_fold) for model in by_fold]))
+    assert np.abs(unseen.T - out_of_fold).max() < 1e-5
+    assert np.abs(np.array(chain.predict(_sparse(words))) - final).max() < 1e-5
+
+
+def test_the_shortlist_has_no_cap_and_changes_no_model(spark, monkeypatch):
+    # The abuse is made up for the test: thousands of different words.
+    slurs = [" ".join(map(chr, range(first, first + 1200))) for first in (0x5000, 0x6000)]
+    texts = [f"{prose(n, 10)} {slurs[n < 6] if n < 15 else ''}" for n in range(200)]
+    docs = documents(spark, texts).selectExpr("*", "doc_id < 15 AS toxic")
+    model = toxicity.fit(docs, ["toxic"], kinds=2)
+    every = np.setdiff1d(toxicity._word_features(pa.array(texts))[1], [0])
+    monkeypatch.setattr(toxicity, "_shortlist", lambda *_: every)
+    unlisted = toxicity.fit(docs, ["toxic"], kinds=2)
+    assert 2400 <= len(model.shortlist) < len(every)
+    assert model.out_of_fold_accuracy == unlisted.out_of_fold_accuracy
+    for ours, theirs in zip(model.chain.links, unlisted.chain.links):
+        assert ours[ours != 0] == pytest.approx(theirs[theirs != 0], rel=1e-3, abs=1e-6)
+
+
 def test_the_query_agrees_with_held_out_labels(spark, sample_data, data_dir):
     docs, labels = (
         pq.read_table(sample_data / "sf0.1" / f"{name}.parquet") for name in ("documents", "labels")
@@ -55,11 +105,8 @@ def test_kinds_of_abuse_are_told_apart(spark, data_dir):
         queries.toxicity_scores(spark, data_dir(documents=document_table(texts), labels=labels))
     )
     assert [n for n in range(240, len(texts)) if found[n].toxic] == [243, 244, 245]
-    kinds = [
-        [found[n][f"p_{kind}"] > 0.5 for kind in ("insult", "contempt", "veiled")]
-        for n in (243, 244, 245)
-    ]
-    assert kinds == np.eye(3, dtype=bool).tolist()
+    kinds = [[found[n][f"p_kind_{kind}"] > 0.5 for kind in (1, 2, 3)] for n in (243, 244, 245)]
+    assert sorted(kinds, reverse=True) == np.eye(3, dtype=bool).tolist()
 
 
 @pytest.mark.parametrize("texts", [[], ["harmless words"]])
