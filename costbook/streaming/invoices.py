@@ -11,12 +11,14 @@ from costbook.functions.money import total
 from costbook.operators.keyed import lookup
 from costbook.operators.running import running_totals
 from costbook.sources.schemas import TIMESTAMP
+from costbook.sources.scratch import materialize
 from costbook.sources.store import Table, TableStore
 from costbook.streaming.upserts import UpsertTable, for_changed_rows
 
 _ASN = "asn_invoice_no"
 _MINUTE = "unix_date(CAST(doc_date AS date)) * 1440L + hour(doc_date) * 60 + minute(doc_date)"
 _TOTALS = {_ASN: "string", "invoiced_qty": "bigint", "received_qty": "bigint"}
+_PROGRESS = {"dated_qty": "bigint", "last_received_at": TIMESTAMP}
 _ACTIVITY = Table(
     "activity",
     {**_TOTALS, "doc_date": TIMESTAMP, "batch_id": "bigint", "bucket": "int"},
@@ -32,7 +34,10 @@ def invoice_lines(invoices: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def invoice_completion(activity: DataFrame) -> DataFrame:
-    """Per invoice, its totals and the instant when dated receipts first reached its quantity."""
+    """Per invoice, its totals and the instant when dated receipts first reached its quantity.
+
+    `dated_qty` is what those receipts add up to, and `last_received_at` the latest of them.
+    """
     progress = running_totals(
         assign(activity, dated_qty="IF(doc_date IS NULL, 0, received_qty)"),
         group=[_ASN],
@@ -46,17 +51,35 @@ def invoice_completion(activity: DataFrame) -> DataFrame:
             invoiced_qty="sum(invoiced_qty)",
             received_qty="sum(received_qty)",
             completed_at=f"min(doc_date) FILTER (WHERE {complete})",
+            dated_qty="sum(dated_qty)",
+            last_received_at="max(doc_date)",
         )
     )
 
 
+def _as_activity(summaries: DataFrame) -> DataFrame:
+    """Up to three rows per invoice that later receipts continue just as they would its history.
+
+    They hold what has no instant, what completed the invoice, and the rest of the dated receipts.
+    """
+    earlier = "IF(completed_at < last_received_at, invoiced_qty, 0)"
+    stacked = f"""stack(3,
+        true, CAST(NULL AS {TIMESTAMP}), invoiced_qty, received_qty - dated_qty,
+        completed_at < last_received_at, completed_at, 0L, invoiced_qty,
+        last_received_at IS NOT NULL, last_received_at, 0L, dated_qty - {earlier}
+    ) AS (needed, doc_date, invoiced_qty, received_qty)"""
+    return summaries.selectExpr(_ASN, stacked).where("needed").drop("needed")
+
+
 class InvoiceCompletion:
     """Tells when each invoice is fully received, so that its charges can be settled.
 
-    Either side may come first, months apart, and a late line can move a completion either way.
-    So the stream keeps no state. Each batch appends its sums per invoice and instant to a table
-    that is split into `buckets` by invoice, and works out the invoices it touched again from their
-    buckets alone. The number of buckets must stay the same for the life of a location.
+    Either side may come first, months apart, so the stream keeps no state but a stored summary row
+    per invoice. New invoices and receipts that arrive in order need nothing else.
+
+    A late line can move a completion either way. For that, each batch also appends its sums per
+    invoice and instant to a table that is split into `buckets` by invoice, and only the buckets of
+    such reopened invoices are read. Their number must stay the same for the life of a location.
     """
 
     def __init__(
@@ -70,27 +93,32 @@ class InvoiceCompletion:
         spark = invoices.sparkSession
         self._lines = invoice_lines(invoices, receipts)
         self._location = location
-        self._buckets = buckets
+        self._bucket = f"pmod(hash({_ASN}), {buckets})"
         self._compact_every = compact_every
         self._store = TableStore(spark, location)
-        self._invoices = UpsertTable(
-            spark, location, "invoices", {**_TOTALS, "completed_at": TIMESTAMP}, [_ASN]
-        )
+        summary = {**_TOTALS, "completed_at": TIMESTAMP, **_PROGRESS}
+        self._invoices = UpsertTable(spark, location, "invoices", summary, [_ASN])
 
     def _summed(self, lines: DataFrame) -> DataFrame:
         sums = named(invoiced_qty=total("invoiced_qty"), received_qty=total("received_qty"))
-        activity = assign(
-            lines.groupBy(_ASN, "doc_date").agg(*sums),
-            bucket=f"pmod(hash({_ASN}), {self._buckets})",
-        )
+        activity = assign(lines.groupBy(_ASN, "doc_date").agg(*sums), bucket=self._bucket)
         return activity.hint("rebalance", "bucket")
 
     def history_of(self, batch_id: int) -> DataFrame:
-        """All stored sums of the invoices that the latest batch touched."""
-        touched = self._store.read(_ACTIVITY, batch_id)
-        buckets = [bucket for (bucket,) in touched.select("bucket").distinct().collect()]
-        nearby = self._store.read(_ACTIVITY).where(F.col("bucket").isin(buckets))
-        return lookup(nearby, touched.select(_ASN).distinct(), [_ASN], "left_semi")
+        """Sums that give the whole course of the invoices which the latest batch touched."""
+        arrived = self._store.read(_ACTIVITY, batch_id)
+        if not batch_id:
+            return arrived
+        news = arrived.groupBy(_ASN).agg(*named(more="sum(invoiced_qty)", since="min(doc_date)"))
+        known = lookup(self._invoices.read(before=batch_id, keys=arrived), news, [_ASN], "inner")
+        late = "since <= last_received_at OR (more != 0 AND last_received_at IS NOT NULL)"
+        known = materialize(assign(known, reopened=f"({late}) <=> true", bucket=self._bucket))
+
+        reopened = known.where("reopened")
+        buckets = [bucket for (bucket,) in reopened.select("bucket").distinct().collect()]
+        nearby = F.col("bucket").isin(buckets) & (F.col("batch_id") < batch_id)
+        earlier = lookup(self._store.read(_ACTIVITY).where(nearby), reopened, [_ASN], "left_semi")
+        return union_all([arrived, earlier, _as_activity(known.where("NOT reopened"))])
 
     def _store_batch(self, lines: DataFrame, batch_id: int) -> None:
         if batch_id and batch_id % self._compact_every == 0:
@@ -105,4 +133,4 @@ class InvoiceCompletion:
 
     def result(self) -> DataFrame:
         """The invoices after all lines processed so far."""
-        return self._invoices.read()
+        return self._invoices.read().drop(*_PROGRESS)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from costbook.operators.keyed import window_per
+from costbook.operators.keyed import lookup, window_per
 from costbook.sources.schemas import Columns
 from costbook.sources.store import Table, TableStore
 
@@ -56,9 +56,11 @@ class UpsertTable:
         """The rows that the latest batch stored."""
         return self._store.read(self._table, batch_id).drop("batch_id")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a batch."""
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table, or the rows of some `keys`, as it is now or as it was before a batch."""
         versions = self._store.read(self._table)
+        if keys is not None:
+            versions = lookup(versions, keys, self.key, "left_semi", nulls_match=True)
         if before is not None:
             versions = versions.where(F.col("batch_id") < before)
         if len(self._store.slices(self._table)) > 1:

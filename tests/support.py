@@ -1,5 +1,6 @@
 """Building small tables, and comparing results."""
 
+import os
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
@@ -90,6 +91,14 @@ def file_contents(folder):
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def make_unreadable(paths):
+    """Overwrite files with made-up bytes, keeping their size and time."""
+    for path in paths:
+        state = path.stat()
+        path.write_bytes(b"?" * state.st_size)
+        os.utime(path, ns=(state.st_atime_ns, state.st_mtime_ns))
+
+
 class FailingStore(TableStore):
     """Stands for a cluster that goes down while one table is being written."""
 

@@ -1,7 +1,9 @@
 """Streams give the batch result however their lines arrive and wherever they are stopped."""
 
+import random
 import re
 import shutil
+from datetime import datetime
 
 import pytest
 
@@ -12,7 +14,7 @@ from costbook.streaming.invoices import InvoiceCompletion
 from costbook.streaming.sales import DailyMargin
 from costbook.streaming.upserts import UpsertTable
 from tests.messy_data import messy_rows
-from tests.support import CONFIG, assert_matches_sql, frame, values, write_tables
+from tests.support import CONFIG, assert_matches_sql, frame, make_unreadable, values, write_tables
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
 ARRIVING = (
@@ -79,6 +81,25 @@ def test_an_invoice_batch_reads_only_the_buckets_it_touches(
     assert_matches_sql(job.result(), sql.statement("stream_invoice_completion"), data_dir)
 
 
+def test_new_invoices_and_receipts_in_order_read_no_old_activity(spark, tmp_path):
+    chance = random.Random(0)
+    for part in range(3):
+        numbers = [f"ASN{n}" for n in range(1000 * (part + 1))]
+        days = [None, datetime(2019, 11, 2 * part + 1), datetime(2019, 11, 2 * part + 2)]
+        delivery = {
+            "import_invoices": [dict(kind="po", doc_no=number, qty=5) for number in numbers[-1000:]],
+            "goods_receipts": [
+                dict(asn_invoice_no=number, doc_date=chance.choice(days), qty=chance.randint(-3, 6))
+                for number in chance.choices(numbers, k=3000)
+            ],
+        }
+        data_dir = write_tables(tmp_path / "data", delivery, part)
+        make_unreadable((tmp_path / "books").glob("**/activity/**/*.parquet"))
+        result = STREAMS["stream_invoice_completion"](spark, data_dir, books_dir=tmp_path / "books")
+    assert list((tmp_path / "books").glob("**/activity/**/*.parquet"))
+    assert_matches_sql(result, sql.statement("stream_invoice_completion"), data_dir)
+
+
 def test_upserts_survive_compaction_and_repeated_batches(spark, tmp_path):
     columns = {"sku": "string", "qty": "bigint"}
     table = UpsertTable(spark, tmp_path, "stock", columns, ["sku"], compact_every=2)
