@@ -7,17 +7,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from costbook.functions.columns import Expression, as_column
-
 CHECKSUM = "decimal(38,0)"
 
 
-def digest(values: Iterable[Expression]) -> Column:
-    """A 64-bit hash of some values. Spark's own skips nulls, and so cannot tell where they stand."""
-    columns = list(map(as_column, values))
-    return F.xxhash64(*columns, *(column.isNull() for column in columns))
+def digest(values: Iterable[str]) -> Column:
+    """A 64-bit hash of SQL expressions. Spark's own skips nulls, and so ignores where they stand."""
+    return F.expr(f"xxhash64({', '.join(f'{value}, isnull({value})' for value in values)})")
 
 
-def checksum(digests: Expression) -> Column:
+def checksum(digests: str) -> Column:
     """The sum of a group's digests, in which repeated rows count each time."""
-    return F.sum(as_column(digests).cast("decimal(28,0)"))
+    return F.expr(f"sum(CAST({digests} AS decimal(28,0)))")

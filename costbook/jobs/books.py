@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costbook.config import CostingConfig
 from costbook.errors import ClosedPeriodError, InputError, StageOrderError
 from costbook.functions.columns import assign, named, pad_columns, union_all
 from costbook.functions.dates import add_months, booked_to, in_periods, timestamp
-from costbook.functions.digests import checksum, digest
+from costbook.functions.digests import checksum
 from costbook.jobs import outputs
 from costbook.jobs.daybook import Daybook
 from costbook.jobs.intake import Intake
@@ -149,38 +149,38 @@ class Books:
         dependent = (month for month in self.started_months() if month > period)
         self.require_open([period, *dependent], even_if_closed)
 
-    def finish_stage(self, period: date, stage: Stage) -> None:
-        """Flag a stage's lines, record what it read, and then flag the stage.
+    def run_stage(self, period: date, stage: Stage, store_output: Callable[[], None]) -> None:
+        """Store a stage's output and the totals of its lines, then flag the lines, then the stage.
 
-        Two stages may finish at once.
+        Two stages may run at once.
         """
         warehouses = self.inputs["warehouse_master"]
         own = booked_to(period) & (F.col("stage") == stage.name)
         daybooks = self.daybooks_in_use(STAGE_TABLES[stage])
-        read = with_posting_stage(union_all(book.groups() for book in daybooks), warehouses)
-        figures = named(line_count="sum(line_count)", checksum="sum(checksum)")
-        fingerprint = assign(read.where(own).agg(*figures), stores=self._pooled_stores().scalar())
+
+        def store_totals() -> None:
+            read = with_posting_stage(union_all(book.groups() for book in daybooks), warehouses)
+            sums = read.where(own).agg(*named(line_count="sum(line_count)", checksum="sum(checksum)"))
+            totals = assign(sums, stores=self._stores_checksum())
+            self.store.replace(outputs.STAGE_INPUTS, totals, period, stage.name)
 
         def flagged(groups: DataFrame) -> DataFrame:
             return mark_allocated(with_posting_stage(groups, warehouses), own)
 
-        in_parallel(
-            self.spark,
-            partial(self.store.replace, outputs.STAGE_INPUTS, fingerprint, period, stage.name),
-            *(partial(book.rebook, flagged) for book in daybooks),
-        )
+        in_parallel(self.spark, store_output, store_totals)
+        in_parallel(self.spark, *(partial(book.rebook, flagged) for book in daybooks))
         flag = periods.stage_flags([stage], done=True)
         with self._finishing:
             settings = self.store.read(outputs.SETTINGS)
             self.store.replace(outputs.SETTINGS, periods.update_calendar(settings, period, **flag))
 
-    def _pooled_stores(self) -> DataFrame:
+    def _stores_checksum(self) -> Column:
         stores = self.inputs["warehouse_master"].where("store_type IS NOT NULL")
-        return stores.agg(checksum(digest(["warehouse_code"])))
+        return stores.agg(checksum("xxhash64(warehouse_code)")).scalar()
 
     def stores_changed(self, period: date) -> bool:
         """Whether other stores have a store type than when a stage of the month ran."""
-        same = F.col("stores").eqNullSafe(self._pooled_stores().scalar())
+        same = F.col("stores").eqNullSafe(self._stores_checksum())
         return not self.store.read(outputs.STAGE_INPUTS, period).where(~same).isEmpty()
 
     def outdated_stages(self, staged_groups: DataFrame) -> dict[date, set[Stage]]:

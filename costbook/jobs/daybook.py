@@ -12,7 +12,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import lru_cache, partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
@@ -40,6 +40,7 @@ class Daybook:
         self.table = table
         self.tables = outputs.DAYBOOKS[table]
         self._writing = threading.Lock()
+        self._groups_in = lru_cache(1)(lambda n: store.read(self.tables.groups, n).drop("edition"))
 
     def editions(self) -> list[int]:
         """The numbers of all completed changes, in order."""
@@ -65,7 +66,7 @@ class Daybook:
     def groups(self, pending: Changes = Changes()) -> DataFrame:
         """The groups of all live lines, as they are or as they would be after `pending` changes."""
         latest = max(self.editions(), default=0)
-        groups = self.store.read(self.tables.groups, latest).drop("edition")
+        groups = self._groups_in(latest)
         if pending.added is not None:
             added = daybook.as_batch(self.table, pending.added, latest + 1, self.patterns())
             pending = Changes(added, pending.logged)

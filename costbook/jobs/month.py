@@ -98,8 +98,7 @@ def _cost(books: Books, config: CostingConfig, stages: set[Stage]) -> None:
     period, tables = config.period, start_stages(books, config, stages)
 
     def run(stage: Stage) -> None:
-        _STORE[stage](books, tables, config)
-        books.finish_stage(period, stage)
+        books.run_stage(period, stage, partial(_STORE[stage], books, tables, config))
         log.info("%s: %s stage stored", period, stage.name.lower())
 
     in_parallel(books.spark, *(partial(run, stage) for stage in STAGE_CLASSES if stage in stages))

@@ -78,9 +78,12 @@ def post_inbound(books: Books, config: CostingConfig) -> None:
     if not books.store.holds(outputs.LOT_RECEIPTS, period):
         raise StageOrderError(f"the lot charges of {period} must be allocated before it is posted")
     tables = start_stages(books, config, {Stage.INBOUND})
-    receipts = store_receipts(books, tables, config)
-    store_increases(books, tables, config, receipts, books.load(outputs.LOT_RECEIPTS, period))
-    books.finish_stage(period, Stage.INBOUND)
+
+    def post() -> None:
+        receipts = store_receipts(books, tables, config)
+        store_increases(books, tables, config, receipts, books.load(outputs.LOT_RECEIPTS, period))
+
+    books.run_stage(period, Stage.INBOUND, post)
 
 
 def mark_purchase_documents(books: Books, config: CostingConfig) -> tuple[DataFrame, DataFrame]:

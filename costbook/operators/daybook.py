@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costbook.functions.columns import assign, named
-from costbook.functions.dates import month_of
 from costbook.functions.digests import CHECKSUM, checksum, digest
 from costbook.operators.documents import DELIVERED, DocumentTable
 from costbook.operators.keyed import lookup
@@ -93,14 +92,14 @@ def is_set_aside(table: DocumentTable, patterns: Sequence[str]) -> Column:
     return is_excluded(table, patterns).eqNullSafe(True) | cancelled
 
 
-def _traits(table: DocumentTable) -> dict[str, Column]:
+def _traits(table: DocumentTable) -> dict[str, str]:
     recipient = "recipient_warehouse" if "transfer" in table.kinds else "CAST(NULL AS string)"
     return {
-        **{name: F.col(name) for name in ("given_period", *BOOKKEEPING, "set_aside")},
-        "doc_kind": F.expr(table.kind),
-        "doc_month": month_of(table.dated),
-        "here": F.expr(f"IF({table.kind} IN {_NEED_A_LOCAL_END}, {table.warehouse}, NULL)"),
-        "there": F.expr(f"IF({table.kind} = 'transfer', {recipient}, NULL)"),
+        **{name: name for name in ("given_period", *BOOKKEEPING, "set_aside")},
+        "doc_kind": table.kind,
+        "doc_month": f"trunc(CAST({table.dated} AS date), 'month')",
+        "here": f"IF({table.kind} IN {_NEED_A_LOCAL_END}, {table.warehouse}, NULL)",
+        "there": f"IF({table.kind} = 'transfer', {recipient}, NULL)",
     }
 
 

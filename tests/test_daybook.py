@@ -27,6 +27,7 @@ from tests.support import (
     arrow_table,
     file_contents,
     frame,
+    make_unreadable,
     values,
     write_tables,
 )
@@ -72,7 +73,7 @@ class Till:
         books = self.books
         books.catch_up(tables=[SALES])
         open_settings(books, replace(CONFIG, period=period))
-        books.finish_stage(period, Stage.OUTBOUND)
+        books.run_stage(period, Stage.OUTBOUND, lambda: None)
 
 
 @pytest.fixture
@@ -153,21 +154,13 @@ def test_a_line_keeps_its_key_period_and_flag_through_moves_and_edits(till):
         till.books.catch_up(tables=[SALES])
 
 
-def _make_unreadable(paths):
-    """Overwrite files with made-up bytes, keeping their size and time."""
-    for path in paths:
-        state = path.stat()
-        path.write_bytes(b"?" * state.st_size)
-        os.utime(path, ns=(state.st_atime_ns, state.st_mtime_ns))
-
-
 def test_closing_rolling_and_resetting_read_no_file_of_an_unchanged_month(till):
     till.write("october", line(1, flag=1), line(2))
     till.write("november", line(3, NOV))
     till.roll()
     jobs.run_month(till.books, CONFIG)
     stored = (till.books_dir / STORED.lines.name).rglob("*.parquet")
-    _make_unreadable([*till.sales_dir.glob("till-*"), *stored])
+    make_unreadable([*till.sales_dir.glob("till-*"), *stored])
 
     assert jobs.close_period(till.books, CONFIG)[0]
     till.write("late", line(4, NOV))
