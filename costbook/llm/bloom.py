@@ -8,8 +8,8 @@ The upper half of a key picks its shard and the lower half stands for it there,
 key are shuffled. Two keys of a shard coincide far more rarely than the filter itself errs.
 
 The filter grows with its keys, and what is broadcast must not. So each shard also has a head: a
-filter of its most frequent keys, as many as fit its share of a fixed budget. The heads are broadcast
-and answer all hot keys in place. The probes that they leave open travel to their shards.
+filter of its most frequent keys, as many as fit its share of a fixed budget. The heads are
+broadcast and answer all hot keys in place. The probes that they leave open travel to their shards.
 """
 
 from __future__ import annotations
@@ -261,7 +261,8 @@ class LogFrequencyFilter:
             for shard, parts in runs(batches, "shard"):
                 keys, counts = _summed(parts)
                 bits, budget = build_shard(keys, counts), head_bytes // shards
-                floor, head = (1, bits) if len(bits) <= budget else _build_head(keys, counts, budget)
+                whole = len(bits) <= budget
+                floor, head = (1, bits) if whole else _build_head(keys, counts, budget)
                 row = {"shard": shard, "bits": bits, "head": head, "floor": floor}
                 yield pa.RecordBatch.from_pylist([row])
 
@@ -290,12 +291,13 @@ class LogFrequencyFilter:
         """Work out a result from the levels of the keys in each block of rows with a `text`.
 
         `ask` probes the heads, and returns the keys left open and a state that holds all else it
-        has learnt. `conclude` gets that state and those keys' levels. The texts stay where they are.
+        has learnt. `conclude` gets that state and those keys' levels. No text is shuffled.
         """
         heads, shards = rows.sparkSession.sparkContext.broadcast(self.heads()), self.shards
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block, part in enumerate(text_slices(batches), TaskContext.get().partitionId() << 32):
+            first_block = TaskContext.get().partitionId() << 32
+            for block, part in enumerate(text_slices(batches), first_block):
                 yield from _requests(block, *ask(heads.value, part), shards)
 
         def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

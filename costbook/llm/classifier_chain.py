@@ -108,7 +108,10 @@ def _fit_logistic(
 
 
 def evidence(
-    positives: np.ndarray, negatives: np.ndarray, all_positives: np.ndarray, all_negatives: np.ndarray
+    positives: np.ndarray,
+    negatives: np.ndarray,
+    all_positives: np.ndarray,
+    all_negatives: np.ndarray,
 ) -> np.ndarray:
     """A lower confidence bound on the log of how much likelier positives have a feature, or 0.
 
@@ -122,7 +125,8 @@ def evidence(
 
 def _evidence_among(features: SparseRows, label: np.ndarray, used: np.ndarray) -> np.ndarray:
     sides = used & label, used & ~label
-    holders = (np.bincount(features.columns, side[features.rows], features.shape[1]) for side in sides)
+    width = features.shape[1]
+    holders = (np.bincount(features.columns, side[features.rows], width) for side in sides)
     return evidence(*holders, *(side.sum() for side in sides))
 
 
@@ -131,7 +135,8 @@ def clusters(features: SparseRows, among: np.ndarray, count: int) -> np.ndarray:
     weighted = features.scaled(_evidence_among(features, among, np.ones(len(among), bool)))
     kept = among[weighted.rows]
     rows, columns, values = weighted.rows[kept], weighted.columns[kept], weighted.values[kept]
-    unit = SparseRows(rows, columns, values / np.sqrt(np.bincount(rows, values**2))[rows], features.shape)
+    lengths = np.sqrt(np.bincount(rows, values**2))
+    unit = SparseRows(rows, columns, values / lengths[rows], features.shape)
     members, chance = np.isin(np.arange(len(among)), rows), np.random.default_rng(0)
 
     def closeness(cluster: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from costbook.sources.scratch import materialize
 
 
 def smallest_reachable(ends: np.ndarray, count: int) -> np.ndarray:
-    """For each of the numbers below `count`, the smallest that links, given as two rows, lead to."""
+    """For each number below `count`, the smallest that links, given as two rows, lead to."""
     root = np.arange(count)
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))

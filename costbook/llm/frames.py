@@ -54,7 +54,7 @@ def materialize_bulk(rows: DataFrame) -> DataFrame:
 
 
 def other_columns(rows: DataFrame, *names: str) -> Column:
-    """`kept`, a struct of all columns but the named ones, which no working column can clash with."""
+    """`kept`, a struct of all but the named columns, with which no working column can clash."""
     quoted = (f"`{name.replace('`', '``')}`" for name in rows.drop(*names).columns)
     return F.struct(*quoted).alias("kept")
 

@@ -62,7 +62,7 @@ class NGrams:
         )
 
     def ask(self, heads: Heads, rows: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
-        """The n-grams that the heads leave open, and the rows with all levels in place of `text`."""
+        """The n-grams that the heads leave open, and the rows with levels in place of `text`."""
         lengths, keys = self._keys(rows["text"])
         state, asked, rare = rows.drop_columns("text"), [], np.zeros(len(keys[0]), bool)
         for history, grams in enumerate(keys):
@@ -120,7 +120,8 @@ class LanguageModel:
         )
         returns = StructType([rows.schema["kept"]]).add("score", DoubleType())
         conclude = partial(self.ngrams.conclude, self.tokens)
-        return self.counts.consult(rows, self.ngrams.ask, conclude, returns).select("kept.*", "score")
+        scored = self.counts.consult(rows, self.ngrams.ask, conclude, returns)
+        return scored.select("kept.*", "score")
 
 
 def _token_count(texts: pa.Array) -> dict:

@@ -83,8 +83,8 @@ def plan_mix(
     `quality` is a document's sampling weight, by default its lexical variety.
 
     Returns `doc_id`, `source`, `size` (words), `source_size`, `target`, `copies` and `taken`.
-    Documents are never cut: the one at the limit is taken if at least half of it fits, so a source
-    misses its target by at most half a document.
+    Documents count whole and are never cut, however long: the one at the limit is taken if at least
+    half of it fits, so a source misses its target by at most half a document.
 
     A null source is a source. A document without words is never taken. A quality that is null, NaN
     or not positive puts a document last, and ties go by id. Equal texts are separate documents, but

@@ -6,8 +6,8 @@
    neighbours. Its members are settled exactly, by prefix filtering (Xiao et al., 2008).
 
 So the components are those of all similar pairs that share a root, although no group is ever
-expanded into its pairs. Pages of one template, which narrowly miss each other, do not meet in step 3
-either. Where many documents do have to meet on one shingle, they are dealt out in blocks.
+expanded into its pairs. Pages of one template, which narrowly miss each other, do not meet in
+step 3 either. Where many documents do have to meet on one shingle, they are dealt out in blocks.
 """
 
 from __future__ import annotations
@@ -139,7 +139,7 @@ def _in_blocks(seekers: DataFrame, offered: DataFrame) -> tuple[DataFrame, DataF
             f"int(pmod(xxhash64(doc_id), {own})) AS {own}",
             f"posexplode(array_repeat(0, {other})) AS ({other}, unused)",
         )
-        return copies.selectExpr(*rows.columns, "shiftleft(bigint(seeking), 32) + offering AS block")
+        return copies.selectExpr(*rows.columns, "(bigint(seeking) << 32) + offering AS block")
 
     return dealt(seekers, "seeking", "offering"), dealt(offered, "offering", "seeking")
 
@@ -148,7 +148,7 @@ def _remaining_pairs(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """All pairs from different components that the exact bounds cannot rule out.
 
     Per shingle, only documents outside its largest component look for partners. The smaller of two
-    partners has its own size within reach, so two documents that both fall short of that never meet.
+    partners has its own size within reach, so two documents that both fall short never meet.
     """
     described = docs.select("doc_id", "component_id", "parity")
     prefixes = materialize(_prefixes(docs, similarity).join(described, "doc_id"))

@@ -60,7 +60,7 @@ class Pivots:
         return 2 * distances.argmin(axis=1) + (nearest > self.radius / 2 - _SLACK), nearest
 
     def visits(self, vectors: np.ndarray, homes: np.ndarray, extents: np.ndarray) -> np.ndarray:
-        """Whether each vector visits each zone, given how far the zones extend from their pivots."""
+        """Whether each vector visits each zone, given how far each extends from its pivot."""
         cells, own = np.arange(len(extents)) // 2, homes[:, None] // 2
         distances = self.distances(vectors)
         limit = np.minimum(extents, np.take_along_axis(distances, own, axis=1) + self.radius)

@@ -39,9 +39,9 @@ def conversation_paths(turns: DataFrame, size: Column | None = None) -> DataFram
     It has `conv_id` and, with an entry per turn, `steps` (digests) and `sizes`. A turn's `size`
     must follow from its role and text, and is by default the text's UTF-8 bytes.
 
-    A null role or text is empty, and texts of any length count whole. Turns go by their number, null
-    first, then by role and text; a repeated row is a further turn. Rows without an id are left out,
-    and other columns are ignored.
+    A null role or text is empty, and texts of any length count whole. Turns go by their number,
+    null first, then by role and text; a repeated row is a further turn. Rows without an id are left
+    out, and other columns are ignored.
     """
     role, text = whole_text("role"), whole_text()
     said = turns.where("conv_id IS NOT NULL").select(
@@ -96,7 +96,7 @@ def _swept(paths: DataFrame, skeleton: Skeleton) -> DataFrame:
 
 
 def _digest_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """SHA-256 cannot be put together from parts, so a node's ids stream through it, shard by shard."""
+    """SHA-256 cannot be put together from parts, so a node's ids stream through it in order."""
     for place, parts in runs(batches, "place"):
         lists = (ids for part in parts for ids in part["ids"].to_pylist())
         digest = hashlib.sha256(next(lists).encode())
@@ -126,7 +126,8 @@ class PrefixTrie:
         """
         paths = materialize(paths.select("steps", "conv_id", "sizes"))
         turns = paths.agg(F.sum(F.size("steps") + 1)).first()[0] or 0
-        shards = max(turns // turns_per_shard + 1, paths.sparkSession.sparkContext.defaultParallelism)
+        cores = paths.sparkSession.sparkContext.defaultParallelism
+        shards = max(turns // turns_per_shard + 1, cores)
         skeleton = _skeleton(paths, min(shards, MAX_SHARDS), max_skeleton_nodes)
         nodes = materialize(_swept(paths, skeleton))
         partial = nodes.where("place IS NOT NULL")
@@ -156,7 +157,8 @@ class PrefixTrie:
         shared = self._skeleton.join(digests, "place", "left").fillna(hashlib.sha256().hexdigest())
         local = self._local.withColumn("ends_sha256", F.sha2(ids, 256))
         nodes = local.unionByName(shared, allowMissingColumns=True)
-        return nodes.join(self._skeleton_ids("parent_place", "above"), "parent_place", "left").select(
+        parents = self._skeleton_ids("parent_place", "above")
+        return nodes.join(parents, "parent_place", "left").select(
             "conv_id",
             "depth",
             F.coalesce("parent_conv_id", "above").alias("parent_conv_id"),

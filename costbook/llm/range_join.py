@@ -63,7 +63,8 @@ class _Vectors:
         ours, products = hopeful[row], np.zeros(len(row))
         for left, right in zip(self.exact.T, others.exact.T):
             products += left[ours] * right[theirs]
-        linked[ours, theirs] = products / (self.lengths[ours] * others.lengths[theirs]) >= min_cosine
+        exact = products / (self.lengths[ours] * others.lengths[theirs])
+        linked[ours, theirs] = exact >= min_cosine
         return linked
 
 
@@ -110,7 +111,9 @@ def _link_rows(ids: np.ndarray, links: np.ndarray, partners: np.ndarray) -> pa.R
 def _equal_vectors(vectors: DataFrame) -> DataFrame:
     """Each vector that occurs several times, with the first as `original` and their `weight`."""
     digests = vectors.select(
-        "vec_id", F.xxhash64("embedding").alias("low"), F.xxhash64(F.lit(1), "embedding").alias("high")
+        "vec_id",
+        F.xxhash64("embedding").alias("low"),
+        F.xxhash64(F.lit(1), "embedding").alias("high"),
     )
     groups = digests.groupBy("low", "high").agg(
         F.min("vec_id").alias("original"), F.count("*").alias("weight")
@@ -194,7 +197,8 @@ class RangeJoin:
         wanted = min(math.ceil(count / self.cell_rows), self.max_pivots)
         sample = hash_sample(vectors, wanted + _CROWD_PROBES, "vec_id").toArrow()["embedding"]
         radius = math.sqrt(2 - 2 * self.min_cosine)
-        return Pivots.choose(directions(as_matrix(dimensions, sample)), _CROWD_PROBES, wanted, radius)
+        points = directions(as_matrix(dimensions, sample))
+        return Pivots.choose(points, _CROWD_PROBES, wanted, radius)
 
     def _seated(self, placed: DataFrame, pivots: Broadcast[Pivots], zones: pa.Table) -> DataFrame:
         """Every vector once per `seat`, in order, so that a block comes before its visitors."""
@@ -209,7 +213,8 @@ class RangeJoin:
             visitors = visits(homes, embeddings).sum(axis=0)
             return {"zone": np.flatnonzero(visitors), "visitors": visitors[visitors > 0]}
 
-        some = flat_map(placed.select("zone", "embedding"), count_visits, "zone long, visitors long")
+        layout = "zone bigint, visitors bigint"
+        some = flat_map(placed.select("zone", "embedding"), count_visits, layout, _ROUTED_BYTES)
         demand = some.groupBy("zone").agg(F.sum("visitors").alias("visitors")).toArrow()
         tasks = Tasks(
             blocks=-(-_per_zone(zones, "members", 2 * cells) // self.block_rows),
@@ -217,7 +222,8 @@ class RangeJoin:
         )
 
         def seats(ids: pa.Array, homes: pa.Array, embeddings: pa.Array) -> pa.Array:
-            return as_lists(*tasks.seats(ids.to_numpy(), homes.to_numpy(), visits(homes, embeddings)))
+            visited = visits(homes, embeddings)
+            return as_lists(*tasks.seats(ids.to_numpy(), homes.to_numpy(), visited))
 
         listed = column_function(seats, "array<bigint>", _ROUTED_BYTES)
         seat = F.explode(listed("vec_id", "zone", "embedding")).alias("seat")

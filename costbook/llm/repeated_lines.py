@@ -136,7 +136,7 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
     Of equal texts the one with the smallest id stays whole; the others become empty if they hold a
     window. A null text stays null, and like an empty one has one blank line. An empty table stays
     empty. Rows without an id are left out, and rows that share one count once. All other columns
-    are kept.
+    are kept. Texts and lines of any length are compared whole.
     """
     docs = one_row_per_id(docs)
     deleted = unused_name(docs, "deleted")

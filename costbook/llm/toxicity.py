@@ -51,7 +51,8 @@ def _feature_counts(texts: pa.Array, folds: pa.Array, *labels: pa.Array) -> dict
     pairs = distinct((codes.reshape(hashes.shape)[:, words.codes] << 32 | words.owners).ravel())
     owner = pairs & 0xFFFFFFFF
     cells, cell = np.unique(pairs - owner + folds.to_numpy()[owner], return_inverse=True)
-    counts = {"feature": features[cells >> 32], "fold": cells & 0xFFFFFFFF, "texts": np.bincount(cell)}
+    feature, fold = features[cells >> 32], cells & 0xFFFFFFFF
+    counts = {"feature": feature, "fold": fold, "texts": np.bincount(cell)}
     for number, label in enumerate(labels):
         positive = label.to_numpy(zero_copy_only=False)[owner]
         counts[f"label_{number}"] = np.bincount(cell[positive], minlength=len(cells))
@@ -94,7 +95,8 @@ def _shortlist(examples: DataFrame, labels: Sequence[str], folds: int) -> np.nda
     """All features that are `_telling`."""
     counts = ["texts", *labels]
     sizes = np.zeros((folds, len(counts)), np.int64)
-    for fold, *figures in examples.groupBy("fold").agg(F.count("*"), *map(F.count_if, labels)).collect():
+    per_fold = examples.groupBy("fold").agg(F.count("*"), *map(F.count_if, labels))
+    for fold, *figures in per_fold.collect():
         sizes[fold] = figures
     returns = ", ".join(f"{name} bigint" for name in ["feature", "fold", *counts])
     by_fold = examples.select("text", "fold", *labels).sortWithinPartitions("fold")

@@ -103,7 +103,8 @@ def score_by_unigrams(
     scored = rows.mapInArrow(score_heads, layout)
     numbered = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
-    rest = lookup(numbered.select("row", F.explode("rest").alias("token")), counts, ["token"], "inner")
+    uncommon = numbered.select("row", F.explode("rest").alias("token"))
+    rest = lookup(uncommon, counts, ["token"], "inner")
     tail = rest.groupBy("row").agg(
         F.expr("count(*) AS rare"), F.expr("sum(log10(occurrences + 1)) AS rare_logs")
     )

@@ -62,7 +62,7 @@ class Moments:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Moments:
-        """The moments of all vectors in `embedding` that are not null and have only finite entries."""
+        """The moments of the vectors in `embedding` that are not null and wholly finite."""
         vectors = rows.select("embedding").where(FINITE)
         count, dimensions = count_and_width(vectors)
         if dimensions > MAX_DIMENSIONS:
@@ -110,7 +110,7 @@ class Whitening:
         return self.variances / self.moments.covariance.trace()
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add `whitened`, an array with a value per component, and drop the rows that `fit` ignores.
+        """Add `whitened`, with a value per component, and drop the rows that `fit` ignores.
 
         Rows are independent and keep their other columns. Dimensions beyond those fitted count for
         nothing.
@@ -153,7 +153,7 @@ def whitening_report(embeddings: DataFrame, components: int) -> DataFrame:
 
     There is a row per vector and component, with `vec_id`, `component` (from 1), the number of
     vectors `n`, the vector's `exact_deviation`, its `whitened` value, the share that the component
-    has `explained`, and the `identity_error` of the whole. Odd rows are treated as in `Whitening.fit`.
+    has `explained`, and the `identity_error` of the whole. `Whitening.fit` says which rows count.
     """
     rows = embeddings.select("vec_id", "embedding")
     model = Whitening.fit(rows, components)

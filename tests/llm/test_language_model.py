@@ -58,7 +58,9 @@ def _exact_scores(texts, ngrams, left_out):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2000, 2**20])
-def test_broadcast_and_sharded_filters_score_like_a_count_table(spark, monkeypatch, broadcast_bytes):
+def test_broadcast_and_sharded_filters_score_like_a_count_table(
+    spark, monkeypatch, broadcast_bytes
+):
     monkeypatch.setattr(language_model, "NGRAMS_PER_SHARD", 4000)
     texts = [*ODD_TEXTS, *_chained_texts(150)]
     docs = documents(spark, texts).repartition(4)
@@ -138,6 +140,7 @@ def test_cluttered_and_empty_tables(spark, broadcast_bytes):
     counts = unigrams.count_tokens(nothing)
     scores = model.score(docs).select("score", "row", "kept").collect()
     assert scores == [(pytest.approx(3 * math.log10(0.5)), "theirs", "theirs")] * 3
-    base = unigrams.score_by_unigrams(docs, counts).select("n_tokens", "base_score", "row").collect()
-    assert base == [(3, 0, "theirs")] * 3
-    assert not model.score(nothing).collect() + unigrams.score_by_unigrams(nothing, counts).collect()
+    base = unigrams.score_by_unigrams(docs, counts).select("n_tokens", "base_score", "row")
+    assert base.collect() == [(3, 0, "theirs")] * 3
+    assert not model.score(nothing).collect()
+    assert not unigrams.score_by_unigrams(nothing, counts).collect()

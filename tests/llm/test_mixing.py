@@ -1,10 +1,22 @@
 """Source targets against resharing by hand, and the sampling against its probabilities."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
-from costbook.llm import mixing, queries
-from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, document_table, documents, prose, words
+from costbook.llm import frames, mixing, queries
+from costbook.operators import running
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    cluttered,
+    document_table,
+    documents,
+    plan_of,
+    prose,
+    words,
+)
 
 
 def _reshared(sizes, weights, budget, max_epochs):
@@ -52,6 +64,34 @@ def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     assert 2.8 < taken[1] / taken[0] < 5
 
 
+def test_the_chosen_documents_are_those_of_a_plain_sort(spark):
+    texts = [prose(n % 7, 3 + n % 40) + " again" * (n % 30) for n in range(300)]
+    docs = documents(spark, texts, ["a", "b", None]).repartition(5)
+    plan = by_id(mixing.plan_mix(docs, [3, 1, 2], budget_ratio=1.1, seed=7))
+    draws = dict(docs.select("doc_id", F.xxhash64("doc_id", F.lit(7))).collect())
+
+    def key(row):
+        own = words(texts[row.doc_id])
+        variety = math.log1p(len(set(own))) / math.log1p(len(own))
+        return -math.log(draws[row.doc_id] % 2**64 / 2**64) / variety
+
+    for source in ("a", "b", None):
+        rows = sorted((row for row in plan.values() if row.source == source), key=key)
+        epochs, room = divmod(rows[0].target, rows[0].source_size)
+        assert {row.copies for row in rows} == {epochs, epochs + 1}
+        for row in rows:
+            assert row.copies == epochs + (row.size / 2 <= room)
+            room -= row.size
+
+
+def test_no_python_runs_in_tasks(spark, monkeypatch):
+    for module in (mixing, frames, running):
+        monkeypatch.setattr(module, "materialize", lambda rows: rows)
+    docs = documents(spark, ["a"])
+    plan = plan_of(mixing.apply_mix(docs, mixing.plan_mix(docs, [1])))
+    assert not any(node in plan for node in ("Python", "InArrow", "Cartesian", "NestedLoop"))
+
+
 def test_named_weights_on_cluttered_rows(spark):
     docs = cluttered(documents(spark, ["a b", "c d", "e f", None], ["x", None, "unlisted", "x"]))
     mixed = mixing.apply_mix(docs, mixing.plan_mix(docs, {"x": 3, None: 1}, budget_ratio=4 / 3))

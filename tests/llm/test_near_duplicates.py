@@ -63,7 +63,8 @@ def test_pages_of_one_template_never_meet(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_in_blocks", counted)
     template = " ".join(f"w{n}" for n in range(87))
     pages = [template + "".join(f" p{page}w{n}" for n in range(14)) for page in range(500)]
-    assert all(row.kept for row in near_duplicate_groups(documents(spark, pages), Similarity(2)).collect())
+    found = near_duplicate_groups(documents(spark, pages), Similarity(2))
+    assert all(row.kept for row in found.collect())
     # All pages but one look for partners, each on seven shingles.
     assert meetings == [(499 * 7, 0)]
 

@@ -44,6 +44,26 @@ def test_a_stage_on_odd_and_cluttered_rows(spark, data_dir, number, kept):
     assert corpus_pipeline.STAGES[number][1](spark, docs, folder).count() == kept
 
 
+def test_every_stage_reads_a_very_long_text_to_its_end(spark, data_dir, tiktoken_encoding):
+    folder = data_dir(labels=pa.table({"doc_id": [0], "quality": [1]}))
+    long, ending = prose(1, 60_000), prose(2)
+
+    def after(stage, *texts):
+        return sorted(stage(spark, documents(spark, texts), folder).collect())
+
+    def texts_after(stage, *texts):
+        return [row.text for row in after(stage, *texts)]
+
+    assert texts_after(corpus_pipeline.filter_quality, long, long + " spam" * 70_000) == [long]
+    repeating = f"{long}\n{ending}"
+    assert texts_after(corpus_pipeline.deduplicate_lines, ending, repeating) == [ending, long]
+    longer = f"{long} {prose(3, 20_000)}"
+    unique = texts_after(corpus_pipeline.deduplicate_documents, long, repeating, longer)
+    assert unique == [long, longer]
+    assert texts_after(corpus_pipeline.mix_sources, long) == [long, long]
+    assert after(corpus_pipeline.tokenize, long)[0].token_ids == tiktoken_encoding.encode(long)
+
+
 def test_an_empty_corpus(spark, data_dir):
     folder = data_dir(
         documents=document_table([]), labels=pa.table({"doc_id": [0], "quality": [1]})

@@ -37,7 +37,7 @@ def tangled_turns(count):
 
 def in_order(rows):
     conversations = defaultdict(list)
-    filled = [(c, turn is not None, turn or 0, role or "", text or "") for c, turn, role, text in rows]
+    filled = [(c, n is not None, n or 0, role or "", text or "") for c, n, role, text in rows]
     for conv_id, *_, role, text in sorted(row for row in filled if row[0] is not None):
         conversations[conv_id].append((role, text))
     return dict(conversations)
@@ -60,7 +60,7 @@ def listed_nodes(conversations):
             len(members[node]),
             sum(len(other) == len(node) + 1 for other in subtree),
             sum(other not in parents for other in subtree),
-            sum((len(members[other]) - 1) * len(other[-1][1].encode()) for other in subtree if other),
+            sum((len(members[part]) - 1) * len(part[-1][1].encode()) for part in subtree if part),
             hashlib.sha256(",".join(map(str, ends)).encode()).hexdigest(),
         )
 

@@ -42,6 +42,45 @@ def test_outliers_have_short_paths():
     assert scores[:10].min() > scores[10:].max() and np.median(scores) < 0.5
 
 
+def _usual_depth(rows):
+    """The mean depth of a leaf in a random binary tree, from its definition."""
+    depths = [0.0, 0.0]
+    for size in range(2, rows + 1):
+        depths.append(1 + 2 * sum(n * depths[n] for n in range(size)) / size / (size - 1))
+    return depths[rows]
+
+
+def test_scores_follow_from_splitting_the_sample_point_by_point():
+    points = np.random.default_rng(1).integers(0, 4, (80, 3)).astype(float)
+    sample = points[:50]
+    forest = IsolationForest.fit(sample, trees=10, tree_rows=50)
+
+    def path_length(features, cuts, point):
+        node, company = 1, sample
+        while node < 64 and (company != company[0]).any():
+            feature, cut = features[node], cuts[node]
+            assert company[:, feature].min() <= cut < company[:, feature].max()
+            company = company[(company[:, feature] > cut) == (point[feature] > cut)]
+            node = 2 * node + int(point[feature] > cut)
+        return node.bit_length() - 1 + _usual_depth(len(company))
+
+    trees = zip(forest.features, forest.cuts)
+    lengths = [[path_length(*tree, point) for point in points] for tree in trees]
+    assert forest.score(points) == pytest.approx(2 ** -(np.mean(lengths, 0) / _usual_depth(50)))
+
+
+def test_no_threshold_misjudges_fewer_labelled_rows(spark):
+    # Made-up junk of every degree, with some labels that contradict it.
+    texts = [prose(n).replace(" ", "# ", n % 40) for n in range(120)]
+    good = np.array([(n % 40 < 34) != (n % 17 == 0) for n in range(120)])
+    statistics = quality.rule_statistics(documents(spark, texts))
+    model = quality.fit(statistics, spark.createDataFrame(enumerate(map(int, good)), LABELS))
+    scores = np.array([row.anomaly_score for row in sorted(model.judge(statistics).collect())])
+    steps = np.arange(quality._SCORE_STEPS + 1) / quality._SCORE_STEPS
+    errors = [((scores < threshold) != good).sum() for threshold in (model.threshold, *steps)]
+    assert 0 < errors[0] == min(errors)
+
+
 def test_verdicts_agree_with_held_out_labels(spark, sample_data):
     docs, labels = (
         queries.read_table(spark, sample_data / "sf0.1", name) for name in ("documents", "labels")

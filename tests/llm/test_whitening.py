@@ -85,7 +85,8 @@ def test_equal_variances_are_whitened_and_flat_directions_left_out(spark):
     assert model.identity_error(rows) < 1e-12
     assert model.identity_error(_embeddings(spark, corners)) == pytest.approx(0.5)
 
-    longer = cluttered(_embeddings(spark, [[3.0, 0, 0, 7]]), "vec_id").selectExpr("*", "1 AS whitened")
+    longer = cluttered(_embeddings(spark, [[3.0, 0, 0, 7]]), "vec_id")
+    longer = longer.selectExpr("*", "1 AS whitened")
     whitened = model.transform(longer)
     assert whitened.columns == longer.columns and "Exchange" not in plan_of(whitened)
     assert [np.square(row.whitened).sum() for row in whitened.collect()] == pytest.approx([3] * 3)
