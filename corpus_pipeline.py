@@ -21,14 +21,20 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them."""
+    """Drop the documents that the quality rules reject, null and empty texts among them.
+
+    A very long text is judged whole, by the same ratios as any other.
+    """
     docs = one_row_per_id(docs.select(*DOCUMENT_COLUMNS))
     verdicts = quality.judge_quality(docs, read_table(spark, sf_dir, "labels"))
     return lacking_id(docs, verdicts.where("NOT kept"))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeated runs of lines, and drop documents that this leaves without a word."""
+    """Delete later repeated runs of lines, and drop documents that this leaves without a word.
+
+    Null and empty texts stay as they are. A very long text is searched to its end.
+    """
     shortened = delete_repeated_runs(docs.select(*DOCUMENT_COLUMNS))
     changed = F.col("n_deleted_lines") > 0
     return (
@@ -39,18 +45,27 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of near duplicates. Texts without words all stay."""
+    """Keep the first of each group that shares at least 80% of its five-word shingles.
+
+    Null and empty texts all stay. A very long text is compared by all its shingles.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents to reach the standard mix. Texts without words are left out."""
+    """Repeat or leave out documents to reach the standard mix.
+
+    Null and empty texts are left out. A very long text is taken whole or not at all.
+    """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return mixing.apply_mix(docs, mixing.plan_mix(docs, **STANDARD_MIX)).select(*DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, repeats included, and tell whether its ids decode to its text again."""
+    """Encode every row, repeats included, and tell whether its ids decode to its text again.
+
+    A null or empty text has no ids. A very long text is encoded whole.
+    """
     return bpe.encode_and_decode(docs, bpe.Vocabulary.load()).select(
         "doc_id",
         "lang",

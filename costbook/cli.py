@@ -18,6 +18,7 @@ from costbook.errors import ClosedPeriodError, CostingError
 from costbook.functions.dates import period_range
 from costbook.jobs import Books, Stage
 from costbook.jobs.deliveries import split_deliveries
+from costbook.jobs.intake import LEFTOVERS
 from costbook.jobs.steps import INBOUND_STEPS
 from costbook.operators.documents import DELIVERED, DOCUMENT_TABLES
 from costbook.queries.catalog import all_queries
@@ -54,7 +55,7 @@ def _books(args: argparse.Namespace) -> Books:
 
 def _load(args: argparse.Namespace) -> DataFrame:
     """Take in what is new or changed in the documents, or in one period; show control totals."""
-    return jobs.load_documents(_books(args), args.period)
+    return jobs.load_documents(_books(args), args.period, args.leftovers)
 
 
 def _deliver(args: argparse.Namespace) -> None:
@@ -65,7 +66,7 @@ def _deliver(args: argparse.Namespace) -> None:
 
 
 def _roll(args: argparse.Namespace) -> DataFrame:
-    """Book unposted lines to the first open period from their date on, and show those that moved."""
+    """Book unposted lines to the first open period from their date on; show those that moved."""
     return jobs.roll_late_documents(_books(args))
 
 
@@ -92,7 +93,7 @@ def _reinvoice(args: argparse.Namespace) -> None:
 
 
 def _settle(args: argparse.Namespace) -> DataFrame:
-    """Book refused corrections of posted lines as adjustments, by default to the first open month."""
+    """Book refused corrections as adjustments of a month, by default the first open one."""
     return jobs.settle_refused_lines(_books(args), _config(args) if args.period else None)
 
 
@@ -156,7 +157,7 @@ def _close(args: argparse.Namespace) -> None:
     closed, _ = jobs.close_period(_books(args), _config(args))
     if not closed:
         raise CostingError(
-            f"{args.period} has unposted lines (see close_period_check) or needs costing (see review)"
+            f"{args.period} has unposted lines or needs costing; see close_period_check and review"
         )
 
 
@@ -224,8 +225,11 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--stages", nargs="+", choices=_STAGES, default=list(_STAGES))
         return sub
 
+    add("load", _load).add_argument(
+        "--leftovers", choices=LEFTOVERS, help="what the rest of a partly dropped archived month is"
+    )
     for command in (
-        *(_load, _deliver, _roll, _tidy, _settle, _open, _run, _resume, _reset, _rerun),
+        *(_deliver, _roll, _tidy, _settle, _open, _run, _resume, _reset, _rerun),
         *(_review, _close, _archive, _holdings),
     ):
         add(command.__name__.lstrip("_"), command)

@@ -11,7 +11,7 @@ CHECKSUM = "decimal(38,0)"
 
 
 def digest(values: Iterable[str]) -> Column:
-    """A 64-bit hash of SQL expressions. Spark's own skips nulls, and so ignores where they stand."""
+    """A 64-bit hash of SQL expressions that, unlike Spark's own, tells where nulls stand."""
     return F.expr(f"xxhash64({', '.join(f'{value}, isnull({value})' for value in values)})")
 
 

@@ -33,9 +33,10 @@ def _control_totals() -> list:
 
 
 def _copy_and_verify(daybook: Daybook, periods: list[date]) -> DataFrame:
-    """Write the periods' lines to the archive, and return the totals read back from it per group."""
+    """Write the periods' lines to the archive, and read the totals of each group back."""
     table, archive = daybook.table, outputs.ARCHIVE[daybook.table]
-    groups = daybook.groups().where(in_periods(periods)).where(f"doc_month IS NULL OR NOT {UNPOSTED}")
+    final = F.expr(f"doc_month IS NULL OR NOT ({UNPOSTED})")
+    groups = daybook.groups().where(in_periods(periods) & final)
     daybook.store.replace_many(archive, daybook.lines_of(groups), [(month,) for month in periods])
 
     written = _figures(table, daybook.store.read(archive).where(in_periods(periods)))
@@ -70,7 +71,7 @@ def archive_periods(books: Books, *periods: date) -> None:
     if not_closed := set(periods) - books.closed_months():
         raise StageOrderError(f"{min(not_closed)} must be closed before it is archived")
     if due := sorted(set(periods) - set(books.archived_months())):
-        books.catch_up(due, archiving=True)
+        books.catch_up(due, archiving=due, leftovers="old")
         copies = (partial(_copy_and_verify, daybook, due) for daybook in books.daybooks_in_use())
         totals = union_all(in_parallel(books.spark, *copies))
         books.store.replace_many(outputs.ARCHIVE_RECORD, totals, [(month,) for month in due])

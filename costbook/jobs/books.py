@@ -22,6 +22,7 @@ from costbook.operators import changes, periods
 from costbook.operators.daybook import (
     as_batch,
     as_new,
+    group_totals,
     groups_of,
     stage_fingerprints,
     with_posting_stage,
@@ -160,7 +161,7 @@ class Books:
 
         def store_totals() -> None:
             read = with_posting_stage(union_all(book.groups() for book in daybooks), warehouses)
-            sums = read.where(own).agg(*named(line_count="sum(line_count)", checksum="sum(checksum)"))
+            sums = read.where(own).agg(*group_totals())
             totals = assign(sums, stores=self._stores_checksum())
             self.store.replace(outputs.STAGE_INPUTS, totals, period, stage.name)
 
@@ -185,9 +186,9 @@ class Books:
 
     def outdated_stages(self, staged_groups: DataFrame) -> dict[date, set[Stage]]:
         """Per month, the stages that read other lines than some `staged_groups` now hold."""
-        now = stage_fingerprints(staged_groups).toDF("ap_date", "stage", "lines_now", "checksum_now")
+        now = stage_fingerprints(staged_groups).toDF("ap_date", "stage", "lines_now", "sum_now")
         compared = lookup(self.store.read(outputs.STAGE_INPUTS), now, ["ap_date", "stage"])
-        differing = compared.where("NOT (line_count <=> lines_now AND checksum <=> checksum_now)")
+        differing = compared.where("NOT (line_count <=> lines_now AND checksum <=> sum_now)")
         months = differing.groupBy("ap_date").agg(F.collect_set("stage")).collect()
         return {month: {Stage[name] for name in names} for month, names in months}
 
@@ -200,11 +201,13 @@ class Books:
 
     def lower_flags(self, outdated: Mapping[date, set[Stage]]) -> None:
         """Mark stages of months as not done, and their valuation too. Closed months stay done."""
-        for month, stages in outdated.items():
-            if stages and month not in self.closed_months():
-                raised = {stage for stage, done in self._raised_flags().items() if month in done}
-                if falling := raised & {*stages, Stage.VALUATION}:
-                    self.update_calendar(month, **periods.stage_flags(falling, done=False))
+        if not (any(outdated.values()) and self.store.holds(outputs.SETTINGS)):
+            return
+        raised = self._raised_flags()
+        for month in filter(outdated.get, outdated.keys() - self.closed_months()):
+            stages = {*outdated[month], Stage.VALUATION}
+            if falling := [stage for stage in stages if month in raised[stage]]:
+                self.update_calendar(month, **periods.stage_flags(falling, done=False))
 
     def _raised_flags(self) -> dict[Stage, list[date]]:
         """Per stage, the months for which the stored calendar has it done.
@@ -256,7 +259,7 @@ class Books:
         return [self.daybook(table) for table in (*tables, *numbered)]
 
     def intake(
-        self, table: DocumentTable, months: Collection[date] | None = None, **options: bool
+        self, table: DocumentTable, months: Collection[date] | None = None, **options: object
     ) -> Intake:
         """What an input table holds that its daybook does not; see `Intake`."""
         return Intake(self.daybook(table), self.inputs, self.closed_months, months, **options)
@@ -265,7 +268,7 @@ class Books:
         self,
         months: Collection[date] | None = None,
         tables: Iterable[DocumentTable] = DOCUMENT_TABLES,
-        **options: bool,
+        **options: object,
     ) -> None:
         """Commit the `intake` of some tables, and lower the flags that this outdates."""
 

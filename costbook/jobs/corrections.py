@@ -65,9 +65,9 @@ def correct_lines(
 ) -> None:
     """Edit and withdraw loaded lines, which are named by the `line_key` of `Books.documents`.
 
-    `edits` also has the columns to be set. A line keeps its key, its period and its posted flag, and
-    its earlier values go to the change log. The ledger stays as it is, but a stage that posted other
-    values counts as not done. The source need not follow: what it still gives is not taken in again.
+    `edits` also has the columns to be set. A line keeps its key, its period and its posted flag,
+    and its earlier values go to the change log. The ledger stays as it is, but a stage that posted
+    other values counts as not done. What the source still gives is not taken in again.
 
     Keys that are no longer in the books and edits that change nothing are ignored. If a line is
     booked to a period that is not open, nothing is changed at all.

@@ -77,7 +77,7 @@ class Daybook:
         return self._completed(self.tables.lines)
 
     def change_log(self) -> DataFrame:
-        """The earlier values of every edited or withdrawn line, and the changes that were refused."""
+        """The earlier values of edited and withdrawn lines, and the changes that were refused."""
         return self._completed(self.tables.change_log)
 
     def _completed(self, stored: Table) -> DataFrame:
@@ -92,7 +92,10 @@ class Daybook:
     def lines_of(self, groups: DataFrame, *extra: str) -> DataFrame:
         """The lines of some groups, with `extra` columns of those. No other partition is read."""
         homes = groups.groupBy("given_period").agg(F.collect_set("batch")).collect()
-        tests = (in_periods([month], "given_period") & F.col("batch").isin(at) for month, at in homes)
+        tests = (
+            in_periods([month], "given_period") & F.col("batch").isin(batches)
+            for month, batches in homes
+        )
         stored_there = reduce(or_, tests, F.lit(False))
         versions = self.store.read(self.tables.lines).where(stored_there)
         if self.entries(self.tables.change_log):
@@ -142,10 +145,12 @@ class Daybook:
         """Group by these non-stock patterns from now on. Only lines whose verdict changes move."""
         if set(patterns) == set(self.patterns()):
             return
-        moving = self.lines().where(daybook.is_set_aside(self.table, patterns) != F.col("set_aside"))
+        verdict = daybook.is_set_aside(self.table, patterns)
+        moving = self.lines().where(verdict != F.col("set_aside"))
         changes = Changes(moving, assign(moving, change="'regrouped'", refused="false"))
         listed = F.lit(list(patterns)).cast("array<string>").alias("patterns")
-        record = partial(self.store.replace, self.tables.screening, one_row(self.store.spark, listed))
+        choice = one_row(self.store.spark, listed)
+        record = partial(self.store.replace, self.tables.screening, choice)
         self.enter(SCREENING, changes, record, patterns=patterns)
 
     def _next_edition(self) -> int:

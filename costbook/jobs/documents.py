@@ -35,15 +35,17 @@ from costbook.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 
-def load_documents(books: Books, period: date | None = None) -> DataFrame:
+def load_documents(
+    books: Books, period: date | None = None, leftovers: str | None = None
+) -> DataFrame:
     """Bring the books up to date with the input documents, and return control totals of all lines.
 
     Lines without a period go to the quarantine. Given a `period`, only that one is brought up to
     date. Only new and changed files are read, and lines that the books hold already keep their
-    periods and flags; `jobs.intake` has the rules.
+    periods and flags; `jobs.intake` has the rules, and says when `leftovers` is needed.
     """
     books.check_schemas(DOCUMENT_NAMES)
-    books.catch_up(period and [period], only=True)
+    books.catch_up(period and [period], only=True, leftovers=leftovers)
     stored = in_parallel(books.spark, *(books.daybook(table).lines for table in DOCUMENT_TABLES))
     return control_totals(dict(zip(DOCUMENT_NAMES, stored)))
 

@@ -25,7 +25,7 @@ from decimal import Decimal
 from functools import cached_property, reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from costbook.errors import InputError
@@ -43,6 +43,8 @@ from costbook.sources.scratch import materialize
 Periods = frozenset[date | None] | None
 Totals = dict[date | None, tuple[int, int]]
 
+LEFTOVERS = ("old", "late")
+
 _SKETCH = ("given_period", "digest", "dated", "place")
 _FIGURES = {"given_period": pa.date32(), "line_count": pa.int64(), "checksum": pa.decimal128(38)}
 _MANIFEST = pa.schema(
@@ -117,7 +119,10 @@ class Intake:
     """The difference between an input table and its daybook. Nothing is stored before `commit`.
 
     It covers some `periods` (None: all) and, unless `only` is set, all that were taken in before.
-    If it is for `archiving` those periods, the source may have dropped their lines already.
+    The source may already have dropped the lines of the months that the caller is `archiving`.
+
+    If the source drops lines of an archived month, and its new files have others that equal known
+    ones, nothing tells whether those `leftovers` are "old" lines or "late" ones. The caller must.
     """
 
     def __init__(
@@ -127,11 +132,13 @@ class Intake:
         closed_months: Callable[[], set[date]],
         periods: Collection[date] | None = None,
         only: bool = False,
-        archiving: bool = False,
+        archiving: Collection[date] = (),
+        leftovers: str | None = None,
     ) -> None:
         self._daybook, self._inputs, self._closed_months = daybook, inputs, closed_months
         self._table = daybook.table
-        self._released = daybook.store.months(outputs.ARCHIVE_RECORD) + list(periods if archiving else ())
+        self._released = {*daybook.store.months(outputs.ARCHIVE_RECORD), *archiving}
+        self._leftovers = leftovers
         self._before = _read_manifest(daybook)
         earlier = () if only else (taken.periods for taken in self._before.values())
         self._wanted = reduce(_either, earlier, None if periods is None else frozenset(periods))
@@ -166,14 +173,19 @@ class Intake:
         ]
         return union_all(parts) if parts else None
 
+    @cached_property
+    def _unseen_totals(self) -> list[Row]:
+        if self._unseen is None:
+            return []
+        figures = named(lines="count(*)", total=checksum("digest"))
+        return self._unseen.groupBy("place.file", "uri", "given_period").agg(*figures).collect()
+
     @cached_property
     def _found(self) -> dict[str, Totals]:
         """The totals of the unseen lines, by path."""
         found = {plain_path(file.path): {} for file in self._present}
-        if self._unseen is not None:
-            figures = named(lines="count(*)", total=checksum("digest"))
-            for row in self._unseen.groupBy("uri", "given_period").agg(*figures).collect():
-                found[plain_path(row.uri, encoded=True)][row.given_period] = row.lines, int(row.total)
+        for _, uri, period, lines, total in self._unseen_totals:
+            found[plain_path(uri, encoded=True)][period] = (lines, int(total))
         return found
 
     @cached_property
@@ -193,7 +205,7 @@ class Intake:
         return {period for period, figures in self._lost.items() if found.get(period) != figures}
 
     def _known(self) -> DataFrame:
-        """The lines that the source had in the rewritten periods: as last matched, or added since."""
+        """The lines that the source had in the rewritten periods, as last matched or added."""
         places, parts = self._daybook.tables.places, []
         matched = {period: edition for edition, period in self._daybook.entries(places)}
         firsts = assign(
@@ -207,6 +219,23 @@ class Intake:
             parts += [firsts.where(since), self._daybook.store.read(places, edition, period)]
         return union_all(part.select("line_key", *_SKETCH) for part in parts)
 
+    def _without_late_lines(self, pairs: DataFrame) -> DataFrame:
+        """The pairs, in which leftovers that are late lines no longer have a known line's key."""
+        if self._leftovers == "old" or not self._released & self._rewritten:
+            return pairs
+        in_new_file = F.col("place.file").isin([row.file for row in self._unseen_totals])
+        left = F.isnotnull("line_key") & in_new_file
+        months = pairs.where(in_periods(self._released, "given_period")).groupBy("given_period")
+        found = months.agg(F.bool_or(left) & F.bool_or(F.isnull("place"))).collect()
+        unclear = [month for month, has_leftovers in found if has_leftovers]
+        if unclear and self._leftovers != "late":
+            raise InputError(
+                f"{self._table.name} has dropped only some lines of {min(unclear)}; "
+                f"load it, saying whether the leftovers are {' or '.join(LEFTOVERS)}"
+            )
+        late = left & in_periods(unclear, "given_period")
+        return assign(pairs, line_key=F.when(late, None).otherwise(F.col("line_key")))
+
     @cached_property
     def _matched(self) -> tuple[Changes, DataFrame]:
         """The changes in the rewritten periods, and where the source now has the known lines."""
@@ -220,6 +249,7 @@ class Intake:
         held = union_all([live, assign(daybook.archived_lines().where(concerned), archived="true")])
 
         pairs = materialize(copies.pair_copies(self._known(), given.select(*_SKETCH), held))
+        pairs = self._without_late_lines(pairs)
         released = in_periods(self._released, "given_period")
         paired = F.isnotnull("line_key") & F.isnotnull("place")
         unpaired = pairs.where(~paired & ~(released & F.isnull("place")))

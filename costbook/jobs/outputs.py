@@ -83,7 +83,8 @@ class DaybookTables(NamedTuple):
         name = "delivered_lines" if table is DELIVERED else table.name
 
         def per_edition(suffix: str, columns: Columns, *partitions: str) -> Table:
-            return Table(f"{name}_{suffix}", {**columns, "edition": "int"}, ("edition", *partitions))
+            numbered = {**columns, "edition": "int"}
+            return Table(f"{name}_{suffix}", numbered, ("edition", *partitions))
 
         version = {**_line_columns(table), "digest": "bigint", "origin": "string"}
         stored = {**version, "as_given": "bigint", "set_aside": "boolean", "area": "string"}
@@ -121,7 +122,8 @@ ARCHIVE_RECORD = Table(
     "archive_record",
     {
         "daybook": "string",
-        **{name: GROUP_COLUMNS[name] for name in (*GROUP_KEY, "doc_kind", "given_period", "ap_date")},
+        "doc_kind": "string",
+        **{name: GROUP_COLUMNS[name] for name in (*GROUP_KEY, "given_period", "ap_date")},
         **_TOTALS,
         "qty": "bigint",
         "amount": WIDE_MONEY,
@@ -162,7 +164,9 @@ SCREENED = {
 
 # The lines that posting completes: receipts with their lot and currency, transfers with their type.
 POSTED = {
-    table: Table(f"posted_{table.name}", {**INPUT_COLUMNS[table.name], "line_id": "bigint"}, _BY_PERIOD)
+    table: Table(
+        f"posted_{table.name}", {**INPUT_COLUMNS[table.name], "line_id": "bigint"}, _BY_PERIOD
+    )
     for table in (RECEIPTS, MOVEMENTS)
 }
 
@@ -285,7 +289,12 @@ _REPLAY_QUANTITIES = dict.fromkeys(("booked_qty", "replayed_qty"), "bigint")
 _REPLAY_AMOUNTS = ("booked_amt", "replayed_amt")
 REPLAY = Table(
     "replay",
-    {**_POSITION, **_REPLAY_QUANTITIES, **dict.fromkeys(_REPLAY_AMOUNTS, MONEY), "verdict": "string"},
+    {
+        **_POSITION,
+        **_REPLAY_QUANTITIES,
+        **dict.fromkeys(_REPLAY_AMOUNTS, MONEY),
+        "verdict": "string",
+    },
     _BY_PERIOD,
 )
 REPLAY_TOTALS = Table(

@@ -88,7 +88,8 @@ def _is_up_to_date(books: Books, config: CostingConfig, groups: DataFrame) -> bo
         return False
     if not books.stores_changed(period):
         return True
-    ledger, config = books.load(outputs.LEDGER, period), periods.with_local_currency(config, books.inputs)
+    config = periods.with_local_currency(config, books.inputs)
+    ledger = books.load(outputs.LEDGER, period)
     return stale_postings(ledger, books.tables(period), config).isEmpty()
 
 

@@ -53,8 +53,8 @@ def reset_stages(books: Books, period: date, *stages: Stage, even_if_closed: boo
     dated in the month to the first open period from that month on. Another costed month that loses
     or gains a line by that has these stages and its valuation marked as not done too.
 
-    Lines that the books lack are loaded first; no loaded line is read or written. If the reset would
-    reach a closed month, or one is built on this month, it is refused before any write.
+    Lines that the books lack are loaded first; no loaded line is read or written. A reset that
+    would reach a closed month, or one that a closed month builds on, is refused before any write.
     """
     tables = {table for stage in stages for table in RESET_KINDS[stage]}
     kinds = [kind for stage in stages for some in RESET_KINDS[stage].values() for kind in some]

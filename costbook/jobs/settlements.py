@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from costbook.config import CostingConfig
 from costbook.errors import ClosedPeriodError
-from costbook.functions.columns import assign, named, union_all
+from costbook.functions.columns import assign, union_all
 from costbook.jobs import outputs
 from costbook.jobs.books import Books
 from costbook.jobs.daybook import SOURCE
@@ -105,7 +105,8 @@ def _settle(books: Books, config: CostingConfig, tables: Sequence[DocumentTable]
     listed = union_all(rows.select(*_VERSION, "line_id") for rows in versions.values())
     waiting = listed.join(books.store.read(outputs.SETTLED_VERSIONS), _VERSION, "left_anti")
     is_last = F.col("version") == F.max("version").over(window_per("line"))
-    outcomes = materialize(assign(waiting, outcome=F.when(is_last, "settled").otherwise("superseded")))
+    outcome = F.when(is_last, "settled").otherwise("superseded")
+    outcomes = materialize(assign(waiting, outcome=outcome))
     if outcomes.isEmpty():
         return
 
@@ -132,7 +133,7 @@ def settle_refused_lines(books: Books, config: CostingConfig | None = None) -> D
         config = CostingConfig(min(months))
     books.require_open([config.period], config.even_if_closed)
     books.check_schemas(["item_master", "warehouse_master", "period_settings", "stock_balances"])
-    books.catch_up([])
+    books.catch_up([], [t for t in DOCUMENT_TABLES if SOURCE in books.daybook(t).origins()])
     _settle(books, with_local_currency(config, books.inputs), (*DOCUMENT_TABLES, DELIVERED))
     return settlements(books)
 

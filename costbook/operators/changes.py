@@ -26,7 +26,7 @@ def _changeable(rows: DataFrame) -> Column:
 
 
 def link_state(given: DataFrame, changes: DataFrame | None) -> DataFrame:
-    """The links. They state no amounts and equal ones change alike, so a row's digest is its key."""
+    """The links. They state no amounts and equal ones change alike, so a digest is their key."""
     rows = assign(
         given, row_key=F.unhex(F.md5(F.to_json(F.struct("*")))), as_of="CAST(NULL AS date)"
     )

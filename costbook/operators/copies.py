@@ -46,7 +46,7 @@ def pair_copies(known: DataFrame, given: DataFrame, held: DataFrame) -> DataFram
 
 
 def pair_edits(unpaired: DataFrame) -> DataFrame:
-    """The rows of `pair_copies` that have one side only, merged where a line was edited in place."""
+    """The one-sided rows of `pair_copies`, merged where a line was edited in place."""
     located = assign(unpaired, at="coalesce(was, place)", is_given="place IS NOT NULL")
     turn = F.row_number().over(window_per("at", "given_period", "is_given").orderBy("line_key"))
     # Rows that come from no file have no lasting place, so the two sides are kept apart.
@@ -63,7 +63,7 @@ def pair_edits(unpaired: DataFrame) -> DataFrame:
 def source_changes(
     table: DocumentTable, fates: DataFrame, given: DataFrame, held: DataFrame, frozen: Column
 ) -> Changes:
-    """What the `fates` of `pair_edits` mean for the held lines. Changes to `frozen` ones are refused.
+    """What the `fates` of `pair_edits` mean for the held lines, of which `frozen` ones refuse them.
 
     A line that the books have withdrawn stays withdrawn, also if the source edits it.
     """

@@ -82,7 +82,7 @@ def content_digest(table: DocumentTable) -> Column:
 
 def stage_of_kind() -> Column:
     """The name of the stage that posts a `doc_kind`. Valuation takes all that the others leave."""
-    cases = (f"WHEN doc_kind IN {kinds} THEN '{stage.name}'" for stage, kinds in POSTED_KINDS.items())
+    cases = (f"WHEN doc_kind IN {own} THEN '{stage.name}'" for stage, own in POSTED_KINDS.items())
     return F.expr(f"CASE {' '.join(cases)} ELSE '{Stage.VALUATION.name}' END")
 
 
@@ -191,10 +191,11 @@ def with_posting_stage(groups: DataFrame, warehouses: DataFrame) -> DataFrame:
     return assign(groups, stage=stage).drop("_local_here", "_local_there")
 
 
+def group_totals() -> list[Column]:
+    """The aggregates that add up the control totals of groups."""
+    return named(line_count="sum(line_count)", checksum="sum(checksum)")
+
+
 def stage_fingerprints(staged_groups: DataFrame) -> DataFrame:
     """Per period and stage, the number and the checksum of the lines that the stage reads."""
-    return (
-        staged_groups.where("stage IS NOT NULL")
-        .groupBy("ap_date", "stage")
-        .agg(*named(line_count="sum(line_count)", checksum="sum(checksum)"))
-    )
+    return staged_groups.where("stage IS NOT NULL").groupBy("ap_date", "stage").agg(*group_totals())

@@ -26,21 +26,22 @@ _KEY = (*LINE, "kind", "store_code", "item_color")
 
 
 def _valued_movements(table: DocumentTable, tables: Tables, config: CostingConfig) -> DataFrame:
-    lines = kept_lines(table, tables, config.non_stock_patterns)
-    lines, kind = assign(lines, item_color=table.sku), "'inventory_adjustment'"
+    lines = assign(kept_lines(table, tables, config.non_stock_patterns), item_color=table.sku)
+
+    def moved(rows: DataFrame, *keep: str) -> DataFrame:
+        return rows.select(*LINE, "sign", "item_color", *keep, *movements(table))
+
     if table is ADJUSTMENTS:
-        kind, price, value = "kind", "amount", F.col("price")
-    elif table is RECEIPTS:
+        return moved(lines, "kind", "amount")
+    if table is RECEIPTS:
         rates = exchange_rates(tables["period_settings"], config.local_currency, "ap_date")
         in_currency = derive_receipt_currency(lines, tables["item_master"])
-        lines = lookup(in_currency, rates.distinct(), ["ap_date", "currency"])
-        kind, price = "'receipt_adjustment'", times("qty * unit_price", "exchange_rate")
-        value = F.col("price")
-    else:
-        costs = provisional_costs(tables["stock_balances"], config.period)
-        lines, price, value = lookup(lines, costs, ["item_color"]), "unit_cost", money("qty * price")
-    moved = lines.select(*LINE, "sign", "item_color", *named(kind=kind, price=price), *movements(table))
-    return moved.select(*_KEY, *named(qty="sign * qty", amount=F.col("sign") * value))
+        rated = lookup(in_currency, rates.distinct(), ["ap_date", "currency"])
+        priced = assign(rated, amount=times("qty * unit_price", "exchange_rate"))
+        return assign(moved(priced, "amount"), kind="'receipt_adjustment'")
+    costs = provisional_costs(tables["stock_balances"], config.period)
+    costed = lookup(moved(lines), costs, ["item_color"])
+    return assign(costed, kind="'inventory_adjustment'", amount=money("qty * unit_cost"))
 
 
 def outstanding_differences(
@@ -57,7 +58,8 @@ def outstanding_differences(
     """
     both = ChainMap(versions, tables)
     moved = union_all(_valued_movements(table, both, config) for table in DOCUMENT_TABLES)
-    due = at_local_stores(moved, tables["warehouse_master"])
+    local = at_local_stores(moved, tables["warehouse_master"])
+    due = local.selectExpr(*_KEY, "sign * qty AS qty", "sign * amount AS amount")
     booked = settled.selectExpr(*_KEY, "-qty AS qty", "-amount AS amount")
     sums = named(ap_date=F.lit(config.period), qty=total("qty"), amount=money_total("amount"))
     return union_all([due, booked]).groupBy(*_KEY).agg(*sums).where("qty != 0 OR amount != 0")

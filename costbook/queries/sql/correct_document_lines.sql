@@ -10,15 +10,18 @@ WITH lines AS (
     UNION ALL BY NAME
     SELECT kind AS doc_kind, document_warehouse AS warehouse_code,
            item_code || color_code AS item_color,
-           [was.document_warehouse, if(kind = 'transfer', was.recipient_warehouse, NULL)] AS ends, * EXCLUDE (was)
+           [was.document_warehouse, if(kind = 'transfer', was.recipient_warehouse, NULL)] AS ends,
+           * EXCLUDE (was)
     FROM {tidied_lines@stock_movements}
     UNION ALL BY NAME
     SELECT kind AS doc_kind, store_code AS warehouse_code, * EXCLUDE (was)
     FROM {tidied_lines@stock_adjustments}
 )
-SELECT doc_kind, ap_date, doc_date, warehouse_code, recipient_warehouse, item_color, qty, update_time,
+SELECT doc_kind, ap_date, doc_date, warehouse_code, recipient_warehouse, item_color, qty,
+       update_time,
        if(ap_date = {period}
-          AND (ends IS NULL OR list_has_any(ends, (SELECT list(warehouse_code) FROM {warehouse_master})))
+          AND (ends IS NULL
+               OR list_has_any(ends, (SELECT list(warehouse_code) FROM {warehouse_master})))
           AND regexp_matches(
               translate(item_code, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'),
               'ZOO|CNBAG|R00|R08|ALT|PKG') IS NOT TRUE,

@@ -1,6 +1,7 @@
 -- A line that comes posted keeps its first version, and all later ones are refused.
 WITH versions AS (
-    SELECT *, first(ap_date) OVER line AS stored_period, first(allocated_flg) OVER line AS stored_flag,
+    SELECT *, first(ap_date) OVER line AS stored_period,
+           first(allocated_flg) OVER line AS stored_flag,
            (delivery_no = max(delivery_no) OVER (PARTITION BY line_id))::INT
                - (row_number() OVER line = 1)::INT AS sign,
            if(doc_kind LIKE '%adjustment', item_color, item_code || color_code) AS sku

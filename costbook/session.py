@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A month's costing compiles several hundred classes, most of which the next month needs again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Batches of texts for Python workers are held several times over on both sides.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

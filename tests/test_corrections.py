@@ -145,7 +145,7 @@ def test_a_stamp_does_not_block_the_close_and_closed_lines_stay(books_over, tmp_
 
 
 def test_tidying_twice_keeps_lines_that_only_became_equal(spark, tmp_path):
-    calendar = [dict(kind="period", ap_date=month, closed=int(month == OCT)) for month in (OCT, NOV)]
+    calendar = [dict(kind="period", ap_date=NOV, closed=0), *worked_rows()["period_settings"]]
     codes = ["W001", "W001", " w001", " w001", "wé01\t"]
     sales = [sale(code, "A100BK", 1, ap_date=month) for code in codes for month in (OCT, NOV)]
     inputs = tables(spark, period_settings=calendar, store_sales=sales)
@@ -171,7 +171,8 @@ def _supplier_rows(books):
 
 
 def test_an_invoice_corrected_at_the_source_keeps_its_lot_flag_and_period(books_over):
-    assert _supplier_rows(books_over(_corrected_invoices())) == [(11, "L1", NOV, 1), (35, "L1", NOV, 1)]
+    books = books_over(_corrected_invoices())
+    assert _supplier_rows(books) == [(11, "L1", NOV, 1), (35, "L1", NOV, 1)]
 
 
 def test_corrected_invoices_reach_only_lots_that_are_registered_later(spark, books_over, tmp_path):
@@ -179,7 +180,8 @@ def test_corrected_invoices_reach_only_lots_that_are_registered_later(spark, boo
     rows["import_invoices"].append(dict(kind="po", doc_no="ASN2", qty=5, unit_price=50))
     rows["lot_links"].append(dict(kind="po", ap_date=DEC, doc_no="ASN2", lot_no="L2"))
     rows["goods_receipts"].append(receipt("B200RD", 5, 50, ap_date=DEC, asn_invoice_no="ASN2"))
-    sent = [*_corrected_invoices()["import_invoices"][:2], rows["import_invoices"][-1] | dict(qty=6)]
+    sent = _corrected_invoices()["import_invoices"][:2]
+    sent.append(rows["import_invoices"][-1] | dict(qty=6))
     books = books_over(rows)
     jobs.correct_invoices(books, frame(spark, "import_invoices", sent))
     before = file_contents(tmp_path / "books")
@@ -221,10 +223,11 @@ def test_refused_deliveries_are_settled_once_and_taken_back(spark, tmp_path):
     books = Books(tables(spark, **rows), TableStore(spark, tmp_path))
 
     def deliver(number, received, cancelled):
-        posted = dict(delivery_no=number, ap_date=OCT, allocated_flg=1, warehouse_code="W001")
+        ends = dict(warehouse_code="W001", recipient_warehouse="S002")
+        posted = dict(delivery_no=number, ap_date=OCT, allocated_flg=1, **ends)
         lines = [
             dict(line_id=1, doc_kind="receipt", qty=received, unit_price=10),
-            dict(line_id=2, doc_kind="transfer", qty=2, recipient_warehouse="S002", cancelled=cancelled),
+            dict(line_id=2, doc_kind="transfer", qty=2, cancelled=cancelled),
         ]
         sent = frame(spark, DELIVERED.name, [posted | goods("A100BK") | line for line in lines])
         jobs.take_delivery(books, sent)

@@ -113,6 +113,17 @@ def test_an_archived_month_may_be_dropped_and_still_get_late_lines(till):
     assert file_contents(till.books_dir) == before
 
 
+@pytest.mark.parametrize(("leftovers", "copies"), [("old", 1), ("late", 2)])
+def test_what_a_drop_leaves_over_is_never_guessed(till, leftovers, copies):
+    till.write("all", line(3, flag=1), line(7))
+    jobs.archive_periods(till.books, OCT)
+    till.write("all", line(7))
+    with pytest.raises(InputError, match="leftovers"):
+        till.roll()
+    jobs.load_documents(till.books, leftovers=leftovers)
+    assert till.lines() == [(7, OCT, None)] * copies
+
+
 def test_lines_stay_live_unless_their_archive_matches_the_control_totals(spark, till):
     class LossyStore(TableStore):
         def replace_many(self, table, rows, slices):
@@ -134,7 +145,8 @@ def test_a_withdrawn_line_is_gone_wherever_it_was_booked(till):
     assert till.lines() == till.lines(NOV) == [(9, NOV, None)]
     jobs.run_outbound(till.books, CONFIG)
     assert values(till.books.load(outputs.LEDGER), "qty") == [(-9,)]
-    assert values(till.books.daybook(SALES).change_log(), "quantity", "change") == [(7, "withdrawn")]
+    log = till.books.daybook(SALES).change_log()
+    assert values(log, "quantity", "change") == [(7, "withdrawn")]
 
 
 def test_a_line_keeps_its_key_period_and_flag_through_moves_and_edits(till):

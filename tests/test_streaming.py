@@ -87,7 +87,7 @@ def test_new_invoices_and_receipts_in_order_read_no_old_activity(spark, tmp_path
         numbers = [f"ASN{n}" for n in range(1000 * (part + 1))]
         days = [None, datetime(2019, 11, 2 * part + 1), datetime(2019, 11, 2 * part + 2)]
         delivery = {
-            "import_invoices": [dict(kind="po", doc_no=number, qty=5) for number in numbers[-1000:]],
+            "import_invoices": [dict(kind="po", doc_no=new, qty=5) for new in numbers[-1000:]],
             "goods_receipts": [
                 dict(asn_invoice_no=number, doc_date=chance.choice(days), qty=chance.randint(-3, 6))
                 for number in chance.choices(numbers, k=3000)
