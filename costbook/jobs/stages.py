@@ -94,13 +94,16 @@ def store_inbound(books: Books, tables: Tables, config: CostingConfig) -> None:
 
 def store_outbound(books: Books, tables: Tables, config: CostingConfig) -> None:
     """Store the month's unpriced Decrease postings, and its kept movements with their types."""
-    typed = default_transfer_type(month_lines(MOVEMENTS, tables, config))
 
     def post() -> None:
         postings = enrich_ledger(outbound_postings(tables, config), tables)
         books.save(outputs.LEDGER, postings, config, "Decrease")
 
-    in_parallel(books.spark, post, lambda: _store_posted(books, MOVEMENTS, typed, config))
+    def store_movements() -> None:
+        typed = default_transfer_type(month_lines(MOVEMENTS, tables, config))
+        _store_posted(books, MOVEMENTS, typed, config)
+
+    in_parallel(books.spark, post, store_movements)
 
 
 def _costed_ledger(books: Books, tables: Tables, config: CostingConfig) -> DataFrame:
