@@ -65,8 +65,10 @@ def test_a_month_of_loaded_documents_is_read_by_partition(spark, plan_of, messy_
     books = Books.at(spark, messy_dir, tmp_path)
     jobs.load_documents(books)
     plan = plan_of(month_lines(SALES, books.tables(), CONFIG))
-    assert plan.count("FileScan") == 1
-    assert "2019-11-01" in plan.split("PartitionFilters: ")[1].split("]")[0]
+    lines, groups = (step for step in plan.splitlines() if "FileScan" in step)
+    assert "2019-11-01" in lines.split("PartitionFilters: ")[1].split("]")[0]
+    assert "store_sales_groups" in groups
+    assert "Exchange" not in plan.replace("BroadcastExchange", "")
 
 
 def test_sale_lines_are_sketched_before_any_shuffle(spark, spark_settings, plan_of, messy_dir):
