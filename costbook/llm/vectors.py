@@ -25,10 +25,12 @@ def count_and_width(vectors: DataFrame) -> tuple[int, int]:
     return count, width or 1
 
 
-def as_matrix(dimensions: int, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """One row per vector, in double precision. Shorter vectors are padded with zeros."""
+def as_matrix(
+    dimensions: int, vectors: pa.Array | pa.ChunkedArray, kind: type = np.float64
+) -> np.ndarray:
+    """One row per vector, by default in double precision. Shorter vectors are padded with zeros."""
     lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(vectors), dimensions))
+    matrix = np.zeros((len(vectors), dimensions), kind)
     matrix[np.arange(dimensions) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix
 

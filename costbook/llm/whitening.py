@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from costbook.llm.batches import as_lists, column_function, limit_batches, runs
 from costbook.llm.eigen import leading_eigenpairs
@@ -23,9 +25,19 @@ from costbook.llm.vectors import FINITE, as_matrix, count_and_width
 # A covariance matrix of this width takes 128 MB.
 MAX_DIMENSIONS = 4096
 
+_LONG_LIMIT = 2**63
 _MATRIX_ROWS = "place bigint, entries array<double>"
 
 
+def _finite(rows: DataFrame) -> DataFrame:
+    """The rows whose vector is not null and wholly finite. Whole numbers can only be missing."""
+    kind = rows.schema["embedding"].dataType.elementType
+    if not isinstance(kind, IntegralType):
+        return rows.where(FINITE)
+    # A search that finds nothing gives null if it passed a null. Unlike a lambda, it is compiled.
+    return rows.where("NOT array_contains(CAST(embedding AS array<double>), 0.5D)")
+
+
 def _row_lists(matrix: np.ndarray) -> pa.Array:
     return as_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
@@ -33,7 +45,9 @@ def _row_lists(matrix: np.ndarray) -> pa.Array:
 def _summed(
     vectors: DataFrame, dimensions: int, term: Callable[[np.ndarray], np.ndarray]
 ) -> np.ndarray:
-    """The sum of the matrices, `dimensions` wide, that `term` makes of each batch of vectors."""
+    """The sum of the matrices that `term` makes of each batch of vectors."""
+    of_none = term(np.zeros((0, dimensions)))
+    width = of_none.shape[1]
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(term(as_matrix(dimensions, batch["embedding"])) for batch in batches)
@@ -42,14 +56,29 @@ def _summed(
 
     def sum_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for place, parts in runs(batches, "place"):
-            total = sum(as_matrix(dimensions, part["entries"]).sum(axis=0) for part in parts)
+            total = sum(as_matrix(width, part["entries"]).sum(axis=0) for part in parts)
             yield pa.record_batch({"place": [place], "entries": [total]})
 
     limit_batches(vectors.sparkSession)
     per_task = vectors.select("embedding").mapInArrow(sum_batches, _MATRIX_ROWS)
     together = per_task.repartition("place").sortWithinPartitions("place")
     rows = together.mapInArrow(sum_tasks, _MATRIX_ROWS).toArrow().sort_by("place")
-    return as_matrix(dimensions, rows["entries"])
+    return as_matrix(width, rows["entries"]) if len(rows) else of_none
+
+
+def _about_zero(
+    vectors: DataFrame, dimensions: int, centred: Callable[[np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """In one pass, the mean and covariance of some vectors once they are `centred`."""
+
+    def products(batch: np.ndarray) -> np.ndarray:
+        extended = np.column_stack([centred(batch), np.ones(len(batch))])
+        return extended.T @ extended
+
+    sums = _summed(vectors, dimensions, products)
+    averages = sums / max(sums[-1, -1], 1)
+    mean = averages[-1, :-1]
+    return mean, averages[:-1, :-1] - np.outer(mean, mean)
 
 
 @dataclass(frozen=True, eq=False)
@@ -63,7 +92,7 @@ class Moments:
     @classmethod
     def of(cls, rows: DataFrame) -> Moments:
         """The moments of the vectors in `embedding` that are not null and wholly finite."""
-        vectors = rows.select("embedding").where(FINITE)
+        vectors = _finite(rows.select("embedding"))
         count, dimensions = count_and_width(vectors)
         if dimensions > MAX_DIMENSIONS:
             raise ValueError(f"vectors may have {MAX_DIMENSIONS} dimensions, not {dimensions}")
@@ -71,15 +100,9 @@ class Moments:
             return cls(0, np.zeros(dimensions), np.zeros((dimensions, dimensions)))
         (sums,) = _summed(vectors, dimensions, lambda batch: batch.sum(axis=0, keepdims=True))
         centre = sums / count
-
-        def products_and_sums(batch: np.ndarray) -> np.ndarray:
-            centred = batch - centre
-            return np.vstack([centred.T @ centred, centred.sum(axis=0)])
-
-        averages = _summed(vectors, dimensions, products_and_sums) / count
         # The mean of the centred vectors is the rounding error of the first pass.
-        products, missed = averages[:-1], averages[-1]
-        return cls(count, centre + missed, products - np.outer(missed, missed))
+        missed, covariance = _about_zero(vectors, dimensions, lambda batch: batch - centre)
+        return cls(count, centre + missed, covariance)
 
 
 @dataclass(frozen=True, eq=False)
@@ -109,55 +132,74 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.variances / self.moments.covariance.trace()
 
+    def _projection(self, rows: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+        """A function for tasks that whitens the rows of a matrix."""
+        mean, scaled = self.moments.mean, self.components.T / np.sqrt(self.variances)
+        projection = rows.sparkSession.sparkContext.broadcast(scaled)
+        return lambda vectors: (vectors - mean) @ projection.value
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `whitened`, with a value per component, and drop the rows that `fit` ignores.
 
         Rows are independent and keep their other columns. Dimensions beyond those fitted count for
         nothing.
         """
-        mean = self.moments.mean
-        scaled = self.components.T / np.sqrt(self.variances)
-        projection = rows.sparkSession.sparkContext.broadcast(scaled)
+        dimensions, whiten = len(self.moments.mean), self._projection(rows)
 
         def project(embeddings: pa.Array) -> pa.Array:
-            return _row_lists((as_matrix(len(mean), embeddings) - mean) @ projection.value)
+            return _row_lists(whiten(as_matrix(dimensions, embeddings)))
 
-        whitened = column_function(project, "array<double>")(F.slice("embedding", 1, len(mean)))
-        return rows.where(FINITE).withColumn("whitened", whitened)
+        whitened = column_function(project, "array<double>")(F.slice("embedding", 1, dimensions))
+        return _finite(rows).withColumn("whitened", whitened)
 
     def identity_error(self, rows: DataFrame) -> float:
-        """The largest absolute entry of the whitened rows' covariance less the identity."""
+        """The largest absolute entry of the whitened rows' covariance less the identity.
+
+        Each task whitens its rows and multiplies them at once, so they are read a single time.
+        """
         if not len(self.variances):
             return 0.0
-        found = Moments.of(self.transform(rows).select(F.col("whitened").alias("embedding")))
-        return float(np.abs(found.covariance - np.eye(len(self.variances))).max())
+        dimensions = len(self.moments.mean)
+        vectors = _finite(rows).select(F.slice("embedding", 1, dimensions).alias("embedding"))
+        _, covariance = _about_zero(vectors, dimensions, self._projection(rows))
+        return float(np.abs(covariance - np.eye(len(self.variances))).max())
+
+
+def _deviations(count: int, sums: list[int], embeddings: pa.Array) -> pa.Array:
+    """With S = n * m + r, n * x - S is n * (x - m) - r, which is small where the result fits."""
+    whole, rest = np.array([divmod(total, count) for total in sums], np.int64).T
+    vectors = as_matrix(len(sums), embeddings, np.int64)
+    exact = ((count * (vectors - whole) - rest) ** 2).sum(axis=1)
+    # Longs wrap round unseen, but the distance between two of them always fits without a sign.
+    distances = (np.maximum(vectors, whole) - np.minimum(vectors, whole)).view(np.uint64)
+    rough = ((np.where(vectors < whole, -1.0, 1.0) * distances * count - rest) ** 2).sum(axis=1)
+    return pa.array(exact, mask=(exact < 0) | (rough > 1.5 * _LONG_LIMIT))
 
 
-def exact_deviation(rows: DataFrame) -> Column:
-    """For whole-number vectors x, the sum of (n * x - S)^2, with their number n and their sum S.
+def with_exact_deviation(rows: DataFrame, count: int) -> DataFrame:
+    """The `count` whole-number vectors x with `deviation`, the sum of (n * x - S)^2.
 
-    That is n^2 times the squared distance from the mean, without any rounding. It is null where it
-    does not fit a long.
+    Here n is their number and S their sum, so that is n^2 times the squared distance from the mean,
+    without any rounding. It is null where it does not fit a long.
     """
-    vectors = rows.select("embedding").where(FINITE)
+    vectors = _finite(rows)
     entries = vectors.select(F.posexplode("embedding"))
-    sums = entries.groupBy("pos").agg(F.sum(F.col("col").cast("decimal(28,0)")).alias("total"))
-    listed = ", ".join(f"{total}BD" for _, total in sorted(sums.collect())) or "0"
-    gap = f"try_cast({vectors.count()}BD * coalesce(x, 0) - total AS bigint)"
-    gaps = f"zip_with(embedding, array({listed}), (x, total) -> {gap})"
-    return F.expr(f"aggregate({gaps}, 0L, (sum, gap) -> try_add(sum, try_multiply(gap, gap)))")
+    totals = entries.groupBy("pos").agg(F.sum(F.col("col").cast("decimal(28,0)")))
+    sums = [int(total) for _, total in sorted(totals.collect())] or [0]
+    deviation = column_function(partial(_deviations, max(count, 1), sums), "bigint")
+    return vectors.withColumn("deviation", deviation("embedding"))
 
 
 def whitening_report(embeddings: DataFrame, components: int) -> DataFrame:
     """Whiten whole-number vectors, such as quantised ones, and list the result for inspection.
 
     There is a row per vector and component, with `vec_id`, `component` (from 1), the number of
-    vectors `n`, the vector's `exact_deviation`, its `whitened` value, the share that the component
+    vectors `n`, the vector's exact `deviation`, its `whitened` value, the share that the component
     has `explained`, and the `identity_error` of the whole. `Whitening.fit` says which rows count.
     """
     rows = embeddings.select("vec_id", "embedding")
     model = Whitening.fit(rows, components)
-    whitened = model.transform(rows.withColumn("deviation", exact_deviation(rows)))
+    whitened = with_exact_deviation(rows, model.moments.count).transform(model.transform)
     return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),

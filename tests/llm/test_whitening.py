@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from costbook.llm.eigen import leading_eigenpairs, tridiagonalise
-from costbook.llm.whitening import MAX_DIMENSIONS, Whitening, whitening_report
+from costbook.llm.whitening import MAX_DIMENSIONS, Whitening, whitening_report, with_exact_deviation
 from tests.llm.corpus import cluttered, plan_of
 
 
@@ -102,6 +102,17 @@ def test_a_deviation_beyond_a_long_is_null(spark):
     assert sorted(report.select("whitened", "deviation").collect()) == [(-1, None), (1, None)]
 
 
+@pytest.mark.parametrize(
+    "firsts",
+    [[0, 3037000499], [0, 3037000500], [-(2**63), 2**63 - 1, 0], [2**62, 2**62 + 2**20, 2**62 + 1]],
+)
+def test_deviations_are_exact_up_to_the_edge_of_a_long(spark, firsts):
+    rows = _embeddings(spark, [[first, -7] for first in firsts], pa.int64())
+    found = with_exact_deviation(rows, len(firsts)).select("vec_id", "deviation")
+    exact = [(len(firsts) * first - sum(firsts)) ** 2 for first in firsts]
+    assert dict(found.collect()) == {n: d if d < 2**63 else None for n, d in enumerate(exact)}
+
+
 def test_vectors_too_wide_for_a_covariance_are_refused(spark):
     with pytest.raises(ValueError, match="dimensions"):
         Whitening.fit(_embeddings(spark, [[1.0] * (MAX_DIMENSIONS + 1)]), 4)
