@@ -102,6 +102,11 @@ def _review(args: argparse.Namespace) -> DataFrame:
     return jobs.review_postings(_books(args), _config(args))
 
 
+def _bases(args: argparse.Namespace) -> DataFrame:
+    """Show the rates, fees, links, stock and master data that changed after a month was costed."""
+    return jobs.review_bases(_books(args), _config(args))
+
+
 def _archive(args: argparse.Namespace) -> None:
     """Move the lines of a closed month, or of a range of them, to the archive."""
     first = _config(args).period
@@ -157,7 +162,8 @@ def _close(args: argparse.Namespace) -> None:
     closed, _ = jobs.close_period(_books(args), _config(args))
     if not closed:
         raise CostingError(
-            f"{args.period} has unposted lines or needs costing; see close_period_check and review"
+            f"{args.period} has unposted lines or needs costing;"
+            " see close_period_check, review and bases"
         )
 
 
@@ -214,7 +220,7 @@ def _parser() -> argparse.ArgumentParser:
         for option, choices in CHOICES.items():
             sub.add_argument(f"--{option.replace('_', '-')}", choices=choices, default=choices[0])
         sub.add_argument("--exact-overhead-base", action="store_true")
-        if command in (_load, _roll, _lines, _settle, _review, _holdings, _restate, _query):
+        if command in (_load, _roll, _lines, _settle, _review, _bases, _holdings, _restate, _query):
             sub.add_argument("--out", help="new folder for all result rows; else some are shown")
             sub.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
         if command in (_resume, _archive, _query):
@@ -230,7 +236,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     for command in (
         *(_deliver, _roll, _tidy, _settle, _open, _run, _resume, _reset, _rerun),
-        *(_review, _close, _archive, _holdings),
+        *(_review, _bases, _close, _archive, _holdings),
     ):
         add(command.__name__.lstrip("_"), command)
     add("lines", _lines).add_argument("table", choices=_TABLES)

@@ -1,6 +1,7 @@
 """The jobs of a month-end close. Each takes the Books to work on and stores its results there."""
 
 from costbook.jobs.archive import archive_periods, holdings
+from costbook.jobs.bases import review_bases
 from costbook.jobs.books import Books
 from costbook.jobs.controls import replay_month, review_postings
 from costbook.jobs.corrections import correct_invoices, correct_lines, tidy_documents
@@ -47,6 +48,7 @@ __all__ = [
     "reset_stages",
     "restate_exchange_rate",
     "resume_month",
+    "review_bases",
     "review_postings",
     "roll_late_documents",
     "run_inbound",

@@ -150,8 +150,8 @@ class Books:
         dependent = (month for month in self.started_months() if month > period)
         self.require_open([period, *dependent], even_if_closed)
 
-    def run_stage(self, period: date, stage: Stage, store_output: Callable[[], None]) -> None:
-        """Store a stage's output and the totals of its lines, then flag the lines, then the stage.
+    def run_stage(self, period: date, stage: Stage, *writes: Callable[[], None]) -> None:
+        """Do a stage's writes and store its line totals, then flag the lines, then the stage.
 
         Two stages may run at once.
         """
@@ -168,7 +168,7 @@ class Books:
         def flagged(groups: DataFrame) -> DataFrame:
             return mark_allocated(with_posting_stage(groups, warehouses), own)
 
-        in_parallel(self.spark, store_output, store_totals)
+        in_parallel(self.spark, *writes, store_totals)
         in_parallel(self.spark, *(partial(book.rebook, flagged) for book in daybooks))
         flag = periods.stage_flags([stage], done=True)
         with self._finishing:
@@ -390,9 +390,7 @@ class Books:
     def load(self, table: Table, *part: object) -> DataFrame:
         """A stored table, or one period or smaller part of it, without its audit stamps."""
         if table in outputs.KEPT_AS_CHANGES:
-            return self.state(table, *part).drop(
-                *outputs.AUDIT_STAMPS, "as_of", "row_key", "as_loaded"
-            )
+            return self.state(table, *part).drop(*outputs.AUDIT_STAMPS, *changes.WORKING_COLUMNS)
         return self.store.read(table, *part).drop(*outputs.AUDIT_STAMPS)
 
     def save(self, table: Table, rows: DataFrame, config: CostingConfig, *part: str) -> DataFrame:
@@ -406,9 +404,9 @@ class Books:
         self.store.replace(table, rows, config.period, *part)
         return self.load(table, config.period, *part)
 
-    def save_changes(self, table: Table, state: DataFrame, period: date) -> None:
-        """Store the rows of a `state` that the period has changed."""
-        self.store.replace(table, changes.changed_rows(state, period), period)
+    def save_links(self, links: DataFrame, period: date) -> None:
+        """Store the marks that the period has put on a `state` of the links."""
+        self.store.replace(outputs.LINKS, changes.link_marks(links, period), period)
 
     def save_register(self, register: DataFrame, config: CostingConfig) -> None:
         """Store the period's changes to the lot register, with audit stamps."""
@@ -418,4 +416,5 @@ class Books:
             create_time=F.coalesce("create_time", F.when(F.col("is_new"), now)),
             update_time=F.when(changed, now).otherwise(F.col("update_time")),
         )
-        self.save_changes(outputs.LOTS, stamped, config.period)
+        own = changes.changed_rows(stamped, config.period)
+        self.store.replace(outputs.LOTS, own, config.period)

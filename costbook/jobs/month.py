@@ -17,6 +17,7 @@ from costbook.config import CostingConfig
 from costbook.errors import StageOrderError
 from costbook.functions.dates import period_range
 from costbook.jobs import outputs
+from costbook.jobs.bases import changed_bases, stages_of, store_bases
 from costbook.jobs.books import STAGE_CLASSES, STAGE_TABLES, Books
 from costbook.jobs.daybook import Daybook
 from costbook.jobs.periods import open_rules, open_settings, record_exchange_rate
@@ -98,7 +99,8 @@ def _cost(books: Books, config: CostingConfig, stages: set[Stage]) -> None:
     period, tables = config.period, start_stages(books, config, stages)
 
     def run(stage: Stage) -> None:
-        books.run_stage(period, stage, partial(_STORE[stage], books, tables, config))
+        output = partial(_STORE[stage], books, tables, config)
+        books.run_stage(period, stage, output, partial(store_bases, books, tables, config, stage))
         log.info("%s: %s stage stored", period, stage.name.lower())
 
     in_parallel(books.spark, *(partial(run, stage) for stage in STAGE_CLASSES if stage in stages))
@@ -140,8 +142,8 @@ def run_months_in_order(books: Books, config: CostingConfig, last: date) -> None
     """Cost the months from the config's to `last`, each from what the one before left.
 
     Finished work is skipped, so after a stop the same call continues where it ended. Work that
-    builds on a month which has been costed again since, or whose lines have changed, does not count
-    as finished.
+    builds on a month which has been costed again since does not count as finished, nor does work of
+    an open month whose lines, rates, fees, links, stock or master data have changed.
     """
     config, months = _checked(books, config, Stage), period_range(config.period, last)
     if pending := list(dropwhile(lambda month: not _pending(books, month), months)):
@@ -151,8 +153,11 @@ def run_months_in_order(books: Books, config: CostingConfig, last: date) -> None
     for period in months:
         month = replace(config, period=period)
         settle_source_changes(books, month)
-        if stages := _pending(books, period):
-            _cost(books, month, stages)
+        stages = _pending(books, period)
+        if stages != set(Stage) and period not in books.closed_months():
+            stages |= stages_of(changed_bases(books, month))
+        if stages:
+            _cost(books, month, stages | {Stage.VALUATION})
 
 
 def resume_month(books: Books, config: CostingConfig) -> None:

@@ -112,6 +112,16 @@ STAGE_INPUTS = Table(
     ("ap_date", "stage"),
 )
 
+_BASIS_ENTRY = {"ap_date": "date", **dict.fromkeys(("stage", "basis", "key"), "string")}
+
+# The rates, fees, links, stock totals and master data that each stage read, and what has changed.
+STAGE_BASES = Table("stage_bases", {**_BASIS_ENTRY, "value": "string"}, ("ap_date", "stage"))
+CHANGED_BASES = Table(
+    "changed_bases",
+    {**_BASIS_ENTRY, "costed_value": "string", "current_value": "string"},
+    _BY_PERIOD,
+)
+
 ARCHIVE = {
     table: Table(f"archived_{stored.lines.name}", _line_columns(table), ("ap_date", "given_period"))
     for table, stored in DAYBOOKS.items()
@@ -181,10 +191,18 @@ CORRECTED_INVOICES = Table(
     },
 )
 
-# Each month (`as_of`) stores its stamps on invoices, and the links and lots that it changed.
+# Each month (`as_of`) stores its stamps on invoices, its marks on links and the lots it changed.
 INVOICES = Table("import_invoices", {**STAMP_COLUMNS, "as_of": "date"}, ("as_of",))
 LINKS = Table(
-    "lot_links", {**INPUT_COLUMNS["lot_links"], "row_key": "binary", "as_of": "date"}, ("as_of",)
+    "lot_links",
+    {
+        "doc_no": "string",
+        "lot_no": "string",
+        "given_until": "date",
+        "allocated_flg": "int",
+        "as_of": "date",
+    },
+    ("as_of",),
 )
 LOTS = Table(
     "import_lots",

@@ -14,6 +14,7 @@ from costbook.functions.columns import assign, named, one_row, pad_columns
 from costbook.functions.dates import booked_to
 from costbook.functions.money import money
 from costbook.jobs import outputs
+from costbook.jobs.bases import changed_bases
 from costbook.jobs.books import Books
 from costbook.operators import periods
 from costbook.operators.documents import DOCUMENT_NAMES
@@ -82,10 +83,12 @@ def record_exchange_rate(
 
 
 def _is_up_to_date(books: Books, config: CostingConfig, groups: DataFrame) -> bool:
-    """Whether a month's costing is finished, and made from just the lines in its `groups`."""
+    """Whether a month's costing is finished, and made from its `groups` and present bases."""
     period = config.period
     if books.finished_stages(period) != set(Stage) or period in books.outdated_stages(groups):
         return False
+    if not changed_bases(books, config).isEmpty():
+        return False
     if not books.stores_changed(period):
         return True
     config = periods.with_local_currency(config, books.inputs)
@@ -98,6 +101,7 @@ def close_period(books: Books, config: CostingConfig) -> tuple[bool, DataFrame]:
 
     Both are told from stored totals: the lines that are still unposted, and the checksum of those
     that each stage read. So no loaded line is read, unless its file or the stores have changed.
+    A month with `changed_bases`, such as a rate corrected after costing, is refused as well.
 
     Returns whether the month was closed, and the check of every period as it stood before. A
     refusal changes nothing.

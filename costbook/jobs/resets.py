@@ -107,4 +107,4 @@ def _other_costed_months(
 def _reset_links(books: Books, period: date) -> None:
     links = books.state(outputs.LINKS, period)
     unflagged = documents.reset_allocation_flags(links, period, F.col("kind") == "po")
-    books.save_changes(outputs.LINKS, unflagged, period)
+    books.save_links(unflagged, period)

@@ -87,7 +87,7 @@ def store_inbound(books: Books, tables: Tables, config: CostingConfig) -> None:
         stamps = invoices.stamps_on(books.given_invoices(), linked, received)
         books.store.replace(outputs.INVOICES, stamps, period)
         links = lots.mark_received_links(tables["lot_links"], receipts, period)
-        books.save_changes(outputs.LINKS, links, period)
+        books.save_links(links, period)
 
     in_parallel(books.spark, allocate_and_post, store_purchase_documents)
 

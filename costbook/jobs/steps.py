@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from collections import ChainMap
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from costbook.config import CostingConfig
 from costbook.errors import StageOrderError
 from costbook.jobs import outputs
+from costbook.jobs.bases import store_bases
 from costbook.jobs.books import Books
 from costbook.jobs.month import start_stages
 from costbook.jobs.stages import register_with_new_lots, store_increases, store_receipts
@@ -83,7 +85,8 @@ def post_inbound(books: Books, config: CostingConfig) -> None:
         receipts = store_receipts(books, tables, config)
         store_increases(books, tables, config, receipts, books.load(outputs.LOT_RECEIPTS, period))
 
-    books.run_stage(period, Stage.INBOUND, post)
+    bases = partial(store_bases, books, tables, config, Stage.INBOUND)
+    books.run_stage(period, Stage.INBOUND, post, bases)
 
 
 def mark_purchase_documents(books: Books, config: CostingConfig) -> tuple[DataFrame, DataFrame]:
@@ -97,7 +100,7 @@ def mark_purchase_documents(books: Books, config: CostingConfig) -> tuple[DataFr
     received = invoices.received_documents(receipts)
     in_parallel(
         books.spark,
-        lambda: books.save_changes(outputs.LINKS, links, period),
+        lambda: books.save_links(links, period),
         lambda: _stamp_invoices(books, period, received, "linked", "lot_no"),
     )
     return links, marked

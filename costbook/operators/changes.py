@@ -1,6 +1,6 @@
 """Links and lots as the input rows with the changes that months have made to them.
 
-These tables span periods. A month stores only the rows it changed, under its own `as_of`, so it can
+These tables span periods. A month stores only what it changed, under its own `as_of`, so it can
 be costed again from exactly what the earlier months left, and rows that reach the inputs later are
 seen. Each row of a state carries `as_loaded`, by which `changed_rows` tells what a step did to it.
 """
@@ -12,10 +12,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costbook.functions.columns import assign
+from costbook.functions.columns import assign, named
 from costbook.operators.keyed import condense, lookup, upsert
 from costbook.operators.lots import CHARGES
 
+WORKING_COLUMNS = ("as_of", "given_period", "given_until", "as_loaded")
+
+_LINK_KEY = ("doc_no", "lot_no")
+_MARKED = ("ap_date", "allocated_flg", "as_of", "given_until")
 _LINK_STATE = ("ap_date", "lot_no", "allocated_flg")
 _LOT_EVENTS = ("is_new", "is_received")
 
@@ -25,19 +29,44 @@ def _changeable(rows: DataFrame) -> Column:
     return F.struct(*(name for name in names if name in rows.columns))
 
 
-def link_state(given: DataFrame, changes: DataFrame | None) -> DataFrame:
-    """The links. They state no amounts and equal ones change alike, so a digest is their key."""
-    rows = assign(
-        given, row_key=F.unhex(F.md5(F.to_json(F.struct("*")))), as_of="CAST(NULL AS date)"
-    )
-    if changes is not None:
-        names = ("as_of", *_LINK_STATE)
-        latest = condense(changes, ["row_key"], _change=f"max(struct({', '.join(names)}))")
-        applied = {name: f"IF(_change IS NULL, {name}, _change.{name})" for name in names}
-        rows = assign(lookup(rows, latest, ["row_key"]), **applied).drop("_change")
+def link_state(given: DataFrame, marks: DataFrame | None) -> DataFrame:
+    """The links as the `link_marks` of some months leave them, each with its `given_period`.
+
+    A mark belongs to an invoice and a lot, so it outlasts edits of the link's other columns. But a
+    link given for a later period than any that the mark has met is a new assignment, and open.
+    """
+    never = "CAST(NULL AS date)"
+    rows = assign(given, given_period="ap_date", as_of=never, given_until=never)
+    if marks is not None:
+        per_month = "sort_array(collect_list(struct(as_of, given_until, allocated_flg)))"
+        marked = assign(condense(marks, _LINK_KEY, _marks=per_month), kind="'po'")
+        rows = lookup(rows, marked, ["kind", *_LINK_KEY], nulls_match=True)
+        unmarked = F.struct(*_MARKED)
+        rows = assign(rows, _link=F.coalesce(F.aggregate("_marks", unmarked, _applied), unmarked))
+        rows = assign(rows, **{name: f"_link.{name}" for name in _MARKED}).drop("_marks", "_link")
     return assign(rows, as_loaded=_changeable(rows))
 
 
+def _applied(link: Column, mark: Column) -> Column:
+    covered = F.coalesce("given_period", mark.as_of) <= mark.given_until
+    in_month = (link.ap_date == mark.as_of) | (covered & ~link.allocated_flg.eqNullSafe(1))
+    after = F.struct(mark.as_of.alias("ap_date"), *(mark[name].alias(name) for name in _MARKED[1:]))
+    return F.when(in_month, after).otherwise(link)
+
+
+def link_marks(state: DataFrame, period: date) -> DataFrame:
+    """One mark per invoice and lot whose links the period has flagged, or reset.
+
+    Open links given for a period up to `given_until` have moved into the month; if that is null,
+    none has. Those now in the month have the mark's `allocated_flg`.
+    """
+    moved_now = F.when(F.col("allocated_flg") == 1, F.greatest("given_period", F.lit(period)))
+    moved_before = F.when(F.col("as_of") == period, F.col("given_until"))
+    until = F.max(F.greatest(moved_now, moved_before))
+    links = changed_rows(state, period).groupBy(*_LINK_KEY)
+    return links.agg(*named(given_until=until, allocated_flg="max(allocated_flg)"))
+
+
 def register_state(given: DataFrame, changes: DataFrame | None, period: date | None) -> DataFrame:
     """The lot register, in which `is_new` and `is_received` speak of `period`.
 

@@ -19,17 +19,21 @@ RECEIPT = "Stockin"
 RESIDUAL_NOTE = "ExchangeRate Adjustment:"
 
 
-def derive_receipt_currency(receipts: DataFrame, items: DataFrame) -> DataFrame:
-    """Give each receipt the currency of its style's vendor, whatever was keyed in.
+def style_currencies(items: DataFrame) -> DataFrame:
+    """Per `item_code`, the `currency` of its vendor.
 
     Where the colours of a style name different vendors, the greatest account number decides.
     """
-    styles = condense(
+    return condense(
         items.where("vendor_account_number IS NOT NULL"),
         ["item_code"],
         currency="max(struct(vendor_account_number, vendor_currency)).vendor_currency",
     )
-    return lookup(receipts.drop("currency"), styles, ["item_code"])
+
+
+def derive_receipt_currency(receipts: DataFrame, items: DataFrame) -> DataFrame:
+    """Give each receipt the currency of its style's vendor, whatever was keyed in."""
+    return lookup(receipts.drop("currency"), style_currencies(items), ["item_code"])
 
 
 def prepare_receipts(receipts: DataFrame, items: DataFrame, links: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ INVENTORY_ADJUSTMENT = "InventoryAdjustment"
 DAY_IN_PERIOD = "least(greatest(CAST(doc_date AS date), ap_date), last_day(ap_date))"
 
 STORE_ATTRIBUTES = ("profit_center", "store_type")
-ITEM_ATTRIBUTES = ("vendor_account_number", "brand", "fn_season", "retail_price")
+POSTED_ITEM_ATTRIBUTES = ("vendor_account_number", "brand")
+ITEM_ATTRIBUTES = (*POSTED_ITEM_ATTRIBUTES, "fn_season", "retail_price")
 
 
 def in_local_currency(local_currency: str) -> list[Column]:
@@ -144,9 +145,7 @@ def attach_item_attributes(
 def enrich_ledger(ledger: DataFrame, tables: Tables) -> DataFrame:
     """Fill profit centre, store type, vendor and brand where the document gave none."""
     located = attach_store_attributes(ledger, tables["warehouse_master"])
-    return attach_item_attributes(
-        located, tables["item_master"], ("vendor_account_number", "brand")
-    )
+    return attach_item_attributes(located, tables["item_master"], POSTED_ITEM_ATTRIBUTES)
 
 
 def drop_unpooled_rows(rows: DataFrame) -> DataFrame:

@@ -100,6 +100,93 @@ def test_a_store_that_loses_its_type_is_found_although_no_line_changed(books_ove
     assert books.finished_stages(NOV) == {Stage.INBOUND}
 
 
+def test_changed_bases_block_the_close_and_are_named(books_over):
+    rows = worked_rows()
+    rows["period_settings"][2]["rate"] = 8
+    rows["period_settings"][3]["rate"] = 0.2
+    rows["import_invoices"].append(dict(kind="other", ap_date=NOV, amount=25))
+    rows["lot_links"][1]["lot_no"] = "L2"
+    rows["import_lots"] = [dict(lot_no="L1", ap_date=NOV, allocated_all_freight_flg=NOV)]
+    rows["item_master"][0]["vendor_currency"] = "EUR"
+    rows["item_master"][2]["fn_season"] = "18SS"
+    rows["item_master"][3]["brand"] = "GWP"
+    rows["warehouse_master"][2]["store_type"] = "Outlet"
+    rows["stock_balances"][0]["store_code"] = "S002"
+    counted = dict(kind="count", count_time=datetime(2019, 12, 1))
+    rows["stock_balances"].append(rows["stock_balances"][0] | counted)
+    rows["impairment_rules"] = [dict(ap_date=NOV, store_type="Retail", fn_season="19SS")]
+    books = books_over(rows)
+    assert not jobs.close_period(books, CONFIG)[0]
+    assert books.finished_stages(NOV) == set(Stage)
+
+    found = jobs.review_bases(books, CONFIG)
+    assert values(found, "basis", "stage", "key") == [
+        ("counted_stock", "VALUATION", "all"),
+        ("exchange_rate", "INBOUND", "USD"),
+        ("fees", "INBOUND", "all"),
+        ("impairment_rule", "VALUATION", '{"store_type":"Retail","fn_season":"19SS"}'),
+        ("item", "INBOUND", "C400BL"),
+        ("item", "OUTBOUND", "C400BL"),
+        ("item", "VALUATION", "C400BL"),
+        ("item", "VALUATION", "G300WH"),
+        ("link", "INBOUND", 'tariff ["T1",""]'),
+        ("lot_settlement", "INBOUND", "L1"),
+        ("markup_rate", "VALUATION", "all"),
+        ("opening_stock", "VALUATION", "all"),
+        ("store", "OUTBOUND", "D003"),
+        ("store", "VALUATION", "D003"),
+        ("vendor_currency", "INBOUND", "A100"),
+    ]
+    assert values(found.where("stage = 'INBOUND'"), "costed_value", "current_value") == [
+        (None, "freight"),
+        ("50.000000", "75.000000"),
+        ("7.000000", "8.000000"),
+        ("L1", "L2"),
+        ("USD", "EUR"),
+        tuple(f'{{"vendor_account_number":"V2","brand":"{name}"}}' for name in ("LUX", "GWP")),
+    ]
+    assert not books.finished_stages(NOV)
+
+
+def test_news_for_other_months_and_unused_masters_do_not_block_the_close(books_over):
+    rows = worked_rows()
+    rows["period_settings"].append(rows["period_settings"][2] | dict(ap_date=DEC, rate=8))
+    rows["import_invoices"].append(dict(kind="other", ap_date=DEC, amount=25))
+    rows["lot_links"].append(dict(kind="po", ap_date=DEC, doc_no="ASN2", lot_no="L2"))
+    rows["warehouse_master"].append(dict(warehouse_code="S009", store_type="Outlet"))
+    new_style = dict(style_color_code="N900BK", item_code="N900")
+    rows["item_master"].append(rows["item_master"][0] | new_style)
+    books = books_over(rows)
+    assert jobs.review_bases(books, CONFIG).isEmpty()
+    assert jobs.close_period(books, CONFIG)[0]
+
+
+def test_resuming_after_a_corrected_rate_costs_only_the_stages_that_read_it(books_over):
+    rows = worked_rows()
+    rows["period_settings"][2]["rate"] = 8
+    books = books_over(rows)
+    outbound = books.store.slices(outputs.POSTED[MOVEMENTS])
+    jobs.resume_month(books, CONFIG)
+    assert books.store.slices(outputs.POSTED[MOVEMENTS]) == outbound
+    assert set(values(jobs.replay_month(books, CONFIG), "verdict")) == {("agrees",)}
+    assert jobs.close_period(books, CONFIG)[0]
+
+
+def test_an_edited_link_keeps_its_mark_and_a_later_one_is_open(books_over):
+    rows = worked_rows()
+    link = rows["lot_links"][0]
+    rows["lot_links"] += [link | dict(ap_date=DEC), link | dict(doc_no="ASN2")]
+    link.update(ap_date=OCT, allocated_flg=0, customs_no="C1")
+    links = books_over(rows).load(outputs.LINKS)
+    assert values(links, "doc_no", "ap_date", "allocated_flg") == [
+        ("ASN1", NOV, 1),
+        ("ASN1", DEC, None),
+        ("ASN2", NOV, None),
+        ("F1", NOV, None),
+        ("T1", NOV, None),
+    ]
+
+
 def test_corrections_in_the_books_outlast_the_source_and_are_reviewed(books_over):
     books = books_over(worked_rows())
     ledger, sales = values(books.load(outputs.LEDGER)), books.documents(SALES)
