@@ -1,7 +1,10 @@
 """Approximate nearest neighbours by inner product, from multiprobe cross-polytope tables.
 
 Every vector lies in one bucket per table, by its direction. A query visits its nearest buckets of
-each table, and what it meets there is ranked exactly, on the original vectors in double precision.
+each table. They hold compact codes, which narrow what it meets down to a shortlist without loss
+(see `shortlists`). That is ranked exactly, on the original vectors in double precision. Only where
+scores lie too close for codes are a query's buckets filled with the originals.
+
 How many buckets it takes is measured, not guessed: a bounded sample of queries is answered by brute
 force, and the search probes as widely as those needed. Clustered data then costs few probes, and
 data without structure or with very uneven lengths costs many, but recall holds for both.
@@ -13,6 +16,7 @@ component takes no part. Vectors of different lengths are padded with zeros.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,9 +26,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from costbook.llm.batches import as_lists, column_function, flat_map, places_in
+from costbook.llm.batches import BATCH_BYTES, as_lists, column_function, flat_map, places_in
 from costbook.llm.cross_polytope import CrossPolytopeTables
-from costbook.llm.frames import first_per, hash_sample, measured
+from costbook.llm.frames import first_per, hash_sample, materialize_bulk, measured
+from costbook.llm.shortlists import SHORTLISTS, Shortlisting, encode
 from costbook.llm.vectors import HAS_DIRECTION, as_matrix, identified_vectors
 from costbook.operators.keyed import lookup
 from costbook.sources.scratch import materialize
@@ -53,6 +58,11 @@ def _best_lists(k: int, query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.n
     }
 
 
+def _inner_products(asked: np.ndarray, held: np.ndarray, pairs: tuple = (..., ...)) -> np.ndarray:
+    """Of rows of two matrices, summed in a fixed order so that equal vectors get equal scores."""
+    return sum(ours[pairs[0]] * theirs[pairs[1]] for ours, theirs in zip(asked.T, held.T))
+
+
 def _rank_block(k: int, dimensions: int, queries: pa.Table, vectors: pa.Table) -> dict:
     """Each query's best `k` of a block of vectors.
 
@@ -72,10 +82,7 @@ def _rank_block(k: int, dimensions: int, queries: pa.Table, vectors: pa.Table) -
         slack = 1e-12 * np.abs(part).sum(axis=1) * np.abs(held).max()
         least = np.partition(rough, place, axis=1)[:, place] - slack
         query, vector = np.nonzero((rough >= least[:, None]) & others)
-        scores = np.zeros(len(query))
-        for ours, theirs in zip(part.T, held.T):
-            scores += ours[query] * theirs[vector]
-        found.append((ids[query], vec_ids[vector], scores))
+        found.append((ids[query], vec_ids[vector], _inner_products(part, held, (query, vector))))
     return _best_lists(k, *map(np.concatenate, zip(*found)))
 
 
@@ -88,9 +95,11 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     """The best `k` per query of many partial lists, in which a vector may come up repeatedly."""
     together = found.repartition("query_id").sortWithinPartitions("query_id")
     merged = flat_map(together, partial(_merge_lists, k), _FOUND)
-    pairs = merged.select(
-        "query_id", F.inline(F.arrays_zip("vec_ids", "scores")).alias("vec_id", "score")
-    )
+    pair = F.inline(F.arrays_zip("vec_ids", "scores")).alias("vec_id", "score")
+    return _best_pairs(merged.select("query_id", pair), k)
+
+
+def _best_pairs(pairs: DataFrame, k: int) -> DataFrame:
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
         pairs.select("query_id", rank.alias("rank"), "vec_id", "score")
@@ -117,16 +126,32 @@ def _bucket_lists(tables: CrossPolytopeTables, probes: int, embeddings: pa.Array
     return as_lists(buckets.ravel(), np.full(len(buckets), buckets[0].size))
 
 
-def _in_buckets(vectors: DataFrame, tables: CrossPolytopeTables, probes: int) -> DataFrame:
+def _with_buckets(vectors: DataFrame, tables: CrossPolytopeTables, probes: int) -> DataFrame:
     hashed = column_function(
         partial(_bucket_lists, tables, probes), "array<bigint>", 1 + _HASHED_BYTES // probes
     )
-    return vectors.withColumn("bucket", F.explode(hashed("embedding")))
+    return vectors.withColumn("buckets", hashed("embedding"))
+
+
+def _index(vectors: DataFrame, tables: CrossPolytopeTables) -> DataFrame:
+    """Each vector's `code` and its `buckets`, one per table."""
+    code = column_function(partial(encode, tables.dimensions), "binary")("embedding")
+    return materialize(_with_buckets(vectors.withColumn("code", code), tables, 1).drop("embedding"))
+
+
+def _per_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
 
 @dataclass(frozen=True)
 class Search:
-    """How to search. `sample_queries` bounds the sample that the number of probes is fitted on."""
+    """How to search.
+
+    Attributes:
+        sample_queries: Bounds the sample that the number of probes is fitted on.
+        shortlist_factor: A query with so many times `k` candidates that codes cannot tell apart
+            is searched on the original vectors. This shapes the work and never the result.
+    """
 
     k: int = 20
     target_recall: float = 0.97
@@ -135,6 +160,7 @@ class Search:
     block_rows: int = 2048
     sample_queries: int = 256
     seed: int = 0
+    shortlist_factor: int = 8
 
     def _probes_needed(
         self, vectors: DataFrame, queries: DataFrame, tables: CrossPolytopeTables
@@ -172,15 +198,66 @@ class Search:
 
         def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
             return lookup(rows, parts, ["bucket"], "inner").selectExpr(
-                "vec_id",
-                "embedding",
-                "bucket",
+                *rows.columns,
                 f"pmod(xxhash64(vec_id), {own}_parts) AS {own}_part",
                 f"explode(sequence(0, {other}_parts - 1)) AS {other}_part",
             )
 
         return dealt(entries, "held", "asked"), dealt(visits, "asked", "held")
 
+    def _per_block(
+        self, entries: DataFrame, visits: DataFrame, compare: Callable[..., dict], returns: str
+    ) -> DataFrame:
+        """What `compare` makes of the queries and the vectors of each of the `_blocks`."""
+
+        def compare_block(asked: pa.Table, held: pa.Table) -> pa.Table:
+            return pa.table(compare(asked, held))
+
+        block = ["bucket", "held_part", "asked_part"]
+        sides = self._blocks(_per_bucket(entries), _per_bucket(visits))
+        held, asked = (side.groupBy(*block) for side in sides)
+        return asked.cogroup(held).applyInArrow(compare_block, returns)
+
+    def _shortlists(self, codes: DataFrame, visits: DataFrame, rule: Shortlisting) -> DataFrame:
+        """Per `query_id` a list of `vec_ids`, or a few, and whether it is `full`."""
+        lists = self._per_block(codes, visits, rule.of_block, SHORTLISTS)
+        per_task = flat_map(lists, rule.merge, SHORTLISTS, BATCH_BYTES)
+        together = per_task.repartition("query_id").sortWithinPartitions("query_id")
+        merged = flat_map(together, rule.merge, SHORTLISTS, BATCH_BYTES)
+        full = (F.size("vec_ids") == rule.length).alias("full")
+        return materialize_bulk(merged.select("query_id", "vec_ids", full))
+
+    def _reranked(
+        self, lists: DataFrame, vectors: DataFrame, queries: DataFrame, dimensions: int
+    ) -> DataFrame:
+        """The best `k` of the shortlists, by their scores on the original vectors."""
+
+        def score(asked: pa.Array, held: pa.Array) -> pa.Array:
+            sides = (as_matrix(dimensions, side) for side in (asked, held))
+            return pa.array(_inner_products(*sides))
+
+        asking = lookup(lists, queries.toDF("query_id", "asked"), ["query_id"], "inner")
+        wanted = asking.select("query_id", "asked", F.explode("vec_ids").alias("vec_id"))
+        scores = column_function(score, "double")("asked", "embedding").alias("score")
+        pairs = lookup(wanted, vectors, ["vec_id"], "inner").select("query_id", "vec_id", scores)
+        return _best_pairs(pairs, self.k)
+
+    def _best_met(
+        self, vectors: DataFrame, index: DataFrame, queries: DataFrame, dimensions: int
+    ) -> DataFrame:
+        """Each query's best `k` of all the vectors in its `buckets`."""
+        rule = Shortlisting(self.k, self.shortlist_factor * self.k, dimensions)
+        lists = self._shortlists(index, queries, rule)
+        crowded = lists.where("full").select("query_id")
+        settled = lists.join(crowded, "query_id", "left_anti")
+        found = self._reranked(settled, vectors, queries.drop("buckets"), dimensions)
+        if not crowded.isEmpty():
+            again = lookup(queries, crowded, {"vec_id": "query_id"}, "left_semi")
+            originals = lookup(vectors, index.drop("code"), ["vec_id"], "inner")
+            exactly = partial(_rank_block, self.k, dimensions)
+            found = found.union(_ranked(self._per_block(originals, again, exactly, _FOUND), self.k))
+        return materialize_bulk(found)
+
     def nearest(self, vectors: DataFrame, queries: DataFrame) -> DataFrame:
         """Per query its `k` nearest found: `query_id`, `rank` (from 1), `vec_id` and `score`.
 
@@ -200,19 +277,12 @@ class Search:
         one_polytope = min(dimensions.bit_length(), (rows // self.k).bit_length())
         bits = max(one_polytope, (rows // self.bucket_rows).bit_length(), 1)
         tables = CrossPolytopeTables(dimensions, self.tables, bits, self.seed)
-        k, entries = self.k, _in_buckets(vectors, tables, 1)
-
-        def rank_block(asked: pa.Table, held: pa.Table) -> pa.Table:
-            return pa.table(_rank_block(k, dimensions, asked, held))
+        index = _index(vectors, tables)
 
         def answer(asking: DataFrame, probes: int) -> DataFrame:
-            held, asked = self._blocks(entries, _in_buckets(asking, tables, probes))
-            block = ["bucket", "held_part", "asked_part"]
-            lists = (
-                asked.groupBy(*block).cogroup(held.groupBy(*block)).applyInArrow(rank_block, _FOUND)
-            )
-            found = materialize(_ranked(lists, k))
-            served = found.where(F.col("rank") == k).select("query_id")
+            probing = materialize(_with_buckets(asking, tables, probes))
+            found = self._best_met(vectors, index, probing, dimensions)
+            served = found.where(F.col("rank") == self.k).select("query_id")
             wanting = asking.join(served, F.col("vec_id") == F.col("query_id"), "left_anti")
             if probes >= 2**bits or wanting.isEmpty():
                 return found

@@ -7,6 +7,8 @@ import pytest
 from costbook.llm import queries
 from costbook.llm.cross_polytope import CrossPolytopeTables, hadamard
 from costbook.llm.neighbours import Search, measure_recall
+from costbook.llm.shortlists import Codes, Shortlisting, encode
+from costbook.llm.vectors import directions
 from tests.llm.corpus import cluttered
 
 
@@ -29,6 +31,41 @@ def test_probing_starts_at_the_own_bucket_and_can_reach_all():
     assert all(sorted(buckets.ravel()) == [*range(3 * 64)] for buckets in probed)
 
 
+@pytest.mark.parametrize("size", [1e-200, 1, 1e200])
+def test_codes_bound_every_inner_product_closely(size):
+    chance = np.random.default_rng(3)
+    vectors = chance.normal(size=(300, 16)) * chance.lognormal(0, 2, (300, 16))
+    asked = directions(np.vstack([chance.normal(size=(50, 16)), vectors]))
+    lows, highs = Codes(16, encode(16, pa.array(list(size * vectors)))).bounds(asked)
+    exact = asked @ (size * vectors).T
+    assert (lows <= exact).all() and (exact <= highs).all()
+    assert ((highs - lows) / size < 0.03 * np.linalg.norm(vectors, axis=1)).all()
+
+
+def test_merged_shortlists_are_short_and_hold_the_true_best():
+    vectors = np.random.default_rng(4).normal(size=(900, 32)).astype(np.float32)
+    rows, rule = _table(vectors), Shortlisting(k=10, length=80, dimensions=32)
+    rows = rows.append_column("code", encode(32, rows["embedding"]))
+    blocks = (rows[:3], rows[:500], rows[300:], rows[:0])
+    lists = pa.concat_tables(pa.table(rule.of_block(rows[:200], block)) for block in blocks)
+    merged = rule.merge(*(column.combine_chunks() for column in lists.columns))
+    exact = vectors[:200].astype(float) @ vectors.T.astype(float)
+    np.fill_diagonal(exact, -np.inf)
+    for best, listed in zip(np.argsort(-exact)[:, :10], merged["vec_ids"].to_pylist(), strict=True):
+        assert set(best) <= set(listed) and len(listed) == len(set(listed)) < 20
+
+
+def test_codes_and_originals_give_the_same_result_also_in_a_crowd(spark):
+    vectors = np.random.default_rng(5).normal(size=(900, 16))
+    vectors[::3] = vectors[0] + vectors[::3] / 10_000
+    rows = spark.createDataFrame(_table(vectors.astype(np.float32)))
+    from_originals, from_codes = (
+        Search(k=5, tables=4, shortlist_factor=factor).nearest(rows, rows.where("vec_id < 60"))
+        for factor in (1, 8)
+    )
+    assert sorted(from_codes.collect()) == sorted(from_originals.collect())
+
+
 @pytest.mark.parametrize("spread_of_lengths", [0, 1])
 def test_recall_and_scores_of_the_query(spark, data_dir, spread_of_lengths):
     chance = np.random.default_rng(1)
