@@ -5,7 +5,9 @@ r from x, live with pivot q. The triangle inequality gives
 
     d(x, q) <= d(y, q) + r <= d(y, p) + r <= d(x, p) + 2r
 
-so x need only visit the cells that pass both tests. Of any two cells, only one visits the other.
+so x need only visit the cells that pass both tests. Moreover the straight way from x to y crosses
+the plane half-way between p and q, so one of the two lies within r / 2 of that boundary. Only
+vectors in that band are sent across. Where both are, the pair counts for the one nearer to it.
 
 A cell has two zones. Its core lies within r / 2 of the pivot, so all its pairs are close and none
 is compared. The rest is its shell. A zone is cut into blocks of bounded size, and a block with many
@@ -29,6 +31,12 @@ MINGLING, RESIDENT, VISITOR = range(ROLES)
 _SLACK = 1e-6
 
 
+def _projections(vectors: np.ndarray, axis: np.ndarray) -> np.ndarray:
+    """Of the vectors' directions, summed in a fixed order so that all tasks get the same bits."""
+    products, squares = ((vectors * other).cumsum(axis=1)[:, -1] for other in (axis, vectors))
+    return products / np.sqrt(squares)
+
+
 @dataclass(frozen=True, eq=False)
 class Pivots:
     """Unit vectors that stand for cells, for finding pairs within `radius` of each other."""
@@ -63,10 +71,32 @@ class Pivots:
         """Whether each vector visits each zone, given how far each extends from its pivot."""
         cells, own = np.arange(len(extents)) // 2, homes[:, None] // 2
         distances = self.distances(vectors)
-        limit = np.minimum(extents, np.take_along_axis(distances, own, axis=1) + self.radius)
-        # By the parity of their sum, each cell visits about half of the others.
-        sends = np.where(cells == own, homes[:, None] % 2, (cells < own) ^ (cells + own) % 2)
-        return (sends == 1) & (distances[:, cells] <= limit + self.radius + _SLACK)
+        nearest = np.take_along_axis(distances, own, axis=1)
+        limit = np.minimum(extents, nearest + self.radius)
+        # The boundary is (d(x, q)^2 - d(x, p)^2) / 2d(p, q) away from x.
+        apart = self.distances(self.points[homes // 2])
+        in_band = distances**2 - nearest**2 <= apart * self.radius + _SLACK
+        sends = np.where(cells == own, homes[:, None] % 2 == 1, in_band[:, cells])
+        return sends & (distances[:, cells] <= limit + self.radius + _SLACK)
+
+    def counted(
+        self, met: np.ndarray, visitors: np.ndarray, homes: np.ndarray, hosts: np.ndarray, zone: int
+    ) -> np.ndarray:
+        """Those pairs that `met` in the hosts' zone which count there and not in the visitor's.
+
+        Of two vectors equally near the boundary, the one from the lower cell is the visitor.
+        """
+        counted, here, cells = met.copy(), zone // 2, homes // 2
+        abroad = met.any(axis=1) & (cells != here)
+        for cell in np.unique(cells[abroad]):
+            ours = np.flatnonzero(abroad & (cells == cell))
+            theirs = np.flatnonzero(met[ours].any(axis=0))
+            axis = self.points[cell] - self.points[here]
+            nearer = np.less_equal if cell < here else np.less
+            counted[np.ix_(ours, theirs)] &= nearer.outer(
+                _projections(visitors[ours], axis), _projections(hosts[theirs], -axis)
+            )
+        return counted
 
 
 @dataclass(frozen=True, eq=False)

@@ -6,7 +6,8 @@ and lets its visitors stream past. It hands on no pairs, only each vector's numb
 link that keeps its group connected, so a group of any size leaves output of its own size.
 
 The pivots decide how much is compared, never what is found. Vectors without any cluster structure
-lie near every boundary, and nearly all their pairs are then compared.
+lie near many boundaries. The share of their pairs that is compared falls as pivots are added, but
+the work still grows faster than the rows.
 """
 
 from __future__ import annotations
@@ -49,6 +50,7 @@ class _Vectors:
 
     def __init__(self, rows: pa.RecordBatch | pa.Table, dimensions: int) -> None:
         self.ids, self.weights = rows["vec_id"].to_numpy(), rows["weight"].to_numpy()
+        self.zones = rows["zone"].to_numpy()
         self.exact = rescaled(as_matrix(dimensions, rows["embedding"]))
         self.lengths = np.linalg.norm(self.exact, axis=1)
         self.rough = (self.exact / self.lengths[:, None]).astype(np.float32)
@@ -71,9 +73,10 @@ class _Vectors:
 class _Block:
     """The vectors that stay in a task, with their links and groups so far."""
 
-    def __init__(self, rows: pa.Table, dimensions: int, min_cosine: float) -> None:
-        self._dimensions, self._min_cosine = dimensions, min_cosine
-        self._held = _Vectors(rows, dimensions)
+    def __init__(self, rows: pa.Table, pivots: Pivots, min_cosine: float) -> None:
+        self._pivots, self._min_cosine = pivots, min_cosine
+        self._dimensions = pivots.points.shape[1]
+        self._held = _Vectors(rows, self._dimensions)
         self._links, self._root = np.zeros(len(rows), np.int64), np.arange(len(rows))
 
     def meet(self, rows: pa.RecordBatch, own: bool = False) -> Iterator[pa.RecordBatch]:
@@ -84,6 +87,10 @@ class _Block:
             linked = visitors.linked_to(held, self._min_cosine)
             if own:
                 linked &= visitors.ids[:, None] > held.ids
+            elif linked.any():
+                linked = self._pivots.counted(
+                    linked, visitors.exact, visitors.zones, held.exact, held.zones[0]
+                )
             found = np.flatnonzero(linked.any(axis=1))
             if len(found):
                 linked = linked[found]
@@ -190,7 +197,7 @@ class RangeJoin:
             placed.groupBy("zone").agg(*map(F.expr, figures), F.min("vec_id").alias("partner"))
         )
         in_cores = lookup(placed, zones.where("zone % 2 = 0 AND members > 1"), ["zone"], "inner")
-        compared = self._compare(self._seated(placed, pivots, zones.toArrow()), dimensions)
+        compared = self._compare(self._seated(placed, pivots, zones.toArrow()), pivots)
         return compared.union(in_cores.selectExpr("vec_id", "total - weight", "partner"))
 
     def _pivots(self, vectors: DataFrame, count: int, dimensions: int) -> Pivots:
@@ -229,19 +236,19 @@ class RangeJoin:
         seat = F.explode(listed("vec_id", "zone", "embedding")).alias("seat")
         partitions = min(len(tasks), _MAX_PARTITIONS)
         return (
-            placed.select(seat, "vec_id", "weight", "embedding")
+            placed.select(seat, "vec_id", "weight", "zone", "embedding")
             .repartitionById(partitions, F.expr(f"int(seat div {ROLES} % {partitions})"))
             .sortWithinPartitions("seat")
         )
 
-    def _compare(self, seated: DataFrame, dimensions: int) -> DataFrame:
+    def _compare(self, seated: DataFrame, pivots: Broadcast[Pivots]) -> DataFrame:
         def join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, task in groupby(runs(batches, "seat"), lambda run: run[0] // ROLES):
                 for seat, parts in task:
                     role = seat % ROLES
                     if role != VISITOR:
                         parts = list(parts)
-                        block = _Block(pa.Table.from_batches(parts), dimensions, self.min_cosine)
+                        block = _Block(pa.Table.from_batches(parts), pivots.value, self.min_cosine)
                     if role in (MINGLING, VISITOR):
                         for rows in parts:
                             yield from block.meet(rows, own=role == MINGLING)

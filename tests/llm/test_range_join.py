@@ -56,7 +56,7 @@ def test_the_query_matches_its_sql(spark, data_dir):
 
 
 def _meetings(vectors, cells, block_rows):
-    """How often each pair is compared, and each vector's zone."""
+    """How often each pair that is compared counts, and each vector's zone."""
     chosen = pivots.Pivots.choose(vectors, len(vectors), cells, radius=0.3)
     homes, distances = chosen.homes(vectors)
     extents = np.full(2 * len(chosen.points), -np.inf)
@@ -69,21 +69,50 @@ def _meetings(vectors, cells, block_rows):
     for first in range(0, pivots.ROLES * len(tasks), pivots.ROLES):
         mingling, residents, visitors = (owners[seats == first + n] for n in range(pivots.ROLES))
         met.update(map(frozenset, combinations(mingling, 2)))
-        met.update(map(frozenset, product([*mingling, *residents], visitors)))
+        hosts = np.append(mingling, residents)
+        if len(hosts):
+            everyone = np.ones((len(visitors), len(hosts)), bool)
+            counted = chosen.counted(
+                everyone, vectors[visitors], homes[visitors], vectors[hosts], homes[hosts[0]]
+            )
+            for pair, counts in zip(product(visitors, hosts), counted.ravel()):
+                met[frozenset(pair)] += int(counts)
     return met, homes
 
 
-def test_close_pairs_meet_once_or_share_a_core_and_most_others_never():
+def test_close_pairs_count_once_or_share_a_core_and_most_others_never_meet():
     vectors = directions(np.array(_crowded_vectors(3)))
     met, homes = _meetings(vectors, cells=40, block_rows=25)
-    assert set(met.values()) == {1}
+    assert max(met.values()) == 1
     close = np.argwhere(np.triu(np.linalg.norm(vectors[:, None] - vectors, axis=2) <= 0.3, 1))
     for one, other in close:
         in_one_core = homes[one] == homes[other] and homes[one] % 2 == 0
-        assert (frozenset((one, other)) in met) != in_one_core
+        assert met.get(frozenset((one, other))) == (None if in_one_core else 1)
     assert len(met) < 0.25 * len(vectors) ** 2 / 2
 
 
+def test_a_lattice_with_many_pairs_equally_near_a_boundary(spark):
+    steps = [float(step) for step in range(-4, 5)]
+    table = _table([list(point) for point in product(steps, repeat=3)])
+    found = sorted(RangeJoin(cell_rows=25).groups(spark.createDataFrame(table)).collect())
+    assert found == run_sql(sql.EMBEDDING_DUPLICATES_SQL, embeddings=table)
+
+
+def test_mirror_images_across_a_boundary_count_in_one_cell():
+    chosen = pivots.Pivots(np.eye(2), radius=0.3)
+    one, other, met = np.array([[1.1, 1.0]]), np.array([[1.0, 1.1]]), np.ones((1, 1), bool)
+    assert chosen.counted(met, one, np.array([1]), other, 3).all()
+    assert not chosen.counted(met, other, np.array([3]), one, 1).any()
+
+
+def test_vectors_without_structure_visit_a_small_share_of_many_cells():
+    vectors = directions(np.random.default_rng(0).standard_normal((1500, 64)))
+    chosen, others = pivots.Pivots(vectors[:1000], radius=0.1**0.5), vectors[1000:]
+    shells_only = np.tile([-np.inf, 2], len(chosen.points))
+    visits = chosen.visits(others, chosen.homes(others)[0], shells_only)
+    assert visits.sum(axis=1).mean() < 0.12 * len(chosen.points)
+
+
 def test_a_crowd_of_near_copies_is_never_compared_with_itself():
     chance = np.random.default_rng(0)
     crowd = 1 + 0.03 * chance.standard_normal((300, 64))
