@@ -109,9 +109,11 @@ def _write_manifest(daybook: Daybook, manifest: dict[InputFile, _Taken], edition
 
 
 def _refuse_lost_months(name: str, pairs: DataFrame, logged: DataFrame) -> None:
+    """A month whose lines were all edited in place has no equal lines left, but is not lost."""
     known = pairs.where("line_key IS NOT NULL").groupBy("given_period")
     lost = known.agg(*named(lost="count(*) > 1 AND count(place) = 0")).where("lost")
-    if month := lost.join(logged.where("refused"), "given_period", "left_semi").first():
+    shrunk = lost.join(logged.where("change = 'withdrawn'"), "given_period", "left_semi")
+    if month := shrunk.join(logged.where("refused"), "given_period", "left_semi").first():
         raise InputError(f"{name} has lost every line of {month.given_period}; archive that first")
 
 
