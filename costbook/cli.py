@@ -118,6 +118,11 @@ def _holdings(args: argparse.Namespace) -> DataFrame:
     return jobs.holdings(_books(args))
 
 
+def _history(args: argparse.Namespace) -> DataFrame:
+    """Show all that has happened to each line, or to those that were ever booked to a month."""
+    return jobs.line_history(_books(args), args.period)
+
+
 def _open(args: argparse.Namespace) -> None:
     """Open a month, carrying rates and impairment rules into it."""
     jobs.open_month(_books(args), _config(args))
@@ -209,6 +214,9 @@ def _parser() -> argparse.ArgumentParser:
     superseded = commands.add_parser("superseded", help=_superseded.__doc__)
     superseded.add_argument("--books", required=True, help="folder of the books or of a stream")
     superseded.set_defaults(command=_superseded)
+    with_result = (
+        _load, _roll, _lines, _history, _settle, _review, _bases, _holdings, _restate, _query,
+    )
 
     def add(name: str, command: Command) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
@@ -220,7 +228,7 @@ def _parser() -> argparse.ArgumentParser:
         for option, choices in CHOICES.items():
             sub.add_argument(f"--{option.replace('_', '-')}", choices=choices, default=choices[0])
         sub.add_argument("--exact-overhead-base", action="store_true")
-        if command in (_load, _roll, _lines, _settle, _review, _bases, _holdings, _restate, _query):
+        if command in with_result:
             sub.add_argument("--out", help="new folder for all result rows; else some are shown")
             sub.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
         if command in (_resume, _archive, _query):
@@ -236,7 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     for command in (
         *(_deliver, _roll, _tidy, _settle, _open, _run, _resume, _reset, _rerun),
-        *(_review, _bases, _close, _archive, _holdings),
+        *(_review, _bases, _close, _archive, _holdings, _history),
     ):
         add(command.__name__.lstrip("_"), command)
     add("lines", _lines).add_argument("table", choices=_TABLES)

@@ -14,6 +14,7 @@ from costbook.jobs.documents import (
     roll_late_documents,
     screen_documents,
 )
+from costbook.jobs.history import line_history, line_roll_forward
 from costbook.jobs.month import (
     rerun_month,
     restate_exchange_rate,
@@ -39,7 +40,9 @@ __all__ = [
     "correct_invoices",
     "correct_lines",
     "holdings",
+    "line_history",
     "line_posting_status",
+    "line_roll_forward",
     "load_documents",
     "open_month",
     "replay_month",

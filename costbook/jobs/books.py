@@ -385,7 +385,17 @@ class Books:
         period = config.period
         if self.finished_stages(period) != set(Stage):
             raise StageOrderError(f"{period} has not been costed in these books")
-        return StoredMonth(self.load(outputs.LEDGER, period), self.opening_state(period), config)
+        sales = self.settled(outputs.SETTLED_SALES).where(booked_to(period))
+        ledger, state = self.load(outputs.LEDGER, period), self.opening_state(period)
+        return StoredMonth(ledger, state, config, sales)
+
+    def settlement_runs(self) -> list[int]:
+        """The numbers of the settlement runs that were completed, in order."""
+        return sorted(int(run) for (run,) in self.store.slices(outputs.SETTLED_VERSIONS))
+
+    def settled(self, table: Table) -> DataFrame:
+        """What the completed runs have stored in one of the tables of settlements."""
+        return self.store.read(table).where(F.col("run").isin(self.settlement_runs()))
 
     def load(self, table: Table, *part: object) -> DataFrame:
         """A stored table, or one period or smaller part of it, without its audit stamps."""

@@ -17,6 +17,7 @@ from costbook.operators.documents import (
 )
 from costbook.operators.invoices import STAMP_COLUMNS
 from costbook.operators.lots import PROGRESS_COLUMNS
+from costbook.operators.settlements import SALE_AMOUNTS
 from costbook.operators.valuation import MEMO_AMOUNTS
 from costbook.sources.schemas import (
     AUDIT_STAMPS,
@@ -156,6 +157,19 @@ SETTLEMENTS = Table(
     ("run",),
 )
 
+# What the settled lines change in units sold, cost of sales and revenue.
+SETTLED_SALES = Table(
+    "settled_sales",
+    {
+        **_SETTLED_LINE,
+        **_POSITION,
+        "profit_center": "string",
+        "units_sold": "bigint",
+        **dict.fromkeys(SALE_AMOUNTS, MONEY),
+    },
+    ("run",),
+)
+
 # Each refused version's `outcome`, "settled" or "superseded". A run counts once it is listed here.
 SETTLED_VERSIONS = Table(
     "settled_versions", {**_SETTLED_LINE, "version": "int", "outcome": "string"}, ("run",)

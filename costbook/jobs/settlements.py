@@ -6,9 +6,10 @@ numbered line in the quarantine of its delivery, that of any other in its dayboo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costbook.config import CostingConfig
@@ -18,25 +19,25 @@ from costbook.jobs import outputs
 from costbook.jobs.books import Books
 from costbook.jobs.daybook import SOURCE
 from costbook.jobs.documents import add_documents
-from costbook.operators.daybook import content_columns
+from costbook.operators.daybook import content_columns, line_name
 from costbook.operators.deliveries import as_documents
 from costbook.operators.documents import ADJUSTMENTS, DELIVERED, DOCUMENT_TABLES, DocumentTable
 from costbook.operators.keyed import lookup, window_per
 from costbook.operators.periods import with_local_currency
-from costbook.operators.settlements import LINE, as_adjustments, outstanding_differences
+from costbook.operators.settlements import (
+    LINE,
+    as_adjustments,
+    outstanding_differences,
+    outstanding_sales,
+)
+from costbook.session import in_parallel
 from costbook.sources.scratch import materialize
+from costbook.sources.store import Table
 
 _VERSION = ["line", "version"]
 _CARRIED = {"line": "string", "sign": "int"}
 
 
-def _line_name(table: DocumentTable) -> Column:
-    if table is DELIVERED:
-        return F.expr("concat('line ', line_id)")
-    key = "concat_ws('/', line_key.batch, hex(line_key.file), line_key.row)"
-    return F.expr(f"concat('{table.name} line ', {key})")
-
-
 def _numbered_lines(books: Books) -> DataFrame:
     lines = union_all([books.documents(DELIVERED), books.daybook(DELIVERED).archived_lines()])
     return lines.select(*outputs.REFUSED_LINES.columns)
@@ -57,7 +58,7 @@ def _versions(books: Books, table: DocumentTable) -> DataFrame:
         disputed = lookup(log, log.where("refused").select("line_key"), ["line_key"], "left_semi")
         changes = disputed.where("change != 'regrouped'")
         versions = assign(changes, version="edition", line_id="CAST(NULL AS bigint)")
-    return assign(versions, line=_line_name(table))
+    return assign(versions, line=line_name(table))
 
 
 def _signed(books: Books, table: DocumentTable, last: DataFrame) -> DataFrame:
@@ -83,18 +84,14 @@ def _disputes(books: Books, last: dict[DocumentTable, DataFrame]) -> dict[str, D
     return {table.name: union_all(frames) for table, frames in parts.items()}
 
 
-def _runs(books: Books) -> list[int]:
-    return sorted(int(run) for (run,) in books.store.slices(outputs.SETTLED_VERSIONS))
-
-
 def settlements(books: Books) -> DataFrame:
     """All that has been booked to settle lines, by `run`."""
-    return books.store.read(outputs.SETTLEMENTS).where(F.col("run").isin(_runs(books)))
+    return books.settled(outputs.SETTLEMENTS)
 
 
 def _book_last_run(books: Books) -> None:
     """Add the last run's adjustment lines, unless the books have them."""
-    for run in _runs(books)[-1:]:
+    for run in books.settlement_runs()[-1:]:
         lines = as_adjustments(books.store.read(outputs.SETTLEMENTS, run))
         add_documents(books, f"settlement-{run}", {ADJUSTMENTS.name: lines})
 
@@ -112,10 +109,18 @@ def _settle(books: Books, config: CostingConfig, tables: Sequence[DocumentTable]
 
     due = outcomes.where("outcome = 'settled'").select(*_VERSION)
     last = {table: lookup(rows, due, _VERSION, "left_semi") for table, rows in versions.items()}
-    before = lookup(settlements(books), due, ["line"], "left_semi")
-    state, run = books.opening_state(config.period), max(_runs(books), default=0) + 1
-    differences = outstanding_differences(_disputes(books, last), before, state, config)
-    books.store.replace(outputs.SETTLEMENTS, differences, run)
+    disputes, state = _disputes(books, last), books.opening_state(config.period)
+    run = max(books.settlement_runs(), default=0) + 1
+
+    def store(table: Table, outstanding: Callable[..., DataFrame]) -> None:
+        before = lookup(books.settled(table), due, ["line"], "left_semi")
+        books.store.replace(table, outstanding(disputes, before, state, config), run)
+
+    in_parallel(
+        books.spark,
+        partial(store, outputs.SETTLEMENTS, outstanding_differences),
+        partial(store, outputs.SETTLED_SALES, outstanding_sales),
+    )
     books.store.replace(outputs.SETTLED_VERSIONS, outcomes, run)
     _book_last_run(books)
 
@@ -126,6 +131,8 @@ def settle_refused_lines(books: Books, config: CostingConfig | None = None) -> D
     The differences become unposted adjustment lines, which the month's next costing posts. Every
     refused version is recorded as settled or, if a later one came, superseded. A second run adds
     nothing, and a further correction only what is not yet settled. Returns all `settlements`.
+
+    What they change in sales is stored beside them, and counts in that month's `earnings`.
     """
     if config is None:
         if not (months := books.open_months()):

@@ -80,6 +80,14 @@ def content_digest(table: DocumentTable) -> Column:
     return digest(name for name in content_columns(table) if name not in AUDIT_STAMPS)
 
 
+def line_name(table: DocumentTable) -> Column:
+    """Names a stored line in words, by its number if it has one and else by its key."""
+    if table is DELIVERED:
+        return F.expr("concat('line ', line_id)")
+    key = "concat_ws('/', line_key.batch, hex(line_key.file), line_key.row)"
+    return F.expr(f"concat('{table.name} line ', {key})")
+
+
 def stage_of_kind() -> Column:
     """The name of the stage that posts a `doc_kind`. Valuation takes all that the others leave."""
     cases = (f"WHEN doc_kind IN {own} THEN '{stage.name}'" for stage, own in POSTED_KINDS.items())

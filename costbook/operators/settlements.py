@@ -8,12 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costbook.config import CostingConfig
+from costbook.functions.codes import store_of
 from costbook.functions.columns import assign, named, pad_columns, union_all
 from costbook.functions.money import money, money_total, times, total
-from costbook.operators.documents import ADJUSTMENTS, DOCUMENT_TABLES, RECEIPTS, DocumentTable
+from costbook.operators.documents import (
+    ADJUSTMENTS,
+    DOCUMENT_TABLES,
+    RECEIPTS,
+    SALES,
+    DocumentTable,
+)
 from costbook.operators.inbound import derive_receipt_currency
 from costbook.operators.keyed import lookup
-from costbook.operators.ledger import provisional_costs
+from costbook.operators.ledger import (
+    INVENTORY_ADJUSTMENT,
+    as_ledger,
+    attach_item_attributes,
+    attach_store_attributes,
+    drop_unpooled_rows,
+    provisional_costs,
+)
 from costbook.operators.periods import exchange_rates
 from costbook.operators.screening import kept_lines
 from costbook.operators.stock_card import at_local_stores, movements
@@ -24,6 +38,11 @@ from costbook.sources.schemas import INPUT_COLUMNS
 LINE = ("line", "line_id")
 _KEY = (*LINE, "kind", "store_code", "item_color")
 
+SALE_CORRECTION = "SaleCorrection"
+SALE_AMOUNTS = ("cost_of_sales", "sales_net_amt", "sales_retail_amt")
+_SALE_KEY = (*LINE, "store_code", "item_color", "profit_center")
+_SALE_FIGURES = ("units_sold", *SALE_AMOUNTS)
+
 
 def _valued_movements(table: DocumentTable, tables: Tables, config: CostingConfig) -> DataFrame:
     lines = assign(kept_lines(table, tables, config.non_stock_patterns), item_color=table.sku)
@@ -65,6 +84,63 @@ def outstanding_differences(
     return union_all([due, booked]).groupBy(*_KEY).agg(*sums).where("qty != 0 OR amount != 0")
 
 
+def outstanding_sales(
+    versions: Tables, settled: DataFrame, tables: Tables, config: CostingConfig
+) -> DataFrame:
+    """Per line, store, SKU and profit centre, the units, cost and revenue still to be corrected.
+
+    The arguments and the cost are those of `outstanding_differences`. As in the ledger, a sale
+    counts only at a local store and with a quantity, but also without a SKU.
+    """
+    lines = kept_lines(SALES, ChainMap(versions, tables), config.non_stock_patterns)
+    sold = assign(
+        lines.where("quantity != 0"), store_code=store_of(SALES.warehouse), item_color=SALES.sku
+    )
+    local = drop_unpooled_rows(attach_store_attributes(sold, tables["warehouse_master"]))
+    costed = assign(
+        lookup(local, provisional_costs(tables["stock_balances"], config.period), ["item_color"]),
+        units_sold="quantity",
+        cost_of_sales=money("quantity * unit_cost"),
+        sales_net_amt="sales_amt",
+        sales_retail_amt="retail_amt",
+    )
+    signed = union_all(
+        rows.selectExpr(*_SALE_KEY, *(f"sign * {name} AS {name}" for name in _SALE_FIGURES))
+        for rows in (costed, assign(settled, sign="-1"))
+    )
+    sums = {"units_sold": total("units_sold"), **{name: money_total(name) for name in SALE_AMOUNTS}}
+    differences = signed.groupBy(*_SALE_KEY).agg(*named(ap_date=F.lit(config.period), **sums))
+    return differences.where(" OR ".join(f"{name} != 0" for name in _SALE_FIGURES))
+
+
+def post_sale_corrections(settled_sales: DataFrame, tables: Tables) -> DataFrame:
+    """Ledger rows that make settled sales count as sales, and no longer as stock gains or losses.
+
+    Their goods moved as inventory adjustments. One row takes that back, and another books the same
+    quantity and cost as a sale, with its revenue. Together they leave every SKU's stock as it is.
+    """
+    placed = assign(
+        settled_sales, change_class="'Decrease'", credit_note="concat('Settles ', line)"
+    )
+    sales = assign(
+        placed,
+        source="'sale'",
+        posting_type=F.lit(SALE_CORRECTION),
+        qty="-units_sold",
+        amount_lc="-cost_of_sales",
+    )
+    adjusted = placed.where("item_color IS NOT NULL AND (units_sold != 0 OR cost_of_sales != 0)")
+    taken_back = assign(
+        adjusted.drop("profit_center", "sales_net_amt", "sales_retail_amt"),
+        source="'inventory_adjustment'",
+        posting_type=F.lit(INVENTORY_ADJUSTMENT),
+        qty="units_sold",
+        amount_lc="cost_of_sales",
+    )
+    located = attach_store_attributes(as_ledger(sales, taken_back), tables["warehouse_master"])
+    return attach_item_attributes(drop_unpooled_rows(located), tables["item_master"])
+
+
 def as_adjustments(settlements: DataFrame) -> DataFrame:
     """Settlements as unposted adjustment lines, dated at the start of their period."""
     lines = assign(

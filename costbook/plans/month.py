@@ -20,6 +20,7 @@ from costbook.operators.ledger import (
     post_opening_balances,
 )
 from costbook.operators.markup import store_markup
+from costbook.operators.settlements import post_sale_corrections
 from costbook.plans.inbound import inbound_postings, receipt_postings
 from costbook.plans.outbound import outbound_postings
 from costbook.session import in_parallel
@@ -87,6 +88,11 @@ class CostedMonth(ABC):
         """The ledger, for readers that need no prices."""
         return self.costed
 
+    @property
+    def earnings(self) -> DataFrame:
+        """The costed ledger for reports on profit and loss, where corrected sales are sales."""
+        return self.costed
+
     def described(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Rows with item attributes. The item master is joined only if the rows lack them."""
         wanted = attributes or valuation.STOCK_ATTRIBUTES
@@ -127,16 +133,29 @@ class CostedMonth(ABC):
 
 
 class StoredMonth(CostedMonth):
-    """A month whose costed ledger is in the books."""
+    """A month whose costed ledger is in the books, with any earlier sales that it has settled."""
 
-    def __init__(self, stored_ledger: DataFrame, tables: Tables, config: CostingConfig) -> None:
+    def __init__(
+        self,
+        stored_ledger: DataFrame,
+        tables: Tables,
+        config: CostingConfig,
+        settled_sales: DataFrame | None = None,
+    ) -> None:
         super().__init__(tables, config)
         self._stored_ledger = stored_ledger
+        self._settled_sales = settled_sales
 
     @property
     def costed(self) -> DataFrame:
         return self._stored_ledger
 
+    @property
+    def earnings(self) -> DataFrame:
+        if self._settled_sales is None:
+            return self.costed
+        return self.costed.unionByName(post_sale_corrections(self._settled_sales, self.tables))
+
 
 class UnpricedMonth(CostedMonth):
     """A month whose `ledger` has yet to be priced."""

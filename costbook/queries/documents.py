@@ -12,7 +12,7 @@ from costbook import jobs
 from costbook.config import CostingConfig
 from costbook.functions.columns import union_all
 from costbook.functions.dates import period_range
-from costbook.jobs import Books
+from costbook.jobs import Books, outputs
 from costbook.jobs.daybook import CORRECTIONS
 from costbook.jobs.deliveries import delivered_lines, split_deliveries, taken_deliveries
 from costbook.jobs.periods import open_settings
@@ -65,6 +65,14 @@ def redeliver_documents(
     return delivered_lines(books)
 
 
+def _deliver_and_settle(books: Books, config: CostingConfig, last: date) -> DataFrame:
+    config = with_local_currency(config, books.inputs)
+    _take_deliveries(books)
+    for period in period_range(config.period, last):
+        open_settings(books, replace(config, period=period))
+    return jobs.settle_refused_lines(books, config)
+
+
 def settle_refused_lines(
     spark: SparkSession,
     data_dir: str,
@@ -74,11 +82,46 @@ def settle_refused_lines(
 ) -> DataFrame:
     """Take all deliveries, open the months, and book refused corrections as adjustments."""
     books = open_books(spark, data_dir, books_dir)
-    config = with_local_currency(config, books.inputs)
-    _take_deliveries(books)
-    for period in period_range(config.period, last):
-        open_settings(books, replace(config, period=period))
-    return jobs.settle_refused_lines(books, config).drop("line", "run")
+    return _deliver_and_settle(books, config, last).drop("line", "run")
+
+
+def settle_refused_sales(
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    last: date = DEFAULT_LAST_PERIOD,
+    books_dir: str | None = None,
+) -> DataFrame:
+    """Settle refused corrections; return what they change in revenue and cost of sales."""
+    books = open_books(spark, data_dir, books_dir)
+    _deliver_and_settle(books, config, last)
+    return books.settled(outputs.SETTLED_SALES).drop("line", "run")
+
+
+def line_history(
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    books_dir: str | None = None,
+) -> DataFrame:
+    """Each step that loaded, rebooked, posted, reset, corrected or archived a line."""
+    books = open_books(spark, data_dir, books_dir)
+    if books.trial:
+        jobs.roll_late_documents(books)
+        jobs.run_month(books, config)
+    events = jobs.line_history(books)
+    # Keys and editions mean nothing once the trial books are gone.
+    return events.drop("line", "edition") if books.trial else events
+
+
+def line_roll_forward(
+    spark: SparkSession, data_dir: str, books_dir: str | None = None
+) -> DataFrame:
+    """Per table and period, lead from the lines that were loaded to those now booked there."""
+    books = open_books(spark, data_dir, books_dir)
+    if books.trial:
+        jobs.roll_late_documents(books)
+    return jobs.line_roll_forward(books)
 
 
 def correct_document_lines(

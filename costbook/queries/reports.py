@@ -151,7 +151,7 @@ def gross_margin(
     """Net sales, cost of goods sold and margin per profit centre, store type and brand."""
     details = ("source", "profit_center", "sales_net_amt", "sales_retail_amt")
     month = costed_month(spark, data_dir, config, books_dir, *details, decreases=IS_SALE)
-    return margin.gross_margin(month.described(month.costed, "brand"))
+    return margin.gross_margin(month.described(month.earnings, "brand"))
 
 
 def lowest_margin_skus(
@@ -163,7 +163,7 @@ def lowest_margin_skus(
     """The ten SKUs that earned each store the least over cost."""
     details = ("source", "sales_net_amt")
     month = costed_month(spark, data_dir, config, books_dir, *details, decreases=IS_SALE)
-    return margin.lowest_margin_skus(month.costed)
+    return margin.lowest_margin_skus(month.earnings)
 
 
 def shrinkage_by_store(
@@ -174,7 +174,7 @@ def shrinkage_by_store(
 ) -> DataFrame:
     """Each store's stocktake losses, special outputs and adjustments against its sales."""
     month = costed_month(spark, data_dir, config, books_dir, "sales_net_amt")
-    return margin.shrinkage_by_store(month.costed)
+    return margin.shrinkage_by_store(month.earnings)
 
 
 def store_pool_reconciliation(
@@ -257,7 +257,7 @@ def journal_entries(
     month = costed_month(spark, data_dir, config, books_dir, "source", "profit_center")
     markup = attach_store_attributes(month.markup(), month.tables["warehouse_master"])
     return accounts.journal_entries(
-        month.costed, markup, _impairment_changes(month), config.fx_residual_base
+        month.earnings, markup, _impairment_changes(month), config.fx_residual_base
     )
 
 

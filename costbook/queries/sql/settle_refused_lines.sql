@@ -1,31 +1,12 @@
--- A line that comes posted keeps its first version, and all later ones are refused.
-WITH versions AS (
-    SELECT *, first(ap_date) OVER line AS stored_period,
-           first(allocated_flg) OVER line AS stored_flag,
-           (delivery_no = max(delivery_no) OVER (PARTITION BY line_id))::INT
-               - (row_number() OVER line = 1)::INT AS sign,
-           if(doc_kind LIKE '%adjustment', item_color, item_code || color_code) AS sku
-    FROM (SELECT DISTINCT * FROM {document_deliveries})
-    WINDOW line AS (PARTITION BY line_id ORDER BY delivery_no)
-), kept AS (
-    FROM versions v
-    WHERE stored_flag = 1 AND cancelled IS DISTINCT FROM 1 AND (doc_kind LIKE '%adjustment' OR (
-        regexp_matches(
-            translate(item_code, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'),
-            'ZOO|CNBAG|R00|R08|ALT|PKG') IS NOT TRUE
-        AND (doc_kind = 'sale' OR EXISTS (
-            FROM {warehouse_master} w
-            WHERE w.warehouse_code = v.warehouse_code
-               OR v.doc_kind = 'transfer' AND w.warehouse_code = v.recipient_warehouse))))
-), moved AS (
+WITH moved AS (
     SELECT *, left(warehouse_code, 4) AS store_code,
            CASE WHEN doc_kind IN ('sale', 'transfer') THEN -qty
                 WHEN doc_kind <> 'special' THEN qty
                 WHEN move_type IN ('SPECIAL INPUTS', 'INVENTORY DISCREPANC') THEN qty
                 WHEN move_type = 'SPECIAL OUTPUTS' THEN -qty END AS units
-    FROM kept
+    FROM {disputed_versions}
     UNION ALL
-    SELECT *, left(recipient_warehouse, 4), qty FROM kept WHERE doc_kind = 'transfer'
+    SELECT *, left(recipient_warehouse, 4), qty FROM {disputed_versions} WHERE doc_kind = 'transfer'
 ), book AS (
     SELECT item_color AS sku, sum(qty) AS held, coalesce(sum(amount), 0) AS worth
     FROM {stock_balances} WHERE kind = 'book' AND ap_date = {period} - INTERVAL 1 MONTH GROUP BY ALL

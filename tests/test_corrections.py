@@ -13,6 +13,7 @@ from costbook.errors import ClosedPeriodError, InputError
 from costbook.jobs import Books, Stage, outputs
 from costbook.operators import invoices, lots
 from costbook.operators.documents import ADJUSTMENTS, DELIVERED, MOVEMENTS, RECEIPTS, SALES
+from costbook.reports import margin
 from costbook.sources.store import TableStore
 from tests.support import (
     CONFIG,
@@ -72,6 +73,21 @@ def test_source_edits_behind_a_closed_month_are_booked_as_differences(books_over
     assert jobs.settle_refused_lines(books).count() == 2
     assert books.finished_stages(DEC) == set(Stage)
 
+    # The sale of 4 for 1,000 is taken back as a sale, and is no stock gain.
+    month = books.costed_month(DECEMBER)
+    earned = margin.gross_margin(month.earnings)
+    assert values(earned, "brand", "units_sold", "net_sales", "retail_sales", "cost_of_sales") == [
+        ("LUX", -1, -1000, -1200, Decimal("-71.338503"))
+    ]
+    lost = margin.shrinkage_by_store(month.earnings)
+    assert set(values(lost, "shrinkage_qty", "shrinkage_amt")) == {(0, 0)}
+    stock, restated = (
+        values(rows.groupBy("store_code", "item_color").sum("qty", "amount_lc"))
+        for rows in (month.costed, month.earnings)
+    )
+    assert restated == stock
+    assert values(books.costed_month(CONFIG).earnings) == november
+
 
 def test_a_withdrawn_posted_line_blocks_the_close_and_lowers_the_flags(books_over, tmp_path):
     rows = worked_rows()
@@ -344,6 +360,48 @@ def test_refused_deliveries_are_settled_once_and_taken_back(spark, tmp_path):
     assert values(books.documents(DELIVERED), "qty", "delivery_no") == [(2, 1), (5, 1)]
 
 
+def test_corrected_sales_are_settled_with_their_revenue(spark, tmp_path):
+    rows = worked_rows()
+    rows["period_settings"].append(dict(kind="period", ap_date=NOV, closed=0))
+    rows["warehouse_master"][0]["profit_center"] = "P1"
+    books = Books(tables(spark, **rows), TableStore(spark, tmp_path))
+    sold = dict(doc_kind="sale", warehouse_code="W001A", qty=2, sales_amt=500, **goods("A100BK"))
+
+    def deliver(number, *changes):
+        posted = sold | dict(delivery_no=number, ap_date=OCT, allocated_flg=1)
+        lines = [posted | dict(line_id=n) | change for n, change in enumerate(changes, 1)]
+        jobs.take_delivery(books, frame(spark, DELIVERED.name, lines))
+
+    def settled(run):
+        jobs.settle_refused_lines(books)
+        own = books.settled(outputs.SETTLED_SALES).where(F.col("run") == run)
+        figures = ("units_sold", "cost_of_sales", "sales_net_amt")
+        return values(own, "line_id", "profit_center", *figures)
+
+    deliver(1, {}, {}, {}, dict(color_code=None), dict(qty=0), dict(warehouse_code="X999"))
+    deliver(2, dict(sales_amt=450), dict(profit_center="P2"), *[dict(cancelled=1)] * 4)
+    failing = FailingStore(spark, tmp_path, outputs.SETTLED_VERSIONS)
+    with pytest.raises(ConnectionError):
+        jobs.settle_refused_lines(Books(books.inputs, failing))
+    assert books.settled(outputs.SETTLED_SALES).isEmpty()
+    assert settled(1) == [
+        (1, "P1", 0, 0, -50),
+        (2, "P1", -2, -125, -500),
+        (2, "P2", 2, 125, 500),
+        (3, "P1", -2, -125, -500),
+        (4, "P1", -2, 0, -500),
+    ]
+    assert values(books.daybook(ADJUSTMENTS).lines(), "qty", "amount") == [(2, 125)]
+    deliver(3, {})
+    assert settled(2) == [(1, "P1", 0, 0, 50)]
+
+    counted = jobs.line_roll_forward(books)
+    assert values(counted, "daybook", "live", "unexplained") == [
+        (DELIVERED.name, 6, 0),
+        (ADJUSTMENTS.name, 1, 0),
+    ]
+
+
 def test_an_archived_month_replays_to_its_own_stock_and_changes_no_status(books_over):
     books = books_over(worked_rows())
     jobs.close_period(books, CONFIG)

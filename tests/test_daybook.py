@@ -309,3 +309,57 @@ def test_any_order_of_events_keeps_the_lines_of_a_plain_list(till):
         held = (books.daybook(SALES).lines(), books.daybook(SALES).archived_lines())
         expected = Counter(tuple(map(ours.get, LINE)) for ours in plain.booked)
         assert Counter(row for rows in held for row in values(rows, *LINE)) == expected, event
+
+    last = {row.line: row for row in jobs.line_history(books).orderBy("step").collect()}
+    remaining = Counter((row.qty, row.ap_date) for row in last.values() if row.event != "withdrawn")
+    assert remaining == Counter((ours["quantity"], ours["ap_date"]) for ours in plain.booked)
+    assert set(values(jobs.line_roll_forward(books), "unexplained")) == {(0,)}
+
+
+def _trails(events):
+    """Each line's events in order, under the quantity that it was loaded with."""
+    trails = {}
+    for row in events.orderBy("step").collect():
+        trails.setdefault(row.line, []).append((row.event, row.ap_date, row.qty))
+    return {steps[0][-1]: steps for steps in trails.values()}
+
+
+def test_the_history_tells_every_step_and_the_roll_forward_counts_them(till):
+    assert jobs.line_history(till.books).isEmpty()
+    till.write("a", line(1), line(2, flag=1), line(3, DEC), line(4, None))
+    till.roll()
+    till.post(NOV)
+    till.write("a", line(10), line(20, flag=1), line(3, DEC))
+    jobs.reset_stages(till.books, NOV, Stage.OUTBOUND)
+    jobs.archive_periods(till.books, OCT)
+    till.books.daybook(SALES).screen_by(["A100"])
+
+    trails = _trails(jobs.line_history(till.books))
+    assert trails == {
+        1: [
+            ("loaded", OCT, 1), ("rebooked", NOV, 1), ("posted", NOV, 1),
+            ("edited", NOV, 10), ("reset", NOV, 10),
+        ],
+        2: [("loaded", OCT, 2), ("edit_refused", OCT, 2), ("archived", OCT, 2)],
+        3: [("loaded", DEC, 3)],
+        4: [("loaded", None, 4), ("rebooked", NOV, 4), ("posted", NOV, 4), ("withdrawn", NOV, 4)],
+    }
+    stored = till.books_dir / STORED.lines.name
+    make_unreadable(list(stored.rglob(f"given_period={DEC}/*.parquet")))
+    assert _trails(jobs.line_history(till.books, NOV)) == {1: trails[1], 4: trails[4]}
+
+    make_unreadable(list(stored.rglob("*.parquet")))
+    assert values(jobs.line_roll_forward(till.books).drop("daybook")) == [
+        (None, 1, 0, 1, 0, 0, 0, 0),
+        (OCT, 2, 0, 1, 0, 1, 0, 0),
+        (NOV, 0, 2, 0, 1, 0, 1, 0),
+        (DEC, 1, 0, 0, 0, 0, 1, 0),
+    ]
+
+
+def test_the_roll_forward_exposes_lost_lines(till):
+    till.write("a", line(1, NOV), line(2, NOV), line(3, DEC))
+    till.roll()
+    till.books.daybook(SALES).rebook(lambda groups: groups.where(groups.ap_date == DEC))
+    counted = jobs.line_roll_forward(till.books)
+    assert values(counted, "ap_date", "unexplained") == [(NOV, -2), (DEC, 0)]
