@@ -1,10 +1,19 @@
 """How much the month-end jobs read, sort and write, and how that is spread over tasks."""
 
+from datetime import date, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
+from costbook import jobs
+from costbook.jobs import Books
+from costbook.operators.documents import SALES
 from costbook.sources.scratch import materialize
 from costbook.sources.store import Table, TableStore
+from tests.support import NOV, values, write_tables
+
+SALE = dict(ap_date=NOV, sales_date=datetime(2019, 11, 5), store_code="S001", quantity=1)
+OPEN_NOVEMBER = [dict(kind="period", ap_date=NOV, closed=0)]
 
 
 def busy_tasks(rows):
@@ -24,3 +33,22 @@ def test_what_one_task_wrote_is_read_by_several(spark, spark_settings, tmp_path,
         written = materialize(rows)
     assert written.count() == 500_000
     assert busy_tasks(written) >= 3
+
+
+def test_stray_lines_in_other_months_do_not_crowd_a_month_into_few_tasks(
+    spark, spark_settings, tmp_path
+):
+    spark_settings({"spark.sql.files.minPartitionNum": "4"})
+    strays = [None, *(date(2019, month, 1) for month in (8, 9, 10))]
+    for part in range(4):
+        sales = [SALE | dict(quantity=n) for n in range(500)]
+        sales += [SALE | dict(ap_date=month) for month in strays]
+        rows = dict(store_sales=sales, period_settings=[] if part else OPEN_NOVEMBER)
+        source = write_tables(tmp_path / "source", rows, f"part-{part}")
+    books = Books.at(spark, source, tmp_path / "books")
+    jobs.roll_late_documents(books, [SALES])
+
+    lines = books.daybook(SALES).lines(NOV)
+    assert values(lines.groupBy("given_period").count()) == [*((m, 4) for m in strays), (NOV, 2000)]
+    placed = lines.select("given_period", F.spark_partition_id()).collect()
+    assert len({task for month, task in placed if month == NOV}) == 4
