@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from costbook import jobs
 from costbook.jobs import Books
 from costbook.operators.documents import SALES
+from costbook.plans.month import completed_ledger
 from costbook.sources.scratch import materialize
 from costbook.sources.store import Table, TableStore
-from tests.support import NOV, values, write_tables
+from tests.support import CONFIG, NOV, ledger_frame, tables, values, write_tables
 
 SALE = dict(ap_date=NOV, sales_date=datetime(2019, 11, 5), store_code="S001", quantity=1)
 OPEN_NOVEMBER = [dict(kind="period", ap_date=NOV, closed=0)]
@@ -52,3 +53,12 @@ def test_stray_lines_in_other_months_do_not_crowd_a_month_into_few_tasks(
     assert values(lines.groupBy("given_period").count()) == [*((m, 4) for m in strays), (NOV, 2000)]
     placed = lines.select("given_period", F.spark_partition_id()).collect()
     assert len({task for month, task in placed if month == NOV}) == 4
+
+
+def test_opening_stock_is_set_aside_without_its_empty_columns(spark):
+    stock = dict(kind="book", ap_date=date(2019, 10, 1), store_code="S001", qty=3, amount=6)
+    store = dict(warehouse_code="S001", store_type="Retail")
+    inputs = tables(spark, stock_balances=[stock], warehouse_master=[store])
+    ledger = completed_ledger(ledger_frame(spark, []), inputs, CONFIG)
+    assert values(ledger, "source", "qty", "amount_lc", "tariff_amt") == [("opening", 3, 6, None)]
+    assert "tariff_amt" not in spark.read.parquet(*ledger.inputFiles()).columns
