@@ -85,8 +85,7 @@ def surplus_copies(lines: DataFrame) -> DataFrame:
     return repeated.where("line_key != first_key").select("line_key")
 
 
-def tidied_values(table: DocumentTable, lines: DataFrame) -> DataFrame:
-    """Edits that trim warehouse and colour codes, make them upper case and fill update stamps."""
+def _tidy_forms(table: DocumentTable) -> dict[str, str]:
     codes = {table.warehouse, "recipient_warehouse", "color_code"} & content_columns(table).keys()
     values = {
         code: f"translate(trim({code}), '{ascii_lowercase}', '{ascii_uppercase}')"
@@ -94,8 +93,24 @@ def tidied_values(table: DocumentTable, lines: DataFrame) -> DataFrame:
     }
     if table is RECEIPTS:
         values["update_time"] = "coalesce(update_time, create_time)"
-    untidy = " OR ".join(f"{name} IS DISTINCT FROM {value}" for name, value in values.items())
-    return lines.where(untidy).select("line_key", *named(**values))
+    return values
+
+
+def _is_untidy(table: DocumentTable) -> str:
+    forms = _tidy_forms(table)
+    return " OR ".join(f"{name} IS DISTINCT FROM {value}" for name, value in forms.items())
+
+
+def tidied_values(table: DocumentTable, lines: DataFrame) -> DataFrame:
+    """Edits that trim warehouse and colour codes, make them upper case and fill update stamps."""
+    return lines.where(_is_untidy(table)).select("line_key", *named(**_tidy_forms(table)))
+
+
+def suspect_lines(table: DocumentTable, lines: DataFrame) -> DataFrame:
+    """The lines that are untidy or say the same as another. Repeats are counted by digest alone."""
+    counts = lines.groupBy("digest").agg(*named(_copies="count(*)"))
+    counted = lookup(lines, materialize(counts.where("_copies > 1")), ["digest"])
+    return counted.where(f"_copies IS NOT NULL OR {_is_untidy(table)}").drop("_copies")
 
 
 def tidy_documents(books: Books) -> None:
@@ -106,7 +121,8 @@ def tidy_documents(books: Books) -> None:
     months = books.open_months()
 
     def tidy(daybook: Daybook) -> None:
-        lines = daybook.lines_of(daybook.groups().where(in_periods({*months, None})))
+        changeable = daybook.lines_of(daybook.groups().where(in_periods({*months, None})))
+        lines = materialize(suspect_lines(daybook.table, changeable))
         doubles = materialize(surplus_copies(lines))
         edits = lookup(tidied_values(daybook.table, lines), doubles, ["line_key"], "left_anti")
         _correct(daybook, months, edits, doubles)

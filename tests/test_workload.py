@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from costbook import jobs
 from costbook.jobs import Books
+from costbook.jobs.corrections import suspect_lines
 from costbook.operators.documents import SALES
 from costbook.plans.month import completed_ledger
 from costbook.sources.scratch import materialize
 from costbook.sources.store import Table, TableStore
-from tests.support import CONFIG, NOV, ledger_frame, tables, values, write_tables
+from tests.support import CONFIG, NOV, frame, ledger_frame, tables, values, write_tables
 
 SALE = dict(ap_date=NOV, sales_date=datetime(2019, 11, 5), store_code="S001", quantity=1)
 OPEN_NOVEMBER = [dict(kind="period", ap_date=NOV, closed=0)]
@@ -62,3 +63,11 @@ def test_opening_stock_is_set_aside_without_its_empty_columns(spark):
     ledger = completed_ledger(ledger_frame(spark, []), inputs, CONFIG)
     assert values(ledger, "source", "qty", "amount_lc", "tariff_amt") == [("opening", 3, 6, None)]
     assert "tariff_amt" not in spark.read.parquet(*ledger.inputFiles()).columns
+
+
+def test_only_repeated_and_untidy_lines_are_looked_at_closely(spark):
+    columns = {"digest": "bigint", "store_code": "string", "color_code": "string"}
+    plain = [(1, "S001", "BK"), (2, None, None)]
+    suspect = [(3, "S001", None), (3, "S001", None), (4, " S001", None), (5, None, "bk")]
+    lines = frame(spark, columns, [dict(zip(columns, line)) for line in plain + suspect])
+    assert values(suspect_lines(SALES, lines)) == suspect
