@@ -41,11 +41,16 @@ def _requests(
 
 
 def _correct(
-    daybook: Daybook, open_months: set, edits: DataFrame | None, withdrawals: DataFrame | None
+    daybook: Daybook,
+    among: DataFrame,
+    open_months: set,
+    edits: DataFrame | None,
+    withdrawals: DataFrame | None,
 ) -> None:
+    """Store the corrections of lines that are found `among` some or all of the live ones."""
     table, edited = daybook.table, () if edits is None else edits.columns
     content = content_columns(table)
-    lines = lookup(daybook.lines(), _requests(table, edits, withdrawals), ["line_key"], "inner")
+    lines = lookup(among, _requests(table, edits, withdrawals), ["line_key"], "inner")
     values = F.struct(*(f"new.{name}" if name in edited else name for name in content))
     proposed = F.when(F.isnotnull("new") if edited else F.lit(False), values)
     requested = assign(lines, proposed=proposed, refused="false").drop("new")
@@ -73,7 +78,8 @@ def correct_lines(
     booked to a period that is not open, nothing is changed at all.
     """
     if edits is not None or withdrawals is not None:
-        _correct(books.daybook(table), books.open_months(), edits, withdrawals)
+        daybook = books.daybook(table)
+        _correct(daybook, daybook.lines(), books.open_months(), edits, withdrawals)
         books.lower_outdated_flags()
 
 
@@ -125,7 +131,7 @@ def tidy_documents(books: Books) -> None:
         lines = materialize(suspect_lines(daybook.table, changeable))
         doubles = materialize(surplus_copies(lines))
         edits = lookup(tidied_values(daybook.table, lines), doubles, ["line_key"], "left_anti")
-        _correct(daybook, months, edits, doubles)
+        _correct(daybook, lines, months, edits, doubles)
 
     in_parallel(books.spark, *(partial(tidy, books.daybook(table)) for table in DOCUMENT_TABLES))
     books.lower_outdated_flags()

@@ -12,7 +12,7 @@ from costbook.operators.documents import SALES
 from costbook.plans.month import completed_ledger
 from costbook.sources.scratch import materialize
 from costbook.sources.store import Table, TableStore
-from tests.support import CONFIG, NOV, frame, ledger_frame, tables, values, write_tables
+from tests.support import CONFIG, NOV, frame, ledger_frame, make_unreadable, tables, values, write_tables
 
 SALE = dict(ap_date=NOV, sales_date=datetime(2019, 11, 5), store_code="S001", quantity=1)
 OPEN_NOVEMBER = [dict(kind="period", ap_date=NOV, closed=0)]
@@ -71,3 +71,16 @@ def test_only_repeated_and_untidy_lines_are_looked_at_closely(spark):
     suspect = [(3, "S001", None), (3, "S001", None), (4, " S001", None), (5, None, "bk")]
     lines = frame(spark, columns, [dict(zip(columns, line)) for line in plain + suspect])
     assert values(suspect_lines(SALES, lines)) == suspect
+
+
+def test_tidying_reads_no_line_of_a_month_that_is_not_open(spark, tmp_path):
+    sales = [SALE, SALE, SALE | dict(store_code="s002"), SALE | dict(ap_date=date(2019, 10, 1))]
+    rows = dict(store_sales=sales, period_settings=OPEN_NOVEMBER)
+    books = Books.at(spark, write_tables(tmp_path / "source", rows), tmp_path / "books")
+    books.catch_up(tables=[SALES])
+    october = list((tmp_path / "books").rglob("given_period=2019-10-01/*.parquet"))
+    assert october
+    make_unreadable(october)
+
+    jobs.tidy_documents(books)
+    assert values(books.daybook(SALES).lines(NOV), "store_code") == [("S001",), ("S002",)]
