@@ -1,5 +1,6 @@
 """How much the month-end jobs read, sort and write, and how that is spread over tasks."""
 
+import uuid
 from datetime import date, datetime
 
 import pytest
@@ -10,6 +11,7 @@ from costbook.jobs import Books
 from costbook.jobs.corrections import suspect_lines
 from costbook.operators.documents import SALES
 from costbook.plans.month import completed_ledger
+from costbook.sources.parquet import OPEN_FILES, OPEN_FILES_SETTING
 from costbook.sources.scratch import materialize
 from costbook.sources.store import Table, TableStore
 from tests.support import CONFIG, NOV, frame, ledger_frame, make_unreadable, tables, values, write_tables
@@ -84,3 +86,53 @@ def test_tidying_reads_no_line_of_a_month_that_is_not_open(spark, tmp_path):
 
     jobs.tidy_documents(books)
     assert values(books.daybook(SALES).lines(NOV), "store_code") == [("S001",), ("S002",)]
+
+
+POSTED_SALES = 3000
+
+
+@pytest.fixture(scope="module")
+def closed_october(tmp_path_factory):
+    """Input tables with one file of posted sales of a closed month."""
+    october = dict(kind="period", ap_date=date(2019, 10, 1), closed=1)
+    sale = SALE | dict(ap_date=october["ap_date"], allocated_flg=1)
+    rows = dict(store_sales=[sale] * POSTED_SALES, period_settings=[october, *OPEN_NOVEMBER])
+    return write_tables(tmp_path_factory.mktemp("closed_october"), rows)
+
+
+@pytest.fixture
+def spilled_bytes(spark):
+    """Makes every sort spill that holds a third of those sales, and tells how much was spilled.
+
+    It looks at the jobs of the test, or at those of the job group that it is given.
+    """
+    context, own_group = spark.sparkContext, uuid.uuid4().hex
+    engine, limit = context._jsc.sc(), "spark.shuffle.spill.numElementsForceSpillThreshold"
+
+    def spilled(group=own_group):
+        engine.listenerBus().waitUntilEmpty()
+        tracker = context.statusTracker()
+        last = [max(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group)]
+        assert last
+        return sum(engine.statusStore().lastStageAttempt(n).memoryBytesSpilled() for n in last)
+
+    spark.conf.unset(OPEN_FILES_SETTING)
+    engine.conf().set(limit, str(POSTED_SALES // 3))
+    context.setLocalProperty("spark.jobGroup.id", own_group)
+    yield spilled
+    context.setLocalProperty("spark.jobGroup.id", None)
+    engine.conf().remove(limit)
+
+
+def test_lines_are_archived_without_being_sorted(spark, closed_october, tmp_path, spilled_bytes):
+    books = Books.at(spark, closed_october, tmp_path)
+    jobs.archive_periods(books, date(2019, 10, 1))
+    assert books.daybook(SALES).archived_lines().count() == POSTED_SALES
+    assert spilled_bytes() == 0
+
+
+def test_a_task_may_meet_more_partitions_than_it_keeps_files_open(spark, tmp_path):
+    rows = spark.range(0, 500, 1, 1).withColumn("part", F.col("id") % (OPEN_FILES + 3))
+    store, table = TableStore(spark, str(tmp_path)), Table("parts", dict(rows.dtypes), ("part",))
+    store.replace(table, rows)
+    assert values(store.read(table)) == values(rows)
