@@ -136,3 +136,9 @@ def test_a_task_may_meet_more_partitions_than_it_keeps_files_open(spark, tmp_pat
     store, table = TableStore(spark, str(tmp_path)), Table("parts", dict(rows.dtypes), ("part",))
     store.replace(table, rows)
     assert values(store.read(table)) == values(rows)
+
+
+def test_lines_are_loaded_without_being_sorted(spark, closed_october, tmp_path, spilled_bytes):
+    totals = jobs.load_documents(Books.at(spark, closed_october, tmp_path))
+    assert values(totals, "doc_kind", "line_count") == [("sale", POSTED_SALES)]
+    assert spilled_bytes() == 0
