@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from costbook import jobs
-from costbook.jobs import Books
+from costbook.jobs import Books, Stage
 from costbook.jobs.corrections import suspect_lines
 from costbook.operators.documents import SALES
 from costbook.plans.month import completed_ledger
@@ -142,3 +142,10 @@ def test_lines_are_loaded_without_being_sorted(spark, closed_october, tmp_path,
     totals = jobs.load_documents(Books.at(spark, closed_october, tmp_path))
     assert values(totals, "doc_kind", "line_count") == [("sale", POSTED_SALES)]
     assert spilled_bytes() == 0
+
+
+def test_a_reset_takes_lines_in_without_sorting(spark, closed_october, tmp_path, spilled_bytes):
+    books = Books.at(spark, closed_october, tmp_path)
+    jobs.reset_stages(books, NOV, Stage.OUTBOUND)
+    assert books.daybook(SALES).lines(NOV).count() == POSTED_SALES
+    assert spilled_bytes() == 0
