@@ -149,3 +149,10 @@ def test_a_reset_takes_lines_in_without_sorting(spark, closed_october, tmp_path,
     jobs.reset_stages(books, NOV, Stage.OUTBOUND)
     assert books.daybook(SALES).lines(NOV).count() == POSTED_SALES
     assert spilled_bytes() == 0
+
+
+def test_a_roll_takes_lines_in_without_sorting(spark, closed_october, tmp_path, spilled_bytes):
+    books = Books.at(spark, closed_october, tmp_path)
+    assert jobs.roll_late_documents(books, [SALES]).isEmpty()
+    assert books.daybook(SALES).lines().count() == POSTED_SALES
+    assert spilled_bytes() == 0
