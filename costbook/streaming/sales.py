@@ -17,6 +17,7 @@ from costbook.operators.ledger import provisional_costs
 from costbook.operators.outbound import POSTING_KEY, post_sales
 from costbook.operators.periods import with_open_period
 from costbook.operators.screening import drop_excluded_items
+from costbook.sources.parquet import WRITE_OPTIONS, write_partitions_unsorted
 from costbook.sources.scratch import materialize
 from costbook.streaming.upserts import UpsertTable, for_changed_rows, start
 
@@ -59,8 +60,10 @@ class LateSalesRouter:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or continue the stream. Spark's file sink appends each line exactly once."""
+        write_partitions_unsorted(self._lines.sparkSession)
         writer = self._lines.writeStream.format("parquet").partitionBy("area", "ap_date")
-        return start(writer.option("path", f"{self._location}/lines"), self._location, interval)
+        writer = writer.options(path=f"{self._location}/lines", **WRITE_OPTIONS)
+        return start(writer, self._location, interval)
 
     def lines(self) -> DataFrame:
         """The stored lines, with their `route` and `area`."""

@@ -11,9 +11,11 @@ from costbook.jobs import Books, Stage
 from costbook.jobs.corrections import suspect_lines
 from costbook.operators.documents import SALES
 from costbook.plans.month import completed_ledger
+from costbook.sources.inputs import read_stream, read_tables
 from costbook.sources.parquet import OPEN_FILES, OPEN_FILES_SETTING
 from costbook.sources.scratch import materialize
 from costbook.sources.store import Table, TableStore
+from costbook.streaming.sales import LateSalesRouter
 from tests.support import CONFIG, NOV, frame, ledger_frame, make_unreadable, tables, values, write_tables
 
 SALE = dict(ap_date=NOV, sales_date=datetime(2019, 11, 5), store_code="S001", quantity=1)
@@ -156,3 +158,13 @@ def test_a_roll_takes_lines_in_without_sorting(spark, closed_october, tmp_path,
     assert jobs.roll_late_documents(books, [SALES]).isEmpty()
     assert books.daybook(SALES).lines().count() == POSTED_SALES
     assert spilled_bytes() == 0
+
+
+def test_sales_are_routed_without_being_sorted(spark, closed_october, tmp_path, spilled_bytes):
+    sales = read_stream(spark, closed_october, SALES.name)
+    settings = read_tables(spark, closed_october)["period_settings"]
+    router = LateSalesRouter(sales, settings, str(tmp_path))
+    stream = router.start()
+    stream.awaitTermination()
+    assert values(router.result(), "route", "line_count") == [("posted", POSTED_SALES)]
+    assert spilled_bytes(str(stream.runId)) == 0
