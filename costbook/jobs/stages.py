@@ -94,16 +94,10 @@ def store_inbound(books: Books, tables: Tables, config: CostingConfig) -> None:
 
 def store_outbound(books: Books, tables: Tables, config: CostingConfig) -> None:
     """Store the month's unpriced Decrease postings, and its kept movements with their types."""
-
-    def post() -> None:
-        postings = enrich_ledger(outbound_postings(tables, config), tables)
-        books.save(outputs.LEDGER, postings, config, "Decrease")
-
-    def store_movements() -> None:
-        typed = default_transfer_type(month_lines(MOVEMENTS, tables, config))
-        _store_posted(books, MOVEMENTS, typed, config)
-
-    in_parallel(books.spark, post, store_movements)
+    typed = default_transfer_type(month_lines(MOVEMENTS, tables, config))
+    movements = _store_posted(books, MOVEMENTS, typed, config)
+    postings = enrich_ledger(outbound_postings(tables, config, movements), tables)
+    books.save(outputs.LEDGER, postings, config, "Decrease")
 
 
 def _costed_ledger(books: Books, tables: Tables, config: CostingConfig) -> DataFrame:

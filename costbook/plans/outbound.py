@@ -12,10 +12,16 @@ from costbook.operators.screening import month_lines
 from costbook.sources.inputs import Tables
 
 
-def outbound_postings(tables: Tables, config: CostingConfig) -> DataFrame:
-    """The month's sales, transfers and special movements as ledger rows."""
-    sales, movements = (month_lines(table, tables, config) for table in (SALES, MOVEMENTS))
-    warehouses = tables["warehouse_master"]
+def outbound_postings(
+    tables: Tables, config: CostingConfig, movements: DataFrame | None = None
+) -> DataFrame:
+    """The month's sales, transfers and special movements as ledger rows.
+
+    Pass the month's kept `movements` if they have been picked out already.
+    """
+    if movements is None:
+        movements = month_lines(MOVEMENTS, tables, config)
+    sales, warehouses = month_lines(SALES, tables, config), tables["warehouse_master"]
     return as_ledger(
         outbound.post_sales(sales, config.local_currency),
         outbound.post_transfers(movements, warehouses, config.local_currency),

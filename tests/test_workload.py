@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from costbook import jobs
-from costbook.jobs import Books, Stage
+from costbook.functions.digests import CHECKSUM, checksum
+from costbook.jobs import Books, Stage, outputs
 from costbook.jobs.corrections import suspect_lines
-from costbook.operators.documents import SALES
+from costbook.jobs.stages import store_outbound
+from costbook.operators.documents import MOVEMENTS, SALES
 from costbook.plans.month import completed_ledger
 from costbook.sources.inputs import read_stream, read_tables
 from costbook.sources.parquet import OPEN_FILES, OPEN_FILES_SETTING
@@ -168,3 +170,78 @@ def test_sales_are_routed_without_being_sorted(spark, closed_october, tmp_path,
     stream.awaitTermination()
     assert values(router.result(), "route", "line_count") == [("posted", POSTED_SALES)]
     assert spilled_bytes(str(stream.runId)) == 0
+
+
+def with_rows_counted(spark, metric, action):
+    """What an action returns, and one of Spark's row counts summed over all its stages."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    started = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in started for stage in job.stageIds}
+    assert stages
+    return result, sum(getattr(engine.statusStore().lastStageAttempt(n), metric)() for n in stages)
+
+
+@pytest.mark.parametrize(
+    "digests", [[2**63 - 1] * 3, [-(2**63)] * 3, [-1, 2**22, -(2**44) - 1, None], [None], []]
+)
+def test_a_checksum_is_the_exact_sum_of_the_digests(spark, digests):
+    rows = frame(spark, {"digest": "bigint"}, [dict(digest=value) for value in digests])
+    total = rows.agg(checksum("digest").alias("total"))
+    known = [value for value in digests if value is not None]
+    assert total.dtypes == [("total", CHECKSUM)]
+    assert total.first().total == (sum(known) if known else None)
+
+
+@pytest.mark.parametrize(
+    "dates",
+    [
+        [datetime(2019, 11, 1), datetime(2019, 11, 30, 23, 59, 59, 999999)],
+        [None, datetime(2019, 11, 5), datetime(2020, 1, 31)],
+        [None],
+    ],
+)
+def test_strays_are_fetched_without_shuffling_the_rest_of_their_month(
+    spark, spark_settings, tmp_path, dates
+):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    october = SALE | dict(ap_date=date(2019, 10, 1), sales_date=datetime(2019, 10, 31, 23, 59))
+    strays = [october | dict(sales_date=moment, allocated_flg=0) for moment in dates]
+    rows = dict(store_sales=[SALE, *strays, *[october] * 1000])
+    books = Books.at(spark, write_tables(tmp_path / "source", rows), tmp_path / "books")
+    books.catch_up(tables=[SALES])
+    daybook, period = books.daybook(SALES), F.expr(f"IF(allocated_flg = 0, DATE '{NOV}', ap_date)")
+    daybook.rebook(lambda groups: groups.withColumn("ap_date", period))
+
+    found, shuffled = with_rows_counted(
+        spark,
+        "shuffleWriteRecords",
+        lambda: values(daybook.lines(NOV), "given_period", "sales_date"),
+    )
+    assert found == [(line["ap_date"], line["sales_date"]) for line in (*strays, SALE)]
+    assert shuffled < 100
+
+
+TRANSFER = dict(kind="transfer", ap_date=NOV, doc_date=datetime(2019, 11, 5), qty=2)
+
+
+def test_the_outbound_stage_reads_the_stored_movements_once(spark, tmp_path):
+    kinds = [TRANSFER, TRANSFER | dict(kind="special", move_type="SPECIAL INPUTS")]
+    places = ["S001", *["X001"] * 500]
+    movements = [line | dict(document_warehouse=place) for line in kinds for place in places]
+    rows = dict(stock_movements=movements, warehouse_master=[dict(warehouse_code="S001")])
+    books = Books.at(spark, write_tables(tmp_path / "source", rows), tmp_path / "books")
+    books.catch_up(tables=[MOVEMENTS])
+
+    _, read = with_rows_counted(
+        spark, "inputRecords", lambda: store_outbound(books, books.tables(NOV), CONFIG)
+    )
+    posted = values(books.load(outputs.LEDGER), "source", "qty")
+    assert posted == [("special", 2), ("transfer_out", -2)]
+    assert read < 2 * len(movements)
