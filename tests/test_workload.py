@@ -1,5 +1,6 @@
 """How much the month-end jobs read, sort and write, and how that is spread over tasks."""
 
+import shutil
 import uuid
 from datetime import date, datetime
 
@@ -12,13 +13,14 @@ from costbook.jobs import Books, Stage, outputs
 from costbook.jobs.corrections import suspect_lines
 from costbook.jobs.stages import store_outbound
 from costbook.operators.documents import MOVEMENTS, SALES
-from costbook.plans.month import completed_ledger
+from costbook.plans.month import PostedMonth, completed_ledger
 from costbook.sources.inputs import read_stream, read_tables
 from costbook.sources.parquet import OPEN_FILES, OPEN_FILES_SETTING
 from costbook.sources.scratch import materialize
 from costbook.sources.store import Table, TableStore
 from costbook.streaming.sales import LateSalesRouter
 from tests.support import CONFIG, NOV, frame, ledger_frame, make_unreadable, tables, values, write_tables
+from tests.worked_month import worked_rows
 
 SALE = dict(ap_date=NOV, sales_date=datetime(2019, 11, 5), store_code="S001", quantity=1)
 OPEN_NOVEMBER = [dict(kind="period", ap_date=NOV, closed=0)]
@@ -245,3 +247,40 @@ def test_the_outbound_stage_reads_the_stored_movements_once(spark, tmp_path):
     posted = values(books.load(outputs.LEDGER), "source", "qty")
     assert posted == [("special", 2), ("transfer_out", -2)]
     assert read < 2 * len(movements)
+
+
+UNSOLD_ITEMS = 1000
+
+
+@pytest.fixture(scope="module")
+def costed_november(spark, tmp_path_factory):
+    """A folder with the `source` and the `books` of a costed month with a long item master."""
+    folder, rows = tmp_path_factory.mktemp("costed_november"), worked_rows()
+    rows["item_master"] += [dict(style_color_code=f"U{n}") for n in range(UNSOLD_ITEMS)]
+    jobs.run_month(Books.at(spark, write_tables(folder / "source", rows), folder / "books"), CONFIG)
+    return folder
+
+
+@pytest.fixture
+def costed_books(spark, costed_november, tmp_path):
+    """A copy of those books in the test's own folder."""
+    copy = shutil.copytree(costed_november / "books", tmp_path / "books")
+    return Books.at(spark, costed_november / "source", copy)
+
+
+def test_a_valued_month_is_written_down_without_reading_its_ledger(costed_books, tmp_path):
+    ledger = list((tmp_path / "books" / "ledger").rglob("*.parquet"))
+    assert ledger
+    make_unreadable(ledger)
+    stored = costed_books.load(outputs.IMPAIRMENT, NOV)
+    summary = costed_books.costed_month(CONFIG).write_down().summary
+    assert values(summary, *stored.columns) == values(stored) != []
+
+
+def test_a_posted_month_is_previewed_without_writing_its_opening_stock(spark):
+    stock = dict(kind="book", ap_date=date(2019, 10, 1), store_code="S001", qty=3, amount=6)
+    store = dict(warehouse_code="S001", store_type="Retail")
+    inputs = tables(spark, stock_balances=[stock], warehouse_master=[store])
+    ledger = PostedMonth(ledger_frame(spark, []), inputs, CONFIG).ledger
+    assert values(ledger, "source", "qty", "amount_lc") == [("opening", 3, 6)]
+    assert ledger.inputFiles() == []
