@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from costbook import jobs
+from costbook.functions.dates import add_months
 from costbook.functions.digests import CHECKSUM, checksum
 from costbook.jobs import Books, Stage, outputs
 from costbook.jobs.corrections import suspect_lines
@@ -284,3 +285,28 @@ def test_a_posted_month_is_previewed_without_writing_its_opening_stock(spark):
     ledger = PostedMonth(ledger_frame(spark, []), inputs, CONFIG).ledger
     assert values(ledger, "source", "qty", "amount_lc") == [("opening", 3, 6)]
     assert ledger.inputFiles() == []
+
+
+MANY_MONTHS = [None, *(add_months(NOV, -age) for age in reversed(range(39)))]
+SALES_A_MONTH = POSTED_SALES // len(MANY_MONTHS)
+
+
+@pytest.fixture
+def long_history(spark, spark_settings, tmp_path):
+    """Empty books over one file that mixes more periods than a task keeps files open for."""
+    spark_settings(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        }
+    )
+    assert len(MANY_MONTHS) > OPEN_FILES
+    sales = [SALE | dict(ap_date=month) for month in MANY_MONTHS] * SALES_A_MONTH
+    rows = dict(store_sales=sales, period_settings=OPEN_NOVEMBER)
+    return Books.at(spark, write_tables(tmp_path / "source", rows), tmp_path / "books")
+
+
+def test_a_long_history_is_loaded_without_being_sorted(long_history, spilled_bytes):
+    totals = jobs.load_documents(long_history)
+    assert values(totals, "ap_date", "line_count") == [(m, SALES_A_MONTH) for m in MANY_MONTHS]
+    assert spilled_bytes() == 0
