@@ -310,3 +310,10 @@ def test_a_long_history_is_loaded_without_being_sorted(long_history, spilled_byt
     totals = jobs.load_documents(long_history)
     assert values(totals, "ap_date", "line_count") == [(m, SALES_A_MONTH) for m in MANY_MONTHS]
     assert spilled_bytes() == 0
+
+
+def test_a_reset_takes_a_long_history_in_without_sorting(long_history, spilled_bytes):
+    long_history.catch_up([NOV], [SALES])
+    jobs.reset_stages(long_history, NOV, Stage.OUTBOUND)
+    assert long_history.daybook(SALES).lines(NOV).count() == POSTED_SALES
+    assert spilled_bytes() == 0
