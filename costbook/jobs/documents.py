@@ -115,6 +115,8 @@ def roll_late_documents(
         if table in given:
             books.intake(table).commit()
         moving = rolled(daybook.groups()).where("new_ap_date IS DISTINCT FROM ap_date")
+        # Once Spark knows how few groups move, it picks their lines without shuffling the others.
+        moving = materialize(moving)
         if not moving.isEmpty():
             daybook.rebook(lambda groups: assign(rolled(groups), ap_date="new_ap_date"))
         return as_lines(table, daybook.lines_of(moving, "new_ap_date"), "new_ap_date")

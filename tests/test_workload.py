@@ -317,3 +317,24 @@ def test_a_reset_takes_a_long_history_in_without_sorting(long_history, spilled_b
     jobs.reset_stages(long_history, NOV, Stage.OUTBOUND)
     assert long_history.daybook(SALES).lines(NOV).count() == POSTED_SALES
     assert spilled_bytes() == 0
+
+
+def test_a_roll_takes_a_long_history_in_without_sorting(long_history, spilled_bytes):
+    assert jobs.roll_late_documents(long_history, [SALES]).count() == POSTED_SALES - SALES_A_MONTH
+    assert spilled_bytes() == 0
+
+
+def test_a_roll_does_not_shuffle_the_lines_that_stay(spark, spark_settings, tmp_path):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    staying = [TRANSFER | dict(document_warehouse=f"W{n}") for n in range(5000)]
+    late = TRANSFER | dict(ap_date=date(2019, 10, 1), document_warehouse="S001")
+    rows = dict(stock_movements=[late, *staying], period_settings=OPEN_NOVEMBER)
+    rows["stock_movements"] += [late | dict(allocated_flg=1)] * 100
+    books = Books.at(spark, write_tables(tmp_path / "source", rows), tmp_path / "books")
+    moved = jobs.roll_late_documents(books, [MOVEMENTS])
+
+    found, shuffled = with_rows_counted(
+        spark, "shuffleWriteRecords", lambda: values(moved, "warehouse_code", "new_ap_date")
+    )
+    assert found == [("S001", NOV)]
+    assert shuffled == 0
