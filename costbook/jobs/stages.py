@@ -101,8 +101,9 @@ def store_outbound(books: Books, tables: Tables, config: CostingConfig) -> None:
 
 
 def _costed_ledger(books: Books, tables: Tables, config: CostingConfig) -> DataFrame:
-    """The stored postings, completed and priced."""
-    ledger = completed_ledger(books.load(outputs.LEDGER, config.period), tables, config)
+    """The stored postings, completed and priced. An earlier run's opening rows are not read."""
+    posted = books.load(outputs.LEDGER, config.period).where("NOT change_class <=> 'Beginning'")
+    ledger = completed_ledger(posted, tables, config)
     prices = attach_item_attributes(valuation.price_list(ledger), tables["item_master"])
     costed = valuation.cost_outflows(valuation.apply_unit_cost(ledger, materialize(prices)))
     stamp = F.when(F.col("source") == "opening", timestamp(config.period)).otherwise(

@@ -136,6 +136,15 @@ def basis_entries(stages: Iterable[Stage], tables: Tables, config: CostingConfig
     return entries.where("key IS NOT NULL AND value IS NOT NULL")
 
 
+def have_equal_totals(read: DataFrame, current: DataFrame) -> bool:
+    """Whether two sets of entries agree in number and checksum. No entry is shuffled for that."""
+    sides = union_all([assign(read, is_current="false"), assign(current, is_current="true")])
+    hashed = assign(sides, digest=digest((*ENTRY_KEY, "value")))
+    figures = F.struct(*named(entries="count(*)", checksum=checksum("digest")))
+    totals = dict(hashed.groupBy("is_current").agg(figures).collect())
+    return totals.get(False) == totals.get(True)
+
+
 def changed_entries(read: DataFrame, current: DataFrame) -> DataFrame:
     """The entries whose `costed_value` and `current_value` differ. A missing side is null."""
     before = read.selectExpr(*ENTRY_KEY, "value AS costed_value")

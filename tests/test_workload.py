@@ -11,6 +11,7 @@ from costbook import jobs
 from costbook.functions.dates import add_months
 from costbook.functions.digests import CHECKSUM, checksum
 from costbook.jobs import Books, Stage, outputs
+from costbook.jobs.bases import changed_bases
 from costbook.jobs.corrections import suspect_lines
 from costbook.jobs.stages import store_outbound
 from costbook.operators.documents import MOVEMENTS, SALES
@@ -338,3 +339,22 @@ def test_a_roll_does_not_shuffle_the_lines_that_stay(spark, spark_settings, tmp_
     )
     assert found == [("S001", NOV)]
     assert shuffled == 0
+
+
+def test_unchanged_bases_are_recognised_without_shuffling_them(spark, costed_books):
+    found, shuffled = with_rows_counted(
+        spark, "shuffleWriteRecords", lambda: values(changed_bases(costed_books, CONFIG))
+    )
+    assert found == []
+    assert shuffled < UNSOLD_ITEMS
+
+
+def test_a_restart_does_not_read_the_opening_rows_that_it_replaces(costed_books, tmp_path):
+    before = values(costed_books.load(outputs.LEDGER, NOV))
+    opening = list((tmp_path / "books").rglob("change_class=Beginning/*.parquet"))
+    assert opening
+    make_unreadable(opening)
+
+    jobs.reset_stages(costed_books, NOV, Stage.VALUATION)
+    jobs.resume_month(costed_books, CONFIG)
+    assert values(costed_books.load(outputs.LEDGER, NOV)) == before
