@@ -16,6 +16,8 @@ from costbook.jobs.corrections import suspect_lines
 from costbook.jobs.stages import store_outbound
 from costbook.operators.documents import MOVEMENTS, SALES
 from costbook.plans.month import PostedMonth, completed_ledger
+from costbook.queries.periods import reset_outbound
+from costbook.session import broadcast_limit
 from costbook.sources.inputs import read_stream, read_tables
 from costbook.sources.parquet import OPEN_FILES, OPEN_FILES_SETTING
 from costbook.sources.scratch import materialize
@@ -358,3 +360,32 @@ def test_a_restart_does_not_read_the_opening_rows_that_it_replaces(costed_books,
     jobs.reset_stages(costed_books, NOV, Stage.VALUATION)
     jobs.resume_month(costed_books, CONFIG)
     assert values(costed_books.load(outputs.LEDGER, NOV)) == before
+
+
+@pytest.mark.parametrize("limit", ["-1", "1k"])
+def test_a_reset_returns_large_groups_without_sorting_their_lines(
+    spark, spark_settings, tmp_path, spilled_bytes, limit
+):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": limit})
+    senders = ["S001"] * POSTED_SALES + [f"W{n:03}" for n in range(500)]
+    posted = dict(allocated_flg=1)
+    rows = dict(
+        store_sales=[SALE | posted | dict(ap_date=None)] * POSTED_SALES,
+        stock_movements=[TRANSFER | posted | dict(document_warehouse=code) for code in senders],
+        period_settings=OPEN_NOVEMBER,
+    )
+    lines = reset_outbound(spark, write_tables(tmp_path, rows))
+    assert values(lines, "doc_kind", "warehouse_code", "ap_date", "allocated_flg") == [
+        *[("sale", "S001", NOV, 1)] * POSTED_SALES,
+        *(("transfer", code, NOV, None) for code in senders),
+    ]
+    assert spilled_bytes() == 0
+
+
+@pytest.mark.parametrize(
+    "setting, size",
+    [("-1", -1), ("512", 512), ("4096b", 4096), ("256k", 2**18), ("10MB", 10 * 2**20)],
+)
+def test_the_broadcast_limit_is_read_in_any_unit(spark, spark_settings, setting, size):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": setting})
+    assert broadcast_limit(spark) == size
